@@ -23,6 +23,7 @@ MALFORMED = (BAD_QUOTING, TOO_FEW, TOO_MANY)
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
+_SIMPLE_FIELD = r'(?:"[^",]*+"|[^",]*+)'
 _FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,\n]*+)'
 _END = r"(?![\s\S])"
 
@@ -34,23 +35,33 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _field_value(field: Column) -> Column:
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def split_fields(record: Column) -> Column:
+    """The fields of one record as an array, each still to be read with ``field_value``; null if its quoting is broken.
+
+    Most records have no quotes, or only needless ones, and can simply be cut at their commas.
+    """
+    only_needless_quotes = matches_whole(record, f"{_SIMPLE_FIELD}(?:,{_SIMPLE_FIELD})*+")
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(only_needless_quotes, F.split(F.replace(record, F.lit('"')), ","))
+        .when(matches_whole(record, f"{_FIELD}(?:,{_FIELD})*+"), as_written)
+    )
 
 
-def split_fields(record: Column) -> Column:
-    """The values of one record as an array, or null if its quoting is broken."""
-    sound = matches_whole(record, f"{_FIELD}(?:,{_FIELD})*+")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    fields = F.when(~record.contains('"'), F.split(record, ",")).when(sound, with_quotes)
-    return F.transform(fields, _field_value)
+def field_value(field: Column) -> Column:
+    """One of ``split_fields`` without its quoting; null if it is empty.
+
+    Doing this to the whole array would take a lambda, and with it the parse out of generated code.
+    """
+    content = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), content).otherwise(field))
 
 
 def header_fields(header_text: Column) -> Column:
     """The names in a file's first record, or null if that is missing, empty or broken."""
     text = without_byte_order_mark(header_text)
-    return F.when(text != "", split_fields(text))
+    return F.when(text != "", F.transform(split_fields(text), field_value))
 
 
 def verdict(record: Column, fields: Column, n_columns: Column) -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.functions.isbn import has_valid_check_digit, isbn_digits, one_digit_masks, salvaged_digits
+from shelfload.functions.isbn import ISBN_LENGTH, has_valid_check_digit, isbn_digits, one_digit_masks, salvaged_digits
 from shelfload.functions.text import folded
 from shelfload.lending.tables import BOOKS
 from shelfload.operators.conform import trusted_rows
-from shelfload.operators.joins import drop_matched, lookup
+from shelfload.operators.joins import drop_matched, join_by_key, lookup, with_true_size
 from shelfload.operators.ordering import with_sum_before
 
 # A price is implausible this many interquartile ranges beyond a quartile.
@@ -45,12 +45,8 @@ def isbn_repairs(loans: DataFrame, books: DataFrame) -> DataFrame:
     A repair is offered only if there is exactly one candidate.
     """
     catalogue = books.select("isbn").distinct()
-    unknown = (
-        loans.dropna(subset=["issued_book_isbn"])
-        .groupBy(F.col("issued_book_isbn").alias("isbn"))
-        .agg(F.count("*").alias("n_loans"))
-        .join(catalogue, "isbn", "left_anti")
-    )
+    lent = loans.select(F.col("issued_book_isbn").alias("isbn")).dropna().groupBy("isbn").agg(F.count("*").alias("n_loans"))
+    unknown = with_true_size(join_by_key(lent, catalogue, "isbn", "left_anti"))
     index = (
         catalogue.select("isbn", _search_keys("isbn"))
         .groupBy("search_key")
@@ -64,7 +60,7 @@ def isbn_repairs(loans: DataFrame, books: DataFrame) -> DataFrame:
 
     best = F.coalesce(candidates(F.col("key_no") == 0, "same_digits"), candidates(F.col("key_no") > 0, "one_digit"))
     return (
-        lookup(unknown.select("*", _search_keys("isbn")), index, "search_key")
+        lookup(unknown.select("*", _search_keys("isbn")), index, "search_key", growth=ISBN_LENGTH + 1)
         .groupBy("isbn", "n_loans")
         .agg(best.alias("best"))
         .select(
@@ -80,14 +76,11 @@ def isbn_repairs(loans: DataFrame, books: DataFrame) -> DataFrame:
 def mistyped_titles(loans: DataFrame, books: DataFrame) -> DataFrame:
     """The titles typed on loans that, case and spacing aside, are none of the catalogue's for their ISBN."""
     titled = books.withColumn("title_key", folded(F.col("book_title"))).dropna(subset=["title_key"])
-    typed = (
-        loans.groupBy(F.col("issued_book_isbn").alias("isbn"), "issued_book_name")
-        .agg(F.count("*").alias("n_loans"))
-        .withColumn("title_key", folded(F.col("issued_book_name")))
-    )
+    counted = loans.groupBy(F.col("issued_book_isbn").alias("isbn"), "issued_book_name").agg(F.count("*").alias("n_loans"))
+    typed = with_true_size(counted).withColumn("title_key", folded(F.col("issued_book_name")))
     mistyped = drop_matched(typed.where(F.trim("issued_book_name") != ""), titled, ["isbn", "title_key"])
     titles = titled.groupBy("isbn").agg(F.min("book_title").alias("catalogue_title"))
-    return lookup(mistyped, titles, "isbn", "inner").select("isbn", "issued_book_name", "catalogue_title", "n_loans")
+    return lookup(mistyped, titles, "isbn", "inner", like=typed).select("isbn", "issued_book_name", "catalogue_title", "n_loans")
 
 
 def works_with_several_isbns(books: DataFrame) -> DataFrame:
@@ -113,7 +106,7 @@ def implausible_prices(books: DataFrame) -> DataFrame:
     """
     price = F.col("rental_price")
     priced = trusted_rows(books, BOOKS).dropna(subset=["rental_price"]).select("isbn", "category", price)
-    counts = priced.groupBy("category", price).count()
+    counts = with_true_size(priced.groupBy("category", price).count())
     ranked = with_sum_before(
         counts, "n_cheaper", F.col("count"), order_by="rental_price", band=F.floor(price / 1000), group=["category"]
     )
@@ -125,4 +118,4 @@ def implausible_prices(books: DataFrame) -> DataFrame:
     quartiles = lookup(ranked, sizes, "category", null_matches_null=True).groupBy("category").agg(quartile(1), quartile(3))
     q1, q3 = F.col("q1"), F.col("q3")
     plausible = price.between(q1 - (q3 - q1) * FENCE_WIDTH, q3 + (q3 - q1) * FENCE_WIDTH)
-    return lookup(priced, quartiles, "category", null_matches_null=True, like=books).where(~plausible)
+    return lookup(priced, with_true_size(quartiles), "category", null_matches_null=True, like=books).where(~plausible)

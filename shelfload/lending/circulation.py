@@ -17,30 +17,33 @@ from shelfload.lending.tables import BOOKS, BRANCH, EMPLOYEES, LOANS, MEMBERS, R
 from shelfload.operators.changes import as_of_day
 from shelfload.operators.conform import conform, trusted_rows
 from shelfload.operators.frames import Tables, local_table
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import join_by_key, lookup, with_true_size
 from shelfload.operators.ordering import top_per_group, with_sum_before
 
 LOAN_PERIOD_DAYS = 30
 
 
-def return_days(returns: DataFrame) -> DataFrame:
-    """The distinct (issued_id, return_date) of staged returns: no loan has more than the calendar has days."""
-    return returns.select("issued_id", try_date(F.col("return_date")).alias("return_date")).distinct()
+def with_return_days(loans: DataFrame, returns: DataFrame) -> DataFrame:
+    """One-per-key loans, once for each distinct ``return_date``. No loan has more than the calendar has days."""
+    days = returns.select("issued_id", try_date(F.col("return_date")).alias("return_date")).distinct()
+    return join_by_key(loans, days, "issued_id", "left")
 
 
 def with_is_open(loans: DataFrame, returns: DataFrame) -> DataFrame:
     """One-per-key loans with ``is_open``: whether no staged return names them."""
     returned = returns.select("issued_id").distinct().withColumn("is_open", F.lit(False))
-    return loans.join(returned, "issued_id", "left").fillna({"is_open": True})
+    return join_by_key(loans, returned, "issued_id", "left").fillna({"is_open": True})
+
+
+def with_returns(loans: DataFrame, returns: DataFrame) -> DataFrame:
+    """One-per-key loans with the ``n_returns`` and the earliest ``return_date`` of their trusted returns."""
+    per_loan = trusted_rows(returns, RETURNS).groupBy("issued_id")
+    summary = per_loan.agg(F.count("*").alias("n_returns"), F.min("return_date").alias("return_date"))
+    return join_by_key(loans, summary, "issued_id", "left").fillna({"n_returns": 0})
 
 
 def ledger(staged: Tables) -> DataFrame:
     """One wide, typed row per loan, with its member, book, employee, branch and first return."""
-    returns = (
-        trusted_rows(staged[RETURNS.name], RETURNS)
-        .groupBy("issued_id")
-        .agg(F.count("*").alias("n_returns"), F.min("return_date").alias("return_date"))
-    )
     members = trusted_rows(staged[MEMBERS.name], MEMBERS).select("member_id", "member_name")
     books = trusted_rows(staged[BOOKS.name], BOOKS).select("isbn", "book_title", "rental_price")
     staff = lookup(
@@ -50,10 +53,10 @@ def ledger(staged: Tables) -> DataFrame:
     )
 
     # Returns come first, while the loans are still partitioned by their id; the widest texts come last.
-    loans = trusted_rows(staged[LOANS.name], LOANS).drop("issued_book_name").join(returns, "issued_id", "left")
+    loans = with_returns(trusted_rows(staged[LOANS.name], LOANS).drop("issued_book_name"), staged[RETURNS.name])
     loans = lookup(loans, members, {"issued_member_id": "member_id"}, like=staged[LOANS.name])
     loans = lookup(loans, books, {"issued_book_isbn": "isbn"}, like=staged[LOANS.name])
-    loans = lookup(loans, staff, {"issued_emp_id": "emp_id"}, like=staged[LOANS.name])
+    loans = lookup(loans, with_true_size(staff), {"issued_emp_id": "emp_id"}, like=staged[LOANS.name])
     return loans.select(
         "issued_id",
         "issued_date",
@@ -63,7 +66,7 @@ def ledger(staged: Tables) -> DataFrame:
         "emp_name",
         "branch_id",
         "branch_address",
-        F.zeroifnull("n_returns").alias("n_returns"),
+        "n_returns",
         "return_date",
         F.datediff("return_date", "issued_date").alias("days_out"),
     )
@@ -73,17 +76,9 @@ def overdue(staged: Tables, report_day: date, period_days: int = LOAN_PERIOD_DAY
     """The loans still out beyond the loan period on a day. An undated return counts as back."""
     returned_later = try_date(F.col("return_date")) > F.lit(report_day)
     back = staged[RETURNS.name].where(~returned_later.eqNullSafe(True)).select("issued_id").distinct()
-    late = (
-        trusted_rows(staged[LOANS.name], LOANS)
-        .select(
-            "issued_id",
-            "issued_member_id",
-            "issued_date",
-            (F.datediff(F.lit(report_day), "issued_date") - period_days).alias("days_overdue"),
-        )
-        .where(F.col("days_overdue") > 0)
-        .join(back, "issued_id", "left_anti")
-    )
+    days_overdue = F.datediff(F.lit(report_day), "issued_date") - period_days
+    loans = trusted_rows(staged[LOANS.name], LOANS).select("issued_id", "issued_member_id", "issued_date")
+    late = join_by_key(loans.where(days_overdue > 0), back, "issued_id", "left_anti").withColumn("days_overdue", days_overdue)
     members = trusted_rows(staged[MEMBERS.name], MEMBERS).select("member_id", "member_name")
     return lookup(late, members, {"issued_member_id": "member_id"}, like=staged[LOANS.name]).select(
         "issued_id", F.col("issued_member_id").alias("member_id"), "member_name", "issued_date", "days_overdue"
@@ -130,7 +125,7 @@ def top_books(staged: Tables, k: int = 10) -> DataFrame:
         .agg(F.count("*").alias("n_loans"), F.count_distinct("issued_member_id").alias("n_members"))
     )
     books = trusted_rows(staged[BOOKS.name], BOOKS).withColumn("category", label(F.col("category")))
-    top = top_per_group(books.join(borrowed, "isbn"), ["category"], [F.desc("n_loans"), "isbn"], k)
+    top = top_per_group(join_by_key(books, borrowed, "isbn"), ["category"], [F.desc("n_loans"), "isbn"], k)
     return top.select("category", "rank_no", "isbn", "book_title", "n_loans", "n_members")
 
 
@@ -148,7 +143,7 @@ def activity_by_member(staged: Tables) -> DataFrame:
         )
     )
     members = trusted_rows(staged[MEMBERS.name], MEMBERS).select("member_id")
-    return members.join(activity, "member_id", "left").fillna(0)
+    return join_by_key(members, activity, "member_id", "left").fillna(0)
 
 
 def open_loans_by_day(staged: Tables) -> DataFrame:
@@ -159,7 +154,7 @@ def open_loans_by_day(staged: Tables) -> DataFrame:
     loans = trusted_rows(staged[LOANS.name], LOANS).dropna(subset=["issued_date"])
     closing_day = F.when(F.col("return_date") >= F.col("issued_date"), F.col("return_date"))
     days = (
-        loans.join(return_days(staged[RETURNS.name]), "issued_id", "left")
+        with_return_days(loans, staged[RETURNS.name])
         .groupBy("issued_id", "issued_date")
         .agg(F.min(closing_day).alias("closed_on"))
         .select(F.posexplode(F.array("issued_date", "closed_on")).alias("closes", "event_day"))

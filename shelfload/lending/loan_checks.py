@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfload.functions.casts import matches_whole, try_date
 from shelfload.functions.text import label
-from shelfload.lending.circulation import with_is_open
+from shelfload.lending.circulation import with_is_open, with_returns
 from shelfload.lending.tables import BOOKS, LOANS, MEMBERS, RETURNS
 from shelfload.operators.conform import trusted_rows
 from shelfload.operators.frames import Tables
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import join_by_key, lookup
 from shelfload.operators.ordering import with_max_before
 
 # A day is compared with the four weeks before it, if at least three of them had loans.
@@ -30,19 +30,14 @@ def timeline_violations(staged: Tables) -> DataFrame:
 
     ``extent`` is the number of days, or of returns.
     """
-    returns = (
-        trusted_rows(staged[RETURNS.name], RETURNS)
-        .groupBy("issued_id")
-        .agg(F.count("*").alias("n_returns"), F.min("return_date").alias("first_return"))
-    )
     members = trusted_rows(staged[MEMBERS.name], MEMBERS).select("member_id", "reg_date")
     loans = trusted_rows(staged[LOANS.name], LOANS).select("issued_id", "issued_member_id", "issued_date")
-    loans = loans.join(returns, "issued_id", "left")
+    loans = with_returns(loans, staged[RETURNS.name])
     loans = lookup(loans, members, {"issued_member_id": "member_id"}, like=staged[LOANS.name])
 
     extents = {
         "before_registration": F.datediff("reg_date", "issued_date"),
-        "returned_before_issue": F.datediff("issued_date", "first_return"),
+        "returned_before_issue": F.datediff("issued_date", "return_date"),
         "several_returns": F.when(F.col("n_returns") > 1, F.col("n_returns")),
     }
     measured = loans.withColumns(extents).unpivot("issued_id", list(extents), "violation", "extent")
@@ -59,8 +54,7 @@ def status_mismatches(staged: Tables) -> DataFrame:
     )
     expected = F.when(F.col("n_open") > 0, "no").otherwise("yes")
     return (
-        trusted_rows(staged[BOOKS.name], BOOKS)
-        .join(n_open, "isbn", "left")
+        join_by_key(trusted_rows(staged[BOOKS.name], BOOKS), n_open, "isbn", "left")
         .where(~label(F.col("status")).eqNullSafe(expected))
         .select("isbn", "status", expected.alias("expected_status"), F.zeroifnull("n_open").alias("n_open"))
     )

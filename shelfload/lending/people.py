@@ -11,7 +11,7 @@ from shelfload.functions.text import folded
 from shelfload.lending.tables import BRANCH, EMPLOYEES, MEMBERS
 from shelfload.operators.conform import trusted_rows
 from shelfload.operators.graph import connected_components, follow_links, link_to_first
-from shelfload.operators.joins import keep_matched, lookup
+from shelfload.operators.joins import join_by_key, keep_matched, lookup
 from shelfload.operators.similarity import close_pairs
 from shelfload.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def card_clusters(members: DataFrame) -> DataFrame:
     ]
     roots = connected_components(link_to_first(details, "member_id", F.array(*agreements)))
     sizes = roots.groupBy(F.col("root").alias("survivor_id")).agg((F.count("*") + 1).alias("cluster_size"))
-    survivors = details.join(roots, F.col("member_id") == F.col("node"), "left").select(
+    survivors = join_by_key(details.select("member_id"), roots.toDF("member_id", "root"), "member_id", "left").select(
         "member_id", F.coalesce("root", "member_id").alias("survivor_id")
     )
     return lookup(survivors, sizes, "survivor_id").fillna({"cluster_size": 1})

@@ -15,8 +15,8 @@ from shelfload.functions.text import digit_form, folded
 from shelfload.lending.tables import BOOKS, LOANS, MEMBERS
 from shelfload.models.arithmetic import stable_sum
 from shelfload.operators.constraints import is_too_long
-from shelfload.operators.frames import Tables, all_filled
-from shelfload.operators.joins import drop_matched, lookup
+from shelfload.operators.frames import Tables, all_filled, spread
+from shelfload.operators.joins import join_by_key, lookup, with_true_size
 from shelfload.operators.ordering import with_sum_before
 from shelfload.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ def _sound_loans(staged: Tables) -> DataFrame:
     """The staged loans that break no key or limit, with their member's joining day and their book's title."""
     loans = staged[LOANS.name]
     repeated = loans.groupBy("issued_id").count().where(F.col("count") > 1)
-    rows = drop_matched(loans.where(F.col("issued_id").isNotNull() & ~is_too_long(LOANS)), repeated, "issued_id")
+    rows = spread(loans).where(F.col("issued_id").isNotNull() & ~is_too_long(LOANS))
+    rows = lookup(rows, with_true_size(repeated), "issued_id", "left_anti", like=loans)
 
     facts = {
         MEMBERS.name: [F.min(try_date(F.col("reg_date"))).alias("joined")],
@@ -92,7 +93,7 @@ def score_loans(staged: Tables) -> DataFrame:
         .groupBy("issued_id")
         .agg(F.round(stable_sum(F.col("surprise")), 3).alias("anomaly_score"), reason.alias("main_reason"))
     )
-    scored = described.select("issued_id").join(unusual, "issued_id", "left").fillna(0.0)
+    scored = join_by_key(described.select("issued_id"), unusual, "issued_id", "left").fillna(0.0)
     histogram = scored.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score"))
     ranks = with_sum_before(histogram, "n_higher", F.col("count"), order_by="order", band=F.floor("order"))
     ranks = materialize(ranks.select("anomaly_score", (F.col("n_higher") + 1).alias("rank_no")))

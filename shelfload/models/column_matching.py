@@ -9,7 +9,7 @@ from shelfload.functions.text import digit_form, shape
 from shelfload.operators.cells import Cells
 from shelfload.operators.frames import column
 from shelfload.operators.joins import lookup
-from shelfload.sources.delivery import Delivery, is_well_formed
+from shelfload.sources.delivery import Delivery, fields_as_rows, is_well_formed
 from shelfload.sources.scratch import materialize
 
 
@@ -40,14 +40,8 @@ def match_columns(known: DataFrame, delivery: Delivery) -> DataFrame:
     confidence is the winner's share of the votes. A column without values has no match.
     """
     position = ["file_path", "column_no"]
-    forms = (
-        delivery.parsed()
-        .where(is_well_formed())
-        .select("file_path", F.posexplode("fields"))
-        .dropna()
-        .groupBy("file_path", (F.col("pos") + 1).alias("column_no"), digit_form(F.col("col")).alias("form"))
-        .count()
-    )
+    values = fields_as_rows(delivery.parsed().where(is_well_formed())).dropna(subset=["cell_text"])
+    forms = values.groupBy(*position, digit_form(F.col("cell_text")).alias("form")).count()
     winner = F.max(F.struct("votes", "matched_column"))
     matches = (
         lookup(forms.select("*", _looks(F.col("form"))), materialize(_learn_looks(known)), ["level", "look"], "inner")

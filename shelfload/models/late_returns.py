@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.functions.text import label
-from shelfload.lending.circulation import LOAN_PERIOD_DAYS, return_days
+from shelfload.lending.circulation import LOAN_PERIOD_DAYS, with_return_days
 from shelfload.lending.tables import BOOKS, LOANS, RETURNS
 from shelfload.models.arithmetic import logistic, stable_sum
 from shelfload.models.effects import GroupEffects
@@ -38,9 +38,7 @@ def _labelled_loans(staged: Tables, report_day: date) -> DataFrame:
     in_time = F.datediff("return_date", "issued_date").between(0, LOAN_PERIOD_DAYS)
     settled = F.col("issued_date") <= F.lit(_last_settled_day(report_day))
     loans = (
-        trusted_rows(staged[LOANS.name], LOANS)
-        .dropna(subset=["issued_date"])
-        .join(return_days(staged[RETURNS.name]), "issued_id", "left")
+        with_return_days(trusted_rows(staged[LOANS.name], LOANS).dropna(subset=["issued_date"]), staged[RETURNS.name])
         .groupBy(*features)
         .agg(F.when(settled, F.count_if(in_time) == 0).alias("is_late"))
     )

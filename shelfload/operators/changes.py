@@ -10,7 +10,7 @@ from shelfload.functions.casts import try_convert
 from shelfload.functions.text import shape
 from shelfload.operators.cells import Cells
 from shelfload.operators.frames import column
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import join_by_key, lookup
 from shelfload.operators.rows import resolve_keys
 
 
@@ -122,7 +122,7 @@ def value_history(updates: DataFrame, key: str, value: str, time: str, sequence:
         )
     )
     return (
-        runs.join(days, [key, "day"])
+        join_by_key(runs, days, [key, "day"])
         .where(F.col("run_no") > F.col("n_continued"))
         .select(
             key,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfload.declarations import ForeignKey, Table, relations
 from shelfload.functions.text import loose_key, stored_length
 from shelfload.operators.frames import Tables, all_filled, any_of, column, labelled, union_all
-from shelfload.operators.joins import flag_matched, keep_matched, key_coverage, lookup
+from shelfload.operators.joins import flag_matched, join_by_key, key_coverage, keys_missing_from, lookup, with_true_size
 
 
 def _key_text(key: Sequence[str]) -> Column:
@@ -105,7 +105,7 @@ def foreign_key_violations(data: Tables, tables: Iterable[Table]) -> DataFrame:
 
     def violations(table: Table, key: ForeignKey) -> DataFrame:
         named = _rows_per_key(data[table.name].where(all_filled(key.columns)), key.columns)
-        unknown = named.join(_parent_keys(data, key), list(key.columns), "left_anti")
+        unknown = join_by_key(named, _parent_keys(data, key), key.columns, "left_anti")
         return unknown.select(_key_text(key.columns).alias("key_value"), F.lit(key.parent.name).alias("parent_table"), "n_rows")
 
     return union_all(_per_relation(violations(table, key), table, key) for table, key in relations(tables))
@@ -123,7 +123,7 @@ def foreign_key_fanout(data: Tables, tables: Iterable[Table]) -> DataFrame:
     """Per foreign key, how many parents have each number of children, and the first such parent."""
 
     def fanout(table: Table, key: ForeignKey) -> DataFrame:
-        joined = _parent_keys(data, key).join(_rows_per_key(data[table.name], key.columns), list(key.columns), "left")
+        joined = join_by_key(_parent_keys(data, key), _rows_per_key(data[table.name], key.columns), key.columns, "left")
         return joined.select(F.zeroifnull("n_rows").alias("n_children"), _key_text(key.columns).alias("parent"))
 
     return (
@@ -138,7 +138,7 @@ def key_summary(data: Tables, tables: Iterable[Table]) -> DataFrame:
 
     def foreign_key_totals(table: Table, key: ForeignKey) -> DataFrame:
         known = _parent_keys(data, key).withColumn("_found", F.lit(True))
-        joined = _rows_per_key(data[table.name], key.columns).join(known, list(key.columns), "left")
+        joined = join_by_key(_rows_per_key(data[table.name], key.columns), known, key.columns, "left")
         broken = all_filled(key.columns) & F.col("_found").isNull()
         return joined.agg(_total_rows().alias("n_rows"), _total_rows(broken).alias("n_violations"))
 
@@ -181,7 +181,7 @@ def key_conflicts(data: Tables, tables: Iterable[Table]) -> DataFrame:
             for name in rows.columns
             if name not in key
         ]
-        return keep_matched(rows, repeated, key).select(
+        return lookup(rows, with_true_size(repeated), key, "left_semi").select(
             F.array(*[column(name).cast("string") for name in key]).alias("key"),
             F.inline(F.array(*cells).cast("array<struct<column_name: string, value: string>>")),
         )
@@ -220,10 +220,10 @@ def match_loosely(child: DataFrame, parent: DataFrame, key: str, spelling: str)
     The new column ``spelling`` has the parent's form: the identical one if it exists, else the smallest.
     """
     loose = loose_key(column(key))
-    inexact = child.select(column(key)).distinct().join(parent.select(column(key)).distinct(), key, "left_anti")
+    inexact = keys_missing_from(child, parent, [key])
     smallest = parent.groupBy(loose.alias("_loose")).agg(F.min(column(key)).alias("_smallest"))
     # Only the few keys without an exact match meet the child's rows, each with its replacement or null.
     replacements = lookup(inexact.withColumn("_loose", loose), smallest, "_loose")
     resolved = F.when(F.col("_loose").isNull(), column(key)).otherwise(F.col("_smallest"))
-    matched = lookup(child, replacements, key).withColumn(spelling, resolved)
+    matched = lookup(child, with_true_size(replacements), key).withColumn(spelling, resolved)
     return matched.where(F.col(spelling).isNotNull()).drop("_loose", "_smallest")

@@ -11,18 +11,14 @@ from shelfload.declarations import Table
 from shelfload.functions.names import column_names, file_stem, safe_name
 from shelfload.functions.widths import WIDTHS, recommended_width
 from shelfload.operators.frames import local_table
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import lookup, with_true_size
 from shelfload.operators.ordering import nth_smallest, top_per_group
-from shelfload.sources.delivery import Delivery, headers, is_well_formed
+from shelfload.sources.delivery import Delivery, fields_as_rows, headers, is_well_formed
 
 # How many of a file's first records a quick sizing looks at.
 WIDTH_SAMPLE_RECORDS = 50_000
 
 
-def _column_no() -> Column:
-    return (F.col("pos") + 1).alias("column_no")
-
-
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Any DataFrame under safe, distinct column names."""
     header = local_table(rows.sparkSession, [(rows.columns,)], "header array<string>")
@@ -32,8 +28,8 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 def header_names(files: DataFrame) -> DataFrame:
     """Each header field as written and as the safe, distinct name that staging gives it."""
     named = headers(files).select("file_path", "header", F.posexplode(column_names(F.col("header"))))
-    raw_name = F.col("header")[F.col("pos")]
-    return named.select("file_path", _column_no(), raw_name.alias("raw_name"), F.col("col").alias("column_name"))
+    columns = named.select("file_path", F.col("pos") + 1, F.col("header")[F.col("pos")], "col")
+    return columns.toDF("file_path", "column_no", "raw_name", "column_name")
 
 
 def header_drift(files: DataFrame, tables: Iterable[Table]) -> DataFrame:
@@ -73,14 +69,13 @@ def first_rows(delivery: Delivery, n: int = 5) -> DataFrame:
     """The cells of each file's first ``n`` well-formed records."""
     rows = delivery.parsed().where(is_well_formed()).select("file_path", "record_id", "fields")
     first = top_per_group(rows, ["file_path"], ["record_id"], n, rank="row_no")
-    cells = first.select("file_path", "row_no", F.posexplode("fields"))
-    return cells.select("file_path", "row_no", _column_no(), F.col("col").alias("cell_text"))
+    return fields_as_rows(first.drop("record_id"))
 
 
 def _measure_lengths(delivery: Delivery, parsed: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate the ``length`` of the fields at each header position. Ragged records count by position."""
-    fields = parsed.select("*", F.posexplode("fields")).where(F.col("pos") < F.col("n_columns"))
-    totals = fields.withColumn("length", F.length("col")).groupBy("file_path", _column_no()).agg(*measures)
+    fields = fields_as_rows(parsed).where(F.col("column_no") <= F.col("n_columns"))
+    totals = fields.withColumn("length", F.length("cell_text")).groupBy("file_path", "column_no").agg(*measures)
     return delivery.positions().join(totals, ["file_path", "column_no"], "left")
 
 
@@ -92,7 +87,7 @@ def field_widths(delivery: Delivery) -> DataFrame:
 
 def sampled_field_widths(delivery: Delivery, n_records: int = WIDTH_SAMPLE_RECORDS) -> DataFrame:
     """The width that each file's first records suggest, and how many of all its values would not fit."""
-    last_sampled = nth_smallest(delivery.records, "file_path", "record_id", n_records)
+    last_sampled = with_true_size(nth_smallest(delivery.records, "file_path", "record_id", n_records))
     in_sample = F.col("nth").isNull() | (F.col("record_id") <= F.col("nth"))
     # Counting against every width on offer saves a second pass once the width is chosen.
     overflows = F.array(*[F.count_if(F.col("length") > width) for width in WIDTHS])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfload.declarations import Table, relations
 from shelfload.operators.cells import Cells
-from shelfload.operators.frames import Tables, any_of, column, local_table, session_of, union_all
+from shelfload.operators.frames import Tables, any_of, column, local_table, session_of, spread, union_all
 
 ColumnPair = tuple[str, str, str]
 
@@ -35,15 +35,14 @@ def candidate_keys(tables: Tables, near_percent: int = 99) -> DataFrame:
     spark = session_of(tables)
     pairs = [(table, a, b) for table, rows in tables.items() for a, b in combinations_with_replacement(rows.columns, 2)]
     names = [(pair_id, table, a, None if a == b else b) for pair_id, (table, a, b) in enumerate(pairs)]
+    filled = F.col("a").isNotNull() & F.col("b").isNotNull()
     counts = (
         _value_pairs({table: rows.distinct() for table, rows in tables.items()}, pairs)
-        .groupBy("pair_id", "a", "b")
+        # Pairs with a null are only counted, so they may all fall into one group.
+        .groupBy("pair_id", *[F.when(filled, F.col(side)).alias(side) for side in ("a", "b")])
         .count()
         .groupBy("pair_id")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull()).alias("n_unique"),
-        )
+        .agg(F.sum("count").alias("n_rows"), F.count("a").alias("n_unique"))
     )
     verdict = (
         F.when(F.col("n_unique") == F.col("n_rows"), "key")
@@ -63,7 +62,7 @@ def dependencies(tables: Tables) -> DataFrame:
     pairs = [(table, a, b) for table, rows in tables.items() for a, b in combinations(rows.columns, 2)]
     directed = [names for table, a, b in pairs for names in ((table, a, b), (table, b, a))]
     counts = (
-        _value_pairs(tables, pairs)
+        _value_pairs({table: spread(rows) for table, rows in tables.items()}, pairs)
         .dropna()
         .groupBy("pair_id", "a", "b")
         .count()

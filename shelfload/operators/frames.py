@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,17 @@ from pyspark.sql.types import StructType
 Tables = Mapping[str, DataFrame]
 
 COPIES_PER_TASK = 100_000
+# Spark does not split files into pieces smaller than this.
+MIN_SPLIT_BYTES = 4 << 20
+# Below this, a shuffle costs more than the cores it would put to work can save.
+MIN_SPREAD_BYTES = 128 << 10
 
 
 def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
+@lru_cache(maxsize=4096)
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col(quoted(name))
@@ -31,18 +36,18 @@ def quoted(name: str) -> str:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_filled(names: Iterable[str]) -> Column:
-    return ~any_of(column(name).isNull() for name in names)
+    return reduce(operator.and_, [column(name).isNotNull() for name in names])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def labelled(rows: DataFrame, **labels: str | int) -> DataFrame:
+def labelled(rows: DataFrame, **labels: str | int | bool) -> DataFrame:
     """The rows with constant columns in front."""
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
@@ -67,9 +72,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. A later filter would inline a plain projection and compute it again."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out an input too small to keep all cores busy. A large one is left alone."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if MIN_SPREAD_BYTES < estimated_bytes(rows) < n_cores * MIN_SPLIT_BYTES / 2 else rows
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for a ``select``. A later filter would inline a plain projection and compute it again."""
+    return F.explode(F.array(value))
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

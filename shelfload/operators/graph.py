@@ -22,7 +22,7 @@ def link_to_first(rows: DataFrame, node: str, keys: Column) -> DataFrame:
     """
     keyed = rows.select(F.col(node).alias("b"), F.explode(keys).alias("key")).dropna(subset=["key"])
     groups = keyed.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("size"))
-    # Most keys are shared by nobody. Storing the others lets Spark see how few they are.
+    # Most keys are shared by nobody. Storing the others shows how few they are.
     firsts = materialize(groups.where(F.col("size") > 1).drop("size"))
     return lookup(keyed, firsts, "key", "inner").where(F.col("a") != F.col("b")).select("a", "b")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfload.functions.casts import MISSING_TOKENS, PLAIN_NUMBER, matches_whole, strict_date, tokens_to_null
 from shelfload.operators.frames import column
-from shelfload.sources.delivery import is_well_formed
+from shelfload.sources.delivery import fields_as_rows, is_well_formed
 
 # One bit per type, in the order in which types are tried. A column fits the bits that all its values share.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
@@ -27,9 +27,8 @@ def _fitting_types(text: Column) -> Column:
 
 def typed_cells(parsed: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """(file_path, column_no, text, fits) for each field of the well-formed records, tokens made null."""
-    fields = parsed.where(is_well_formed()).select("file_path", F.posexplode("fields"))
-    text = tokens_to_null(F.col("col"), missing_tokens)
-    cells = fields.select("file_path", (F.col("pos") + 1).alias("column_no"), text.alias("text"))
+    text = tokens_to_null(F.col("cell_text"), missing_tokens)
+    cells = fields_as_rows(parsed.where(is_well_formed())).select("file_path", "column_no", text.alias("text"))
     return cells.withColumn("fits", _fitting_types(F.col("text")))
 
 

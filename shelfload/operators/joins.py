@@ -1,29 +1,32 @@
 """Joins from child rows to a parent that stay balanced when one key holds much of the child.
 
-Spark's adaptive skew handling does not reach a join whose parent has just been grouped by the
-join key, which is the usual case here. So a parent too large to broadcast is joined on a salted
-key instead: the child's hot keys are scattered over all tasks, and only their parent rows are
-copied to meet them.
+A parent is broadcast only after a check of its size. Beyond that both sides are shuffled, and since
+Spark's adaptive skew handling does not reach a join whose parent has just been grouped by the join
+key, hot keys are salted here: their child rows are scattered over all tasks, and only their parent
+rows are copied to meet them.
 
 ``on`` is a column name, a list of names, or a mapping from the child's names to the parent's.
-``like`` may give a cheaper DataFrame with about the child's key distribution, such as the table
-that it was derived from. It is searched for hot keys in the child's place and never changes a result.
+``like`` may give a cheaper DataFrame with about the child's key distribution, such as the table that
+it was derived from. It is searched for hot keys in the child's place and never changes a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from shelfload.operators.frames import column, estimated_bytes, shuffle_partitions
+from shelfload.sources.scratch import materialize
 
 On = str | Sequence[str] | Mapping[str, str]
 
-# Every key with at least this share of the child's rows is salted.
-HOT_KEY_SHARE = 0.005
+# Spark estimates sizes from compressed files; in memory the rows take about this many times as much.
+DECOMPRESSION = 4
+# A key is hot if it has at least one in this many of the child's rows, so there are at most that many.
+MAX_HOT_KEYS = 500
 
 
 def _key_pairs(on: On) -> dict[str, str]:
@@ -32,22 +35,43 @@ def _key_pairs(on: On) -> dict[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
-def _will_be_broadcast(parent: DataFrame) -> bool:
-    limit = parent.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(parent) <= limit
+def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether the rows stay under ``spark.sql.autoBroadcastJoinThreshold`` once decompressed.
+
+    ``growth`` is how much an ``explode`` has multiplied them, which Spark's estimate leaves out.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * DECOMPRESSION * growth <= limit
+
+
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Store a parent that is probably far smaller than Spark assumes, so that its child need not be shuffled."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def join_by_key(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both have few rows per key, as after grouping by it. Their partitioning is reused."""
+    return left.join(F.broadcast(right) if fits_broadcast(right) else right.hint("merge"), list(_key_pairs(on)), how)
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the hot keys, from one pass with a frequent-items sketch."""
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
+    n_rows, frequent = rows.agg(F.count("*"), sketch).first()
+    return [value for value, count in frequent if count > 1 and count * MAX_HOT_KEYS >= n_rows]
 
 
 def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a salt column, which is 0 for all but the hot keys."""
+    """Both sides with a salt column that is 0 for all but the hot keys; unchanged if no key is hot."""
     common = child.select(*map(column, keys)).union(parent.select(*keys.values())).schema
 
-    def key_hash(names: Sequence[str]) -> Column:
+    def key_hash(names: Iterable[str]) -> Column:
         return F.xxhash64(*[column(name).cast(field.dataType) for name, field in zip(names, common)])
 
-    child_hash, parent_hash = key_hash(list(keys)), key_hash(list(keys.values()))
-    frequent = like.select(child_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
-    hot = [F.lit(value) for value in frequent]
-    n_salts = shuffle_partitions(child.sparkSession)
+    child_hash, parent_hash = key_hash(keys), key_hash(keys.values())
+    if not (hot := [F.lit(value) for value in _hot_hashes(like, child_hash)]):
+        return child, parent
+    n_salts = 4 * shuffle_partitions(child.sparkSession)
     # Independent of row order, so a task that is run again sends each row to the same place.
     content = [column(field.name) for field in child.schema if isinstance(field.dataType, AtomicType)]
     salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(n_salts))
@@ -66,19 +90,22 @@ def lookup(
     *,
     null_matches_null: bool = False,
     like: DataFrame | None = None,
+    growth: int = 1,
 ) -> DataFrame:
     """Join the child to a parent that has at most one row per key, adding the parent's other columns."""
     pairs = _key_pairs(on)
     keys = {name: f"_key{index}" for index, name in enumerate(pairs)}
     parent = parent.withColumnsRenamed({pairs[name]: alias for name, alias in keys.items()})
     condition = [
-        column(name).eqNullSafe(F.col(alias)) if null_matches_null else column(name) == F.col(alias)
+        column(name).eqNullSafe(column(alias)) if null_matches_null else column(name) == column(alias)
         for name, alias in keys.items()
     ]
-    if not _will_be_broadcast(parent):
-        child, parent = _salted(child, parent, keys, child if like is None else like)
+    if fits_broadcast(parent, growth):
+        return child.join(F.broadcast(parent), condition, how).drop(*keys.values())
+    child, parent = _salted(child, parent, keys, child if like is None else like)
+    if "_salt" in child.columns:
         condition.append(F.col("_salt") == F.col("_parent_salt"))
-    return child.join(parent, condition, how).drop(*keys.values(), "_salt", "_parent_salt")
+    return child.join(parent.hint("merge"), condition, how).drop(*keys.values(), "_salt", "_parent_salt")
 
 
 def _distinct_keys(parent: DataFrame, on: On) -> DataFrame:
@@ -110,6 +137,11 @@ def drop_matched(child: DataFrame, parent: DataFrame, on: On, *, like: DataFrame
     return lookup(child, _distinct_keys(parent, on), on, "left_anti", like=like)
 
 
+def keys_missing_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct values of ``key`` that the rows have and the other table lacks. Nulls count as missing."""
+    return join_by_key(_distinct_keys(rows, key), _distinct_keys(other, key), key, "left_anti")
+
+
 def orphans(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:
     """The whole child rows whose key is not in the parent. A null key is found if the parent has one too."""
     return lookup(child, _distinct_keys(parent, on), on, "left_anti", null_matches_null=True)
@@ -127,9 +159,7 @@ def key_coverage(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:
     """
     pairs = _key_pairs(on)
     counted = child.groupBy(F.struct(*[column(name).alias(pairs[name]) for name in pairs]).alias("key")).count()
-    known = parent.select(F.struct(*map(column, pairs.values())).alias("key"), F.lit(True).alias("found")).distinct()
-    return (
-        counted.join(known, "key", "left")
-        .groupBy(F.col("found").isNotNull().alias("matched"))
-        .agg(F.sum("count").alias("n_rows"))
-    )
+    known = parent.select(F.struct(*map(column, pairs.values())).alias("key")).distinct()
+    known = known.withColumn("found", F.lit(True))
+    matched = F.col("found").isNotNull().alias("matched")
+    return join_by_key(counted, known, "key", "left").groupBy(matched).agg(F.sum("count").alias("n_rows"))

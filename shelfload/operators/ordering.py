@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import join_by_key, lookup, with_true_size
 
 
 def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str | Column] = ()) -> DataFrame:
@@ -41,7 +41,7 @@ def nth_smallest(rows: DataFrame, group: str, value: str, n: int) -> DataFrame:
     values = rows.select(group, value)
     lane = F.pmod(F.xxhash64(value), F.lit(4 * n))
     ceilings = nth_of(values.groupBy(group, lane).agg(F.min(value).alias(value)))
-    below = lookup(values, ceilings, group).where(F.col("nth").isNull() | (F.col(value) <= F.col("nth")))
+    below = lookup(values, with_true_size(ceilings), group).where(F.col("nth").isNull() | (F.col(value) <= F.col("nth")))
     return nth_of(below.select(group, value))
 
 
@@ -66,7 +66,7 @@ def _with_aggregate_before(
         .select("_band", aggregate(F.col("_total")).over(earlier_bands.rowsBetween(*before)).alias("_carried"))
     )
     within_band = aggregate(value).over(earlier_rows.rowsBetween(*before))
-    joined = banded.join(carried, "_band")
+    joined = join_by_key(banded, carried, "_band")
     return joined.withColumn(name, combine(F.col("_carried"), within_band)).drop("_band", "_carried")
 
 

@@ -13,6 +13,7 @@ from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, relations
 from shelfload.operators.cells import Cells
 from shelfload.operators.frames import Tables, column, labelled, session_of, union_all
+from shelfload.operators.joins import join_by_key
 
 # Sketches keep 2**14 slots, for a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
@@ -108,7 +109,7 @@ def surely_absent(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
     counted = rows.where(text.isNotNull()).groupBy(column(key)).agg(F.count("*").alias("n_rows"))
     probes = counted.withColumns({"word_no": _bloom_word(text, size.n_words if size else 1), "wanted": _bloom_bits(text)})
     absent = F.zeroifnull("bits").bitwiseAND(F.col("wanted")) != F.col("wanted")
-    return probes.join(bloom.drop("n_words"), "word_no", "left").where(absent).select(column(key), "n_rows")
+    return join_by_key(probes, bloom.drop("n_words"), "word_no", "left").where(absent).select(column(key), "n_rows")
 
 
 def key_sketch(rows: DataFrame, key: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfload.operators.frames import Tables, local_table
 from shelfload.operators.inference import apply_types, type_profile, typed_cells
 from shelfload.operators.joins import key_coverage, lookup, orphans
 from shelfload.sources.csv_sink import publish_csv_folder
-from shelfload.sources.delivery import CsvFile, Delivery, is_malformed, is_well_formed
+from shelfload.sources.delivery import CsvFile, Delivery, field, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace
 
 CLEANED = "cleaned"
@@ -70,7 +70,7 @@ def _profile_columns(delivery: Delivery, files: Sequence[CsvFile], rules: Cleani
 
 def _profile_files(delivery: Delivery, rules: CleaningRules) -> DataFrame:
     """Per file with records: its rows, its malformed records and the distinct values of its first column."""
-    key = F.when(is_well_formed(), tokens_to_null(F.get("fields", 0), rules.missing_tokens))
+    key = F.when(is_well_formed(), tokens_to_null(field(0), rules.missing_tokens))
     return (
         delivery.parsed()
         .groupBy("file_path", key.alias("key"))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from shelfload.declarations import ForeignKey, Table, parents_first
 from shelfload.functions.casts import month_of
 from shelfload.operators.frames import all_filled, column
-from shelfload.operators.joins import drop_matched
+from shelfload.operators.joins import drop_matched, keys_missing_from, with_true_size
 from shelfload.operators.reconcile import reconcile
 from shelfload.operators.rows import latest_rows
 from shelfload.sources.namespace import Namespace
-from shelfload.sources.scratch import materialize
 
 UNKNOWN_MONTH = "unknown"
 
@@ -27,7 +26,7 @@ def insert_placeholders(child: DataFrame, key: ForeignKey, target: Namespace) ->
     """
     parent = target.read(key.parent.name)
     named = child.where(all_filled(key.columns)).select(*[column(name).alias(to) for name, to in key.on.items()])
-    missing = named.distinct().join(parent.select(*named.columns).distinct(), named.columns, "left_anti")
+    missing = keys_missing_from(named, parent, key.parent.primary_key)
     rows = parent.limit(0).unionByName(missing.withColumn("is_placeholder", F.lit(True)), allowMissingColumns=True)
     addition = target.draft(key.parent.name, rows)
     if n_added := target.scan(addition).count():
@@ -77,13 +76,11 @@ def delete_cascading(root: Table, doomed_keys: DataFrame, tables: Sequence[Table
     tables are switched in one step. Returns n_before, n_deleted and n_after for each.
     """
     before = {root.name: target.read(root.name)}
-    doomed = materialize(doomed_keys.distinct())
+    doomed = with_true_size(doomed_keys)
     drafts = {root.name: target.draft(root.name, drop_matched(before[root.name], doomed, root.primary_key))}
 
     def vanished_keys(table: Table) -> DataFrame:
-        old, new = (rows.select(*table.primary_key).distinct() for rows in (before[table.name], target.scan(drafts[table.name])))
-        # Stored, so that Spark sees how few they usually are and need not shuffle the child.
-        return materialize(old.join(new, list(table.primary_key), "left_anti"))
+        return with_true_size(keys_missing_from(before[table.name], target.scan(drafts[table.name]), table.primary_key))
 
     for table in parents_first(tables):
         if affected := [key for key in table.foreign_keys if key.parent.name in drafts]:

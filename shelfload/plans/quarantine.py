@@ -12,7 +12,7 @@ from shelfload.declarations import Table, generations
 from shelfload.operators.conform import conform
 from shelfload.operators.constraints import flag_orphans, is_too_long
 from shelfload.operators.frames import Tables, all_filled, column, labelled, repeat_rows, union_all
-from shelfload.operators.joins import flag_matched
+from shelfload.operators.joins import flag_matched, with_true_size
 from shelfload.operators.rows import row_versions
 from shelfload.sources.namespace import Namespace
 from shelfload.sources.scratch import materialize
@@ -32,7 +32,7 @@ def _decide(staged: DataFrame, table: Table, loaded_parents: Tables) -> DataFram
     key = table.primary_key
     versions = conform(row_versions(staged), table, also=[F.struct(*map(column, staged.columns)).alias("staged"), "n_copies"])
     contested = versions.groupBy(*map(column, key)).count().where(F.col("count") > 1)
-    versions = flag_matched(versions, contested, key, "_contested", like=staged)
+    versions = flag_matched(versions, with_true_size(contested), key, "_contested", like=staged)
     versions = flag_orphans(versions, table.foreign_keys, loaded_parents, "_orphan", like=staged)
 
     first_copy = (

@@ -17,7 +17,7 @@ from shelfload.operators.frames import local_table
 from shelfload.operators.inference import apply_types, type_profile, typed_cells
 from shelfload.operators.joins import lookup
 from shelfload.operators.reconcile import RowCountError, require_equal_counts
-from shelfload.sources.delivery import CsvFile, Delivery, fields_as_columns, is_malformed, is_well_formed
+from shelfload.sources.delivery import CsvFile, Delivery, field, field_values, fields_as_columns, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace, Version
 
 # A file with more malformed records than this is not loaded.
@@ -46,7 +46,7 @@ class _StagedFile:
 
 def _stage_file(file: CsvFile, staging: Namespace, errors: Namespace, error_budget: int) -> _StagedFile:
     """Draft a file's table in one pass that also measures it. Only a file with rejects is read again."""
-    lengths = [F.when(is_well_formed(), F.length(F.get("fields", index))) for index in range(len(file.columns))]
+    lengths = [F.when(is_well_formed(), F.length(field(index))) for index in range(len(file.columns))]
     seen = Observation()
     parsed = file.parsed.observe(
         seen,
@@ -126,7 +126,7 @@ def split_rejects(delivery: Delivery, target: Namespace, error_budget: int = ERR
     budgets = rejects.groupBy("file_path").agg((F.count("*") > error_budget).alias("over_budget"))
 
     within_budget = lookup(parsed, budgets.where("over_budget"), "file_path", "left_anti", like=delivery.records)
-    rows = within_budget.where(is_well_formed()).select("file_key", "file_path", "record_id", "fields")
+    rows = within_budget.where(is_well_formed()).select("file_key", "file_path", "record_id", field_values())
     target.publish(quarantine, target.draft("accepted", rows, partition_by="file_key"))
     return lookup(rejects, budgets, "file_path", "inner")
 

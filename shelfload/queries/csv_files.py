@@ -84,12 +84,12 @@ def csv_sink_roundtrip(spark: SparkSession, data_dir: str, target: str | None =
 
 def csv_type_inference(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Infer every CSV column's type from all its values, and write each file as a table of those types."""
-    return stage_with_inferred_types(read_archive(spark, data_dir), output(spark, target))
+    return stage_with_inferred_types(read_archive(spark, data_dir).spread(), output(spark, target))
 
 
 def csv_reject_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set every malformed record aside and list it, saying whether its file is over the error budget."""
-    return split_rejects(read_archive(spark, data_dir), output(spark, target))
+    return split_rejects(read_archive(spark, data_dir).spread(), output(spark, target))
 
 
 def csv_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +115,4 @@ def sampled_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each file's first five rows."""
-    return csv_checks.first_rows(read_archive(spark, data_dir))
+    return csv_checks.first_rows(read_archive(spark, data_dir).spread())

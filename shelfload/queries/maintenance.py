@@ -9,6 +9,7 @@ from shelfload.lending.tables import BOOKS, LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators import changes
 from shelfload.operators.conform import conform, trusted_rows
 from shelfload.operators.frames import labelled, union_all
+from shelfload.operators.joins import keys_missing_from
 from shelfload.plans import maintain
 from shelfload.plans.load import load_table
 from shelfload.plans.sample import publish_sample
@@ -52,8 +53,7 @@ def purge_departed_members(spark: SparkSession, data_dir: str, target: str | Non
     tables = (MEMBERS, LOANS, RETURNS)
     stored = output(spark, target)
     stored.publish_missing(read_staged(spark, data_dir, *tables))
-    staying = read_table(spark, data_dir, MEMBERS_NEXT).select("member_id").distinct()
-    departed = stored.read(MEMBERS.name).select("member_id").distinct().join(staying, "member_id", "left_anti")
+    departed = keys_missing_from(stored.read(MEMBERS.name), read_table(spark, data_dir, MEMBERS_NEXT), MEMBERS.primary_key)
     return maintain.delete_cascading(MEMBERS, departed, tables, stored)
 
 

@@ -56,7 +56,7 @@ def _write_parts(records: DataFrame, headers: dict[str, str], path: str) -> None
     n_parts = min(estimated_bytes(records) // ARCHIVE_BYTES_PER_PART, MAX_PARTS)
     header = F.lit(list(headers.values()))[F.col("file_no")]
     line = (
-        F.when(F.col("undelimited"), F.to_json(F.struct(text)))
+        F.when(F.col("undelimited"), F.to_json(F.struct(text.alias("record"))))
         .when(F.col("starts_task") & F.col("record_id").isNotNull(), F.concat(header, F.lit("\n"), text))
         .otherwise(text)
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
 from shelfload.functions import csv_dialect
-from shelfload.operators.frames import labelled, local_table, union_all
+from shelfload.operators.frames import labelled, local_table
 from shelfload.sources.delivery import Delivery
 from shelfload.sources.filesystem import Entry, FileSystem, literal_path
 from shelfload.sources.scratch import materialize
@@ -28,7 +29,11 @@ HEADER_SEARCH_BYTES = (1 << 12, 1 << 24)
 # Sub-folder of a table's folder with records that plain text cannot delimit, as JSON lines.
 UNDELIMITED = "_undelimited"
 
-_ID_TYPE = "struct<part: string, split: bigint, block: bigint, index: int>"
+# A block is either a text that starts at a record's beginning, or a single record.
+_BLOCK = (
+    "file_path string, header string, crlf boolean, part string, split bigint, block bigint,"
+    " text string, starts_part boolean, record string"
+)
 _HEADER = re.compile(rf"({csv_dialect.SOUND_RECORD}\r?)\n")
 
 
@@ -36,22 +41,26 @@ _HEADER = re.compile(rf"({csv_dialect.SOUND_RECORD}\r?)\n")
 class FolderFormat:
     """How a folder was written.
 
-    ``crlf`` is whether lines end in a carriage return and a line feed; by default each file's header
-    decides. ``escaped_names`` is whether file names are percent-encoded.
+    With ``detect_crlf``, a header that ends in a carriage return makes that part of its file's line ends.
+    ``escaped_names`` is whether file names are percent-encoded.
     """
 
-    crlf: bool | None = None
+    detect_crlf: bool = True
     escaped_names: bool = False
 
 
 # The format of every folder that this package writes.
-OWN_FORMAT = FolderFormat(crlf=False, escaped_names=True)
+OWN_FORMAT = FolderFormat(detect_crlf=False, escaped_names=True)
+
+
+def _is_hidden(entry: Entry) -> bool:
+    return entry.name.startswith(("_", "."))
 
 
 def _first_record(files: FileSystem, table: Entry) -> str | None:
     """The header with any carriage return, or None if the file is empty or its header is broken."""
     parts = files.entries(table.path) if table.is_folder else [table]
-    part = next((part for part in parts if part.size and not part.is_folder and part.name[0] not in "._"), None)
+    part = next((part for part in parts if part.size and not part.is_folder and not _is_hidden(part)), None)
     if part is None:
         return None
     for limit in HEADER_SEARCH_BYTES:
@@ -64,34 +73,15 @@ def _first_record(files: FileSystem, table: Entry) -> str | None:
     return None
 
 
-def _records_of_blocks(blocks: DataFrame, header: str) -> DataFrame:
-    """Cut texts (part, split, block, text, starts_part) into records, leaving out each part's header."""
-    records = blocks.select(
-        "part",
-        "split",
-        "block",
-        "starts_part",
-        F.posexplode(csv_dialect.split_records(F.col("text"))).alias("index", "record_text"),
-    )
-    wrong_header = F.raise_error(F.concat(F.lit("the header differs from that of the other parts: "), "part"))
-    keep = (
-        F.when(~F.col("starts_part") | (F.col("index") > 0), True)
-        .when(F.col("record_text") == header, False)
-        .otherwise(wrong_header)
-    )
-    return records.where(keep).select(F.struct("part", "split", "block", "index").alias("record_id"), "record_text")
-
-
-def _whole_parts(spark: SparkSession, path: str, header: str) -> DataFrame:
-    parts = spark.read.text(literal_path(path), wholetext=True).where(F.col("_metadata.file_size") <= WHOLE_PART_BYTES)
-    blocks = parts.select(
+@cache
+def _whole_part_as_block() -> tuple[Column, ...]:
+    return (
         F.col("_metadata.file_name").alias("part"),
         F.lit(0).cast("bigint").alias("split"),
         F.lit(0).cast("bigint").alias("block"),
         csv_dialect.without_byte_order_mark(F.col("value")).alias("text"),
         F.lit(True).alias("starts_part"),
     )
-    return _records_of_blocks(blocks, header)
 
 
 def _blocks_of_lines(lines: DataFrame) -> DataFrame:
@@ -131,8 +121,8 @@ def _blocks_of_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_parts(spark: SparkSession, path: str, header: str) -> DataFrame:
-    parts = spark.read.text(literal_path(path), lineSep="\n").where(F.col("_metadata.file_size") > WHOLE_PART_BYTES)
+def _large_parts_as_blocks(spark: SparkSession, path: str, header: str) -> DataFrame:
+    parts = spark.read.text(literal_path(path), lineSep="\n").where(f"_metadata.file_size > {WHOLE_PART_BYTES}")
     lines = parts.select(
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -142,44 +132,57 @@ def _split_parts(spark: SparkSession, path: str, header: str) -> DataFrame:
     is_header = F.col("text") == header
     one_record_per_line = (F.count_if(is_header) == 1) & ~F.bool_or(csv_dialect.may_leave_quote_open(F.col("text")))
     if lines.groupBy("part").agg(one_record_per_line.alias("plain")).where(~F.col("plain")).isEmpty():
-        record_id = F.struct("part", "split", F.col("line_no").alias("block"), F.lit(0).alias("index"))
-        return lines.where(~is_header).select(record_id.alias("record_id"), F.col("text").alias("record_text"))
+        return lines.where(~is_header).withColumnsRenamed({"line_no": "block", "text": "record"})
     # Line numbers depend on how the scan was split, so they are stored before they are used twice.
-    return _records_of_blocks(_blocks_of_lines(materialize(lines)), header)
-
-
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return _blocks_of_lines(materialize(lines))
 
 
-def _read_table(spark: SparkSession, table: Entry, crlf: bool | None) -> tuple[str | None, DataFrame | None]:
-    """The header and the records (record_id, record_text) of one file or folder of parts."""
+def _read_blocks(spark: SparkSession, table: Entry) -> tuple[str | None, list[DataFrame]]:
+    """The header of one file or folder of parts, and its content with some of the ``_BLOCK`` columns."""
     files = FileSystem(spark, table.path)
     if (header := _first_record(files, table)) is None:
-        return None, None
-    records = _whole_parts(spark, table.path, header)
+        return None, []
+    if not table.is_folder and _is_hidden(table):
+        # Spark would find no rows in such a file. This fails only the work that needs them.
+        complaint = F.raise_error(f"Spark does not read files whose names start with _ or a dot: {table.path}")
+        return header, [spark.range(1).select(complaint.cast("string").alias("record"))]
+
+    whole = spark.read.text(literal_path(table.path), wholetext=True)
+    blocks = [whole.where(f"_metadata.file_size <= {WHOLE_PART_BYTES}").select(*_whole_part_as_block())]
     if files.total_size(table.path) > WHOLE_PART_BYTES:
-        records = records.unionByName(_split_parts(spark, table.path, header))
+        blocks.append(_large_parts_as_blocks(spark, table.path, header))
     if table.is_folder and files.exists(undelimited := f"{table.path}/{UNDELIMITED}"):
-        others = spark.read.schema("record_text string").json(literal_path(undelimited), mode="FAILFAST")
-        records = records.unionByName(others, allowMissingColumns=True)
-    if header.endswith("\r") if crlf is None else crlf:
-        return header.removesuffix("\r"), records.withColumn("record_text", _without_carriage_return(F.col("record_text")))
-    return header, records
+        blocks.append(spark.read.schema("record string").json(literal_path(undelimited), mode="FAILFAST"))
+    return header, blocks
+
+
+@cache
+def _record_columns() -> tuple[Column, Column, tuple[Column, ...]]:
+    """How blocks become records: the generator, the filter that leaves out each part's header, and the result."""
+    text = F.col("record_text")
+    records = F.when(F.col("record").isNull(), csv_dialect.split_records(F.col("text"))).otherwise(F.array("record"))
+    wrong_header = F.raise_error(F.concat_ws(" ", F.lit("the parts differ in their header:"), "file_path", "part"))
+    is_header = F.col("starts_part") & (F.col("index") == 0)
+    keep = F.when(is_header, F.when(text == F.col("header"), False).otherwise(wrong_header)).otherwise(True)
+    without_line_end = F.when(F.col("crlf") & text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    record_id = F.struct("part", "split", "block", "index")
+    result = record_id.alias("record_id"), F.col("file_path"), without_line_end.alias("record_text")
+    return F.posexplode(records).alias("index", "record_text"), keep, result
 
 
 def read_folder(spark: SparkSession, folder: str, folder_format: FolderFormat = FolderFormat()) -> Delivery:
     """Every ``*.csv`` directly in the folder, with its name as file_path. Sub-folders are not searched."""
     files = FileSystem(spark, folder)
     tables = [entry for entry in files.entries(files.absolute(folder)) if entry.name.endswith(".csv")]
-    if hidden := [table.name for table in tables if table.name[0] in "._" and not table.is_folder and table.size]:
-        raise ValueError(f"Spark does not read files whose names start with _ or a dot; rename {sorted(hidden)}")
-
-    names = [unquote(table.name) if folder_format.escaped_names else table.name for table in tables]
-    contents = map_concurrently(spark, lambda table: _read_table(spark, table, folder_format.crlf), tables)
-    headers = [(name, header) for name, (header, _) in zip(names, contents)]
-    records = [labelled(rows, file_path=name) for name, (_, rows) in zip(names, contents) if rows is not None]
-    return Delivery(
-        local_table(spark, headers, "file_path string, header_text string"),
-        union_all(records or [local_table(spark, [], f"file_path string, record_id {_ID_TYPE}, record_text string")]),
-    )
+    headers, blocks = [], local_table(spark, [], _BLOCK)
+    for table, (header, contents) in zip(tables, map_concurrently(spark, partial(_read_blocks, spark), tables)):
+        name = unquote(table.name) if folder_format.escaped_names else table.name
+        crlf = folder_format.detect_crlf and header is not None and header.endswith("\r")
+        headers.append((name, header[:-1] if crlf else header))
+        for content in contents:
+            content = labelled(content, file_path=name, header=header, crlf=crlf)
+            blocks = blocks.unionByName(content, allowMissingColumns=True)
+
+    generator, keep, result = _record_columns()
+    records = blocks.select("*", generator).where(keep).select(*result)
+    return Delivery(local_table(spark, headers, "file_path string, header_text string"), records)

@@ -1,66 +1,96 @@
-"""A set of CSV files, whether it came as a folder or as an archive of two tables."""
+"""A set of CSV files, whether it came as a folder or as an archive of two tables.
+
+Expressions that every file needs are cached, because building them is what a small file costs most.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.functions import csv_dialect
 from shelfload.functions.names import column_names, file_key, file_stem, safe_name
-from shelfload.operators.frames import with_computed_once
+from shelfload.operators.frames import computed_once, spread
 from shelfload.operators.joins import lookup
 from shelfload.sources.scratch import materialize
 
 
-def _parse(records: DataFrame, n_columns: Column) -> DataFrame:
-    split = with_computed_once(records, "fields", csv_dialect.split_fields(F.col("record_text")))
-    return split.withColumn("verdict", csv_dialect.verdict(F.col("record_text"), F.col("fields"), n_columns))
+@cache
+def _header() -> Column:
+    return csv_dialect.header_fields(F.col("header_text"))
 
 
-def headers(files: DataFrame) -> DataFrame:
-    """(file_path, header) for each of the files (file_path, header_text) that has a usable header."""
-    header = csv_dialect.header_fields(F.col("header_text"))
-    return files.select("file_path", header.alias("header")).where(F.col("header").isNotNull())
+@cache
+def _fields() -> Column:
+    return computed_once(csv_dialect.split_fields(F.col("record_text"))).alias("fields")
+
+
+@cache
+def _verdict() -> Column:
+    return csv_dialect.verdict(F.col("record_text"), F.col("fields"), F.col("n_columns")).alias("verdict")
+
+
+@cache
+def _file_key() -> Column:
+    return file_key(F.col("file_path")).alias("file_key")
+
 
+@cache
+def _file_names() -> tuple[Column, ...]:
+    stem = file_stem(F.col("file_path"))
+    return stem.alias("stem"), safe_name(stem).alias("table_name"), column_names(F.col("header")).alias("columns")
 
+
+@cache
 def is_well_formed() -> Column:
     return F.col("verdict") == csv_dialect.WELL_FORMED
 
 
+@cache
 def is_malformed() -> Column:
     return F.col("verdict").isin(*csv_dialect.MALFORMED)
 
 
+@cache
+def field(index: int) -> Column:
+    """The value at a position of a parsed record, counting from 0; null if it has no such field."""
+    return csv_dialect.field_value(F.get("fields", index))
+
+
+@cache
+def field_values() -> Column:
+    """All values of a parsed record as the array ``values``."""
+    return F.transform("fields", csv_dialect.field_value).alias("values")
+
+
 def fields_as_columns(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Fields bound to names by position. A name without a field is null, and further fields are ignored."""
-    return parsed.select(*[F.get("fields", index).alias(name) for index, name in enumerate(names)])
+    return parsed.select(*map(field, range(len(names)))).toDF(*names)
 
 
-@dataclass(frozen=True)
-class CsvFile:
-    """One file. ``header`` has its names as written and ``columns`` their safe, distinct forms.
+def fields_as_rows(parsed: DataFrame) -> DataFrame:
+    """Parsed records once per field, with its ``column_no`` from 1 and its value as ``cell_text``."""
+    exploded = parsed.select("*", F.posexplode("fields")).drop("fields")
+    cell = {"column_no": F.col("pos") + 1, "cell_text": csv_dialect.field_value(F.col("col"))}
+    return exploded.withColumns(cell).drop("pos", "col")
 
-    ``parsed`` has every record with its ``fields`` and ``verdict``.
-    """
 
-    file_path: str
-    stem: str
-    table_name: str
-    header: tuple[str | None, ...]
-    columns: tuple[str, ...]
-    parsed: DataFrame
+def with_header(files: DataFrame) -> DataFrame:
+    """Files (file_path, header_text) with the array ``header``, which is null if theirs is not usable."""
+    return files.withColumn("header", _header())
+
+
+def headers(files: DataFrame) -> DataFrame:
+    """(file_path, header) for each file that has a usable header."""
+    return with_header(files).select("file_path", "header").where("header IS NOT NULL")
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the file has no usable header, which makes it count as a zero-byte file."""
-        return not self.header
 
-    def rows(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The well-formed records as an all-text table, under ``names`` or the file's safe names."""
-        return fields_as_columns(self.parsed.where(is_well_formed()), names or self.columns)
+def _parse(records: DataFrame) -> DataFrame:
+    return records.select("*", _fields()).select("*", _verdict())
 
 
 @dataclass(frozen=True)
@@ -78,37 +108,64 @@ class Delivery:
         """The files that meet a condition on ``file_path``."""
         return Delivery(self.files.where(condition), self.records.where(condition))
 
+    def spread(self) -> Delivery:
+        """See ``frames.spread``."""
+        return Delivery(self.files, spread(self.records))
+
     def positions(self) -> DataFrame:
         """(file_path, column_no) for each header field."""
-        return headers(self.files).select("file_path", F.explode(F.sequence(F.lit(1), F.size("header"))).alias("column_no"))
+        column_no = F.explode(F.sequence(F.lit(1), F.size("header")))
+        return headers(self.files).select("file_path", column_no.alias("column_no"))
 
     def parsed(self) -> DataFrame:
-        """The records of all files that have a header, with ``file_key``, ``n_columns``, ``fields`` and ``verdict``."""
+        """The records of all files that have a header, with file_key, n_columns, fields and verdict."""
         if self._stored is not None:
             return self._stored
-        layouts = headers(self.files).select(
-            "file_path", file_key(F.col("file_path")).alias("file_key"), F.size("header").alias("n_columns")
-        )
-        return _parse(lookup(self.records, layouts, "file_path", "inner"), F.col("n_columns"))
+        layouts = headers(self.files).select("file_path", _file_key(), F.size("header").alias("n_columns"))
+        return _parse(lookup(self.records, layouts, "file_path", "inner"))
 
     def parsed_once(self) -> Delivery:
-        """The same delivery for a job of several passes: parsed now and stored by file, without the raw text."""
+        """The same delivery for a job of several passes: parsed now, and stored divided by file."""
         parsed = self.parsed().withColumn("record_text", F.when(is_malformed(), F.col("record_text")))
         return replace(self, _stored=materialize(parsed, partition_by="file_key"))
 
+    def parsed_file(self, file: CsvFile) -> DataFrame:
+        """One file's share of ``parsed``, which needs no join."""
+        if self._stored is not None:
+            return self._stored.where(F.col("file_key") == file.file_key)
+        return _parse(self.records.where(F.col("file_path") == file.file_path).withColumn("n_columns", F.lit(len(file.header))))
+
     def csv_files(self) -> list[CsvFile]:
         """The files one by one, sorted by path, for jobs that make a table of each. Collects the headers."""
-        path = F.col("file_path")
-        header = csv_dialect.header_fields(F.col("header_text"))
-        stem = file_stem(path)
-        listed = self.files.select(path, file_key(path), stem, safe_name(stem), header, column_names(header)).collect()
-
-        def records(file_path: str, key: str, n_columns: int) -> DataFrame:
-            if self._stored is not None:
-                return self._stored.where(F.col("file_key") == key)
-            return _parse(self.records.where((path == file_path) & F.lit(n_columns > 0)), F.lit(n_columns))
-
+        listed = with_header(self.files).select("file_path", _file_key(), "header", *_file_names()).collect()
         return [
-            CsvFile(file_path, stem, name, tuple(header or ()), tuple(columns or ()), records(file_path, key, len(header or ())))
-            for file_path, key, stem, name, header, columns in sorted(listed, key=lambda row: row.file_path)
+            CsvFile(self, f.file_path, f.file_key, f.stem, f.table_name, tuple(f.header or ()), tuple(f.columns or ()))
+            for f in sorted(listed, key=lambda row: row.file_path)
         ]
+
+
+@dataclass(frozen=True)
+class CsvFile:
+    """One file of a delivery. ``header`` has its names as written, and ``columns`` their safe, distinct forms."""
+
+    delivery: Delivery
+    file_path: str
+    file_key: str
+    stem: str
+    table_name: str
+    header: tuple[str | None, ...]
+    columns: tuple[str, ...]
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the file has no usable header, which makes it count as a zero-byte file."""
+        return not self.header
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Every record with its ``fields`` and ``verdict``."""
+        return self.delivery.parsed_file(self)
+
+    def rows(self) -> DataFrame:
+        """The well-formed records as an all-text table under the safe names."""
+        return fields_as_columns(self.parsed.where(is_well_formed()), self.columns)

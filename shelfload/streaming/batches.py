@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfload.concurrency import map_concurrently
 from shelfload.operators.frames import column, empty_table
 from shelfload.sources.namespace import Namespace, Version
+from shelfload.sources.scratch import briefly_materialized
 
 # No row may be forgotten however late its twin comes, so state has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -23,18 +24,14 @@ STATE_SETTINGS = {
 }
 
 
-def batch_time() -> Column:
-    """A value that tells batches apart. Spark logs it, so a replayed batch gets the same one."""
-    return F.current_timestamp()
-
-
 def sightings(stream: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Per group: its ``n_rows`` so far, whether it ``is_new`` in this batch, and further ``measures``.
 
     Unlike ``dropDuplicates`` and stream joins, an aggregate collapses a hot key before the shuffle.
     A batch touches only the state of its own groups, however long the stream has run.
     """
-    grouped = stream.withColumn("_seen", batch_time()).groupBy(*map(column, by))
+    # In a stream this is the batch's time. Spark logs it, so a replayed batch gets the same one.
+    grouped = stream.withColumn("_seen", F.current_timestamp()).groupBy(*map(column, by))
     return grouped.agg(F.count("*").alias("n_rows"), (F.min("_seen") == F.max("_seen")).alias("is_new"), *measures)
 
 
@@ -79,8 +76,17 @@ class StreamTarget:
         """A table as the earlier batches left it; at first empty, with the columns of ``like``."""
         return self.namespace.scan(self.namespace.versions().get(table, Version(table, like.schema)))
 
-    def start(self, stream: DataFrame, changes: BatchChanges) -> StreamingQuery:
-        """Start or resume the query that applies ``changes(batch)`` for every batch."""
+    def start(self, stream: DataFrame, changes: BatchChanges, stateful: bool = False) -> StreamingQuery:
+        """Start or resume the query that applies ``changes(batch)`` for every batch.
+
+        Computing a batch of a ``stateful`` stream is what saves its state. That must happen once and only
+        once, even in a replay, so such a batch is stored before it is used.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with briefly_materialized(batch) if stateful else nullcontext(batch) as rows:
+                self.apply(rows, batch_id, changes)
+
         spark = stream.sparkSession
         if not self.namespace.versions():
             tables = changes(empty_table(spark, stream.schema))
@@ -89,21 +95,15 @@ class StreamTarget:
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.namespace.path}/_progress")
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id, changes))
+            .foreachBatch(on_batch)
         )
         with _state_on_disk(spark):
             return writer.start()
 
     def apply(self, batch: DataFrame, batch_id: int, changes: BatchChanges) -> None:
         """Publish all changes of a batch together with its number, unless that has happened before a stop."""
-        try:
-            # Even a replayed batch has to be computed, since that is what saves the query's state.
-            batch.persist().count()
-            if all(version.stamp is None or version.stamp < batch_id for version in self.namespace.versions().values()):
-                drafts = map_concurrently(self.namespace.spark, self._draft, changes(batch))
-                self.namespace.publish(*drafts, stamp=batch_id)
-        finally:
-            batch.unpersist()
+        if all(version.stamp is None or version.stamp < batch_id for version in self.namespace.versions().values()):
+            self.namespace.publish(*map_concurrently(self.namespace.spark, self._draft, changes(batch)), stamp=batch_id)
 
     def _draft(self, change: Change) -> Version:
         draft = self.namespace.draft(change.table, change.rows, change.partition_by)

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfload.declarations import ForeignKey, Table
 from shelfload.functions.csv_dialect import BLANK
 from shelfload.operators.conform import conform
-from shelfload.operators.frames import all_filled, column, repeat_rows
-from shelfload.operators.joins import drop_matched, keep_matched
+from shelfload.operators.frames import all_filled, column
+from shelfload.operators.joins import lookup
 from shelfload.operators.rows import add_counts, latest_rows
 from shelfload.plans.stage import ERROR_BUDGET
-from shelfload.sources.delivery import Delivery, is_malformed, is_well_formed
-from shelfload.streaming.batches import Change, StreamTarget, batch_time, sightings
+from shelfload.sources.delivery import Delivery, field_values, is_malformed, is_well_formed
+from shelfload.streaming.batches import Change, StreamTarget, sightings
 
 STAGING, QUARANTINE, BUDGETS, WAITING = "staging", "quarantine", "budgets", "waiting"
 
@@ -40,7 +40,7 @@ def stage_records(
         )
         totals = add_counts(target.stored(BUDGETS, counts), counts, "file_path")
         return [
-            Change(STAGING, parsed.where(is_well_formed()).select(*place, "fields"), append=True, partition_by="file_key"),
+            Change(STAGING, parsed.where(is_well_formed()).select(*place, field_values()), append=True, partition_by="file_key"),
             Change(QUARANTINE, rejects, append=True, partition_by="file_key"),
             Change(BUDGETS, totals.withColumn("over_budget", F.col("n_rejected") > error_budget), append=False),
         ]
@@ -54,41 +54,41 @@ def load_new_rows(staged: DataFrame, table: Table, target: StreamTarget) -> Stre
     Rows without a key go to ``quarantine`` unchanged, copies included.
     """
     has_key = all_filled(table.primary_key)
-    seen = sightings(staged.withColumn("_batch", F.when(~has_key, batch_time())), [*staged.columns, "_batch"])
+    first_copies = sightings(staged.where(has_key), staged.columns).where("is_new").select(*map(column, staged.columns))
 
     def changes(batch: DataFrame) -> list[Change]:
-        keyless = batch.where(~has_key).select(*map(column, staged.columns), "n_rows")
         return [
-            Change(table.name, conform(batch.where(has_key & F.col("is_new")), table), append=True),
-            Change(QUARANTINE, repeat_rows(keyless, "n_rows"), append=True),
+            Change(table.name, conform(batch.where(has_key), table), append=True),
+            Change(QUARANTINE, batch.where(~has_key), append=True),
         ]
 
-    return target.start(seen, changes)
+    return target.start(first_copies.unionByName(staged.where(~has_key)), changes, stateful=True)
 
 
 def load_when_parent_arrives(
     children: DataFrame, parents: DataFrame, table: Table, key: ForeignKey, target: StreamTarget
 ) -> StreamingQuery:
-    """Append each staged child row to its typed table once its parent has arrived; until then it is ``waiting``."""
-    child_key = F.struct(*map(column, key.columns)).alias("key")
-    parent_key = F.struct(*[column(name).alias(child) for child, name in key.on.items()]).alias("key")
-    # A child joins two groups: its key's, which knows whether the parent came, and one that carries its row.
-    row = F.struct(*map(column, table.columns), batch_time().alias("_batch"))
-    events = children.select(child_key, F.explode(F.array(F.lit(None), row)).alias("row")).unionByName(
-        parents.select(parent_key, F.lit(True).alias("is_parent")), allowMissingColumns=True
+    """Append each staged child row to its typed table once its parent has arrived; until then it is ``waiting``.
+
+    The state only remembers which keys have a parent. A batch learns that for each key that either
+    stream mentions in it, so it never has to search the parents that came before.
+    """
+    mentions = children.select(*map(column, key.columns), F.lit(False).alias("by_parent")).union(
+        parents.select(*map(column, key.parent.primary_key), F.lit(True))
     )
-    seen = sightings(events, ["key", "row"], F.bool_or("is_parent").alias("has_parent"))
+    known = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known")).where("_known")
+    events = conform(children, table).unionByName(known.select(*key.columns, "_known"), allowMissingColumns=True)
 
     def changes(batch: DataFrame) -> list[Change]:
-        known = batch.where("has_parent").select("key.*")
-        arrived = conform(repeat_rows(batch.dropna(subset=["row"]).select("row.*", "n_rows"), "n_rows"), table)
+        keys = batch.where("_known").select(*key.columns)
+        arrived = batch.where(F.col("_known").isNull()).drop("_known")
         pending = target.stored(WAITING, arrived).unionByName(arrived)
         return [
-            Change(table.name, keep_matched(pending, known, key.columns), append=True),
-            Change(WAITING, drop_matched(pending, known, key.columns), append=False),
+            Change(table.name, lookup(pending, keys, key.columns, "left_semi"), append=True),
+            Change(WAITING, lookup(pending, keys, key.columns, "left_anti"), append=False),
         ]
 
-    return target.start(seen, changes)
+    return target.start(events, changes, stateful=True)
 
 
 def keep_latest(updates: DataFrame, table: Table, order_by: Sequence[str], target: StreamTarget) -> StreamingQuery:

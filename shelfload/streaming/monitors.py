@@ -56,7 +56,7 @@ def alert_on_repeated_keys(staged: DataFrame, table: Table, target: StreamTarget
     seen = sightings(staged.where(all_filled(key)).select(*key, version.alias("version")), [*key, "version"])
 
     def changes(batch: DataFrame) -> list[Change]:
-        is_key, is_new = F.col("version").isNull(), F.col("is_new")
+        is_key, is_new = F.col("is_key"), F.col("is_new")
         repeated = (
             batch.groupBy(*key)
             .agg(
@@ -73,4 +73,4 @@ def alert_on_repeated_keys(staged: DataFrame, table: Table, target: StreamTarget
         kind = F.when(F.col("n_versions") == 1, "resend").otherwise("conflict")
         return [Change(ALERTS, alerts.withColumn("kind", kind), append=False)]
 
-    return target.start(seen, changes)
+    return target.start(seen.withColumn("is_key", F.isnull("version")).drop("version"), changes, stateful=True)
