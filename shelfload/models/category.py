@@ -13,57 +13,62 @@ from shelfload.functions.text import folded, label, words
 from shelfload.lending.tables import BOOKS
 from shelfload.models.arithmetic import stable_sum
 from shelfload.operators.conform import trusted_rows
+from shelfload.operators.frames import spread
 from shelfload.operators.joins import lookup
-from shelfload.operators.ordering import top_per_group
 from shelfload.sources.scratch import materialize
 
 # A clue is smoothed towards the categories' overall shares as if it had this many further books.
 SMOOTHING = 5.0
-# A clue speaks for its commonest categories; the others get its smoothed share only.
-CATEGORIES_PER_CLUE = 16
+# Only the part of a category's share of a clue that lies above this counts as evidence. That ignores
+# stray labels, and leaves a clue fewer than 100 categories to speak for, however many there are.
+NOISE_SHARE = 0.01
 
 
 def _clues() -> Column:
-    """A book's title words, author and publisher, and an empty clue that all books share."""
+    """A book's title words, author and publisher."""
     named = [F.concat(F.lit(f"{name}: "), folded(F.col(name))) for name in ("author", "publisher")]
-    return F.array_compact(F.concat(words(F.coalesce("book_title", F.lit(""))), F.array(*named, F.lit(""))))
+    return F.array_compact(F.concat(words(F.coalesce("book_title", F.lit(""))), F.array(*named)))
 
 
-def _count_clues(clues: DataFrame) -> DataFrame:
-    """Per clue its ``votes``: for each leading category, its books with the clue (n) and in all (n_category)."""
-    counts = clues.dropna().groupBy("clue", F.col("known_category").alias("category")).agg(F.count("*").alias("n"))
-    counts = materialize(counts)
-    sizes = counts.where(F.col("clue") == "").select("category", F.col("n").alias("n_category"))
-    # One spare category moves up when taking a book out pushes its own off the list.
-    leading = top_per_group(counts, ["clue"], [F.desc("n"), F.desc("category")], CATEGORIES_PER_CLUE + 1)
-    votes = F.collect_list(F.struct("n", "category", "n_category"))
-    return materialize(lookup(leading, sizes, "category", like=counts).groupBy("clue").agg(votes.alias("votes")))
+def _count_votes(clues: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per clue its labelled books (n_clue) and ``votes``: a category's books with it (n) and in all (n_category)."""
+    counts = materialize(clues.dropna().groupBy("clue", F.col("known_category").alias("category")).count())
+    totals = counts.groupBy("clue").agg(F.sum("count").alias("n_clue"))
+    # Whichever book is taken out, no other count can rise above the noise.
+    telling = lookup(counts, totals, "clue").where(F.col("count") > (F.col("n_clue") - 1) * NOISE_SHARE)
+    votes = F.collect_list(F.struct("category", F.col("count").alias("n"), "n_category")).alias("votes")
+    return materialize(lookup(telling, sizes, "category", like=counts).groupBy("clue", "n_clue").agg(votes))
 
 
-def _votes_of_other_books() -> Column:
-    def without_own(vote: Column) -> Column:
-        own = vote["category"].eqNullSafe(F.col("known_category")).cast("int")
-        return vote.withField("n", vote["n"] - own).withField("n_category", vote["n_category"] - own)
-
-    others = F.filter(F.transform("votes", without_own), lambda vote: vote["n"] > 0)
-    return F.slice(F.sort_array(others, asc=False), 1, CATEGORIES_PER_CLUE)
+def _commonest_among_others(sizes: DataFrame) -> Column:
+    """The prediction for a book whose clues say nothing. Only the runner-up can gain from taking a book out."""
+    leaders = sizes.orderBy(F.desc("n_category"), F.desc("category")).take(2)
+    counts = [(n - F.col("known_category").eqNullSafe(category).cast("int"), category) for category, n in leaders]
+    options = F.array(*[F.when(n > 0, F.struct(n, F.lit(category))) for n, category in counts])
+    return F.array_max(options.cast("array<struct<n: bigint, category: string>>"))["category"]
 
 
 def predict_categories(books: DataFrame) -> DataFrame:
     """(isbn, known_category, predicted_category) for each trusted book, learned from the other books."""
-    labelled = trusted_rows(books, BOOKS).select("isbn", label(F.col("category")).alias("known_category"), _clues().alias("clues"))
-    clues = materialize(labelled).select("isbn", "known_category", F.explode("clues").alias("clue"))
-    n_others = clues.where(F.col("clue") == "").dropna().count() - F.col("known_category").isNotNull().cast("int")
-
-    prior = F.col("n_category") / F.greatest(n_others, F.lit(1))
-    evidence = F.when(F.col("clue") != "", F.log1p(F.col("n") / (prior * SMOOTHING))).otherwise(0.0)
+    known = F.col("known_category")
+    described = trusted_rows(books, BOOKS).withColumns({"known_category": label(F.col("category")), "clues": _clues()})
+    books = materialize(described.select("isbn", known, "clues"))
+    clues = spread(books).select("isbn", known, F.explode_outer("clues").alias("clue"))
+    labelled = books.where(known.isNotNull())
+    sizes = labelled.groupBy(known.alias("category")).agg(F.count("*").alias("n_category"))
+
+    in_total, in_category = known.isNotNull().cast("int"), known.eqNullSafe(F.col("category")).cast("int")
+    prior = (F.col("n_category") - in_category) / F.greatest(labelled.count() - in_total, F.lit(1))
+    support = F.col("n") - in_category - (F.col("n_clue") - in_total) * NOISE_SHARE
+    evidence = F.when(support > 0, F.log1p(support / (prior * SMOOTHING)))
+    best = F.max(F.when(F.col("score").isNotNull(), F.struct("score", "category")))["category"]
     return (
-        lookup(clues, _count_clues(clues), "clue")
-        .select("isbn", "known_category", "clue", F.inline_outer(_votes_of_other_books()))
-        .groupBy("isbn", "known_category", "category")
+        lookup(clues, _count_votes(clues, sizes), "clue")
+        .select("isbn", known, "n_clue", F.inline_outer("votes"))
+        .groupBy("isbn", known, "category")
         .agg((F.log(F.max(prior)) + stable_sum(evidence)).alias("score"))
-        .groupBy("isbn", "known_category")
-        .agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
+        .groupBy("isbn", known)
+        .agg(F.coalesce(best, _commonest_among_others(sizes)).alias("predicted_category"))
     )
 
 

@@ -1,15 +1,28 @@
-"""Many tables as one long table of cells, so that one aggregate covers all their columns."""
+"""Two ways to aggregate all columns of many tables with one scan of each."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.operators.frames import Tables, column, local_table, session_of, union_all
+from shelfload.operators.frames import Tables, column, labelled, local_table, session_of, union_all
+
+
+def measure_columns(tables: Tables, measures: Callable[[Column], Sequence[Column]]) -> DataFrame:
+    """(table_name, column_name, *measures) for aggregates over each column's text. No rows are shuffled."""
+
+    def measured(table: str, rows: DataFrame) -> DataFrame:
+        texts = {name: column(name).cast("string") for name in rows.columns}
+        columns = [F.struct(F.lit(name).alias("column_name"), *measures(text)) for name, text in texts.items()]
+        return labelled(rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns")), table_name=table)
+
+    return union_all(measured(table, rows) for table, rows in tables.items())
 
 
 class Cells:
-    """The cells of some tables, as text. Columns go by a small number, which keeps shuffles narrow."""
+    """Some tables as one long table of texts, to group by value. Columns go by number, to keep shuffles narrow."""
 
     def __init__(self, tables: Tables) -> None:
         self._tables = tables

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from shelfload.functions.casts import MISSING_TOKENS, PLAIN_NUMBER, matches_whole, strict_date, tokens_to_null
 from shelfload.operators.frames import column
-from shelfload.sources.delivery import fields_as_rows, is_well_formed
+from shelfload.sources.delivery import Delivery, fields_as_rows, is_well_formed
 
 # One bit per type, in the order in which types are tried. A column fits the bits that all its values share.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 
 def _fitting_types(text: Column) -> Column:
-    is_number = matches_whole(text, f"{PLAIN_NUMBER}(?:[eE][+-]?[0-9]++)?")
+    # Most texts are ruled out by their first character or their length, without a pattern.
+    is_number = text.between("+", ":") & matches_whole(text, f"{PLAIN_NUMBER}(?:[eE][+-]?[0-9]++)?")
     is_integer = matches_whole(text, "[+-]?[0-9]++") & text.try_cast("bigint").isNotNull()
+    is_boolean = F.octet_length(text).isin(4, 5) & matches_whole(text, "(?i)true|false")
     return (
         F.when(is_number, F.when(is_integer, _TYPE_BITS["bigint"]).otherwise(0) + _TYPE_BITS["double"])
-        .when(matches_whole(text, "(?i)true|false"), _TYPE_BITS["boolean"])
+        .when(is_boolean, _TYPE_BITS["boolean"])
         .when(text.isNotNull(), 0)
     )
 
@@ -32,33 +34,29 @@ def typed_cells(parsed: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKEN
     return cells.withColumn("fits", _fitting_types(F.col("text")))
 
 
-def type_profile(positions: DataFrame, cells: DataFrame, *measures: Column) -> DataFrame:
-    """For each of ``positions``, the first type that fits all its ``typed_cells``, and their counts and range.
+def inferred_type() -> Column:
+    """An aggregate over ``typed_cells``: the first type that fits them all. Without values it is string."""
+    shared = F.bit_and("fits")
+    return F.coalesce(*[F.when(shared.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()], F.lit("string"))
 
-    A column without values is a string. ``measures`` are further aggregates over the cells.
-    """
-    number = F.when(F.col("fits").bitwiseAND(_TYPE_BITS["double"]) != 0, F.col("text").try_cast("double"))
-    totals = cells.groupBy("file_path", "column_no").agg(
-        F.bit_and("fits").alias("data_type"),
-        F.count_if(F.col("text").isNull()).alias("n_null"),
-        F.count("text").alias("n_filled"),
-        F.min(number).alias("min_number"),
-        F.max(number).alias("max_number"),
-        *measures,
-    )
 
-    def fits(name: str) -> Column:
-        return F.col("data_type").bitwiseAND(_TYPE_BITS[name]) != 0
-
-    return positions.join(totals, ["file_path", "column_no"], "left").withColumns(
-        {
-            "data_type": F.coalesce(*[F.when(fits(name), name) for name in _TYPE_BITS], F.lit("string")),
-            "n_null": F.zeroifnull("n_null"),
-            "n_filled": F.zeroifnull("n_filled"),
-            "min_number": F.when(fits("double"), F.col("min_number")),
-            "max_number": F.when(fits("double"), F.col("max_number")),
-        }
+def type_profile(delivery: Delivery, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """For each header position its ``inferred_type``, its nulls and values, and the range of a numeric column."""
+    number = F.when(F.col("fits").bitwiseAND(_TYPE_BITS["double"]) != 0, F.col("text").try_cast("double"))
+    is_numeric = inferred_type().isin("bigint", "double")
+    totals = (
+        typed_cells(delivery.parsed(), missing_tokens)
+        .groupBy("file_path", "column_no")
+        .agg(
+            inferred_type().alias("data_type"),
+            F.count_if(F.col("text").isNull()).alias("n_null"),
+            F.count("text").alias("n_filled"),
+            F.when(is_numeric, F.min(number)).alias("min_number"),
+            F.when(is_numeric, F.max(number)).alias("max_number"),
+        )
     )
+    listed = delivery.positions().join(totals, ["file_path", "column_no"], "left")
+    return listed.fillna({"data_type": "string", "n_null": 0, "n_filled": 0})
 
 
 def apply_types(texts: DataFrame, types: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:

@@ -54,10 +54,14 @@ def join_by_key(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(F.broadcast(right) if fits_broadcast(right) else right.hint("merge"), list(_key_pairs(on)), how)
 
 
+def frequent_items(value: Column, k: int) -> Column:
+    """An aggregate: the ``k`` commonest values as structs (item, count), from a sketch of bounded size."""
+    return F.call_function("approx_top_k", value, F.lit(k), F.lit(20 * k))
+
+
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the hot keys, from one pass with a frequent-items sketch."""
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
-    n_rows, frequent = rows.agg(F.count("*"), sketch).first()
+    """The hashes of the hot keys, from one pass over the key columns."""
+    n_rows, frequent = rows.agg(F.count("*"), frequent_items(key_hash, MAX_HOT_KEYS)).first()
     return [value for value, count in frequent if count > 1 and count * MAX_HOT_KEYS >= n_rows]
 
 

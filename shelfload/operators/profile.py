@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfload.functions.text import shape
 from shelfload.functions.widths import recommended_width
-from shelfload.operators.cells import Cells
+from shelfload.operators.cells import Cells, measure_columns
 from shelfload.operators.frames import Tables
 from shelfload.operators.ordering import top_per_group
 
@@ -35,11 +35,16 @@ def column_profile(tables: Tables) -> DataFrame:
     return cells.for_every_column(measures)
 
 
+def null_counts(tables: Tables) -> DataFrame:
+    """Per column, its rows and its nulls. Far cheaper than ``column_profile``, which shuffles the distinct values."""
+    n_rows = F.count("*").alias("n_rows")
+    return measure_columns(tables, lambda text: [n_rows, F.count_if(text.isNull()).alias("n_null")])
+
+
 def text_widths(tables: Tables) -> DataFrame:
     """Per column, the length of its longest value and the width recommended for storing it."""
-    cells = Cells(tables)
-    lengths = cells.values().groupBy("column_id").agg(F.max(F.length("cell_text")).alias("max_len"))
-    return cells.for_every_column(lengths).withColumn("width", recommended_width(F.col("max_len")))
+    lengths = measure_columns(tables, lambda text: [F.zeroifnull(F.max(F.length(text))).alias("max_len")])
+    return lengths.withColumn("width", recommended_width(F.col("max_len")))
 
 
 def frequent_values(tables: Tables, k: int = 10) -> DataFrame:
@@ -64,17 +69,16 @@ def empty_columns(tables: Tables) -> DataFrame:
 
     A table without rows keeps all its columns.
     """
-    cells = Cells(tables)
-    filled = cells.values().groupBy("column_id").agg(F.count("cell_text").alias("n_filled"))
-    dropped = F.col("n_filled").eqNullSafe(0)
+    n_filled = F.col("n_rows") - F.col("n_null")
+    dropped = (n_filled == 0) & (F.col("n_rows") > 0)
     position = F.count_if(~dropped).over(Window.partitionBy("table_name").orderBy("column_id"))
     return (
-        cells.columns()
-        .join(filled, "column_id", "left")
+        null_counts(tables)
+        .join(Cells(tables).columns(), ["table_name", "column_name"])
         .select(
             "table_name",
             "column_name",
-            F.zeroifnull("n_filled").alias("n_filled"),
+            n_filled.alias("n_filled"),
             dropped.alias("dropped"),
             F.when(~dropped, position.cast("int")).alias("new_column_no"),
         )

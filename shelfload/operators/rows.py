@@ -18,11 +18,11 @@ def _others(rows: DataFrame, key: Sequence[str]) -> list[str]:
 
 
 def resolve_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per non-null key: its smallest ``row`` as a struct, and whether its rows ``conflict``."""
+    """One row per non-null key: its smallest ``row`` as a struct, its ``n_copies``, and whether they ``conflict``."""
     rest = F.struct(*map(column, _others(rows, key)))
-    smallest = F.min(rest)
+    conflict = F.min(rest) != F.max(rest)
     grouped = rows.where(all_filled(key)).groupBy(*map(column, key))
-    return grouped.agg(smallest.alias("row"), (smallest != F.max(rest)).alias("conflict"))
+    return grouped.agg(F.min(rest).alias("row"), F.count("*").alias("n_copies"), conflict.alias("conflict"))
 
 
 def unambiguous_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:

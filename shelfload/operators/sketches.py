@@ -9,11 +9,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, relations
-from shelfload.operators.cells import Cells
-from shelfload.operators.frames import Tables, column, labelled, session_of, union_all
-from shelfload.operators.joins import join_by_key
+from shelfload.operators.cells import Cells, measure_columns
+from shelfload.operators.frames import Tables, column, labelled, union_all
+from shelfload.operators.joins import frequent_items, join_by_key
 
 # Sketches keep 2**14 slots, for a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
@@ -25,11 +24,14 @@ BLOOM_BITS_PER_KEY = 6
 
 def approx_distinct(tables: Tables) -> DataFrame:
     """Per column, its non-null values and a HyperLogLog estimate of the distinct ones. Only sketches are shuffled."""
-    cells = Cells(tables)
-    # Values are hashed first because a sketch skips empty strings.
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("cell_text"), SKETCH_PRECISION))
-    measures = cells.filled_values().groupBy("column_id").agg(F.count("*").alias("n_filled"), estimate.alias("estimate"))
-    return cells.for_every_column(measures.select("column_id", "n_filled", F.least("estimate", "n_filled").alias("approx_distinct")))
+
+    def measures(text: Column) -> list[Column]:
+        # Values are hashed first because a sketch skips empty strings.
+        sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_PRECISION)
+        n_filled = F.count(text)
+        return [n_filled.alias("n_filled"), F.least(F.hll_sketch_estimate(sketch), n_filled).alias("approx_distinct")]
+
+    return measure_columns(tables, measures)
 
 
 def length_quantiles(tables: Tables, percents: Iterable[int] = (50, 90, 99)) -> DataFrame:
@@ -55,23 +57,22 @@ def length_quantiles(tables: Tables, percents: Iterable[int] = (50, 90, 99)) ->
 def hot_foreign_keys(data: Tables, tables: Iterable[Table], min_percent: float = 1) -> DataFrame:
     """The values that fill at least ``min_percent`` of a foreign key column's non-null rows.
 
-    A first pass in bounded memory finds a few hundred suspects per column, with every such value among
-    them. A second pass counts only those.
+    One pass in bounded memory. Counts are never too low, and too high by at most a tenth of the threshold.
     """
+    n_candidates = 2 * math.ceil(100 / min_percent)
 
-    def count_suspects(child: tuple[str, str]) -> DataFrame:
-        table, name = child
+    def hot_values(table: str, name: str) -> DataFrame:
         values = data[table].select(column(name).cast("string").alias("value")).dropna()
-        suspects = values.freqItems(["value"], min_percent / 200).first()[0]
-        counts = values.groupBy(F.when(F.col("value").isin(suspects), F.col("value")).alias("key_value")).count()
-        return labelled(counts, child_table=table, child_column=name)
+        frequent = frequent_items(F.col("value"), n_candidates)
+        counted = values.agg(frequent.alias("frequent"), F.count("*").alias("n_filled"))
+        return labelled(counted.select("n_filled", F.inline("frequent")), child_table=table, child_column=name)
 
     children = dict.fromkeys((table.name, name) for table, key in relations(tables) for name in key.columns)
     return (
-        union_all(map_concurrently(session_of(data), count_suspects, children))
-        .withColumn("n_filled", F.sum("count").over(Window.partitionBy("child_table", "child_column")))
-        .where(F.col("key_value").isNotNull() & (F.col("count") * 100 >= F.col("n_filled") * min_percent))
-        .select("child_table", "child_column", "key_value", "n_filled", F.col("count").alias("approx_rows"))
+        union_all(hot_values(*child) for child in children)
+        .where(F.col("count") * 100 >= F.col("n_filled") * min_percent)
+        .withColumnsRenamed({"item": "key_value", "count": "approx_rows"})
+        .select("child_table", "child_column", "key_value", "n_filled", "approx_rows")
     )
 
 
@@ -107,7 +108,8 @@ def surely_absent(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
     size = bloom.select("n_words").first()
     text = column(key).cast("string")
     counted = rows.where(text.isNotNull()).groupBy(column(key)).agg(F.count("*").alias("n_rows"))
-    probes = counted.withColumns({"word_no": _bloom_word(text, size.n_words if size else 1), "wanted": _bloom_bits(text)})
+    word_no = _bloom_word(text, size.n_words if size else 1)
+    probes = counted.withColumns({"word_no": word_no, "wanted": _bloom_bits(text)})
     absent = F.zeroifnull("bits").bitwiseAND(F.col("wanted")) != F.col("wanted")
     return join_by_key(probes, bloom.drop("n_words"), "word_no", "left").where(absent).select(column(key), "n_rows")
 

@@ -6,21 +6,23 @@ Cleaning only reports on repeats and orphans. It removes no well-formed row.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
 from shelfload.declarations import ForeignKey, Table
 from shelfload.functions.casts import MISSING_TOKENS, tokens_to_null, try_date
-from shelfload.operators.frames import Tables, local_table
-from shelfload.operators.inference import apply_types, type_profile, typed_cells
-from shelfload.operators.joins import key_coverage, lookup, orphans
+from shelfload.operators.frames import Tables, any_of, column, local_table
+from shelfload.operators.inference import apply_types, inferred_type, typed_cells
+from shelfload.operators.joins import orphans
 from shelfload.sources.csv_sink import publish_csv_folder
 from shelfload.sources.delivery import CsvFile, Delivery, field, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace
+from shelfload.sources.scratch import materialize
 
 CLEANED = "cleaned"
 
@@ -33,18 +35,20 @@ class CleaningRules:
 
     ``text_columns`` stay text although they look like numbers, as phone numbers do. Without
     ``infer_types`` all columns but the ``date_columns`` do. ``relations`` are checked for orphans.
+    A date column is a name, or a (file stem, name) pair if it is a date in that file only.
     """
 
-    date_columns: frozenset[str] = frozenset()
+    date_columns: frozenset[str | tuple[str, str]] = frozenset()
     text_columns: frozenset[str] = frozenset()
     infer_types: bool = True
     relations: tuple[tuple[Table, ForeignKey], ...] = ()
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
-    def data_type(self, name: str | None, inferred: str) -> str:
-        if name in self.date_columns:
+    def fixed_type(self, stem: str, name: str | None) -> str | None:
+        """The type of a file's column, or None if it is to be inferred."""
+        if name in self.date_columns or (stem, name) in self.date_columns:
             return "date"
-        return inferred if self.infer_types and name not in self.text_columns else "string"
+        return None if self.infer_types and name not in self.text_columns else "string"
 
 
 @dataclass(frozen=True)
@@ -59,40 +63,83 @@ class Cleaning:
     key_reports: Tables
 
 
-def _profile_columns(delivery: Delivery, files: Sequence[CsvFile], rules: CleaningRules) -> DataFrame:
-    """Per header position its inferred type and nulls, and how many of its dates are invalid."""
-    dates = [(f.file_path, no, True) for f in files for no, name in enumerate(f.header, 1) if name in rules.date_columns]
-    date_positions = local_table(delivery.files.sparkSession, dates, "file_path string, column_no int, is_date boolean")
-    cells = lookup(typed_cells(delivery.parsed(), rules.missing_tokens), date_positions, ["file_path", "column_no"])
-    invalid = F.when(F.col("is_date") & F.col("text").isNotNull(), try_date(F.col("text")).isNull())
-    return type_profile(delivery.positions(), cells, F.count_if(invalid).alias("n_invalid_dates"))
-
-
-def _profile_files(delivery: Delivery, rules: CleaningRules) -> DataFrame:
-    """Per file with records: its rows, its malformed records and the distinct values of its first column."""
-    key = F.when(is_well_formed(), tokens_to_null(field(0), rules.missing_tokens))
-    return (
-        delivery.parsed()
-        .groupBy("file_path", key.alias("key"))
-        .agg(F.count_if(is_well_formed()).alias("n_rows"), F.count_if(is_malformed()).alias("n_malformed"))
-        .groupBy("file_path")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_malformed").alias("n_malformed"), F.count("key").alias("n_unique"))
-    )
+@dataclass(frozen=True)
+class _ColumnProfile:
+    data_type: str
+    n_rows: int = 0
+    n_null: int = 0
+    n_invalid_dates: int = 0
+
+
+_Profiles = Mapping[str, Sequence[_ColumnProfile]]
 
 
-def _key_reports(texts: Tables, rules: CleaningRules) -> dict[str, DataFrame]:
-    """For each relation whose files are there: matched and unmatched counts, the orphans and their keys."""
-    reports = {}
-    for table, key in rules.relations:
-        child, parent = texts.get(table.name), texts.get(key.parent.name)
-        if child is None or parent is None:
-            continue
-        if set(key.on) <= set(child.columns) and set(key.on.values()) <= set(parent.columns):
-            name = "_".join([table.name, *key.columns])
-            reports[f"{name}_coverage"] = key_coverage(child, parent, key.on)
-            reports[f"{name}_orphans"] = orphans(child, parent, key.on)
-            reports[f"{name}_orphan_keys"] = reports[f"{name}_orphans"].select(*key.columns)
-    return reports
+def _profile(delivery: Delivery, files: Sequence[CsvFile], rules: CleaningRules) -> _Profiles:
+    """The columns of each file stem, from one aggregate over all files."""
+    fixed = {(f.file_path, no): rules.fixed_type(f.stem, name) for f in files for no, name in enumerate(f.header, 1)}
+    is_date = any_of(
+        (F.col("column_no") == no) & (F.col("file_path") == file_path)
+        for (file_path, no), data_type in fixed.items()
+        if data_type == "date"
+    )
+    text = F.col("text")
+    totals = (
+        typed_cells(delivery.parsed(), rules.missing_tokens)
+        .groupBy("file_path", "column_no")
+        .agg(
+            inferred_type() if rules.infer_types else F.lit("string"),
+            F.count("*"),
+            F.count_if(text.isNull()),
+            F.count_if(F.when(is_date & text.isNotNull(), try_date(text).isNull())),
+        )
+    )
+    measured = {(file_path, no): measures for file_path, no, *measures in totals.collect()}
+
+    def profile(position: tuple[str, int]) -> _ColumnProfile:
+        inferred, *counts = measured.get(position, ["string"])
+        return _ColumnProfile(fixed[position] or inferred, *counts)
+
+    return {f.stem: [profile((f.file_path, no)) for no in range(1, len(f.header) + 1)] for f in files}
+
+
+def _key_reports(texts: Tables, n_rows: Mapping[str, int], table: Table, key: ForeignKey) -> dict[str, DataFrame]:
+    """A relation's matched and unmatched counts, its orphans and their keys; nothing if its files lack the key."""
+    child, parent = texts.get(table.name), texts.get(key.parent.name)
+    if child is None or parent is None:
+        return {}
+    if not (set(key.columns) <= set(child.columns) and set(key.parent.primary_key) <= set(parent.columns)):
+        return {}
+    unmatched = materialize(orphans(child, parent, key.on))
+    n_orphans = unmatched.count()
+    coverage = [(True, n_rows[table.name] - n_orphans), (False, n_orphans)]
+    log.info("%d of %d rows of %s are not in %s", n_orphans, n_rows[table.name], table.name, key.parent.name)
+    name = "_".join([table.name, *key.columns])
+    return {
+        f"{name}_coverage": local_table(child.sparkSession, coverage, "matched boolean, n_rows bigint"),
+        f"{name}_orphans": unmatched,
+        f"{name}_orphan_keys": unmatched.select(*map(column, key.columns)),
+    }
+
+
+def _report(
+    delivery: Delivery, files: Sequence[CsvFile], profiles: _Profiles, n_reread: Mapping[str, int], rules: CleaningRules
+) -> DataFrame:
+    columns = local_table(
+        delivery.files.sparkSession,
+        [
+            (file.file_path, file.stem, no, name, found.data_type, found.n_null, found.n_rows, n_reread.get(file.stem))
+            for file in files
+            for no, (name, found) in enumerate(zip(file.header, profiles[file.stem]), 1)
+        ],
+        "file_path string, table_name string, column_no int, column_name string, data_type string,"
+        " n_null bigint, n_rows bigint, n_reread bigint",
+    )
+    first_values = tokens_to_null(field(0), rules.missing_tokens)
+    keys = delivery.parsed().where(is_well_formed()).groupBy("file_path").agg(F.count_distinct(first_values).alias("n"))
+    n_unique = F.when(F.col("column_no") == 1, F.zeroifnull("n")).alias("n_unique")
+    return columns.join(keys, "file_path", "left").select(
+        "table_name", "column_no", "column_name", "data_type", "n_null", "n_rows", n_unique, "n_reread"
+    )
 
 
 def clean(delivery: Delivery, rules: CleaningRules, target: Namespace) -> Cleaning:
@@ -101,53 +148,31 @@ def clean(delivery: Delivery, rules: CleaningRules, target: Namespace) -> Cleani
     The key reports are published beside it. If any date is invalid, nothing is written. Zero-byte
     files and malformed records are skipped. The report has a row per file and column.
     """
-    spark = target.spark
     delivery = delivery.parsed_once()
     files = [file for file in delivery.csv_files() if not file.is_empty]
-    column_rows, file_rows = map_concurrently(
-        spark, DataFrame.collect, [_profile_columns(delivery, files, rules), _profile_files(delivery, rules)]
-    )
-    columns = {(row.file_path, row.column_no): row for row in column_rows}
-    totals = {file.file_path: Row(n_rows=0, n_malformed=0, n_unique=0) for file in files}
-    totals.update((row.file_path, row) for row in file_rows)
-
-    def types(file: CsvFile) -> list[str]:
-        return [rules.data_type(name, columns[file.file_path, no].data_type) for no, name in enumerate(file.header, 1)]
+    profiles = _profile(delivery, files, rules)
+    n_rows = {stem: columns[0].n_rows for stem, columns in profiles.items()}
+    n_malformed = Counter(dict(delivery.parsed().where(is_malformed()).groupBy("file_path").count().collect()))
 
     texts = {f.stem: apply_types(f.rows(), ["string"] * len(f.header), rules.missing_tokens) for f in files}
-    key_reports = _key_reports(texts, rules)
+    per_relation = map_concurrently(target.spark, lambda pair: _key_reports(texts, n_rows, *pair), rules.relations)
+    key_reports = {name: rows for reports in per_relation for name, rows in reports.items()}
+
     n_reread: Mapping[str, int] = {}
-    if invalid := sorted(position for position, row in columns.items() if row.n_invalid_dates):
-        log.warning("Nothing was cleaned: these files and columns hold invalid dates: %s", invalid)
+    if invalid := [stem for stem, columns in profiles.items() if any(found.n_invalid_dates for found in columns)]:
+        log.warning("Nothing was cleaned: these files hold invalid dates: %s", invalid)
     else:
-        typed = {file.stem: apply_types(file.rows(), types(file), rules.missing_tokens) for file in files}
+        types = {stem: [found.data_type for found in columns] for stem, columns in profiles.items()}
+        typed = {file.stem: apply_types(file.rows(), types[file.stem], rules.missing_tokens) for file in files}
         n_reread = publish_csv_folder(typed, target, CLEANED, {file.stem: file.header for file in files})
-        key_reports = target.replace_all(key_reports)
-
-    report = [
-        (
-            file.stem,
-            no,
-            name,
-            data_type,
-            columns[file.file_path, no].n_null,
-            totals[file.file_path].n_rows,
-            totals[file.file_path].n_unique if no == 1 else None,
-            n_reread.get(file.stem),
-        )
-        for file in files
-        for no, (name, data_type) in enumerate(zip(file.header, types(file)), 1)
-    ]
+        if key_reports:
+            key_reports = target.replace_all(key_reports)
+
     return Cleaning(
         written=not invalid,
-        report=local_table(
-            spark,
-            report,
-            "table_name string, column_no int, column_name string, data_type string,"
-            " n_null bigint, n_rows bigint, n_unique bigint, n_reread bigint",
-        ),
+        report=_report(delivery, files, profiles, n_reread, rules),
         texts=texts,
-        n_rows={file.stem: totals[file.file_path].n_rows for file in files},
-        n_malformed={file.stem: totals[file.file_path].n_malformed for file in files},
+        n_rows=n_rows,
+        n_malformed={file.stem: n_malformed[file.file_path] for file in files},
         key_reports=key_reports,
     )

@@ -28,7 +28,7 @@ def _cleaning_rules(delivery: Delivery, tables: Sequence[Table]) -> CleaningRule
     """The declarations replace inference, which would take the zeros off an id such as 007."""
     dates = {table.name: table.columns_of_type(DateType) for table in tables}
     as_written = {
-        written
+        (file.stem, written)
         for file in delivery.csv_files()
         for written, name in zip(file.header, file.columns)
         if name in dates[file.stem]

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfload.declarations import ForeignKey, Table, parents_first
 from shelfload.functions.casts import month_of
-from shelfload.operators.frames import all_filled, column
-from shelfload.operators.joins import drop_matched, keys_missing_from, with_true_size
+from shelfload.operators.frames import Tables, all_filled, column, labelled
+from shelfload.operators.joins import drop_matched, join_by_key, keys_missing_from, with_true_size
 from shelfload.operators.reconcile import reconcile
 from shelfload.operators.rows import latest_rows
+from shelfload.sources.buckets import TouchedBuckets
 from shelfload.sources.namespace import Namespace
+from shelfload.sources.scratch import materialize
 
 UNKNOWN_MONTH = "unknown"
 
@@ -30,23 +32,27 @@ def insert_placeholders(child: DataFrame, key: ForeignKey, target: Namespace) ->
     rows = parent.limit(0).unionByName(missing.withColumn("is_placeholder", F.lit(True)), allowMissingColumns=True)
     addition = target.draft(key.parent.name, rows)
     if n_added := target.scan(addition).count():
-        target.publish(addition.added_to(target.versions()[key.parent.name]))
+        target.publish(target.appended(addition))
     return n_added
 
 
 def merge_updates(updates: DataFrame, table: Table, order_by: Sequence[str], target: Namespace) -> DataFrame:
-    """Let each key's last typed update replace or join the published rows; return the table as read back.
+    """Let each key's last typed update replace or join the published rows.
 
-    ``merge_action`` says whether this merge kept, inserted or updated a row. Updates are reduced to one
-    per key first, so a key that changes all the time costs the join nothing.
+    Updates are reduced to one per key first, so a key that changes all the time costs the joins nothing,
+    and only the buckets that they touch are written again. Returns the table as read back, with a
+    ``merge_action`` that says whether this merge kept, inserted or updated each row.
     """
-    key = list(table.primary_key)
-    others = F.struct(*[column(name) for name in table.columns if name not in key])
-    stored = target.read(table.name).select(*key, others.alias("stored"))
-    latest = latest_rows(updates, key, order_by).select(*key, others.alias("latest"))
-    action = F.when(F.col("latest").isNull(), "kept").when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    merged = stored.join(latest, key, "full").withColumn("row", F.coalesce("latest", "stored"))
-    return target.replace(table.name, merged.select(*key, "row.*", action.alias("merge_action")))
+    key, columns = table.primary_key, [column(name) for name in table.columns]
+    latest = materialize(latest_rows(updates, key, order_by).select(*columns))
+    changed = latest.select(*map(column, key))
+    stored = TouchedBuckets(target, table.name, latest, key)
+    kept = join_by_key(stored.rows, changed, key, "left_anti")
+    target.publish(stored.draft(latest.unionByName(kept, allowMissingColumns=True)))
+
+    known = labelled(stored.rows.select(*map(column, key)).distinct(), merge_action="updated")
+    actions = join_by_key(changed, known, key, "left").fillna({"merge_action": "inserted"})
+    return join_by_key(target.read(table.name), actions, key, "left").fillna({"merge_action": "kept"})
 
 
 def storage_month(day: Column) -> Column:
@@ -65,30 +71,32 @@ def store_partitioned(rows: DataFrame, name: str, partition_by: str, target: Nam
 def reload_partition(rows: DataFrame, name: str, partition_by: str, value: str, target: Namespace) -> DataFrame:
     """Replace one partition of a table by its share of ``rows``, even if that is none. No other file is touched."""
     reloaded = target.draft(name, rows.where(column(partition_by) == value), partition_by)
-    target.publish(reloaded.added_to(target.versions()[name].without_partition(partition_by, value)))
+    _, others = target.versions()[name].split([value])
+    target.publish(reloaded.added_to(others))
     return target.read(name)
 
 
-def delete_cascading(root: Table, doomed_keys: DataFrame, tables: Sequence[Table], target: Namespace) -> DataFrame:
-    """Delete the published rows of ``root`` with these keys, and all rows that this would leave as orphans.
+def delete_cascading(
+    data: Tables, tables: Sequence[Table], root: Table, doomed_keys: DataFrame, target: Namespace
+) -> DataFrame:
+    """Publish ``data`` without the rows of ``root`` that have these keys, nor any that this would leave as orphans.
 
     A child goes only when the last parent row with its key goes, and earlier orphans stay. All affected
     tables are switched in one step. Returns n_before, n_deleted and n_after for each.
     """
-    before = {root.name: target.read(root.name)}
-    doomed = with_true_size(doomed_keys)
-    drafts = {root.name: target.draft(root.name, drop_matched(before[root.name], doomed, root.primary_key))}
+    survivors = drop_matched(data[root.name], with_true_size(doomed_keys), root.primary_key)
+    drafts = {root.name: target.draft(root.name, survivors)}
 
     def vanished_keys(table: Table) -> DataFrame:
-        return with_true_size(keys_missing_from(before[table.name], target.scan(drafts[table.name]), table.primary_key))
+        return with_true_size(keys_missing_from(data[table.name], target.scan(drafts[table.name]), table.primary_key))
 
     for table in parents_first(tables):
         if affected := [key for key in table.foreign_keys if key.parent.name in drafts]:
-            rows = before[table.name] = target.read(table.name)
+            rows = data[table.name]
             for key in affected:
-                rows = drop_matched(rows, vanished_keys(key.parent), key.on)
+                rows = drop_matched(rows, vanished_keys(key.parent), key.on, like=data[table.name])
             drafts[table.name] = target.draft(table.name, rows)
 
     target.publish(*drafts.values())
-    counts = reconcile(before, {name: target.read(name) for name in before})
+    counts = reconcile({name: data[name] for name in drafts}, {name: target.read(name) for name in drafts})
     return counts.select("table_name", "n_before", (F.col("n_before") - F.col("n_after")).alias("n_deleted"), "n_after")

@@ -12,40 +12,49 @@ from shelfload.declarations import Table, generations
 from shelfload.operators.conform import conform
 from shelfload.operators.constraints import flag_orphans, is_too_long
 from shelfload.operators.frames import Tables, all_filled, column, labelled, repeat_rows, union_all
-from shelfload.operators.joins import flag_matched, with_true_size
-from shelfload.operators.rows import row_versions
-from shelfload.sources.namespace import Namespace
+from shelfload.operators.joins import lookup
+from shelfload.operators.rows import resolve_keys, row_versions
+from shelfload.sources.namespace import Namespace, Version
 from shelfload.sources.scratch import materialize
 
-LOADED = "loaded"
+LOADED, KEY_CONFLICT = "loaded", "key_conflict"
 
 
 def quarantine_name(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
-def _decide(staged: DataFrame, table: Table, loaded_parents: Tables) -> DataFrame:
-    """The typed and the ``staged`` form of each distinct row, per ``outcome`` with its ``n_rows``.
+def _decide_keys(staged: DataFrame, table: Table, loaded_parents: Tables) -> DataFrame:
+    """One staged row per non-null key, with the key's rows as ``n_copies`` and the ``outcome`` of the first.
 
-    Copies of a row are only counted, so a heavily repeated row is not carried through the joins.
+    Copies are only counted, so a heavily repeated row is not carried through the joins.
     """
     key = table.primary_key
-    versions = conform(row_versions(staged), table, also=[F.struct(*map(column, staged.columns)).alias("staged"), "n_copies"])
-    contested = versions.groupBy(*map(column, key)).count().where(F.col("count") > 1)
-    versions = flag_matched(versions, with_true_size(contested), key, "_contested", like=staged)
-    versions = flag_orphans(versions, table.foreign_keys, loaded_parents, "_orphan", like=staged)
-
-    first_copy = (
-        F.when(F.col("_contested"), "key_conflict")
+    rows = resolve_keys(staged, key).select(*map(column, key), "row.*", "n_copies", "conflict")
+    outcome = (
+        F.when(F.col("conflict"), KEY_CONFLICT)
         .when(is_too_long(table), "too_long")
         .when(F.col("_orphan"), "orphan")
         .otherwise(LOADED)
     )
-    outcomes = F.when(~all_filled(key), F.create_map(F.lit("null_key"), "n_copies")).otherwise(
-        F.create_map(first_copy, F.lit(1), F.lit("repeat"), F.col("n_copies") - 1)
+    flagged = flag_orphans(rows, table.foreign_keys, loaded_parents, "_orphan", like=staged)
+    return materialize(flagged.withColumn("outcome", outcome).drop("conflict", "_orphan"), partition_by="outcome")
+
+
+def _rejected_rows(staged: DataFrame, decided: DataFrame, table: Table) -> DataFrame:
+    """Every staged row that is not loaded, unchanged, after its table_name and outcome."""
+    key, outcome = table.primary_key, F.col("outcome")
+    contested = lookup(staged, decided.where(outcome == KEY_CONFLICT).select(*map(column, key)), key, "left_semi")
+    conflicts = labelled(row_versions(contested), outcome=KEY_CONFLICT)
+    versions = decided.where(outcome != KEY_CONFLICT).unionByName(conflicts)
+    copies = F.explode(F.create_map(outcome, F.lit(1), F.lit("repeat"), F.col("n_copies") - 1))
+    counted = (
+        versions.where((outcome != LOADED) | (F.col("n_copies") > 1))
+        .select(copies.alias("outcome", "n_copies"), *map(column, staged.columns))
+        .where(outcome != LOADED)
     )
-    decided = versions.select(*map(column, table.columns), "staged", F.explode(outcomes).alias("outcome", "n_rows"))
-    return decided.where(F.col("n_rows") > 0)
+    keyless = labelled(staged.where(~all_filled(key)), outcome="null_key")
+    return labelled(repeat_rows(counted, "n_copies").unionByName(keyless), table_name=table.name)
 
 
 def refresh_with_quarantine(staged: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
@@ -53,28 +62,28 @@ def refresh_with_quarantine(staged: Tables, tables: Sequence[Table], final: Name
 
     A row gets the first outcome that applies: null_key, repeat (a further copy of an identical row),
     key_conflict, too_long, orphan (its parent was not loaded) or loaded. Returns the rows per table
-    and outcome. A parent outside ``tables`` is taken as published.
+    and outcome, counted from what was written. A parent outside ``tables`` is taken as published.
     """
     decided: dict[str, DataFrame] = {}
-    is_loaded = F.col("outcome") == LOADED
 
     def loaded(table: Table) -> DataFrame:
         if table.name not in decided:
             return final.read(table.name)
-        return decided[table.name].where(is_loaded).select(*map(column, table.columns))
-
-    def quarantined(table: Table) -> DataFrame:
-        rows = repeat_rows(decided[table.name].where(~is_loaded).select("outcome", "staged", "n_rows"), "n_rows")
-        return labelled(rows.select("outcome", "staged.*"), table_name=table.name)
+        return conform(decided[table.name].where(F.col("outcome") == LOADED), table)
 
     def decide(table: Table) -> tuple[str, DataFrame]:
         parents = {key.parent.name: loaded(key.parent) for key in table.foreign_keys}
-        return table.name, materialize(_decide(staged[table.name], table, parents))
+        return table.name, _decide_keys(staged[table.name], table, parents)
+
+    def draft(table: Table) -> list[Version]:
+        rejected = _rejected_rows(staged[table.name], decided[table.name], table)
+        return final.draft_all({table.name: loaded(table), quarantine_name(table): rejected})
+
+    def outcomes(table: Table) -> DataFrame:
+        accepted = labelled(final.read(table.name).select(), table_name=table.name, outcome=LOADED)
+        return accepted.unionByName(final.read(quarantine_name(table)).select("table_name", "outcome"))
 
     for generation in generations(tables):
         decided.update(map_concurrently(final.spark, decide, generation))
-    final.replace_all(
-        {table.name: loaded(table) for table in tables} | {quarantine_name(table): quarantined(table) for table in tables}
-    )
-    counts = union_all(labelled(rows.select("outcome", "n_rows"), table_name=name) for name, rows in decided.items())
-    return counts.groupBy("table_name", "outcome").agg(F.sum("n_rows").alias("n_rows"))
+    final.publish(*[version for pair in map_concurrently(final.spark, draft, tables) for version in pair])
+    return union_all(map(outcomes, tables)).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))

@@ -8,16 +8,16 @@ from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
+from shelfload.functions.csv_dialect import MALFORMED, WELL_FORMED
 from shelfload.functions.widths import recommended_width
-from shelfload.operators.frames import local_table
-from shelfload.operators.inference import apply_types, type_profile, typed_cells
+from shelfload.operators.frames import column, local_table
+from shelfload.operators.inference import apply_types, type_profile
 from shelfload.operators.joins import lookup
-from shelfload.operators.reconcile import RowCountError, require_equal_counts
-from shelfload.sources.delivery import CsvFile, Delivery, field, field_values, fields_as_columns, is_malformed, is_well_formed
+from shelfload.sources.delivery import CsvFile, Delivery, field, field_values, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace, Version
 
 # A file with more malformed records than this is not loaded.
@@ -44,30 +44,32 @@ class _StagedFile:
     rejects: Version | None = None
 
 
-def _stage_file(file: CsvFile, staging: Namespace, errors: Namespace, error_budget: int) -> _StagedFile:
-    """Draft a file's table in one pass that also measures it. Only a file with rejects is read again."""
-    lengths = [F.when(is_well_formed(), F.length(field(index))) for index in range(len(file.columns))]
-    seen = Observation()
-    parsed = file.parsed.observe(
-        seen,
-        F.count_if(is_well_formed()).alias("n_rows"),
-        F.count_if(is_malformed()).alias("n_rejected"),
-        *[F.zeroifnull(F.max(length)).alias(f"max_len_{index}") for index, length in enumerate(lengths)],
-    )
-    table = staging.draft(file.table_name, fields_as_columns(parsed.where(is_well_formed()), file.columns))
-    measures = seen.get
+def _sort_records(file: CsvFile, staging: Namespace, errors: Namespace) -> tuple[Version, Version]:
+    """Draft a file's table and its rejects, parsing the file only once.
+
+    All records are written divided by their verdict, a malformed one with its whole text as first column.
+    """
+    first = F.when(is_well_formed(), field(0)).otherwise(F.col("record_text"))
+    records = file.parsed.select(first, *map(field, range(1, len(file.columns))), "verdict")
+    written = staging.draft(file.table_name, records.toDF(*file.columns, "_verdict"), partition_by="_verdict")
+    well_formed, others = written.split([WELL_FORMED])
+    malformed, _ = others.split(MALFORMED)
 
-    malformed = file.parsed.where(is_malformed()).select("record_text", F.col("verdict").alias("reason"))
-    n_rejected = measures["n_rejected"]
-    rejects = errors.draft(file.file_path, malformed) if n_rejected else Version(file.file_path, malformed.schema)
+    texts = staging.scan(malformed).select(column(file.columns[0]), "_verdict").toDF("record_text", "reason")
+    rejects = errors.draft(file.file_path, texts) if malformed.folders else Version(file.file_path, texts.schema)
+    return well_formed.without_partition_column(), rejects
+
+
+def _stage_file(file: CsvFile, staging: Namespace, errors: Namespace, error_budget: int) -> _StagedFile:
+    table, rejects = _sort_records(file, staging, errors)
+    n_rejected = errors.scan(rejects).count() if rejects.folders else 0
     if n_rejected > error_budget:
         log.warning("%s was not loaded: %d records are malformed", file.file_path, n_rejected)
         return _StagedFile("failed", n_rejected=n_rejected, rejects=rejects)
 
-    n_rows = staging.scan(table).count()
-    require_equal_counts({file.table_name: measures["n_rows"]}, {file.table_name: n_rows}, "staging")
-    max_lengths = tuple(measures[f"max_len_{index}"] for index in range(len(lengths)))
-    return _StagedFile("loaded", n_rows, n_rejected, max_lengths, table, rejects)
+    lengths = [F.zeroifnull(F.max(F.length(column(name)))) for name in file.columns]
+    n_rows, *max_lengths = staging.scan(table).agg(F.count("*"), *lengths).first()
+    return _StagedFile("loaded", n_rows, n_rejected, tuple(max_lengths), table, rejects)
 
 
 def stage(delivery: Delivery, staging: Namespace, errors: Namespace, error_budget: int = ERROR_BUDGET) -> Staging:
@@ -86,7 +88,7 @@ def stage(delivery: Delivery, staging: Namespace, errors: Namespace, error_budge
             return _StagedFile("skipped")
         try:
             staged = _stage_file(file, staging, errors, error_budget)
-        except (PySparkException, Py4JJavaError, RowCountError):
+        except (PySparkException, Py4JJavaError):
             log.exception("%s was not loaded", file.file_path)
             return _StagedFile("failed")
         if claims[file.table_name] > 1:
@@ -105,7 +107,7 @@ def stage(delivery: Delivery, staging: Namespace, errors: Namespace, error_budge
     )
     lengths = local_table(
         spark,
-        [(file.table_name, *measured) for file, staged in outcomes for measured in zip(file.columns, staged.max_lengths)],
+        [(f.table_name, name, length) for f, s in outcomes for name, length in zip(f.columns, s.max_lengths)],
         "table_name string, column_name string, max_len int",
     )
     return Staging(report, lengths.withColumn("width", recommended_width(F.col("max_len"))))
@@ -118,9 +120,8 @@ def split_rejects(delivery: Delivery, target: Namespace, error_budget: int = ERR
     records of the files within the error budget.
     """
     parsed = delivery.parsed()
-    malformed = parsed.where(is_malformed()).select(
-        "file_key", "file_path", "record_text", F.col("n_columns").alias("expected_fields"), F.col("verdict").alias("reason")
-    )
+    faults = F.col("n_columns").alias("expected_fields"), F.col("verdict").alias("reason")
+    malformed = parsed.where(is_malformed()).select("file_key", "file_path", "record_text", *faults)
     quarantine = target.draft("quarantine", malformed, partition_by="file_key")
     rejects = target.scan(quarantine).drop("file_key")
     budgets = rejects.groupBy("file_path").agg((F.count("*") > error_budget).alias("over_budget"))
@@ -134,7 +135,7 @@ def split_rejects(delivery: Delivery, target: Namespace, error_budget: int = ERR
 def stage_with_inferred_types(delivery: Delivery, target: Namespace) -> DataFrame:
     """Publish each file under its path as a table with the types that all its values fit; return the profile."""
     spark, delivery = target.spark, delivery.parsed_once()
-    profile = type_profile(delivery.positions(), typed_cells(delivery.parsed()))
+    profile = type_profile(delivery)
     columns = profile.collect()
     inferred = {(row.file_path, row.column_no): row.data_type for row in columns}
 

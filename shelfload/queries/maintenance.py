@@ -49,12 +49,15 @@ def placeholder_members(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def purge_departed_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Delete the members that the next export lacks, with their loans and returns, and count what went."""
-    tables = (MEMBERS, LOANS, RETURNS)
-    stored = output(spark, target)
-    stored.publish_missing(read_staged(spark, data_dir, *tables))
-    departed = keys_missing_from(stored.read(MEMBERS.name), read_table(spark, data_dir, MEMBERS_NEXT), MEMBERS.primary_key)
-    return maintain.delete_cascading(MEMBERS, departed, tables, stored)
+    """Delete the members that the next export lacks, with their loans and returns, and count what went.
+
+    The first run starts from the staged tables, and each further one from what ``target`` holds.
+    """
+    tables, stored = (MEMBERS, LOANS, RETURNS), output(spark, target)
+    data = read_staged(spark, data_dir, *tables)
+    data |= {name: stored.read(name) for name in stored.versions() if name in data}
+    departed = keys_missing_from(data[MEMBERS.name], read_table(spark, data_dir, MEMBERS_NEXT), MEMBERS.primary_key)
+    return maintain.delete_cascading(data, tables, MEMBERS, departed, stored)
 
 
 def books_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

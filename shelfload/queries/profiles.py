@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfload.lending.tables import LIBRARY
-from shelfload.operators import discovery, profile
+from shelfload.operators import discovery, profile, reconcile
 from shelfload.queries.inputs import read_staged
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each staged table, repeats included. No column has to be read for this."""
+    return reconcile.row_counts(read_staged(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in every staged column, from one scan of each table and no shuffle of rows."""
+    return profile.null_counts(read_staged(spark, data_dir))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, blanks, distinct values, greatest length and extremes of every column."""
     return profile.column_profile(read_staged(spark, data_dir))

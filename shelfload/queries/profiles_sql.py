@@ -14,6 +14,10 @@ TABLE_PROFILE = union(
     for column in columns
 )
 
+ROW_COUNTS = union(f"SELECT '{table}' AS table_name, count(*) AS n_rows FROM {table}" for table in KEYS)
+
+NULL_COUNTS = f"SELECT table_name, column_name, n_rows, n_null FROM ({TABLE_PROFILE})"
+
 STAGED_WIDTHS = f"""
     SELECT table_name, column_name, max_len,
            list_min(list_filter([50, 100, 255, 500, 1000, 2000, 4000], lambda w: w >= max_len * 13 // 10)) AS width

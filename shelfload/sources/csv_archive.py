@@ -41,28 +41,24 @@ def _starts_task() -> Column:
 
 def _write_parts(records: DataFrame, headers: dict[str, str], path: str) -> None:
     """Write all files in one job, as ``file_no=<n>/undelimited=<flag>`` folders of ordered parts."""
-    spark = records.sparkSession
-    numbered = local_table(
-        spark, [(n, *file) for n, file in enumerate(headers.items())], "file_no int, file_path string, record_text string"
-    )
-    text = F.col("record_text")
-    # An unclosed quote or a bare line feed would move the border to the next record.
-    body = lookup(records, numbered.drop("record_text"), "file_path", "inner").withColumn(
-        "undelimited", ~matches_whole(text, csv_dialect.SOUND_RECORD)
-    )
-    lines = body.unionByName(numbered.withColumn("undelimited", F.lit(False)), allowMissingColumns=True)
+    spark, text, is_record = records.sparkSession, F.col("record_text"), F.col("record_id").isNotNull()
+    numbered = [(file_no, *file) for file_no, file in enumerate(headers.items())]
+    first_lines = local_table(spark, numbered, "file_no int, file_path string, record_text string").coalesce(1)
+    body = lookup(records, first_lines.drop("record_text"), "file_path", "inner")
+    lines = body.unionByName(first_lines, allowMissingColumns=True)
 
-    order = ["file_no", "undelimited", "record_id"]
     n_parts = min(estimated_bytes(records) // ARCHIVE_BYTES_PER_PART, MAX_PARTS)
     header = F.lit(list(headers.values()))[F.col("file_no")]
     line = (
         F.when(F.col("undelimited"), F.to_json(F.struct(text.alias("record"))))
-        .when(F.col("starts_task") & F.col("record_id").isNotNull(), F.concat(header, F.lit("\n"), text))
+        .when(F.col("starts_task") & is_record, F.concat(header, F.lit("\n"), text))
         .otherwise(text)
     )
     (
-        lines.repartitionByRange(max(n_parts, spark.sparkContext.defaultParallelism), *order)
-        .sortWithinPartitions(*order)
+        lines.repartitionByRange(max(n_parts, spark.sparkContext.defaultParallelism), "file_no", "record_id")
+        # An unclosed quote or a bare line feed would move the border to the next record.
+        .withColumn("undelimited", is_record & ~matches_whole(text, csv_dialect.SOUND_RECORD))
+        .sortWithinPartitions("file_no", "undelimited", "record_id")
         .withColumn("starts_task", _starts_task())
         .select("file_no", "undelimited", line.alias("value"))
         .write.partitionBy("file_no", "undelimited")

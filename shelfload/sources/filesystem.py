@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -58,16 +56,6 @@ class FileSystem:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"could not create {path}")
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a folder with a random name for the length of a block. This is all that the package ever removes."""
-        own = f"{parent}/temporary-{uuid4().hex}"
-        self.make_folder(own)
-        try:
-            yield own
-        finally:
-            self._fs.delete(self._path(own), True)
-
     def read_bytes(self, path: str, limit: int | None = None) -> bytes:
         stream = self._fs.open(self._path(path))
         try:

@@ -13,6 +13,7 @@ Nothing is ever overwritten or deleted. A namespace takes one writer at a time.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -27,11 +28,17 @@ from shelfload.sources.filesystem import FileSystem, escaped_name, literal_path
 
 @dataclass(frozen=True)
 class Version:
-    """The completely written folders of one table. ``stamp`` numbers the run or batch behind them."""
+    """The completely written folders of one table.
+
+    The folders divide the rows by the column ``partition_by``, or by a hash as ``bucketing`` describes,
+    or not at all. ``stamp`` numbers the run or batch behind them.
+    """
 
     name: str
     schema: StructType
     folders: tuple[str, ...] = ()
+    partition_by: str | None = None
+    bucketing: str | None = None
     stamp: int | None = None
 
     @classmethod
@@ -39,14 +46,37 @@ class Version:
         """A version with one folder that nothing has been written to yet."""
         return cls(name, schema, (f"_version=v{uuid4().hex}",))
 
-    def without_partition(self, name: str, value: str) -> Version:
-        return replace(self, folders=tuple(f for f in self.folders if not f.endswith(f"/{name}={value}")))
+    def split(self, values: Iterable[str | int]) -> tuple[Version, Version]:
+        """The partitions or buckets with these values, and all the others."""
+        wanted = set(map(str, values))
+        inside = tuple(folder for folder in self.folders if _partition_value(folder) in wanted)
+        outside = tuple(folder for folder in self.folders if _partition_value(folder) not in wanted)
+        return replace(self, folders=inside), replace(self, folders=outside)
+
+    def without_partition_column(self) -> Version:
+        kept = [field for field in self.schema if field.name != self.partition_by]
+        return replace(self, schema=StructType(kept), partition_by=None)
 
     def added_to(self, earlier: Version | None) -> Version:
         """A version with the rows of both."""
         return self if earlier is None else replace(self, folders=earlier.folders + self.folders)
 
 
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
+
+def _to_json(versions: Iterable[Version]) -> bytes:
+    return json.dumps([vars(version) | {"schema": version.schema.jsonValue()} for version in versions]).encode()
+
+
+def _from_json(content: bytes) -> list[Version]:
+    return [
+        Version(**entry | {"schema": StructType.fromJson(entry["schema"]), "folders": tuple(entry["folders"])})
+        for entry in json.loads(content)
+    ]
+
+
 class Namespace:
     """The tables under ``path``. With ``catalog_schema`` they are also views there, as in ``final.books``."""
 
@@ -66,15 +96,9 @@ class Namespace:
 
     def versions(self) -> dict[str, Version]:
         """The published version of each table."""
-        latest = self._n_published
-        while self._files.exists(self._pointer(latest + 1)):
-            latest += 1
-        if latest > self._n_published:
-            self._current = {
-                name: Version(name, StructType.fromJson(entry["schema"]), tuple(entry["folders"]), entry["stamp"])
-                for name, entry in json.loads(self._files.read_bytes(self._pointer(latest))).items()
-            }
-            self._n_published = latest
+        if (latest := self._count_publications()) > self._n_published:
+            versions = _from_json(self._files.read_bytes(self._pointer(latest)))
+            self._current, self._n_published = {version.name: version for version in versions}, latest
         return dict(self._current)
 
     def read(self, name: str) -> DataFrame:
@@ -87,35 +111,38 @@ class Namespace:
         """The rows of a version, published or not."""
         if not version.folders:
             return empty_table(self.spark, version.schema)
-        reader = self.spark.read.schema(version.schema).option("basePath", self._table_folder(version.name))
-        return reader.parquet(*map(literal_path, self.paths(version))).select(*map(column, version.schema.names))
+        reader, paths = self.spark.read.schema(version.schema), map(literal_path, self.paths(version))
+        if version.partition_by is None:
+            return reader.parquet(*paths)
+        rows = reader.option("basePath", self._table_folder(version.name)).parquet(*paths)
+        return rows.select(*map(column, version.schema.names))
 
     def paths(self, version: Version) -> list[str]:
         return [f"{self._table_folder(version.name)}/{folder}" for folder in version.folders]
 
     def draft(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Version:
-        """Write rows where no reader looks yet."""
+        """Write rows where no reader looks yet. A ``partition_by`` column must never be null or empty."""
         version = Version.fresh(name, rows.schema)
         [folder], [path] = version.folders, self.paths(version)
         rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
             return version
-        partitions = sorted(entry.name for entry in self._files.entries(path) if entry.is_folder)
-        return replace(version, folders=tuple(f"{folder}/{partition}" for partition in partitions))
+        partitions = sorted(f"{folder}/{entry.name}" for entry in self._files.entries(path) if entry.is_folder)
+        return replace(version, folders=tuple(partitions), partition_by=partition_by)
+
+    def draft_all(self, tables: Tables, partition_by: str | None = None) -> list[Version]:
+        return map_concurrently(self.spark, lambda name: self.draft(name, tables[name], partition_by), tables)
 
-    def draft_all(self, tables: Tables) -> list[Version]:
-        return map_concurrently(self.spark, lambda name: self.draft(name, tables[name]), tables)
+    def appended(self, draft: Version) -> Version:
+        """The published rows of a table followed by those of a draft. Nothing is written again."""
+        return draft.added_to(self.versions().get(draft.name))
 
     def publish(self, *versions: Version, stamp: int | None = None) -> None:
         """Switch readers to all of these versions in one step. Other tables stay as they are."""
         self.create()
         current = self.versions() | {version.name: replace(version, stamp=stamp) for version in versions}
-        entries = {
-            name: {"schema": version.schema.jsonValue(), "folders": version.folders, "stamp": version.stamp}
-            for name, version in current.items()
-        }
         pending = f"{self.path}/_published/{uuid4().hex}.pending"
-        self._files.create(pending, json.dumps(entries).encode())
+        self._files.create(pending, _to_json(current.values()))
         self._files.move(pending, self._pointer(self._n_published + 1))
         if self._catalog_schema:
             map_concurrently(self.spark, self._point_view_at, [version for version in versions if version.schema.names])
@@ -136,6 +163,12 @@ class Namespace:
         if missing := {name: rows for name, rows in tables.items() if name not in published}:
             self.publish(*self.draft_all(missing))
 
+    def compact(self, name: str) -> None:
+        """Write a table that has grown by many appends again, in few files."""
+        version = self.versions()[name]
+        rows = self.scan(version).hint("rebalance", *filter(None, [version.partition_by]))
+        self.publish(self.draft(name, rows, version.partition_by), stamp=version.stamp)
+
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned versions, for a retention job to remove once nobody uses them."""
         used = {
@@ -147,6 +180,16 @@ class Namespace:
         written = [entry for table in tables for entry in self._files.entries(table)]
         return sorted({entry.path for entry in written if entry.name.startswith("_version=")} - used)
 
+    def _count_publications(self) -> int:
+        """Probes in doubling steps, so that a long-running stream's history is never listed."""
+        count, step = self._n_published, 1
+        while step:
+            if self._files.exists(self._pointer(count + step)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        return count
+
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_published/{number}.json"
 
@@ -154,15 +197,11 @@ class Namespace:
         return f"{self.path}/{escaped_name(name)}"
 
     def _point_view_at(self, version: Version) -> None:
-        def sql_text(value: str) -> str:
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-        def select(folder: str) -> str:
-            partition = dict(part.split("=", 1) for part in folder.split("/"))
-            values = [sql_text(unquote(partition[n])) if n in partition else quoted(n) for n in version.schema.names]
-            path = literal_path(f"{self._table_folder(version.name)}/{folder}")
-            return f"SELECT {', '.join(values)} FROM parquet.{quoted(path)}"
+        def select(folder: str, path: str) -> str:
+            value = _partition_value(folder).replace("\\", "\\\\").replace("'", "\\'")
+            values = [f"'{value}'" if name == version.partition_by else quoted(name) for name in version.schema.names]
+            return f"SELECT {', '.join(values)} FROM parquet.{quoted(literal_path(path))}"
 
         typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in version.schema)
-        query = " UNION ALL ".join([f"SELECT {typed} WHERE false", *map(select, version.folders)])
+        query = " UNION ALL ".join([f"SELECT {typed} WHERE false", *map(select, version.folders, self.paths(version))])
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self._catalog_schema)}.{quoted(version.name)} AS {query}")

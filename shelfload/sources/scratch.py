@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfload.sources.filesystem import FileSystem, literal_path
+from shelfload.sources.filesystem import literal_path
+
+# Without dictionaries a Parquet write is a third cheaper, and the files' size is closer to that in memory.
+PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,18 +23,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _session_folder(spark: SparkSession) -> str:
-    return f"{_shared_folder(spark)}/shelfload/{spark.sparkContext.applicationId}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
-def _stored(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    """An unused path under ``spark.checkpoint.dir``, in a folder named after the application."""
+    return f"{_shared_folder(spark)}/shelfload/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -41,12 +33,6 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     This cuts their lineage, survives the loss of executors and tells Spark their true size.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, "step"), partition_by)
-
-
-@contextmanager
-def briefly_materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, after which the folder made for it is removed."""
-    spark = rows.sparkSession
-    with FileSystem(spark, _shared_folder(spark)).temporary_folder(_session_folder(spark)) as folder:
-        yield _stored(rows, f"{folder}/rows")
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.options(**PLAIN_ENCODING).parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))

@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfload.concurrency import map_concurrently
-from shelfload.operators.frames import column, empty_table
+from shelfload.operators.frames import column
 from shelfload.sources.namespace import Namespace, Version
-from shelfload.sources.scratch import briefly_materialized
 
 # No row may be forgotten however late its twin comes, so state has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -23,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Writes what a batch changes and returns the tables' next versions, without publishing them.
+DraftBatch = Callable[[DataFrame], Sequence[Version]]
+
 
 def sightings(stream: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Per group: its ``n_rows`` so far, whether it ``is_new`` in this batch, and further ``measures``.
@@ -35,19 +36,6 @@ def sightings(stream: DataFrame, by: Sequence[str], *measures: Column) -> DataFr
     return grouped.agg(F.count("*").alias("n_rows"), (F.min("_seen") == F.max("_seen")).alias("is_new"), *measures)
 
 
-@dataclass(frozen=True)
-class Change:
-    """Rows that a batch adds to a table, or that replace the table."""
-
-    table: str
-    rows: DataFrame
-    append: bool
-    partition_by: str | None = None
-
-
-BatchChanges = Callable[[DataFrame], Sequence[Change]]
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply those ``STATE_SETTINGS`` that the session lacks, just while a query copies its settings."""
@@ -61,9 +49,19 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def _computed(batch: DataFrame) -> Iterator[None]:
+    batch.persist()
+    try:
+        batch.count()
+        yield
+    finally:
+        batch.unpersist()
+
+
 @dataclass(frozen=True)
 class StreamTarget:
-    """The namespace that one stream writes to, and how often.
+    """The namespace that one stream writes to, and how often. Its tables appear with the first batch.
 
     Without an ``interval`` such as "1 minute", a query handles what has arrived and then stops. Its
     progress is saved inside the namespace, so that tables and progress stay together.
@@ -72,39 +70,27 @@ class StreamTarget:
     namespace: Namespace
     interval: str | None = None
 
-    def stored(self, table: str, like: DataFrame) -> DataFrame:
-        """A table as the earlier batches left it; at first empty, with the columns of ``like``."""
-        return self.namespace.scan(self.namespace.versions().get(table, Version(table, like.schema)))
-
-    def start(self, stream: DataFrame, changes: BatchChanges, stateful: bool = False) -> StreamingQuery:
-        """Start or resume the query that applies ``changes(batch)`` for every batch.
+    def start(self, stream: DataFrame, draft: DraftBatch, stateful: bool = False) -> StreamingQuery:
+        """Start or resume the query that publishes ``draft(batch)`` once for every batch.
 
-        Computing a batch of a ``stateful`` stream is what saves its state. That must happen once and only
-        once, even in a replay, so such a batch is stored before it is used.
+        The batch's number is published with its tables, so a batch that Spark replays after a stop is
+        recognised. A ``stateful`` one is computed even then, because that is what saves its state.
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with briefly_materialized(batch) if stateful else nullcontext(batch) as rows:
-                self.apply(rows, batch_id, changes)
+            with _computed(batch) if stateful else nullcontext():
+                if not self._is_published(batch_id):
+                    self.namespace.publish(*draft(batch), stamp=batch_id)
 
-        spark = stream.sparkSession
-        if not self.namespace.versions():
-            tables = changes(empty_table(spark, stream.schema))
-            self.namespace.publish(*[Version(change.table, change.rows.schema) for change in tables])
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.namespace.path}/_progress")
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
             .foreachBatch(on_batch)
         )
-        with _state_on_disk(spark):
+        with _state_on_disk(stream.sparkSession):
             return writer.start()
 
-    def apply(self, batch: DataFrame, batch_id: int, changes: BatchChanges) -> None:
-        """Publish all changes of a batch together with its number, unless that has happened before a stop."""
-        if all(version.stamp is None or version.stamp < batch_id for version in self.namespace.versions().values()):
-            self.namespace.publish(*map_concurrently(self.namespace.spark, self._draft, changes(batch)), stamp=batch_id)
-
-    def _draft(self, change: Change) -> Version:
-        draft = self.namespace.draft(change.table, change.rows, change.partition_by)
-        return draft.added_to(self.namespace.versions().get(change.table)) if change.append else draft
+    def _is_published(self, batch_id: int) -> bool:
+        stamps = [version.stamp for version in self.namespace.versions().values()]
+        return any(stamp is not None and stamp >= batch_id for stamp in stamps)

@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.declarations import ForeignKey, Table
-from shelfload.functions.csv_dialect import BLANK
 from shelfload.operators.conform import conform
-from shelfload.operators.frames import all_filled, column
+from shelfload.operators.frames import all_filled, column, labelled, union_all
 from shelfload.operators.joins import lookup
 from shelfload.operators.rows import add_counts, latest_rows
 from shelfload.plans.stage import ERROR_BUDGET
+from shelfload.sources.buckets import TouchedBuckets
 from shelfload.sources.delivery import Delivery, field_values, is_malformed, is_well_formed
-from shelfload.streaming.batches import Change, StreamTarget, sightings
+from shelfload.sources.namespace import Version
+from shelfload.streaming.batches import StreamTarget, sightings
 
 STAGING, QUARANTINE, BUDGETS, WAITING = "staging", "quarantine", "budgets", "waiting"
 
 
+def _count_per_file(**kinds: DataFrame) -> DataFrame:
+    """Per file_path, a column of counts for each of the named tables."""
+    records = union_all(labelled(rows.select("file_path"), kind=kind) for kind, rows in kinds.items())
+    return records.groupBy("file_path").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+
+
 def stage_records(
     files: DataFrame, records: DataFrame, target: StreamTarget, error_budget: int = ERROR_BUDGET
 ) -> StreamingQuery:
@@ -28,24 +35,22 @@ def stage_records(
 
     ``budgets`` has every file's running counts. Staging goes on when a file is over its budget.
     """
+    tables, place = target.namespace, ["file_key", "file_path", "record_id"]
 
-    def changes(batch: DataFrame) -> list[Change]:
+    def draft(batch: DataFrame) -> list[Version]:
         parsed = Delivery(files, batch).parsed()
-        place = ["file_key", "file_path", "record_id"]
+        rows = parsed.where(is_well_formed()).select(*place, field_values())
         rejects = parsed.where(is_malformed()).select(*place, "record_text", F.col("verdict").alias("reason"))
-        counts = parsed.groupBy("file_path").agg(
-            F.count_if(is_well_formed()).alias("n_staged"),
-            F.count_if(is_malformed()).alias("n_rejected"),
-            F.count_if(F.col("verdict") == BLANK).alias("n_blank"),
-        )
-        totals = add_counts(target.stored(BUDGETS, counts), counts, "file_path")
-        return [
-            Change(STAGING, parsed.where(is_well_formed()).select(*place, field_values()), append=True, partition_by="file_key"),
-            Change(QUARANTINE, rejects, append=True, partition_by="file_key"),
-            Change(BUDGETS, totals.withColumn("over_budget", F.col("n_rejected") > error_budget), append=False),
-        ]
+        staged, rejected = tables.draft_all({STAGING: rows, QUARANTINE: rejects}, partition_by="file_key")
+
+        blanks = parsed.where(F.col("record_text") == "")
+        counts = _count_per_file(n_staged=tables.scan(staged), n_rejected=tables.scan(rejected), n_blank=blanks)
+        budgets = TouchedBuckets(tables, BUDGETS, counts, ["file_path"])
+        totals = add_counts(budgets.rows, counts, "file_path")
+        flagged = totals.withColumn("over_budget", F.col("n_rejected") > error_budget)
+        return [tables.appended(staged), tables.appended(rejected), budgets.draft(flagged)]
 
-    return target.start(records, changes)
+    return target.start(records, draft)
 
 
 def load_new_rows(staged: DataFrame, table: Table, target: StreamTarget) -> StreamingQuery:
@@ -53,16 +58,14 @@ def load_new_rows(staged: DataFrame, table: Table, target: StreamTarget) -> Stre
 
     Rows without a key go to ``quarantine`` unchanged, copies included.
     """
-    has_key = all_filled(table.primary_key)
+    tables, has_key = target.namespace, all_filled(table.primary_key)
     first_copies = sightings(staged.where(has_key), staged.columns).where("is_new").select(*map(column, staged.columns))
 
-    def changes(batch: DataFrame) -> list[Change]:
-        return [
-            Change(table.name, conform(batch.where(has_key), table), append=True),
-            Change(QUARANTINE, batch.where(~has_key), append=True),
-        ]
+    def draft(batch: DataFrame) -> list[Version]:
+        additions = {table.name: conform(batch.where(has_key), table), QUARANTINE: batch.where(~has_key)}
+        return [tables.appended(addition) for addition in tables.draft_all(additions)]
 
-    return target.start(first_copies.unionByName(staged.where(~has_key)), changes, stateful=True)
+    return target.start(first_copies.unionByName(staged.where(~has_key)), draft, stateful=True)
 
 
 def load_when_parent_arrives(
@@ -73,22 +76,21 @@ def load_when_parent_arrives(
     The state only remembers which keys have a parent. A batch learns that for each key that either
     stream mentions in it, so it never has to search the parents that came before.
     """
+    tables = target.namespace
     mentions = children.select(*map(column, key.columns), F.lit(False).alias("by_parent")).union(
         parents.select(*map(column, key.parent.primary_key), F.lit(True))
     )
     known = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known")).where("_known")
     events = conform(children, table).unionByName(known.select(*key.columns, "_known"), allowMissingColumns=True)
 
-    def changes(batch: DataFrame) -> list[Change]:
+    def draft(batch: DataFrame) -> list[Version]:
         keys = batch.where("_known").select(*key.columns)
-        arrived = batch.where(F.col("_known").isNull()).drop("_known")
-        pending = target.stored(WAITING, arrived).unionByName(arrived)
-        return [
-            Change(table.name, lookup(pending, keys, key.columns, "left_semi"), append=True),
-            Change(WAITING, lookup(pending, keys, key.columns, "left_anti"), append=False),
-        ]
+        waiting = TouchedBuckets(tables, WAITING, batch.drop("_known"), key.columns)
+        pending = waiting.rows.unionByName(batch.where(F.col("_known").isNull()).drop("_known"))
+        released = tables.draft(table.name, lookup(pending, keys, key.columns, "left_semi"))
+        return [tables.appended(released), waiting.draft(lookup(pending, keys, key.columns, "left_anti"))]
 
-    return target.start(events, changes, stateful=True)
+    return target.start(events, draft, stateful=True)
 
 
 def keep_latest(updates: DataFrame, table: Table, order_by: Sequence[str], target: StreamTarget) -> StreamingQuery:
@@ -97,9 +99,9 @@ def keep_latest(updates: DataFrame, table: Table, order_by: Sequence[str], targe
     Those columns are stored with the row, so a late or resent update can never displace a newer one.
     """
 
-    def changes(batch: DataFrame) -> list[Change]:
+    def draft(batch: DataFrame) -> list[Version]:
         typed = conform(batch, table, also=order_by)
-        merged = latest_rows(target.stored(table.name, typed).unionByName(typed), table.primary_key, order_by)
-        return [Change(table.name, merged, append=False)]
+        stored = TouchedBuckets(target.namespace, table.name, typed, table.primary_key)
+        return [stored.draft(latest_rows(stored.rows.unionByName(typed), table.primary_key, order_by))]
 
-    return target.start(updates, changes)
+    return target.start(updates, draft)

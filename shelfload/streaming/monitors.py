@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,9 @@ from shelfload.declarations import ForeignKey, Table
 from shelfload.operators.frames import Tables, all_filled, column
 from shelfload.operators.joins import flag_matched
 from shelfload.operators.rows import add_counts
-from shelfload.streaming.batches import Change, StreamTarget, sightings
+from shelfload.sources.buckets import TouchedBuckets
+from shelfload.sources.namespace import Version
+from shelfload.streaming.batches import StreamTarget, sightings
 
 KEY_QUALITY, ALERTS = "key_quality", "alerts"
 
@@ -31,7 +33,7 @@ def count_key_faults(
     is not in its fixed parent.
     """
 
-    def changes(batch: DataFrame) -> list[Change]:
+    def draft(batch: DataFrame) -> list[Version]:
         flagged = batch
         for name, key in checks.items():
             flagged = flag_matched(flagged, parents[key.parent.name], key.on, f"_{name}", like=batch)
@@ -40,9 +42,33 @@ def count_key_faults(
             F.count_if(~all_filled(table.primary_key)).alias("n_null_key"),
             *[F.count_if(all_filled(key.columns) & ~F.col(f"_{name}")).alias(name) for name, key in checks.items()],
         )
-        return [Change(KEY_QUALITY, add_counts(target.stored(KEY_QUALITY, counts), counts, per), append=False)]
+        totals = TouchedBuckets(target.namespace, KEY_QUALITY, counts, [per])
+        return [totals.draft(add_counts(totals.rows, counts, per))]
 
-    return target.start(staged, changes)
+    return target.start(staged, draft)
+
+
+def _repeated_keys(sighted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A batch's keys with more than one row so far: all their rows, their new versions, and whether they are old."""
+    is_key, is_new = F.col("is_key"), F.col("is_new")
+    per_key = sighted.groupBy(*key).agg(
+        F.max("n_rows").alias("n_rows"),
+        F.count_if(~is_key & is_new).alias("n_versions"),
+        F.bool_or(is_key & ~is_new).alias("seen_before"),
+    )
+    return per_key.where(F.col("n_rows") > 1)
+
+
+def _updated_alerts(alerts: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
+    earlier = alerts.select(*key, "n_rows", "n_versions", F.lit(False).alias("seen_before"))
+    # A key that was seen before and has no alert yet came in exactly one version.
+    n_versions = F.sum("n_versions") + F.bool_and("seen_before").cast("int")
+    return (
+        earlier.unionByName(repeated)
+        .groupBy(*key)
+        .agg(F.max("n_rows").alias("n_rows"), n_versions.alias("n_versions"))
+        .withColumn("kind", F.when(F.col("n_versions") == 1, "resend").otherwise("conflict"))
+    )
 
 
 def alert_on_repeated_keys(staged: DataFrame, table: Table, target: StreamTarget) -> StreamingQuery:
@@ -50,27 +76,14 @@ def alert_on_repeated_keys(staged: DataFrame, table: Table, target: StreamTarget
 
     Its ``kind`` is 'resend' while all its rows are identical, else 'conflict'.
     """
-    key = list(table.primary_key)
+    key = table.primary_key
     # Each row is counted under its key alone, with a null version, and under its whole content.
     version = F.explode(F.array(F.lit(None), F.struct(*[column(name) for name in staged.columns if name not in key])))
-    seen = sightings(staged.where(all_filled(key)).select(*key, version.alias("version")), [*key, "version"])
-
-    def changes(batch: DataFrame) -> list[Change]:
-        is_key, is_new = F.col("is_key"), F.col("is_new")
-        repeated = (
-            batch.groupBy(*key)
-            .agg(
-                F.max("n_rows").alias("n_rows"),
-                F.count_if(~is_key & is_new).alias("n_versions"),
-                F.count_if(is_key & ~is_new).alias("n_seen_before"),
-            )
-            .where(F.col("n_rows") > 1)
-        )
-        earlier = target.stored(ALERTS, repeated).select(*key, "n_rows", "n_versions", F.lit(0).alias("n_seen_before"))
-        # A key that was seen before and has no alert yet came in exactly one version.
-        n_versions = F.sum("n_versions") + F.min("n_seen_before")
-        alerts = earlier.unionByName(repeated).groupBy(*key).agg(F.max("n_rows").alias("n_rows"), n_versions.alias("n_versions"))
-        kind = F.when(F.col("n_versions") == 1, "resend").otherwise("conflict")
-        return [Change(ALERTS, alerts.withColumn("kind", kind), append=False)]
-
-    return target.start(seen.withColumn("is_key", F.isnull("version")).drop("version"), changes, stateful=True)
+    sighted = sightings(staged.where(all_filled(key)).select(*key, version.alias("version")), [*key, "version"])
+
+    def draft(batch: DataFrame) -> list[Version]:
+        repeated = _repeated_keys(batch, key)
+        alerts = TouchedBuckets(target.namespace, ALERTS, repeated, key)
+        return [alerts.draft(_updated_alerts(alerts.rows, repeated, key))]
+
+    return target.start(sighted.withColumn("is_key", F.isnull("version")).drop("version"), draft, stateful=True)

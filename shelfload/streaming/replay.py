@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.concurrency import map_concurrently
 from shelfload.sources.filesystem import FileSystem, literal_path
-from shelfload.sources.scratch import scratch_folder
+from shelfload.sources.scratch import PLAIN_ENCODING, scratch_folder
 
 N_DELIVERIES = 3
 # A backlog is worked off in batches of at most this many bytes.
@@ -34,14 +34,17 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], n_
     files = FileSystem(spark, root)
 
     def deal(table_no: int) -> None:
-        delivery = F.floor(F.rand(seed=table_no) * n_deliveries)
-        tables[table_no].withColumn("_delivery", delivery).write.parquet(f"{root}/held/{table_no}", partitionBy="_delivery")
-        files.make_folder(f"{root}/landing/{table_no}")
+        dealt = tables[table_no].withColumn("_delivery", F.floor(F.rand(seed=table_no) * n_deliveries))
+        dealt.write.options(**PLAIN_ENCODING).parquet(f"{root}/held/{table_no}", partitionBy="_delivery")
+
+    def deliver(table_no: int, delivery_no: int) -> DataFrame:
+        held, landing = f"{root}/held/{table_no}/_delivery={delivery_no}", f"{root}/landing/{table_no}"
+        if files.exists(held):
+            files.move(held, f"{landing}/{delivery_no}")
+        else:
+            tables[table_no].limit(0).write.parquet(f"{landing}/{delivery_no}")
+        return watch_folder(tables[table_no], landing)
 
     map_concurrently(spark, deal, range(len(tables)))
     for delivery_no in range(n_deliveries):
-        for table_no in range(len(tables)):
-            if files.exists(held := f"{root}/held/{table_no}/_delivery={delivery_no}"):
-                files.move(held, f"{root}/landing/{table_no}/{delivery_no}")
-        streams = [watch_folder(table, f"{root}/landing/{table_no}") for table_no, table in enumerate(tables)]
-        start(*streams).awaitTermination()
+        start(*[deliver(table_no, delivery_no) for table_no in range(len(tables))]).awaitTermination()
