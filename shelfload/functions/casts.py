@@ -7,6 +7,7 @@ date), so each conversion first checks the whole text against a pattern.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,9 +40,14 @@ def blank_to_null(text: Column) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+@cache
+def _literals(tokens: tuple[str, ...]) -> Column:
+    return F.lit(list(tokens)).cast("array<string>")
+
+
 def tokens_to_null(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null for a text that is exactly one of ``tokens``; any other text unchanged."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~F.array_contains(_literals(tuple(tokens)), text), text)
 
 
 def try_decimal(text: Column, precision: int = 10, scale: int = 2) -> Column:
@@ -72,15 +78,19 @@ def is_lost(text: Column, converted: Column) -> Column:
     return converted.isNull() & blank_to_null(text).isNotNull()
 
 
+def _or_fail(converted: Column, text: Column) -> Column:
+    complaint = F.raise_error(F.concat(F.lit("not a valid date: "), text))
+    return F.coalesce(converted, F.when(blank_to_null(text).isNotNull(), complaint))
+
+
 def strict_date(text: Column, layouts: Sequence[str] = (ISO_LAYOUT,)) -> Column:
     """Like ``try_date``, but a text that is neither blank nor a date fails the job."""
-    complaint = F.raise_error(F.concat(F.lit("not a valid date: "), text))
-    return F.coalesce(try_date(text, layouts), F.when(blank_to_null(text).isNotNull(), complaint))
+    return _or_fail(try_date(text, layouts), text)
 
 
 def strict_datetime(text: Column, pattern: str = "yyyy-M-d[ H:m:s]") -> Column:
     """A timestamp without zone, by a Spark datetime pattern. Blank gives null; other text fails the job."""
-    return F.to_timestamp_ntz(blank_to_null(text), F.lit(pattern))
+    return _or_fail(F.to_timestamp_ntz(blank_to_null(text), F.lit(pattern)), text)
 
 
 def try_convert(text: Column, data_type: DataType) -> Column:

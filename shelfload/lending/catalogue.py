@@ -19,7 +19,8 @@ FENCE_WIDTH = 3
 def isbn_verdicts(books: DataFrame) -> DataFrame:
     """Each distinct isbn as written: 'valid', 'bad_check_digit' or 'bad_format'."""
     digits = F.col("digits")
-    verdict = F.when(digits.isNull(), "bad_format").when(has_valid_check_digit(digits), "valid").otherwise("bad_check_digit")
+    is_valid = has_valid_check_digit(digits)
+    verdict = F.when(digits.isNull(), "bad_format").when(is_valid, "valid").otherwise("bad_check_digit")
     return (
         books.dropna(subset=["isbn"])
         .groupBy("isbn")
@@ -45,7 +46,7 @@ def isbn_repairs(loans: DataFrame, books: DataFrame) -> DataFrame:
     A repair is offered only if there is exactly one candidate.
     """
     catalogue = books.select("isbn").distinct()
-    lent = loans.select(F.col("issued_book_isbn").alias("isbn")).dropna().groupBy("isbn").agg(F.count("*").alias("n_loans"))
+    lent = loans.groupBy(F.col("issued_book_isbn").alias("isbn")).agg(F.count("*").alias("n_loans")).dropna()
     unknown = with_true_size(join_by_key(lent, catalogue, "isbn", "left_anti"))
     index = (
         catalogue.select("isbn", _search_keys("isbn"))
@@ -76,11 +77,13 @@ def isbn_repairs(loans: DataFrame, books: DataFrame) -> DataFrame:
 def mistyped_titles(loans: DataFrame, books: DataFrame) -> DataFrame:
     """The titles typed on loans that, case and spacing aside, are none of the catalogue's for their ISBN."""
     titled = books.withColumn("title_key", folded(F.col("book_title"))).dropna(subset=["title_key"])
-    counted = loans.groupBy(F.col("issued_book_isbn").alias("isbn"), "issued_book_name").agg(F.count("*").alias("n_loans"))
+    as_typed = loans.groupBy(F.col("issued_book_isbn").alias("isbn"), "issued_book_name")
+    counted = as_typed.agg(F.count("*").alias("n_loans"))
     typed = with_true_size(counted).withColumn("title_key", folded(F.col("issued_book_name")))
     mistyped = drop_matched(typed.where(F.trim("issued_book_name") != ""), titled, ["isbn", "title_key"])
     titles = titled.groupBy("isbn").agg(F.min("book_title").alias("catalogue_title"))
-    return lookup(mistyped, titles, "isbn", "inner", like=typed).select("isbn", "issued_book_name", "catalogue_title", "n_loans")
+    catalogued = lookup(mistyped, titles, "isbn", "inner", like=typed)
+    return catalogued.select("isbn", "issued_book_name", "catalogue_title", "n_loans")
 
 
 def works_with_several_isbns(books: DataFrame) -> DataFrame:
@@ -115,7 +118,8 @@ def implausible_prices(books: DataFrame) -> DataFrame:
     def quartile(number: int) -> Column:
         return F.max(F.when(F.col("n_cheaper") * 4 < F.col("n_books") * number, price)).alias(f"q{number}")
 
-    quartiles = lookup(ranked, sizes, "category", null_matches_null=True).groupBy("category").agg(quartile(1), quartile(3))
+    sized = lookup(ranked, sizes, "category", null_matches_null=True, like=counts)
+    quartiles = sized.groupBy("category").agg(quartile(1), quartile(3))
     q1, q3 = F.col("q1"), F.col("q3")
     plausible = price.between(q1 - (q3 - q1) * FENCE_WIDTH, q3 + (q3 - q1) * FENCE_WIDTH)
     return lookup(priced, with_true_size(quartiles), "category", null_matches_null=True, like=books).where(~plausible)

@@ -78,7 +78,8 @@ def overdue(staged: Tables, report_day: date, period_days: int = LOAN_PERIOD_DAY
     back = staged[RETURNS.name].where(~returned_later.eqNullSafe(True)).select("issued_id").distinct()
     days_overdue = F.datediff(F.lit(report_day), "issued_date") - period_days
     loans = trusted_rows(staged[LOANS.name], LOANS).select("issued_id", "issued_member_id", "issued_date")
-    late = join_by_key(loans.where(days_overdue > 0), back, "issued_id", "left_anti").withColumn("days_overdue", days_overdue)
+    due = loans.withColumn("days_overdue", days_overdue).where(F.col("days_overdue") > 0)
+    late = join_by_key(due, back, "issued_id", "left_anti")
     members = trusted_rows(staged[MEMBERS.name], MEMBERS).select("member_id", "member_name")
     return lookup(late, members, {"issued_member_id": "member_id"}, like=staged[LOANS.name]).select(
         "issued_id", F.col("issued_member_id").alias("member_id"), "member_name", "issued_date", "days_overdue"
@@ -93,7 +94,7 @@ def revenue_by_branch_and_month(staged: Tables) -> DataFrame:
     loans = lookup(loans, books, {"issued_book_isbn": "isbn"}, like=staged[LOANS.name])
     loans = lookup(loans, staff, {"issued_emp_id": "emp_id"}, like=staged[LOANS.name])
 
-    grain = F.when(F.grouping("branch_id") == 1, "total").when(F.grouping("issue_month") == 1, "branch").otherwise("month")
+    grain = F.lit(["month", "branch", "total"])[F.grouping("branch_id") + F.grouping("issue_month")]
     totals = (
         loans.withColumn("issue_month", month_of(F.col("issued_date")))
         .rollup("branch_id", "issue_month")

@@ -30,7 +30,7 @@ def member_details(members: DataFrame) -> DataFrame:
 
 def near_duplicates(members: DataFrame) -> DataFrame:
     """Pairs of members at one address whose names are at most two typing errors apart."""
-    rows = member_details(members).drop("joined").withColumnsRenamed({"member_id": "id", "address": "block", "name": "text"})
+    rows = member_details(members).select("member_id", "address", "name").toDF("id", "block", "text")
     return close_pairs(rows).toDF("member_a", "member_b", "distance")
 
 
@@ -42,20 +42,22 @@ def card_clusters(members: DataFrame) -> DataFrame:
     """
     details = materialize(member_details(members))
     agreements = [
-        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.array(F.lit(f"{a},{b}"), a, b)) for a, b in combinations(DETAILS, 2)
+        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.array(F.lit(f"{a},{b}"), a, b))
+        for a, b in combinations(DETAILS, 2)
     ]
     roots = connected_components(link_to_first(details, "member_id", F.array(*agreements)))
-    sizes = roots.groupBy(F.col("root").alias("survivor_id")).agg((F.count("*") + 1).alias("cluster_size"))
-    survivors = join_by_key(details.select("member_id"), roots.toDF("member_id", "root"), "member_id", "left").select(
-        "member_id", F.coalesce("root", "member_id").alias("survivor_id")
-    )
-    return lookup(survivors, sizes, "survivor_id").fillna({"cluster_size": 1})
+    merged = roots.toDF("member_id", "survivor_id")
+    sizes = merged.groupBy("survivor_id").agg((F.count("*") + 1).alias("cluster_size"))
+    everyone = join_by_key(details.select("member_id"), merged, "member_id", "left")
+    survivors = everyone.withColumn("survivor_id", F.coalesce("survivor_id", "member_id"))
+    return lookup(survivors, sizes, "survivor_id", like=merged).fillna({"cluster_size": 1})
 
 
 def reporting_lines(employees: DataFrame, branch: DataFrame) -> DataFrame:
     """Where following each employee's branch managers upward ends: at the 'top', a 'dead_end' or in a 'circle'."""
     staff = trusted_rows(employees, EMPLOYEES).select("emp_id", "branch_id")
-    managed = keep_matched(trusted_rows(branch, BRANCH).select("branch_id", "manager_id"), staff, {"manager_id": "emp_id"})
+    branches = trusted_rows(branch, BRANCH).select("branch_id", "manager_id")
+    managed = keep_matched(branches, staff, {"manager_id": "emp_id"}, like=branch)
     bosses = materialize(lookup(staff, managed, "branch_id", like=employees))
     ends = follow_links(bosses.select(F.col("emp_id").alias("node"), F.nullif("manager_id", "emp_id").alias("next")))
 

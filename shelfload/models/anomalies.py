@@ -23,6 +23,8 @@ from shelfload.sources.scratch import materialize
 # A value at least this common, relative to the usual one, is no surprise at all.
 ORDINARY_RATIO = 0.2
 
+TRAIT = ("trait_no", "peers", "value")
+
 
 def _sound_loans(staged: Tables) -> DataFrame:
     """The staged loans that break no key or limit, with their member's joining day and their book's title."""
@@ -66,6 +68,22 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     }
 
 
+def _surprises(observed: DataFrame) -> DataFrame:
+    """(trait_no, peers, value, surprise) for the values that are rare among their peers."""
+    counts = materialize(observed.groupBy(*TRAIT).count())
+    usual = counts.groupBy("trait_no", "peers").agg(F.max("count").alias("usual"))
+    rare = lookup(counts, usual, ["trait_no", "peers"]).where(F.col("count") < F.col("usual") * ORDINARY_RATIO)
+    return materialize(rare.select(*TRAIT, F.log(F.col("usual") / F.col("count")).alias("surprise")))
+
+
+def _with_rank(scored: DataFrame) -> DataFrame:
+    """Ranks come from a histogram of the scores, so the loans themselves are never sorted."""
+    histogram = scored.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score"))
+    running = with_sum_before(histogram, "n_higher", F.col("count"), order_by="order", band=F.floor("order"))
+    ranks = materialize(running.select("anomaly_score", (F.col("n_higher") + 1).alias("rank_no")))
+    return lookup(scored, ranks, "anomaly_score")
+
+
 def score_loans(staged: Tables) -> DataFrame:
     """(issued_id, anomaly_score, rank_no, main_reason) for every sound loan.
 
@@ -74,27 +92,18 @@ def score_loans(staged: Tables) -> DataFrame:
     loans = _sound_loans(staged).withColumn("day", try_date(F.col("issued_date")))
     traits = _traits()
     # Groups and values are only counted, so their hashes serve as well and keep the rows narrow.
-    described = materialize(
-        loans.select(
-            "issued_id",
-            F.array(*[F.struct(F.xxhash64(group).alias("peers"), F.xxhash64(value).alias("value")) for group, value in traits.values()]).alias("traits"),
-        )
-    )
-    trait = ["trait_no", "peers", "value"]
-    observed = described.select("issued_id", F.posexplode("traits").alias("trait_no", "trait")).select("issued_id", "trait_no", "trait.*")
-    counts = observed.groupBy(*trait).count()
-    usual = counts.groupBy("trait_no", "peers").agg(F.max("count").alias("usual"))
-    rare = lookup(counts, usual, ["trait_no", "peers"]).where(F.col("count") < F.col("usual") * ORDINARY_RATIO)
-    surprises = materialize(rare.select(*trait, F.log(F.col("usual") / F.col("count")).alias("surprise")))
+    hashed = [
+        F.struct(F.lit(number).alias("trait_no"), F.xxhash64(peers).alias("peers"), F.xxhash64(value).alias("value"))
+        for number, (peers, value) in enumerate(traits.values())
+    ]
+    described = materialize(loans.select("issued_id", *hashed).toDF("issued_id", *traits))
+    observed = described.select("issued_id", F.inline(F.array(*traits)))
 
     reason = F.lit(list(traits))[F.max(F.struct("surprise", "trait_no"))["trait_no"]]
     unusual = materialize(
-        lookup(observed, surprises, trait, "inner")
+        lookup(observed, _surprises(observed), TRAIT, "inner")
         .groupBy("issued_id")
         .agg(F.round(stable_sum(F.col("surprise")), 3).alias("anomaly_score"), reason.alias("main_reason"))
     )
     scored = join_by_key(described.select("issued_id"), unusual, "issued_id", "left").fillna(0.0)
-    histogram = scored.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score"))
-    ranks = with_sum_before(histogram, "n_higher", F.col("count"), order_by="order", band=F.floor("order"))
-    ranks = materialize(ranks.select("anomaly_score", (F.col("n_higher") + 1).alias("rank_no")))
-    return lookup(scored, ranks, "anomaly_score").select("issued_id", "anomaly_score", "rank_no", "main_reason")
+    return _with_rank(scored).select("issued_id", "anomaly_score", "rank_no", "main_reason")

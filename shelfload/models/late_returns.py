@@ -66,7 +66,8 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     per_risk = predictions.groupBy("late_risk").agg(
         F.count_if("is_late").alias("n_late"), F.count_if(~F.col("is_late")).alias("n_punctual")
     )
-    ranked = with_sum_before(per_risk, "n_below", n_punctual, order_by="late_risk", band=F.floor(F.col("late_risk") * 100))
+    percent = F.floor(F.col("late_risk") * 100)
+    ranked = with_sum_before(per_risk, "n_below", n_punctual, order_by="late_risk", band=percent)
     wins = F.sum(n_late * (F.col("n_below") + n_punctual / 2))
     return ranked.agg(
         F.sum(n_late).alias("n_late"),

@@ -61,7 +61,10 @@ class LinkageModel:
 def _level_shares(patterns: Mapping[Pattern, float]) -> dict[str, dict[str, float]]:
     shares = {}
     for index, (detail, levels) in enumerate(LEVELS.items()):
-        counts = {level: PSEUDO_COUNT + math.fsum(n for p, n in patterns.items() if p[index] == level) for level in levels}
+        counts = {
+            level: PSEUDO_COUNT + math.fsum(n for pattern, n in patterns.items() if pattern[index] == level)
+            for level in levels
+        }
         shares[detail] = {level: count / sum(counts.values()) for level, count in counts.items()}
     return shares
 
@@ -101,7 +104,8 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
 
     shared = [("card",), ("name",), ("address",), *combinations(DETAILS, 2), DETAILS]
     by_details = F.array(*[block(",".join(details), *map(F.col, details)) for details in shared])
-    return link_to_first(records, "record", F.concat(by_details, by_name_word("address"), by_name_word("joined"))).distinct()
+    blocks = F.concat(by_details, by_name_word("address"), by_name_word("joined"))
+    return link_to_first(records, "record", blocks).distinct()
 
 
 def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
@@ -137,25 +141,23 @@ def _pattern_counts(compared: DataFrame) -> dict[Pattern, int]:
     return {tuple(row[:-1]): row[-1] for row in compared.groupBy(*LEVELS).count().collect()}
 
 
+def _records(export: str, members: DataFrame) -> DataFrame:
+    record = F.struct(F.lit(export).alias("export"), F.col("member_id").alias("member"))
+    return member_details(members).select(record.alias("record"), F.col("member_id").alias("card"), *DETAILS)
+
+
 def link_members(exports: Tables) -> DataFrame:
     """Score pairs of member records, within and across the named exports, that share some detail.
 
     Each pair comes with its levels of agreement, its log odds and its ``match_probability``.
     """
-    records = materialize(
-        union_all(
-            member_details(members).select(
-                F.struct(F.lit(export).alias("export"), "member_id").alias("record"), F.col("member_id").alias("card"), *DETAILS
-            )
-            for export, members in exports.items()
-        )
-    )
+    records = materialize(union_all(_records(export, members) for export, members in exports.items()))
     n_records = records.count()
     candidates = materialize(_compare(_candidate_pairs(records), records))
     strangers = _compare(_random_pairs(records, n_records), records)
     model = fit_linkage(*map_concurrently(records.sparkSession, _pattern_counts, [candidates, strangers]), n_records)
     return candidates.select(
-        *[F.col(side)[part].alias(f"{name}_{side}") for side in "ab" for part, name in (("export", "export"), ("member_id", "member"))],
+        *[F.col(side)[part].alias(f"{part}_{side}") for side in ("a", "b") for part in ("export", "member")],
         *[F.col(detail).alias(f"{detail}_agreement") for detail in LEVELS],
         F.round(model.log_odds(), 4).alias("match_log_odds"),
         F.round(logistic(model.log_odds()), 6).alias("match_probability"),

@@ -35,7 +35,7 @@ def _another_price(books: DataFrame) -> Column:
 
 
 def predict_prices(books: DataFrame) -> DataFrame:
-    """(isbn, known_price, predicted_price) for each trusted book, learned from other books."""
+    """(isbn, known_price, predicted_price) for each trusted book, to the cent and learned from other books."""
     books = materialize(
         trusted_rows(books, BOOKS).select(
             "isbn",
@@ -47,13 +47,14 @@ def predict_prices(books: DataFrame) -> DataFrame:
     other_folds = F.array_remove(F.lit(list(range(N_FOLDS))), F.col("fold"))
     examples = books.dropna(subset=["known_price"]).withColumn("fold", F.explode(other_folds))
     shrunk = _median_residual() * F.count("*") / (F.count("*") + SHRINKAGE)
-    model = GroupEffects.fit(examples, [(["fold"], _median_residual()), *[(["fold", name], shrunk) for name in FEATURES]])
+    steps = [(["fold"], _median_residual()), *[(["fold", name], shrunk) for name in FEATURES]]
+    model = GroupEffects.fit(examples, steps)
 
     predicted = F.sinh("score")
     trained_folds = [row.fold for row in model.tables[0].collect()]
     if len(trained_folds) < N_FOLDS:
         predicted = F.when(F.col("fold").isin(trained_folds), predicted).otherwise(_another_price(books))
-    return model.score(books).select("isbn", "known_price", F.round(predicted, 4).alias("predicted_price"))
+    return model.score(books).select("isbn", "known_price", F.round(predicted, 2).alias("predicted_price"))
 
 
 def price_errors(predictions: DataFrame) -> DataFrame:

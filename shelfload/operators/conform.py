@@ -43,7 +43,8 @@ def trusted_rows(staged: DataFrame, table: Table) -> DataFrame:
 
 def n_lost_values(table: Table) -> Column:
     """How many values of a staged row are not blank and yet convert to null."""
-    return sum((is_lost(column(field.name), converted(field)).cast("int") for field in table.converted_fields), F.lit(0))
+    lost = [is_lost(column(field.name), converted(field)) for field in table.converted_fields]
+    return sum((value.cast("int") for value in lost), F.lit(0))
 
 
 def cast_losses(staged: Tables, tables: Iterable[Table]) -> DataFrame:
@@ -51,7 +52,8 @@ def cast_losses(staged: Tables, tables: Iterable[Table]) -> DataFrame:
 
     def losses(table: Table, field: Field) -> DataFrame:
         lost = staged[table.name].where(is_lost(column(field.name), converted(field)))
-        return labelled(lost.select(column(field.name).alias("raw_value")), table_name=table.name, column_name=field.name)
+        texts = lost.select(column(field.name).alias("raw_value"))
+        return labelled(texts, table_name=table.name, column_name=field.name)
 
     lost = union_all(losses(table, field) for table in tables for field in table.converted_fields)
     return lost.groupBy("table_name", "column_name", "raw_value").agg(F.count("*").alias("n_rows"))

@@ -106,7 +106,8 @@ def foreign_key_violations(data: Tables, tables: Iterable[Table]) -> DataFrame:
     def violations(table: Table, key: ForeignKey) -> DataFrame:
         named = _rows_per_key(data[table.name].where(all_filled(key.columns)), key.columns)
         unknown = join_by_key(named, _parent_keys(data, key), key.columns, "left_anti")
-        return unknown.select(_key_text(key.columns).alias("key_value"), F.lit(key.parent.name).alias("parent_table"), "n_rows")
+        parent_table = F.lit(key.parent.name).alias("parent_table")
+        return unknown.select(_key_text(key.columns).alias("key_value"), parent_table, "n_rows")
 
     return union_all(_per_relation(violations(table, key), table, key) for table, key in relations(tables))
 
@@ -182,17 +183,17 @@ def key_conflicts(data: Tables, tables: Iterable[Table]) -> DataFrame:
             if name not in key
         ]
         return lookup(rows, with_true_size(repeated), key, "left_semi").select(
-            F.array(*[column(name).cast("string") for name in key]).alias("key"),
+            F.array(*[column(name).cast("string") for name in key]).alias("key_value"),
             F.inline(F.array(*cells).cast("array<struct<column_name: string, value: string>>")),
         )
 
     return (
         union_all(labelled(cells_of_repeated_keys(table), table_name=table.name) for table in tables)
         .distinct()
-        .groupBy("table_name", "key", "column_name")
+        .groupBy("table_name", "key_value", "column_name")
         .agg(F.count("*").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
         .where(F.col("n_values") > 1)
-        .select("table_name", F.array_join("key", ",").alias("key_value"), "column_name", "n_values", "min_value", "max_value")
+        .withColumn("key_value", F.array_join("key_value", ","))
     )
 
 
@@ -208,7 +209,11 @@ def loose_key_collisions(data: Tables, tables: Iterable[Table]) -> DataFrame:
     return (
         union_all(labelled(spellings(table), table_name=table.name) for table in tables)
         .groupBy("table_name", "loose")
-        .agg(F.count("*").alias("n_spellings"), F.sum("n_rows").alias("n_rows"), F.min("spelling").alias("first_spelling"))
+        .agg(
+            F.count("*").alias("n_spellings"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min("spelling").alias("first_spelling"),
+        )
         .where(F.col("n_spellings") > 1)
         .select("table_name", F.array_join("loose", ",").alias("loose_key"), "n_spellings", "n_rows", "first_spelling")
     )
@@ -220,10 +225,11 @@ def match_loosely(child: DataFrame, parent: DataFrame, key: str, spelling: str)
     The new column ``spelling`` has the parent's form: the identical one if it exists, else the smallest.
     """
     loose = loose_key(column(key))
-    inexact = keys_missing_from(child, parent, [key])
-    smallest = parent.groupBy(loose.alias("_loose")).agg(F.min(column(key)).alias("_smallest"))
+    inexact = materialize(keys_missing_from(child, parent, [key])).withColumn("_loose", loose)
+    spellings = keep_matched(parent.select(column(key), loose.alias("_loose")), inexact, "_loose")
+    smallest = spellings.groupBy("_loose").agg(F.min(column(key)).alias("_smallest"))
     # Only the few keys without an exact match meet the child's rows, each with its replacement or null.
-    replacements = lookup(inexact.withColumn("_loose", loose), smallest, "_loose")
+    replacements = lookup(inexact, smallest, "_loose")
     resolved = F.when(F.col("_loose").isNull(), column(key)).otherwise(F.col("_smallest"))
     matched = lookup(child, with_true_size(replacements), key).withColumn(spelling, resolved)
     return matched.where(F.col(spelling).isNotNull()).drop("_loose", "_smallest")

@@ -75,7 +75,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of costly work per row, deal out an input too small to keep all cores busy. A large one is left alone."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if MIN_SPREAD_BYTES < estimated_bytes(rows) < n_cores * MIN_SPLIT_BYTES / 2 else rows
+    leaves_cores_idle = MIN_SPREAD_BYTES < estimated_bytes(rows) < n_cores * MIN_SPLIT_BYTES / 2
+    return rows.repartition(n_cores) if leaves_cores_idle else rows
 
 
 def computed_once(value: Column) -> Column:

@@ -75,4 +75,5 @@ def follow_links(links: DataFrame) -> DataFrame:
         )
         n_open_before = n_open
         walks, n_open = _materialize_counting(doubled, ~ended)
-    return walks.select("node", F.when(ended, F.col("at")).alias("last"), F.when(ended, F.col("n_steps")).alias("n_steps"))
+    last, n_steps = F.when(ended, F.col("at")), F.when(ended, F.col("n_steps"))
+    return walks.select("node", last.alias("last"), n_steps.alias("n_steps"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.functions.casts import MISSING_TOKENS, PLAIN_NUMBER, matches_whole, strict_date, tokens_to_null
-from shelfload.operators.frames import column
-from shelfload.sources.delivery import Delivery, fields_as_rows, is_well_formed
+from shelfload.operators.frames import column, local_table
+from shelfload.sources.delivery import CsvFile, Delivery, fields_as_rows, is_well_formed
 
 # One bit per type, in the order in which types are tried. A column fits the bits that all its values share.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
@@ -67,3 +67,23 @@ def apply_types(texts: DataFrame, types: Sequence[str], missing_tokens: Sequence
         return (strict_date(text) if data_type == "date" else text.cast(data_type)).alias(name)
 
     return texts.select(*[typed(name, data_type) for name, data_type in zip(texts.columns, types, strict=True)])
+
+
+def read_inferred(
+    delivery: Delivery, missing_tokens: Sequence[str] = MISSING_TOKENS, keep_text: Collection[str] = ()
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Each file with a header, by its path, as a table of the inferred types; and the ``type_profile`` behind them.
+
+    Columns whose safe name is in ``keep_text`` stay text whatever they look like.
+    """
+    profile = type_profile(delivery, missing_tokens)
+    columns = profile.collect()
+    inferred = {(row.file_path, row.column_no): row.data_type for row in columns}
+
+    def typed(file: CsvFile) -> DataFrame:
+        numbered = enumerate(file.columns, 1)
+        types = ["string" if name in keep_text else inferred[file.file_path, no] for no, name in numbered]
+        return apply_types(file.rows(), types, missing_tokens)
+
+    tables = {file.file_path: typed(file) for file in delivery.csv_files() if not file.is_empty}
+    return tables, local_table(profile.sparkSession, columns, profile.schema.toDDL())

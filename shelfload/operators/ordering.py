@@ -41,8 +41,8 @@ def nth_smallest(rows: DataFrame, group: str, value: str, n: int) -> DataFrame:
     values = rows.select(group, value)
     lane = F.pmod(F.xxhash64(value), F.lit(4 * n))
     ceilings = nth_of(values.groupBy(group, lane).agg(F.min(value).alias(value)))
-    below = lookup(values, with_true_size(ceilings), group).where(F.col("nth").isNull() | (F.col(value) <= F.col("nth")))
-    return nth_of(below.select(group, value))
+    is_candidate = F.col("nth").isNull() | (F.col(value) <= F.col("nth"))
+    return nth_of(lookup(values, with_true_size(ceilings), group).where(is_candidate).select(group, value))
 
 
 def _with_aggregate_before(

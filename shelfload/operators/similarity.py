@@ -82,21 +82,10 @@ def _close_texts(texts: DataFrame) -> DataFrame:
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def close_pairs(rows: DataFrame) -> DataFrame:
-    """(id_a, id_b, distance) for rows (id, block, text) of one block whose texts are at most two edits apart.
-
-    Ids are unique, and id_a is the smaller. Rows with a null block or text are left out. Equal texts
-    are compared once as a group, and groups are expanded to their rows last.
-    """
-    rows = materialize(rows.dropna(subset=["block", "text"]))
-    group = F.struct(F.min("id").alias("name"), F.ceil(F.count("*") / ROWS_PER_SHARD).alias("n_shards"))
-    texts = rows.groupBy("block", "text").agg(group.alias("group"), F.count("*").alias("n_rows"))
-    texts = materialize(texts)
-    equal = texts.where(F.col("n_rows") > 1).select(F.col("group").alias("a"), F.col("group").alias("b"), F.lit(0).alias("distance"))
-    pairs = _close_texts(texts.drop("n_rows")).unionByName(equal)
-
+def _pairs_of_rows(pairs: DataFrame, grouped_rows: DataFrame) -> DataFrame:
+    """Expand pairs of groups (a, b, distance) to pairs of their rows (id, group), two shards at a time."""
     shard = F.struct("group.name", F.pmod(F.xxhash64("id"), F.col("group.n_shards")).alias("no"))
-    shards = lookup(rows, texts, ["block", "text"], "inner").groupBy(shard.alias("shard")).agg(F.collect_list("id").alias("ids"))
+    shards = grouped_rows.groupBy(shard.alias("shard")).agg(F.collect_list("id").alias("ids"))
     for side in ("a", "b"):
         numbered = pairs.withColumn("no", F.explode(F.sequence(F.lit(0), F.col(f"{side}.n_shards") - 1)))
         wanted = numbered.withColumn("shard", F.struct(f"{side}.name", "no")).repartition("shard")
@@ -108,3 +97,17 @@ def close_pairs(rows: DataFrame) -> DataFrame:
         .where((F.col("distance") > 0) | (one < other))
         .select(F.least(one, other).alias("id_a"), F.greatest(one, other).alias("id_b"), "distance")
     )
+
+
+def close_pairs(rows: DataFrame) -> DataFrame:
+    """(id_a, id_b, distance) for rows (id, block, text) of one block whose texts are at most two edits apart.
+
+    Ids are unique, and id_a is the smaller. Rows with a null block or text are left out. Equal texts
+    are compared once as a group, and groups are expanded to their rows last.
+    """
+    rows = materialize(rows.dropna(subset=["block", "text"]))
+    group = F.struct(F.min("id").alias("name"), F.ceil(F.count("*") / ROWS_PER_SHARD).alias("n_shards"))
+    texts = materialize(rows.groupBy("block", "text").agg(group.alias("group"), F.count("*").alias("n_rows")))
+    equal = texts.where(F.col("n_rows") > 1).select("group", "group", F.lit(0)).toDF("a", "b", "distance")
+    pairs = _close_texts(texts.drop("n_rows")).unionByName(equal)
+    return _pairs_of_rows(pairs, lookup(rows, texts, ["block", "text"], "inner"))

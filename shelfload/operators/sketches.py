@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfload.declarations import Table, relations
 from shelfload.operators.cells import Cells, measure_columns
 from shelfload.operators.frames import Tables, column, labelled, union_all
-from shelfload.operators.joins import frequent_items, join_by_key
+from shelfload.operators.joins import frequent_items, lookup
 
 # Sketches keep 2**14 slots, for a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
@@ -104,14 +104,13 @@ def bloom_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def surely_absent(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
-    """The non-null values of ``key`` that a ``bloom_filter`` certainly lacks, with their rows."""
+    """The non-null values of ``key`` that a ``bloom_filter`` certainly lacks. Only those are counted, as n_rows."""
     size = bloom.select("n_words").first()
     text = column(key).cast("string")
-    counted = rows.where(text.isNotNull()).groupBy(column(key)).agg(F.count("*").alias("n_rows"))
-    word_no = _bloom_word(text, size.n_words if size else 1)
-    probes = counted.withColumns({"word_no": word_no, "wanted": _bloom_bits(text)})
-    absent = F.zeroifnull("bits").bitwiseAND(F.col("wanted")) != F.col("wanted")
-    return join_by_key(probes, bloom.drop("n_words"), "word_no", "left").where(absent).select(column(key), "n_rows")
+    probes = rows.select(column(key)).dropna().withColumn("word_no", _bloom_word(text, size.n_words if size else 1))
+    unset_bits = _bloom_bits(text).bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
+    absent = lookup(probes, bloom.drop("n_words"), "word_no").where(unset_bits != 0)
+    return absent.groupBy(column(key)).agg(F.count("*").alias("n_rows"))
 
 
 def key_sketch(rows: DataFrame, key: str) -> DataFrame:

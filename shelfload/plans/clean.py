@@ -8,13 +8,14 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from shelfload.concurrency import map_concurrently
-from shelfload.declarations import ForeignKey, Table
+from shelfload.declarations import ForeignKey, Table, relations
 from shelfload.functions.casts import MISSING_TOKENS, tokens_to_null, try_date
 from shelfload.operators.frames import Tables, any_of, column, local_table
 from shelfload.operators.inference import apply_types, inferred_type, typed_cells
@@ -36,6 +37,7 @@ class CleaningRules:
     ``text_columns`` stay text although they look like numbers, as phone numbers do. Without
     ``infer_types`` all columns but the ``date_columns`` do. ``relations`` are checked for orphans.
     A date column is a name, or a (file stem, name) pair if it is a date in that file only.
+    ``drop_empty_columns`` leaves those without any value out of the cleaned files.
     """
 
     date_columns: frozenset[str | tuple[str, str]] = frozenset()
@@ -43,6 +45,13 @@ class CleaningRules:
     infer_types: bool = True
     relations: tuple[tuple[Table, ForeignKey], ...] = ()
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    drop_empty_columns: bool = False
+
+    @classmethod
+    def for_tables(cls, tables: Sequence[Table], **changes: object) -> CleaningRules:
+        """Rules with the date columns and foreign keys that the tables declare."""
+        dates = frozenset(name for table in tables for name in table.columns_of_type(DateType))
+        return replace(cls(date_columns=dates, relations=tuple(relations(tables))), **changes)
 
     def fixed_type(self, stem: str, name: str | None) -> str | None:
         """The type of a file's column, or None if it is to be inferred."""
@@ -121,6 +130,19 @@ def _key_reports(texts: Tables, n_rows: Mapping[str, int], table: Table, key: Fo
     }
 
 
+def _publish(files: Sequence[CsvFile], profiles: _Profiles, rules: CleaningRules, target: Namespace) -> dict[str, int]:
+    """Write the typed files under their own headers, and return their rows as read back."""
+    typed, headers = {}, {}
+    for file in files:
+        columns = profiles[file.stem]
+        filled = [index for index, found in enumerate(columns) if found.n_null < found.n_rows]
+        kept = filled if rules.drop_empty_columns and filled else range(len(columns))
+        rows = apply_types(file.rows(), [found.data_type for found in columns], rules.missing_tokens)
+        typed[file.stem] = rows.select(*[column(file.columns[index]) for index in kept])
+        headers[file.stem] = [file.header[index] for index in kept]
+    return publish_csv_folder(typed, target, CLEANED, headers)
+
+
 def _report(
     delivery: Delivery, files: Sequence[CsvFile], profiles: _Profiles, n_reread: Mapping[str, int], rules: CleaningRules
 ) -> DataFrame:
@@ -162,9 +184,7 @@ def clean(delivery: Delivery, rules: CleaningRules, target: Namespace) -> Cleani
     if invalid := [stem for stem, columns in profiles.items() if any(found.n_invalid_dates for found in columns)]:
         log.warning("Nothing was cleaned: these files hold invalid dates: %s", invalid)
     else:
-        types = {stem: [found.data_type for found in columns] for stem, columns in profiles.items()}
-        typed = {file.stem: apply_types(file.rows(), types[file.stem], rules.missing_tokens) for file in files}
-        n_reread = publish_csv_folder(typed, target, CLEANED, {file.stem: file.header for file in files})
+        n_reread = _publish(files, profiles, rules, target)
         if key_reports:
             key_reports = target.replace_all(key_reports)
 

@@ -16,10 +16,10 @@ from shelfload.operators.reconcile import require_equal_counts
 from shelfload.plans.clean import CLEANED, Cleaning, CleaningRules, clean
 from shelfload.plans.refresh import build_candidates, create_missing_tables, publish_if_sound
 from shelfload.plans.stage import ERROR_BUDGET, stage
-from shelfload.sources.csv_folder import FolderFormat, read_folder
+from shelfload.sources.csv_folder import ANY_FORMAT, FolderFormat, read_folder
 from shelfload.sources.csv_sink import read_published_folder
 from shelfload.sources.delivery import Delivery
-from shelfload.sources.namespace import Namespace
+from shelfload.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -72,33 +72,25 @@ def control_totals(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def load_folder(
-    spark: SparkSession,
-    folder: str,
-    target: str,
-    tables: Sequence[Table],
-    folder_format: FolderFormat = FolderFormat(),
-    in_catalog: bool = False,
+    folder: str, tables: Sequence[Table], warehouse: Warehouse, folder_format: FolderFormat = ANY_FORMAT
 ) -> DataFrame:
     """Turn the files ``<table>.csv`` of a folder into typed tables, and publish all of them or none.
 
-    ``target`` gets the namespaces ``clean``, ``raw``, ``errors`` and ``final``; ``in_catalog`` also makes
-    ``raw`` and ``final`` schemas of Spark's catalog. Row counts must agree from step to step. Returns
-    each table's ``control_totals``, which are measured even if the delivery is refused.
+    Row counts must agree from step to step. Returns each table's ``control_totals``, which are
+    measured even if the delivery is refused.
     """
-    cleaned, errors = Namespace(spark, f"{target}/clean"), Namespace(spark, f"{target}/errors")
-    raw, final = (Namespace(spark, f"{target}/{name}", name if in_catalog else None) for name in ("raw", "final"))
+    spark, final = warehouse.spark, warehouse.final
     create_missing_tables(tables, final)
 
     wanted = F.col("file_path").isin([f"{table.name}.csv" for table in tables])
     delivery = read_folder(spark, folder, folder_format).where(wanted)
-    cleaning = clean(delivery, _cleaning_rules(delivery, tables), cleaned)
+    cleaning = clean(delivery, _cleaning_rules(delivery, tables), warehouse.clean)
 
     staged = cleaning.texts
     if cleaning.written:
-        files = stage(read_published_folder(cleaned, CLEANED), raw, errors).report.collect()
-        loaded = {file.file_path.removesuffix(".csv"): file for file in files if file.status == "loaded"}
-        require_equal_counts(cleaning.n_rows, {name: file.n_rows for name, file in loaded.items()}, "staging")
-        staged = {name: raw.read(file.table_name) for name, file in loaded.items()}
+        loaded = stage(read_published_folder(warehouse.clean, CLEANED), warehouse).loaded
+        require_equal_counts(cleaning.n_rows, {each.file.stem: each.n_rows for each in loaded}, "staging")
+        staged = {each.file.stem: warehouse.raw.read(each.file.table_name) for each in loaded}
 
     candidates = build_candidates({table.name: _completed(spark, staged, table) for table in tables}, tables, final)
     n_read = {table.name: cleaning.n_rows.get(table.name, 0) for table in tables}

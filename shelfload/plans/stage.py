@@ -4,113 +4,133 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
 from shelfload.functions.csv_dialect import MALFORMED, WELL_FORMED
 from shelfload.functions.widths import recommended_width
 from shelfload.operators.frames import column, local_table
-from shelfload.operators.inference import apply_types, type_profile
+from shelfload.operators.inference import read_inferred
 from shelfload.operators.joins import lookup
 from shelfload.sources.delivery import CsvFile, Delivery, field, field_values, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace, Version
+from shelfload.sources.warehouse import Warehouse
 
 # A file with more malformed records than this is not loaded.
 ERROR_BUDGET = 50
 
+LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
+WIDTHS_REPORT = "recommended_widths"
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Staging:
-    """The outcome of ``stage``: a ``report`` row per file, and ``widths`` for the columns of the loaded ones."""
-
-    report: DataFrame
-    widths: DataFrame
-
+class StagedFile:
+    """What became of one file. Only a loaded file has rows, lengths and a ``table``."""
 
-@dataclass(frozen=True)
-class _StagedFile:
+    file: CsvFile
     status: str
-    n_rows: int = 0
     n_rejected: int = 0
+    rejects: Version | None = None
+    n_rows: int = 0
     max_lengths: tuple[int, ...] = ()
     table: Version | None = None
-    rejects: Version | None = None
 
 
-def _sort_records(file: CsvFile, staging: Namespace, errors: Namespace) -> tuple[Version, Version]:
+@dataclass(frozen=True)
+class Staging:
+    """The outcome of ``stage``."""
+
+    spark: SparkSession
+    files: Sequence[StagedFile]
+
+    @property
+    def loaded(self) -> list[StagedFile]:
+        return [staged for staged in self.files if staged.status == LOADED]
+
+    @property
+    def failed(self) -> list[StagedFile]:
+        return [staged for staged in self.files if staged.status == FAILED]
+
+    @property
+    def report(self) -> DataFrame:
+        """One row per file."""
+        rows = [
+            (s.file.file_path, s.file.table_name, s.status, len(s.file.columns), s.n_rows, s.n_rejected)
+            for s in self.files
+        ]
+        schema = "file_path string, table_name string, status string, n_columns int, n_rows bigint, n_rejected bigint"
+        return local_table(self.spark, rows, schema)
+
+    @property
+    def widths(self) -> DataFrame:
+        """For each column of the loaded files, its longest value and the width recommended for it."""
+        rows = [(s.file.table_name, *measured) for s in self.loaded for measured in zip(s.file.columns, s.max_lengths)]
+        lengths = local_table(self.spark, rows, "table_name string, column_name string, max_len int")
+        return lengths.withColumn("width", recommended_width(F.col("max_len")))
+
+
+def _sort_records(file: CsvFile, raw: Namespace, errors: Namespace) -> tuple[Version, Version]:
     """Draft a file's table and its rejects, parsing the file only once.
 
     All records are written divided by their verdict, a malformed one with its whole text as first column.
     """
     first = F.when(is_well_formed(), field(0)).otherwise(F.col("record_text"))
     records = file.parsed.select(first, *map(field, range(1, len(file.columns))), "verdict")
-    written = staging.draft(file.table_name, records.toDF(*file.columns, "_verdict"), partition_by="_verdict")
+    written = raw.draft(file.table_name, records.toDF(*file.columns, "_verdict"), partition_by="_verdict")
     well_formed, others = written.split([WELL_FORMED])
     malformed, _ = others.split(MALFORMED)
 
-    texts = staging.scan(malformed).select(column(file.columns[0]), "_verdict").toDF("record_text", "reason")
+    texts = raw.scan(malformed).select(column(file.columns[0]), "_verdict").toDF("record_text", "reason")
     rejects = errors.draft(file.file_path, texts) if malformed.folders else Version(file.file_path, texts.schema)
     return well_formed.without_partition_column(), rejects
 
 
-def _stage_file(file: CsvFile, staging: Namespace, errors: Namespace, error_budget: int) -> _StagedFile:
-    table, rejects = _sort_records(file, staging, errors)
-    n_rejected = errors.scan(rejects).count() if rejects.folders else 0
-    if n_rejected > error_budget:
-        log.warning("%s was not loaded: %d records are malformed", file.file_path, n_rejected)
-        return _StagedFile("failed", n_rejected=n_rejected, rejects=rejects)
+def _stage_file(file: CsvFile, warehouse: Warehouse, error_budget: int, name_is_shared: bool) -> StagedFile:
+    table, rejects = _sort_records(file, warehouse.raw, warehouse.errors)
+    n_rejected = warehouse.errors.scan(rejects).count() if rejects.folders else 0
+    if n_rejected > error_budget or name_is_shared:
+        reason = f"another file is also {file.table_name}" if name_is_shared else f"{n_rejected} records are malformed"
+        log.warning("%s was not loaded: %s", file.file_path, reason)
+        return StagedFile(file, FAILED, n_rejected, rejects)
 
     lengths = [F.zeroifnull(F.max(F.length(column(name)))) for name in file.columns]
-    n_rows, *max_lengths = staging.scan(table).agg(F.count("*"), *lengths).first()
-    return _StagedFile("loaded", n_rows, n_rejected, tuple(max_lengths), table, rejects)
+    n_rows, *max_lengths = warehouse.raw.scan(table).agg(F.count("*"), *lengths).first()
+    return StagedFile(file, LOADED, n_rejected, rejects, n_rows, tuple(max_lengths), table)
 
 
-def stage(delivery: Delivery, staging: Namespace, errors: Namespace, error_budget: int = ERROR_BUDGET) -> Staging:
-    """Replace an all-text table in ``staging`` for each file, named after it and with its current columns.
+def stage(delivery: Delivery, warehouse: Warehouse, error_budget: int = ERROR_BUDGET) -> Staging:
+    """Replace an all-text table in ``raw`` for each file, named after it and with its current columns.
 
-    Each file's malformed records go to a table in ``errors`` under the file's path. A file fails, and
-    leaves its earlier table in place, if it cannot be read, exceeds the error budget, or would share
-    its table with another file. The other files are loaded regardless.
+    Each file's malformed records go to a table in ``errors`` under the file's path, and the widths to
+    ``reports``. A file fails, and leaves its earlier table in place, if it cannot be read, exceeds the
+    error budget, or would share its table with another file. The other files are loaded regardless.
     """
-    spark, files = staging.spark, delivery.csv_files()
-    staging.create()
+    files = delivery.csv_files()
     claims = Counter(file.table_name for file in files if not file.is_empty)
 
-    def attempt(file: CsvFile) -> _StagedFile:
+    def attempt(file: CsvFile) -> StagedFile:
         if file.is_empty:
-            return _StagedFile("skipped")
+            return StagedFile(file, SKIPPED)
         try:
-            staged = _stage_file(file, staging, errors, error_budget)
+            return _stage_file(file, warehouse, error_budget, name_is_shared=claims[file.table_name] > 1)
         except (PySparkException, Py4JJavaError):
             log.exception("%s was not loaded", file.file_path)
-            return _StagedFile("failed")
-        if claims[file.table_name] > 1:
-            log.warning("%s was not loaded: another file is also named %s", file.file_path, file.table_name)
-            return replace(staged, status="failed", n_rows=0, max_lengths=(), table=None)
-        return staged
-
-    outcomes = list(zip(files, map_concurrently(spark, attempt, files)))
-    errors.publish(*[staged.rejects for _, staged in outcomes if staged.rejects])
-    staging.publish(*[staged.table for _, staged in outcomes if staged.table])
-
-    report = local_table(
-        spark,
-        [(f.file_path, f.table_name, s.status, len(f.columns), s.n_rows, s.n_rejected) for f, s in outcomes],
-        "file_path string, table_name string, status string, n_columns int, n_rows bigint, n_rejected bigint",
-    )
-    lengths = local_table(
-        spark,
-        [(f.table_name, name, length) for f, s in outcomes for name, length in zip(f.columns, s.max_lengths)],
-        "table_name string, column_name string, max_len int",
-    )
-    return Staging(report, lengths.withColumn("width", recommended_width(F.col("max_len"))))
+            return StagedFile(file, FAILED)
+
+    warehouse.raw.create()
+    staging = Staging(warehouse.spark, map_concurrently(warehouse.spark, attempt, files))
+    warehouse.errors.publish(*[staged.rejects for staged in staging.files if staged.rejects])
+    warehouse.raw.publish(*[staged.table for staged in staging.loaded])
+    warehouse.reports.replace(WIDTHS_REPORT, staging.widths)
+    return staging
 
 
 def split_rejects(delivery: Delivery, target: Namespace, error_budget: int = ERROR_BUDGET) -> DataFrame:
@@ -134,14 +154,6 @@ def split_rejects(delivery: Delivery, target: Namespace, error_budget: int = ERR
 
 def stage_with_inferred_types(delivery: Delivery, target: Namespace) -> DataFrame:
     """Publish each file under its path as a table with the types that all its values fit; return the profile."""
-    spark, delivery = target.spark, delivery.parsed_once()
-    profile = type_profile(delivery)
-    columns = profile.collect()
-    inferred = {(row.file_path, row.column_no): row.data_type for row in columns}
-
-    def draft(file: CsvFile) -> Version:
-        types = [inferred[file.file_path, no] for no in range(1, len(file.columns) + 1)]
-        return target.draft(file.file_path, apply_types(file.rows(), types))
-
-    target.publish(*map_concurrently(spark, draft, [file for file in delivery.csv_files() if not file.is_empty]))
-    return local_table(spark, columns, profile.schema.toDDL())
+    tables, profile = read_inferred(delivery.parsed_once())
+    target.publish(*target.draft_all(tables))
+    return profile

@@ -6,9 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
-from shelfload.declarations import relations
 from shelfload.lending.tables import LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators import csv_checks
 from shelfload.operators.conform import conform, missing_columns
@@ -21,15 +19,13 @@ from shelfload.sources.csv_archive import read_archive, read_unpacked, unpack_fo
 from shelfload.sources.csv_folder import OWN_FORMAT
 from shelfload.sources.csv_sink import publish_csv_folder, read_published_folder
 from shelfload.sources.delivery import Delivery, fields_as_columns, is_well_formed
-from shelfload.sources.namespace import Namespace
 from shelfload.sources.parquet import read_table
+from shelfload.sources.warehouse import Warehouse
 
 EXPORT, INBOX = "export", "inbox"
 
-EXPORT_RULES = CleaningRules(
-    date_columns=frozenset(name for table in LIBRARY for name in table.columns_of_type(DateType)),
-    text_columns=frozenset({"contact_no"}),
-    relations=tuple(relations([RETURNS])),
+EXPORT_RULES = CleaningRules.for_tables(
+    LIBRARY, text_columns=frozenset({"contact_no"}), relations=((RETURNS, RETURNS.key_to(LOANS)),)
 )
 
 log = logging.getLogger(__name__)
@@ -46,17 +42,14 @@ def clean_folder(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def stage_folder(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage each file of inbox/ as an all-text table and report whether it was loaded, failed or skipped."""
-    root = output(spark, target)
-    raw, errors = (Namespace(spark, f"{root.path}/{name}") for name in ("raw", "errors"))
-    staging = stage(read_unpacked(read_archive(spark, data_dir), INBOX), raw, errors)
-    root.replace("recommended_widths", staging.widths.coalesce(1))
-    return staging.report
+    warehouse = Warehouse(spark, output(spark, target).path)
+    return stage(read_unpacked(read_archive(spark, data_dir), INBOX), warehouse).report
 
 
 def folder_to_final(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean, stage and load export/ into the six typed tables, and return their control totals."""
     folder = unpack_folder(read_archive(spark, data_dir), EXPORT)
-    return load_folder(spark, folder, output(spark, target).path, LIBRARY, OWN_FORMAT)
+    return load_folder(folder, LIBRARY, Warehouse(spark, output(spark, target).path), OWN_FORMAT)
 
 
 def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def _width(length: str) -> str:
 
 
 def _field_named(file_path: str, name: str) -> str:
-    position = f"SELECT min(column_no) FROM positions WHERE file_path = '{file_path}' AND {safe_name('raw_name')} = '{name}'"
-    return f"fields[({position})]"
+    is_named = f"file_path = '{file_path}' AND {safe_name('raw_name')} = '{name}'"
+    return f"fields[(SELECT min(column_no) FROM positions WHERE {is_named})]"
 
 
 _PROFILED_CSV = f"""{PARSED_CSV},
@@ -86,10 +86,11 @@ STAGE_FOLDER = f"""
 
 
 def _exported_table(table: str) -> str:
-    path = f"export/{table}.csv"
-    fields = ", ".join(f'{_field_named(path, name)} AS "{name}"' for name in FINAL_COLUMNS[table])
-    values = ", ".join(f'CASE WHEN "{name}" NOT IN ({_TOKENS}) THEN "{name}" END AS "{name}"' for name in FINAL_COLUMNS[table])
-    return f"file_{table} AS (SELECT {values} FROM (SELECT {fields} FROM records WHERE file_path = '{path}' AND well_formed))"
+    path, columns = f"export/{table}.csv", FINAL_COLUMNS[table]
+    fields = ", ".join(f'{_field_named(path, name)} AS "{name}"' for name in columns)
+    values = ", ".join(f'CASE WHEN "{name}" NOT IN ({_TOKENS}) THEN "{name}" END AS "{name}"' for name in columns)
+    rows = f"SELECT {fields} FROM records WHERE file_path = '{path}' AND well_formed"
+    return f"file_{table} AS (SELECT {values} FROM ({rows}))"
 
 
 def _exported_totals(table: str) -> str:
@@ -112,7 +113,8 @@ def _exported_totals(table: str) -> str:
 
 FOLDER_TO_FINAL = f"""
     WITH {PARSED_CSV}, {", ".join(map(_exported_table, FINAL_COLUMNS))}
-    SELECT * EXCLUDE (sound), bool_and(sound) OVER () AS published FROM ({union(map(_exported_totals, FINAL_COLUMNS))})"""
+    SELECT * EXCLUDE (sound), bool_and(sound) OVER () AS published
+    FROM ({union(map(_exported_totals, FINAL_COLUMNS))})"""
 
 CSV_TEXT_SCAN = f"""
     WITH {PARSED_CSV}
@@ -154,7 +156,8 @@ CSV_HEADER_NAMES = f"""
             list_prepend(name, list_transform(range(1, w.column_no), lambda n: name || '_' || n)),
             lambda choice: NOT list_contains(taken, choice))[1])
         FROM given g JOIN wanted w ON w.file_path = g.file_path AND w.column_no = g.column_no + 1)
-    SELECT file_path, column_no, raw_name, taken[-1] AS column_name FROM wanted JOIN given USING (file_path, column_no)"""
+    SELECT file_path, column_no, raw_name, taken[-1] AS column_name
+    FROM wanted JOIN given USING (file_path, column_no)"""
 
 SCHEMA_DRIFT = f"""
     WITH {PARSED_CSV},

@@ -42,7 +42,8 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str, target: str | None
 def approx_key_overlap(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a sketch of the member ids of both exports and of the loans, and estimate what each two share."""
     keys = {MEMBERS.name: "member_id", MEMBERS_NEXT: "member_id", LOANS.name: "issued_member_id"}
-    summaries = {name: sketches.key_sketch(rows, keys[name]) for name, rows in read_tables(spark, data_dir, keys).items()}
+    tables = read_tables(spark, data_dir, keys)
+    summaries = {name: sketches.key_sketch(tables[name], key) for name, key in keys.items()}
     return sketches.sketch_overlaps(output(spark, target).replace_all(summaries))
 
 

@@ -38,8 +38,9 @@ def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_returns(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The whole return rows whose loan does not exist. They are written out, and so are their loan ids alone."""
+    returns, loans = read_staged(spark, data_dir, RETURNS, LOANS).values()
     reports = output(spark, target)
-    rows = reports.replace("orphan_returns", joins.orphans(*read_staged(spark, data_dir, RETURNS, LOANS).values(), "issued_id"))
+    rows = reports.replace("orphan_returns", joins.orphans(returns, loans, "issued_id"))
     reports.replace("orphan_return_keys", rows.select("issued_id"))
     return rows
 

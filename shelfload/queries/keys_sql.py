@@ -13,7 +13,8 @@ KEY_UNIQUENESS = union(
 KEY_COVERAGE = union(
     f"""
     SELECT '{child}' AS child_table, '{column}' AS child_column, found AS "matched", count(*) AS n_rows
-    FROM (SELECT EXISTS (FROM {parent} p WHERE p.{KEYS[parent]} IS NOT DISTINCT FROM c.{column}) AS found FROM {child} c)
+    FROM (SELECT EXISTS (FROM {parent} p WHERE p.{KEYS[parent]} IS NOT DISTINCT FROM c.{column}) AS found
+          FROM {child} c)
     GROUP BY found"""
     for child, column, parent in RELATIONS
 )

@@ -25,11 +25,13 @@ LOAD_EMPLOYEES = f"SELECT * REPLACE ({amount('salary')} AS salary) FROM employee
 LOAD_BOOKS = f"SELECT * REPLACE ({amount('rental_price')} AS rental_price) FROM books"
 LOAD_MEMBERS = f"SELECT * REPLACE ({day('reg_date')} AS reg_date) FROM members"
 LOAD_ISSUED_STATUS = f"SELECT * REPLACE ({day('issued_date')} AS issued_date) FROM issued_status"
-LOAD_RETURN_STATUS = f"SELECT return_id, issued_id, {day('return_date')} AS return_date FROM {candidate('return_status')}"
+LOAD_RETURN_STATUS = f"""
+    SELECT return_id, issued_id, {day("return_date")} AS return_date FROM {candidate("return_status")}"""
 
 LOAD_RETURNS_LOOSE_KEYS = f"""
     WITH loans AS (
-        SELECT lower(rtrim(issued_id, ' ')) AS loose, list(DISTINCT issued_id) AS spellings FROM issued_status GROUP BY 1)
+        SELECT lower(rtrim(issued_id, ' ')) AS loose, list(DISTINCT issued_id) AS spellings
+        FROM issued_status GROUP BY 1)
     SELECT return_id, r.issued_id AS staged_issued_id,
            CASE WHEN list_contains(spellings, r.issued_id) THEN r.issued_id ELSE list_min(spellings) END AS issued_id,
            {day("return_date")} AS return_date
@@ -117,10 +119,14 @@ def _in_layout(pattern: str, layout: str) -> str:
     return f"CASE WHEN regexp_full_match(text, '{pattern}') AND year({parsed}) > 0 THEN {parsed} END"
 
 
+_DATE_TEXTS = union(
+    f"SELECT '{table}' AS table_name, {text} AS raw_value FROM {table}" for table, text in DATES.items()
+)
+
 DATE_FORMAT_RECOVERY = f"""
     WITH texts AS (
         SELECT table_name, raw_value, trim(raw_value, ' ') AS text, count(*) AS n_rows
-        FROM ({union(f"SELECT '{table}' AS table_name, {text} AS raw_value FROM {table}" for table, text in DATES.items())})
+        FROM ({_DATE_TEXTS})
         WHERE raw_value IS NOT NULL GROUP BY ALL),
     tried AS (
         SELECT *, [{day("text")},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfload.lending.tables import BOOKS, LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators import changes
 from shelfload.operators.conform import conform, trusted_rows
-from shelfload.operators.frames import labelled, union_all
+from shelfload.operators.frames import union_all
 from shelfload.operators.joins import keys_missing_from
 from shelfload.plans import maintain
 from shelfload.plans.load import load_table
@@ -75,7 +75,9 @@ def book_price_history(spark: SparkSession, data_dir: str, target: str | None =
     return output(spark, target).replace("book_price_history", history)
 
 
-def loans_month_reload(spark: SparkSession, data_dir: str, target: str | None = None, month: str = "2024-12") -> DataFrame:
+def loans_month_reload(
+    spark: SparkSession, data_dir: str, target: str | None = None, month: str = "2024-12"
+) -> DataFrame:
     """Store the typed loans by month, load one month again without touching the others, and count each month."""
     loans = conform(read_table(spark, data_dir, LOANS.name), LOANS)
     loans = loans.withColumn("issue_month", maintain.storage_month(F.col("issued_date")))
@@ -94,8 +96,13 @@ def loans_month_reload(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
-def referential_sample(spark: SparkSession, data_dir: str, target: str | None = None, fraction: float = 0.1) -> DataFrame:
+def referential_sample(
+    spark: SparkSession, data_dir: str, target: str | None = None, fraction: float = 0.1
+) -> DataFrame:
     """Write a test copy with a share of the members and all that their loans need; list its keys."""
     kept = publish_sample(read_staged(spark, data_dir), LIBRARY, MEMBERS, fraction, output(spark, target))
-    keys = union_all(labelled(kept[table.name].select(*table.primary_key).toDF("key_value"), table_name=table.name) for table in LIBRARY)
+    keys = union_all(
+        kept[table.name].select(F.lit(table.name), *table.primary_key).toDF("table_name", "key_value")
+        for table in LIBRARY
+    )
     return keys.groupBy("table_name", "key_value").agg(F.count("*").alias("n_rows"))

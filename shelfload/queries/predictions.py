@@ -18,7 +18,9 @@ from shelfload.sources.parquet import read_table, read_tables
 log = logging.getLogger(__name__)
 
 
-def _publish_with_quality(predictions: DataFrame, measure: Callable[[DataFrame], DataFrame], target: str | None) -> DataFrame:
+def _publish_with_quality(
+    predictions: DataFrame, measure: Callable[[DataFrame], DataFrame], target: str | None
+) -> DataFrame:
     """Write the ``predictions`` and their held-out ``quality``, log the latter and return the former."""
     results = output(predictions.sparkSession, target)
     draft = results.draft("predictions", predictions)

@@ -24,10 +24,9 @@ STAGED_WIDTHS = f"""
     FROM ({TABLE_PROFILE})"""
 
 FREQUENT_VALUES = f"""
-    SELECT table_name, column_name,
-           CAST(row_number() OVER (PARTITION BY table_name, column_name ORDER BY n_rows DESC, cell_text) AS INT) AS rank_no,
-           cell_text, n_rows
+    SELECT table_name, column_name, CAST(row_number() OVER commonest AS INT) AS rank_no, cell_text, n_rows
     FROM (SELECT *, count(*) AS n_rows FROM ({CELLS}) WHERE cell_text IS NOT NULL GROUP BY ALL)
+    WINDOW commonest AS (PARTITION BY table_name, column_name ORDER BY n_rows DESC, cell_text)
     QUALIFY rank_no <= 10"""
 
 VALUE_PATTERNS = f"""
@@ -53,7 +52,7 @@ FK_DISCOVERY = f"""
     parents(parent_table, parent_column, cell_text) AS (
         {union(f"SELECT DISTINCT '{table}', '{key}', {key} FROM {table}" for table, key in KEYS.items())})
     SELECT table_name AS child_table, column_name AS child_column, parent_table, n_filled, count(*) AS n_matched,
-           list_contains({[list(relation) for relation in RELATIONS]}, [table_name, column_name, parent_table]) AS declared
+           list_contains({list(map(list, RELATIONS))}, [table_name, column_name, parent_table]) AS declared
     FROM cells JOIN parents USING (cell_text)
     WHERE table_name <> parent_table OR column_name <> parent_column
     GROUP BY table_name, column_name, parent_table, n_filled HAVING count(*) * 10 >= n_filled * 9"""

@@ -64,7 +64,8 @@ def near_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_member_clusters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Group the cards of one person through chains of matching details, and write each card's surviving id."""
-    return output(spark, target).replace("member_survivors", people.card_clusters(read_table(spark, data_dir, MEMBERS.name)))
+    clusters = people.card_clusters(read_table(spark, data_dir, MEMBERS.name))
+    return output(spark, target).replace("member_survivors", clusters)
 
 
 def manager_chains(spark: SparkSession, data_dir: str) -> DataFrame:

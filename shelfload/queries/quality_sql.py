@@ -63,7 +63,8 @@ LOAN_TIMELINE_VIOLATIONS = f"""
         LEFT JOIN {trusted("return_status")} r ON r.issued_id = l.issued_id GROUP BY ALL)
     SELECT issued_id, 'before_registration' AS violation, joined_on - issued_on AS extent
     FROM loans WHERE issued_on < joined_on
-    UNION ALL SELECT issued_id, 'returned_before_issue', issued_on - returned_on FROM loans WHERE returned_on < issued_on
+    UNION ALL SELECT issued_id, 'returned_before_issue', issued_on - returned_on
+    FROM loans WHERE returned_on < issued_on
     UNION ALL SELECT issued_id, 'several_returns', n_returns FROM loans WHERE n_returns > 1"""
 
 AVAILABILITY_MISMATCHES = f"""
@@ -132,4 +133,5 @@ MANAGER_CHAINS = f"""
         UNION ALL
         SELECT b.emp_id, outcome, last_emp_id, n_steps + 1
         FROM chains c JOIN bosses b ON b.boss = c.emp_id AND b.boss <> b.emp_id)
-    SELECT emp_id, coalesce(outcome, 'circle') AS outcome, last_emp_id, n_steps FROM staff LEFT JOIN chains USING (emp_id)"""
+    SELECT emp_id, coalesce(outcome, 'circle') AS outcome, last_emp_id, n_steps
+    FROM staff LEFT JOIN chains USING (emp_id)"""

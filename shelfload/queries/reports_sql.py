@@ -45,7 +45,8 @@ TOP_BOOKS_PER_CATEGORY = f"""
         SELECT {label("category")} AS shelf, isbn, book_title, count(*) AS n_loans,
                count(DISTINCT issued_member_id) AS n_members
         FROM loans JOIN catalogue ON isbn = issued_book_isbn GROUP BY ALL)
-    SELECT shelf AS category, CAST(row_number() OVER (PARTITION BY shelf ORDER BY n_loans DESC, isbn) AS INT) AS rank_no,
+    SELECT shelf AS category,
+           CAST(row_number() OVER (PARTITION BY shelf ORDER BY n_loans DESC, isbn) AS INT) AS rank_no,
            isbn, book_title, n_loans, n_members
     FROM borrowed QUALIFY rank_no <= 10"""
 

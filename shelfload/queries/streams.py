@@ -33,8 +33,8 @@ def stream_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving loans into the typed table, dropping rows that were delivered before."""
-    target = _new_target(spark)
-    replay([read_table(spark, data_dir, LOANS.name)], lambda loans: loads.load_new_rows(loans, LOANS, target))
+    loans, target = read_table(spark, data_dir, LOANS.name), _new_target(spark)
+    replay([loans], lambda arriving: loads.load_new_rows(arriving, LOANS, target))
     return target.namespace.read(LOANS.name)
 
 
@@ -51,8 +51,8 @@ def stream_match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_books_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current catalogue from a stream of late and resent updates."""
-    target = _new_target(spark)
-    replay([read_table(spark, data_dir, BOOK_UPDATES)], lambda updates: loads.keep_latest(updates, BOOKS, UPDATE_ORDER, target))
+    updates, target = read_table(spark, data_dir, BOOK_UPDATES), _new_target(spark)
+    replay([updates], lambda arriving: loads.keep_latest(arriving, BOOKS, UPDATE_ORDER, target))
     return target.namespace.read(BOOKS.name)
 
 
@@ -75,6 +75,6 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a return id arrives a second time, telling resends from conflicts."""
-    target = _new_target(spark)
-    replay([read_table(spark, data_dir, RETURNS.name)], lambda returns: monitors.alert_on_repeated_keys(returns, RETURNS, target))
+    returns, target = read_table(spark, data_dir, RETURNS.name), _new_target(spark)
+    replay([returns], lambda arriving: monitors.alert_on_repeated_keys(arriving, RETURNS, target))
     return target.namespace.read(monitors.ALERTS)

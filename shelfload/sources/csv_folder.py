@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cache, partial
+from itertools import filterfalse
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from shelfload.concurrency import map_concurrently
 from shelfload.functions import csv_dialect
 from shelfload.operators.frames import labelled, local_table
+from shelfload.operators.joins import join_by_key
 from shelfload.sources.delivery import Delivery
 from shelfload.sources.filesystem import Entry, FileSystem, literal_path
 from shelfload.sources.scratch import materialize
 
 WHOLE_PART_BYTES = 32 << 20
-LINES_PER_BLOCK = 1 << 15
+LINES_PER_BLOCK = 1 << 13
 HEADER_SEARCH_BYTES = (1 << 12, 1 << 24)
 
 # Sub-folder of a table's folder with records that plain text cannot delimit, as JSON lines.
@@ -49,6 +51,7 @@ class FolderFormat:
     escaped_names: bool = False
 
 
+ANY_FORMAT = FolderFormat()
 # The format of every folder that this package writes.
 OWN_FORMAT = FolderFormat(detect_crlf=False, escaped_names=True)
 
@@ -59,8 +62,8 @@ def _is_hidden(entry: Entry) -> bool:
 
 def _first_record(files: FileSystem, table: Entry) -> str | None:
     """The header with any carriage return, or None if the file is empty or its header is broken."""
-    parts = files.entries(table.path) if table.is_folder else [table]
-    part = next((part for part in parts if part.size and not part.is_folder and not _is_hidden(part)), None)
+    parts = filterfalse(_is_hidden, files.entries(table.path)) if table.is_folder else [table]
+    part = next((part for part in parts if part.size and not part.is_folder), None)
     if part is None:
         return None
     for limit in HEADER_SEARCH_BYTES:
@@ -84,17 +87,16 @@ def _whole_part_as_block() -> tuple[Column, ...]:
     )
 
 
-def _blocks_of_lines(lines: DataFrame) -> DataFrame:
-    """Join numbered lines into texts of a few megabytes that each start at a record's beginning.
+def _special_blocks(lines: DataFrame) -> DataFrame:
+    """The few blocks that open a part or may begin inside a record: (part, home, start, before).
 
     A quoted field can straddle two blocks only if the last quote before the border may open one and
-    the first quote after it may close one. Such a block hands its first lines, up to one that surely
-    starts a record, to the block before it.
+    the first quote after it may close one. ``start`` is the block's first line that surely starts a
+    record, if any does, and ``before`` the last earlier block with such a line.
     """
     text, line_no = F.col("text"), F.col("line_no")
     opens, closes = csv_dialect.may_leave_quote_open(text), csv_dialect.may_close_quote(text)
     quote_line_no = F.when(csv_dialect.has_unpaired_quote(text), line_no)
-    lines = lines.withColumn("home", F.struct("split", (line_no - line_no % LINES_PER_BLOCK).alias("block")))
     summary = lines.groupBy("part", "home").agg(
         F.min(line_no).alias("first_line"),
         F.min(F.when(~closes, quote_line_no).when(~opens, quote_line_no + 1)).alias("first_sure_start"),
@@ -104,18 +106,29 @@ def _blocks_of_lines(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("part").orderBy("home").rowsBetween(Window.unboundedPreceding, -1)
     onward = Window.partitionBy("part").orderBy(F.desc("home")).rowsBetween(Window.unboundedPreceding, 0)
     straddled = F.last("last_quote_opens", True).over(earlier) & F.last("first_quote_closes", True).over(onward)
-    borders = summary.withColumn(
-        "start", F.when(straddled, F.col("first_sure_start")).otherwise(F.col("first_line"))
-    ).select("part", "home", "start", F.max(F.when(F.col("start").isNotNull(), F.col("home"))).over(earlier).alias("before"))
+    return (
+        summary.withColumn("start", F.when(straddled, F.col("first_sure_start")).otherwise(F.col("first_line")))
+        .withColumn("before", F.max(F.when(F.col("start").isNotNull(), F.col("home"))).over(earlier))
+        .where(F.col("before").isNull() | ~F.col("start").eqNullSafe(F.col("first_line")))
+        .select("part", "home", "start", "before")
+    )
+
 
-    stays = line_no >= F.col("start")
+def _blocks_of_lines(lines: DataFrame) -> DataFrame:
+    """Join numbered lines into texts of about a megabyte that each start at a record's beginning.
+
+    A block that may begin inside a record hands its first lines to the block before it.
+    """
+    line_no, before = F.col("line_no"), F.col("before")
+    lines = lines.withColumn("home", F.struct("split", (line_no - line_no % LINES_PER_BLOCK).alias("block")))
+    stays = before.isNull() | (line_no >= F.col("start"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))
     return (
-        lines.join(borders, ["part", "home"])
-        .groupBy("part", F.when(stays, F.col("home")).otherwise(F.col("before")).alias("owner"))
+        join_by_key(lines, materialize(_special_blocks(lines)), ["part", "home"], "left")
+        .groupBy("part", F.when(stays, F.col("home")).otherwise(before).alias("owner"))
         .agg(
             F.concat(F.array_join(in_order["text"], "\n"), F.lit("\n")).alias("text"),
-            F.bool_or(F.col("before").isNull()).alias("starts_part"),
+            F.bool_or(before.isNull() & F.col("start").isNotNull()).alias("starts_part"),
         )
         .select("part", "owner.*", "text", "starts_part")
     )
@@ -170,7 +183,7 @@ def _record_columns() -> tuple[Column, Column, tuple[Column, ...]]:
     return F.posexplode(records).alias("index", "record_text"), keep, result
 
 
-def read_folder(spark: SparkSession, folder: str, folder_format: FolderFormat = FolderFormat()) -> Delivery:
+def read_folder(spark: SparkSession, folder: str, folder_format: FolderFormat = ANY_FORMAT) -> Delivery:
     """Every ``*.csv`` directly in the folder, with its name as file_path. Sub-folders are not searched."""
     files = FileSystem(spark, folder)
     tables = [entry for entry in files.entries(files.absolute(folder)) if entry.name.endswith(".csv")]

@@ -133,7 +133,8 @@ class Delivery:
         """One file's share of ``parsed``, which needs no join."""
         if self._stored is not None:
             return self._stored.where(F.col("file_key") == file.file_key)
-        return _parse(self.records.where(F.col("file_path") == file.file_path).withColumn("n_columns", F.lit(len(file.header))))
+        records = self.records.where(F.col("file_path") == file.file_path)
+        return _parse(records.withColumn("n_columns", F.lit(len(file.header))))
 
     def csv_files(self) -> list[CsvFile]:
         """The files one by one, sorted by path, for jobs that make a table of each. Collects the headers."""

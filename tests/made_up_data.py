@@ -70,6 +70,11 @@ def exported(tables: Rows) -> dict[str, list[str]]:
     }
 
 
+def dump(tables: Rows) -> dict[str, str]:
+    """``exported`` as the name and the whole text of each file."""
+    return {Path(path).name: "".join(f"{line}\n" for line in lines) for path, lines in exported(tables).items()}
+
+
 def sound_library() -> dict[str, list]:
     """A small library that breaks no rule, except that two returns have no loan."""
     return {
@@ -96,11 +101,12 @@ def sound_library() -> dict[str, list]:
 
 
 ODD_TEXTS = [None, None, "", "  ", "NULL", "n/a", " padded ", "two  spaces", 'say "hi"', "a,b", "back\\", "line\nbreak"]
-ODD_TEXTS += ["cr\r", "crlf\r\nx", "\t", "Größe", "e\N{COMBINING ACUTE ACCENT}", "\N{NO-BREAK SPACE}", "📘", "ﬁ", "#1", '"']
-ODD_TEXTS += ["x" * 50 + "   ", "x" * 51, "📘" * 100, "y" * 3078]
+ODD_TEXTS += ["cr\r", "crlf\r\nx", "\t", "Größe", "e\N{COMBINING ACUTE ACCENT}", "\N{NO-BREAK SPACE}"]
+ODD_TEXTS += ["📘", "ﬁ", "#1", '"', "x" * 50 + "   ", "x" * 51, "📘" * 100, "y" * 3078]
 ODD_DATES = [None, "", " ", "NULL", " 2024-1-5 ", "2023-02-29", "2024-02-29", "2024-01", "2024-01-02 x", "2024-01-02\t"]
 ODD_DATES += ["2024-01-02\n", "0000-01-01", "0001-1-1", "1582-10-10", "9999-12-31", "3/4/2024", "13/4/2024", "4/4/2024"]
-ODD_DATES += ["4.13.2024", "13.4.2024", "20240230", "20240229", "1/1/0000", "２０２４-01-01", "24-1-1", "+2024-01-01"]
+ODD_DATES += ["4.13.2024", "13.4.2024", "20240230", "20240229", "1/1/0000"]
+ODD_DATES += ["２０２４-01-01", "24-1-1", "+2024-01-01"]
 ODD_AMOUNTS = [None, "", " ", " 5 ", "5.", ".5", ".", "-1.005", "+1.004", "1e3", "$4", "4,20", "5\n", "NaN", "-0", "٣"]
 ODD_AMOUNTS += ["99999999.994", "99999999.995", "-99999999.99", "9" * 50, "0" * 50 + "1.5", "2." + "9" * 50, "4000"]
 
@@ -115,7 +121,8 @@ class _Damage:
         return self.random.choice(odd) if self.random.random() < share else plain
 
     def key(self, plain: str, share: float = 0.12) -> str | None:
-        return self.mostly(plain, [None, "", plain.lower(), f"{plain} ", f" {plain}", f"{plain}-too-long-by-far"], share)
+        odd = [None, "", plain.lower(), f"{plain} ", f" {plain}", f"{plain}-too-long-by-far"]
+        return self.mostly(plain, odd, share)
 
     def text(self, *choices: str) -> str | None:
         plain = self.random.choice(choices)
@@ -140,7 +147,8 @@ class _Damage:
     def table(self, rows: list[tuple]) -> list[tuple]:
         """The rows with copies, with keys repeated under other values, and with all-null rows."""
         copies = self.random.choices(rows, k=len(rows) // 10) + [rows[1]] * (len(rows) // 4)
-        conflicts = [(row[0], *self.random.choice(rows)[1:]) for row in self.random.choices(rows[2:], k=len(rows) // 12)]
+        contested = self.random.choices(rows[2:], k=len(rows) // 12)
+        conflicts = [(row[0], *self.random.choice(rows)[1:]) for row in contested]
         rows = rows + copies + conflicts + [(None,) * len(rows[0])] * 2
         return self.random.sample(rows, len(rows))
 
@@ -155,7 +163,9 @@ def _awkward_files(damage: _Damage, tables: Rows) -> dict[str, list[str | None]]
         return ["".join(damage.random.choices(pieces, k=damage.random.randrange(6))) for _ in range(n_records)]
 
     loans = [csv_record([row[5], "remark", *row[:5], "again"]) for row in tables["issued_status"]]
-    loan_header = 'Issued Emp. ID,Remark, issued-id ,ISSUED_MEMBER_ID,"Issued Book, Name",Issued Date,issued book isbn,Issued ID'
+    loan_header = (
+        'Issued Emp. ID,Remark, issued-id ,ISSUED_MEMBER_ID,"Issued Book, Name",Issued Date,issued book isbn,Issued ID'
+    )
     return exported(tables) | {
         "export/one column.csv": ["code", "007", '""', "NULL", "", "7", "code"],
         "export/zero.csv": [None, "lost,record"],
@@ -165,7 +175,10 @@ def _awkward_files(damage: _Damage, tables: Rows) -> dict[str, list[str | None]]
         "inbox/Members!.csv": ["a", "1"],
         "inbox/at budget.csv": ["a,b", '"open,1', 'closed",2', "1,2", *["1"] * 49],
         "inbox/over budget.csv": ["a,b", "1,2", *["1,2,"] * 51],
-        "inbox/_2nd [copy] {a,b}*: 100% Größe.csv": [" Unit Price ($),2nd,%%,,a,A,a_1,a,Größe,col", "1,2,3,4,5,6,7,8,9,0"],
+        "inbox/_2nd [copy] {a,b}*: 100% Größe.csv": [
+            " Unit Price ($),2nd,%%,,a,A,a_1,a,Größe,col",
+            "1,2,3,4,5,6,7,8,9,0",
+        ],
         "inbox/types.csv": [
             "whole,huge,real,flag,word,padded,none,day,junk",
             '+1,9223372036854775807,5.,TRUE,yes,1,NULL,2024-01-01,1',
@@ -192,6 +205,12 @@ def awkward_library(seed: int = 0) -> dict[str, list]:
     pick, key, text = damage.random.choice, damage.key, damage.text
     titles = ["Red Kite", "Salt and Iron", "2046", "Кот и мышь"]
 
+    def branch(number: int) -> tuple:
+        return key(f"B{number}"), key(f"S{pick(range(42))}"), text("Quay"), text("+01")
+
+    def employee(number: int) -> tuple:
+        return key(f"S{number}"), text("Ivo"), text("Head"), damage.amount(), key(f"B{damage.skewed(25)}")
+
     def book(number: int) -> tuple:
         details = text(*titles), text("Crime", "Poetry"), damage.amount(), text("yes", "no")
         return key(_isbn(number)), *details, text("Ann Ito", "Bo Lund"), text("Kiln Press", "Owl House")
@@ -201,32 +220,34 @@ def awkward_library(seed: int = 0) -> dict[str, list]:
         address = text(*["1 Hostel Row"] * 12, *[f"{house} Elm Row" for house in range(20)])
         return key(f"M{number}"), text(name), address, damage.day(date(2023, 1, 1), 700)
 
+    def perhaps_changed(row: tuple) -> tuple:
+        return pick([row, row, (row[0], *member(0)[1:])])
+
     def loan(number: int) -> tuple:
         isbn = _isbn(damage.skewed(60))
         isbn = damage.mostly(key(isbn, 0.05), [isbn.replace("-", ""), f"{isbn[:-1]}{pick('059')}", f"ISBN {isbn}"])
         day = damage.mostly(damage.day(date(2024, 10, 20), 60), ["2024-11-25", "2023-06-01", "2023-12-01"])
-        return key(f"L{number:09}"), key(f"M{damage.skewed(150)}", 0.05), text(*titles), day, isbn, f"S{damage.skewed(40)}"
+        loan_id, member_id = key(f"L{number:09}"), key(f"M{damage.skewed(150)}", 0.05)
+        return loan_id, member_id, text(*titles), day, isbn, f"S{damage.skewed(40)}"
 
     def returned(number: int) -> tuple:
         loan_id = key(f"L{loan_numbers[damage.skewed(490)] + pick([0, 0, 0, 1, -1]):09}")
         return key(f"R{number}"), loan_id, None, damage.day(date(2024, 10, 25), 80), damage.mostly(None, [""], 0.01)
 
     def update(number: int) -> tuple:
-        at = datetime(2024, 10, 25) + timedelta(days=pick(range(30)), hours=pick([0, 0, 9, 17]), microseconds=pick([0, 1]))
-        return number, at, *book(damage.skewed(70))
+        later = timedelta(days=pick(range(30)), hours=pick([0, 0, 9, 17]), microseconds=pick([0, 1]))
+        return number, datetime(2024, 10, 25) + later, *book(damage.skewed(70))
 
     loan_numbers = [*damage.random.sample(range(16_000, 16_700), 497), 5, 70_000, 999_999_999]
     members = [member(number) for number in range(150)]
     updates = [update(number) for number in range(400)]
     sometimes_null = [None, *range(12)]
     tables = {
-        "branch": damage.table([(key(f"B{n}"), key(f"S{pick(range(42))}"), text("Quay"), text("+01")) for n in range(25)]),
-        "employees": damage.table(
-            [(key(f"S{n}"), text("Ivo"), text("Head"), damage.amount(), key(f"B{damage.skewed(25)}")) for n in range(40)]
-        ),
+        "branch": damage.table([branch(number) for number in range(25)]),
+        "employees": damage.table([employee(number) for number in range(40)]),
         "books": damage.table([book(number) for number in range(60)]),
         "members": damage.table(members),
-        "members_next": damage.table([pick([row, row, (row[0], *member(0)[1:])]) for row in members[15:]] + [member(200)]),
+        "members_next": damage.table([perhaps_changed(row) for row in members[15:]] + [member(200)]),
         "issued_status": damage.table([loan(number) for number in loan_numbers]),
         "return_status": damage.table([returned(number) for number in range(400)]),
         "book_updates": updates + damage.random.choices(updates, k=40),

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfload.operators.frames import local_table
+from shelfload.queries.shared_sql import STAGED_COLUMNS
 
 
 def texts(spark: SparkSession, names: str | Sequence[str], *rows: Sequence[str | None]) -> DataFrame:
@@ -20,6 +23,35 @@ def texts(spark: SparkSession, names: str | Sequence[str], *rows: Sequence[str |
     return local_table(spark, rows, ", ".join(f"`{name}` string" for name in columns))
 
 
+def staged_tables(spark: SparkSession, tables: Mapping[str, Sequence[tuple]]) -> dict[str, DataFrame]:
+    """The six staged tables; those not given are empty."""
+    return {name: texts(spark, columns, *tables.get(name, [])) for name, columns in STAGED_COLUMNS.items()}
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, ddl: str = "string") -> dict:
+    """What a column function makes of each value."""
+    rows = local_table(spark, [(value,) for value in values], f"value {ddl}")
+    return dict(rows.select("value", function(F.col("value"))).collect())
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """A table with the same columns that fails any task that reads it, as a lost input would."""
+    return rows.repartition(2).where(F.when(F.spark_partition_id() < 0, True).otherwise(F.raise_error("lost input")))
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def bag(rows: DataFrame) -> Counter:
     """The rows as tuples, in no order but with their repeats."""
     return Counter(tuple(row) for row in rows.collect())
@@ -43,7 +75,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
     def comparable(table: pa.Table) -> Counter:
         rows = zip(*[column.to_pylist() for column in table.columns])
-        return Counter(tuple(f"{value + 0:.12g}" if isinstance(value, float) else value for value in row) for row in rows)
+        return Counter(tuple(f"{cell + 0:.12g}" if isinstance(cell, float) else cell for cell in row) for row in rows)
 
     found, wanted = actual.toArrow(), sql_session(data_dir).sql(sql).to_arrow_table()
     assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
