@@ -95,6 +95,9 @@ class Table:
     def columns_of_type(self, kind: type[DataType]) -> list[str]:
         return [field.name for field in self.fields if isinstance(field.data_type, kind)]
 
+    def keys_that(self, on_orphan: Literal["fail", "drop"]) -> list[ForeignKey]:
+        return [key for key in self.foreign_keys if key.on_orphan == on_orphan]
+
     def key_to(self, parent: Table) -> ForeignKey:
         """The one foreign key that leads to ``parent``."""
         [key] = [key for key in self.foreign_keys if key.parent == parent]

@@ -54,7 +54,8 @@ def _newton_step(penalty: float) -> Column:
 def predict_late_returns(staged: Tables, score_from: date, report_day: date) -> DataFrame:
     """(issued_id, is_late, late_risk) for each loan issued from ``score_from`` on."""
     loans = materialize(_labelled_loans(staged, report_day))
-    past = loans.where(F.col("issued_date") <= F.lit(_last_settled_day(score_from)))
+    training_day = score_from - timedelta(days=1)
+    past = loans.where(F.col("issued_date") <= F.lit(_last_settled_day(training_day)))
     model = GroupEffects.fit(past, [([name], _newton_step(penalty)) for name, penalty in PENALTIES.items()])
     scored = model.score(loans.where(F.col("issued_date") >= F.lit(score_from)))
     return scored.select("issued_id", "is_late", F.round(logistic(F.col("score")), 6).alias("late_risk"))

@@ -1,11 +1,8 @@
-"""Checks of primary keys, foreign keys and length limits for any set of declared tables.
-
-Children are counted per key before they meet their parent, so a hot key reaches a join as one row.
-"""
+"""Checks of primary keys, foreign keys and length limits for any set of declared tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,34 +10,21 @@ from pyspark.sql import functions as F
 from shelfload.declarations import ForeignKey, Table, relations
 from shelfload.functions.text import loose_key, stored_length
 from shelfload.operators.frames import Tables, all_filled, any_of, column, labelled, union_all
-from shelfload.operators.joins import flag_matched, join_by_key, key_coverage, keys_missing_from, lookup, with_true_size
-
-
-def _key_text(key: Sequence[str]) -> Column:
-    """A key as one text, its parts joined by commas; null if any part is."""
-    return F.when(all_filled(key), F.concat_ws(",", *[column(name).cast("string") for name in key]))
-
-
-def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*map(column, key)).agg(F.count("*").alias("n_rows"))
-
+from shelfload.operators.joins import flag_matched, keep_matched, keys_missing_from, lookup, with_true_size
+from shelfload.operators.key_counts import count_foreign_keys, count_primary_keys
+from shelfload.sources.scratch import materialize
 
-def _total_rows(condition: Column | None = None) -> Column:
-    return F.zeroifnull(F.sum("n_rows" if condition is None else F.when(condition, F.col("n_rows"))))
 
+def _n_violations(broken: Column) -> Column:
+    return F.sum(F.when(broken, F.col("n_rows"))).alias("n_violations")
 
-def _breaks_primary_key(key: Sequence[str]) -> Column:
-    return ~all_filled(key) | (F.col("n_rows") > 1)
 
+def _breaks_primary_key() -> Column:
+    return ~F.col("complete") | (F.col("n_rows") > 1)
 
-def _parent_keys(data: Tables, key: ForeignKey) -> DataFrame:
-    """The parent's distinct non-null keys under the child's column names."""
-    keys = data[key.parent.name].select(*[column(parent).alias(child) for child, parent in key.on.items()])
-    return keys.where(all_filled(key.columns)).distinct()
 
-
-def _per_relation(rows: DataFrame, table: Table, key: ForeignKey) -> DataFrame:
-    return labelled(rows, child_table=table.name, child_column=",".join(key.columns))
+def _breaks_foreign_key() -> Column:
+    return F.col("complete") & (F.col("n_parent_rows") == 0)
 
 
 def is_too_long(table: Table) -> Column:
@@ -65,95 +49,72 @@ def flag_orphans(
     return rows
 
 
-def primary_key_totals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: ``n_unique`` non-null keys, ``n_rows``, and ``n_violations`` rows with a null or repeated key."""
-    return _rows_per_key(rows, key).agg(
-        F.count_if(all_filled(key)).alias("n_unique"),
-        _total_rows().alias("n_rows"),
-        _total_rows(_breaks_primary_key(key)).alias("n_violations"),
+def primary_key_totals(data: Tables, tables: Sequence[Table]) -> DataFrame:
+    """Per table: ``n_unique`` non-null keys, ``n_rows``, and ``n_violations`` rows with a null or repeated key."""
+    return count_primary_keys(data, tables).totals(
+        F.count_if("complete").alias("n_unique"), F.sum("n_rows").alias("n_rows"), _n_violations(_breaks_primary_key())
     )
 
 
-def key_uniqueness(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def key_uniqueness(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Per table, its distinct non-null primary keys against its rows."""
-    totals = union_all(
-        labelled(
-            primary_key_totals(data[table.name], table.primary_key),
-            table_name=table.name,
-            key_column=",".join(table.primary_key),
-        )
-        for table in tables
-    )
-    return totals.drop("n_violations").withColumn("is_unique", F.col("n_unique") == F.col("n_rows"))
+    is_unique = (F.col("n_unique") == F.col("n_rows")).alias("is_unique")
+    return primary_key_totals(data, tables).select("table_name", "key_column", "n_unique", "n_rows", is_unique)
 
 
-def primary_key_violations(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def primary_key_violations(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Each repeated primary key, and each table's null keys as one row."""
-
-    def violations(table: Table) -> DataFrame:
-        key = table.primary_key
-        keys = data[table.name].select(*[F.when(all_filled(key), column(name)).alias(name) for name in key])
-        reason = F.when(all_filled(key), "duplicate").otherwise("null")
-        broken = _rows_per_key(keys, key).where(_breaks_primary_key(key))
-        return broken.select(_key_text(key).alias("key_value"), reason.alias("reason"), "n_rows")
-
-    return union_all(labelled(violations(table), table_name=table.name) for table in tables)
+    keys = count_primary_keys(data, tables)
+    reason = F.when(F.col("key_value").isNull(), "null").otherwise("duplicate")
+    return (
+        keys.rows.where(_breaks_primary_key())
+        .groupBy("check_no", F.when(F.col("complete"), F.struct(*keys.parts)), keys.key_text.alias("key_value"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .select(*keys.label("table_name"), "key_value", reason.alias("reason"), "n_rows")
+    )
 
 
-def foreign_key_violations(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def foreign_key_violations(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Each non-null foreign key value that has no parent, with its number of rows."""
-
-    def violations(table: Table, key: ForeignKey) -> DataFrame:
-        named = _rows_per_key(data[table.name].where(all_filled(key.columns)), key.columns)
-        unknown = join_by_key(named, _parent_keys(data, key), key.columns, "left_anti")
-        parent_table = F.lit(key.parent.name).alias("parent_table")
-        return unknown.select(_key_text(key.columns).alias("key_value"), parent_table, "n_rows")
-
-    return union_all(_per_relation(violations(table, key), table, key) for table, key in relations(tables))
+    keys = count_foreign_keys(data, tables)
+    *child, parent = keys.label("child_table", "child_column", "parent_table")
+    return keys.rows.where(_breaks_foreign_key()).select(*child, keys.key_text.alias("key_value"), parent, "n_rows")
 
 
-def foreign_key_coverage(data: Tables, tables: Iterable[Table]) -> DataFrame:
-    """``joins.key_coverage`` for every foreign key."""
-    return union_all(
-        _per_relation(key_coverage(data[table.name], data[key.parent.name], key.on), table, key)
-        for table, key in relations(tables)
+def foreign_key_coverage(data: Tables, tables: Sequence[Table]) -> DataFrame:
+    """Per foreign key, the child rows that are and are not ``matched``. A null is if the parent has one too."""
+    keys = count_foreign_keys(data, tables)
+    return (
+        keys.rows.where(F.col("n_rows") > 0)
+        .groupBy("check_no", (F.col("n_parent_rows") > 0).alias("matched"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .select(*keys.label("child_table", "child_column"), "matched", "n_rows")
     )
 
 
-def foreign_key_fanout(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def foreign_key_fanout(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Per foreign key, how many parents have each number of children, and the first such parent."""
-
-    def fanout(table: Table, key: ForeignKey) -> DataFrame:
-        joined = join_by_key(_parent_keys(data, key), _rows_per_key(data[table.name], key.columns), key.columns, "left")
-        return joined.select(F.zeroifnull("n_rows").alias("n_children"), _key_text(key.columns).alias("parent"))
-
+    keys = count_foreign_keys(data, tables)
     return (
-        union_all(_per_relation(fanout(table, key), table, key) for table, key in relations(tables))
-        .groupBy("child_table", "child_column", "n_children")
-        .agg(F.count("*").alias("n_parents"), F.min("parent").alias("first_parent"))
+        keys.rows.where(F.col("complete") & (F.col("n_parent_rows") > 0))
+        .groupBy("check_no", F.col("n_rows").alias("n_children"))
+        .agg(F.count("*").alias("n_parents"), F.min(keys.key_text).alias("first_parent"))
+        .select(*keys.label("child_table", "child_column"), "n_children", "n_parents", "first_parent")
     )
 
 
-def key_summary(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def key_summary(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """One row per primary and foreign key, with its table's rows and the rows that break it."""
+    counts = ["n_rows", "n_violations"]
+    summary = primary_key_totals(data, tables).select("table_name", F.lit("primary"), "key_column", *counts)
+    if relations(tables):
+        keys = count_foreign_keys(data, tables)
+        foreign = keys.totals(F.sum("n_rows").alias("n_rows"), _n_violations(_breaks_foreign_key()))
+        summary = summary.union(foreign.select("child_table", F.lit("foreign"), "child_column", *counts))
+    return summary.toDF("table_name", "kind", "key_columns", *counts)
 
-    def foreign_key_totals(table: Table, key: ForeignKey) -> DataFrame:
-        known = _parent_keys(data, key).withColumn("_found", F.lit(True))
-        joined = join_by_key(_rows_per_key(data[table.name], key.columns), known, key.columns, "left")
-        broken = all_filled(key.columns) & F.col("_found").isNull()
-        return joined.agg(_total_rows().alias("n_rows"), _total_rows(broken).alias("n_violations"))
 
-    def summaries(table: Table) -> Iterable[DataFrame]:
-        totals = primary_key_totals(data[table.name], table.primary_key).drop("n_unique")
-        yield labelled(totals, table_name=table.name, kind="primary", key_columns=",".join(table.primary_key))
-        for key in table.foreign_keys:
-            totals = foreign_key_totals(table, key)
-            yield labelled(totals, table_name=table.name, kind="foreign", key_columns=",".join(key.columns))
-
-    return union_all(summary for table in tables for summary in summaries(table))
-
-
-def length_violations(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def length_violations(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Per column with a length limit, the values over it and the longest one. One scan per table."""
 
     def lengths(table: Table) -> DataFrame:
@@ -171,12 +132,12 @@ def length_violations(data: Tables, tables: Iterable[Table]) -> DataFrame:
     return union_all(labelled(lengths(table), table_name=table.name) for table in tables if table.limited_fields)
 
 
-def key_conflicts(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def key_conflicts(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """The columns in which the rows of a repeated primary key disagree. Null counts as a value."""
 
     def cells_of_repeated_keys(table: Table) -> DataFrame:
         rows, key = data[table.name], table.primary_key
-        repeated = _rows_per_key(rows, key).where(F.col("n_rows") > 1)
+        repeated = rows.groupBy(*map(column, key)).agg((F.count("*") > 1).alias("_repeats")).where("_repeats")
         cells = [
             F.struct(F.lit(name).alias("column_name"), column(name).cast("string").alias("value"))
             for name in rows.columns
@@ -197,25 +158,19 @@ def key_conflicts(data: Tables, tables: Iterable[Table]) -> DataFrame:
     )
 
 
-def loose_key_collisions(data: Tables, tables: Iterable[Table]) -> DataFrame:
+def loose_key_collisions(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Primary keys that differ as text but are one key to a database that ignores case and trailing spaces."""
-
-    def spellings(table: Table) -> DataFrame:
-        key = table.primary_key
-        loose = F.array(*[loose_key(column(name).cast("string")) for name in key])
-        counted = _rows_per_key(data[table.name].where(all_filled(key)), key)
-        return counted.select(loose.alias("loose"), _key_text(key).alias("spelling"), "n_rows")
-
+    keys = count_primary_keys(data, tables)
+    loose_parts = {part: loose_key(F.col(part).cast("string")) for part in keys.parts}
+    measures = {"n_spellings": F.count("*"), "n_rows": F.sum("n_rows"), "first_spelling": F.min("spelling")}
     return (
-        union_all(labelled(spellings(table), table_name=table.name) for table in tables)
-        .groupBy("table_name", "loose")
-        .agg(
-            F.count("*").alias("n_spellings"),
-            F.sum("n_rows").alias("n_rows"),
-            F.min("spelling").alias("first_spelling"),
-        )
+        keys.rows.where("complete")
+        .withColumn("spelling", keys.key_text)
+        .withColumns(loose_parts)
+        .groupBy(*keys.parts, "check_no", "complete")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
         .where(F.col("n_spellings") > 1)
-        .select("table_name", F.array_join("loose", ",").alias("loose_key"), "n_spellings", "n_rows", "first_spelling")
+        .select(*keys.label("table_name"), keys.key_text.alias("loose_key"), *measures)
     )
 
 

@@ -154,16 +154,3 @@ def orphans(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:
 def orphan_keys(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:
     """The key columns of ``orphans``, repeats kept."""
     return orphans(child.select(*map(column, _key_pairs(on))), parent, on)
-
-
-def key_coverage(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:
-    """How many child rows are and are not ``orphans``: (matched, n_rows).
-
-    The child is counted per key first, so both sides of the join have one row per key.
-    """
-    pairs = _key_pairs(on)
-    counted = child.groupBy(F.struct(*[column(name).alias(pairs[name]) for name in pairs]).alias("key")).count()
-    known = parent.select(F.struct(*map(column, pairs.values())).alias("key")).distinct()
-    known = known.withColumn("found", F.lit(True))
-    matched = F.col("found").isNotNull().alias("matched")
-    return join_by_key(counted, known, "key", "left").groupBy(matched).agg(F.sum("count").alias("n_rows"))

@@ -22,9 +22,8 @@ log = logging.getLogger(__name__)
 
 def drop_orphans(rows: DataFrame, table: Table, read_parent: Callable[[str], DataFrame]) -> DataFrame:
     """The rows that have a parent under each of the table's foreign keys that drop their orphans."""
-    for key in table.foreign_keys:
-        if key.on_orphan == "drop":
-            rows = keep_matched(rows, read_parent(key.parent.name), key.on)
+    for key in table.keys_that("drop"):
+        rows = keep_matched(rows, read_parent(key.parent.name), key.on)
     return rows
 
 

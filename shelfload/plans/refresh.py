@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, fields
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
-from shelfload.declarations import Table, generations
+from shelfload.declarations import Table, generations, relations
 from shelfload.operators.conform import conform, n_lost_values
 from shelfload.operators.constraints import flag_orphans, is_too_long, primary_key_totals
-from shelfload.operators.frames import Tables, local_table
+from shelfload.operators.frames import Tables, local_table, union_all
 from shelfload.operators.reconcile import require_equal_counts
 from shelfload.plans.load import drop_orphans
 from shelfload.sources.namespace import Namespace, Version
@@ -29,9 +29,9 @@ class Audit:
     n_dropped: int
     n_candidate: int
     n_cast_lost: int
-    n_bad_key: int
-    n_too_long: int
-    n_orphan: int
+    n_bad_key: int = 0
+    n_too_long: int = 0
+    n_orphan: int = 0
 
     @property
     def is_sound(self) -> bool:
@@ -53,50 +53,60 @@ def create_missing_tables(tables: Sequence[Table], final: Namespace) -> None:
         final.publish(*missing)
 
 
+def _write(staged: DataFrame, table: Table, read: Callable[[str], DataFrame], final: Namespace) -> Candidate:
+    """Write a typed table, counting on the way all that can be told from a single row."""
+    observed = Observation()
+    typed = conform(staged, table, also=[n_lost_values(table).alias("_n_lost")])
+    rows = drop_orphans(typed, table, read).observe(
+        observed,
+        F.count("*").alias("n_candidate"),
+        F.zeroifnull(F.sum("_n_lost")).alias("n_cast_lost"),
+        F.count_if(is_too_long(table)).alias("n_too_long"),
+    )
+    version, counts = final.draft(table.name, rows.drop("_n_lost")), observed.get
+    n_staged = staged.count() if table.keys_that("drop") else counts["n_candidate"]
+    return Candidate(version, Audit(n_staged=n_staged, n_dropped=n_staged - counts["n_candidate"], **counts))
+
+
+def _orphan_totals(data: Tables, tables: Sequence[Table]) -> DataFrame:
+    """(table_name, count) for the tables that have rows with a broken foreign key."""
+
+    def orphans(table: Table) -> DataFrame:
+        flagged = flag_orphans(data[table.name], table.keys_that("fail"), data, "_orphan")
+        return flagged.where("_orphan").select(F.lit(table.name).alias("table_name"))
+
+    return union_all(map(orphans, tables)).groupBy("table_name").count()
+
+
 def build_candidates(staged: Tables, tables: Sequence[Table], final: Namespace) -> list[Candidate]:
     """Write each table, parents first, and audit it. A parent outside ``tables`` is taken as published.
 
     Casts and lengths are counted while the rows are written. Keys are then checked on the written
     Parquet, of which only the key columns have to be read.
     """
-    drafts: dict[str, Version] = {}
-    observed = {table.name: Observation() for table in tables}
+    written: dict[str, Candidate] = {}
 
     def read(name: str) -> DataFrame:
-        return final.scan(drafts[name]) if name in drafts else final.read(name)
-
-    def write(table: Table) -> Version:
-        typed = conform(staged[table.name], table, also=[n_lost_values(table).alias("_n_lost")])
-        rows = drop_orphans(typed, table, read).observe(
-            observed[table.name],
-            F.count("*").alias("n_written"),
-            F.zeroifnull(F.sum("_n_lost")).alias("n_cast_lost"),
-            F.count_if(is_too_long(table)).alias("n_too_long"),
-        )
-        return final.draft(table.name, rows.drop("_n_lost"))
-
-    def audit(table: Table) -> Candidate:
-        rows, seen = read(table.name), observed[table.name].get
-        keys = primary_key_totals(rows, table.primary_key).first()
-        require_equal_counts({table.name: seen["n_written"]}, {table.name: keys.n_rows}, "writing the typed table")
-        enforced = [key for key in table.foreign_keys if key.on_orphan == "fail"]
-        parents = {key.parent.name: read(key.parent.name) for key in enforced}
-        n_orphan = flag_orphans(rows, enforced, parents, "_orphan").where("_orphan").count() if enforced else 0
-        n_staged = staged[table.name].count()
-        counts = Audit(
-            n_staged=n_staged,
-            n_dropped=n_staged - keys.n_rows,
-            n_candidate=keys.n_rows,
-            n_cast_lost=seen["n_cast_lost"],
-            n_bad_key=keys.n_violations,
-            n_too_long=seen["n_too_long"],
-            n_orphan=n_orphan,
-        )
-        return Candidate(drafts[table.name], counts)
+        return final.scan(written[name].version) if name in written else final.read(name)
+
+    def write(table: Table) -> tuple[str, Candidate]:
+        return table.name, _write(staged[table.name], table, read, final)
 
     for generation in generations(tables):
-        drafts.update((version.name, version) for version in map_concurrently(final.spark, write, generation))
-    return map_concurrently(final.spark, audit, tables)
+        written.update(map_concurrently(final.spark, write, generation))
+
+    data = {name: read(name) for name in {*written, *[key.parent.name for _, key in relations(tables)]}}
+    checks = [primary_key_totals(data, tables), _orphan_totals(data, tables)]
+    key_totals, orphan_totals = map_concurrently(final.spark, DataFrame.collect, checks)
+    n_written = {name: candidate.audit.n_candidate for name, candidate in written.items()}
+    require_equal_counts(n_written, {row.table_name: row.n_rows for row in key_totals}, "writing the typed tables")
+    n_bad_key, n_orphan = {row.table_name: row.n_violations for row in key_totals}, dict(orphan_totals)
+
+    def audited(name: str) -> Candidate:
+        audit = replace(written[name].audit, n_bad_key=n_bad_key[name], n_orphan=n_orphan.get(name, 0))
+        return Candidate(written[name].version, audit)
+
+    return [audited(table.name) for table in tables]
 
 
 def publish_if_sound(candidates: Sequence[Candidate], final: Namespace) -> bool:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -10,27 +12,35 @@ import pytest
 from shelfload.queries.listing import ready_made_jobs
 from tests.support import assert_matches_sql
 
+JOBS = ready_made_jobs()
+SQL = {
+    name: sql
+    for name, job in JOBS.items()
+    if find_spec(module := f"{job.__module__}_sql") and (sql := getattr(import_module(module), name.upper(), None))
+}
 
-def _sql_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the selected comparisons side by side, since each alone keeps about one core busy.
 
-each_exact_job = pytest.mark.parametrize(
-    "job, sql", [pytest.param(job, sql, id=name) for name, job in ready_made_jobs().items() if (sql := _sql_of(job))]
-)
+    The awkward rows are not broadcast, so they take the paths that huge tables take.
+    """
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {"sample": (spark, sample_dir), "awkward": (shuffling, awkward_dir), "empty": (spark, empty_dir)}
 
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = setups[tables]
+        assert_matches_sql(JOBS[name](session, data_dir), SQL[name], data_dir)
 
-@each_exact_job
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_exact_job
-def test_on_awkward_rows_with_shuffled_joins(spark, awkward_dir, no_broadcasts, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
-
-
-@each_exact_job
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

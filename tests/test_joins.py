@@ -38,8 +38,16 @@ def test_a_null_key_is_an_orphan_unless_the_parent_has_one(spark, either_join, c
     without_null, with_null = texts(spark, "key", ("a",), ("",)), texts(spark, "key", ("a",), (None,), (None,))
     assert_rows(joins.orphans(child, with_null, "key"), ("2", "A"), ("5", ""))
     assert_rows(joins.orphan_keys(child, without_null, "key"), ("A",), (None,), (None,))
-    assert_rows(joins.key_coverage(child, with_null, "key"), (True, 4), (False, 2))
-    assert_rows(joins.key_coverage(child, without_null, "key"), (True, 3), (False, 3))
+
+
+@pytest.mark.parametrize("parent_keys, n_matched", [(["a", "a"], 2), (["a", None, None], 4)])
+def test_a_null_key_may_be_unmatched_but_never_breaks_a_foreign_key(spark, child, parent_keys, n_matched):
+    parent = Table("parent", (Field.text("key"),), ("key",))
+    tables = [Table("child", (Field.text("id"), Field.text("key")), ("id",), (ForeignKey(("key",), parent),))]
+    data = {"child": child, "parent": texts(spark, "key", *zip(parent_keys))}
+    coverage = constraints.foreign_key_coverage(data, tables).select("matched", "n_rows")
+    assert_rows(coverage, (True, n_matched), (False, 6 - n_matched))
+    assert_rows(constraints.foreign_key_violations(data, tables).select("key_value"), ("A",), ("",))
 
 
 def test_keys_of_two_columns_are_compared_part_by_part(spark, either_join):
