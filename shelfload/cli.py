@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfload.operators import conform, constraints, discovery, profile
 from shelfload.plans.clean import CLEANED, CleaningRules, clean
 from shelfload.plans.end_to_end import load_folder
 from shelfload.plans.quarantine import refresh_with_quarantine
@@ -25,6 +26,22 @@ from shelfload.sources.warehouse import Warehouse
 # What a command reports, and whether it succeeded.
 Outcome = tuple[DataFrame, bool]
 
+PROFILES = {
+    "columns": profile.column_profile,
+    "widths": profile.text_widths,
+    "values": profile.frequent_values,
+    "patterns": profile.value_patterns,
+    "keys": discovery.candidate_keys,
+    "dependencies": discovery.dependencies,
+}
+CHECKS = {
+    "primary-keys": constraints.primary_key_violations,
+    "foreign-keys": constraints.foreign_key_violations,
+    "conflicts": constraints.key_conflicts,
+    "lengths": constraints.length_violations,
+    "casts": conform.cast_losses,
+}
+
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Profile a folder of CSV files, check their keys, fix their types and write them again."""
@@ -45,10 +62,22 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     return staging.report, not staging.failed
 
 
+def _profile(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Describe all tables in raw, declared or not."""
+    raw = Warehouse(spark, options.warehouse).raw
+    return PROFILES[options.aspect](raw.read_all()), True
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Show where the tables in raw break their declarations."""
+    staged = Warehouse(spark, options.warehouse).raw.read_all(table.name for table in options.tables)
+    return CHECKS[options.rule](staged, options.tables), True
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Rebuild the typed tables in final from raw, and publish them if all keys and limits hold."""
     warehouse = Warehouse(spark, options.warehouse, options.catalog)
-    staged = {table.name: warehouse.raw.read(table.name) for table in options.tables}
+    staged = warehouse.raw.read_all(table.name for table in options.tables)
     if options.quarantine:
         return refresh_with_quarantine(staged, options.tables, warehouse.final).orderBy("table_name", "outcome"), True
     report = refresh(staged, options.tables, warehouse.final)
@@ -106,6 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stage", _stage, folder, warehouse, catalog)
     option("--error-budget", type=int, default=ERROR_BUDGET, help="malformed records allowed per file")
 
+    option = command("profile", _profile, warehouse)
+    option("aspect", choices=PROFILES, nargs="?", default="columns")
+
+    option = command("check", _check, warehouse, tables)
+    option("rule", choices=CHECKS)
+
     option = command("refresh", _refresh, warehouse, tables, catalog)
     option("--quarantine", action="store_true", help="set bad rows aside instead of refusing everything")
 

@@ -9,6 +9,7 @@ from shelfload.functions.isbn import ISBN_LENGTH, has_valid_check_digit, isbn_di
 from shelfload.functions.text import folded
 from shelfload.lending.tables import BOOKS
 from shelfload.operators.conform import trusted_rows
+from shelfload.operators.frames import spread
 from shelfload.operators.joins import drop_matched, join_by_key, lookup, with_true_size
 from shelfload.operators.ordering import with_sum_before
 
@@ -49,7 +50,8 @@ def isbn_repairs(loans: DataFrame, books: DataFrame) -> DataFrame:
     lent = loans.groupBy(F.col("issued_book_isbn").alias("isbn")).agg(F.count("*").alias("n_loans")).dropna()
     unknown = with_true_size(join_by_key(lent, catalogue, "isbn", "left_anti"))
     index = (
-        catalogue.select("isbn", _search_keys("isbn"))
+        spread(catalogue)
+        .select("isbn", _search_keys("isbn"))
         .groupBy("search_key")
         .agg(F.count("*").alias("n_found"), F.min("isbn").alias("found"))
     )

@@ -90,7 +90,7 @@ def revenue_by_branch_and_month(staged: Tables) -> DataFrame:
     """Loans, distinct borrowers and rental income per branch and month, per branch, and overall."""
     books = trusted_rows(staged[BOOKS.name], BOOKS).select("isbn", "rental_price")
     staff = trusted_rows(staged[EMPLOYEES.name], EMPLOYEES).select("emp_id", "branch_id")
-    loans = trusted_rows(staged[LOANS.name], LOANS).drop("issued_book_name")
+    loans = trusted_rows(staged[LOANS.name], LOANS).drop("issued_id", "issued_book_name")
     loans = lookup(loans, books, {"issued_book_isbn": "isbn"}, like=staged[LOANS.name])
     loans = lookup(loans, staff, {"issued_emp_id": "emp_id"}, like=staged[LOANS.name])
 

@@ -7,15 +7,19 @@ one, and a loan's score is the sum of its surprises.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfload.concurrency import map_concurrently
 from shelfload.functions.casts import try_date
 from shelfload.functions.text import digit_form, folded
 from shelfload.lending.tables import BOOKS, LOANS, MEMBERS
 from shelfload.models.arithmetic import stable_sum
 from shelfload.operators.constraints import is_too_long
-from shelfload.operators.frames import Tables, all_filled, spread
+from shelfload.operators.frames import Tables, all_filled, spread, union_all
 from shelfload.operators.joins import join_by_key, lookup, with_true_size
 from shelfload.operators.ordering import with_sum_before
 from shelfload.sources.scratch import materialize
@@ -24,6 +28,7 @@ from shelfload.sources.scratch import materialize
 ORDINARY_RATIO = 0.2
 
 TRAIT = ("trait_no", "peers", "value")
+AMONG_NEIGHBOURS = "date_among_neighbouring_ids"
 
 
 def _sound_loans(staged: Tables) -> DataFrame:
@@ -61,19 +66,21 @@ def _traits() -> dict[str, tuple[Column, Column]]:
         "id_format": (everyone, digit_form(F.col("issued_id"))),
         "date_format": (everyone, F.concat(digit_form(F.col("issued_date")), F.when(day.isNull(), "?").otherwise(""))),
         "issue_year": (everyone, F.year(day)),
-        "date_among_neighbouring_ids": (neighbours, F.trunc(day, "quarter")),
+        AMONG_NEIGHBOURS: (neighbours, F.trunc(day, "quarter")),
         "issued_before_joining": (everyone, F.coalesce(day < F.col("joined"), F.lit(False))),
         "title": (everyone, title),
         "missing_keys": (everyone, missing),
     }
 
 
-def _surprises(observed: DataFrame) -> DataFrame:
-    """(trait_no, peers, value, surprise) for the values that are rare among their peers."""
+def _surprises(described: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """(issued_id, trait_no, surprise) wherever a loan's value of one of these traits is rare among its peers."""
+    observed = described.select("issued_id", F.inline(F.array(*traits)))
     counts = materialize(observed.groupBy(*TRAIT).count())
     usual = counts.groupBy("trait_no", "peers").agg(F.max("count").alias("usual"))
     rare = lookup(counts, usual, ["trait_no", "peers"]).where(F.col("count") < F.col("usual") * ORDINARY_RATIO)
-    return materialize(rare.select(*TRAIT, F.log(F.col("usual") / F.col("count")).alias("surprise")))
+    surprises = materialize(rare.select(*TRAIT, F.log(F.col("usual") / F.col("count")).alias("surprise")))
+    return lookup(observed, surprises, TRAIT, "inner").select("issued_id", "trait_no", "surprise")
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
@@ -97,11 +104,12 @@ def score_loans(staged: Tables) -> DataFrame:
         for number, (peers, value) in enumerate(traits.values())
     ]
     described = materialize(loans.select("issued_id", *hashed).toDF("issued_id", *traits))
-    observed = described.select("issued_id", F.inline(F.array(*traits)))
+    # Only the rare values among neighbours grow with the loans. The others stay small enough to broadcast.
+    groups = [[AMONG_NEIGHBOURS], [name for name in traits if name != AMONG_NEIGHBOURS]]
 
     reason = F.lit(list(traits))[F.max(F.struct("surprise", "trait_no"))["trait_no"]]
     unusual = materialize(
-        lookup(observed, _surprises(observed), TRAIT, "inner")
+        union_all(map_concurrently(loans.sparkSession, partial(_surprises, described), groups))
         .groupBy("issued_id")
         .agg(F.round(stable_sum(F.col("surprise")), 3).alias("anomaly_score"), reason.alias("main_reason"))
     )

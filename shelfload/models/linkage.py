@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -116,7 +117,7 @@ def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select("a", "b")
 
 
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+def _compare(records: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs with the level at which each detail agrees."""
 
     def level(detail: str) -> Column:
@@ -129,11 +130,11 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
         }
         return F.coalesce(*[F.when(tests[name], name) for name in reversed(LEVELS[detail])]).alias(detail)
 
-    compared = pairs
+    compared = pairs = materialize(pairs)
     for side in ("a", "b"):
         details = records.select("record", F.struct(*LEVELS).alias(f"details_{side}"))
         compared = lookup(compared, details, {side: "record"}, "inner", like=pairs)
-    return compared.select("a", "b", *map(level, LEVELS))
+    return materialize(compared.select("a", "b", *map(level, LEVELS)))
 
 
 def _pattern_counts(compared: DataFrame) -> dict[Pattern, int]:
@@ -153,9 +154,9 @@ def link_members(exports: Tables) -> DataFrame:
     """
     records = materialize(union_all(_records(export, members) for export, members in exports.items()))
     n_records = records.count()
-    candidates = materialize(_compare(_candidate_pairs(records), records))
-    strangers = _compare(_random_pairs(records, n_records), records)
-    model = fit_linkage(*map_concurrently(records.sparkSession, _pattern_counts, [candidates, strangers]), n_records)
+    kinds = [_candidate_pairs(records), _random_pairs(records, n_records)]
+    candidates, strangers = map_concurrently(records.sparkSession, partial(_compare, records), kinds)
+    model = fit_linkage(_pattern_counts(candidates), _pattern_counts(strangers), n_records)
     return candidates.select(
         *[F.col(side)[part].alias(f"{part}_{side}") for side in ("a", "b") for part in ("export", "member")],
         *[F.col(detail).alias(f"{detail}_agreement") for detail in LEVELS],

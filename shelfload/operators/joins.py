@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import MapType
 
 from shelfload.operators.frames import column, estimated_bytes, shuffle_partitions
 from shelfload.sources.scratch import materialize
@@ -25,8 +25,10 @@ On = str | Sequence[str] | Mapping[str, str]
 
 # Spark estimates sizes from compressed files; in memory the rows take about this many times as much.
 DECOMPRESSION = 4
-# A key is hot if it has at least one in this many of the child's rows, so there are at most that many.
-MAX_HOT_KEYS = 500
+# A hot key is cut into this many pieces per task, and a key is hot if it has a quarter of a task's fair share.
+SALTS_PER_TASK = 4
+# A key with fewer than one in this many rows is joined unsalted, however many tasks there are.
+MAX_HOT_KEYS = 2000
 
 
 def _key_pairs(on: On) -> dict[str, str]:
@@ -60,9 +62,23 @@ def frequent_items(value: Column, k: int) -> Column:
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the hot keys, from one pass over the key columns."""
-    n_rows, frequent = rows.agg(F.count("*"), frequent_items(key_hash, MAX_HOT_KEYS)).first()
-    return [value for value, count in frequent if count > 1 and count * MAX_HOT_KEYS >= n_rows]
+    """The hashes of the keys that would take up a large part of a task, from one pass over the key columns."""
+    one_in = min(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    n_rows, frequent = rows.agg(F.count("*"), frequent_items(key_hash, one_in)).first()
+    return [value for value, count in frequent if count > 1 and count * one_in >= n_rows]
+
+
+def _scattered(rows: DataFrame, is_hot: Column, n_salts: int) -> DataFrame:
+    """The rows with a ``_salt`` that is 0, or for hot rows depends on their place, so that even copies part ways.
+
+    Each task first sorts its hot rows by content. If it is run again and gets its input in another
+    order, it still sends the same rows to each salt.
+    """
+    columns = [column(field.name) for field in rows.schema if not isinstance(field.dataType, MapType)]
+    content = F.xxhash64(*columns, *map(F.isnull, columns))
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(n_salts))
+    in_order = rows.withColumn("_salt", F.when(is_hot, content)).sortWithinPartitions("_salt")
+    return in_order.withColumn("_salt", F.when(F.col("_salt").isNull(), 0).otherwise(salt))
 
 
 def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,15 +91,10 @@ def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: Dat
     child_hash, parent_hash = key_hash(keys), key_hash(keys.values())
     if not (hot := [F.lit(value) for value in _hot_hashes(like, child_hash)]):
         return child, parent
-    n_salts = 4 * shuffle_partitions(child.sparkSession)
-    # Independent of row order, so a task that is run again sends each row to the same place.
-    content = [column(field.name) for field in child.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(n_salts))
+    n_salts = SALTS_PER_TASK * shuffle_partitions(child.sparkSession)
     last_salt = F.when(parent_hash.isin(hot), n_salts - 1).otherwise(0)
-    return (
-        child.withColumn("_salt", F.when(child_hash.isin(hot), salt).otherwise(0)),
-        parent.withColumn("_parent_salt", F.explode(F.sequence(F.lit(0), last_salt))),
-    )
+    copied = parent.withColumn("_parent_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return _scattered(child, child_hash.isin(hot), n_salts), copied
 
 
 def lookup(

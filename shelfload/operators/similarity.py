@@ -59,11 +59,11 @@ def _segment_signatures(text: Column) -> Column:
     )
 
 
-def _signatures(text: Column, n_texts: Column) -> Column:
+def _signatures(block: Column, text: Column, n_texts: Column) -> Column:
     none = F.array().cast("array<bigint>")
     short = F.when(F.length(text) <= MAX_DELETION_LENGTH, _deletion_signatures(text)).otherwise(none)
     long = F.when(F.length(text) > MAX_DELETION_LENGTH - MAX_EDITS, _segment_signatures(text)).otherwise(none)
-    return F.when(n_texts <= SMALL_BLOCK, F.array(F.lit(0))).otherwise(F.array_union(short, long))
+    return F.when(n_texts <= SMALL_BLOCK, F.array(F.xxhash64(block))).otherwise(F.array_union(short, long))
 
 
 def _close_texts(texts: DataFrame) -> DataFrame:
@@ -71,13 +71,13 @@ def _close_texts(texts: DataFrame) -> DataFrame:
     crowded = texts.groupBy("block").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > 1)
     signed = (
         lookup(texts, crowded, "block", "inner")
-        .withColumn("signature", F.explode(_signatures(F.col("text"), F.col("n_texts"))))
+        .withColumn("signature", F.explode(_signatures(F.col("block"), F.col("text"), F.col("n_texts"))))
         .drop("n_texts")
     )
     left = signed.withColumnsRenamed({"text": "text_a", "group": "a"})
     right = signed.withColumnsRenamed({"text": "text_b", "group": "b"})
     # Spark does not foresee how much the signatures multiply the rows, and might broadcast them.
-    candidates = left.join(right.hint("merge"), ["block", "signature"]).where(F.col("text_a") < F.col("text_b"))
+    candidates = left.join(right.hint("merge"), ["signature", "block"]).where(F.col("text_a") < F.col("text_b"))
     measured = candidates.select("a", "b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
 

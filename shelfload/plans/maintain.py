@@ -98,5 +98,5 @@ def delete_cascading(
             drafts[table.name] = target.draft(table.name, rows)
 
     target.publish(*drafts.values())
-    counts = reconcile({name: data[name] for name in drafts}, {name: target.read(name) for name in drafts})
+    counts = reconcile({name: data[name] for name in drafts}, target.read_all(drafts))
     return counts.select("table_name", "n_before", (F.col("n_before") - F.col("n_after")).alias("n_deleted"), "n_after")

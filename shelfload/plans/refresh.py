@@ -13,7 +13,7 @@ from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, generations, relations
 from shelfload.operators.conform import conform, n_lost_values
 from shelfload.operators.constraints import flag_orphans, is_too_long, primary_key_totals
-from shelfload.operators.frames import Tables, local_table, union_all
+from shelfload.operators.frames import Tables, column, local_table, union_all
 from shelfload.operators.reconcile import require_equal_counts
 from shelfload.plans.load import drop_orphans
 from shelfload.sources.namespace import Namespace, Version
@@ -72,7 +72,9 @@ def _orphan_totals(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """(table_name, count) for the tables that have rows with a broken foreign key."""
 
     def orphans(table: Table) -> DataFrame:
-        flagged = flag_orphans(data[table.name], table.keys_that("fail"), data, "_orphan")
+        keys = table.keys_that("fail")
+        key_columns = dict.fromkeys(name for key in keys for name in key.columns)
+        flagged = flag_orphans(data[table.name].select(*map(column, key_columns)), keys, data, "_orphan")
         return flagged.where("_orphan").select(F.lit(table.name).alias("table_name"))
 
     return union_all(map(orphans, tables)).groupBy("table_name").count()

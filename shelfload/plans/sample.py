@@ -49,4 +49,4 @@ def publish_sample(
             keep(table, keep_matched(rows, union_all(named), table.primary_key) if named else rows.limit(0))
 
     target.publish(*kept.values())
-    return {table.name: target.read(table.name) for table in tables}
+    return target.read_all(table.name for table in tables)

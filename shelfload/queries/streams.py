@@ -66,7 +66,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def start(loans: DataFrame) -> StreamingQuery:
-        dated = loans.withColumn("issue_day", try_date(F.col("issued_date"))).drop("issued_date", "issued_book_name")
+        dated = loans.withColumn("issue_day", try_date(F.col("issued_date")))
         return monitors.count_key_faults(dated, LOANS, "issue_day", checks, staged, target)
 
     replay([staged[LOANS.name]], start)

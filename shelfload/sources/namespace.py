@@ -107,6 +107,12 @@ class Namespace:
             raise LookupError(f"no table {name} is published in {self.path}")
         return self.scan(version)
 
+    def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The named tables, or all that are published. An empty namespace is an error."""
+        if names is None and not (names := self.versions()):
+            raise LookupError(f"no table is published in {self.path}")
+        return {name: self.read(name) for name in names}
+
     def scan(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
         if not version.folders:
@@ -155,7 +161,7 @@ class Namespace:
     def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
         """Replace several tables, all or none, and read them back."""
         self.publish(*self.draft_all(tables))
-        return {name: self.read(name) for name in tables}
+        return self.read_all(tables)
 
     def publish_missing(self, tables: Tables) -> None:
         """Give each of these tables that does not exist yet its first content."""

@@ -32,6 +32,7 @@ def count_key_faults(
     They are n_rows, n_null_key and, under each name in ``checks``, the rows whose non-null foreign key
     is not in its fixed parent.
     """
+    needed = dict.fromkeys([per, *table.primary_key, *[name for key in checks.values() for name in key.columns]])
 
     def draft(batch: DataFrame) -> list[Version]:
         flagged = batch
@@ -45,7 +46,7 @@ def count_key_faults(
         totals = TouchedBuckets(target.namespace, KEY_QUALITY, counts, [per])
         return [totals.draft(add_counts(totals.rows, counts, per))]
 
-    return target.start(staged, draft)
+    return target.start(staged.select(*map(column, needed)), draft)
 
 
 def _repeated_keys(sighted: DataFrame, key: Sequence[str]) -> DataFrame:

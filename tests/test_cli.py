@@ -17,14 +17,17 @@ def test_the_three_steps_one_by_one(spark, tmp_path, capsys):
     assert main(["clean", folder, warehouse, *DECLARED, "--keep-text", "code"]) == 0
     cleaned = capsys.readouterr().out.splitlines()[0].removeprefix("Cleaned files: ")
     assert main(["stage", cleaned, warehouse]) == 0
+    assert main(["profile", warehouse]) == 0
     assert main(["refresh", warehouse, *DECLARED]) == 0
     assert main(["show", f"{warehouse}/final", "fees"]) == 0
     assert "| 007|1.50|" in capsys.readouterr().out
 
 
-def test_a_refused_load_exits_with_one_and_can_be_quarantined(spark, tmp_path):
+def test_a_refused_load_exits_with_one_and_can_be_explained_and_quarantined(spark, tmp_path):
     folder, warehouse = write_files(tmp_path / "in", {"fees.csv": "code,fee\nlong,1\nok,2\n"}), str(tmp_path / "out")
     assert main(["load", folder, warehouse, *DECLARED]) == 1
+    assert main(["check", warehouse, "lengths", *DECLARED, "--output", str(tmp_path / "lengths")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "lengths")), ("fees", "code", 3, 1, 4))
     assert main(["refresh", warehouse, *DECLARED, "--quarantine"]) == 0
     assert_rows(Warehouse(spark, warehouse).final.read("fees"), ("ok", Decimal(2)))
 

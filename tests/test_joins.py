@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfload import Field, ForeignKey, Table
 from shelfload.operators import constraints, joins
 from shelfload.operators.reconcile import reconcile
-from tests.support import assert_rows, plan_of, settings, texts
+from tests.support import assert_rows, bag, plan_of, settings, texts
 
 SHELF = Table("shelf", (Field.text("room"), Field.text("shelf_no")), ("room", "shelf_no"))
 COPY = Table(
@@ -67,17 +69,36 @@ def test_only_a_parent_that_is_known_to_be_small_is_broadcast(spark):
     assert "Broadcast" not in plan_of(joins.lookup(child, spark.range(10**9), "id", "inner"))
 
 
+SIXTEEN_FIXED_TASKS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, no_broadcasts, hot_key):
-    n_rows, n_tasks, number = 30_000, 16, F.col("id")
-    child = spark.range(n_rows).withColumn("key", F.when(number % 3 == 0, hot_key).otherwise(number).cast("int"))
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies of one row"])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, no_broadcasts, hot_key, columns):
+    n_rows, number = 30_000, F.col("id")
+    key = F.when(number % 3 == 0, hot_key).otherwise(number).cast("int")
+    child = spark.range(n_rows, numPartitions=1).withColumn("key", key).select(columns)
     parent = spark.range(n_rows).select(number.alias("key"), (number * 2).alias("doubled"))
-    with settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks), "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, SIXTEEN_FIXED_TASKS):
         is_right = F.col("doubled").eqNullSafe(F.col("key") * 2)
         per_task = joins.lookup(child, parent, "key").groupBy(F.spark_partition_id())
         _, sizes, n_right = zip(*per_task.agg(F.count("*"), F.count_if(is_right)).collect())
     assert sum(sizes) == sum(n_right) == n_rows
-    assert max(sizes) < 2 * n_rows / n_tasks
+    assert max(sizes) < 2 * n_rows / 16
+
+
+def test_salted_rows_go_to_the_same_tasks_in_whatever_order_they_come(spark, no_broadcasts):
+    rows = [("hot", *values) for values in [("a", None), (None, "a"), ("b", "c"), (None, None)] * 30]
+
+    def destinations(ordered: list[tuple]) -> Counter:
+        child = texts(spark, "key x y", *ordered).repartition(2, "key")
+        joined = joins.lookup(child, texts(spark, "key", ("hot",)), "key")
+        return bag(joined.withColumn("task", F.spark_partition_id()))
+
+    with settings(spark, SIXTEEN_FIXED_TASKS):
+        first = destinations(rows)
+        assert len({row[-1] for row in first}) > 8
+        assert destinations(rows[::-1]) == first
 
 
 def test_reconciling_shows_changed_and_missing_tables(spark):
