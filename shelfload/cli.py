@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfload.operators import conform, constraints, discovery, profile
+from shelfload.operators import conform, constraints, discovery, profile, root_causes
 from shelfload.plans.clean import CLEANED, CleaningRules, clean
 from shelfload.plans.end_to_end import load_folder
 from shelfload.plans.quarantine import refresh_with_quarantine
@@ -31,6 +31,8 @@ PROFILES = {
     "widths": profile.text_widths,
     "values": profile.frequent_values,
     "patterns": profile.value_patterns,
+    "characters": profile.hidden_characters,
+    "types": discovery.column_types,
     "keys": discovery.candidate_keys,
     "dependencies": discovery.dependencies,
 }
@@ -40,6 +42,7 @@ CHECKS = {
     "conflicts": constraints.key_conflicts,
     "lengths": constraints.length_violations,
     "casts": conform.cast_losses,
+    "causes": root_causes.blocking_keys,
 }
 
 

@@ -50,7 +50,7 @@ def _sound_loans(staged: Tables) -> DataFrame:
 
 
 def _traits() -> dict[str, tuple[Column, Column]]:
-    """For each trait, the group of loans within which it is compared, and its value."""
+    """For each trait, the group of loans within which it is compared, and its value: null if it does not apply."""
     everyone = F.lit("")
     day = F.col("day")
     typed, catalogued = F.col("issued_book_name"), F.col("catalogue_title")
@@ -64,18 +64,24 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     neighbours = F.left("issued_id", F.length("issued_id") - 2)
     return {
         "id_format": (everyone, digit_form(F.col("issued_id"))),
-        "date_format": (everyone, F.concat(digit_form(F.col("issued_date")), F.when(day.isNull(), "?").otherwise(""))),
+        "date_format": (everyone, F.concat_ws("", digit_form(F.col("issued_date")), F.when(day.isNull(), "?"))),
         "issue_year": (everyone, F.year(day)),
         AMONG_NEIGHBOURS: (neighbours, F.trunc(day, "quarter")),
-        "issued_before_joining": (everyone, F.coalesce(day < F.col("joined"), F.lit(False))),
+        "issued_before_joining": (everyone, day < F.col("joined")),
         "title": (everyone, title),
         "missing_keys": (everyone, missing),
     }
 
 
+def _hashed(trait_no: int, peers: Column, value: Column) -> Column:
+    """Groups and values are only counted, so their hashes serve as well and keep the rows narrow."""
+    parts = F.lit(trait_no), F.xxhash64(peers), F.xxhash64(value)
+    return F.when(value.isNotNull(), F.struct(*[part.alias(name) for part, name in zip(parts, TRAIT)]))
+
+
 def _surprises(described: DataFrame, traits: Sequence[str]) -> DataFrame:
     """(issued_id, trait_no, surprise) wherever a loan's value of one of these traits is rare among its peers."""
-    observed = described.select("issued_id", F.inline(F.array(*traits)))
+    observed = described.select("issued_id", F.inline(F.array(*traits))).dropna()
     counts = materialize(observed.groupBy(*TRAIT).count())
     usual = counts.groupBy("trait_no", "peers").agg(F.max("count").alias("usual"))
     rare = lookup(counts, usual, ["trait_no", "peers"]).where(F.col("count") < F.col("usual") * ORDINARY_RATIO)
@@ -98,11 +104,7 @@ def score_loans(staged: Tables) -> DataFrame:
     """
     loans = _sound_loans(staged).withColumn("day", try_date(F.col("issued_date")))
     traits = _traits()
-    # Groups and values are only counted, so their hashes serve as well and keep the rows narrow.
-    hashed = [
-        F.struct(F.lit(number).alias("trait_no"), F.xxhash64(peers).alias("peers"), F.xxhash64(value).alias("value"))
-        for number, (peers, value) in enumerate(traits.values())
-    ]
+    hashed = [_hashed(number, *trait) for number, trait in enumerate(traits.values())]
     described = materialize(loans.select("issued_id", *hashed).toDF("issued_id", *traits))
     # Only the rare values among neighbours grow with the loans. The others stay small enough to broadcast.
     groups = [[AMONG_NEIGHBOURS], [name for name in traits if name != AMONG_NEIGHBOURS]]

@@ -23,7 +23,7 @@ from shelfload.models.arithmetic import logistic
 from shelfload.operators.frames import Tables, union_all
 from shelfload.operators.graph import link_to_first
 from shelfload.operators.joins import lookup
-from shelfload.operators.similarity import MAX_EDITS
+from shelfload.operators.similarity import MAX_EDITS, close_texts
 from shelfload.sources.scratch import materialize
 
 # The levels at which each detail can agree, weakest first. A missing detail has no level.
@@ -88,11 +88,10 @@ def fit_linkage(candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, i
     return model
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs (a, b) worth comparing: each record with the first record of each of its blocks.
+def _pairs_sharing_details(records: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the same card, two or three equal details, or a word of the name and one other detail.
 
-    Blocks range from one shared detail to all three, so a record in a crowded block still meets its
-    closest partner in a finer one. Pairs grow in proportion to the records however large a block is.
+    All records of such a group are tied to its first, so pairs grow in proportion to the records.
     """
 
     def block(kind: str, *parts: Column) -> Column:
@@ -103,10 +102,15 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         name_words = words(F.coalesce("name", F.lit("")))
         return F.transform(name_words, lambda word: block(f"word,{detail}", word, F.col(detail)))
 
-    shared = [("card",), ("name",), ("address",), *combinations(DETAILS, 2), DETAILS]
+    shared = [("card",), *combinations(DETAILS, 2), DETAILS]
     by_details = F.array(*[block(",".join(details), *map(F.col, details)) for details in shared])
-    blocks = F.concat(by_details, by_name_word("address"), by_name_word("joined"))
-    return link_to_first(records, "record", blocks).distinct()
+    return link_to_first(records, "record", F.concat(by_details, by_name_word("address"), by_name_word("joined")))
+
+
+def _pairs_with_typos(records: DataFrame) -> DataFrame:
+    """A pair (a, b) for every two close spellings of a name at one address, each given by its first record."""
+    spellings = records.groupBy("address", "name").agg(F.min("record")).toDF("block", "text", "id")
+    return close_texts(materialize(spellings.dropna())).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
 
 
 def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
@@ -148,13 +152,14 @@ def _records(export: str, members: DataFrame) -> DataFrame:
 
 
 def link_members(exports: Tables) -> DataFrame:
-    """Score pairs of member records, within and across the named exports, that share some detail.
+    """Score pairs of member records, within and across the named exports, that are much alike.
 
     Each pair comes with its levels of agreement, its log odds and its ``match_probability``.
     """
     records = materialize(union_all(_records(export, members) for export, members in exports.items()))
     n_records = records.count()
-    kinds = [_candidate_pairs(records), _random_pairs(records, n_records)]
+    similar = _pairs_sharing_details(records).unionByName(_pairs_with_typos(records)).distinct()
+    kinds = [similar, _random_pairs(records, n_records)]
     candidates, strangers = map_concurrently(records.sparkSession, partial(_compare, records), kinds)
     model = fit_linkage(_pattern_counts(candidates), _pattern_counts(strangers), n_records)
     return candidates.select(

@@ -77,34 +77,28 @@ def column_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     return listed.drop("column_id", "table_name").fillna(0, [f"{side}_distinct" for side in sides])
 
 
-def value_history(updates: DataFrame, key: str, value: str, time: str, sequence: str) -> DataFrame:
-    """The periods in which each key had one value: (key, version_no, value, valid_from, valid_to).
-
-    Of several updates at one ``time``, the greatest ``sequence`` counts. A key's updates are sorted a
-    day at a time, and only one summary per day is sorted across the key, so a key that changes all
-    the time is spread over many tasks.
-    """
-    points = (
+def _runs_within_hours(updates: DataFrame, key: str, value: str, time: str, sequence: str) -> DataFrame:
+    """Each key's runs of one value within an ``hour``: their start ``time``, ``run_no`` and ``run_end``."""
+    in_hour = Window.partitionBy(key, "hour").orderBy(time)
+    return (
         updates.where(F.col(key).isNotNull())
         .groupBy(key, time)
         .agg(F.max_by(value, sequence).alias(value))
-        .withColumn("day", F.to_date(time))
-    )
-    in_day = Window.partitionBy(key, "day").orderBy(time)
-    across_days = Window.partitionBy(key).orderBy("day")
-    later_days = Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-
-    # A day's first point starts a run; whether it also starts a version depends on the day before.
-    runs = (
-        points.withColumn("differs", ~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(in_day)))
+        .withColumn("hour", F.unix_date(F.to_date(time)) * 24 + F.hour(time))
+        .withColumn("differs", ~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(in_hour)))
         .where("differs")
-        .withColumns({"run_no": F.row_number().over(in_day), "run_end": F.lead(time).over(in_day)})
+        .withColumns({"run_no": F.row_number().over(in_hour), "run_end": F.lead(time).over(in_hour)})
     )
-    continues = F.col("first_value").eqNullSafe(F.lag("last_value").over(across_days))
-    n_versions = F.col("n_runs") - F.col("n_continued")
-    first_start = F.when(F.col("n_continued") == 0, F.col("first_run")).otherwise(F.col("second_run"))
-    days = (
-        runs.groupBy(key, "day")
+
+
+def _links_between_hours(runs: DataFrame, key: str, value: str, time: str) -> DataFrame:
+    """Per key and hour: whether its first run only continues a version, the versions before, and the next start."""
+    in_order = Window.partitionBy(key).orderBy("hour")
+    later = Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    n_versions = F.col("n_runs") - F.col("continues").cast("int")
+    first_start = F.when(F.col("continues"), F.col("second_run")).otherwise(F.col("first_run"))
+    return (
+        runs.groupBy(key, "hour")
         .agg(
             F.count("*").alias("n_runs"),
             F.min(time).alias("first_run"),
@@ -112,18 +106,28 @@ def value_history(updates: DataFrame, key: str, value: str, time: str, sequence:
             F.struct(F.min_by(value, time).alias(value)).alias("first_value"),
             F.struct(F.max_by(value, time).alias(value)).alias("last_value"),
         )
-        .withColumn("n_continued", continues.cast("int"))
+        .withColumn("continues", F.col("first_value").eqNullSafe(F.lag("last_value").over(in_order)))
         .select(
             key,
-            "day",
-            "n_continued",
-            (F.sum(n_versions).over(across_days) - F.col("n_runs")).alias("version_offset"),
-            F.min(first_start).over(later_days).alias("next_start"),
+            "hour",
+            "continues",
+            (F.sum(n_versions).over(in_order) - F.col("n_runs")).alias("version_offset"),
+            F.min(first_start).over(later).alias("next_start"),
         )
     )
+
+
+def value_history(updates: DataFrame, key: str, value: str, time: str, sequence: str) -> DataFrame:
+    """The periods in which each key had one value: (key, version_no, value, valid_from, valid_to).
+
+    ``time`` is a timestamp without zone. Of several updates at one time, the greatest ``sequence`` counts.
+    A key's updates are sorted an hour at a time, and only one summary per hour is sorted across the
+    key, so a key that changes all the time is spread over many tasks.
+    """
+    runs = _runs_within_hours(updates, key, value, time, sequence)
     return (
-        join_by_key(runs, days, [key, "day"])
-        .where(F.col("run_no") > F.col("n_continued"))
+        join_by_key(runs, _links_between_hours(runs, key, value, time), [key, "hour"])
+        .where((F.col("run_no") > 1) | ~F.col("continues"))
         .select(
             key,
             (F.col("version_offset") + F.col("run_no")).cast("int").alias("version_no"),

@@ -33,19 +33,20 @@ def is_too_long(table: Table) -> Column:
     return F.coalesce(exceeded, F.lit(False))
 
 
+def needs_parent(key: ForeignKey) -> Column:
+    """Whether a row must find a parent. A null is excused, except under a key that drops its orphans."""
+    return F.lit(True) if key.on_orphan == "drop" else all_filled(key.columns)
+
+
 def flag_orphans(
     rows: DataFrame, keys: Sequence[ForeignKey], parents: Tables, flag: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """The rows with a boolean column ``flag``: whether any of ``keys`` is broken.
-
-    A null breaks only a key that drops its orphans. ``like`` is as in ``joins.lookup``.
-    """
+    """The rows with a boolean column ``flag``: whether any of ``keys`` is broken. ``like`` is as in ``lookup``."""
     like = rows if like is None else like
     rows = rows.withColumn(flag, F.lit(False))
     for key in keys:
-        must_match = F.lit(True) if key.on_orphan == "drop" else all_filled(key.columns)
         rows = flag_matched(rows, parents[key.parent.name], key.on, "_found", like=like)
-        rows = rows.withColumn(flag, F.col(flag) | (must_match & ~F.col("_found"))).drop("_found")
+        rows = rows.withColumn(flag, F.col(flag) | (needs_parent(key) & ~F.col("_found"))).drop("_found")
     return rows
 
 

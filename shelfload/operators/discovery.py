@@ -1,20 +1,41 @@
-"""Find keys, foreign keys and dependencies in the data itself."""
+"""Find types, keys, foreign keys and dependencies in the data itself."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfload.declarations import Table, relations
-from shelfload.operators.cells import Cells
+from shelfload.functions.casts import blank_to_null, try_date, try_decimal
+from shelfload.operators.cells import Cells, measure_columns
 from shelfload.operators.frames import Tables, any_of, column, local_table, session_of, spread, union_all
 
 ColumnPair = tuple[str, str, str]
 
 
+def column_types(tables: Tables, min_percent: int = 90) -> DataFrame:
+    """The type to declare for each staged column, and the non-blank values that loading it so would lose.
+
+    Unlike inference, which one odd value decides, this asks only that ``min_percent`` of them convert.
+    """
+
+    def measures(text: Column) -> list[Column]:
+        n_values = F.count(blank_to_null(text))
+        converted = {"date": try_date(text), "decimal(10,2)": try_decimal(text)}
+        fitting = {
+            name: F.when(F.count(value) * 100 >= n_values * min_percent, F.nullifzero(F.count(value)))
+            for name, value in converted.items()
+        }
+        data_type = F.coalesce(*[F.when(count.isNotNull(), name) for name, count in fitting.items()], F.lit("string"))
+        n_lost = n_values - F.coalesce(*fitting.values(), n_values)
+        return [data_type.alias("data_type"), n_values.alias("n_values"), n_lost.alias("n_lost")]
+
+    return measure_columns(tables, measures)
+
+
 def _value_pairs(tables: Tables, pairs: Sequence[ColumnPair]) -> DataFrame:
     """(pair_id, a, b) for every row and every (table, column, column) of its table, nulls included."""
 

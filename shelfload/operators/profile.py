@@ -11,6 +11,9 @@ from shelfload.operators.cells import Cells, measure_columns
 from shelfload.operators.frames import Tables
 from shelfload.operators.ordering import top_per_group
 
+# Unicode categories whose characters make texts that look alike differ. The plain space is not counted.
+HIDDEN_KINDS = {"control": r"\p{Cc}", "format": r"\p{Cf}", "space": r"\p{Z}", "combining": r"\p{M}"}
+
 
 def column_profile(tables: Tables) -> DataFrame:
     """Per column: rows, nulls, blanks, exact distinct values, greatest length and extremes as text."""
@@ -64,6 +67,20 @@ def value_patterns(tables: Tables) -> DataFrame:
     )
 
 
+def hidden_characters(tables: Tables) -> DataFrame:
+    """Per column, each character of the ``HIDDEN_KINDS`` by its code point, with its rows and smallest example."""
+    cells, text, character = Cells(tables), F.col("cell_text"), F.col("character")
+    hidden = F.regexp_extract_all(text, F.lit(f"(?! )[{''.join(HIDDEN_KINDS.values())}]"), 0)
+    kind = F.coalesce(*[F.when(character.rlike(pattern), name) for name, pattern in HIDDEN_KINDS.items()])
+    return cells.named(
+        cells.values()
+        .where(text.rlike("[^ -~]"))
+        .withColumn("character", F.explode(F.array_distinct(hidden)))
+        .groupBy("column_id", F.format_string("U+%04X", F.ascii(character)).alias("code_point"), kind.alias("kind"))
+        .agg(F.count("*").alias("n_rows"), F.min(text).alias("example"))
+    )
+
+
 def empty_columns(tables: Tables) -> DataFrame:
     """Per column, its non-null values, whether it can be dropped for having none, and its position after that.
 

@@ -66,16 +66,16 @@ def _signatures(block: Column, text: Column, n_texts: Column) -> Column:
     return F.when(n_texts <= SMALL_BLOCK, F.array(F.xxhash64(block))).otherwise(F.array_union(short, long))
 
 
-def _close_texts(texts: DataFrame) -> DataFrame:
-    """(a, b, distance) for the close pairs among distinct (block, text, group); a and b are their groups."""
+def close_texts(texts: DataFrame) -> DataFrame:
+    """(a, b, distance) for the close pairs among distinct (block, text), each of which has an ``id``."""
     crowded = texts.groupBy("block").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > 1)
     signed = (
         lookup(texts, crowded, "block", "inner")
         .withColumn("signature", F.explode(_signatures(F.col("block"), F.col("text"), F.col("n_texts"))))
         .drop("n_texts")
     )
-    left = signed.withColumnsRenamed({"text": "text_a", "group": "a"})
-    right = signed.withColumnsRenamed({"text": "text_b", "group": "b"})
+    left = signed.withColumnsRenamed({"text": "text_a", "id": "a"})
+    right = signed.withColumnsRenamed({"text": "text_b", "id": "b"})
     # Spark does not foresee how much the signatures multiply the rows, and might broadcast them.
     candidates = left.join(right.hint("merge"), ["signature", "block"]).where(F.col("text_a") < F.col("text_b"))
     measured = candidates.select("a", "b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
@@ -109,5 +109,5 @@ def close_pairs(rows: DataFrame) -> DataFrame:
     group = F.struct(F.min("id").alias("name"), F.ceil(F.count("*") / ROWS_PER_SHARD).alias("n_shards"))
     texts = materialize(rows.groupBy("block", "text").agg(group.alias("group"), F.count("*").alias("n_rows")))
     equal = texts.where(F.col("n_rows") > 1).select("group", "group", F.lit(0)).toDF("a", "b", "distance")
-    pairs = _close_texts(texts.drop("n_rows")).unionByName(equal)
+    pairs = close_texts(texts.select("block", "text", F.col("group").alias("id"))).unionByName(equal)
     return _pairs_of_rows(pairs, lookup(rows, texts, ["block", "text"], "inner"))

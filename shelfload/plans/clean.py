@@ -9,12 +9,13 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from shelfload.concurrency import map_concurrently
+from shelfload.concurrency import run_concurrently
 from shelfload.declarations import ForeignKey, Table, relations
 from shelfload.functions.casts import MISSING_TOKENS, tokens_to_null, try_date
 from shelfload.operators.frames import Tables, any_of, column, local_table
@@ -111,7 +112,11 @@ def _profile(delivery: Delivery, files: Sequence[CsvFile], rules: CleaningRules)
     return {f.stem: [profile((f.file_path, no)) for no in range(1, len(f.header) + 1)] for f in files}
 
 
-def _key_reports(texts: Tables, n_rows: Mapping[str, int], table: Table, key: ForeignKey) -> dict[str, DataFrame]:
+def _count_malformed(delivery: Delivery) -> Counter[str]:
+    return Counter(dict(delivery.parsed().where(is_malformed()).groupBy("file_path").count().collect()))
+
+
+def _key_reports(texts: Tables, table: Table, key: ForeignKey) -> dict[str, DataFrame]:
     """A relation's matched and unmatched counts, its orphans and their keys; nothing if its files lack the key."""
     child, parent = texts.get(table.name), texts.get(key.parent.name)
     if child is None or parent is None:
@@ -119,9 +124,9 @@ def _key_reports(texts: Tables, n_rows: Mapping[str, int], table: Table, key: Fo
     if not (set(key.columns) <= set(child.columns) and set(key.parent.primary_key) <= set(parent.columns)):
         return {}
     unmatched = materialize(orphans(child, parent, key.on))
-    n_orphans = unmatched.count()
-    coverage = [(True, n_rows[table.name] - n_orphans), (False, n_orphans)]
-    log.info("%d of %d rows of %s are not in %s", n_orphans, n_rows[table.name], table.name, key.parent.name)
+    n_rows, n_orphans = child.count(), unmatched.count()
+    coverage = [(True, n_rows - n_orphans), (False, n_orphans)]
+    log.info("%d of %d rows of %s are not in %s", n_orphans, n_rows, table.name, key.parent.name)
     name = "_".join([table.name, *key.columns])
     return {
         f"{name}_coverage": local_table(child.sparkSession, coverage, "matched boolean, n_rows bigint"),
@@ -172,12 +177,13 @@ def clean(delivery: Delivery, rules: CleaningRules, target: Namespace) -> Cleani
     """
     delivery = delivery.parsed_once()
     files = [file for file in delivery.csv_files() if not file.is_empty]
-    profiles = _profile(delivery, files, rules)
-    n_rows = {stem: columns[0].n_rows for stem, columns in profiles.items()}
-    n_malformed = Counter(dict(delivery.parsed().where(is_malformed()).groupBy("file_path").count().collect()))
-
     texts = {f.stem: apply_types(f.rows(), ["string"] * len(f.header), rules.missing_tokens) for f in files}
-    per_relation = map_concurrently(target.spark, lambda pair: _key_reports(texts, n_rows, *pair), rules.relations)
+    profiles, n_malformed, *per_relation = run_concurrently(
+        target.spark,
+        partial(_profile, delivery, files, rules),
+        partial(_count_malformed, delivery),
+        *[partial(_key_reports, texts, table, key) for table, key in rules.relations],
+    )
     key_reports = {name: rows for reports in per_relation for name, rows in reports.items()}
 
     n_reread: Mapping[str, int] = {}
@@ -192,7 +198,7 @@ def clean(delivery: Delivery, rules: CleaningRules, target: Namespace) -> Cleani
         written=not invalid,
         report=_report(delivery, files, profiles, n_reread, rules),
         texts=texts,
-        n_rows=n_rows,
+        n_rows={stem: columns[0].n_rows for stem, columns in profiles.items()},
         n_malformed={file.stem: n_malformed[file.file_path] for file in files},
         key_reports=key_reports,
     )

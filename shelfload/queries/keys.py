@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType
 
 from shelfload.declarations import Field, ForeignKey, Table
 from shelfload.lending.tables import LIBRARY, LOANS, RETURNS
-from shelfload.operators import constraints, joins
+from shelfload.operators import constraints, joins, root_causes
 from shelfload.operators.rows import most_complete_rows
 from shelfload.queries.inputs import output, read_staged
 from shelfload.sources.parquet import read_table
@@ -80,6 +80,11 @@ def loose_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.loose_key_collisions(read_staged(spark, data_dir), LIBRARY)
 
 
+def blocking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to repair first: each faulty or missing key, with the sound rows that it takes into quarantine."""
+    return root_causes.blocking_keys(read_staged(spark, data_dir), LIBRARY)
+
+
 def dedupe_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged row per loan id: its most complete version."""
     return most_complete_rows(read_table(spark, data_dir, LOANS.name), LOANS.primary_key)

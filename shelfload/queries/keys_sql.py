@@ -1,6 +1,6 @@
 """The results of ``keys``, stated in DuckDB's SQL."""
 
-from shelfload.queries.shared_sql import KEYS, LIMITS, RELATIONS, STAGED_COLUMNS, is_in, names, union
+from shelfload.queries.shared_sql import KEYS, LIMITS, RELATIONS, STAGED_COLUMNS, is_in, names, too_long, union
 
 KEY_UNIQUENESS = union(
     f"""
@@ -79,6 +79,31 @@ LOOSE_KEY_COLLISIONS = union(
     for table, key in KEYS.items()
 )
 
+
+def _traced(table: str) -> str:
+    key = KEYS[table]
+    links = [(column, parent) for child, column, parent in RELATIONS if child == table]
+    inherited = [
+        f"""{parent}.cause, CASE WHEN {parent}.id IS NULL AND ({column} IS NOT NULL OR {table == "return_status"})
+                                 THEN ['{parent}', {column}, 'missing'] END"""
+        for column, parent in links
+    ]
+    return f"""
+    traced_{table} AS (
+        SELECT {key} AS id, own IS NULL AS sound, coalesce({", ".join(["own", *inherited])}) AS cause
+        FROM (SELECT DISTINCT ON ({key}) *,
+                     CASE WHEN count(*) OVER (PARTITION BY {key}) > 1 THEN ['{table}', {key}, 'key_conflict']
+                          WHEN {too_long(table)} THEN ['{table}', {key}, 'too_long'] END AS own
+              FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NOT NULL)
+        {" ".join(f"LEFT JOIN traced_{parent} {parent} ON {parent}.id = {column}" for column, parent in links)})"""
+
+
+BLOCKING_KEYS = f"""
+    WITH {", ".join(map(_traced, KEYS))}
+    SELECT cause[1] AS table_name, cause[2] AS key_value, cause[3] AS fault, blocked_table, count(*) AS n_blocked
+    FROM ({union(f"SELECT *, '{table}' AS blocked_table FROM traced_{table}" for table in KEYS)})
+    WHERE sound AND cause IS NOT NULL GROUP BY ALL"""
+
 _LOAN_COLUMNS = STAGED_COLUMNS["issued_status"]
 
 DEDUPE_LOANS = f"""

@@ -39,6 +39,16 @@ def value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.value_patterns(read_staged(spark, data_dir))
 
 
+def hidden_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tabs, line breaks, no-break spaces and combining marks that make values differ although they look alike."""
+    return profile.hidden_characters(read_staged(spark, data_dir))
+
+
+def type_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which staged columns should be declared as dates or amounts, and how many values that would turn into null."""
+    return discovery.column_types(read_staged(spark, data_dir))
+
+
 def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns and column pairs could serve as a primary key."""
     return discovery.candidate_keys(read_staged(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from itertools import combinations_with_replacement, permutations
 
-from shelfload.queries.shared_sql import CELLS, KEYS, RELATIONS, STAGED_COLUMNS, shape, total, union
+from shelfload.queries.shared_sql import CELLS, KEYS, RELATIONS, STAGED_COLUMNS, amount, day, shape, total, union
 
 TABLE_PROFILE = union(
     f"""
@@ -33,6 +33,26 @@ VALUE_PATTERNS = f"""
     SELECT table_name, column_name, {shape("cell_text")} AS shape, count(*) AS n_rows, min(cell_text) AS example
     FROM ({CELLS}) WHERE cell_text IS NOT NULL GROUP BY ALL"""
 
+HIDDEN_CHARACTERS = rf"""
+    WITH found AS (SELECT *, unnest(list_distinct(string_split(cell_text, ''))) AS c FROM ({CELLS}))
+    SELECT table_name, column_name, printf('U+%04X', unicode(c)) AS code_point,
+           CASE WHEN c ~ '\p{{Cc}}' THEN 'control' WHEN c ~ '\p{{Cf}}' THEN 'format'
+                WHEN c ~ '\pZ' THEN 'space' WHEN c ~ '\pM' THEN 'combining' END AS kind,
+           count(*) AS n_rows, min(cell_text) AS example
+    FROM found WHERE c <> ' ' AND kind IS NOT NULL GROUP BY ALL"""
+
+TYPE_DISCOVERY = union(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name,
+           CASE WHEN n_values = 0 THEN 'string' WHEN n_dates * 10 >= n_values * 9 THEN 'date'
+                WHEN n_amounts * 10 >= n_values * 9 THEN 'decimal(10,2)' ELSE 'string' END AS data_type, n_values,
+           n_values - CASE data_type WHEN 'string' THEN n_values WHEN 'date' THEN n_dates ELSE n_amounts END AS n_lost
+    FROM (SELECT count(*) AS n_values, count({day("text")}) AS n_dates, count({amount("text")}) AS n_amounts
+          FROM (SELECT "{column}" AS text FROM {table}) WHERE trim(text, ' ') <> '')"""
+    for table, columns in STAGED_COLUMNS.items()
+    for column in columns
+)
+
 _UNIQUE_COUNTS = union(
     f"""
     SELECT '{table}' AS table_name, '{a}' AS column_a, nullif('{b}', '{a}') AS column_b, count(*) AS n_rows,
