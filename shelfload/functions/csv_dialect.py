@@ -49,13 +49,17 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def unquoted(field: Column) -> Column:
+    content = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), content).otherwise(field)
+
+
 def field_value(field: Column) -> Column:
     """One of ``split_fields`` without its quoting; null if it is empty.
 
     Doing this to the whole array would take a lambda, and with it the parse out of generated code.
     """
-    content = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), content).otherwise(field))
+    return F.when(~field.isin("", '""'), unquoted(field))
 
 
 def header_fields(header_text: Column) -> Column:

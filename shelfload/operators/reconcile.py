@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfload.operators.frames import Tables, labelled, union_all
 
 
-class RowCountError(RuntimeError):
+class ReconciliationError(RuntimeError):
     """A step that must keep every row did not."""
 
 
@@ -27,7 +27,7 @@ def reconcile(before: Tables, after: Tables) -> DataFrame:
 
 
 def require_equal_counts(before: Mapping[str, int], after: Mapping[str, int], step: str) -> None:
-    """Raise ``RowCountError`` unless every table has as many rows after ``step`` as before."""
+    """Raise ``ReconciliationError`` unless every table has as many rows after ``step`` as before."""
     counts = {name: (before.get(name), after.get(name)) for name in sorted({*before, *after})}
     if changed := [f"{name} from {old} to {new}" for name, (old, new) in counts.items() if old != new]:
-        raise RowCountError(f"{step} changed the row count of {', '.join(changed)}")
+        raise ReconciliationError(f"{step} changed the row count of {', '.join(changed)}")

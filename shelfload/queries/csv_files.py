@@ -68,7 +68,7 @@ def conform_loan_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink_roundtrip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the members as CSV, check their count, and return them as read back."""
+    """Write the members as CSV, check that no row or character was lost, and return them as read back."""
     exports = output(spark, target)
     publish_csv_folder({MEMBERS.name: read_table(spark, data_dir, MEMBERS.name)}, exports, "csv")
     [file] = read_published_folder(exports, "csv").csv_files()

@@ -142,6 +142,7 @@ def _large_parts_as_blocks(spark: SparkSession, path: str, header: str) -> DataF
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("text"),
     )
+    # Reading by lines has already taken off any byte order mark.
     is_header = F.col("text") == header
     one_record_per_line = (F.count_if(is_header) == 1) & ~F.bool_or(csv_dialect.may_leave_quote_open(F.col("text")))
     if lines.groupBy("part").agg(one_record_per_line.alias("plain")).where(~F.col("plain")).isEmpty():

@@ -1,33 +1,48 @@
-"""Write tables as CSV without losing a row or a character."""
+"""Write tables as CSV, and prove by reading them back that no row or character was lost."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfload.concurrency import map_concurrently
 from shelfload.functions.casts import as_text
+from shelfload.functions.csv_dialect import unquoted
 from shelfload.operators.frames import Tables, column
-from shelfload.operators.reconcile import require_equal_counts
+from shelfload.operators.reconcile import ReconciliationError, require_equal_counts
 from shelfload.sources.csv_folder import OWN_FORMAT, read_folder
 from shelfload.sources.delivery import Delivery, is_well_formed
 from shelfload.sources.filesystem import FileSystem, escaped_name
 from shelfload.sources.namespace import Namespace, Version
 
 
-def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None = None) -> int:
-    """Write a new folder of CSV parts and return the number of rows written.
+class Content(NamedTuple):
+    """The number of a table's rows, and a checksum of their texts that does not depend on their order."""
+
+    n_rows: int = 0
+    checksum: Decimal | None = None
+
+
+def _content(row_hash: Column) -> tuple[Column, Column]:
+    return F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")
+
+
+def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None = None) -> Content:
+    """Write a new folder of CSV parts, and return what was written.
 
     Every part has the header, which defaults to the column names. Values are quoted only where
     needed, and null is an empty field.
     """
-    texts = [F.coalesce(as_text(column(field.name), field.dataType), F.lit("")) for field in rows.schema]
     names = [name or "" for name in header or rows.columns]
+    places = [f"field_{index}" for index in range(len(names))]
+    texts = rows.select(*[F.coalesce(as_text(column(field.name), field.dataType), F.lit("")) for field in rows.schema])
     written = Observation()
-    rows.observe(written, F.count("*").alias("n_rows")).select(*texts).toDF(*names).write.csv(
+    texts.toDF(*places).observe(written, *_content(F.xxhash64(*places))).toDF(*names).write.csv(
         path,
         header=True,
         escape='"',
@@ -37,7 +52,13 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None =
         # A lone empty field would be a blank line, which is not a row.
         emptyValue='""' if len(names) == 1 else "",
     )
-    return written.get["n_rows"]
+    return Content(**written.get)
+
+
+def _contents(delivery: Delivery) -> dict[str, Content]:
+    row_hash = F.xxhash64(F.transform("fields", unquoted))
+    totals = delivery.parsed().where(is_well_formed()).groupBy("file_path").agg(*_content(row_hash))
+    return {file_path: Content(*content) for file_path, *content in totals.collect()}
 
 
 def publish_csv_folder(
@@ -45,22 +66,24 @@ def publish_csv_folder(
 ) -> dict[str, int]:
     """Replace the CSV folder ``name`` with one ``<table>.csv`` per table, and return their rows as read back.
 
-    If any file reads back with a different number of rows than was written, the earlier folder stays.
+    If any file reads back with another ``Content`` than was written, this fails and the earlier folder stays.
     """
     version = Version.fresh(name, StructType())
     [folder] = target.paths(version)
     FileSystem(target.spark, folder).make_folder(folder)
 
-    def write(table: str) -> int:
+    def write(table: str) -> Content:
         return write_csv(tables[table], f"{folder}/{escaped_name(table)}.csv", (headers or {}).get(table))
 
     written = dict(zip(tables, map_concurrently(target.spark, write, tables)))
-    parsed = read_folder(target.spark, folder, OWN_FORMAT).parsed()
-    counted = dict(parsed.where(is_well_formed()).groupBy("file_path").count().collect())
-    reread = {table: counted.get(f"{table}.csv", 0) for table in tables}
-    require_equal_counts(written, reread, "writing CSV")
+    found = _contents(read_folder(target.spark, folder, OWN_FORMAT))
+    reread = {table: found.get(f"{table}.csv", Content()) for table in tables}
+    n_reread = {table: content.n_rows for table, content in reread.items()}
+    require_equal_counts({table: content.n_rows for table, content in written.items()}, n_reread, "writing CSV")
+    if altered := [table for table in tables if reread[table] != written[table]]:
+        raise ReconciliationError(f"writing CSV changed the text of {altered}")
     target.publish(version)
-    return reread
+    return n_reread
 
 
 def csv_folder_path(target: Namespace, name: str) -> str:

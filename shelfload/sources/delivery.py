@@ -125,8 +125,11 @@ class Delivery:
         return _parse(lookup(self.records, layouts, "file_path", "inner"))
 
     def parsed_once(self) -> Delivery:
-        """The same delivery for a job of several passes: parsed now, and stored divided by file."""
-        parsed = self.parsed().withColumn("record_text", F.when(is_malformed(), F.col("record_text")))
+        """The same delivery for a job of several passes over the values: parsed now, and stored divided by file.
+
+        Its parsed records lack record_id and record_text.
+        """
+        parsed = self.parsed().drop("record_id", "record_text")
         return replace(self, _stored=materialize(parsed, partition_by="file_key"))
 
     def parsed_file(self, file: CsvFile) -> DataFrame:

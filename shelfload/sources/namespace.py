@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from hashlib import sha256
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -25,6 +26,9 @@ from shelfload.concurrency import map_concurrently
 from shelfload.operators.frames import Tables, column, empty_table, quoted
 from shelfload.sources.filesystem import FileSystem, escaped_name, literal_path
 
+# What most file systems allow.
+MAX_FOLDER_NAME = 255
+
 
 @dataclass(frozen=True)
 class Version:
@@ -200,7 +204,10 @@ class Namespace:
         return f"{self.path}/_published/{number}.json"
 
     def _table_folder(self, name: str) -> str:
-        return f"{self.path}/{escaped_name(name)}"
+        folder = escaped_name(name)
+        if len(folder) > MAX_FOLDER_NAME:
+            folder = sha256(name.encode()).hexdigest()
+        return f"{self.path}/{folder}"
 
     def _point_view_at(self, version: Version) -> None:
         def select(folder: str, path: str) -> str:

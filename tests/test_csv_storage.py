@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from shelfload import Namespace, read_folder
-from shelfload.operators.reconcile import RowCountError
+from shelfload.operators.reconcile import ReconciliationError
 from shelfload.sources import csv_folder, csv_sink
 from shelfload.sources.csv_archive import read_archive, read_unpacked, unpack
 from shelfload.sources.csv_sink import csv_folder_path, publish_csv_folder, read_published_folder
@@ -79,6 +79,13 @@ def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, mon
         assert _records_in_order(spark, folder) == expected
 
 
+@pytest.mark.parametrize("records", [["1"], ["1", "id", "2"]], ids=["plain", "header repeated"])
+def test_only_the_first_line_of_a_large_marked_file_is_its_header(spark, tmp_path, monkeypatch, records):
+    monkeypatch.setattr(csv_folder, "WHOLE_PART_BYTES", 1)
+    folder = write_files(tmp_path, {"t.csv": "\r\n".join([f"{BOM}id", *records])})
+    assert _records_in_order(spark, folder) == records
+
+
 def test_unpacked_parts_hold_the_header_and_the_records_in_order(spark, tmp_path):
     records = [f"{number},x" for number in range(200)]
     data_dir = write_data_folder(tmp_path / "data", archive({"in/a.csv": ["id,x", *records], "in/zero.csv": [None]}))
@@ -127,14 +134,22 @@ def test_any_text_is_read_back_as_written(spark, tmp_path_factory, width, data):
     assert_rows(file.rows(), *[tuple(cell or None for cell in row) for row in rows])
 
 
-def test_a_new_folder_replaces_the_old_unless_its_count_is_wrong(spark, namespace, monkeypatch):
-    rows = texts(spark, "a", ("1",))
+@pytest.mark.parametrize(
+    "stored, complaint",
+    [([], "third from 1 to 0"), ([("1", "x ")], "text of"), ([("1x", None)], "text of")],
+    ids=["row lost", "character added", "character moved"],
+)
+def test_a_new_folder_replaces_the_old_unless_it_reads_back_wrong(spark, namespace, monkeypatch, stored, complaint):
+    rows, write = texts(spark, "a b", ("1", "x")), csv_sink.write_csv
     publish_csv_folder({"first": rows}, namespace, "out")
     publish_csv_folder({"second": rows, "empty": rows.limit(0)}, namespace, "out")
 
-    write = csv_sink.write_csv
-    monkeypatch.setattr(csv_sink, "write_csv", lambda *arguments: write(*arguments) + 1)
-    with pytest.raises(RowCountError, match="third from 2 to 1"):
+    def write_wrongly(intended, path, header):
+        write(texts(spark, "a b", *stored), path, header)
+        return write(intended, f"{path}.elsewhere", header)
+
+    monkeypatch.setattr(csv_sink, "write_csv", write_wrongly)
+    with pytest.raises(ReconciliationError, match=complaint):
         publish_csv_folder({"third": rows}, namespace, "out")
     files = read_published_folder(namespace, "out").csv_files()
-    assert [(file.stem, file.header) for file in files] == [("empty", ("a",)), ("second", ("a",))]
+    assert [(file.stem, file.header) for file in files] == [("empty", ("a", "b")), ("second", ("a", "b"))]

@@ -47,8 +47,9 @@ def test_a_new_reader_finds_the_last_of_many_publications(spark, namespace):
         assert Namespace(spark, namespace.path).versions()["t"].stamp == stamp
 
 
-def test_any_table_name_stays_inside_the_namespace(spark, namespace, tmp_path):
-    assert_rows(namespace.replace("../a [b]*: 100%", texts(spark, "a", ("1",))), ("1",))
+@pytest.mark.parametrize("name", ["../a [b]*: 100%", "図書館" * 14])
+def test_any_table_name_stays_inside_the_namespace(spark, namespace, tmp_path, name):
+    assert_rows(namespace.replace(name, texts(spark, "a", ("1",))), ("1",))
     assert [path.name for path in tmp_path.iterdir()] == ["tables"]
 
 
