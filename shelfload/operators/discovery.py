@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfload.declarations import Table, relations
-from shelfload.functions.casts import blank_to_null, try_date, try_decimal
-from shelfload.operators.cells import Cells, measure_columns
+from shelfload.functions.casts import try_date, try_decimal
+from shelfload.operators.cells import Cells
 from shelfload.operators.frames import Tables, any_of, column, local_table, session_of, spread, union_all
 
 ColumnPair = tuple[str, str, str]
@@ -21,19 +21,20 @@ def column_types(tables: Tables, min_percent: int = 90) -> DataFrame:
 
     Unlike inference, which one odd value decides, this asks only that ``min_percent`` of them convert.
     """
-
-    def measures(text: Column) -> list[Column]:
-        n_values = F.count(blank_to_null(text))
-        converted = {"date": try_date(text), "decimal(10,2)": try_decimal(text)}
-        fitting = {
-            name: F.when(F.count(value) * 100 >= n_values * min_percent, F.nullifzero(F.count(value)))
-            for name, value in converted.items()
-        }
-        data_type = F.coalesce(*[F.when(count.isNotNull(), name) for name, count in fitting.items()], F.lit("string"))
-        n_lost = n_values - F.coalesce(*fitting.values(), n_values)
-        return [data_type.alias("data_type"), n_values.alias("n_values"), n_lost.alias("n_lost")]
-
-    return measure_columns(tables, measures)
+    cells, text, n_values = Cells(tables), F.col("cell_text"), F.count("*")
+    n_converted = {"date": F.count(try_date(text)), "decimal(10,2)": F.count(try_decimal(text))}
+    fitting = {name: F.when(count * 100 >= n_values * min_percent, count) for name, count in n_converted.items()}
+    measures = (
+        cells.values()
+        .where(F.trim(text) != "")
+        .groupBy("column_id")
+        .agg(
+            F.coalesce(*[F.when(count.isNotNull(), name) for name, count in fitting.items()]).alias("data_type"),
+            n_values.alias("n_values"),
+            (n_values - F.coalesce(*fitting.values())).alias("n_lost"),
+        )
+    )
+    return cells.for_every_column(measures).fillna({"data_type": "string"})
 
 
 def _value_pairs(tables: Tables, pairs: Sequence[ColumnPair]) -> DataFrame:

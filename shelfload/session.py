@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keys compress so well that the default of one megabyte is already 100,000 rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A load has more distinct stages than the 100 whose generated code Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a wide plan.

@@ -50,13 +50,14 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _computed(batch: DataFrame) -> Iterator[None]:
-    batch.persist()
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows now and keep them for the length of a block. Spark computes lost partitions again."""
+    rows.persist()
     try:
-        batch.count()
-        yield
+        rows.count()
+        yield rows
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class StreamTarget:
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            with _computed(batch) if stateful else nullcontext():
+            with cached(batch) if stateful else nullcontext():
                 if not self._is_published(batch_id):
                     self.namespace.publish(*draft(batch), stamp=batch_id)
 

@@ -3,29 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfload.concurrency import run_concurrently
 from shelfload.declarations import ForeignKey, Table
 from shelfload.operators.conform import conform
-from shelfload.operators.frames import all_filled, column, labelled, union_all
+from shelfload.operators.frames import all_filled, column
 from shelfload.operators.joins import lookup
 from shelfload.operators.rows import add_counts, latest_rows
 from shelfload.plans.stage import ERROR_BUDGET
 from shelfload.sources.buckets import TouchedBuckets
-from shelfload.sources.delivery import Delivery, field_values, is_malformed, is_well_formed
+from shelfload.sources.delivery import Delivery, field_values, headers, is_malformed, is_well_formed
 from shelfload.sources.namespace import Version
-from shelfload.streaming.batches import StreamTarget, sightings
+from shelfload.streaming.batches import StreamTarget, cached, sightings
 
 STAGING, QUARANTINE, BUDGETS, WAITING = "staging", "quarantine", "budgets", "waiting"
 
 
-def _count_per_file(**kinds: DataFrame) -> DataFrame:
-    """Per file_path, a column of counts for each of the named tables."""
-    records = union_all(labelled(rows.select("file_path"), kind=kind) for kind, rows in kinds.items())
-    return records.groupBy("file_path").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+def _count_records(delivery: Delivery, rejects: DataFrame) -> DataFrame:
+    """n_staged, n_rejected and n_blank for each file with a header and records, without parsing them again."""
+    is_blank = F.col("record_text") == ""
+    per_file = delivery.records.groupBy("file_path")
+    totals = per_file.agg(F.count("*").alias("n_records"), F.count_if(is_blank).alias("n_blank"))
+    rejected = rejects.groupBy("file_path").agg(F.count("*").alias("n_rejected"))
+    n_staged = F.col("n_records") - F.col("n_rejected") - F.col("n_blank")
+    counts = totals.join(headers(delivery.files), "file_path").join(rejected, "file_path", "left").fillna(0)
+    return counts.select("file_path", n_staged.alias("n_staged"), "n_rejected", "n_blank")
 
 
 def stage_records(
@@ -37,18 +44,25 @@ def stage_records(
     """
     tables, place = target.namespace, ["file_key", "file_path", "record_id"]
 
-    def draft(batch: DataFrame) -> list[Version]:
-        parsed = Delivery(files, batch).parsed()
-        rows = parsed.where(is_well_formed()).select(*place, field_values())
-        rejects = parsed.where(is_malformed()).select(*place, "record_text", F.col("verdict").alias("reason"))
-        staged, rejected = tables.draft_all({STAGING: rows, QUARANTINE: rejects}, partition_by="file_key")
+    def draft_rows(delivery: Delivery) -> Version:
+        rows = delivery.parsed().where(is_well_formed()).select(*place, field_values())
+        return tables.appended(tables.draft(STAGING, rows, partition_by="file_key"))
 
-        blanks = parsed.where(F.col("record_text") == "")
-        counts = _count_per_file(n_staged=tables.scan(staged), n_rejected=tables.scan(rejected), n_blank=blanks)
+    def draft_rejects_and_budgets(delivery: Delivery) -> list[Version]:
+        malformed = delivery.parsed().where(is_malformed()).withColumnRenamed("verdict", "reason")
+        rejects = tables.draft(QUARANTINE, malformed.select(*place, "record_text", "reason"), partition_by="file_key")
+        counts = _count_records(delivery, tables.scan(rejects))
         budgets = TouchedBuckets(tables, BUDGETS, counts, ["file_path"])
         totals = add_counts(budgets.rows, counts, "file_path")
         flagged = totals.withColumn("over_budget", F.col("n_rejected") > error_budget)
-        return [tables.appended(staged), tables.appended(rejected), budgets.draft(flagged)]
+        return [tables.appended(rejects), budgets.draft(flagged)]
+
+    def draft(batch: DataFrame) -> list[Version]:
+        delivery = Delivery(files, batch)
+        staging, others = run_concurrently(
+            tables.spark, partial(draft_rows, delivery), partial(draft_rejects_and_budgets, delivery)
+        )
+        return [staging, *others]
 
     return target.start(records, draft)
 
@@ -68,6 +82,10 @@ def load_new_rows(staged: DataFrame, table: Table, target: StreamTarget) -> Stre
     return target.start(first_copies.unionByName(staged.where(~has_key)), draft, stateful=True)
 
 
+def _not_known(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_known").isNull()).drop("_known")
+
+
 def load_when_parent_arrives(
     children: DataFrame, parents: DataFrame, table: Table, key: ForeignKey, target: StreamTarget
 ) -> StreamingQuery:
@@ -84,11 +102,12 @@ def load_when_parent_arrives(
     events = conform(children, table).unionByName(known.select(*key.columns, "_known"), allowMissingColumns=True)
 
     def draft(batch: DataFrame) -> list[Version]:
-        keys = batch.where("_known").select(*key.columns)
+        keys = batch.where("_known").select(*key.columns, "_known")
         waiting = TouchedBuckets(tables, WAITING, batch.drop("_known"), key.columns)
-        pending = waiting.rows.unionByName(batch.where(F.col("_known").isNull()).drop("_known"))
-        released = tables.draft(table.name, lookup(pending, keys, key.columns, "left_semi"))
-        return [tables.appended(released), waiting.draft(lookup(pending, keys, key.columns, "left_anti"))]
+        pending = waiting.rows.unionByName(_not_known(batch))
+        with cached(lookup(pending, keys, key.columns)) as matched:
+            released = tables.draft(table.name, matched.where("_known").drop("_known"))
+            return [tables.appended(released), waiting.draft(_not_known(matched))]
 
     return target.start(events, draft, stateful=True)
 
