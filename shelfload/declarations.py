@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 from typing import Literal
 
@@ -71,14 +71,18 @@ class Table:
     def __post_init__(self) -> None:
         if not self.primary_key:
             raise ValueError(f"{self.name} needs a primary key")
-        keyed = set(self.primary_key).union(*(key.columns for key in self.foreign_keys))
-        if unknown := keyed - set(self.columns):
+        if unknown := set(self.key_columns) - set(self.columns):
             raise ValueError(f"keys of {self.name} use undeclared columns: {sorted(unknown)}")
 
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The columns of the primary key and of all foreign keys, each once."""
+        return list(dict.fromkeys(chain(self.primary_key, *(key.columns for key in self.foreign_keys))))
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])

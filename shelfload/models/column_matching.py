@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfload.functions.text import digit_form, shape
 from shelfload.operators.cells import Cells
-from shelfload.operators.frames import column
+from shelfload.operators.frames import column, spread
 from shelfload.operators.joins import lookup
 from shelfload.sources.delivery import Delivery, fields_as_rows, is_well_formed
 from shelfload.sources.scratch import materialize
@@ -21,7 +21,7 @@ def _looks(form: Column) -> Column:
 
 def _learn_looks(known: DataFrame) -> DataFrame:
     """(level, look, matched_column): for each look, the column that has the greatest share of it."""
-    cells = Cells({"known": known})
+    cells = Cells({"known": spread(known)})
     forms = cells.filled_values().groupBy("column_id", digit_form(F.col("cell_text")).alias("form")).count()
     looks = forms.select("column_id", "count", _looks(F.col("form"))).groupBy("column_id", "level", "look")
     n_filled = known.agg(*[F.count(column(name)) for name in known.columns]).first()

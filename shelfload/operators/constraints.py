@@ -50,6 +50,24 @@ def flag_orphans(
     return rows
 
 
+def orphan_totals(data: Tables, tables: Sequence[Table]) -> DataFrame:
+    """(table_name, n_orphan) for the tables that have rows with an unknown value in a key that must hold.
+
+    Such values are few or none, so they are found first and then brought to the rows, not the rows to their parents.
+    """
+
+    def orphans(table: Table) -> DataFrame:
+        keys = {f"_unknown{number}": key for number, key in enumerate(table.keys_that("fail"))}
+        rows = flagged = data[table.name].select(*map(column, table.key_columns))
+        for flag, key in keys.items():
+            known = data[key.parent.name].select(*map(column, key.parent.primary_key)).toDF(*key.columns)
+            unknown = with_true_size(keys_missing_from(rows, known, key.columns))
+            flagged = flag_matched(flagged, unknown, key.columns, flag, like=rows)
+        return flagged.where(any_of(map(F.col, keys))).select(F.lit(table.name).alias("table_name"))
+
+    return union_all(map(orphans, tables)).groupBy("table_name").agg(F.count("*").alias("n_orphan"))
+
+
 def primary_key_totals(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """Per table: ``n_unique`` non-null keys, ``n_rows``, and ``n_violations`` rows with a null or repeated key."""
     return count_primary_keys(data, tables).totals(

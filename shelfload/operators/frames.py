@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 Tables = Mapping[str, DataFrame]
 
 COPIES_PER_TASK = 100_000
+MAX_SKETCHES = 4096
 # Spark does not split files into pieces smaller than this.
 MIN_SPLIT_BYTES = 4 << 20
 # Below this, a shuffle costs more than the cores it would put to work can save.
@@ -79,6 +80,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if leaves_cores_idle else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All the rows, read by at most ``MAX_SKETCHES`` tasks, since one task has to merge a sketch from each."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def computed_once(value: Column) -> Column:
     """A costly value for a ``select``. A later filter would inline a plain projection and compute it again."""
     return F.explode(F.array(value))

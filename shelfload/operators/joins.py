@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from shelfload.operators.frames import column, estimated_bytes, shuffle_partitions
+from shelfload.operators.frames import column, estimated_bytes, for_sketching, shuffle_partitions
 from shelfload.sources.scratch import materialize
 
 On = str | Sequence[str] | Mapping[str, str]
@@ -56,16 +56,24 @@ def join_by_key(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(F.broadcast(right) if fits_broadcast(right) else right.hint("merge"), list(_key_pairs(on)), how)
 
 
-def frequent_items(value: Column, k: int) -> Column:
-    """An aggregate: the ``k`` commonest values as structs (item, count), from a sketch of bounded size."""
-    return F.call_function("approx_top_k", value, F.lit(k), F.lit(20 * k))
+def frequent_items(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
+    """(item, count, n_rows) for every value that at least one in ``one_in`` rows have.
+
+    One pass in bounded memory. A count is never too low, and too high by at most a tenth of that share.
+    """
+    commonest = F.call_function("approx_top_k", "value", F.lit(2 * one_in), F.lit(40 * one_in))
+    return (
+        for_sketching(rows.select(value.alias("value")))
+        .agg(commonest.alias("commonest"), F.count("*").alias("n_rows"))
+        .select(F.inline("commonest"), "n_rows")
+        .where(F.col("count") * one_in >= F.col("n_rows"))
+    )
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the keys that would take up a large part of a task, from one pass over the key columns."""
+    """The hashes of the keys that would take up a large part of a task."""
     one_in = min(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    n_rows, frequent = rows.agg(F.count("*"), frequent_items(key_hash, one_in)).first()
-    return [value for value, count in frequent if count > 1 and count * one_in >= n_rows]
+    return [value for value, count, _ in frequent_items(rows, key_hash, one_in).collect() if count > 1]
 
 
 def _scattered(rows: DataFrame, is_hot: Column, n_salts: int) -> DataFrame:

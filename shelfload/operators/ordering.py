@@ -30,7 +30,7 @@ def top_per_group(
 def nth_smallest(rows: DataFrame, group: str, value: str, n: int) -> DataFrame:
     """The ``n``-th smallest of each group's distinct values, as (group, nth); no row if it has fewer.
 
-    Values are hashed into 4n lanes. The n-th smallest of the lanes' minimums has at least n values
+    Values are hashed into 4n slots. The n-th smallest of the slots' minimums has at least n values
     at or below it, and on average only 15 percent more, so only those have to be sorted.
     """
 
@@ -39,8 +39,8 @@ def nth_smallest(rows: DataFrame, group: str, value: str, n: int) -> DataFrame:
         return ranked.where(F.col("rank_no") == n).select(group, F.col(value).alias("nth"))
 
     values = rows.select(group, value)
-    lane = F.pmod(F.xxhash64(value), F.lit(4 * n))
-    ceilings = nth_of(values.groupBy(group, lane).agg(F.min(value).alias(value)))
+    slot = F.pmod(F.xxhash64(value), F.lit(4 * n))
+    ceilings = nth_of(values.groupBy(group, slot).agg(F.min(value).alias(value)))
     is_candidate = F.col("nth").isNull() | (F.col(value) <= F.col("nth"))
     return nth_of(lookup(values, with_true_size(ceilings), group).where(is_candidate).select(group, value))
 

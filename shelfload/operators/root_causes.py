@@ -26,11 +26,10 @@ def _trace(staged: DataFrame, table: Table, traced_parents: Tables) -> DataFrame
     key = table.primary_key
     own = F.when(F.col("conflict"), _fault(table, key, "key_conflict"))
     own = own.when(is_too_long(table), _fault(table, key, "too_long"))
-    key_columns = dict.fromkeys([*key, *[name for link in table.foreign_keys for name in link.columns]])
     rows = (
         resolve_keys(staged, key)
         .select(*map(column, key), "row.*", "conflict")
-        .select(*map(column, key_columns), own.alias("_cause"), own.isNull().alias("_inherited"))
+        .select(*map(column, table.key_columns), own.alias("_cause"), own.isNull().alias("_inherited"))
     )
     for link in table.foreign_keys:
         parents = traced_parents[link.parent.name]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfload.declarations import Table, relations
 from shelfload.operators.cells import Cells, measure_columns
-from shelfload.operators.frames import Tables, column, labelled, union_all
+from shelfload.operators.frames import Tables, column, for_sketching, labelled, union_all
 from shelfload.operators.joins import frequent_items, lookup
 
 # Sketches keep 2**14 slots, for a standard error of about 0.8 percent.
@@ -31,7 +31,7 @@ def approx_distinct(tables: Tables) -> DataFrame:
         n_filled = F.count(text)
         return [n_filled.alias("n_filled"), F.least(F.hll_sketch_estimate(sketch), n_filled).alias("approx_distinct")]
 
-    return measure_columns(tables, measures)
+    return measure_columns({name: for_sketching(rows) for name, rows in tables.items()}, measures)
 
 
 def length_quantiles(tables: Tables, percents: Iterable[int] = (50, 90, 99)) -> DataFrame:
@@ -54,26 +54,17 @@ def length_quantiles(tables: Tables, percents: Iterable[int] = (50, 90, 99)) ->
     )
 
 
-def hot_foreign_keys(data: Tables, tables: Iterable[Table], min_percent: float = 1) -> DataFrame:
-    """The values that fill at least ``min_percent`` of a foreign key column's non-null rows.
-
-    One pass in bounded memory. Counts are never too low, and too high by at most a tenth of the threshold.
-    """
-    n_candidates = 2 * math.ceil(100 / min_percent)
+def hot_foreign_keys(data: Tables, tables: Iterable[Table], one_in: int = 100) -> DataFrame:
+    """The ``frequent_items`` among the non-null values of each foreign key column."""
 
     def hot_values(table: str, name: str) -> DataFrame:
         values = data[table].select(column(name).cast("string").alias("value")).dropna()
-        frequent = frequent_items(F.col("value"), n_candidates)
-        counted = values.agg(frequent.alias("frequent"), F.count("*").alias("n_filled"))
-        return labelled(counted.select("n_filled", F.inline("frequent")), child_table=table, child_column=name)
+        frequent = frequent_items(values, F.col("value"), one_in)
+        named = frequent.select("item", "n_rows", "count").toDF("key_value", "n_filled", "approx_rows")
+        return labelled(named, child_table=table, child_column=name)
 
     children = dict.fromkeys((table.name, name) for table, key in relations(tables) for name in key.columns)
-    return (
-        union_all(hot_values(*child) for child in children)
-        .where(F.col("count") * 100 >= F.col("n_filled") * min_percent)
-        .withColumnsRenamed({"item": "key_value", "count": "approx_rows"})
-        .select("child_table", "child_column", "key_value", "n_filled", "approx_rows")
-    )
+    return union_all(hot_values(*child) for child in children)
 
 
 def _bloom_word(key: Column, n_words: int) -> Column:
@@ -116,7 +107,7 @@ def surely_absent(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
 def key_sketch(rows: DataFrame, key: str) -> DataFrame:
     """One row with a theta sketch, at most 256 KB, of a column's distinct non-null values."""
     hashed = rows.where(column(key).isNotNull()).select(F.xxhash64(column(key).cast("string")).alias("hash"))
-    return hashed.agg(F.theta_sketch_agg("hash", SKETCH_PRECISION).alias("sketch"))
+    return for_sketching(hashed).agg(F.theta_sketch_agg("hash", SKETCH_PRECISION).alias("sketch"))
 
 
 def sketch_overlaps(sketches: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, generations, relations
 from shelfload.operators.conform import conform, n_lost_values
-from shelfload.operators.constraints import flag_orphans, is_too_long, primary_key_totals
-from shelfload.operators.frames import Tables, column, local_table, union_all
+from shelfload.operators.constraints import is_too_long, orphan_totals, primary_key_totals
+from shelfload.operators.frames import Tables, local_table
 from shelfload.operators.reconcile import require_equal_counts
 from shelfload.plans.load import drop_orphans
 from shelfload.sources.namespace import Namespace, Version
@@ -68,18 +68,6 @@ def _write(staged: DataFrame, table: Table, read: Callable[[str], DataFrame], fi
     return Candidate(version, Audit(n_staged=n_staged, n_dropped=n_staged - counts["n_candidate"], **counts))
 
 
-def _orphan_totals(data: Tables, tables: Sequence[Table]) -> DataFrame:
-    """(table_name, count) for the tables that have rows with a broken foreign key."""
-
-    def orphans(table: Table) -> DataFrame:
-        keys = table.keys_that("fail")
-        key_columns = dict.fromkeys(name for key in keys for name in key.columns)
-        flagged = flag_orphans(data[table.name].select(*map(column, key_columns)), keys, data, "_orphan")
-        return flagged.where("_orphan").select(F.lit(table.name).alias("table_name"))
-
-    return union_all(map(orphans, tables)).groupBy("table_name").count()
-
-
 def build_candidates(staged: Tables, tables: Sequence[Table], final: Namespace) -> list[Candidate]:
     """Write each table, parents first, and audit it. A parent outside ``tables`` is taken as published.
 
@@ -98,11 +86,11 @@ def build_candidates(staged: Tables, tables: Sequence[Table], final: Namespace)
         written.update(map_concurrently(final.spark, write, generation))
 
     data = {name: read(name) for name in {*written, *[key.parent.name for _, key in relations(tables)]}}
-    checks = [primary_key_totals(data, tables), _orphan_totals(data, tables)]
-    key_totals, orphan_totals = map_concurrently(final.spark, DataFrame.collect, checks)
+    checks = [primary_key_totals(data, tables), orphan_totals(data, tables)]
+    key_totals, orphans = map_concurrently(final.spark, DataFrame.collect, checks)
     n_written = {name: candidate.audit.n_candidate for name, candidate in written.items()}
     require_equal_counts(n_written, {row.table_name: row.n_rows for row in key_totals}, "writing the typed tables")
-    n_bad_key, n_orphan = {row.table_name: row.n_violations for row in key_totals}, dict(orphan_totals)
+    n_bad_key, n_orphan = {row.table_name: row.n_violations for row in key_totals}, dict(orphans)
 
     def audited(name: str) -> Candidate:
         audit = replace(written[name].audit, n_bad_key=n_bad_key[name], n_orphan=n_orphan.get(name, 0))
@@ -121,7 +109,10 @@ def publish_if_sound(candidates: Sequence[Candidate], final: Namespace) -> bool:
 
 
 def refresh(staged: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
-    """Replace all tables or none. The report has each table's ``Audit`` and whether it was ``published``."""
+    """Replace all tables or none. The report has each table's ``Audit`` and whether it was ``published``.
+
+    Published children of these tables are checked only if they are among them.
+    """
     create_missing_tables(tables, final)
     candidates = build_candidates(staged, tables, final)
     published = publish_if_sound(candidates, final)

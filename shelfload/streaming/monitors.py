@@ -32,7 +32,7 @@ def count_key_faults(
     They are n_rows, n_null_key and, under each name in ``checks``, the rows whose non-null foreign key
     is not in its fixed parent.
     """
-    needed = dict.fromkeys([per, *table.primary_key, *[name for key in checks.values() for name in key.columns]])
+    needed = dict.fromkeys([per, *table.key_columns])
 
     def draft(batch: DataFrame) -> list[Version]:
         flagged = batch
