@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shelfload import CleaningRules, Namespace, Warehouse, clean, read_folder, stage
+from shelfload.operators.csv_checks import sampled_field_widths
 from shelfload.operators.inference import read_inferred
 from shelfload.plans.clean import CLEANED
 from shelfload.plans.stage import WIDTHS_REPORT, split_rejects, stage_with_inferred_types
@@ -108,3 +109,10 @@ def test_files_are_delivered_with_their_inferred_types(spark, tmp_path, namespac
 
     tables, _ = read_inferred(delivery, keep_text={"phone"})
     assert_rows(tables["t.csv"].select("phone"), ("+99901",), (None,))
+
+
+def test_values_after_the_sample_can_overflow_its_width(spark, tmp_path):
+    lines = ["a", "", "x" * 39 + ",ragged", "x" * 51, "x" * 50]
+    folder = write_files(tmp_path, {"long.csv": "\n".join(lines), "short.csv": "a\n" + "x" * 51})
+    widths = sampled_field_widths(read_folder(spark, folder), n_records=2)
+    assert_rows(widths, ("long.csv", 1, 39, 50, 1), ("short.csv", 1, 51, 100, 0))
