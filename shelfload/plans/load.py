@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def resume_load(
     ``should_stop`` is asked with each table's name just before that table would be recorded.
     """
     finished = target.versions()
-    run_no = 1 + max((version.stamp or 0 for version in finished.values()), default=0)
+    run_no = 1 + max((version.run_no or 0 for version in finished.values()), default=0)
     for table in tables:
         if table.name in finished:
             continue
@@ -54,7 +55,7 @@ def resume_load(
         if should_stop(table.name):
             log.info("Run %d stopped with %s unfinished", run_no, table.name)
             return False
-        target.publish(draft, stamp=run_no)
+        target.publish(replace(draft, run_no=run_no))
     return True
 
 
@@ -68,7 +69,7 @@ def load_progress(tables: Iterable[Table], target: Namespace) -> DataFrame:
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("n_rows"),
             n_typed.alias("n_typed"),
-            F.lit(finished[table.name].stamp).cast("int").alias("written_in_run"),
+            F.lit(finished[table.name].run_no).cast("int").alias("written_in_run"),
         )
 
     none = local_table(target.spark, [], "table_name string, n_rows bigint, n_typed bigint, written_in_run int")

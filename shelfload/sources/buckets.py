@@ -29,11 +29,11 @@ class TouchedBuckets:
         stored = target.versions().get(name, Version(name, arrivals.schema))
         self.rows = target.scan(stored)
         self._target = target
-        self._n_buckets = 1 << (estimated_bytes(self.rows) // BUCKET_BYTES).bit_length()
-        self._bucketing = f"{self._n_buckets} by {','.join(key)}"
+        self._n_buckets = max(stored.n_buckets, 1 << (estimated_bytes(self.rows) // BUCKET_BYTES).bit_length())
+        self._key = ",".join(key)
         self._bucket = F.pmod(F.xxhash64(*[column(part).cast("string") for part in key]), F.lit(self._n_buckets))
         self._untouched = Version(name, stored.schema)
-        if stored.bucketing == self._bucketing:
+        if (stored.n_buckets, stored.bucket_key) == (self._n_buckets, self._key):
             numbers = [number for (number,) in arrivals.select(self._bucket).distinct().collect()]
             touched, self._untouched = stored.split(numbers)
             self.rows = target.scan(touched)
@@ -46,4 +46,4 @@ class TouchedBuckets:
         # Rebalancing gives each bucket few files, and still splits one that a hot key has swollen.
         bucketed = merged.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
         written = self._target.draft(name, bucketed, partition_by="_bucket").without_partition_column()
-        return replace(written, bucketing=self._bucketing).added_to(self._untouched)
+        return replace(written, n_buckets=self._n_buckets, bucket_key=self._key).added_to(self._untouched)

@@ -34,16 +34,18 @@ MAX_FOLDER_NAME = 255
 class Version:
     """The completely written folders of one table.
 
-    The folders divide the rows by the column ``partition_by``, or by a hash as ``bucketing`` describes,
-    or not at all. ``stamp`` numbers the run or batch behind them.
+    The folders divide the rows by the column ``partition_by``, or into ``n_buckets`` by a hash of
+    ``bucket_key``, or not at all. A resumable load notes its ``run_no``, and a stream its ``batch_id``.
     """
 
     name: str
     schema: StructType
     folders: tuple[str, ...] = ()
     partition_by: str | None = None
-    bucketing: str | None = None
-    stamp: int | None = None
+    n_buckets: int = 1
+    bucket_key: str | None = None
+    run_no: int | None = None
+    batch_id: int | None = None
 
     @classmethod
     def fresh(cls, name: str, schema: StructType) -> Version:
@@ -147,10 +149,10 @@ class Namespace:
         """The published rows of a table followed by those of a draft. Nothing is written again."""
         return draft.added_to(self.versions().get(draft.name))
 
-    def publish(self, *versions: Version, stamp: int | None = None) -> None:
+    def publish(self, *versions: Version) -> None:
         """Switch readers to all of these versions in one step. Other tables stay as they are."""
         self.create()
-        current = self.versions() | {version.name: replace(version, stamp=stamp) for version in versions}
+        current = self.versions() | {version.name: version for version in versions}
         pending = f"{self.path}/_published/{uuid4().hex}.pending"
         self._files.create(pending, _to_json(current.values()))
         self._files.move(pending, self._pointer(self._n_published + 1))
@@ -177,7 +179,8 @@ class Namespace:
         """Write a table that has grown by many appends again, in few files."""
         version = self.versions()[name]
         rows = self.scan(version).hint("rebalance", *filter(None, [version.partition_by]))
-        self.publish(self.draft(name, rows, version.partition_by), stamp=version.stamp)
+        compacted = self.draft(name, rows, version.partition_by)
+        self.publish(replace(compacted, run_no=version.run_no, batch_id=version.batch_id))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned versions, for a retention job to remove once nobody uses them."""

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfload.session import is_local
 from shelfload.sources.filesystem import literal_path
 
 # Without dictionaries a Parquet write is a third cheaper, and the files' size is closer to that in memory.
@@ -17,7 +18,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfload-"))
     return context.getCheckpointDir()

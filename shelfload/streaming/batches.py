@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ class StreamTarget:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with cached(batch) if stateful else nullcontext():
                 if not self._is_published(batch_id):
-                    self.namespace.publish(*draft(batch), stamp=batch_id)
+                    self.namespace.publish(*[replace(version, batch_id=batch_id) for version in draft(batch)])
 
         writer = (
             stream.writeStream.outputMode("update")
@@ -93,5 +93,7 @@ class StreamTarget:
             return writer.start()
 
     def _is_published(self, batch_id: int) -> bool:
-        stamps = [version.stamp for version in self.namespace.versions().values()]
-        return any(stamp is not None and stamp >= batch_id for stamp in stamps)
+        published = [version.batch_id for version in self.namespace.versions().values() if version.batch_id is not None]
+        if any(earlier > batch_id for earlier in published):
+            raise RuntimeError(f"the saved progress in {self.namespace.path} is behind its tables")
+        return batch_id in published

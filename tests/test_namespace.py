@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -41,10 +42,9 @@ def test_a_draft_is_invisible_and_listed_as_unused(spark, namespace):
 
 
 def test_a_new_reader_finds_the_last_of_many_publications(spark, namespace):
-    empty = Version("t", spark.range(0).schema)
-    for stamp in range(20):
-        namespace.publish(empty, stamp=stamp)
-        assert Namespace(spark, namespace.path).versions()["t"].stamp == stamp
+    for run_no in range(20):
+        namespace.publish(Version("t", spark.range(0).schema, run_no=run_no))
+        assert Namespace(spark, namespace.path).versions()["t"].run_no == run_no
 
 
 @pytest.mark.parametrize("name", ["../a [b]*: 100%", "図書館" * 14])
@@ -60,13 +60,13 @@ def test_catalog_views_follow_publications(spark, tmp_path):
     assert_rows(spark.table("shelves.t"), ("2", "it's 50%"), ("3", "y"))
 
 
-def test_compacting_keeps_rows_partitions_and_stamp(spark, namespace):
+def test_compacting_keeps_rows_partitions_and_batch_id(spark, namespace):
     for number in range(3):
         addition = namespace.draft("t", texts(spark, "part a", ("007", str(number))), partition_by="part")
-        namespace.publish(namespace.appended(addition), stamp=number)
+        namespace.publish(replace(namespace.appended(addition), batch_id=number))
     namespace.compact("t")
     version = namespace.versions()["t"]
-    assert (len(version.folders), version.stamp) == (1, 2)
+    assert (len(version.folders), version.batch_id) == (1, 2)
     assert_rows(namespace.read("t"), ("007", "0"), ("007", "1"), ("007", "2"))
 
 
@@ -83,6 +83,7 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, namespace, mon
     touched = merge([2], 3, table_bytes=7 * buckets.BUCKET_BYTES)
     assert (len(grown), len(touched), len(grown & touched)) == (8, 8, 7)
     assert merge([], 4, table_bytes=7 * buckets.BUCKET_BYTES) == touched
+    assert merge([], 4, table_bytes=buckets.BUCKET_BYTES) == touched
     assert len(merge([100], 5, table_bytes=8 * buckets.BUCKET_BYTES)) == 16
     assert_rows(namespace.read("t"), *(dict.fromkeys(range(100), 1) | {1: 2, 2: 3, 100: 5}).items())
 

@@ -105,7 +105,7 @@ def test_a_load_resumes_after_a_crash_without_touching_finished_tables(spark, na
     restarted = Namespace(spark, namespace.path)
     assert load.resume_load({name: staged[name] for name in staged.keys() - finished}, LIBRARY, restarted)
     assert files_under(f"{namespace.path}/{MEMBERS.name}") == files
-    assert [restarted.versions()[table.name].stamp for table in LIBRARY] == [1, 1, 1, 1, 2, 2]
+    assert [restarted.versions()[table.name].run_no for table in LIBRARY] == [1, 1, 1, 1, 2, 2]
     assert_rows(restarted.read(RETURNS.name), *LOADED_RETURNS)
 
 

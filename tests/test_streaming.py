@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload import Field, ForeignKey, Namespace, Table
+from shelfload.plans.load import resume_load
 from shelfload.sources import buckets
 from shelfload.streaming import loads, monitors
 from shelfload.streaming.batches import StreamTarget
@@ -68,6 +69,14 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch, pu
     assert_rows(feed.read(loads.QUARANTINE), (None, "junk"), (None, "junk"))
 
 
+def test_a_stream_can_carry_on_from_a_batch_load(spark, tmp_path):
+    loaded = {CARD.name: texts(spark, "card_id since", ("C1", None))}
+    resume_load(loaded, [CARD], Namespace(spark, f"{tmp_path}/out"))
+    feed = Feed(spark, tmp_path, lambda cards, target: loads.load_new_rows(cards, CARD, target), "card_id since")
+    feed.deliver([("C2", None)])
+    assert_rows(feed.read(CARD.name), ("C1", None), ("C2", None))
+
+
 def test_a_child_waits_until_its_parent_has_arrived(spark, tmp_path):
     def start(visits: DataFrame, cards: DataFrame, target: StreamTarget) -> StreamingQuery:
         return loads.load_when_parent_arrives(visits, cards, VISIT, VISIT.key_to(CARD), target)
