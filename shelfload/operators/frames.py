@@ -95,7 +95,7 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     shares = (
         rows.where(F.col(count) > 0)
         .withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(COPIES_PER_TASK))))
-        .repartition(shuffle_partitions(rows.sparkSession))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
     n_copies = F.least(F.col(count) - F.col("_done"), F.lit(COPIES_PER_TASK))
     return shares.withColumn("_copy", F.explode(F.sequence(F.lit(1), n_copies))).drop(count, "_done", "_copy")

@@ -6,13 +6,15 @@ Each run starts from nothing in a folder of its own. To follow live data, give t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.functions.casts import try_date
 from shelfload.lending.tables import BOOKS, EMPLOYEES, LOANS, MEMBERS, RETURNS
-from shelfload.queries.inputs import BOOK_UPDATES, UPDATE_ORDER, output, read_staged
+from shelfload.queries.inputs import BOOK_UPDATES, UPDATE_ORDER, read_staged
 from shelfload.sources.csv_archive import read_archive
 from shelfload.sources.parquet import read_table
 from shelfload.streaming import loads, monitors
@@ -20,61 +22,50 @@ from shelfload.streaming.batches import StreamTarget
 from shelfload.streaming.replay import replay
 
 
-def _new_target(spark: SparkSession) -> StreamTarget:
-    return StreamTarget(output(spark, None))
-
-
 def stream_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage CSV records as they arrive, quarantining malformed ones; return each file's running counts."""
-    archive, target = read_archive(spark, data_dir), _new_target(spark)
-    replay([archive.records], lambda records: loads.stage_records(archive.files, records, target))
-    return target.namespace.read(loads.BUDGETS)
+    archive = read_archive(spark, data_dir)
+    return replay([archive.records], partial(loads.stage_records, archive.files)).read(loads.BUDGETS)
 
 
 def stream_load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving loans into the typed table, dropping rows that were delivered before."""
-    loans, target = read_table(spark, data_dir, LOANS.name), _new_target(spark)
-    replay([loans], lambda arriving: loads.load_new_rows(arriving, LOANS, target))
-    return target.namespace.read(LOANS.name)
+    loans = read_table(spark, data_dir, LOANS.name)
+    return replay([loans], partial(loads.load_new_rows, table=LOANS)).read(LOANS.name)
 
 
 def stream_match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each arriving return back until its loan has arrived; return them all as 'loaded' or 'waiting'."""
-    target = _new_target(spark)
-    replay(
-        list(read_staged(spark, data_dir, RETURNS, LOANS).values()),
-        lambda returns, loans: loads.load_when_parent_arrives(returns, loans, RETURNS, RETURNS.key_to(LOANS), target),
-    )
-    loaded = target.namespace.read(RETURNS.name).withColumn("status", F.lit("loaded"))
-    return loaded.unionByName(target.namespace.read(loads.WAITING).withColumn("status", F.lit("waiting")))
+    returns, loans = read_staged(spark, data_dir, RETURNS, LOANS).values()
+    job = partial(loads.load_when_parent_arrives, table=RETURNS, key=RETURNS.key_to(LOANS))
+    written = replay([returns, loans], job)
+    loaded = written.read(RETURNS.name).withColumn("status", F.lit("loaded"))
+    return loaded.unionByName(written.read(loads.WAITING).withColumn("status", F.lit("waiting")))
 
 
 def stream_books_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current catalogue from a stream of late and resent updates."""
-    updates, target = read_table(spark, data_dir, BOOK_UPDATES), _new_target(spark)
-    replay([updates], lambda arriving: loads.keep_latest(arriving, BOOKS, UPDATE_ORDER, target))
-    return target.namespace.read(BOOKS.name)
+    updates = read_table(spark, data_dir, BOOK_UPDATES)
+    return replay([updates], partial(loads.keep_latest, table=BOOKS, order_by=UPDATE_ORDER)).read(BOOKS.name)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per issue day the arriving loans that lack a key or a known member, book or employee."""
-    staged, target = read_staged(spark, data_dir, LOANS, MEMBERS, BOOKS, EMPLOYEES), _new_target(spark)
+    staged = read_staged(spark, data_dir, LOANS, MEMBERS, BOOKS, EMPLOYEES)
     checks = {
         "n_unknown_member": LOANS.key_to(MEMBERS),
         "n_unknown_book": LOANS.key_to(BOOKS),
         "n_unknown_employee": LOANS.key_to(EMPLOYEES),
     }
 
-    def start(loans: DataFrame) -> StreamingQuery:
+    def start(loans: DataFrame, target: StreamTarget) -> StreamingQuery:
         dated = loans.withColumn("issue_day", try_date(F.col("issued_date")))
         return monitors.count_key_faults(dated, LOANS, "issue_day", checks, staged, target)
 
-    replay([staged[LOANS.name]], start)
-    return target.namespace.read(monitors.KEY_QUALITY)
+    return replay([staged[LOANS.name]], start).read(monitors.KEY_QUALITY)
 
 
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a return id arrives a second time, telling resends from conflicts."""
-    returns, target = read_table(spark, data_dir, RETURNS.name), _new_target(spark)
-    replay([returns], lambda arriving: monitors.alert_on_repeated_keys(arriving, RETURNS, target))
-    return target.namespace.read(monitors.ALERTS)
+    returns = read_table(spark, data_dir, RETURNS.name)
+    return replay([returns], partial(monitors.alert_on_repeated_keys, table=RETURNS)).read(monitors.ALERTS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 # Writes what a batch changes and returns the tables' next versions, without publishing them.
 DraftBatch = Callable[[DataFrame], Sequence[Version]]
 
@@ -37,16 +40,23 @@ def sightings(stream: DataFrame, by: Sequence[str], *measures: Column) -> DataFr
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply those ``STATE_SETTINGS`` that the session lacks, just while a query copies its settings."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """Supply the partitions and any ``STATE_SETTINGS`` that the session lacks, just while a query copies them."""
+    with _STARTING:
+        supplied = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if n_partitions:
+            supplied["spark.sql.shuffle.partitions"] = str(n_partitions)
+        before = {name: spark.conf.get(name, None) for name in supplied}
+        try:
+            for name, value in supplied.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @contextmanager
@@ -66,10 +76,12 @@ class StreamTarget:
 
     Without an ``interval`` such as "1 minute", a query handles what has arrived and then stops. Its
     progress is saved inside the namespace, so that tables and progress stay together.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first batch.
     """
 
     namespace: Namespace
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, draft: DraftBatch, stateful: bool = False) -> StreamingQuery:
         """Start or resume the query that publishes ``draft(batch)`` once for every batch.
@@ -89,7 +101,7 @@ class StreamTarget:
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
             .foreachBatch(on_batch)
         )
-        with _state_on_disk(stream.sparkSession):
+        with _state_settings(stream.sparkSession, self.state_partitions):
             return writer.start()
 
     def _is_published(self, batch_id: int) -> bool:

@@ -1,4 +1,4 @@
-"""Feed stored tables to a streaming job in several deliveries, as for a backfill or a rehearsal."""
+"""Feed stored tables to a streaming job in several deliveries, to rehearse it on past data."""
 
 from __future__ import annotations
 
@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.concurrency import map_concurrently
+from shelfload.operators.frames import estimated_bytes, shuffle_partitions
 from shelfload.sources.filesystem import FileSystem, literal_path
+from shelfload.sources.namespace import Namespace
 from shelfload.sources.scratch import PLAIN_ENCODING, scratch_folder
+from shelfload.streaming.batches import StreamTarget
 
 N_DELIVERIES = 3
 # A backlog is worked off in batches of at most this many bytes.
 MAX_BATCH_BYTES = 1 << 40
+# Each batch opens and saves the state of every partition, which is not worth doing for less input than this.
+MIN_BYTES_PER_PARTITION = 512 << 10
+
+
+def _state_partitions(tables: Sequence[DataFrame]) -> int:
+    """As many as shuffles have, unless the tables are small."""
+    n_worthwhile = 1 + sum(map(estimated_bytes, tables)) // MIN_BYTES_PER_PARTITION
+    return min(n_worthwhile, shuffle_partitions(tables[0].sparkSession))
 
 
 def watch_folder(like: DataFrame, folder: str) -> DataFrame:
@@ -23,15 +34,17 @@ def watch_folder(like: DataFrame, folder: str) -> DataFrame:
     return reader.parquet(literal_path(folder), recursiveFileLookup=True)
 
 
-def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], n_deliveries: int = N_DELIVERIES) -> None:
-    """Deal every row of the tables at random into deliveries, and run ``start(*streams)`` after each.
+def replay(
+    tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], n_deliveries: int = N_DELIVERIES
+) -> Namespace:
+    """Deal every row of the tables at random into deliveries, and run ``start(*streams, target=...)`` after each.
 
-    The query must stop when it has caught up. So it is restarted from its saved progress for each
-    delivery, and related rows reach it in any order.
+    The job is restarted from its saved progress for each delivery, and related rows reach it in any
+    order. Returns the new namespace, on scratch storage, that it has written to.
     """
     spark = tables[0].sparkSession
     root = scratch_folder(spark, "replay")
-    files = FileSystem(spark, root)
+    files, n_partitions = FileSystem(spark, root), _state_partitions(tables)
 
     def deal(table_no: int) -> None:
         dealt = tables[table_no].withColumn("_delivery", F.floor(F.rand(seed=table_no) * n_deliveries))
@@ -47,4 +60,7 @@ def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], n_
 
     map_concurrently(spark, deal, range(len(tables)))
     for delivery_no in range(n_deliveries):
-        start(*[deliver(table_no, delivery_no) for table_no in range(len(tables))]).awaitTermination()
+        streams = [deliver(table_no, delivery_no) for table_no in range(len(tables))]
+        target = StreamTarget(Namespace(spark, f"{root}/output"), state_partitions=n_partitions)
+        start(*streams, target=target).awaitTermination()
+    return Namespace(spark, f"{root}/output")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from shelfload.plans.load import resume_load
 from shelfload.sources import buckets
 from shelfload.streaming import loads, monitors
 from shelfload.streaming.batches import StreamTarget
-from shelfload.streaming.replay import watch_folder
+from shelfload.streaming.replay import replay, watch_folder
 from tests.support import assert_rows, texts
 
 CARD = Table("card", (Field.text("card_id"), Field.date("since")), ("card_id",))
@@ -77,6 +78,14 @@ def test_a_stream_can_carry_on_from_a_batch_load(spark, tmp_path):
     assert_rows(feed.read(CARD.name), ("C1", None), ("C2", None))
 
 
+def test_a_replay_delivers_every_row_in_several_batches_and_leaves_the_settings_alone(spark):
+    cards, before = [(f"C{number}", None) for number in range(30)], spark.conf.getAll
+    written = replay([texts(spark, "card_id since", *cards)], partial(loads.load_new_rows, table=CARD))
+    assert_rows(written.read(CARD.name), *cards)
+    assert written.versions()[CARD.name].batch_id == 2
+    assert spark.conf.getAll == before
+
+
 def test_a_child_waits_until_its_parent_has_arrived(spark, tmp_path):
     def start(visits: DataFrame, cards: DataFrame, target: StreamTarget) -> StreamingQuery:
         return loads.load_when_parent_arrives(visits, cards, VISIT, VISIT.key_to(CARD), target)
