@@ -1,4 +1,4 @@
-"""The command line. A command prints its report, and exits with 1 if the data was refused."""
+"""The command line. A command prints its report, and exits with 1 if the data was refused or 2 if it is missing."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from shelfload.queries.listing import ready_made_jobs
 from shelfload.session import build_session
 from shelfload.sources.csv_folder import read_folder
 from shelfload.sources.csv_sink import csv_folder_path
-from shelfload.sources.namespace import Namespace
+from shelfload.sources.namespace import MissingTableError, Namespace
 from shelfload.sources.warehouse import Warehouse
 
 # What a command reports, and whether it succeeded.
@@ -173,7 +173,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfload").setLevel(logging.INFO)
-    result, succeeded = options.action(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        result, succeeded = options.action(SparkSession.getActiveSession() or build_session(), options)
+    except (FileNotFoundError, MissingTableError, conform.MissingColumnsError) as error:
+        parser.exit(2, f"shelfload: {error}\n")
     if options.output:
         result.write.parquet(options.output)
     else:

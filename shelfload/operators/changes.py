@@ -23,7 +23,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     key = list(table.primary_key)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return resolve_keys(rows, key).withColumnsRenamed({"row": name, "conflict": f"{name}_conflict"})
+        return resolve_keys(rows, key).withColumnsRenamed({"_row": name, "_conflict": f"{name}_conflict"})
 
     def name_if_changed(field: Field) -> Column:
         before, after = (try_convert(F.col(side)[field.name], field.data_type) for side in ("old", "new"))

@@ -36,9 +36,30 @@ def conform(staged: DataFrame, table: Table, also: Sequence[str | Column] = ())
     return staged.select(*[converted(field).alias(field.name) for field in table.fields], *also)
 
 
+def _converted_keys(table: Table) -> dict[str, Field]:
+    return {f"_staged_{field.name}": field for field in table.converted_fields if field.name in table.key_columns}
+
+
+def with_typed_keys(staged: DataFrame, table: Table) -> DataFrame:
+    """Staged rows whose keys compare as they will once loaded, so that 2024-1-5 equals 2024-01-05.
+
+    The staged texts are kept in further columns, for ``with_staged_keys`` to put back.
+    """
+    for kept, field in _converted_keys(table).items():
+        staged = staged.withColumn(kept, column(field.name)).withColumn(field.name, converted(field))
+    return staged
+
+
+def with_staged_keys(rows: DataFrame, table: Table) -> DataFrame:
+    for kept, field in _converted_keys(table).items():
+        rows = rows.withColumn(field.name, column(kept)).drop(kept)
+    return rows
+
+
 def trusted_rows(staged: DataFrame, table: Table) -> DataFrame:
     """The typed rows that their primary key names without doubt, one per key."""
-    return conform(unambiguous_rows(staged, table.primary_key), table)
+    rows = unambiguous_rows(with_typed_keys(staged, table), table.primary_key)
+    return conform(with_staged_keys(rows, table), table)
 
 
 def n_lost_values(table: Table) -> Column:

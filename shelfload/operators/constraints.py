@@ -1,4 +1,7 @@
-"""Checks of primary keys, foreign keys and length limits for any set of declared tables."""
+"""Checks of primary keys, foreign keys and length limits for any set of declared tables.
+
+Values are compared as they are given: as text in staged tables, and by their type in loaded ones.
+"""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, generations
+from shelfload.operators.conform import with_typed_keys
 from shelfload.operators.constraints import is_too_long, needs_parent
 from shelfload.operators.frames import Tables, all_filled, column, labelled, session_of, union_all
 from shelfload.operators.joins import lookup
@@ -24,11 +25,11 @@ def _fault(table: Table, key: Sequence[str], kind: str) -> Column:
 def _trace(staged: DataFrame, table: Table, traced_parents: Tables) -> DataFrame:
     """Each non-null key with the ``_cause`` that keeps it out, if any, and whether that is ``_inherited``."""
     key = table.primary_key
-    own = F.when(F.col("conflict"), _fault(table, key, "key_conflict"))
+    own = F.when(F.col("_conflict"), _fault(table, key, "key_conflict"))
     own = own.when(is_too_long(table), _fault(table, key, "too_long"))
     rows = (
         resolve_keys(staged, key)
-        .select(*map(column, key), "row.*", "conflict")
+        .select(*map(column, key), "_row.*", "_conflict")
         .select(*map(column, table.key_columns), own.alias("_cause"), own.isNull().alias("_inherited"))
     )
     for link in table.foreign_keys:
@@ -49,7 +50,7 @@ def blocking_keys(staged: Tables, tables: Sequence[Table]) -> DataFrame:
     traced: dict[str, DataFrame] = {}
 
     def trace(table: Table) -> tuple[str, DataFrame]:
-        return table.name, _trace(staged[table.name], table, traced)
+        return table.name, _trace(with_typed_keys(staged[table.name], table), table, traced)
 
     for generation in generations(tables):
         traced.update(map_concurrently(session_of(staged), trace, generation))

@@ -18,21 +18,21 @@ def _others(rows: DataFrame, key: Sequence[str]) -> list[str]:
 
 
 def resolve_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per non-null key: its smallest ``row`` as a struct, its ``n_copies``, and whether they ``conflict``."""
+    """Per non-null key: its smallest ``_row`` as a struct, its ``_n_copies``, and whether they ``_conflict``."""
     rest = F.struct(*map(column, _others(rows, key)))
     conflict = F.min(rest) != F.max(rest)
     grouped = rows.where(all_filled(key)).groupBy(*map(column, key))
-    return grouped.agg(F.min(rest).alias("row"), F.count("*").alias("n_copies"), conflict.alias("conflict"))
+    return grouped.agg(F.min(rest).alias("_row"), F.count("*").alias("_n_copies"), conflict.alias("_conflict"))
 
 
 def unambiguous_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key: identical rows count once; null keys and keys with differing rows are left out."""
-    return resolve_keys(rows, key).where(~F.col("conflict")).select(*map(column, key), "row.*")
+    return resolve_keys(rows, key).where(~F.col("_conflict")).select(*map(column, key), "_row.*")
 
 
 def row_versions(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of copies in ``n_copies``."""
-    return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("n_copies"))
+    """The distinct rows, each with its number of copies in ``_n_copies``."""
+    return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_n_copies"))
 
 
 def most_complete_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,10 +44,11 @@ def most_complete_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     order: list[Column] = [sum((column(name).isNull().cast("int") for name in others), F.lit(0))]
     for name in others:
         order += [column(name).isNull(), column(name)]
+    best = F.min(F.struct(*order))
     return (
         row_versions(rows.where(all_filled(key)))
         .groupBy(*map(column, key))
-        .agg(F.min(F.struct(*order)).alias("best"), F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
+        .agg(best.alias("best"), F.sum("_n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
         .select(*map(column, key), *[F.col("best")[name].alias(name) for name in others], "n_rows", "n_versions")
     )
 
@@ -55,8 +56,8 @@ def most_complete_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def latest_rows(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per non-null key the whole row that comes last by ``order_by``."""
     ranked = F.struct(*map(column, [*order_by, *_others(rows, [*key, *order_by])]))
-    latest = rows.where(all_filled(key)).groupBy(*map(column, key)).agg(F.max(ranked).alias("row"))
-    return latest.select(*map(column, key), "row.*").select(*map(column, rows.columns))
+    latest = rows.where(all_filled(key)).groupBy(*map(column, key)).agg(F.max(ranked).alias("_row"))
+    return latest.select(*map(column, key), "_row.*").select(*map(column, rows.columns))
 
 
 def add_counts(totals: DataFrame, counts: DataFrame, key: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, generations
-from shelfload.operators.conform import conform
+from shelfload.operators.conform import conform, with_staged_keys, with_typed_keys
 from shelfload.operators.constraints import flag_orphans, is_too_long
 from shelfload.operators.frames import Tables, all_filled, column, labelled, repeat_rows, union_all
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import lookup, with_true_size
 from shelfload.operators.rows import resolve_keys, row_versions
 from shelfload.sources.namespace import Namespace, Version
 from shelfload.sources.scratch import materialize
@@ -25,36 +25,36 @@ def quarantine_name(table: Table) -> str:
 
 
 def _decide_keys(staged: DataFrame, table: Table, loaded_parents: Tables) -> DataFrame:
-    """One staged row per non-null key, with the key's rows as ``n_copies`` and the ``outcome`` of the first.
+    """One staged row per non-null key, with the key's rows as ``_n_copies`` and the ``_outcome`` of the first.
 
     Copies are only counted, so a heavily repeated row is not carried through the joins.
     """
     key = table.primary_key
-    rows = resolve_keys(staged, key).select(*map(column, key), "row.*", "n_copies", "conflict")
+    rows = resolve_keys(staged, key).select(*map(column, key), "_row.*", "_n_copies", "_conflict")
     outcome = (
-        F.when(F.col("conflict"), KEY_CONFLICT)
+        F.when(F.col("_conflict"), KEY_CONFLICT)
         .when(is_too_long(table), "too_long")
         .when(F.col("_orphan"), "orphan")
         .otherwise(LOADED)
     )
     flagged = flag_orphans(rows, table.foreign_keys, loaded_parents, "_orphan", like=staged)
-    return materialize(flagged.withColumn("outcome", outcome).drop("conflict", "_orphan"), partition_by="outcome")
+    return materialize(flagged.withColumn("_outcome", outcome).drop("_conflict", "_orphan"), partition_by="_outcome")
 
 
 def _rejected_rows(staged: DataFrame, decided: DataFrame, table: Table) -> DataFrame:
-    """Every staged row that is not loaded, unchanged, after its table_name and outcome."""
-    key, outcome = table.primary_key, F.col("outcome")
-    contested = lookup(staged, decided.where(outcome == KEY_CONFLICT).select(*map(column, key)), key, "left_semi")
-    conflicts = labelled(row_versions(contested), outcome=KEY_CONFLICT)
+    """Every staged row that is not loaded, unchanged, after its ``_table_name`` and ``_outcome``."""
+    key, outcome = table.primary_key, F.col("_outcome")
+    contested = with_true_size(decided.where(outcome == KEY_CONFLICT).select(*map(column, key)))
+    conflicts = labelled(row_versions(lookup(staged, contested, key, "left_semi")), _outcome=KEY_CONFLICT)
     versions = decided.where(outcome != KEY_CONFLICT).unionByName(conflicts)
-    copies = F.explode(F.create_map(outcome, F.lit(1), F.lit("repeat"), F.col("n_copies") - 1))
+    copies = F.explode(F.create_map(outcome, F.lit(1), F.lit("repeat"), F.col("_n_copies") - 1))
     counted = (
-        versions.where((outcome != LOADED) | (F.col("n_copies") > 1))
-        .select(copies.alias("outcome", "n_copies"), *map(column, staged.columns))
+        versions.where((outcome != LOADED) | (F.col("_n_copies") > 1))
+        .select(copies.alias("_outcome", "_n_copies"), *map(column, staged.columns))
         .where(outcome != LOADED)
     )
-    keyless = labelled(staged.where(~all_filled(key)), outcome="null_key")
-    return labelled(repeat_rows(counted, "n_copies").unionByName(keyless), table_name=table.name)
+    keyless = labelled(staged.where(~all_filled(key)), _outcome="null_key")
+    return labelled(repeat_rows(counted, "_n_copies").unionByName(keyless), _table_name=table.name)
 
 
 def refresh_with_quarantine(staged: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
@@ -64,26 +64,28 @@ def refresh_with_quarantine(staged: Tables, tables: Sequence[Table], final: Name
     key_conflict, too_long, orphan (its parent was not loaded) or loaded. Returns the rows per table
     and outcome, counted from what was written. A parent outside ``tables`` is taken as published.
     """
+    keyed = {table.name: with_typed_keys(staged[table.name], table) for table in tables}
     decided: dict[str, DataFrame] = {}
 
     def loaded(table: Table) -> DataFrame:
         if table.name not in decided:
             return final.read(table.name)
-        return conform(decided[table.name].where(F.col("outcome") == LOADED), table)
+        return conform(with_staged_keys(decided[table.name].where(F.col("_outcome") == LOADED), table), table)
 
     def decide(table: Table) -> tuple[str, DataFrame]:
         parents = {key.parent.name: loaded(key.parent) for key in table.foreign_keys}
-        return table.name, _decide_keys(staged[table.name], table, parents)
+        return table.name, _decide_keys(keyed[table.name], table, parents)
 
     def draft(table: Table) -> list[Version]:
-        rejected = _rejected_rows(staged[table.name], decided[table.name], table)
+        rejected = with_staged_keys(_rejected_rows(keyed[table.name], decided[table.name], table), table)
         return final.draft_all({table.name: loaded(table), quarantine_name(table): rejected})
 
     def outcomes(table: Table) -> DataFrame:
-        accepted = labelled(final.read(table.name).select(), table_name=table.name, outcome=LOADED)
-        return accepted.unionByName(final.read(quarantine_name(table)).select("table_name", "outcome"))
+        accepted = labelled(final.read(table.name).select(), _table_name=table.name, _outcome=LOADED)
+        return accepted.unionByName(final.read(quarantine_name(table)).select("_table_name", "_outcome"))
 
     for generation in generations(tables):
         decided.update(map_concurrently(final.spark, decide, generation))
     final.publish(*[version for pair in map_concurrently(final.spark, draft, tables) for version in pair])
-    return union_all(map(outcomes, tables)).groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
+    counts = union_all(map(outcomes, tables)).groupBy("_table_name", "_outcome").count()
+    return counts.toDF("table_name", "outcome", "n_rows")

@@ -187,6 +187,8 @@ def _record_columns() -> tuple[Column, Column, tuple[Column, ...]]:
 def read_folder(spark: SparkSession, folder: str, folder_format: FolderFormat = ANY_FORMAT) -> Delivery:
     """Every ``*.csv`` directly in the folder, with its name as file_path. Sub-folders are not searched."""
     files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     tables = [entry for entry in files.entries(files.absolute(folder)) if entry.name.endswith(".csv")]
     headers, blocks = [], local_table(spark, [], _BLOCK)
     for table, (header, contents) in zip(tables, map_concurrently(spark, partial(_read_blocks, spark), tables)):

@@ -30,6 +30,10 @@ from shelfload.sources.filesystem import FileSystem, escaped_name, literal_path
 MAX_FOLDER_NAME = 255
 
 
+class MissingTableError(LookupError):
+    """A table has not been published."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The completely written folders of one table.
@@ -110,13 +114,13 @@ class Namespace:
     def read(self, name: str) -> DataFrame:
         """The table as published now. Later publications don't change the returned DataFrame."""
         if (version := self.versions().get(name)) is None:
-            raise LookupError(f"no table {name} is published in {self.path}")
+            raise MissingTableError(f"no table {name} is published in {self.path}")
         return self.scan(version)
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all that are published. An empty namespace is an error."""
         if names is None and not (names := self.versions()):
-            raise LookupError(f"no table is published in {self.path}")
+            raise MissingTableError(f"no table is published in {self.path}")
         return {name: self.read(name) for name in names}
 
     def scan(self, version: Version) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.concurrency import run_concurrently
 from shelfload.declarations import ForeignKey, Table
-from shelfload.operators.conform import conform
+from shelfload.operators.conform import conform, with_typed_keys
 from shelfload.operators.frames import all_filled, column
 from shelfload.operators.joins import lookup
 from shelfload.operators.rows import add_counts, latest_rows
@@ -94,12 +94,12 @@ def load_when_parent_arrives(
     The state only remembers which keys have a parent. A batch learns that for each key that either
     stream mentions in it, so it never has to search the parents that came before.
     """
-    tables = target.namespace
+    tables, children = target.namespace, conform(children, table)
     mentions = children.select(*map(column, key.columns), F.lit(False).alias("by_parent")).union(
-        parents.select(*map(column, key.parent.primary_key), F.lit(True))
+        with_typed_keys(parents, key.parent).select(*map(column, key.parent.primary_key), F.lit(True))
     )
     known = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known")).where("_known")
-    events = conform(children, table).unionByName(known.select(*key.columns, "_known"), allowMissingColumns=True)
+    events = children.unionByName(known.select(*key.columns, "_known"), allowMissingColumns=True)
 
     def draft(batch: DataFrame) -> list[Version]:
         keys = batch.where("_known").select(*key.columns, "_known")

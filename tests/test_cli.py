@@ -42,3 +42,10 @@ def test_a_ready_made_job_is_listed_and_can_write_its_result(spark, sample_dir,
 def test_a_target_is_refused_by_a_job_that_writes_no_table(sample_dir, tmp_path):
     with pytest.raises(SystemExit, match="2"):
         main(["run", "row_counts", sample_dir, "--target", str(tmp_path)])
+
+
+@pytest.mark.parametrize("command, complaint", [("stage", "there is no folder"), ("show", "no table")])
+def test_missing_input_is_reported_in_one_line(spark, tmp_path, capsys, command, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        main([command, str(tmp_path / "nowhere"), str(tmp_path / "out")])
+    assert capsys.readouterr().err.startswith(f"shelfload: {complaint}")

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfload import Namespace, Warehouse, load_folder, refresh, refresh_with_quarantine
+from shelfload import Field, ForeignKey, Namespace, Table, Warehouse, load_folder, refresh, refresh_with_quarantine
 from shelfload.lending.tables import BOOKS, BRANCH, EMPLOYEES, LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators.conform import MissingColumnsError
 from shelfload.plans import load
@@ -95,6 +95,28 @@ def test_a_rejected_branch_takes_its_staff_loans_and_returns_along(spark, namesp
     assert _contents(namespace) == first
 
 
+def test_a_quarantine_leaves_columns_of_any_ordinary_name_alone(spark, namespace):
+    names = ["row", "outcome", "conflict", "table_name", "n_copies"]
+    appeals = Table("appeals", tuple(map(Field.text, names)), ("row",))
+    appeal = ("1", "upheld", "no", "fees", "3")
+    refresh_with_quarantine({"appeals": texts(spark, names, appeal, appeal)}, [appeals], namespace)
+    assert_rows(namespace.read("appeals"), appeal)
+    assert_rows(namespace.read(quarantine_name(appeals)), ("appeals", "repeat", *appeal))
+
+
+def test_tables_that_consist_of_their_key_alone(spark, namespace):
+    tags = Table("tags", (Field.text("tag"),), ("tag",))
+    links = Table("links", (Field.text("tag"), Field.date("day")), ("tag", "day"), (ForeignKey(("tag",), tags),))
+    days = [("a", "2024-1-5"), ("a", "2024-01-05"), ("a", "junk"), ("a", "2024-02-01"), ("b", "2024-02-01")]
+    staged = {"tags": texts(spark, "tag", ("a",), ("a",)), "links": texts(spark, "tag day", *days)}
+
+    audit = refresh(staged, [tags, links], namespace).select("table_name", "n_bad_key", "n_orphan")
+    assert_rows(audit, ("tags", 2, 0), ("links", 3, 1))
+    refresh_with_quarantine(staged, [tags, links], namespace)
+    assert_rows(namespace.read("tags"), ("a",))
+    assert_rows(namespace.read("links"), ("a", date(2024, 2, 1)))
+
+
 def test_a_load_resumes_after_a_crash_without_touching_finished_tables(spark, namespace):
     staged = staged_tables(spark, sound_library())
     with pytest.raises(PySparkException, match="lost input"):
