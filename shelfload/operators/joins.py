@@ -2,8 +2,8 @@
 
 A parent is broadcast only after a check of its size. Beyond that both sides are shuffled, and since
 Spark's adaptive skew handling does not reach a join whose parent has just been grouped by the join
-key, hot keys are salted here: their child rows are scattered over all tasks, and only their parent
-rows are copied to meet them.
+key, hot keys are salted here: their child rows are scattered over as many tasks as their share calls
+for, and only their parent rows are copied to meet them.
 
 ``on`` is a column name, a list of names, or a mapping from the child's names to the parent's.
 ``like`` may give a cheaper DataFrame with about the child's key distribution, such as the table that
@@ -12,11 +12,12 @@ it was derived from. It is searched for hot keys in the child's place and never
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from shelfload.operators.frames import column, estimated_bytes, for_sketching, shuffle_partitions
 from shelfload.sources.scratch import materialize
@@ -25,10 +26,10 @@ On = str | Sequence[str] | Mapping[str, str]
 
 # Spark estimates sizes from compressed files; in memory the rows take about this many times as much.
 DECOMPRESSION = 4
-# A hot key is cut into this many pieces per task, and a key is hot if it has a quarter of a task's fair share.
-SALTS_PER_TASK = 4
-# A key with fewer than one in this many rows is joined unsalted, however many tasks there are.
-MAX_HOT_KEYS = 2000
+# A key is cut into pieces of which at least this many make up a task's fair share.
+PIECES_PER_TASK = 8
+# Hot keys are found in a sample that has this many rows for each such piece.
+SAMPLED_ROWS_PER_PIECE = 100
 
 
 def _key_pairs(on: On) -> dict[str, str]:
@@ -70,22 +71,29 @@ def frequent_items(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
     )
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the keys that would take up a large part of a task."""
-    one_in = min(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    return [value for value, count, _ in frequent_items(rows, key_hash, one_in).collect() if count > 1]
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys that would take up a large part of a task, by the number of salts that they need."""
+    n_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, SAMPLED_ROWS_PER_PIECE * n_pieces)
+    piece = max(n_sampled / n_pieces, 1)
+    counts = rows.select(key_hash.alias("hash")).sample(n_sampled / n_rows, seed=0).groupBy("hash").count()
+    hot = defaultdict(list)
+    for value, count in counts.where(F.col("count") > piece).collect():
+        hot[4 ** math.ceil(math.log(count / piece, 4))].append(value)
+    return hot
 
 
-def _scattered(rows: DataFrame, is_hot: Column, n_salts: int) -> DataFrame:
+def _scattered(rows: DataFrame, n_salts: Column) -> DataFrame:
     """The rows with a ``_salt`` that is 0, or for hot rows depends on their place, so that even copies part ways.
 
     Each task first sorts its hot rows by content. If it is run again and gets its input in another
     order, it still sends the same rows to each salt.
     """
-    columns = [column(field.name) for field in rows.schema if not isinstance(field.dataType, MapType)]
+    columns = [column(field.name) for field in rows.schema if "map<" not in field.dataType.simpleString()]
     content = F.xxhash64(*columns, *map(F.isnull, columns))
-    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(n_salts))
-    in_order = rows.withColumn("_salt", F.when(is_hot, content)).sortWithinPartitions("_salt")
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), n_salts)
+    in_order = rows.withColumn("_salt", F.when(n_salts > 1, content)).sortWithinPartitions("_salt")
     return in_order.withColumn("_salt", F.when(F.col("_salt").isNull(), 0).otherwise(salt))
 
 
@@ -96,13 +104,13 @@ def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: Dat
     def key_hash(names: Iterable[str]) -> Column:
         return F.xxhash64(*[column(name).cast(field.dataType) for name, field in zip(names, common)])
 
-    child_hash, parent_hash = key_hash(keys), key_hash(keys.values())
-    if not (hot := [F.lit(value) for value in _hot_hashes(like, child_hash)]):
+    def n_salts(names: Iterable[str]) -> Column:
+        return F.coalesce(*[F.when(key_hash(names).isin(hashes), n) for n, hashes in hot.items()], F.lit(1))
+
+    if not (hot := _hot_hashes(like, key_hash(keys))):
         return child, parent
-    n_salts = SALTS_PER_TASK * shuffle_partitions(child.sparkSession)
-    last_salt = F.when(parent_hash.isin(hot), n_salts - 1).otherwise(0)
-    copied = parent.withColumn("_parent_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return _scattered(child, child_hash.isin(hot), n_salts), copied
+    copied = parent.withColumn("_parent_salt", F.explode(F.sequence(F.lit(0), n_salts(keys.values()) - 1)))
+    return _scattered(child, n_salts(keys)), copied
 
 
 def lookup(
