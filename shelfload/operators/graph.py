@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.operators.joins import lookup
-from shelfload.sources.scratch import materialize
-
-
-def _materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    counted = Observation()
-    stored = materialize(rows.observe(counted, F.count_if(condition).alias("n")))
-    return stored, counted.get["n"]
+from shelfload.sources.scratch import materialize, materialize_counting
 
 
 def link_to_first(rows: DataFrame, node: str, keys: Column) -> DataFrame:
@@ -36,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(high != low)
-    links, n_moved = _materialize_counting(links.distinct(), F.lit(True))
+    links, n_moved = materialize_counting(links.distinct(), F.lit(True))
     while n_moved:
         # Large star: an edge's lower end is replaced by that end's own smallest neighbour.
         below_low = links.groupBy(high.alias("node")).agg(F.min(low).alias("least"))
@@ -51,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | (low != least)).alias("moved"),
         )
         merged = tied.groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
-        links, n_moved = _materialize_counting(merged, F.col("moved"))
+        links, n_moved = materialize_counting(merged, F.col("moved"))
     return links.select(high.alias("node"), low.alias("root"))
 
 
@@ -66,7 +60,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     walks = links.select(
         "node", F.coalesce("next", "node").alias("at"), (~stops).cast("bigint").alias("n_steps"), stops.alias("ended")
     )
-    walks, n_open = _materialize_counting(walks, ~ended)
+    walks, n_open = materialize_counting(walks, ~ended)
     n_open_before = None
     while n_open not in (0, n_open_before):
         onward = walks.select("node", F.struct("at", "n_steps", "ended").alias("onward"))
@@ -74,6 +68,6 @@ def follow_links(links: DataFrame) -> DataFrame:
             "node", "onward.at", (F.col("n_steps") + F.col("onward.n_steps")).alias("n_steps"), "onward.ended"
         )
         n_open_before = n_open
-        walks, n_open = _materialize_counting(doubled, ~ended)
+        walks, n_open = materialize_counting(doubled, ~ended)
     last, n_steps = F.when(ended, F.col("at")), F.when(ended, F.col("n_steps"))
     return walks.select("node", last.alias("last"), n_steps.alias("n_steps"))

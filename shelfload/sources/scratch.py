@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfload.session import is_local
 from shelfload.sources.filesystem import literal_path
@@ -37,3 +38,18 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.options(**PLAIN_ENCODING).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and count on the way the rows that meet a condition, or all of them."""
+    counted = Observation()
+    stored = materialize(rows.observe(counted, F.count_if(F.lit(True) if condition is None else condition).alias("n")))
+    return stored, counted.get["n"]
+
+
+def freeze(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows to shared storage, so that every later read finds the same partitions in the same order."""
+    context, folder = rows.sparkSession.sparkContext, _shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
