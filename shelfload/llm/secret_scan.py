@@ -30,7 +30,7 @@ from shelfload.llm.words import document_frequencies
 RULES = {
     "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{15,})"),
     "url_password": re.compile(r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@"),
-    "assigned_value": re.compile(r"""[:=] {0,3}["']?(?!//)([^\s"'`,;=][^\s"'`,;]{7,})"""),
+    "assigned_value": re.compile(r"""[:=] {0,3}["']?(?!//|--)([^\s"'`,;=][^\s"'`,;]{7,})"""),
     "long_token": re.compile(r"([A-Za-z0-9+/_-]{20,}+={0,2})"),
 }
 CONTEXT_CHARACTERS = 48
