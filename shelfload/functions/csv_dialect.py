@@ -29,6 +29,9 @@ _END = r"(?![\s\S])"
 
 # A record with sound quoting, as it stands in a file: only its quoted fields hold line feeds.
 SOUND_RECORD = rf"{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+# The beginning of such a record. The group is its last field so far.
+UNFINISHED_RECORD = rf'(?:{_FIELD_IN_FILE},)*+({_FIELD_IN_FILE}\r?|"{_INSIDE_QUOTES})'
+_LEFT_OPEN = f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -89,17 +92,30 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a line holds a quote that could start or end a quoted field."""
-    return ~matches_whole(line, _INSIDE_QUOTES)
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that starts with this line is inside a quoted field at the line's end."""
+    return line.contains('"') & matches_whole(line, _LEFT_OPEN)
 
 
-def may_leave_quote_open(line: Column) -> Column:
-    """Whether a quoted field may start in this line and go on in the next."""
-    from_field_start = f'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
-    return matches_whole(line, f'{from_field_start}|{_INSIDE_QUOTES}",{from_field_start}')
+def line_role(line: Column) -> Column:
+    """One letter for what a line does to a record that reaches it inside a quoted field.
+
+    It continues (c), ends (e) or breaks (b) that record. The letter is a capital if the line ``leaves_quote_open``.
+    """
+    role = (
+        F.when(~line.contains('"') | matches_whole(line, f'{_INSIDE_QUOTES}(?:",{_LEFT_OPEN})?'), "c")
+        .when(matches_whole(line, rf'{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?'), "e")
+        .otherwise("b")
+    )
+    return F.when(leaves_quote_open(line), F.upper(role)).otherwise(role)
+
+
+def n_continuing(roles: Column) -> Column:
+    """Given the roles of some lines as one text: how many of the first lines an open record would run through."""
+    return F.length(F.regexp_extract(roles, r"\A[cC]*+", 0))
 
 
-def may_close_quote(line: Column) -> Column:
-    """Whether a quoted field from an earlier line may end in this one."""
-    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)')
+def ends_in_open_record(roles: Column, starts_inside: bool) -> Column:
+    """Whether ``split_records`` is inside a record after lines with these roles, provided that a later line ends it."""
+    finished = r"[CEB][cC]*+[eE]|(?![CEB][cC]*+\z)."
+    return F.concat(F.lit("C" if starts_inside else ""), roles).rlike(rf"\A(?:{finished})*+.")

@@ -2,15 +2,18 @@
 
 ``name.csv`` may be a file, or a folder of parts that each start with the header, as Spark writes
 them. Parts of moderate size are cut up by the task that reads them. Larger ones are read line by
-line in splits, and their lines are regrouped only if some value holds a line break.
+line in splits, and their lines are regrouped only if some value holds a line break. Both ways give
+the same records, and both fail on bytes that are not UTF-8 instead of replacing them.
 """
 
 from __future__ import annotations
 
 import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import filterfalse
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
 from shelfload.functions import csv_dialect
-from shelfload.operators.frames import labelled, local_table
+from shelfload.operators.frames import computed_once, labelled, local_table
 from shelfload.operators.joins import join_by_key
 from shelfload.sources.delivery import Delivery
 from shelfload.sources.filesystem import Entry, FileSystem, literal_path
@@ -26,7 +29,6 @@ from shelfload.sources.scratch import materialize
 
 WHOLE_PART_BYTES = 32 << 20
 LINES_PER_BLOCK = 1 << 13
-HEADER_SEARCH_BYTES = (1 << 12, 1 << 24)
 
 # Sub-folder of a table's folder with records that plain text cannot delimit, as JSON lines.
 UNDELIMITED = "_undelimited"
@@ -36,7 +38,8 @@ _BLOCK = (
     "file_path string, header string, crlf boolean, part string, split bigint, block bigint,"
     " text string, starts_part boolean, record string"
 )
-_HEADER = re.compile(rf"({csv_dialect.SOUND_RECORD}\r?)\n")
+_HEADER = re.compile(rf"{csv_dialect.SOUND_RECORD}\r?(?=\n)".encode())
+_UNFINISHED_HEADER = re.compile(csv_dialect.UNFINISHED_RECORD.encode())
 
 
 @dataclass(frozen=True)
@@ -60,26 +63,56 @@ def _is_hidden(entry: Entry) -> bool:
     return entry.name.startswith(("_", "."))
 
 
-def _first_record(files: FileSystem, table: Entry) -> str | None:
-    """The header with any carriage return, or None if the file is empty or its header is broken."""
-    parts = filterfalse(_is_hidden, files.entries(table.path)) if table.is_folder else [table]
-    part = next((part for part in parts if part.size and not part.is_folder), None)
-    if part is None:
-        return None
-    for limit in HEADER_SEARCH_BYTES:
-        complete = part.size <= limit
-        start = files.read_bytes(part.path, limit).decode("utf-8-sig", errors="replace")
-        if found := _HEADER.match(start + "\n" if complete else start):
-            return found.group(1) or None
-        if complete:
+class _UnreadableError(ValueError):
+    """A file has data, but no record can be read from it."""
+
+
+def _parts(files: FileSystem, table: Entry) -> Iterator[Entry]:
+    """The files with any bytes that make up a table, at any depth."""
+    if table.is_folder:
+        for entry in files.entries(table.path):
+            if not _is_hidden(entry):
+                yield from _parts(files, entry)
+    elif table.size:
+        yield table
+
+
+def _first_record(files: FileSystem, part: Entry) -> str | None:
+    """A part's header with any carriage return, however long it is; None if it has only a byte order mark."""
+    n_read, state = 0, b""
+    for chunk in chain(files.read_chunks(part.path), [b"\n"]):
+        text = state + chunk if n_read else chunk.removeprefix(BOM_UTF8)
+        n_read += len(chunk)
+        if not text:
+            return None
+        if found := _HEADER.match(text):
+            try:
+                if header := files.read_bytes(part.path, n_read - len(text) + found.end()).decode("utf-8-sig"):
+                    return header
+            except UnicodeDecodeError:
+                raise _UnreadableError("its header is not UTF-8") from None
+            raise _UnreadableError("its first line is blank")
+        if not (unfinished := _UNFINISHED_HEADER.fullmatch(text)):
             break
-    return None
+        # All that has to be remembered of a field is whether it is quoted, and whether that quote has closed.
+        field = unfinished[1]
+        is_closed = field.startswith(b'"') and field.count(b'"') % 2 == 0
+        state = field[:1] + field[field.rfind(b'"') :] if is_closed else field[:1]
+    raise _UnreadableError("the quoting of its header is broken")
+
+
+def _header(files: FileSystem, table: Entry) -> str | None:
+    """The header that all parts of a table must start with, or None if it has no data."""
+    header = next(filter(None, (_first_record(files, part) for part in _parts(files, table))), None)
+    if header and not table.is_folder and _is_hidden(table):
+        raise _UnreadableError("Spark does not read files whose names start with _ or a dot")
+    return header
 
 
 @cache
 def _whole_part_as_block() -> tuple[Column, ...]:
     return (
-        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_path").alias("part"),
         F.lit(0).cast("bigint").alias("split"),
         F.lit(0).cast("bigint").alias("block"),
         csv_dialect.without_byte_order_mark(F.col("value")).alias("text"),
@@ -87,29 +120,53 @@ def _whole_part_as_block() -> tuple[Column, ...]:
     )
 
 
-def _special_blocks(lines: DataFrame) -> DataFrame:
-    """The few blocks that open a part or may begin inside a record: (part, home, start, before).
+def _block_summaries(lines: DataFrame) -> DataFrame:
+    """Per block, all that its neighbours need to know.
 
-    A quoted field can straddle two blocks only if the last quote before the border may open one and
-    the first quote after it may close one. ``start`` is the block's first line that surely starts a
-    record, if any does, and ``before`` the last earlier block with such a line.
+    ``closes`` is whether the first line that stops an open record ends it well, null if no line does,
+    and ``after_stop`` the line after that one. The last two are whether the block ends in an open record.
     """
-    text, line_no = F.col("text"), F.col("line_no")
-    opens, closes = csv_dialect.may_leave_quote_open(text), csv_dialect.may_close_quote(text)
-    quote_line_no = F.when(csv_dialect.has_unpaired_quote(text), line_no)
-    summary = lines.groupBy("part", "home").agg(
-        F.min(line_no).alias("first_line"),
-        F.min(F.when(~closes, quote_line_no).when(~opens, quote_line_no + 1)).alias("first_sure_start"),
-        F.min_by(closes, quote_line_no).alias("first_quote_closes"),
-        F.max_by(opens, quote_line_no).alias("last_quote_opens"),
+    roles, first_line = F.col("roles"), F.col("first_line")
+    numbered = F.struct("line_no", csv_dialect.line_role(F.col("text")).alias("role"))
+    in_order = F.array_join(F.sort_array(F.collect_list(numbered))["role"], "")
+    n_continuing = csv_dialect.n_continuing(roles)
+    stops = n_continuing < F.length(roles)
+    return (
+        lines.groupBy("part", "home")
+        .agg(F.min("line_no").alias("first_line"), in_order.alias("roles"))
+        .select("part", "home", first_line, computed_once(roles).alias("roles"))
+        .select(
+            "part",
+            "home",
+            first_line,
+            F.when(stops, F.substr(roles, n_continuing + 1, F.lit(1)).isin("e", "E")).alias("closes"),
+            F.when(stops, first_line + n_continuing + 1).alias("after_stop"),
+            csv_dialect.ends_in_open_record(roles, starts_inside=False).alias("open_from_outside"),
+            csv_dialect.ends_in_open_record(roles, starts_inside=True).alias("open_from_inside"),
+        )
     )
+
+
+def _special_blocks(lines: DataFrame) -> DataFrame:
+    """The blocks that open a part or begin inside a record: (part, home, start, before).
+
+    ``start`` is where the block's first own record starts, if it has one, and ``before`` the last earlier
+    block that has. A block either sets whether the next begins inside a record, or passes that on, or
+    flips it. So the state at a border is the last one that was set, flipped as often as it has been since.
+    """
     earlier = Window.partitionBy("part").orderBy("home").rowsBetween(Window.unboundedPreceding, -1)
-    onward = Window.partitionBy("part").orderBy(F.desc("home")).rowsBetween(Window.unboundedPreceding, 0)
-    straddled = F.last("last_quote_opens", True).over(earlier) & F.last("first_quote_closes", True).over(onward)
+    later = Window.partitionBy("part").orderBy(F.desc("home")).rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = (F.col("closed_later") & F.col(f"open_from_{side}") for side in ("outside", "inside"))
+    flipped = F.col("flipped")
+    last_set = F.last(F.when(from_outside == from_inside, from_outside != flipped), True).over(earlier)
     return (
-        summary.withColumn("start", F.when(straddled, F.col("first_sure_start")).otherwise(F.col("first_line")))
+        _block_summaries(lines)
+        .withColumn("closed_later", F.last("closes", True).over(later).eqNullSafe(True))
+        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
+        .withColumn("begins_inside", last_set.eqNullSafe(True) != flipped)
+        .withColumn("start", F.when(F.col("begins_inside"), F.col("after_stop")).otherwise(F.col("first_line")))
         .withColumn("before", F.max(F.when(F.col("start").isNotNull(), F.col("home"))).over(earlier))
-        .where(F.col("before").isNull() | ~F.col("start").eqNullSafe(F.col("first_line")))
+        .where(F.col("before").isNull() | F.col("begins_inside"))
         .select("part", "home", "start", "before")
     )
 
@@ -117,7 +174,8 @@ def _special_blocks(lines: DataFrame) -> DataFrame:
 def _blocks_of_lines(lines: DataFrame) -> DataFrame:
     """Join numbered lines into texts of about a megabyte that each start at a record's beginning.
 
-    A block that may begin inside a record hands its first lines to the block before it.
+    A block that begins inside a record hands the rest of it to the block where it started. So a text
+    never holds more than one block and one record.
     """
     line_no, before = F.col("line_no"), F.col("before")
     lines = lines.withColumn("home", F.struct("split", (line_no - line_no % LINES_PER_BLOCK).alias("block")))
@@ -135,46 +193,53 @@ def _blocks_of_lines(lines: DataFrame) -> DataFrame:
 
 
 def _large_parts_as_blocks(spark: SparkSession, path: str, header: str) -> DataFrame:
-    parts = spark.read.text(literal_path(path), lineSep="\n").where(f"_metadata.file_size > {WHOLE_PART_BYTES}")
-    lines = parts.select(
-        F.col("_metadata.file_name").alias("part"),
+    parts = spark.read.text(literal_path(path), lineSep="\n", recursiveFileLookup=True)
+    lines = parts.where(f"_metadata.file_size > {WHOLE_PART_BYTES}").select(
+        F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("text"),
     )
     # Reading by lines has already taken off any byte order mark.
-    is_header = F.col("text") == header
-    one_record_per_line = (F.count_if(is_header) == 1) & ~F.bool_or(csv_dialect.may_leave_quote_open(F.col("text")))
-    if lines.groupBy("part").agg(one_record_per_line.alias("plain")).where(~F.col("plain")).isEmpty():
+    is_header, early_line_no = F.col("text") == header, F.when(F.col("split") == 0, F.col("line_no"))
+    header_comes_first = F.min(F.when(is_header, early_line_no)).eqNullSafe(F.min(early_line_no))
+    plain = header_comes_first & (F.count_if(is_header) == 1) & ~F.bool_or(csv_dialect.leaves_quote_open(F.col("text")))
+    if lines.groupBy("part").agg(plain.alias("plain")).where(~F.col("plain")).isEmpty():
         return lines.where(~is_header).withColumnsRenamed({"line_no": "block", "text": "record"})
     # Line numbers depend on how the scan was split, so they are stored before they are used twice.
     return _blocks_of_lines(materialize(lines))
 
 
-def _read_blocks(spark: SparkSession, table: Entry) -> tuple[str | None, list[DataFrame]]:
-    """The header of one file or folder of parts, and its content with some of the ``_BLOCK`` columns."""
+def _read_blocks(spark: SparkSession, table: Entry) -> tuple[str | None, list[DataFrame], str | None]:
+    """Of one file or folder of parts: its header, its content with some ``_BLOCK`` columns, and why it has neither."""
     files = FileSystem(spark, table.path)
-    if (header := _first_record(files, table)) is None:
-        return None, []
-    if not table.is_folder and _is_hidden(table):
-        # Spark would find no rows in such a file. This fails only the work that needs them.
-        complaint = F.raise_error(f"Spark does not read files whose names start with _ or a dot: {table.path}")
-        return header, [spark.range(1).select(complaint.cast("string").alias("record"))]
-
-    whole = spark.read.text(literal_path(table.path), wholetext=True)
+    try:
+        if (header := _header(files, table)) is None:
+            return None, [], None
+    except _UnreadableError as error:
+        return None, [], str(error)
+
+    whole = spark.read.text(literal_path(table.path), wholetext=True, recursiveFileLookup=True)
     blocks = [whole.where(f"_metadata.file_size <= {WHOLE_PART_BYTES}").select(*_whole_part_as_block())]
     if files.total_size(table.path) > WHOLE_PART_BYTES:
         blocks.append(_large_parts_as_blocks(spark, table.path, header))
     if table.is_folder and files.exists(undelimited := f"{table.path}/{UNDELIMITED}"):
-        blocks.append(spark.read.schema("record string").json(literal_path(undelimited), mode="FAILFAST"))
-    return header, blocks
+        # A tilde sorts after the path of any part.
+        aside = spark.read.schema("record string").json(literal_path(undelimited), mode="FAILFAST")
+        blocks.append(labelled(aside, part="~"))
+    return header, blocks, None
 
 
 @cache
 def _record_columns() -> tuple[Column, Column, tuple[Column, ...]]:
     """How blocks become records: the generator, the filter that leaves out each part's header, and the result."""
     text = F.col("record_text")
-    records = F.when(F.col("record").isNull(), csv_dialect.split_records(F.col("text"))).otherwise(F.array("record"))
+    not_utf8 = F.raise_error(F.concat_ws(" ", F.lit("there are bytes that are not UTF-8 in"), "part"))
+    records = (
+        F.when(~F.is_valid_utf8(F.coalesce("record", "text")), not_utf8)
+        .when(F.col("record").isNull(), csv_dialect.split_records(F.col("text")))
+        .otherwise(F.array("record"))
+    )
     wrong_header = F.raise_error(F.concat_ws(" ", F.lit("the parts differ in their header:"), "file_path", "part"))
     is_header = F.col("starts_part") & (F.col("index") == 0)
     keep = F.when(is_header, F.when(text == F.col("header"), False).otherwise(wrong_header)).otherwise(True)
@@ -190,9 +255,11 @@ def read_folder(spark: SparkSession, folder: str, folder_format: FolderFormat =
     if not files.exists(folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     tables = [entry for entry in files.entries(files.absolute(folder)) if entry.name.endswith(".csv")]
-    headers, blocks = [], local_table(spark, [], _BLOCK)
-    for table, (header, contents) in zip(tables, map_concurrently(spark, partial(_read_blocks, spark), tables)):
+    headers, faults, blocks = [], {}, local_table(spark, [], _BLOCK)
+    for table, (header, contents, fault) in zip(tables, map_concurrently(spark, partial(_read_blocks, spark), tables)):
         name = unquote(table.name) if folder_format.escaped_names else table.name
+        if fault:
+            faults[name] = fault
         crlf = folder_format.detect_crlf and header is not None and header.endswith("\r")
         headers.append((name, header[:-1] if crlf else header))
         for content in contents:
@@ -201,4 +268,4 @@ def read_folder(spark: SparkSession, folder: str, folder_format: FolderFormat =
 
     generator, keep, result = _record_columns()
     records = blocks.select("*", generator).where(keep).select(*result)
-    return Delivery(local_table(spark, headers, "file_path string, header_text string"), records)
+    return Delivery(local_table(spark, headers, "file_path string, header_text string"), records, faults)

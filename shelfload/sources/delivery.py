@@ -5,9 +5,10 @@ Expressions that every file needs are cached, because building them is what a sm
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from shelfload.functions import csv_dialect
 from shelfload.functions.names import column_names, file_key, file_stem, safe_name
 from shelfload.operators.frames import computed_once, spread
 from shelfload.operators.joins import lookup
-from shelfload.sources.scratch import materialize
+from shelfload.sources.scratch import materialize_counting
 
 
 @cache
@@ -97,20 +98,23 @@ def _parse(records: DataFrame) -> DataFrame:
 class Delivery:
     """``files`` is (file_path, header_text); ``records`` is (record_id, file_path, record_text).
 
-    A record_id is any value that sorts a file's records into their order.
+    A record_id is any value that sorts a file's records into their order. ``faults`` says by file_path
+    why a file that holds data has no header_text.
     """
 
     files: DataFrame
     records: DataFrame
+    faults: Mapping[str, str] = MappingProxyType({})
     _stored: DataFrame | None = None
+    _n_malformed: int | None = None
 
     def where(self, condition: Column) -> Delivery:
         """The files that meet a condition on ``file_path``."""
-        return Delivery(self.files.where(condition), self.records.where(condition))
+        return Delivery(self.files.where(condition), self.records.where(condition), self.faults)
 
     def spread(self) -> Delivery:
         """See ``frames.spread``."""
-        return Delivery(self.files, spread(self.records))
+        return Delivery(self.files, spread(self.records), self.faults)
 
     def positions(self) -> DataFrame:
         """(file_path, column_no) for each header field."""
@@ -130,7 +134,14 @@ class Delivery:
         Its parsed records lack record_id and record_text.
         """
         parsed = self.parsed().drop("record_id", "record_text")
-        return replace(self, _stored=materialize(parsed, partition_by="file_key"))
+        stored, n_malformed = materialize_counting(parsed, is_malformed(), partition_by="file_key")
+        return replace(self, _stored=stored, _n_malformed=n_malformed)
+
+    def count_malformed(self) -> dict[str, int]:
+        """The malformed records of each file that has any. This takes no pass if ``parsed_once`` has met none."""
+        if self._n_malformed == 0:
+            return {}
+        return dict(self.parsed().where(is_malformed()).groupBy("file_path").count().collect())
 
     def parsed_file(self, file: CsvFile) -> DataFrame:
         """One file's share of ``parsed``, which needs no join."""
@@ -162,9 +173,14 @@ class CsvFile:
 
     @property
     def is_empty(self) -> bool:
-        """Whether the file has no usable header, which makes it count as a zero-byte file."""
+        """Whether the file has no usable header. Unless it has a ``fault``, it counts as a zero-byte file."""
         return not self.header
 
+    @property
+    def fault(self) -> str | None:
+        """Why no record can be read from the file although it holds data."""
+        return self.delivery.faults.get(self.file_path)
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Every record with its ``fields`` and ``verdict``."""

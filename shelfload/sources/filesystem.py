@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+FIRST_CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 10, 4 << 20
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -57,11 +60,16 @@ class FileSystem:
             raise OSError(f"could not create {path}")
 
     def read_bytes(self, path: str, limit: int | None = None) -> bytes:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-        finally:
-            stream.close()
+
+    def read_chunks(self, path: str) -> Iterator[bytes]:
+        """A file's bytes in pieces that start small, for a reader who may stop early."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            size = FIRST_CHUNK_BYTES
+            while chunk := bytes(stream.readNBytes(size)):
+                yield chunk
+                size = min(4 * size, MAX_CHUNK_BYTES)
 
     def create(self, path: str, content: bytes = b"") -> None:
         """Write a new file. An existing one is an error."""

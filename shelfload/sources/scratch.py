@@ -40,10 +40,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+def materialize_counting(
+    rows: DataFrame, condition: Column | None = None, partition_by: str | None = None
+) -> tuple[DataFrame, int]:
     """``materialize``, and count on the way the rows that meet a condition, or all of them."""
-    counted = Observation()
-    stored = materialize(rows.observe(counted, F.count_if(F.lit(True) if condition is None else condition).alias("n")))
+    counted, count = Observation(), F.count("*") if condition is None else F.count_if(condition)
+    stored = materialize(rows.observe(counted, count.alias("n")), partition_by)
     return stored, counted.get["n"]
 
 
