@@ -9,24 +9,39 @@ from pyspark.sql import functions as F
 
 from shelfload.declarations import ForeignKey, Table, parents_first
 from shelfload.functions.casts import month_of
+from shelfload.operators.conform import conform
 from shelfload.operators.frames import Tables, all_filled, column, labelled
 from shelfload.operators.joins import drop_matched, join_by_key, keys_missing_from, with_true_size
 from shelfload.operators.reconcile import reconcile
 from shelfload.operators.rows import latest_rows
 from shelfload.sources.buckets import TouchedBuckets
-from shelfload.sources.namespace import Namespace
+from shelfload.sources.namespace import LayoutError, Namespace
 from shelfload.sources.scratch import materialize
 
 UNKNOWN_MONTH = "unknown"
 
 
+def start_from(first_rows: DataFrame, table: Table, target: Namespace) -> None:
+    """See to it that a typed table is there to be changed.
+
+    One that was never loaded gets ``first_rows``. One that another job has left as text is converted.
+    """
+    target.publish_missing({table.name: first_rows})
+    stored = target.read(table.name)
+    if any(stored.schema[field.name].dataType != field.data_type for field in table.fields if field.name in stored.columns):
+        further = [column(name) for name in stored.columns if name not in table.columns]
+        target.replace(table.name, conform(stored, table, also=further))
+
+
 def insert_placeholders(child: DataFrame, key: ForeignKey, target: Namespace) -> int:
     """Append to the published parent a row for each key that the child names in vain; return how many.
 
-    A placeholder holds only its key and ``is_placeholder``. Existing rows are not rewritten, so if the
-    table did not have that column yet, it is null for them.
+    A placeholder holds only its key and ``is_placeholder``. Existing rows are written again only if the
+    table does not have that column yet.
     """
     parent = target.read(key.parent.name)
+    if "is_placeholder" not in parent.columns:
+        parent = target.replace(key.parent.name, parent.withColumn("is_placeholder", F.lit(False)))
     named = child.where(all_filled(key.columns)).select(*[column(name).alias(to) for name, to in key.on.items()])
     missing = keys_missing_from(named, parent, key.parent.primary_key)
     rows = parent.limit(0).unionByName(missing.withColumn("is_placeholder", F.lit(True)), allowMissingColumns=True)
@@ -70,6 +85,8 @@ def store_partitioned(rows: DataFrame, name: str, partition_by: str, target: Nam
 
 def reload_partition(rows: DataFrame, name: str, partition_by: str, value: str, target: Namespace) -> DataFrame:
     """Replace one partition of a table by its share of ``rows``, even if that is none. No other file is touched."""
+    if target.versions()[name].partition_by != partition_by:
+        raise LayoutError(f"{name} is not stored by {partition_by}")
     reloaded = target.draft(name, rows.where(column(partition_by) == value), partition_by)
     _, others = target.versions()[name].split([value])
     target.publish(reloaded.added_to(others))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from shelfload.concurrency import map_concurrently
 from shelfload.operators.frames import Tables, column, empty_table, quoted
-from shelfload.sources.filesystem import FileSystem, escaped_name, literal_path
+from shelfload.sources.filesystem import Entry, FileSystem, escaped_name, literal_path
 
 # What most file systems allow.
 MAX_FOLDER_NAME = 255
@@ -34,12 +34,18 @@ class MissingTableError(LookupError):
     """A table has not been published."""
 
 
+class LayoutError(ValueError):
+    """Folders that are divided or typed differently cannot be read as one table."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The completely written folders of one table.
 
     The folders divide the rows by the column ``partition_by``, or into ``n_buckets`` by a hash of
-    ``bucket_key``, or not at all. A resumable load notes its ``run_no``, and a stream its ``batch_id``.
+    ``bucket_key``, or not at all. If they hold changes, ``query`` is the SQL that makes the table of
+    these ``{rows}``. A resumable load notes its ``load_id`` and ``run_no``, and a stream its ``batch_id``.
+    A table that is ``declared_only`` has been created, but never loaded.
     """
 
     name: str
@@ -50,6 +56,9 @@ class Version:
     bucket_key: str | None = None
     run_no: int | None = None
     batch_id: int | None = None
+    load_id: str | None = None
+    query: str | None = None
+    declared_only: bool = False
 
     @classmethod
     def fresh(cls, name: str, schema: StructType) -> Version:
@@ -68,8 +77,22 @@ class Version:
         return replace(self, schema=StructType(kept), partition_by=None)
 
     def added_to(self, earlier: Version | None) -> Version:
-        """A version with the rows of both."""
-        return self if earlier is None else replace(self, folders=earlier.folders + self.folders)
+        """A version with the rows of both. It may have columns that the earlier rows lack."""
+        if earlier is None or not earlier.folders:
+            return self
+        own, earlier_columns = ({field.simpleString() for field in version.schema} for version in (self, earlier))
+        if earlier.partition_by != self.partition_by or earlier.query not in (None, self.query):
+            raise LayoutError(f"the stored rows of {self.name} are laid out differently from the new ones")
+        if not earlier_columns <= own:
+            raise LayoutError(f"the new rows of {self.name} lack the stored columns {sorted(earlier_columns - own)}")
+        return replace(self, folders=earlier.folders + self.folders)
+
+    def require_one_layout(self) -> None:
+        divided_by = {unquote(folder.partition("/")[2].partition("=")[0]) for folder in self.folders}
+        if self.partition_by is not None and divided_by - {self.partition_by}:
+            raise LayoutError(f"not all folders of {self.name} are divided by {self.partition_by}")
+        if self.partition_by is None and divided_by & set(self.schema.names):
+            raise LayoutError(f"some folders of {self.name} are divided by one of its columns")
 
 
 def _partition_value(folder: str) -> str:
@@ -111,6 +134,10 @@ class Namespace:
             self._current, self._n_published = {version.name: version for version in versions}, latest
         return dict(self._current)
 
+    def loaded(self) -> dict[str, Version]:
+        """The ``versions`` of the tables that have been given content, even if that was no row."""
+        return {name: version for name, version in self.versions().items() if not version.declared_only}
+
     def read(self, name: str) -> DataFrame:
         """The table as published now. Later publications don't change the returned DataFrame."""
         if (version := self.versions().get(name)) is None:
@@ -125,6 +152,8 @@ class Namespace:
 
     def scan(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""
+        if version.query is not None:
+            return self.spark.sql(version.query, rows=self.scan(replace(version, query=None)))
         if not version.folders:
             return empty_table(self.spark, version.schema)
         reader, paths = self.spark.read.schema(version.schema), map(literal_path, self.paths(version))
@@ -155,6 +184,8 @@ class Namespace:
 
     def publish(self, *versions: Version) -> None:
         """Switch readers to all of these versions in one step. Other tables stay as they are."""
+        for version in versions:
+            version.require_one_layout()
         self.create()
         current = self.versions() | {version.name: version for version in versions}
         pending = f"{self.path}/_published/{uuid4().hex}.pending"
@@ -174,8 +205,8 @@ class Namespace:
         return self.read_all(tables)
 
     def publish_missing(self, tables: Tables) -> None:
-        """Give each of these tables that does not exist yet its first content."""
-        published = self.versions()
+        """Give each of these tables that has never been loaded its first content."""
+        published = self.loaded()
         if missing := {name: rows for name, rows in tables.items() if name not in published}:
             self.publish(*self.draft_all(missing))
 
@@ -184,18 +215,24 @@ class Namespace:
         version = self.versions()[name]
         rows = self.scan(version).hint("rebalance", *filter(None, [version.partition_by]))
         compacted = self.draft(name, rows, version.partition_by)
-        self.publish(replace(compacted, run_no=version.run_no, batch_id=version.batch_id))
+        self.publish(replace(version, folders=compacted.folders, n_buckets=1, bucket_key=None))
 
     def unused_folders(self) -> list[str]:
-        """Superseded and abandoned versions, for a retention job to remove once nobody uses them."""
-        used = {
-            f"{self._table_folder(name)}/{folder.partition('/')[0]}"
-            for name, version in self.versions().items()
-            for folder in version.folders
-        }
-        tables = [entry.path for entry in self._files.entries(self.path) if entry.is_folder]
-        written = [entry for table in tables for entry in self._files.entries(table)]
-        return sorted({entry.path for entry in written if entry.name.startswith("_version=")} - used)
+        """Superseded and abandoned versions, partitions and buckets, for a retention job to remove."""
+        used = {path for version in self.versions().values() for path in self.paths(version)}
+        partly_used = {path.rpartition("/")[0] for path in used}
+
+        def folders_in(path: str) -> list[Entry]:
+            return [entry for entry in self._files.entries(path) if entry.is_folder]
+
+        written = [
+            part.path
+            for table in folders_in(self.path)
+            for version in folders_in(table.path)
+            if version.name.startswith("_version=")
+            for part in (folders_in(version.path) if version.path in partly_used else [version])
+        ]
+        return sorted(set(written) - used)
 
     def _count_publications(self) -> int:
         """Probes in doubling steps, so that a long-running stream's history is never listed."""
@@ -224,4 +261,6 @@ class Namespace:
 
         typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in version.schema)
         query = " UNION ALL ".join([f"SELECT {typed} WHERE false", *map(select, version.folders, self.paths(version))])
+        if version.query is not None:
+            query = version.query.format(rows=f"({query})")
         self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self._catalog_schema)}.{quoted(version.name)} AS {query}")
