@@ -5,8 +5,8 @@ Parquet enforces none of these, so the loads and checks of this package read the
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 from itertools import chain, groupby
 from operator import attrgetter
 from typing import Literal
@@ -40,12 +40,14 @@ class ForeignKey:
     """Columns that name a row of ``parent`` by its primary key.
 
     With ``on_orphan="fail"`` a null passes and an unknown value blocks the refresh. With
-    ``"drop"`` rows with a null or unknown value are left out of the load.
+    ``"drop"`` rows with a null or unknown value are left out of the load. A ``loose`` key, of one text
+    column, matches regardless of case and trailing spaces, and is loaded in its parent's spelling.
     """
 
     columns: tuple[str, ...]
     parent: Table
     on_orphan: Literal["fail", "drop"] = "fail"
+    loose: bool = False
 
     def __post_init__(self) -> None:
         if len(self.columns) != len(self.parent.primary_key):
@@ -73,6 +75,9 @@ class Table:
             raise ValueError(f"{self.name} needs a primary key")
         if unknown := set(self.key_columns) - set(self.columns):
             raise ValueError(f"keys of {self.name} use undeclared columns: {sorted(unknown)}")
+        may_be_loose = {(name,) for name in self.columns_of_type(StringType) if name not in self.primary_key}
+        if any(key.loose and key.columns not in may_be_loose for key in self.foreign_keys):
+            raise ValueError(f"a loose key of {self.name} must be one text column outside its primary key")
 
     @property
     def columns(self) -> list[str]:
@@ -125,3 +130,19 @@ def generations(tables: Iterable[Table]) -> list[list[Table]]:
 def relations(tables: Iterable[Table]) -> list[tuple[Table, ForeignKey]]:
     """Every foreign key with the table that declares it."""
     return [(table, key) for table in tables for key in table.foreign_keys]
+
+
+def with_loose_keys(tables: Iterable[Table], columns: Collection[str] = ()) -> list[Table]:
+    """The tables with the foreign keys on these columns, given as ``table.column``, declared loose; by default all."""
+
+    def loosened(table: Table) -> Table:
+        def declared(key: ForeignKey) -> ForeignKey:
+            is_named = not columns or f"{table.name}.{key.columns[0]}" in columns
+            return replace(key, parent=loosened(key.parent), loose=key.loose or is_named)
+
+        return replace(table, foreign_keys=tuple(map(declared, table.foreign_keys)))
+
+    tables = list(tables)
+    if unknown := set(columns) - {f"{table.name}.{key.columns[0]}" for table, key in relations(tables)}:
+        raise ValueError(f"there is no foreign key on {sorted(unknown)}")
+    return list(map(loosened, tables))

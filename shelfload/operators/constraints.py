@@ -41,18 +41,65 @@ def needs_parent(key: ForeignKey) -> Column:
     return F.lit(True) if key.on_orphan == "drop" else all_filled(key.columns)
 
 
+def spelling_column(key: ForeignKey) -> str:
+    """Where ``flag_orphans`` puts the parent's spelling of a loose key."""
+    return f"_spelling_of_{key.columns[0]}"
+
+
 def flag_orphans(
     rows: DataFrame, keys: Sequence[ForeignKey], parents: Tables, flag: str, like: DataFrame | None = None
 ) -> DataFrame:
-    """The rows with a boolean column ``flag``: whether any of ``keys`` is broken. ``like`` is as in ``lookup``."""
+    """The rows with a boolean column ``flag``: whether any of ``keys`` is broken.
+
+    ``like`` may give a cheaper DataFrame that has all the rows' key values.
+    """
     like = rows if like is None else like
     rows = rows.withColumn(flag, F.lit(False))
     for key in keys:
-        rows = flag_matched(rows, parents[key.parent.name], key.on, "_found", like=like)
+        if key.loose:
+            rows = with_parent_spelling(rows, parents[key.parent.name], key, spelling_column(key), like)
+            rows = rows.withColumn("_found", column(spelling_column(key)).isNotNull())
+        else:
+            rows = flag_matched(rows, parents[key.parent.name], key.on, "_found", like=like)
         rows = rows.withColumn(flag, F.col(flag) | (needs_parent(key) & ~F.col("_found"))).drop("_found")
     return rows
 
 
+def _offenders(key_text: Column) -> list[Column]:
+    return [F.sum("n_rows").alias("n_violations"), F.count(key_text).alias("n_values"), F.min(key_text).alias("first_value")]
+
+
+def primary_key_breaches(data: Tables, tables: Sequence[Table]) -> DataFrame:
+    """(table_name, key_column, n_violations, n_values, first_value) for each table with a null or repeated key."""
+    keys = count_primary_keys(data, tables)
+    broken = keys.rows.where(_breaks_primary_key())
+    return broken.groupBy(*keys.label("table_name", "key_column")).agg(*_offenders(keys.key_text))
+
+
+def foreign_key_breaches(data: Tables, tables: Sequence[Table]) -> DataFrame:
+    """The same for each foreign key with unknown values, after (child_table, child_column, parent_table)."""
+    keys = count_foreign_keys(data, tables)
+    broken = keys.rows.where(_breaks_foreign_key()).groupBy(*keys.label("child_table", "child_column", "parent_table"))
+    return broken.agg(*_offenders(keys.key_text))
+
+
+def length_breaches(data: Tables, tables: Sequence[Table]) -> DataFrame:
+    """The same for each column with values over its limit, after (table_name, column_name)."""
+
+    def too_long(table: Table) -> DataFrame:
+        cells = [
+            F.struct(F.lit(f.name).alias("column_name"), column(f.name).alias("value"), F.lit(f.max_length).alias("limit"))
+            for f in table.limited_fields
+        ]
+        rows = data[table.name].where(is_too_long(table)).select(F.inline(F.array(*cells)))
+        return labelled(rows.where(stored_length(F.col("value")) > F.col("limit")), table_name=table.name)
+
+    values = union_all(map(too_long, tables)).groupBy("table_name", "column_name", "value").count()
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("count").alias("n_violations"), F.count("*").alias("n_values"), F.min("value").alias("first_value")
+    )
+
+
 def orphan_totals(data: Tables, tables: Sequence[Table]) -> DataFrame:
     """(table_name, n_orphan) for the tables that have rows with an unknown value in a key that must hold.
 
@@ -196,17 +243,20 @@ def loose_key_collisions(data: Tables, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def match_loosely(child: DataFrame, parent: DataFrame, key: str, spelling: str) -> DataFrame:
-    """The child rows whose ``key`` is the parent's but for case and trailing spaces.
+def with_parent_spelling(
+    child: DataFrame, parent: DataFrame, key: ForeignKey, spelling: str, like: DataFrame | None = None
+) -> DataFrame:
+    """The child with a column ``spelling``: the parent's key that is its own but for case and trailing spaces.
 
-    The new column ``spelling`` has the parent's form: the identical one if it exists, else the smallest.
+    That is the identical one if it exists, else the smallest, else null. ``like`` may give a cheaper
+    DataFrame that has all the child's key values.
     """
-    loose = loose_key(column(key))
-    inexact = materialize(keys_missing_from(child, parent, [key])).withColumn("_loose", loose)
-    spellings = keep_matched(parent.select(column(key), loose.alias("_loose")), inexact, "_loose")
-    smallest = spellings.groupBy("_loose").agg(F.min(column(key)).alias("_smallest"))
+    [(name, parent_name)], like = key.on.items(), child if like is None else like
+    loose, known = loose_key(column(name)), parent.select(column(parent_name).alias(name))
+    inexact = materialize(keys_missing_from(like, known, [name])).withColumn("_loose", loose)
+    spellings = keep_matched(known.withColumn("_loose", loose), inexact, "_loose")
+    smallest = spellings.groupBy("_loose").agg(F.min(column(name)).alias("_smallest"))
     # Only the few keys without an exact match meet the child's rows, each with its replacement or null.
-    replacements = lookup(inexact, smallest, "_loose")
-    resolved = F.when(F.col("_loose").isNull(), column(key)).otherwise(F.col("_smallest"))
-    matched = lookup(child, with_true_size(replacements), key).withColumn(spelling, resolved)
-    return matched.where(F.col(spelling).isNotNull()).drop("_loose", "_smallest")
+    replacements = with_true_size(lookup(inexact, smallest, "_loose"))
+    resolved = F.when(F.col("_loose").isNull(), column(name)).otherwise(F.col("_smallest"))
+    return lookup(child, replacements, name, like=like).withColumn(spelling, resolved).drop("_loose", "_smallest")

@@ -13,18 +13,27 @@ from pyspark.sql.types import DateType
 from shelfload.declarations import Table
 from shelfload.functions.casts import strict_date
 from shelfload.operators.conform import conform, date_check
+from shelfload.operators.constraints import with_parent_spelling
 from shelfload.operators.frames import Tables, column, labelled, local_table, union_all
 from shelfload.operators.joins import keep_matched
 from shelfload.operators.profile import empty_columns
-from shelfload.sources.namespace import Namespace
+from shelfload.sources.namespace import Namespace, Version
+
+FIRST_LOAD = "first"
 
 log = logging.getLogger(__name__)
 
 
-def drop_orphans(rows: DataFrame, table: Table, read_parent: Callable[[str], DataFrame]) -> DataFrame:
-    """The rows that have a parent under each of the table's foreign keys that drop their orphans."""
-    for key in table.keys_that("drop"):
-        rows = keep_matched(rows, read_parent(key.parent.name), key.on)
+def apply_foreign_keys(rows: DataFrame, table: Table, read_parent: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows with loose keys spelled as their parents are, and without the orphans of keys that drop theirs."""
+    staged = rows
+    for key in table.foreign_keys:
+        if key.loose:
+            [name] = key.columns
+            spelled = with_parent_spelling(rows, read_parent(key.parent.name), key, "_spelling", like=staged)
+            rows = spelled.withColumn(name, F.coalesce("_spelling", column(name))).drop("_spelling")
+        if key.on_orphan == "drop":
+            rows = keep_matched(rows, read_parent(key.parent.name), key.on, like=staged)
     return rows
 
 
@@ -34,34 +43,43 @@ def load_table(staged: DataFrame, table: Table, target: Namespace) -> DataFrame:
     Orphans are dropped against the parents already loaded in ``target``. Readers keep the earlier
     rows until the new ones are completely written.
     """
-    return target.replace(table.name, drop_orphans(conform(staged, table), table, target.read))
+    return target.replace(table.name, apply_foreign_keys(conform(staged, table), table, target.read))
+
+
+def _finished(target: Namespace, load_id: str) -> dict[str, Version]:
+    return {name: version for name, version in target.versions().items() if version.load_id == load_id}
 
 
 def resume_load(
-    staged: Tables, tables: Sequence[Table], target: Namespace, should_stop: Callable[[str], bool] = lambda name: False
+    staged: Tables,
+    tables: Sequence[Table],
+    target: Namespace,
+    should_stop: Callable[[str], bool] = lambda name: False,
+    load_id: str = FIRST_LOAD,
 ) -> bool:
-    """Load, in the given order, those of the tables that ``target`` lacks. Returns whether all are there.
+    """Load, in the given order, those of the tables that this load has not finished. Returns whether all are.
 
-    Publishing a table is what records it as finished, together with the number of the run. So a run
-    may end at any point: the next one skips finished tables and never sees unfinished files.
-    ``should_stop`` is asked with each table's name just before that table would be recorded.
+    Publishing a table is what records it as finished, together with the ``load_id`` and the number of
+    the run. So a run may end at any point: the next one with the same id skips finished tables and never
+    sees unfinished files. Tables that anything else has published are replaced; give each delivery its
+    own id. ``should_stop`` is asked with each table's name just before that table would be recorded.
     """
-    finished = target.versions()
-    run_no = 1 + max((version.run_no or 0 for version in finished.values()), default=0)
+    finished = _finished(target, load_id)
+    run_no = 1 + max((version.run_no for version in finished.values()), default=0)
     for table in tables:
         if table.name in finished:
             continue
-        draft = target.draft(table.name, drop_orphans(conform(staged[table.name], table), table, target.read))
+        draft = target.draft(table.name, apply_foreign_keys(conform(staged[table.name], table), table, target.read))
         if should_stop(table.name):
             log.info("Run %d stopped with %s unfinished", run_no, table.name)
             return False
-        target.publish(replace(draft, run_no=run_no))
+        target.publish(replace(draft, load_id=load_id, run_no=run_no))
     return True
 
 
-def load_progress(tables: Iterable[Table], target: Namespace) -> DataFrame:
+def load_progress(tables: Iterable[Table], target: Namespace, load_id: str = FIRST_LOAD) -> DataFrame:
     """Per table that ``resume_load`` has finished: its rows, its non-null converted values and its run."""
-    finished = target.versions()
+    finished = _finished(target, load_id)
 
     def progress(table: Table) -> DataFrame:
         n_typed = sum((F.count(column(field.name)) for field in table.converted_fields), F.lit(0).cast("bigint"))

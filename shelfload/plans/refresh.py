@@ -5,19 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, fields, replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfload.concurrency import map_concurrently
+from shelfload.concurrency import map_concurrently, run_concurrently
 from shelfload.declarations import Table, generations, relations
+from shelfload.operators import constraints
 from shelfload.operators.conform import conform, n_lost_values
-from shelfload.operators.constraints import is_too_long, orphan_totals, primary_key_totals
 from shelfload.operators.frames import Tables, local_table
-from shelfload.operators.reconcile import require_equal_counts
-from shelfload.plans.load import drop_orphans
+from shelfload.operators.reconcile import require_equal_counts, row_counts
+from shelfload.plans.load import apply_foreign_keys
 from shelfload.sources.namespace import Namespace, Version
 
+BREACHES_REPORT = "broken_constraints"
+
 log = logging.getLogger(__name__)
 
 
@@ -33,9 +37,21 @@ class Audit:
     n_too_long: int = 0
     n_orphan: int = 0
 
-    @property
-    def is_sound(self) -> bool:
-        return not (self.n_bad_key or self.n_too_long or self.n_orphan)
+
+class Breach(NamedTuple):
+    """A broken 'primary' key, 'foreign' key or 'length' limit, with its rows, their values and the smallest of these."""
+
+    table_name: str
+    column_name: str
+    kind: str
+    constraint_name: str | None
+    n_rows: int
+    n_values: int
+    first_value: str | None
+
+    def __str__(self) -> str:
+        rule = self.constraint_name or ("the length limit" if self.kind == "length" else "the primary key")
+        return f"{self.n_rows} rows break {rule} on {self.table_name}.{self.column_name}, such as {self.first_value!r:.60}"
 
 
 @dataclass(frozen=True)
@@ -44,30 +60,51 @@ class Candidate:
 
     version: Version
     audit: Audit
+    breaches: tuple[Breach, ...] = ()
 
 
 def create_missing_tables(tables: Sequence[Table], final: Namespace) -> None:
     """Make sure that the namespace and all the tables exist, if only without rows."""
     published = final.versions()
-    if missing := [Version(table.name, table.schema) for table in tables if table.name not in published]:
-        final.publish(*missing)
+    if missing := [table for table in tables if table.name not in published]:
+        final.publish(*[Version(table.name, table.schema, declared_only=True) for table in missing])
 
 
 def _write(staged: DataFrame, table: Table, read: Callable[[str], DataFrame], final: Namespace) -> Candidate:
     """Write a typed table, counting on the way all that can be told from a single row."""
     observed = Observation()
     typed = conform(staged, table, also=[n_lost_values(table).alias("_n_lost")])
-    rows = drop_orphans(typed, table, read).observe(
+    rows = apply_foreign_keys(typed, table, read).observe(
         observed,
         F.count("*").alias("n_candidate"),
         F.zeroifnull(F.sum("_n_lost")).alias("n_cast_lost"),
-        F.count_if(is_too_long(table)).alias("n_too_long"),
+        F.count_if(constraints.is_too_long(table)).alias("n_too_long"),
     )
     version, counts = final.draft(table.name, rows.drop("_n_lost")), observed.get
     n_staged = staged.count() if table.keys_that("drop") else counts["n_candidate"]
     return Candidate(version, Audit(n_staged=n_staged, n_dropped=n_staged - counts["n_candidate"], **counts))
 
 
+def _check_primary_keys(data: Tables, tables: Sequence[Table]) -> list[Breach]:
+    return [Breach(*row[:2], "primary", None, *row[2:]) for row in constraints.primary_key_breaches(data, tables).collect()]
+
+
+def _check_lengths(data: Tables, tables: Sequence[Table]) -> list[Breach]:
+    found = constraints.length_breaches(data, tables).collect() if tables else []
+    return [Breach(*row[:2], "length", None, *row[2:]) for row in found]
+
+
+def _check_foreign_keys(data: Tables, tables: Sequence[Table]) -> tuple[list[Breach], dict[str, int]]:
+    """The broken keys, and the rows of each table that break any. Only where several are broken are rows looked at."""
+    binding = [replace(table, foreign_keys=tuple(table.keys_that("fail"))) for table in tables]
+    found = constraints.foreign_key_breaches(data, binding).collect() if relations(binding) else []
+    breaches = [Breach(child, key, "foreign", f"FK_{child}_{parent}", *counts) for child, key, parent, *counts in found]
+    n_orphan = {breach.table_name: breach.n_rows for breach in breaches}
+    if overlapping := [table for table in tables if sum(breach.table_name == table.name for breach in breaches) > 1]:
+        n_orphan.update(constraints.orphan_totals(data, overlapping).collect())
+    return breaches, n_orphan
+
+
 def build_candidates(staged: Tables, tables: Sequence[Table], final: Namespace) -> list[Candidate]:
     """Write each table, parents first, and audit it. A parent outside ``tables`` is taken as published.
 
@@ -86,36 +123,56 @@ def build_candidates(staged: Tables, tables: Sequence[Table], final: Namespace)
         written.update(map_concurrently(final.spark, write, generation))
 
     data = {name: read(name) for name in {*written, *[key.parent.name for _, key in relations(tables)]}}
-    checks = [primary_key_totals(data, tables), orphan_totals(data, tables)]
-    key_totals, orphans = map_concurrently(final.spark, DataFrame.collect, checks)
+    n_stored, primary, lengths, (foreign, n_orphan) = run_concurrently(
+        final.spark,
+        row_counts({name: data[name] for name in written}).collect,
+        partial(_check_primary_keys, data, tables),
+        partial(_check_lengths, data, [table for table in tables if written[table.name].audit.n_too_long]),
+        partial(_check_foreign_keys, data, tables),
+    )
     n_written = {name: candidate.audit.n_candidate for name, candidate in written.items()}
-    require_equal_counts(n_written, {row.table_name: row.n_rows for row in key_totals}, "writing the typed tables")
-    n_bad_key, n_orphan = {row.table_name: row.n_violations for row in key_totals}, dict(orphans)
+    require_equal_counts(n_written, dict(n_stored), "writing the typed tables")
+    n_bad_key = {breach.table_name: breach.n_rows for breach in primary}
 
     def audited(name: str) -> Candidate:
-        audit = replace(written[name].audit, n_bad_key=n_bad_key[name], n_orphan=n_orphan.get(name, 0))
-        return Candidate(written[name].version, audit)
+        audit = replace(written[name].audit, n_bad_key=n_bad_key.get(name, 0), n_orphan=n_orphan.get(name, 0))
+        breaches = [breach for breach in [*primary, *foreign, *lengths] if breach.table_name == name]
+        return Candidate(written[name].version, audit, tuple(sorted(breaches)))
 
     return [audited(table.name) for table in tables]
 
 
 def publish_if_sound(candidates: Sequence[Candidate], final: Namespace) -> bool:
     """Switch readers to all candidates in one step, unless any of them breaks a rule."""
-    if unsound := [candidate.version.name for candidate in candidates if not candidate.audit.is_sound]:
-        log.warning("Nothing was published: keys or length limits are broken in %s", unsound)
+    if breaches := [breach for candidate in candidates for breach in candidate.breaches]:
+        log.warning("Nothing was published:\n%s", "\n".join(f"  {breach}" for breach in breaches))
         return False
     final.publish(*[candidate.version for candidate in candidates])
     return True
 
 
-def refresh(staged: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
-    """Replace all tables or none. The report has each table's ``Audit`` and whether it was ``published``.
+def store_breaches(candidates: Sequence[Candidate], reports: Namespace) -> None:
+    """Replace the report ``broken_constraints`` by a row for each ``Breach``."""
+    schema = (
+        "table_name string, column_name string, kind string, constraint_name string,"
+        " n_rows bigint, n_values bigint, first_value string"
+    )
+    breaches = [breach for candidate in candidates for breach in candidate.breaches]
+    rows = local_table(reports.spark, breaches, schema).coalesce(1)
+    reports.publish(reports.draft(BREACHES_REPORT, rows) if breaches else Version(BREACHES_REPORT, rows.schema))
+
+
+def refresh(staged: Tables, tables: Sequence[Table], final: Namespace, reports: Namespace | None = None) -> DataFrame:
+    """Replace all tables or none. The result has each table's ``Audit`` and whether it was ``published``.
 
-    Published children of these tables are checked only if they are among them.
+    What is broken is logged, and stored in ``reports`` if that is given. Published children of these
+    tables are checked only if they are among them.
     """
     create_missing_tables(tables, final)
     candidates = build_candidates(staged, tables, final)
     published = publish_if_sound(candidates, final)
+    if reports is not None:
+        store_breaches(candidates, reports)
     counts = ", ".join(f"{field.name} bigint" for field in fields(Audit))
     return local_table(
         final.spark,
