@@ -6,12 +6,13 @@ date), so each conversion first checks the whole text against a pattern.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, StringType, TimestampNTZType
 
 # Words that exports use for a missing value.
 MISSING_TOKENS = ("NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None", "<NA>", "#N/A")
@@ -28,6 +29,9 @@ DATE_LAYOUTS = {
     "d.M.yyyy": (rf"{_ONE_OR_TWO}\.{_ONE_OR_TWO}\.{_YEAR}", "$3-$2-$1"),
     "yyyyMMdd": (f"{_YEAR}{_TWO}{_TWO}", "$1-$2-$3"),
 }
+# The parts that a layout of a date and time is made of. Two letters ask for two digits; S is a digit of a fraction.
+_TIME_PARTS = {"yyyy": _YEAR} | dict.fromkeys("MdHms", _ONE_OR_TWO) | {letter * 2: _TWO for letter in "MdHms"}
+_TIME_PARTS |= {"S" * n_digits: f"([0-9]{{{n_digits}}})" for n_digits in range(1, 10)}
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -68,6 +72,37 @@ def try_date(text: Column, layouts: Sequence[str] = (ISO_LAYOUT,)) -> Column:
     return F.coalesce(*map(in_layout, layouts))
 
 
+def time_pattern(layout: str) -> tuple[str, str]:
+    """For a layout such as ``M/d/yyyy H:mm``: its pattern, and how its groups are rearranged into ISO order.
+
+    Letters that are meant literally stand in single quotes. Parts of the time of day that it lacks are zero.
+    """
+    pattern, groups = "", {}
+    for found in re.finditer(r"'(?P<quoted>[^']*)'|(?P<letter>[A-Za-z])(?P=letter)*|.", layout):
+        if not (letter := found["letter"]):
+            pattern += re.escape(found["quoted"] or found[0])
+        elif found[0] in _TIME_PARTS and letter not in groups:
+            pattern += _TIME_PARTS[found[0]]
+            groups[letter] = f"${len(groups) + 1}"
+        else:
+            raise ValueError(f"the layout {layout} has an unknown or repeated part {found[0]}")
+    if not groups.keys() >= set("yMd"):
+        raise ValueError(f"the layout {layout} needs a year, a month and a day")
+    return pattern, "{y}-{M}-{d} {H}:{m}:{s}.{S}".format_map(dict.fromkeys("HmsS", "0") | groups)
+
+
+def try_time(text: Column, layouts: Sequence[str]) -> Column:
+    """The time without zone that the space-trimmed text names in the first of ``layouts`` that gives one; else null."""
+    trimmed = F.trim(text)
+
+    def in_layout(layout: str) -> Column:
+        pattern, iso_order = time_pattern(layout)
+        iso = F.regexp_replace(trimmed, rf"\A{pattern}\z", iso_order)
+        return F.when(matches_whole(trimmed, pattern), iso.try_cast(TimestampNTZType()))
+
+    return F.coalesce(*map(in_layout, layouts))
+
+
 def month_of(day: Column) -> Column:
     """A date's month as yyyy-MM."""
     return F.substring(day.cast("string"), 1, 7)
@@ -105,8 +140,11 @@ def try_convert(text: Column, data_type: DataType) -> Column:
 
 
 def as_text(value: Column, data_type: DataType) -> Column:
-    """A typed value as text. Everyday doubles get no exponent, which ``try_decimal`` would refuse."""
+    """A typed value as text. Times get six decimals; everyday doubles no exponent, which ``try_decimal`` would refuse."""
     rendered = value.cast("string")
+    if isinstance(data_type, TimestampNTZType):
+        # Formatting would go through the session's time zone, and move the times that daylight saving skips.
+        return F.rpad(F.when(rendered.contains("."), rendered).otherwise(F.concat(rendered, F.lit("."))), 26, "0")
     if not isinstance(data_type, DoubleType):
         return rendered
     plain = F.regexp_replace(value.try_cast("decimal(38,21)").cast("string"), r"(?<=[0-9])0+\z", "")

@@ -6,25 +6,25 @@ Cleaning only reports on repeats and orphans. It removes no well-formed row.
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from shelfload.concurrency import run_concurrently
 from shelfload.declarations import ForeignKey, Table, relations
-from shelfload.functions.casts import MISSING_TOKENS, tokens_to_null, try_date
-from shelfload.operators.frames import Tables, any_of, column, local_table
+from shelfload.functions.casts import MISSING_TOKENS, tokens_to_null, try_date, try_time
+from shelfload.operators.frames import Tables, column, local_table
 from shelfload.operators.inference import apply_types, inferred_type, typed_cells
 from shelfload.operators.joins import orphans
-from shelfload.sources.csv_sink import publish_csv_folder
-from shelfload.sources.delivery import CsvFile, Delivery, field, is_malformed, is_well_formed
+from shelfload.sources.csv_sink import ReadBack, contents, publish_csv_folder
+from shelfload.sources.delivery import CsvFile, Delivery, field, is_well_formed
 from shelfload.sources.namespace import Namespace
-from shelfload.sources.scratch import materialize
+from shelfload.sources.scratch import materialize_counting
 
 CLEANED = "cleaned"
 
@@ -38,7 +38,9 @@ class CleaningRules:
     ``text_columns`` stay text although they look like numbers, as phone numbers do. Without
     ``infer_types`` all columns but the ``date_columns`` do. ``relations`` are checked for orphans.
     A date column is a name, or a (file stem, name) pair if it is a date in that file only.
-    ``drop_empty_columns`` leaves those without any value out of the cleaned files.
+    ``time_layouts`` gives the layouts to try, in order, for each column that holds times of day or
+    dates in other forms; it overrides ``date_columns``. ``drop_empty_columns`` leaves those without
+    any value out of the cleaned files.
     """
 
     date_columns: frozenset[str | tuple[str, str]] = frozenset()
@@ -47,6 +49,7 @@ class CleaningRules:
     relations: tuple[tuple[Table, ForeignKey], ...] = ()
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     drop_empty_columns: bool = False
+    time_layouts: Mapping[str, Sequence[str]] = MappingProxyType({})
 
     @classmethod
     def for_tables(cls, tables: Sequence[Table], **changes: object) -> CleaningRules:
@@ -56,51 +59,63 @@ class CleaningRules:
 
     def fixed_type(self, stem: str, name: str | None) -> str | None:
         """The type of a file's column, or None if it is to be inferred."""
+        if name in self.time_layouts:
+            return "timestamp_ntz"
         if name in self.date_columns or (stem, name) in self.date_columns:
             return "date"
         return None if self.infer_types and name not in self.text_columns else "string"
 
+    def parsed(self, name: str | None, text: Column) -> Column:
+        """A text of a date or time column as its value; null if it fits no layout."""
+        return try_time(text, self.time_layouts[name]) if name in self.time_layouts else try_date(text)
+
 
 @dataclass(frozen=True)
 class Cleaning:
     """The outcome of ``clean``. The mappings go by file stem, except ``key_reports``."""
 
-    written: bool
+    objections: Sequence[str]
     report: DataFrame
     texts: Tables
     n_rows: Mapping[str, int]
     n_malformed: Mapping[str, int]
     key_reports: Tables
 
+    @property
+    def written(self) -> bool:
+        return not self.objections
+
 
 @dataclass(frozen=True)
 class _ColumnProfile:
     data_type: str
     n_rows: int = 0
     n_null: int = 0
-    n_invalid_dates: int = 0
+    n_invalid: int = 0
 
 
 _Profiles = Mapping[str, Sequence[_ColumnProfile]]
 
 
+def _is_invalid(file: CsvFile, column_no: int, rules: CleaningRules) -> Column:
+    """Whether one of the ``typed_cells`` fits no layout; null unless it is in this date or time column."""
+    text, is_there = F.col("text"), (F.col("column_no") == column_no) & (F.col("file_path") == file.file_path)
+    return F.when(is_there & text.isNotNull(), rules.parsed(file.header[column_no - 1], text).isNull())
+
+
 def _profile(delivery: Delivery, files: Sequence[CsvFile], rules: CleaningRules) -> _Profiles:
     """The columns of each file stem, from one aggregate over all files."""
-    fixed = {(f.file_path, no): rules.fixed_type(f.stem, name) for f in files for no, name in enumerate(f.header, 1)}
-    is_date = any_of(
-        (F.col("column_no") == no) & (F.col("file_path") == file_path)
-        for (file_path, no), data_type in fixed.items()
-        if data_type == "date"
-    )
-    text = F.col("text")
+    positions = [(file, no) for file in files for no in range(1, len(file.header) + 1)]
+    fixed = {(file.file_path, no): rules.fixed_type(file.stem, file.header[no - 1]) for file, no in positions}
+    checks = [_is_invalid(file, no, rules) for file, no in positions if fixed[file.file_path, no] not in (None, "string")]
     totals = (
         typed_cells(delivery.parsed(), rules.missing_tokens)
         .groupBy("file_path", "column_no")
         .agg(
             inferred_type() if rules.infer_types else F.lit("string"),
             F.count("*"),
-            F.count_if(text.isNull()),
-            F.count_if(F.when(is_date & text.isNotNull(), try_date(text).isNull())),
+            F.count_if(F.col("text").isNull()),
+            F.count_if(F.coalesce(*checks, F.lit(False))),
         )
     )
     measured = {(file_path, no): measures for file_path, no, *measures in totals.collect()}
@@ -112,40 +127,55 @@ def _profile(delivery: Delivery, files: Sequence[CsvFile], rules: CleaningRules)
     return {f.stem: [profile((f.file_path, no)) for no in range(1, len(f.header) + 1)] for f in files}
 
 
-def _count_malformed(delivery: Delivery) -> Counter[str]:
-    return Counter(dict(delivery.parsed().where(is_malformed()).groupBy("file_path").count().collect()))
+def _objections(files: Sequence[CsvFile], profiles: _Profiles, rules: CleaningRules) -> Iterator[str]:
+    for file in files:
+        if file.fault:
+            yield f"{file.file_path} cannot be read: {file.fault}"
+        for no, found in enumerate([] if file.is_empty else profiles[file.stem], 1):
+            if found.n_invalid:
+                invalid = typed_cells(file.parsed, rules.missing_tokens).where(_is_invalid(file, no, rules))
+                example, place = invalid.agg(F.min("text")).first()[0], f"{file.header[no - 1]} of {file.file_path}"
+                yield f"{found.n_invalid} values in {place} fit no layout, such as {example!r}"
 
 
-def _key_reports(texts: Tables, table: Table, key: ForeignKey) -> dict[str, DataFrame]:
-    """A relation's matched and unmatched counts, its orphans and their keys; nothing if its files lack the key."""
+def _orphans(texts: Tables, table: Table, key: ForeignKey) -> tuple[DataFrame, int] | None:
+    """A relation's orphans and their number; nothing if its files lack the key."""
     child, parent = texts.get(table.name), texts.get(key.parent.name)
     if child is None or parent is None:
-        return {}
+        return None
     if not (set(key.columns) <= set(child.columns) and set(key.parent.primary_key) <= set(parent.columns)):
-        return {}
-    unmatched = materialize(orphans(child, parent, key.on))
-    n_rows, n_orphans = child.count(), unmatched.count()
+        return None
+    return materialize_counting(orphans(child, parent, key.on))
+
+
+def _key_reports(table: Table, key: ForeignKey, n_rows: int, unmatched: DataFrame, n_orphans: int) -> Tables:
+    """A relation's matched and unmatched counts, its orphans and their keys."""
     coverage = [(True, n_rows - n_orphans), (False, n_orphans)]
     log.info("%d of %d rows of %s are not in %s", n_orphans, n_rows, table.name, key.parent.name)
     name = "_".join([table.name, *key.columns])
     return {
-        f"{name}_coverage": local_table(child.sparkSession, coverage, "matched boolean, n_rows bigint"),
+        f"{name}_coverage": local_table(unmatched.sparkSession, coverage, "matched boolean, n_rows bigint"),
         f"{name}_orphans": unmatched,
         f"{name}_orphan_keys": unmatched.select(*map(column, key.columns)),
     }
 
 
-def _publish(files: Sequence[CsvFile], profiles: _Profiles, rules: CleaningRules, target: Namespace) -> dict[str, int]:
+def _publish(
+    files: Sequence[CsvFile], profiles: _Profiles, rules: CleaningRules, target: Namespace, read_back: ReadBack
+) -> dict[str, int]:
     """Write the typed files under their own headers, and return their rows as read back."""
     typed, headers = {}, {}
     for file in files:
         columns = profiles[file.stem]
         filled = [index for index, found in enumerate(columns) if found.n_null < found.n_rows]
         kept = filled if rules.drop_empty_columns and filled else range(len(columns))
-        rows = apply_types(file.rows(), [found.data_type for found in columns], rules.missing_tokens)
+        timed = {safe: name for safe, name in zip(file.columns, file.header) if name in rules.time_layouts}
+        types = ["string" if safe in timed else found.data_type for safe, found in zip(file.columns, columns)]
+        rows = apply_types(file.rows(), types, rules.missing_tokens)
+        rows = rows.withColumns({safe: rules.parsed(name, column(safe)) for safe, name in timed.items()})
         typed[file.stem] = rows.select(*[column(file.columns[index]) for index in kept])
         headers[file.stem] = [file.header[index] for index in kept]
-    return publish_csv_folder(typed, target, CLEANED, headers)
+    return publish_csv_folder(typed, target, CLEANED, headers, read_back)
 
 
 def _report(
@@ -169,36 +199,45 @@ def _report(
     )
 
 
-def clean(delivery: Delivery, rules: CleaningRules, target: Namespace) -> Cleaning:
+def clean(delivery: Delivery, rules: CleaningRules, target: Namespace, read_back: ReadBack = contents) -> Cleaning:
     """Publish the delivery's files, typed and without missing-value tokens, as the CSV folder ``cleaned``.
 
-    The key reports are published beside it. If any date is invalid, nothing is written. Zero-byte
-    files and malformed records are skipped. The report has a row per file and column.
+    The key reports are published beside it. If a file cannot be read, or any date or time is invalid,
+    nothing is written. Zero-byte files and malformed records are skipped. The report has a row per file
+    and column. ``read_back`` is as in ``publish_csv_folder``.
     """
     delivery = delivery.parsed_once()
-    files = [file for file in delivery.csv_files() if not file.is_empty]
+    listed = delivery.csv_files()
+    files = [file for file in listed if not file.is_empty]
     texts = {f.stem: apply_types(f.rows(), ["string"] * len(f.header), rules.missing_tokens) for f in files}
     profiles, n_malformed, *per_relation = run_concurrently(
         target.spark,
         partial(_profile, delivery, files, rules),
-        partial(_count_malformed, delivery),
-        *[partial(_key_reports, texts, table, key) for table, key in rules.relations],
+        delivery.count_malformed,
+        *[partial(_orphans, texts, table, key) for table, key in rules.relations],
     )
-    key_reports = {name: rows for reports in per_relation for name, rows in reports.items()}
+    n_rows = {stem: columns[0].n_rows for stem, columns in profiles.items()}
+    key_reports: dict[str, DataFrame] = {}
+    for (table, key), found in zip(rules.relations, per_relation):
+        key_reports |= _key_reports(table, key, n_rows[table.name], *found) if found else {}
 
     n_reread: Mapping[str, int] = {}
-    if invalid := [stem for stem, columns in profiles.items() if any(found.n_invalid_dates for found in columns)]:
-        log.warning("Nothing was cleaned: these files hold invalid dates: %s", invalid)
+    if objections := list(_objections(listed, profiles, rules)):
+        log.warning("Nothing was cleaned: %s", "; ".join(objections))
     else:
-        n_reread = _publish(files, profiles, rules, target)
-        if key_reports:
-            key_reports = target.replace_all(key_reports)
+        n_reread, drafts = run_concurrently(
+            target.spark,
+            partial(_publish, files, profiles, rules, target, read_back),
+            partial(target.draft_all, key_reports),
+        )
+        target.publish(*drafts)
+        key_reports = target.read_all(key_reports)
 
     return Cleaning(
-        written=not invalid,
+        objections=objections,
         report=_report(delivery, files, profiles, n_reread, rules),
         texts=texts,
-        n_rows={stem: columns[0].n_rows for stem, columns in profiles.items()},
-        n_malformed={file.stem: n_malformed[file.file_path] for file in files},
+        n_rows=n_rows,
+        n_malformed={file.stem: n_malformed.get(file.file_path, 0) for file in files},
         key_reports=key_reports,
     )

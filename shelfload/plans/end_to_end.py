@@ -12,12 +12,12 @@ from pyspark.sql.types import DateType, DecimalType, StringType
 from shelfload.declarations import Table
 from shelfload.operators.conform import missing_columns
 from shelfload.operators.frames import Tables, column, labelled, union_all
-from shelfload.operators.reconcile import require_equal_counts
-from shelfload.plans.clean import CLEANED, Cleaning, CleaningRules, clean
-from shelfload.plans.refresh import build_candidates, create_missing_tables, publish_if_sound
-from shelfload.plans.stage import ERROR_BUDGET, stage
+from shelfload.operators.reconcile import ReconciliationError, require_equal_counts
+from shelfload.plans.clean import Cleaning, CleaningRules, clean
+from shelfload.plans.refresh import build_candidates, create_missing_tables, publish_if_sound, store_breaches
+from shelfload.plans.stage import ERROR_BUDGET, Staging, draft_staging, publish_staging
 from shelfload.sources.csv_folder import ANY_FORMAT, FolderFormat, read_folder
-from shelfload.sources.csv_sink import read_published_folder
+from shelfload.sources.csv_sink import Content
 from shelfload.sources.delivery import Delivery
 from shelfload.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def _cleaning_rules(delivery: Delivery, tables: Sequence[Table]) -> CleaningRule
 
 def _objections(cleaning: Cleaning, tables: Sequence[Table]) -> list[str]:
     """What is wrong with the files themselves, before any key or limit is looked at."""
-    objections = [] if cleaning.written else ["a date is invalid"]
+    objections = list(cleaning.objections)
     for table in tables:
         if table.name not in cleaning.texts:
             objections.append(f"{table.name}.csv is missing")
@@ -71,6 +71,25 @@ def control_totals(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _clean_and_stage(delivery: Delivery, tables: Sequence[Table], warehouse: Warehouse) -> tuple[Cleaning, Tables]:
+    """The cleaning and the staged tables. Staging the cleaned files is also the reading that verifies them."""
+    drafted: list[Staging] = []
+
+    def read_back(cleaned: Delivery) -> dict[str, Content]:
+        drafted.append(staging := draft_staging(cleaned, warehouse))
+        if staging.failed:
+            raise ReconciliationError(f"cleaned files could not be staged: {[each.reason for each in staging.failed]}")
+        return {each.file.file_path: each.content for each in staging.loaded}
+
+    cleaning = clean(delivery, _cleaning_rules(delivery, tables), warehouse.clean, read_back)
+    if not cleaning.written:
+        return cleaning, cleaning.texts
+    [staging] = drafted
+    require_equal_counts(cleaning.n_rows, {each.file.stem: each.content.n_rows for each in staging.loaded}, "staging")
+    publish_staging(staging, warehouse)
+    return cleaning, {each.file.stem: warehouse.raw.read(each.file.table_name) for each in staging.loaded}
+
+
 def load_folder(
     folder: str, tables: Sequence[Table], warehouse: Warehouse, folder_format: FolderFormat = ANY_FORMAT
 ) -> DataFrame:
@@ -83,14 +102,7 @@ def load_folder(
     create_missing_tables(tables, final)
 
     wanted = F.col("file_path").isin([f"{table.name}.csv" for table in tables])
-    delivery = read_folder(spark, folder, folder_format).where(wanted)
-    cleaning = clean(delivery, _cleaning_rules(delivery, tables), warehouse.clean)
-
-    staged = cleaning.texts
-    if cleaning.written:
-        loaded = stage(read_published_folder(warehouse.clean, CLEANED), warehouse).loaded
-        require_equal_counts(cleaning.n_rows, {each.file.stem: each.n_rows for each in loaded}, "staging")
-        staged = {each.file.stem: warehouse.raw.read(each.file.table_name) for each in loaded}
+    cleaning, staged = _clean_and_stage(read_folder(spark, folder, folder_format).where(wanted), tables, warehouse)
 
     candidates = build_candidates({table.name: _completed(spark, staged, table) for table in tables}, tables, final)
     n_read = {table.name: cleaning.n_rows.get(table.name, 0) for table in tables}
@@ -99,6 +111,7 @@ def load_folder(
     if objections := _objections(cleaning, tables):
         log.warning("Nothing was published: %s", "; ".join(objections))
     published = not objections and publish_if_sound(candidates, final)
+    store_breaches(candidates, warehouse.reports)
 
     totals = union_all(
         labelled(control_totals(final.scan(candidate.version), table), table_name=table.name, n_read=n_read[table.name])

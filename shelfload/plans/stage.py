@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
 from shelfload.functions.csv_dialect import MALFORMED, WELL_FORMED
+from shelfload.functions.names import file_key
 from shelfload.functions.widths import recommended_width
-from shelfload.operators.frames import column, local_table
+from shelfload.operators.frames import column, labelled, local_table, union_all
 from shelfload.operators.inference import read_inferred
 from shelfload.operators.joins import lookup
+from shelfload.sources.csv_sink import Content, content_of
 from shelfload.sources.delivery import CsvFile, Delivery, field, field_values, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace, Version
 from shelfload.sources.warehouse import Warehouse
@@ -26,20 +28,21 @@ from shelfload.sources.warehouse import Warehouse
 ERROR_BUDGET = 50
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
-WIDTHS_REPORT = "recommended_widths"
+WIDTHS_REPORT, FILES_REPORT = "recommended_widths", "staged_files"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StagedFile:
-    """What became of one file. Only a loaded file has rows, lengths and a ``table``."""
+    """What became of one file. Only a failed one has a ``reason``, and only a loaded one content and a ``table``."""
 
     file: CsvFile
     status: str
+    reason: str | None = None
     n_rejected: int = 0
     rejects: Version | None = None
-    n_rows: int = 0
+    content: Content = Content()
     max_lengths: tuple[int, ...] = ()
     table: Version | None = None
 
@@ -60,14 +63,18 @@ class Staging:
         return [staged for staged in self.files if staged.status == FAILED]
 
     @property
-    def report(self) -> DataFrame:
-        """One row per file."""
+    def report_with_reasons(self) -> DataFrame:
+        """One row per file, which tells a bad file from a failure of the storage."""
         rows = [
-            (s.file.file_path, s.file.table_name, s.status, len(s.file.columns), s.n_rows, s.n_rejected)
+            (s.file.file_path, s.file.table_name, s.status, len(s.file.columns), s.content.n_rows, s.n_rejected, s.reason)
             for s in self.files
         ]
-        schema = "file_path string, table_name string, status string, n_columns int, n_rows bigint, n_rejected bigint"
-        return local_table(self.spark, rows, schema)
+        counts = "n_columns int, n_rows bigint, n_rejected bigint"
+        return local_table(self.spark, rows, f"file_path string, table_name string, status string, {counts}, reason string")
+
+    @property
+    def report(self) -> DataFrame:
+        return self.report_with_reasons.drop("reason")
 
     @property
     def widths(self) -> DataFrame:
@@ -98,58 +105,99 @@ def _stage_file(file: CsvFile, warehouse: Warehouse, error_budget: int, name_is_
     n_rejected = warehouse.errors.scan(rejects).count() if rejects.folders else 0
     if n_rejected > error_budget or name_is_shared:
         reason = f"another file is also {file.table_name}" if name_is_shared else f"{n_rejected} records are malformed"
-        log.warning("%s was not loaded: %s", file.file_path, reason)
-        return StagedFile(file, FAILED, n_rejected, rejects)
+        return StagedFile(file, FAILED, reason, n_rejected, rejects)
+    return StagedFile(file, LOADED, None, n_rejected, rejects, table=table)
 
-    lengths = [F.zeroifnull(F.max(F.length(column(name)))) for name in file.columns]
-    n_rows, *max_lengths = warehouse.raw.scan(table).agg(F.count("*"), *lengths).first()
-    return StagedFile(file, LOADED, n_rejected, rejects, n_rows, tuple(max_lengths), table)
 
+def _measured(files: Sequence[StagedFile], raw: Namespace) -> list[StagedFile]:
+    """The files with the content and lengths of their written tables, from one query over all of them."""
 
-def stage(delivery: Delivery, warehouse: Warehouse, error_budget: int = ERROR_BUDGET) -> Staging:
-    """Replace an all-text table in ``raw`` for each file, named after it and with its current columns.
+    def measures(number: int) -> DataFrame:
+        rows = raw.scan(files[number].table)
+        lengths = F.array(*[F.zeroifnull(F.max(F.length(column(name)))) for name in rows.columns])
+        return labelled(rows.agg(lengths.alias("lengths"), *content_of(rows)), number=number)
 
-    Each file's malformed records go to a table in ``errors`` under the file's path, and the widths to
-    ``reports``. A file fails, and leaves its earlier table in place, if it cannot be read, exceeds the
-    error budget, or would share its table with another file. The other files are loaded regardless.
-    """
+    measured = list(files)
+    if loaded := [number for number, staged in enumerate(files) if staged.table]:
+        for number, lengths, *content in union_all(map_concurrently(raw.spark, measures, loaded)).collect():
+            measured[number] = replace(files[number], content=Content(*content), max_lengths=tuple(lengths))
+    return measured
+
+
+def draft_staging(delivery: Delivery, warehouse: Warehouse, error_budget: int = ERROR_BUDGET) -> Staging:
+    """The first half of ``stage``: write and measure everything, but show nothing to readers yet."""
     files = delivery.csv_files()
     claims = Counter(file.table_name for file in files if not file.is_empty)
 
     def attempt(file: CsvFile) -> StagedFile:
         if file.is_empty:
-            return StagedFile(file, SKIPPED)
+            return StagedFile(file, FAILED if file.fault else SKIPPED, file.fault)
         try:
             return _stage_file(file, warehouse, error_budget, name_is_shared=claims[file.table_name] > 1)
-        except (PySparkException, Py4JJavaError):
-            log.exception("%s was not loaded", file.file_path)
-            return StagedFile(file, FAILED)
+        except PySparkException as error:
+            return StagedFile(file, FAILED, str(error).partition("\n")[0])
+        except Py4JJavaError as error:
+            return StagedFile(file, FAILED, error.java_exception.toString().partition("\n")[0])
+
+    return Staging(warehouse.spark, _measured(map_concurrently(warehouse.spark, attempt, files), warehouse.raw))
+
 
-    warehouse.raw.create()
-    staging = Staging(warehouse.spark, map_concurrently(warehouse.spark, attempt, files))
+def publish_staging(staging: Staging, warehouse: Warehouse) -> None:
+    for staged in staging.failed:
+        log.warning("%s was not loaded: %s", staged.file.file_path, staged.reason)
     warehouse.errors.publish(*[staged.rejects for staged in staging.files if staged.rejects])
     warehouse.raw.publish(*[staged.table for staged in staging.loaded])
-    warehouse.reports.replace(WIDTHS_REPORT, staging.widths)
+    reports = {WIDTHS_REPORT: staging.widths, FILES_REPORT: staging.report_with_reasons}
+    warehouse.reports.publish(*warehouse.reports.draft_all({name: rows.coalesce(1) for name, rows in reports.items()}))
+
+
+def stage(delivery: Delivery, warehouse: Warehouse, error_budget: int = ERROR_BUDGET) -> Staging:
+    """Replace an all-text table in ``raw`` for each file, named after it and with its current columns.
+
+    Each file's malformed records go to a table in ``errors`` under the file's path, and the widths and
+    outcomes to ``reports``. Only a file without data is skipped. A file fails, and leaves its earlier
+    table in place, if it cannot be read as UTF-8 with a header, exceeds the error budget, or would share
+    its table with another file. The other files are loaded regardless.
+    """
+    staging = draft_staging(delivery, warehouse, error_budget)
+    publish_staging(staging, warehouse)
     return staging
 
 
+def draft_accepted(delivery: Delivery, target: Namespace, name: str) -> tuple[Version, DataFrame]:
+    """Parse any number of files once, into a draft of their well-formed rows, divided by file, and their rejects.
+
+    The rejects are (file_key, file_path, record_id, record_text, expected_fields, reason).
+    """
+    # No file's key is a single word.
+    aside = "rejected"
+    fault = F.struct("record_text", F.col("n_columns").alias("expected_fields"), F.col("verdict").alias("reason"))
+    records = delivery.parsed().where(is_well_formed() | is_malformed())
+    sorted_out = records.select(
+        F.when(is_well_formed(), F.col("file_key")).otherwise(aside).alias("file_key"),
+        "file_path",
+        "record_id",
+        field_values(),
+        F.when(is_malformed(), fault).alias("fault"),
+    )
+    malformed, accepted = target.draft(name, sorted_out, partition_by="file_key").split([aside])
+    own_key = file_key(F.col("file_path")).alias("file_key")
+    rejects = target.scan(malformed).select(own_key, "file_path", "record_id", "fault.*")
+    return replace(accepted, schema=sorted_out.drop("fault").schema), rejects
+
+
 def split_rejects(delivery: Delivery, target: Namespace, error_budget: int = ERROR_BUDGET) -> DataFrame:
     """Sort the records of any number of files into two tables, each divided by file, and return the rejects.
 
     ``quarantine`` gets every malformed record unchanged, and ``accepted`` the fields of the well-formed
     records of the files within the error budget.
     """
-    parsed = delivery.parsed()
-    faults = F.col("n_columns").alias("expected_fields"), F.col("verdict").alias("reason")
-    malformed = parsed.where(is_malformed()).select("file_key", "file_path", "record_text", *faults)
-    quarantine = target.draft("quarantine", malformed, partition_by="file_key")
-    rejects = target.scan(quarantine).drop("file_key")
-    budgets = rejects.groupBy("file_path").agg((F.count("*") > error_budget).alias("over_budget"))
-
-    within_budget = lookup(parsed, budgets.where("over_budget"), "file_path", "left_anti", like=delivery.records)
-    rows = within_budget.where(is_well_formed()).select("file_key", "file_path", "record_id", field_values())
-    target.publish(quarantine, target.draft("accepted", rows, partition_by="file_key"))
-    return lookup(rejects, budgets, "file_path", "inner")
+    accepted, malformed = draft_accepted(delivery, target, "accepted")
+    quarantine = target.draft("quarantine", malformed.drop("record_id"), partition_by="file_key")
+    rejects = target.scan(quarantine)
+    over_budget = [key for key, count in rejects.groupBy("file_key").count().collect() if count > error_budget]
+    target.publish(quarantine, accepted.split(over_budget)[1])
+    return rejects.withColumn("over_budget", F.col("file_key").isin(over_budget)).drop("file_key")
 
 
 def stage_with_inferred_types(delivery: Delivery, target: Namespace) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -20,6 +20,9 @@ from shelfload.sources.delivery import Delivery, is_well_formed
 from shelfload.sources.filesystem import FileSystem, escaped_name
 from shelfload.sources.namespace import Namespace, Version
 
+# At the usual 10 to 30 bytes a cell, a part stays small enough to be read back whole, in a single pass.
+CELLS_PER_PART = 1_000_000
+
 
 class Content(NamedTuple):
     """The number of a table's rows, and a checksum of their texts that does not depend on their order."""
@@ -32,6 +35,11 @@ def _content(row_hash: Column) -> tuple[Column, Column]:
     return F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")
 
 
+def content_of(rows: DataFrame) -> tuple[Column, Column]:
+    """The aggregates that give the ``Content`` of an all-text table."""
+    return _content(F.xxhash64(*[F.coalesce(column(name), F.lit("")) for name in rows.columns]))
+
+
 def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None = None) -> Content:
     """Write a new folder of CSV parts, and return what was written.
 
@@ -42,7 +50,8 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None =
     places = [f"field_{index}" for index in range(len(names))]
     texts = rows.select(*[F.coalesce(as_text(column(field.name), field.dataType), F.lit("")) for field in rows.schema])
     written = Observation()
-    texts.toDF(*places).observe(written, *_content(F.xxhash64(*places))).toDF(*names).write.csv(
+    observed = texts.toDF(*places).observe(written, *_content(F.xxhash64(*places))).toDF(*names)
+    observed.write.option("maxRecordsPerFile", CELLS_PER_PART // len(names)).csv(
         path,
         header=True,
         escape='"',
@@ -55,18 +64,27 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None =
     return Content(**written.get)
 
 
-def _contents(delivery: Delivery) -> dict[str, Content]:
+# Parses written files and gives the content of each by its path.
+ReadBack = Callable[[Delivery], Mapping[str, Content]]
+
+
+def contents(delivery: Delivery) -> dict[str, Content]:
     row_hash = F.xxhash64(F.transform("fields", unquoted))
     totals = delivery.parsed().where(is_well_formed()).groupBy("file_path").agg(*_content(row_hash))
     return {file_path: Content(*content) for file_path, *content in totals.collect()}
 
 
 def publish_csv_folder(
-    tables: Tables, target: Namespace, name: str, headers: Mapping[str, Sequence[str | None]] | None = None
+    tables: Tables,
+    target: Namespace,
+    name: str,
+    headers: Mapping[str, Sequence[str | None]] | None = None,
+    read_back: ReadBack = contents,
 ) -> dict[str, int]:
     """Replace the CSV folder ``name`` with one ``<table>.csv`` per table, and return their rows as read back.
 
-    If any file reads back with another ``Content`` than was written, this fails and the earlier folder stays.
+    If any file reads back with another ``Content`` than was written, this fails and the earlier folder
+    stays. A caller who has to parse the files anyway can do so as ``read_back``.
     """
     version = Version.fresh(name, StructType())
     [folder] = target.paths(version)
@@ -76,7 +94,7 @@ def publish_csv_folder(
         return write_csv(tables[table], f"{folder}/{escaped_name(table)}.csv", (headers or {}).get(table))
 
     written = dict(zip(tables, map_concurrently(target.spark, write, tables)))
-    found = _contents(read_folder(target.spark, folder, OWN_FORMAT))
+    found = read_back(read_folder(target.spark, folder, OWN_FORMAT))
     reread = {table: found.get(f"{table}.csv", Content()) for table in tables}
     n_reread = {table: content.n_rows for table, content in reread.items()}
     require_equal_counts({table: content.n_rows for table, content in written.items()}, n_reread, "writing CSV")
