@@ -1,6 +1,6 @@
 """Operators on repeated rows and repeated keys.
 
-All are plain aggregates, so the copies of a hot row or key collapse before the shuffle.
+Keys meet in aggregates, so the copies of a hot row or key collapse before the shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.operators.frames import all_filled, column
+from shelfload.operators.joins import lookup, with_true_size
 
 
 def _others(rows: DataFrame, key: Sequence[str]) -> list[str]:
@@ -18,11 +19,18 @@ def _others(rows: DataFrame, key: Sequence[str]) -> list[str]:
 
 
 def resolve_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per non-null key: its smallest ``_row`` as a struct, its ``_n_copies``, and whether they ``_conflict``."""
-    rest = F.struct(*map(column, _others(rows, key)))
-    conflict = F.min(rest) != F.max(rest)
-    grouped = rows.where(all_filled(key)).groupBy(*map(column, key))
-    return grouped.agg(F.min(rest).alias("_row"), F.count("*").alias("_n_copies"), conflict.alias("_conflict"))
+    """Per non-null key: its smallest ``_row`` as a struct, its ``_n_copies``, and whether they ``_conflict``.
+
+    Keys are counted on their own. Whole rows are sorted and compared only for the few keys that repeat.
+    """
+    keys, rest = list(map(column, key)), F.struct(*map(column, _others(rows, key)))
+    keyed = rows.where(all_filled(key))
+    counted = keyed.groupBy(*keys).agg(F.count("*").alias("_n_copies"))
+    repeated = with_true_size(counted.where(F.col("_n_copies") > 1).select(*keys))
+    single = lookup(keyed, repeated, key, "left_anti").select(*keys, rest, F.lit(1).cast("bigint"), F.lit(False))
+    compared = lookup(keyed, repeated, key, "left_semi").groupBy(*keys)
+    resolved = compared.agg(F.min(rest), F.count("*"), F.min(rest) != F.max(rest))
+    return single.union(resolved).toDF(*key, "_row", "_n_copies", "_conflict")
 
 
 def unambiguous_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
