@@ -3,7 +3,7 @@
 from shelfload.declarations import Field, ForeignKey, Table
 from shelfload.plans.clean import CleaningRules, clean
 from shelfload.plans.end_to_end import load_folder
-from shelfload.plans.quarantine import refresh_with_quarantine
+from shelfload.plans.quarantine import refresh_with_quarantine, release_quarantined
 from shelfload.plans.refresh import refresh
 from shelfload.plans.stage import stage
 from shelfload.session import build_session
@@ -24,5 +24,6 @@ __all__ = [
     "read_folder",
     "refresh",
     "refresh_with_quarantine",
+    "release_quarantined",
     "stage",
 ]

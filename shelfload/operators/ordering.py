@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfload.operators.joins import join_by_key, lookup, with_true_size
+from shelfload.sources.scratch import materialize
 
 
 def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str | Column] = ()) -> DataFrame:
@@ -90,3 +91,10 @@ def with_max_before(
 ) -> DataFrame:
     """Add the greatest ``value`` among the group's earlier rows. ``band`` is as in ``with_sum_before``."""
     return _with_aggregate_before(rows, name, value, F.max, F.greatest, order_by, band, group)
+
+
+def with_row_number(rows: DataFrame, name: str, order_by: Sequence[str | Column]) -> DataFrame:
+    """Number all rows from 1. Each task sorts one range of them; the high bits of its increasing ids say which."""
+    placed = materialize(rows.sort(*order_by).withColumn("_place", F.monotonically_increasing_id()))
+    counted = with_sum_before(placed, name, F.lit(1), "_place", band=F.shiftright("_place", 33))
+    return counted.withColumn(name, F.col(name) + 1).drop("_place")

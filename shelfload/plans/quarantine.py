@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
-from shelfload.declarations import Table, generations
+from shelfload.declarations import ForeignKey, Table, generations, parents_first, relations
 from shelfload.operators.conform import conform, with_staged_keys, with_typed_keys
-from shelfload.operators.constraints import flag_orphans, is_too_long
+from shelfload.operators.constraints import flag_orphans, is_too_long, spelling_column
 from shelfload.operators.frames import Tables, all_filled, column, labelled, repeat_rows, union_all
-from shelfload.operators.joins import lookup, with_true_size
-from shelfload.operators.rows import resolve_keys, row_versions
+from shelfload.operators.joins import join_by_key, lookup, with_true_size
+from shelfload.operators.rows import resolve_keys, row_versions, unambiguous_rows
 from shelfload.sources.namespace import Namespace, Version
-from shelfload.sources.scratch import materialize
+from shelfload.sources.scratch import materialize, materialize_counting
 
-LOADED, KEY_CONFLICT = "loaded", "key_conflict"
+LOADED, KEY_CONFLICT, ORPHAN = "loaded", "key_conflict", "orphan"
+ADDED, RELEASED, WAITING = "added", "released", "waiting"
 
 
 def quarantine_name(table: Table) -> str:
@@ -34,7 +35,7 @@ def _decide_keys(staged: DataFrame, table: Table, loaded_parents: Tables) -> Dat
     outcome = (
         F.when(F.col("_conflict"), KEY_CONFLICT)
         .when(is_too_long(table), "too_long")
-        .when(F.col("_orphan"), "orphan")
+        .when(F.col("_orphan"), ORPHAN)
         .otherwise(LOADED)
     )
     flagged = flag_orphans(rows, table.foreign_keys, loaded_parents, "_orphan", like=staged)
@@ -46,7 +47,7 @@ def _rejected_rows(staged: DataFrame, decided: DataFrame, table: Table) -> DataF
     key, outcome = table.primary_key, F.col("_outcome")
     contested = with_true_size(decided.where(outcome == KEY_CONFLICT).select(*map(column, key)))
     conflicts = labelled(row_versions(lookup(staged, contested, key, "left_semi")), _outcome=KEY_CONFLICT)
-    versions = decided.where(outcome != KEY_CONFLICT).unionByName(conflicts)
+    versions = decided.where(outcome != KEY_CONFLICT).select(*map(column, conflicts.columns)).union(conflicts)
     copies = F.explode(F.create_map(outcome, F.lit(1), F.lit("repeat"), F.col("_n_copies") - 1))
     counted = (
         versions.where((outcome != LOADED) | (F.col("_n_copies") > 1))
@@ -57,20 +58,21 @@ def _rejected_rows(staged: DataFrame, decided: DataFrame, table: Table) -> DataF
     return labelled(repeat_rows(counted, "_n_copies").unionByName(keyless), _table_name=table.name)
 
 
-def refresh_with_quarantine(staged: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
-    """Publish, in one step, the sound rows of every table and a quarantine table with all its other rows.
+def _typed(accepted: DataFrame, table: Table) -> DataFrame:
+    """Rows that ``flag_orphans`` has passed, as they are published."""
+    spelled = {key.columns[0]: column(spelling_column(key)) for key in table.foreign_keys if key.loose}
+    return conform(with_staged_keys(accepted, table).withColumns(spelled), table)
 
-    A row gets the first outcome that applies: null_key, repeat (a further copy of an identical row),
-    key_conflict, too_long, orphan (its parent was not loaded) or loaded. Returns the rows per table
-    and outcome, counted from what was written. A parent outside ``tables`` is taken as published.
-    """
+
+def _publish_sound_rows(staged: Tables, tables: Sequence[Table], final: Namespace) -> Tables:
+    """Publish all tables and their quarantines in one step, and return what ``_decide_keys`` found for each."""
     keyed = {table.name: with_typed_keys(staged[table.name], table) for table in tables}
     decided: dict[str, DataFrame] = {}
 
     def loaded(table: Table) -> DataFrame:
         if table.name not in decided:
             return final.read(table.name)
-        return conform(with_staged_keys(decided[table.name].where(F.col("_outcome") == LOADED), table), table)
+        return _typed(decided[table.name].where(F.col("_outcome") == LOADED), table)
 
     def decide(table: Table) -> tuple[str, DataFrame]:
         parents = {key.parent.name: loaded(key.parent) for key in table.foreign_keys}
@@ -80,12 +82,87 @@ def refresh_with_quarantine(staged: Tables, tables: Sequence[Table], final: Name
         rejected = with_staged_keys(_rejected_rows(keyed[table.name], decided[table.name], table), table)
         return final.draft_all({table.name: loaded(table), quarantine_name(table): rejected})
 
+    for generation in generations(tables):
+        decided.update(map_concurrently(final.spark, decide, generation))
+    final.publish(*[version for pair in map_concurrently(final.spark, draft, tables) for version in pair])
+    return decided
+
+
+def refresh_with_quarantine(staged: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
+    """Publish, in one step, the sound rows of every table and a quarantine table with all its other rows.
+
+    A row gets the first outcome that applies: null_key, repeat (a further copy of an identical row),
+    key_conflict, too_long, orphan (its parent was not loaded) or loaded. Returns the rows per table
+    and outcome, counted from what was written. A parent outside ``tables`` is taken as published.
+    """
+
     def outcomes(table: Table) -> DataFrame:
         accepted = labelled(final.read(table.name).select(), _table_name=table.name, _outcome=LOADED)
         return accepted.unionByName(final.read(quarantine_name(table)).select("_table_name", "_outcome"))
 
-    for generation in generations(tables):
-        decided.update(map_concurrently(final.spark, decide, generation))
-    final.publish(*[version for pair in map_concurrently(final.spark, draft, tables) for version in pair])
+    _publish_sound_rows(staged, tables, final)
     counts = union_all(map(outcomes, tables)).groupBy("_table_name", "_outcome").count()
     return counts.toDF("table_name", "outcome", "n_rows")
+
+
+def refresh_counting_matches(staged: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
+    """Like ``refresh_with_quarantine``, but report for each loose foreign key how the sound rows matched."""
+    decided = _publish_sound_rows(staged, tables, final)
+
+    def matches(table: Table, key: ForeignKey) -> DataFrame:
+        value, spelling = column(key.columns[0]), column(spelling_column(key))
+        how = F.when(value.isNull(), "null").when(value == spelling, "exact").when(value != spelling, "loose")
+        sound = decided[table.name].where(F.col("_outcome").isin(LOADED, ORPHAN))
+        kinds = sound.select(how.otherwise(ORPHAN).alias("kind")).union(final.read(table.name).select(F.lit(LOADED)))
+        counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("null", "exact", "loose", ORPHAN, LOADED)]
+        return labelled(kinds.agg(*counts), child_table=table.name, child_column=key.columns[0])
+
+    return union_all(matches(table, key) for table, key in relations(tables) if key.loose)
+
+
+def _new_sound_rows(delivered: DataFrame, table: Table, published: DataFrame) -> DataFrame:
+    key = table.primary_key
+    sound = unambiguous_rows(with_typed_keys(delivered, table), key).where(~is_too_long(table))
+    return join_by_key(sound, published.select(*map(column, key)), key, "left_anti")
+
+
+def release_quarantined(deliveries: Tables, tables: Sequence[Table], final: Namespace) -> DataFrame:
+    """Add the new keys that later deliveries bring, then load the quarantined orphans that now have their parents.
+
+    ``deliveries`` has staged rows for tables without foreign keys; those that are sound and have a new
+    key are added. Published rows are not written again, and all changes are published in one step, so a
+    stop loses nothing and a second run changes nothing. Returns (table_name, key_value, outcome) for
+    each row that was added, released or is still waiting.
+    """
+    if dependent := [table.name for table in tables if table.name in deliveries and table.foreign_keys]:
+        raise ValueError(f"rows can be added only to tables without foreign keys, not to {dependent}")
+    drafts: dict[str, Version] = {}
+
+    def current(name: str) -> DataFrame:
+        return final.scan(drafts[name]) if name in drafts else final.read(name)
+
+    def outcomes(table: Table) -> DataFrame:
+        quarantine, outcome = final.read(quarantine_name(table)), F.col("_outcome")
+        if table.name in deliveries:
+            rows = _new_sound_rows(deliveries[table.name], table, current(table.name)).withColumn("_now", F.lit(ADDED))
+        else:
+            held = with_typed_keys(quarantine.where(outcome == ORPHAN), table)
+            parents = {key.parent.name: current(key.parent.name) for key in table.foreign_keys}
+            flagged = flag_orphans(held, table.foreign_keys, parents, "_orphan")
+            rows = flagged.withColumn("_now", F.when(F.col("_orphan"), WAITING).otherwise(RELEASED))
+        rows, n_loaded = materialize_counting(rows, F.col("_now") != WAITING)
+        if n_loaded:
+            changes = {table.name: _typed(rows.where(F.col("_now") != WAITING), table)}
+            if table.name not in deliveries:
+                waiting = with_staged_keys(rows.where(F.col("_now") == WAITING), table)
+                kept = quarantine.where(outcome != ORPHAN).union(waiting.select(*map(column, quarantine.columns)))
+                changes[quarantine_name(table)] = kept
+            added, *replaced = final.draft_all(changes)
+            drafts.update({version.name: version for version in [final.appended(added), *replaced]})
+        key_value = F.concat_ws(",", *[column(name).cast("string") for name in table.primary_key])
+        return rows.select(F.lit(table.name), key_value, "_now").toDF("table_name", "key_value", "outcome")
+
+    report = union_all([outcomes(table) for table in parents_first(tables) if table.name in deliveries or table.foreign_keys])
+    if drafts:
+        final.publish(*drafts.values())
+    return report

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType
 
 from shelfload.declarations import Field, ForeignKey, Table
-from shelfload.lending.tables import LIBRARY, LOANS, RETURNS
+from shelfload.lending.tables import EMPLOYEES, LIBRARY, LOANS, RETURNS
 from shelfload.operators import constraints, joins, root_causes
 from shelfload.operators.rows import most_complete_rows
 from shelfload.queries.inputs import output, read_staged
@@ -85,6 +85,12 @@ def blocking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_causes.blocking_keys(read_staged(spark, data_dir), LIBRARY)
 
 
+def repair_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the faulty and missing keys by the employees, loans and returns that repairing each alone would release."""
+    counts = {"n_employees": EMPLOYEES, "n_loans": LOANS, "n_returns": RETURNS}
+    return root_causes.repair_priorities(read_staged(spark, data_dir), LIBRARY, counts)
+
+
 def dedupe_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One staged row per loan id: its most complete version."""
     return most_complete_rows(read_table(spark, data_dir, LOANS.name), LOANS.primary_key)

@@ -1,6 +1,6 @@
 """The results of ``keys``, stated in DuckDB's SQL."""
 
-from shelfload.queries.shared_sql import KEYS, LIMITS, RELATIONS, STAGED_COLUMNS, is_in, names, too_long, union
+from shelfload.queries.shared_sql import KEYS, LIMITS, RELATIONS, STAGED_COLUMNS, is_in, names, sound, too_long, union
 
 KEY_UNIQUENESS = union(
     f"""
@@ -143,3 +143,33 @@ VALIDATE_ORDER_TABLES = union(
         _foreign_key_check("lineitem", "l_suppkey", "supplier", "s_suppkey"),
     ]
 )
+
+_LINKS = union(
+    f"SELECT '{child}', {KEYS[child]}, '{parent}', {column} FROM {sound(child)} WHERE {column} IS NOT NULL"
+    for child, column, parent in RELATIONS
+)
+_FAULTS = union(
+    f"""
+    SELECT '{table}', {key}, CASE WHEN count(*) > 1 THEN 'key_conflict' WHEN bool_or({too_long(table)}) THEN 'too_long'
+                                  ELSE 'none' END
+    FROM (SELECT DISTINCT * FROM {table}) GROUP BY {key}"""
+    for table, key in KEYS.items()
+)
+REPAIR_PRIORITIES = f"""
+    WITH RECURSIVE links(child, child_key, table_name, key_value) AS (FROM ({_LINKS})),
+    faults(table_name, key_value, found) AS (FROM ({_FAULTS})),
+    reached AS (
+        FROM links
+        UNION SELECT r.child, r.child_key, l.table_name, l.key_value
+        FROM reached r JOIN links l ON l.child = r.table_name AND l.child_key = r.key_value),
+    blocked AS (
+        SELECT *, coalesce(found, 'missing') AS fault, count(*) OVER (PARTITION BY child, child_key) = 1 AS alone
+        FROM reached LEFT JOIN faults USING (table_name, key_value) WHERE found IS DISTINCT FROM 'none'),
+    totals AS (
+        SELECT table_name, key_value, fault, count(*) AS n_blocked,
+               count(*) FILTER (alone AND child = 'employees') AS n_employees,
+               count(*) FILTER (alone AND child = 'issued_status') AS n_loans,
+               count(*) FILTER (alone AND child = 'return_status') AS n_returns, count(*) FILTER (alone) AS n_released
+        FROM blocked GROUP BY ALL)
+    SELECT *, row_number() OVER (ORDER BY n_released DESC, n_blocked DESC, table_name, key_value) AS rank_no
+    FROM totals"""

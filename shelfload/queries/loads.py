@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfload.declarations import Table
+from shelfload.declarations import Table, with_loose_keys
 from shelfload.lending.tables import BOOKS, BRANCH, EMPLOYEES, LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators import conform
-from shelfload.operators.constraints import match_loosely
+from shelfload.operators.constraints import with_parent_spelling
+from shelfload.operators.rows import latest_rows
 from shelfload.plans import load, quarantine, refresh
-from shelfload.queries.inputs import output, read_staged
-from shelfload.sources.parquet import read_table
+from shelfload.queries.inputs import BOOK_UPDATES, MEMBERS_NEXT, UPDATE_ORDER, output, read_staged
+from shelfload.sources.parquet import read_table, read_tables
 
 DATED_TABLES = (MEMBERS, LOANS, RETURNS)
 
@@ -55,8 +58,8 @@ def load_return_status(spark: SparkSession, data_dir: str, target: str | None =
 def load_returns_loose_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the returns whose loan exists but for case and trailing spaces, under the loan's own spelling."""
     returns, loans = read_staged(spark, data_dir, RETURNS, LOANS).values()
-    matched = match_loosely(conform.conform(returns, RETURNS), loans, "issued_id", spelling="spelling")
-    rows = matched.select(
+    matched = with_parent_spelling(conform.conform(returns, RETURNS), loans, RETURNS.key_to(LOANS), "spelling")
+    rows = matched.dropna(subset="spelling").select(
         "return_id", F.col("issued_id").alias("staged_issued_id"), F.col("spelling").alias("issued_id"), "return_date"
     )
     return output(spark, target).replace(RETURNS.name, rows)
@@ -67,17 +70,43 @@ def refresh_all(spark: SparkSession, data_dir: str, target: str | None = None) -
     return refresh.refresh(read_staged(spark, data_dir), LIBRARY, output(spark, target))
 
 
+def refresh_refusal_reasons(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Attempt the all-or-nothing refresh, and name each broken key or limit with its rows and an offending value.
+
+    The report is also stored, in the namespace ``reports`` inside the target.
+    """
+    final = output(spark, target)
+    reports = output(spark, f"{final.path}/reports")
+    refresh.refresh(read_staged(spark, data_dir), LIBRARY, final, reports)
+    return reports.read(refresh.BREACHES_REPORT)
+
+
 def refresh_with_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the sound rows of all six tables, and quarantine the others with all that depends on them."""
     return quarantine.refresh_with_quarantine(read_staged(spark, data_dir), LIBRARY, output(spark, target))
 
 
+def refresh_loose_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh with a quarantine and all foreign keys ignoring case and trailing spaces; count how each key matched."""
+    tables = with_loose_keys(LIBRARY)
+    return quarantine.refresh_counting_matches(read_staged(spark, data_dir), tables, output(spark, target))
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh with a quarantine, then release the loans and returns whose members and books were delivered later."""
+    final = output(spark, target)
+    quarantine.refresh_with_quarantine(read_staged(spark, data_dir), LIBRARY, final)
+    members, updates = read_tables(spark, data_dir, [MEMBERS_NEXT, BOOK_UPDATES]).values()
+    deliveries = {MEMBERS.name: members, BOOKS.name: latest_rows(updates, BOOKS.primary_key, UPDATE_ORDER)}
+    return quarantine.release_quarantined(deliveries, LIBRARY, output(spark, final.path))
+
+
 def refresh_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rehearse a restart: stop the six-table load inside the loans, then finish it from its recorded progress."""
-    staged, path = read_staged(spark, data_dir), output(spark, target).path
-    load.resume_load(staged, LIBRARY, output(spark, path), should_stop=lambda table: table == LOANS.name)
-    load.resume_load(staged, LIBRARY, output(spark, path))
-    return load.load_progress(LIBRARY, output(spark, path))
+    staged, path, load_id = read_staged(spark, data_dir), output(spark, target).path, uuid4().hex
+    load.resume_load(staged, LIBRARY, output(spark, path), lambda table: table == LOANS.name, load_id)
+    load.resume_load(staged, LIBRARY, output(spark, path), load_id=load_id)
+    return load.load_progress(LIBRARY, output(spark, path), load_id)
 
 
 def strict_date_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from shelfload.queries.shared_sql import (
     AMOUNTS,
     DATES,
     KEYS,
+    LIMITS,
     RELATIONS,
     STAGED_COLUMNS,
     amount,
@@ -12,6 +13,7 @@ from shelfload.queries.shared_sql import (
     is_in,
     names,
     rule_breaks,
+    sound,
     too_long,
     union,
 )
@@ -48,6 +50,29 @@ _AUDITS = union(
 )
 REFRESH_ALL = f"SELECT *, sum(n_bad_key + n_too_long + n_orphan) OVER () = 0 AS published FROM ({_AUDITS})"
 
+
+def _breach(table: str, column: str, kind: str, broken: str, name: str = "NULL") -> str:
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind, CAST({name} AS VARCHAR) AS constraint_name,
+           count(*) AS n_rows, count(DISTINCT "{column}") AS n_values, min("{column}") AS first_value
+    FROM checked_{table} WHERE {broken} HAVING count(*) > 0"""
+
+
+_BREACHES = [
+    *[_breach(table, key, "primary", "bad_key") for table, key in KEYS.items()],
+    *[
+        _breach(child, key, "foreign", f"{key} NOTNULL AND NOT {is_in(key, parent, KEYS[parent])}", f"'FK_{child}_{parent}'")
+        for child, key, parent in RELATIONS
+    ],
+    *[
+        _breach(table, name, "length", f"""length(rtrim("{name}", ' ')) > {limit}""")
+        for table, limits in LIMITS.items()
+        for name, limit in limits.items()
+    ],
+]
+REFRESH_REFUSAL_REASONS = f"""
+    WITH {", ".join(f"checked_{table} AS {rule_breaks(table)}" for table in KEYS)} {union(_BREACHES)}"""
+
 REFRESH_RESUME = union(
     f"""
     SELECT '{table}' AS table_name, count(*) AS n_rows, count({_CONVERTED.get(table, "NULL")}) AS n_typed,
@@ -83,6 +108,54 @@ REFRESH_WITH_QUARANTINE = f"""
     SELECT table_name, outcome, count(*) AS n_rows
     FROM ({union(f"SELECT '{table}' AS table_name, outcome FROM decided_{table}" for table in KEYS)}) GROUP BY ALL"""
 
+
+def _loadable(table: str, prefix: str, form: str = "{}") -> str:
+    """The table's sound rows whose foreign keys, in some ``form``, are those of the parents ``<prefix><table>``."""
+    matched = [
+        f"""({column} IS NULL AND {table != "return_status"}
+             OR {is_in(form.format(column), prefix + parent, form.format(KEYS[parent]))})"""
+        for child, column, parent in RELATIONS
+        if child == table
+    ]
+    return f"SELECT * FROM {sound(table)} WHERE {' AND '.join(matched) or 'true'}"
+
+
+_LOOSE = "lower(rtrim({}, ' '))"
+_MATCHES = union(
+    f"""
+    SELECT '{child}' AS child_table, '{column}' AS child_column, count(*) - count({column}) AS n_null,
+           count(*) FILTER (exactly) AS n_exact, count(*) FILTER (loosely AND NOT exactly) AS n_loose,
+           count({column}) FILTER (NOT loosely) AS n_orphan, (SELECT count(*) FROM loaded_{child}) AS n_loaded
+    FROM (SELECT *, {is_in(column, f"loaded_{parent}", KEYS[parent])} AS exactly,
+                 {is_in(_LOOSE.format(column), f"loaded_{parent}", _LOOSE.format(KEYS[parent]))} AS loosely
+          FROM {sound(child)})"""
+    for child, column, parent in RELATIONS
+)
+REFRESH_LOOSE_KEYS = f"""
+    WITH {", ".join(f"loaded_{table} AS ({_loadable(table, 'loaded_', _LOOSE)})" for table in KEYS)} {_MATCHES}"""
+
+_DELIVERED = {
+    "members": f"""
+        UNION ALL SELECT * FROM (SELECT DISTINCT * FROM members_next) WHERE member_id IS NOT NULL
+        QUALIFY count(*) OVER (PARTITION BY member_id) = 1 AND NOT {too_long("members")}""",
+    "books": f"""
+        UNION ALL SELECT {names(STAGED_COLUMNS["books"])} FROM book_updates WHERE isbn IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY exported_at DESC, update_id DESC) = 1
+                AND NOT {too_long("books")}""",
+}
+_REPLAYED = union(
+    f"""
+    SELECT DISTINCT '{table}' AS table_name, {key} AS key_value,
+           CASE WHEN {table in _DELIVERED} THEN 'added'
+                WHEN {is_in(key, f"second_{table}", key)} THEN 'released' ELSE 'waiting' END AS outcome
+    FROM {f"second_{table}" if table in _DELIVERED else sound(table)} WHERE NOT {is_in(key, f"first_{table}", key)}"""
+    for table, key in KEYS.items()
+)
+REPLAY_QUARANTINE = f"""
+    WITH {", ".join(f"first_{table} AS ({_loadable(table, 'first_')})" for table in KEYS)},
+         {", ".join(f"second_{table} AS ({_loadable(table, 'second_')} {_DELIVERED.get(table, '')})" for table in KEYS)}
+    {_REPLAYED}"""
+
 STRICT_DATE_CHECK = union(
     f"""
     SELECT '{table}' AS table_name, '{text}' AS column_name,

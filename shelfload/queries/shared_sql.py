@@ -105,6 +105,10 @@ def too_long(table: str) -> str:
     return f"coalesce({exceeded}, false)"
 
 
+def sound(table: str) -> str:
+    return f"(SELECT * FROM {trusted(table)} WHERE NOT {too_long(table)})"
+
+
 def candidate(table: str, prefix: str = "") -> str:
     """A staged table without the returns that have no loan. ``prefix`` goes before every table name."""
     has_loan = is_in("issued_id", f"{prefix}issued_status", "issued_id")
