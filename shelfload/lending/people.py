@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfload.functions.casts import blank_to_null, try_date
 from shelfload.functions.text import folded
-from shelfload.lending.tables import BRANCH, EMPLOYEES, MEMBERS
+from shelfload.lending.tables import BRANCH, EMPLOYEES, LOANS, MEMBERS
 from shelfload.operators.conform import trusted_rows
 from shelfload.operators.graph import connected_components, follow_links, link_to_first
-from shelfload.operators.joins import join_by_key, keep_matched, lookup
+from shelfload.operators.joins import drop_matched, join_by_key, keep_matched, lookup
+from shelfload.operators.rows import unambiguous_rows
 from shelfload.operators.similarity import close_pairs
+from shelfload.sources.namespace import Namespace
 from shelfload.sources.scratch import materialize
 
 DETAILS = ("name", "address", "joined")
@@ -53,6 +56,52 @@ def card_clusters(members: DataFrame) -> DataFrame:
     return lookup(survivors, sizes, "survivor_id", like=merged).fillna({"cluster_size": 1})
 
 
+def merged_cards(cards: DataFrame) -> DataFrame:
+    """One typed member, with its ``n_cards``, for each ``survivor_id`` of some staged cards.
+
+    It has the earliest day of joining, and the name and address of the newest card that gives each.
+    """
+    joined = try_date(F.col("reg_date"))
+
+    def newest(name: str) -> Column:
+        given = F.when(blank_to_null(F.col(name)).isNotNull(), F.struct(joined, "member_id", name))
+        return F.max(given)[name].alias(name)
+
+    details = newest("member_name"), newest("member_address"), F.min(joined).alias("reg_date")
+    merged = cards.groupBy("survivor_id").agg(*details, F.count("*").alias("n_cards"))
+    return merged.withColumnRenamed("survivor_id", "member_id")
+
+
+def merge_members(members: DataFrame, loans: DataFrame, target: Namespace) -> DataFrame:
+    """Publish, in one step, a member for each of the ``card_clusters`` and the staged loans moved to them.
+
+    ``merged_cards`` keeps the original row of each card that was merged, with its survivor_id, and
+    ``members_set_aside`` the rows whose id is null or contested. Returns the members with their
+    ``n_cards``, their ``n_loans`` as written, and the ``n_moved`` of those that came from another card.
+    """
+    # A single card survives itself, so only the few others have to meet the members and the loans.
+    several = materialize(card_clusters(members).where(F.col("cluster_size") > 1).drop("cluster_size"))
+    cards = materialize(join_by_key(unambiguous_rows(members, MEMBERS.primary_key), several, "member_id", "left"))
+    merged = materialize(merged_cards(cards.withColumn("survivor_id", F.coalesce("survivor_id", "member_id"))))
+    moves, borrower = several.where(F.col("member_id") != F.col("survivor_id")), {"issued_member_id": "member_id"}
+    moved = lookup(loans, moves, borrower).withColumn("issued_member_id", F.coalesce("survivor_id", "issued_member_id"))
+    written = target.replace_all(
+        {
+            MEMBERS.name: merged.drop("n_cards"),
+            LOANS.name: moved.drop("survivor_id"),
+            "merged_cards": cards.dropna(subset="survivor_id"),
+            "members_set_aside": drop_matched(members, cards, "member_id"),
+        }
+    )
+
+    def loans_per_member(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("issued_member_id").alias("member_id")).agg(F.count("*").alias("n_loans"))
+
+    arrivals = join_by_key(loans_per_member(loans), moves, "member_id").groupBy(F.col("survivor_id").alias("member_id"))
+    counted = join_by_key(merged, loans_per_member(written[LOANS.name]), "member_id", "left")
+    return join_by_key(counted, arrivals.agg(F.sum("n_loans").alias("n_moved")), "member_id", "left").fillna(0)
+
+
 def reporting_lines(employees: DataFrame, branch: DataFrame) -> DataFrame:
     """Where following each employee's branch managers upward ends: at the 'top', a 'dead_end' or in a 'circle'."""
     staff = trusted_rows(employees, EMPLOYEES).select("emp_id", "branch_id")

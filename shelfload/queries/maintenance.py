@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfload.lending.people import merge_members
 from shelfload.lending.tables import BOOKS, LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators import changes
 from shelfload.operators.conform import conform, trusted_rows
@@ -43,11 +44,16 @@ def placeholder_members(spark: SparkSession, data_dir: str, target: str | None =
     """The member table, completed by a placeholder for each member that only the loans know."""
     members, loans = read_staged(spark, data_dir, MEMBERS, LOANS).values()
     final = output(spark, target)
-    final.publish_missing({MEMBERS.name: conform(members, MEMBERS, also=[F.lit(False).alias("is_placeholder")])})
+    maintain.start_from(conform(members, MEMBERS, also=[F.lit(False).alias("is_placeholder")]), MEMBERS, final)
     maintain.insert_placeholders(loans, LOANS.key_to(MEMBERS), final)
     return final.read(MEMBERS.name)
 
 
+def merge_duplicate_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the cards of one person into a single member, and move their loans to it."""
+    return merge_members(*read_staged(spark, data_dir, MEMBERS, LOANS).values(), output(spark, target))
+
+
 def purge_departed_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Delete the members that the next export lacks, with their loans and returns, and count what went.
 
@@ -55,7 +61,7 @@ def purge_departed_members(spark: SparkSession, data_dir: str, target: str | Non
     """
     tables, stored = (MEMBERS, LOANS, RETURNS), output(spark, target)
     data = read_staged(spark, data_dir, *tables)
-    data |= {name: stored.read(name) for name in stored.versions() if name in data}
+    data |= {name: stored.read(name) for name in stored.loaded() if name in data}
     departed = keys_missing_from(data[MEMBERS.name], read_table(spark, data_dir, MEMBERS_NEXT), MEMBERS.primary_key)
     return maintain.delete_cascading(data, tables, MEMBERS, departed, stored)
 
@@ -64,7 +70,7 @@ def books_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     """Merge the catalogue updates into the typed book table instead of reloading it. The latest version wins."""
     books, updates = read_tables(spark, data_dir, [BOOKS.name, BOOK_UPDATES]).values()
     final = output(spark, target)
-    final.publish_missing({BOOKS.name: trusted_rows(books, BOOKS)})
+    maintain.start_from(trusted_rows(books, BOOKS), BOOKS, final)
     return maintain.merge_updates(conform(updates, BOOKS, also=UPDATE_ORDER), BOOKS, UPDATE_ORDER, final)
 
 
@@ -82,7 +88,7 @@ def loans_month_reload(
     loans = conform(read_table(spark, data_dir, LOANS.name), LOANS)
     loans = loans.withColumn("issue_month", maintain.storage_month(F.col("issued_date")))
     final = output(spark, target)
-    if LOANS.name not in final.versions():
+    if (stored := final.versions().get(LOANS.name)) is None or stored.partition_by != "issue_month":
         maintain.store_partitioned(loans, LOANS.name, "issue_month", final)
     return (
         maintain.reload_partition(loans, LOANS.name, "issue_month", month, final)

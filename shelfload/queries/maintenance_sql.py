@@ -1,6 +1,7 @@
 """The results of ``maintenance``, stated in DuckDB's SQL."""
 
-from shelfload.queries.shared_sql import STAGED_COLUMNS, amount, day, is_in, names, shape, trusted, union
+from shelfload.queries.quality_sql import DUPLICATE_MEMBER_CLUSTERS
+from shelfload.queries.shared_sql import STAGED_COLUMNS, amount, day, is_in, names, shape, total, trusted, union
 
 MEMBERS_FULL_REFRESH = f"SELECT * REPLACE ({day('reg_date')} AS reg_date) FROM members_next"
 
@@ -88,3 +89,17 @@ LOANS_MONTH_RELOAD = f"""
     SELECT coalesce(strftime(issued_on, '%Y-%m'), 'unknown') AS issue_month, count(*) AS n_rows,
            count(DISTINCT issued_id) AS n_ids, min(issued_on) AS first_date, max(issued_on) AS last_date
     FROM (SELECT issued_id, {day("issued_date")} AS issued_on FROM issued_status) GROUP BY 1"""
+
+_NEWEST_FIRST = "ORDER BY joined_on DESC NULLS LAST, member_id DESC"
+MERGE_DUPLICATE_MEMBERS = f"""
+    WITH cards AS (
+        SELECT *, {day("reg_date")} AS joined_on,
+               (SELECT count(*) FROM issued_status WHERE issued_member_id = member_id) AS n
+        FROM {trusted("members")} JOIN ({DUPLICATE_MEMBER_CLUSTERS}) USING (member_id)),
+    merged AS (
+        SELECT survivor_id, first(member_name {_NEWEST_FIRST}) FILTER (trim(member_name, ' ') <> '') AS member_name,
+               first(member_address {_NEWEST_FIRST}) FILTER (trim(member_address, ' ') <> '') AS member_address,
+               min(joined_on) AS reg_date, count(*) AS n_cards, {total("n")} AS n_loans,
+               {total("CASE WHEN member_id <> survivor_id THEN n END")} AS n_moved
+        FROM cards GROUP BY survivor_id)
+    SELECT * RENAME (survivor_id AS member_id) FROM merged"""
