@@ -31,6 +31,7 @@ DraftBatch = Callable[[DataFrame], Sequence[Version]]
 def sightings(stream: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Per group: its ``n_rows`` so far, whether it ``is_new`` in this batch, and further ``measures``.
 
+    These may use ``_seen``, which rises from batch to batch.
     Unlike ``dropDuplicates`` and stream joins, an aggregate collapses a hot key before the shuffle.
     A batch touches only the state of its own groups, however long the stream has run.
     """

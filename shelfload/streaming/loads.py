@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ from shelfload.operators.conform import conform, with_typed_keys
 from shelfload.operators.frames import all_filled, column
 from shelfload.operators.joins import lookup
 from shelfload.operators.rows import add_counts, latest_rows
-from shelfload.plans.stage import ERROR_BUDGET
+from shelfload.plans.stage import ERROR_BUDGET, draft_accepted
 from shelfload.sources.buckets import TouchedBuckets
-from shelfload.sources.delivery import Delivery, field_values, headers, is_malformed, is_well_formed
+from shelfload.sources.change_log import draft_changes, latest_per_key, without_flagged_keys
+from shelfload.sources.delivery import Delivery, headers
 from shelfload.sources.namespace import Version
+from shelfload.sources.scratch import materialize_counting
 from shelfload.streaming.batches import StreamTarget, cached, sightings
 
 STAGING, QUARANTINE, BUDGETS, WAITING = "staging", "quarantine", "budgets", "waiting"
@@ -42,27 +45,22 @@ def stage_records(
 
     ``budgets`` has every file's running counts. Staging goes on when a file is over its budget.
     """
-    tables, place = target.namespace, ["file_key", "file_path", "record_id"]
+    tables = target.namespace
 
-    def draft_rows(delivery: Delivery) -> Version:
-        rows = delivery.parsed().where(is_well_formed()).select(*place, field_values())
-        return tables.appended(tables.draft(STAGING, rows, partition_by="file_key"))
-
-    def draft_rejects_and_budgets(delivery: Delivery) -> list[Version]:
-        malformed = delivery.parsed().where(is_malformed()).withColumnRenamed("verdict", "reason")
-        rejects = tables.draft(QUARANTINE, malformed.select(*place, "record_text", "reason"), partition_by="file_key")
-        counts = _count_records(delivery, tables.scan(rejects))
+    def draft_budgets(counts: DataFrame) -> Version:
         budgets = TouchedBuckets(tables, BUDGETS, counts, ["file_path"])
         totals = add_counts(budgets.rows, counts, "file_path")
-        flagged = totals.withColumn("over_budget", F.col("n_rejected") > error_budget)
-        return [tables.appended(rejects), budgets.draft(flagged)]
+        return budgets.draft(totals.withColumn("over_budget", F.col("n_rejected") > error_budget))
 
     def draft(batch: DataFrame) -> list[Version]:
         delivery = Delivery(files, batch)
-        staging, others = run_concurrently(
-            tables.spark, partial(draft_rows, delivery), partial(draft_rejects_and_budgets, delivery)
+        staged, malformed = draft_accepted(delivery, tables, STAGING)
+        rejects, budgets = run_concurrently(
+            tables.spark,
+            partial(tables.draft, QUARANTINE, malformed.drop("expected_fields"), partition_by="file_key"),
+            partial(draft_budgets, _count_records(delivery, malformed)),
         )
-        return [staging, *others]
+        return [tables.appended(staged), tables.appended(rejects), budgets]
 
     return target.start(records, draft)
 
@@ -91,36 +89,51 @@ def load_when_parent_arrives(
 ) -> StreamingQuery:
     """Append each staged child row to its typed table once its parent has arrived; until then it is ``waiting``.
 
-    The state only remembers which keys have a parent. A batch learns that for each key that either
-    stream mentions in it, so it never has to search the parents that came before.
+    The state remembers which keys have a parent, and whether a child came first. A batch learns that for
+    each key that either stream mentions in it, so it never has to search the parents that came before.
+    It reads the waiting rows only if it releases some, and then notes their keys instead of rewriting the rest.
     """
     tables, children = target.namespace, conform(children, table)
     mentions = children.select(*map(column, key.columns), F.lit(False).alias("by_parent")).union(
         with_typed_keys(parents, key.parent).select(*map(column, key.parent.primary_key), F.lit(True))
     )
-    known = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known")).where("_known")
-    events = children.unionByName(known.select(*key.columns, "_known"), allowMissingColumns=True)
+    parent_is_new = F.min(F.when(F.col("by_parent"), F.col("_seen"))) == F.max("_seen")
+    sighted = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known"), parent_is_new.alias("_arrived"))
+    known = sighted.where("_known").select(*key.columns, "_known", (F.col("_arrived") & ~F.col("is_new")).alias("_released"))
+    still_waiting = without_flagged_keys(table.columns, key.columns, "_released")
 
     def draft(batch: DataFrame) -> list[Version]:
         keys = batch.where("_known").select(*key.columns, "_known")
-        waiting = TouchedBuckets(tables, WAITING, batch.drop("_known"), key.columns)
-        pending = waiting.rows.unionByName(_not_known(batch))
-        with cached(lookup(pending, keys, key.columns)) as matched:
-            released = tables.draft(table.name, matched.where("_known").drop("_known"))
-            return [tables.appended(released), waiting.draft(_not_known(matched))]
-
-    return target.start(events, draft, stateful=True)
+        with cached(lookup(_not_known(batch), keys, key.columns)) as matched:
+            loaded, changes = matched.where("_known").drop("_known"), _not_known(matched)
+            if stored := tables.versions().get(WAITING):
+                releases, n_releases = materialize_counting(batch.where(F.col("_released") & all_filled(key.columns)))
+                if n_releases:
+                    # A key is released only once, so no earlier release can concern these rows.
+                    waiting = tables.scan(replace(stored, query=None))
+                    loaded = loaded.unionByName(lookup(waiting, releases.select(*key.columns), key.columns, "left_semi"))
+                    changes = changes.unionByName(releases.drop("_known"))
+            added, waiting = run_concurrently(
+                tables.spark,
+                partial(tables.draft, table.name, loaded.drop("_released")),
+                partial(draft_changes, tables, WAITING, changes, still_waiting),
+            )
+            return [tables.appended(added), waiting]
+
+    return target.start(children.unionByName(known, allowMissingColumns=True), draft, stateful=True)
 
 
 def keep_latest(updates: DataFrame, table: Table, order_by: Sequence[str], target: StreamTarget) -> StreamingQuery:
     """Keep a typed table at each key's last staged update by ``order_by``.
 
     Those columns are stored with the row, so a late or resent update can never displace a newer one.
+    A batch appends its own last update of each key and reads nothing of the table.
     """
+    key = table.primary_key
+    current = latest_per_key([*table.columns, *order_by], key, order_by)
 
     def draft(batch: DataFrame) -> list[Version]:
-        typed = conform(batch, table, also=order_by)
-        stored = TouchedBuckets(target.namespace, table.name, typed, table.primary_key)
-        return [stored.draft(latest_rows(stored.rows.unionByName(typed), table.primary_key, order_by))]
+        latest = latest_rows(conform(batch, table, also=order_by), key, order_by)
+        return [draft_changes(target.namespace, table.name, latest, current)]
 
     return target.start(updates, draft)

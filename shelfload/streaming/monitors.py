@@ -4,19 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.declarations import ForeignKey, Table
-from shelfload.operators.frames import Tables, all_filled, column
-from shelfload.operators.joins import flag_matched
+from shelfload.operators.frames import Tables, all_filled, column, labelled, union_all
+from shelfload.operators.joins import lookup
 from shelfload.operators.rows import add_counts
 from shelfload.sources.buckets import TouchedBuckets
-from shelfload.sources.namespace import Version
+from shelfload.sources.change_log import draft_changes, listed
+from shelfload.sources.filesystem import literal_path
+from shelfload.sources.namespace import Namespace, Version
 from shelfload.streaming.batches import StreamTarget, sightings
 
-KEY_QUALITY, ALERTS = "key_quality", "alerts"
+KEY_QUALITY, PARENT_KEYS, ALERTS = "key_quality", "parent_keys", "alerts"
+
+
+def _checked_key(check_no: int, columns: Sequence[str]) -> Column:
+    """The value of a key in a form that all checks share; null unless it is complete."""
+    value = F.array(*[column(name).cast("string") for name in columns])
+    return F.when(all_filled(columns), F.struct(F.lit(check_no).alias("check_no"), value.alias("value"))).alias("_key")
+
+
+def _parent_keys(keys: Sequence[ForeignKey], parents: Tables, tables: Namespace) -> DataFrame:
+    """A stream that brings the keys of all parents in its first batch. They are stored on the first start."""
+    named = [parents[key.parent.name].select(_checked_key(no, key.parent.primary_key)) for no, key in enumerate(keys)]
+    tables.publish_missing({PARENT_KEYS: union_all(named).dropna()})
+    stored = tables.versions()[PARENT_KEYS]
+    return tables.spark.readStream.schema(stored.schema).parquet(*map(literal_path, tables.paths(stored)))
 
 
 def count_key_faults(
@@ -30,61 +46,59 @@ def count_key_faults(
     """Keep running counts in ``key_quality`` for each value of the column ``per``.
 
     They are n_rows, n_null_key and, under each name in ``checks``, the rows whose non-null foreign key
-    is not in its fixed parent.
+    is not in its fixed parent. The parents' keys go into the stream's state once, as they are on the
+    first start. From then on a batch looks up only the keys that it mentions.
     """
-    needed = dict.fromkeys([per, *table.key_columns])
+    keys, key = list(checks.values()), F.col("_key")
+    staged = staged.select(*map(column, dict.fromkeys([per, *table.key_columns])))
+    mentioned = F.explode(F.array_compact(F.array(*[_checked_key(no, each.columns) for no, each in enumerate(keys)])))
+    mentions = labelled(staged.select(mentioned.alias("_key")), by_parent=False).union(
+        labelled(_parent_keys(keys, parents, target.namespace), by_parent=True)
+    )
+    unknown = sightings(mentions, ["_key"], F.bool_or("by_parent").alias("known")).where(~F.col("known")).select(key)
 
     def draft(batch: DataFrame) -> list[Version]:
-        flagged = batch
-        for name, key in checks.items():
-            flagged = flag_matched(flagged, parents[key.parent.name], key.on, f"_{name}", like=batch)
-        counts = flagged.groupBy(per).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(~all_filled(table.primary_key)).alias("n_null_key"),
-            *[F.count_if(all_filled(key.columns) & ~F.col(f"_{name}")).alias(name) for name, key in checks.items()],
+        rows, unknown_keys = batch.where(key.isNull()).drop("_key"), batch.select(key).dropna()
+        totals = rows.groupBy(per).agg(
+            F.count("*").alias("n_rows"), F.count_if(~all_filled(table.primary_key)).alias("n_null_key")
+        )
+        uses = rows.select(per, mentioned.alias("_key"))
+        faults = lookup(uses.groupBy(per, key).count(), unknown_keys, "_key", "left_semi", like=uses).select(
+            per, *[F.when(key["check_no"] == no, F.col("count")).alias(name) for no, name in enumerate(checks)]
         )
-        totals = TouchedBuckets(target.namespace, KEY_QUALITY, counts, [per])
-        return [totals.draft(add_counts(totals.rows, counts, per))]
+        counts = totals.unionByName(faults, allowMissingColumns=True).fillna(0, ["n_rows", "n_null_key", *checks])
+        stored = TouchedBuckets(target.namespace, KEY_QUALITY, counts, [per])
+        return [stored.draft(add_counts(stored.rows, counts, per))]
 
-    return target.start(staged.select(*map(column, needed)), draft)
+    return target.start(staged.unionByName(unknown, allowMissingColumns=True), draft, stateful=True)
 
 
-def _repeated_keys(sighted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A batch's keys with more than one row so far: all their rows, their new versions, and whether they are old."""
-    is_key, is_new = F.col("is_key"), F.col("is_new")
-    per_key = sighted.groupBy(*key).agg(
-        F.max("n_rows").alias("n_rows"),
-        F.count_if(~is_key & is_new).alias("n_versions"),
-        F.bool_or(is_key & ~is_new).alias("seen_before"),
-    )
-    return per_key.where(F.col("n_rows") > 1)
-
-
-def _updated_alerts(alerts: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
-    earlier = alerts.select(*key, "n_rows", "n_versions", F.lit(False).alias("seen_before"))
-    # A key that was seen before and has no alert yet came in exactly one version.
-    n_versions = F.sum("n_versions") + F.bool_and("seen_before").cast("int")
-    return (
-        earlier.unionByName(repeated)
-        .groupBy(*key)
-        .agg(F.max("n_rows").alias("n_rows"), n_versions.alias("n_versions"))
-        .withColumn("kind", F.when(F.col("n_versions") == 1, "resend").otherwise("conflict"))
-    )
+def _alert_changes(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A batch's keys with more than one row so far: all their rows, and the versions that no alert has counted yet."""
+    n_rows, n_arrived = F.max("n_rows"), F.count_if(F.col("is_key").isNull())
+    # A key that had exactly one row before this batch has no alert, so that row's version is added now.
+    n_versions = F.count_if(~F.col("is_key") & F.col("is_new")) + (n_rows - n_arrived == 1).cast("int")
+    return batch.groupBy(*key).agg(n_rows.alias("n_rows"), n_versions.alias("n_versions")).where(F.col("n_rows") > 1)
 
 
 def alert_on_repeated_keys(staged: DataFrame, table: Table, target: StreamTarget) -> StreamingQuery:
     """Keep a row in ``alerts`` for each key that has come more than once, from the batch in which it repeats.
 
-    Its ``kind`` is 'resend' while all its rows are identical, else 'conflict'.
+    Its ``kind`` is 'resend' while all its rows are identical, else 'conflict'. A batch appends what it
+    adds to its own keys' alerts and reads nothing of the table.
     """
     key = table.primary_key
+    keyed = staged.where(all_filled(key))
     # Each row is counted under its key alone, with a null version, and under its whole content.
     version = F.explode(F.array(F.lit(None), F.struct(*[column(name) for name in staged.columns if name not in key])))
-    sighted = sightings(staged.where(all_filled(key)).select(*key, version.alias("version")), [*key, "version"])
+    sighted = sightings(keyed.select(*key, version.alias("version")), [*key, "version"])
+    counted = sighted.withColumn("is_key", F.isnull("version")).drop("version")
+    alerts = f"""
+        SELECT {listed(key)}, max(n_rows) AS n_rows, sum(n_versions) AS n_versions,
+               if(sum(n_versions) = 1, 'resend', 'conflict') AS kind
+        FROM {{rows}} GROUP BY {listed(key)}"""
 
     def draft(batch: DataFrame) -> list[Version]:
-        repeated = _repeated_keys(batch, key)
-        alerts = TouchedBuckets(target.namespace, ALERTS, repeated, key)
-        return [alerts.draft(_updated_alerts(alerts.rows, repeated, key))]
+        return [draft_changes(target.namespace, ALERTS, _alert_changes(batch, key), alerts)]
 
-    return target.start(sighted.withColumn("is_key", F.isnull("version")).drop("version"), draft, stateful=True)
+    return target.start(counted.unionByName(keyed.select(*key), allowMissingColumns=True), draft, stateful=True)
