@@ -1,7 +1,8 @@
 """An exact join of the texts within a block that are at most two edits apart.
 
 Texts meet only if they share a signature, and two texts that close always do. So the work follows
-the number of near matches, not the square of a block's size.
+the number of near matches, not the square of a block's size. Long texts are first grouped by their
+thirds, and a group that is still crowded is split again on what remains of its texts.
 """
 
 from __future__ import annotations
@@ -9,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfload.operators.frames import union_all
 from shelfload.operators.joins import lookup
-from shelfload.sources.scratch import materialize
+from shelfload.sources.scratch import materialize, materialize_counting
 
 MAX_EDITS = 2
 
-# In a block with this few distinct texts, comparing them is cheaper than computing their signatures.
+# In a group with this few distinct texts, comparing them is cheaper than computing their signatures.
 SMALL_BLOCK = 16
 # Deletion signatures grow with the square of a text's length, so longer texts use segments.
 MAX_DELETION_LENGTH = 64
@@ -39,41 +41,88 @@ def _deletion_signatures(text: Column) -> Column:
     )
 
 
-def _segment_signatures(text: Column) -> Column:
-    """The pieces of the text that could be a third of a partner no longer than itself.
+def _common_start(a: Column, b: Column) -> Column:
+    same = F.zip_with(F.split(a, ""), F.split(b, ""), lambda one, other: one.eqNullSafe(other))
+    return F.least(F.nullifzero(F.array_position(same, False)).cast("int") - 1, F.length(a))
 
-    Two edits leave one of the partner's three thirds intact, and move it by two places at most.
+
+def _in_company(rows: DataFrame) -> DataFrame:
+    """The rows of the groups in which a pair can be found, with ``n_texts`` and the lengths of their ``rest``.
+
+    A crowded group's texts lose the start and end that they all share, which changes no distance.
     """
-    n_segments = MAX_EDITS + 1
+    rest, length, n_texts = F.col("rest"), F.length("rest"), F.col("n_texts")
+    groups = rows.groupBy("group").agg(
+        F.count("*").alias("n_texts"),
+        F.bool_or("in_place").alias("in_place"),
+        F.min(length).alias("shortest"),
+        F.max(length).alias("longest"),
+        F.array(F.min(rest), F.max(rest), F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("extremes"),
+    )
+    at_start, at_end = (_common_start(F.col("extremes")[no], F.col("extremes")[no + 1]) for no in (0, 2))
+    shared = {"n_leading": at_start, "n_shared": F.least(at_start + at_end, F.col("shortest"))}
+    groups = groups.where((n_texts > 1) & F.col("in_place")).withColumns(
+        {name: F.when(n_texts > SMALL_BLOCK, count).otherwise(0) for name, count in shared.items()}
+    )
+    return lookup(rows, groups.drop("in_place", "extremes"), "group", "inner").select(
+        "block",
+        "text",
+        "id",
+        "group",
+        n_texts,
+        F.substr(rest, F.col("n_leading") + 1, length - F.col("n_shared")).alias("rest"),
+        *[(F.col(name) - F.col("n_shared")).alias(name) for name in ("shortest", "longest")],
+    )
 
-    def pieces(partner_length: Column, segment: Column) -> Column:
-        size = F.floor(partner_length / n_segments).cast("int")
-        starts = F.sequence(F.greatest(segment * size + 1 - MAX_EDITS, F.lit(1)), segment * size + 1 + MAX_EDITS)
-        return F.transform(starts, lambda start: F.xxhash64(partner_length, segment, F.substr(text, start, size)))
 
-    return F.flatten(
-        F.transform(
-            F.sequence(F.length(text) - MAX_EDITS, F.length(text)),
-            lambda length: F.flatten(F.transform(F.lit(list(range(n_segments))), lambda no: pieces(length, no))),
+def _by_thirds(rows: DataFrame) -> DataFrame:
+    """Each row in a new group for every piece that could be a partner's third, with that piece cut out of its rest.
+
+    Two edits leave one of the shorter text's thirds ``in_place`` intact, and move it by two places at
+    most. What remains of the two texts is then no further apart than they were.
+    """
+    rest, size, start = F.col("rest"), F.col("size"), F.col("start")
+    n_segments, length = MAX_EDITS + 1, F.length(rest)
+    alike = F.col("longest") - F.col("shortest") <= MAX_EDITS
+    partner_lengths = F.when(alike, F.array("shortest")).otherwise(F.sequence(length - MAX_EDITS, length))
+    sizes = F.transform(partner_lengths, lambda other: F.floor(other / n_segments).cast("int"))
+    return (
+        rows.withColumn("size", F.explode(F.array_distinct(sizes)))
+        .withColumn("segment", F.explode(F.lit(list(range(n_segments)))))
+        .withColumn("shift", F.explode(F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1)))))
+        .withColumn("start", F.col("segment") * size + 1 + F.col("shift"))
+        .where(start.between(1, length - size + 1))
+        .select(
+            "block",
+            "text",
+            "id",
+            F.xxhash64("group", "segment", F.substr(rest, start, size)).alias("group"),
+            F.concat(F.left(rest, start - 1), F.substr(rest, start + size)).alias("rest"),
+            (F.col("shift") == 0).alias("in_place"),
         )
     )
 
 
-def _signatures(block: Column, text: Column, n_texts: Column) -> Column:
-    none = F.array().cast("array<bigint>")
-    short = F.when(F.length(text) <= MAX_DELETION_LENGTH, _deletion_signatures(text)).otherwise(none)
-    long = F.when(F.length(text) > MAX_DELETION_LENGTH - MAX_EDITS, _segment_signatures(text)).otherwise(none)
-    return F.when(n_texts <= SMALL_BLOCK, F.array(F.xxhash64(block))).otherwise(F.array_union(short, long))
+def _signed(texts: DataFrame) -> DataFrame:
+    """The texts once for each of their signatures."""
+    rest, group, crowded = F.col("rest"), F.col("group"), F.col("n_texts") > SMALL_BLOCK
+    is_short, is_long = F.length(rest) <= MAX_DELETION_LENGTH, F.length(rest) > MAX_DELETION_LENGTH - MAX_EDITS
+    rows = texts.withColumns({"group": F.xxhash64("block"), "rest": F.col("text"), "in_place": F.lit(True)})
+    levels = []
+    while True:
+        rows, n_to_split = materialize_counting(_in_company(rows), crowded & is_long)
+        levels.append(rows.where(~crowded | is_short))
+        if not n_to_split:
+            break
+        rows = materialize(_by_thirds(rows.where(crowded & is_long)))
+    signatures = F.when(crowded, F.array_distinct(_deletion_signatures(rest))).otherwise(F.array(group))
+    signed = union_all(levels).withColumn("signature", F.explode(signatures))
+    return signed.select("block", "text", "id", F.xxhash64(group, "signature").alias("signature"))
 
 
 def close_texts(texts: DataFrame) -> DataFrame:
     """(a, b, distance) for the close pairs among distinct (block, text), each of which has an ``id``."""
-    crowded = texts.groupBy("block").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > 1)
-    signed = (
-        lookup(texts, crowded, "block", "inner")
-        .withColumn("signature", F.explode(_signatures(F.col("block"), F.col("text"), F.col("n_texts"))))
-        .drop("n_texts")
-    )
+    signed = _signed(texts)
     left = signed.withColumnsRenamed({"text": "text_a", "id": "a"})
     right = signed.withColumnsRenamed({"text": "text_b", "id": "b"})
     # Spark does not foresee how much the signatures multiply the rows, and might broadcast them.
