@@ -19,9 +19,6 @@ from shelfload.sources.scratch import materialize
 
 # A clue is smoothed towards the categories' overall shares as if it had this many further books.
 SMOOTHING = 5.0
-# Only the part of a category's share of a clue that lies above this counts as evidence. That ignores
-# stray labels, and leaves a clue fewer than 100 categories to speak for, however many there are.
-NOISE_SHARE = 0.01
 
 
 def _clues() -> Column:
@@ -31,13 +28,9 @@ def _clues() -> Column:
 
 
 def _count_votes(clues: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per clue its labelled books (n_clue) and ``votes``: a category's books with it (n) and in all (n_category)."""
-    counts = materialize(clues.dropna().groupBy("clue", F.col("known_category").alias("category")).count())
-    totals = counts.groupBy("clue").agg(F.sum("count").alias("n_clue"))
-    # Whichever book is taken out, no other count can rise above the noise.
-    telling = lookup(counts, totals, "clue").where(F.col("count") > (F.col("n_clue") - 1) * NOISE_SHARE)
-    votes = F.collect_list(F.struct("category", F.col("count").alias("n"), "n_category")).alias("votes")
-    return materialize(lookup(telling, sizes, "category", like=counts).groupBy("clue", "n_clue").agg(votes))
+    """A row for each clue and category that occur together: the category's books with it (n) and in all (n_category)."""
+    together = clues.dropna().groupBy("clue", F.col("known_category").alias("category")).agg(F.count("*").alias("n"))
+    return materialize(lookup(materialize(together), sizes, "category"))
 
 
 def _commonest_among_others(sizes: DataFrame) -> Column:
@@ -59,12 +52,11 @@ def predict_categories(books: DataFrame) -> DataFrame:
 
     in_total, in_category = known.isNotNull().cast("int"), known.eqNullSafe(F.col("category")).cast("int")
     prior = (F.col("n_category") - in_category) / F.greatest(labelled.count() - in_total, F.lit(1))
-    support = F.col("n") - in_category - (F.col("n_clue") - in_total) * NOISE_SHARE
+    support = F.col("n") - in_category
     evidence = F.when(support > 0, F.log1p(support / (prior * SMOOTHING)))
     best = F.max(F.when(F.col("score").isNotNull(), F.struct("score", "category")))["category"]
     return (
         lookup(clues, _count_votes(clues, sizes), "clue")
-        .select("isbn", known, "n_clue", F.inline_outer("votes"))
         .groupBy("isbn", known, "category")
         .agg((F.log(F.max(prior)) + stable_sum(evidence)).alias("score"))
         .groupBy("isbn", known)

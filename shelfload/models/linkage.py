@@ -11,7 +11,6 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +20,8 @@ from shelfload.functions.text import words
 from shelfload.lending.people import DETAILS, member_details
 from shelfload.models.arithmetic import logistic
 from shelfload.operators.frames import Tables, union_all
-from shelfload.operators.graph import link_to_first
 from shelfload.operators.joins import lookup
-from shelfload.operators.similarity import MAX_EDITS, close_texts
+from shelfload.operators.similarity import MAX_EDITS, close_pairs
 from shelfload.sources.scratch import materialize
 
 # The levels at which each detail can agree, weakest first. A missing detail has no level.
@@ -33,6 +31,8 @@ LEVELS = {
     "joined": ("different", "equal"),
     "card": ("different", "equal"),
 }
+# Two records are scored if, for one of these, the first detail is equal and the second at most two edits apart.
+CANDIDATE_RULES = (("card", "card"), ("address", "name"), ("joined", "name"), ("name", "address"))
 EM_ITERATIONS = 50
 PSEUDO_COUNT = 0.5
 
@@ -88,29 +88,15 @@ def fit_linkage(candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, i
     return model
 
 
-def _pairs_sharing_details(records: DataFrame) -> DataFrame:
-    """Pairs (a, b) with the same card, two or three equal details, or a word of the name and one other detail.
-
-    All records of such a group are tied to its first, so pairs grow in proportion to the records.
-    """
-
-    def block(kind: str, *parts: Column) -> Column:
-        # A hash collision would only add a pair to compare.
-        return F.when(F.concat(*parts).isNotNull(), F.xxhash64(F.lit(kind), *parts))
-
-    def by_name_word(detail: str) -> Column:
-        name_words = words(F.coalesce("name", F.lit("")))
-        return F.transform(name_words, lambda word: block(f"word,{detail}", word, F.col(detail)))
-
-    shared = [("card",), *combinations(DETAILS, 2), DETAILS]
-    by_details = F.array(*[block(",".join(details), *map(F.col, details)) for details in shared])
-    return link_to_first(records, "record", F.concat(by_details, by_name_word("address"), by_name_word("joined")))
-
-
-def _pairs_with_typos(records: DataFrame) -> DataFrame:
-    """A pair (a, b) for every two close spellings of a name at one address, each given by its first record."""
-    spellings = records.groupBy("address", "name").agg(F.min("record")).toDF("block", "text", "id")
-    return close_texts(materialize(spellings.dropna())).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+def _similar_pairs(records: DataFrame) -> DataFrame:
+    """All pairs (a, b) that meet one of the ``CANDIDATE_RULES``. Other records have no say in that."""
+    rules = [
+        F.struct(F.lit(number).alias("rule"), F.col(equal).alias("equal"), F.col(close).alias("text"))
+        for number, (equal, close) in enumerate(CANDIDATE_RULES)
+    ]
+    applied = records.select("record", F.inline(F.array(*rules))).dropna()
+    rows = applied.select(F.struct("record", "rule").alias("id"), F.struct("rule", "equal").alias("block"), "text")
+    return close_pairs(rows).select("id_a.record", "id_b.record").toDF("a", "b").distinct()
 
 
 def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
@@ -158,8 +144,7 @@ def link_members(exports: Tables) -> DataFrame:
     """
     records = materialize(union_all(_records(export, members) for export, members in exports.items()))
     n_records = records.count()
-    similar = _pairs_sharing_details(records).unionByName(_pairs_with_typos(records)).distinct()
-    kinds = [similar, _random_pairs(records, n_records)]
+    kinds = [_similar_pairs(records), _random_pairs(records, n_records)]
     candidates, strangers = map_concurrently(records.sparkSession, partial(_compare, records), kinds)
     model = fit_linkage(_pattern_counts(candidates), _pattern_counts(strangers), n_records)
     return candidates.select(

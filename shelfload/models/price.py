@@ -27,11 +27,14 @@ def _median_residual() -> Column:
     return F.median(F.rint((F.asinh("known_price") - F.col("score")) * 1000)) / 1000
 
 
-def _another_price(books: DataFrame) -> Column:
-    """The price of some other book: all there is to go by when the priced books are too few to fill two folds."""
-    firsts = books.dropna(subset=["known_price"]).orderBy("isbn").take(2)
-    prices = [F.when(F.col("isbn") != book.isbn, float(book.known_price)) for book in firsts]
-    return F.coalesce(*prices, F.lit(None).cast("double"))
+def _mean_of_others(books: DataFrame) -> Column:
+    """The mean of all other books' prices on the model's scale, for a fold that holds every priced book.
+
+    Whole millionths are summed, so taking a book's own price out leaves no trace of it.
+    """
+    own = F.rint(F.asinh("known_price") * 1e6).cast("bigint")
+    total, n_priced = books.agg(F.zeroifnull(F.sum(own)), F.count(own)).first()
+    return F.try_divide(total - F.zeroifnull(own), n_priced - own.isNotNull().cast("int")) / 1e6
 
 
 def predict_prices(books: DataFrame) -> DataFrame:
@@ -50,11 +53,11 @@ def predict_prices(books: DataFrame) -> DataFrame:
     steps = [(["fold"], _median_residual()), *[(["fold", name], shrunk) for name in FEATURES]]
     model = GroupEffects.fit(examples, steps)
 
-    predicted = F.sinh("score")
+    score = F.col("score")
     trained_folds = [row.fold for row in model.tables[0].collect()]
     if len(trained_folds) < N_FOLDS:
-        predicted = F.when(F.col("fold").isin(trained_folds), predicted).otherwise(_another_price(books))
-    return model.score(books).select("isbn", "known_price", F.round(predicted, 2).alias("predicted_price"))
+        score = F.when(F.col("fold").isin(trained_folds), score).otherwise(_mean_of_others(books))
+    return model.score(books).select("isbn", "known_price", F.round(F.sinh(score), 2).alias("predicted_price"))
 
 
 def price_errors(predictions: DataFrame) -> DataFrame:
