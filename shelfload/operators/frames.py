@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 Tables = Mapping[str, DataFrame]
 
 COPIES_PER_TASK = 100_000
-MAX_SKETCHES = 4096
 # Spark does not split files into pieces smaller than this.
 MIN_SPLIT_BYTES = 4 << 20
 # Below this, a shuffle costs more than the cores it would put to work can save.
@@ -80,9 +80,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if leaves_cores_idle else rows
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """All the rows, read by at most ``MAX_SKETCHES`` tasks, since one task has to merge a sketch from each."""
-    return rows.coalesce(MAX_SKETCHES)
+def by_task_groups(rows: DataFrame) -> GroupedData:
+    """The rows in groups of whole tasks, to merge their sketches in two levels. No level merges many in one task."""
+    n_tasks = max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("_task_group", F.spark_partition_id() % math.isqrt(n_tasks)).groupBy("_task_group")
 
 
 def computed_once(value: Column) -> Column:

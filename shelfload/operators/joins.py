@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.operators.frames import column, estimated_bytes, for_sketching, shuffle_partitions
+from shelfload.operators.frames import column, estimated_bytes, shuffle_partitions
 from shelfload.sources.scratch import materialize
 
 On = str | Sequence[str] | Mapping[str, str]
@@ -57,20 +57,6 @@ def join_by_key(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(F.broadcast(right) if fits_broadcast(right) else right.hint("merge"), list(_key_pairs(on)), how)
 
 
-def frequent_items(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
-    """(item, count, n_rows) for every value that at least one in ``one_in`` rows have.
-
-    One pass in bounded memory. A count is never too low, and too high by at most a tenth of that share.
-    """
-    commonest = F.call_function("approx_top_k", "value", F.lit(2 * one_in), F.lit(40 * one_in))
-    return (
-        for_sketching(rows.select(value.alias("value")))
-        .agg(commonest.alias("commonest"), F.count("*").alias("n_rows"))
-        .select(F.inline("commonest"), "n_rows")
-        .where(F.col("count") * one_in >= F.col("n_rows"))
-    )
-
-
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
     """The hashes of the keys that would take up a large part of a task, by the number of salts that they need."""
     n_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
@@ -123,7 +109,7 @@ def lookup(
     like: DataFrame | None = None,
     growth: int = 1,
 ) -> DataFrame:
-    """Join the child to a parent that has at most one row per key, adding the parent's other columns."""
+    """Join the child to a parent that has one row per key, or a few, adding the parent's other columns."""
     pairs = _key_pairs(on)
     keys = {name: f"_key{index}" for index, name in enumerate(pairs)}
     parent = parent.withColumnsRenamed({pairs[name]: alias for name, alias in keys.items()})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Iterable, Mapping
 from itertools import combinations
 
@@ -10,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfload.declarations import Table, relations
-from shelfload.operators.cells import Cells, measure_columns
-from shelfload.operators.frames import Tables, column, for_sketching, labelled, union_all
-from shelfload.operators.joins import frequent_items, lookup
+from shelfload.operators.cells import Cells
+from shelfload.operators.frames import Tables, by_task_groups, column, labelled, union_all
+from shelfload.operators.joins import lookup
 
 # Sketches keep 2**14 slots, for a standard error of about 0.8 percent.
 SKETCH_PRECISION = 14
@@ -25,13 +26,40 @@ BLOOM_BITS_PER_KEY = 6
 def approx_distinct(tables: Tables) -> DataFrame:
     """Per column, its non-null values and a HyperLogLog estimate of the distinct ones. Only sketches are shuffled."""
 
-    def measures(text: Column) -> list[Column]:
+    def sketched(name: str) -> Column:
         # Values are hashed first because a sketch skips empty strings.
-        sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_PRECISION)
-        n_filled = F.count(text)
-        return [n_filled.alias("n_filled"), F.least(F.hll_sketch_estimate(sketch), n_filled).alias("approx_distinct")]
+        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name).cast("string")))
+        sketch = F.hll_sketch_agg(hashed, SKETCH_PRECISION)
+        return F.struct(F.lit(name).alias("column_name"), F.count(hashed).alias("n"), sketch.alias("sketch"))
 
-    return measure_columns({name: for_sketching(rows) for name, rows in tables.items()}, measures)
+    def sketches(table: str, rows: DataFrame) -> DataFrame:
+        grouped = by_task_groups(rows).agg(F.array(*map(sketched, rows.columns)).alias("columns"))
+        return labelled(grouped.select(F.inline("columns")), table_name=table)
+
+    n_filled = F.zeroifnull(F.sum("n"))
+    return (
+        union_all(sketches(table, rows) for table, rows in tables.items())
+        .unionByName(Cells(tables).columns(), allowMissingColumns=True)
+        .groupBy("table_name", "column_name")
+        .agg(n_filled.alias("n_filled"), F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), n_filled).alias("approx_distinct"))
+    )
+
+
+def frequent_items(rows: DataFrame, value: Column, one_in: int) -> DataFrame:
+    """(item, count, n_rows) for every value that at least one in ``one_in`` rows have.
+
+    One pass in bounded memory. A count is never too low, and too high by at most a tenth of that share.
+    """
+    n_tracked = F.lit(40 * one_in)
+    sketches = by_task_groups(rows.select(value.alias("value"))).agg(
+        F.call_function("approx_top_k_accumulate", "value", n_tracked).alias("sketch"), F.count("*").alias("n")
+    )
+    # Grouping by a constant gives no row, and so no sketch without a type, for an empty table.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", n_tracked).alias("sketch"), F.sum("n").alias("n_rows")
+    )
+    commonest = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in)))
+    return merged.select(commonest, "n_rows").where(F.col("count") * one_in >= F.col("n_rows"))
 
 
 def length_quantiles(tables: Tables, percents: Iterable[int] = (50, 90, 99)) -> DataFrame:
@@ -107,7 +135,8 @@ def surely_absent(rows: DataFrame, key: str, bloom: DataFrame) -> DataFrame:
 def key_sketch(rows: DataFrame, key: str) -> DataFrame:
     """One row with a theta sketch, at most 256 KB, of a column's distinct non-null values."""
     hashed = rows.where(column(key).isNotNull()).select(F.xxhash64(column(key).cast("string")).alias("hash"))
-    return for_sketching(hashed).agg(F.theta_sketch_agg("hash", SKETCH_PRECISION).alias("sketch"))
+    sketches = by_task_groups(hashed).agg(F.theta_sketch_agg("hash", SKETCH_PRECISION).alias("sketch"))
+    return sketches.agg(F.theta_union_agg("sketch", SKETCH_PRECISION).alias("sketch"))
 
 
 def sketch_overlaps(sketches: Mapping[str, DataFrame]) -> DataFrame:
@@ -132,11 +161,14 @@ def sketch_overlaps(sketches: Mapping[str, DataFrame]) -> DataFrame:
 def sampled_share(stored: DataFrame, condition: Column, sample_size: int = 50_000) -> DataFrame:
     """One row (n_rows, n_sampled, share): how often ``condition`` holds in a sample of a Parquet table.
 
-    Rows are drawn by a hash of their place in storage. So copies of a row are drawn independently,
-    and the sample is the same however the scan is split or retried. A small table is taken whole.
+    Rows are drawn by a hash of their place within the table's folder. So copies of a row are drawn
+    independently, and the sample is the same wherever the table lies and however the scan is split or
+    retried. A small table is taken whole.
     """
     n_rows = stored.count()
-    ticket = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(max(n_rows, 1)))
+    folder = posixpath.commonpath([posixpath.dirname(path) for path in stored.inputFiles()] or [""])
+    relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{folder.count('/') + 1}}}", "")
+    ticket = F.pmod(F.xxhash64(relative, "_metadata.row_index"), F.lit(max(n_rows, 1)))
     return stored.where(ticket < sample_size).agg(
         F.lit(n_rows).cast("bigint").alias("n_rows"),
         F.count("*").alias("n_sampled"),
