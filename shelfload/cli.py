@@ -8,12 +8,16 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfload.operators import conform, constraints, discovery, profile, root_causes
+from shelfload.declarations import with_loose_keys
+from shelfload.functions.casts import time_pattern
+from shelfload.operators import conform, constraints, csv_checks, discovery, inference, profile, root_causes
+from shelfload.operators.encoding import check_encoding
 from shelfload.plans.clean import CLEANED, CleaningRules, clean
 from shelfload.plans.end_to_end import load_folder
-from shelfload.plans.quarantine import refresh_with_quarantine
+from shelfload.plans.quarantine import refresh_with_quarantine, release_quarantined
 from shelfload.plans.refresh import refresh
 from shelfload.plans.stage import ERROR_BUDGET, stage
 from shelfload.queries.listing import ready_made_jobs
@@ -26,6 +30,14 @@ from shelfload.sources.warehouse import Warehouse
 # What a command reports, and whether it succeeded.
 Outcome = tuple[DataFrame, bool]
 
+INSPECTIONS = {
+    "overview": csv_checks.overview,
+    "rows": csv_checks.first_rows,
+    "widths": csv_checks.field_widths,
+    "sampled-widths": csv_checks.sampled_field_widths,
+    "types": inference.type_profile,
+    "losses": inference.inference_losses,
+}
 PROFILES = {
     "columns": profile.column_profile,
     "widths": profile.text_widths,
@@ -46,11 +58,38 @@ CHECKS = {
 }
 
 
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Look over a folder of CSV files without loading or changing anything."""
+    delivery = read_folder(spark, options.folder)
+    for file_path, fault in sorted(delivery.faults.items()):
+        print(f"{file_path} cannot be read: {fault}")
+    result = INSPECTIONS[options.aspect](delivery)
+    return result.orderBy(result.columns[:3]), not delivery.faults
+
+
+def _encoding(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Find the files under a folder that are not UTF-8, and keep the lines at fault in errors."""
+    report = check_encoding(options.folder, Warehouse(spark, options.warehouse).errors)
+    return report.orderBy("file_path"), report.where("NOT accepted").isEmpty()
+
+
+def _time_layout(argument: str) -> tuple[str, str]:
+    name, _, layout = argument.partition("=")
+    time_pattern(layout)
+    return name, layout
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Profile a folder of CSV files, check their keys, fix their types and write them again."""
     target = Warehouse(spark, options.warehouse).clean
+    layouts: dict[str, list[str]] = {}
+    for name, layout in options.time_layout:
+        layouts.setdefault(name, []).append(layout)
     rules = CleaningRules.for_tables(
-        options.tables, text_columns=frozenset(options.keep_text), drop_empty_columns=options.drop_empty_columns
+        options.tables,
+        text_columns=frozenset(options.keep_text),
+        drop_empty_columns=options.drop_empty_columns,
+        time_layouts=layouts,
     )
     cleaning = clean(read_folder(spark, options.folder), rules, target)
     if cleaning.written:
@@ -62,7 +101,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Stage every CSV file of a folder as an all-text table in raw."""
     warehouse = Warehouse(spark, options.warehouse, options.catalog)
     staging = stage(read_folder(spark, options.folder), warehouse, options.error_budget)
-    return staging.report, not staging.failed
+    return staging.report_with_reasons, not staging.failed
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> Outcome:
@@ -83,10 +122,17 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     staged = warehouse.raw.read_all(table.name for table in options.tables)
     if options.quarantine:
         return refresh_with_quarantine(staged, options.tables, warehouse.final).orderBy("table_name", "outcome"), True
-    report = refresh(staged, options.tables, warehouse.final)
+    report = refresh(staged, options.tables, warehouse.final, warehouse.reports)
     return report, report.first().published
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> Outcome:
+    """Add the new keys of some tables in raw to final, and load the quarantined rows that were waiting for them."""
+    warehouse = Warehouse(spark, options.warehouse, options.catalog)
+    outcomes = release_quarantined(warehouse.raw.read_all(options.delivered), options.tables, warehouse.final)
+    return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"), True
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> Outcome:
     """Clean, stage and refresh in one go."""
     totals = load_folder(options.folder, options.tables, Warehouse(spark, options.warehouse, options.catalog))
@@ -120,6 +166,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MODULE:NAME",
         help="the table declarations (default: %(default)s)",
     )
+    loose = shared(
+        "--loose-keys",
+        nargs="*",
+        metavar="TABLE.COLUMN",
+        help="match these foreign keys, or all, regardless of case and trailing spaces",
+    )
     rows = shared("--rows", type=int, default=50, help="how many rows of the result to print (default: %(default)s)")
     output = shared("--output", help="write the whole result to this new Parquet folder instead of printing it")
 
@@ -131,7 +183,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added.add_argument
 
+    option = command("inspect", _inspect, folder)
+    option("aspect", choices=INSPECTIONS, nargs="?", default="overview")
+
+    command("encoding", _encoding, folder, warehouse)
+
     option = command("clean", _clean, folder, warehouse, tables)
+    option(
+        "--time-layout",
+        type=_time_layout,
+        action="append",
+        default=[],
+        metavar="COLUMN=LAYOUT",
+        help="read a column as times in a layout such as 'M/d/yyyy H:mm'; repeat it to try several in order",
+    )
     option("--keep-text", nargs="*", default=["contact_no"], metavar="COLUMN", help="never make these numbers")
     option("--drop-empty-columns", action="store_true", help="leave out columns that hold no value")
 
@@ -144,10 +209,13 @@ def _parser() -> argparse.ArgumentParser:
     option = command("check", _check, warehouse, tables)
     option("rule", choices=CHECKS)
 
-    option = command("refresh", _refresh, warehouse, tables, catalog)
+    option = command("refresh", _refresh, warehouse, tables, catalog, loose)
     option("--quarantine", action="store_true", help="set bad rows aside instead of refusing everything")
 
-    command("load", _load, folder, warehouse, tables, catalog)
+    option = command("release", _release, warehouse, tables, catalog, loose)
+    option("delivered", nargs="*", metavar="table", help="tables that have been staged again since the refresh")
+
+    command("load", _load, folder, warehouse, tables, catalog, loose)
 
     option = command("show", _show)
     option("namespace", help="a folder such as WAREHOUSE/final")
@@ -170,15 +238,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "run" and options.target and "target" not in inspect.signature(jobs[options.job]).parameters:
         parser.error(f"{options.job} takes no --target; keep its result with --output")
+    if getattr(options, "loose_keys", None) is not None:
+        try:
+            options.tables = with_loose_keys(options.tables, options.loose_keys)
+        except ValueError as error:
+            parser.error(str(error))
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfload").setLevel(logging.INFO)
     try:
         result, succeeded = options.action(SparkSession.getActiveSession() or build_session(), options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=60)
     except (FileNotFoundError, MissingTableError, conform.MissingColumnsError) as error:
         parser.exit(2, f"shelfload: {error}\n")
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
+    except PySparkException as error:
+        # The readers refuse bad bytes and differing headers from inside their tasks.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        parser.exit(1, f"shelfload: {error.getMessageParameters()['errorMessage']}\n")
     return 0 if succeeded else 1

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import batched
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shelfload.declarations import Table
+from shelfload.functions.csv_dialect import field_value
 from shelfload.functions.names import column_names, file_stem, safe_name
 from shelfload.functions.widths import WIDTHS, recommended_width
-from shelfload.operators.frames import local_table
+from shelfload.operators.frames import any_of, local_table, union_all
 from shelfload.operators.joins import lookup, with_true_size
 from shelfload.operators.ordering import nth_smallest, top_per_group
-from shelfload.sources.delivery import Delivery, fields_as_rows, headers, is_well_formed
+from shelfload.sources.delivery import Delivery, fields_as_rows, headers, is_malformed, is_well_formed
+from shelfload.sources.scratch import materialize
 
 # How many of a file's first records a quick sizing looks at.
 WIDTH_SAMPLE_RECORDS = 50_000
+# A preview looks among this many of each file's first records, then this many, and only then among all.
+PREVIEW_STEPS = (100, 1000)
+# The ranges of ids that one filter on a scan lists. Beyond that, neighbouring ranges are joined.
+MAX_ID_RANGES = 100
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -65,11 +74,61 @@ def header_drift(files: DataFrame, tables: Iterable[Table]) -> DataFrame:
     )
 
 
-def first_rows(delivery: Delivery, n: int = 5) -> DataFrame:
-    """The cells of each file's first ``n`` well-formed records."""
+def _first_well_formed(delivery: Delivery, n: int) -> DataFrame:
     rows = delivery.parsed().where(is_well_formed()).select("file_path", "record_id", "fields")
-    first = top_per_group(rows, ["file_path"], ["record_id"], n, rank="row_no")
-    return fields_as_rows(first.drop("record_id"))
+    return top_per_group(rows, ["file_path"], ["record_id"], n, rank="row_no").drop("record_id")
+
+
+def _beginnings(delivery: Delivery, n_records: int) -> tuple[Delivery, set[str]]:
+    """Each file's first records, found from their ids alone and read through a filter on those; and the longer files."""
+    record_id = F.col("record_id")
+    lowest = top_per_group(delivery.records.select("file_path", record_id), ["file_path"], [record_id], n_records)
+    spans = sorted(lowest.groupBy("file_path").agg(F.min(record_id), F.max(record_id), F.count("*")).collect(), key=itemgetter(1))
+    joined = batched(spans, len(spans) // MAX_ID_RANGES + 1)
+    in_range = any_of(record_id.between(group[0][1], max(span[2] for span in group)) for group in joined)
+    bounds = local_table(lowest.sparkSession, [(span[0], span[2]) for span in spans], "file_path string, bound bigint")
+    records = lookup(delivery.records.where(in_range), bounds, "file_path", "inner").where(record_id <= F.col("bound"))
+    return Delivery(delivery.files, records.drop("bound")), {path for path, _, _, count in spans if count == n_records}
+
+
+def first_rows(delivery: Delivery, n: int = 5) -> DataFrame:
+    """The cells of each file's first ``n`` well-formed records. Of an archive, only the files' beginnings are parsed."""
+    found = []
+    for n_records in PREVIEW_STEPS if isinstance(delivery.records.schema["record_id"].dataType, IntegralType) else ():
+        beginnings, longer = _beginnings(delivery, n_records)
+        rows = materialize(_first_well_formed(beginnings, n))
+        satisfied = {row.file_path for row in rows.where(F.col("row_no") == n).select("file_path").collect()}
+        is_pending = F.col("file_path").isin(sorted(longer - satisfied))
+        found.append(rows.where(~is_pending))
+        if longer <= satisfied:
+            break
+        delivery = delivery.where(is_pending)
+    else:
+        found.append(_first_well_formed(delivery, n))
+    return fields_as_rows(union_all(found))
+
+
+def overview(delivery: Delivery, n: int = 5) -> DataFrame:
+    """For each header position: its file's row counts, its first ``n`` values, its longest value and a width for it."""
+    position, is_first = F.coalesce("pos", F.lit(0)), F.col("column_no") == 1
+    cells = delivery.parsed().select("file_path", "verdict", "n_columns", F.posexplode_outer("fields"))
+    measured = (
+        cells.where(position < F.col("n_columns"))
+        .groupBy("file_path", (position + 1).alias("column_no"))
+        .agg(F.count_if(is_well_formed()), F.count_if(is_malformed()), F.max(F.length(field_value(F.col("col")))))
+        .toDF("file_path", "column_no", "n_rows", "n_malformed", "max_len")
+    )
+    values = [F.max(F.when(F.col("row_no") == no, F.col("cell_text"))).alias(f"value_{no}") for no in range(1, n + 1)]
+    shown = first_rows(delivery, n).groupBy("file_path", "column_no").agg(*values)
+    listed = delivery.positions().join(measured, ["file_path", "column_no"], "left").fillna(0)
+    # Every record has a first cell, so that column's counts are the file's.
+    per_file = {name: F.max(F.when(is_first, F.col(name))).over(Window.partitionBy("file_path")) for name in ("n_rows", "n_malformed")}
+    return (
+        listed.withColumns(per_file)
+        .join(shown, ["file_path", "column_no"], "left")
+        .select("file_path", "column_no", *per_file, *shown.columns[2:], "max_len")
+        .withColumn("width", recommended_width(F.col("max_len")))
+    )
 
 
 def _measure_lengths(delivery: Delivery, parsed: DataFrame, *measures: Column) -> DataFrame:

@@ -13,6 +13,8 @@ from shelfload.sources.delivery import CsvFile, Delivery, fields_as_rows, is_wel
 
 # One bit per type, in the order in which types are tried. A column fits the bits that all its values share.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
+# The significant digits that a double always keeps.
+DOUBLE_DIGITS = 15
 
 
 def _fitting_types(text: Column) -> Column:
@@ -59,6 +61,38 @@ def type_profile(delivery: Delivery, missing_tokens: Sequence[str] = MISSING_TOK
     return listed.fillna({"data_type": "string", "n_null": 0, "n_filled": 0})
 
 
+def inference_losses(delivery: Delivery, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """For each column that would become a number: the values that would lose a plus sign, leading zeros or digits."""
+    text = F.col("text")
+    significant = F.length(F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0")))
+    has_plus, has_zero = text.startswith("+"), text.rlike(r"\A[+-]?0[0-9]")
+    is_long = F.when((F.col("fits") > 0) & (F.length(text) > DOUBLE_DIGITS), significant > DOUBLE_DIGITS)
+    as_double = inferred_type() == "double"
+    example = F.least(F.min(F.when(has_plus | has_zero, text)), F.when(as_double, F.min(F.when(is_long, text))))
+    # Counting per suspect value first keeps the many cells in a hash aggregate; a minimum of texts would sort them.
+    suspect = F.when((F.col("fits") > 0) & (has_plus | has_zero | is_long), text).alias("text")
+    counted = typed_cells(delivery.parsed(), missing_tokens).dropna().groupBy("file_path", "column_no", "fits", suspect)
+
+    def n_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    return (
+        counted.count()
+        .groupBy("file_path", "column_no")
+        .agg(
+            inferred_type().isin("bigint", "double").alias("is_numeric"),
+            F.sum("count").alias("n_values"),
+            n_where(has_plus).alias("n_plus"),
+            n_where(has_zero).alias("n_leading_zero"),
+            F.when(as_double, n_where(is_long)).otherwise(0).alias("n_imprecise"),
+            example.alias("example"),
+            example.isNotNull().alias("keep_text"),
+        )
+        .where("is_numeric")
+        .drop("is_numeric")
+    )
+
+
 def apply_types(texts: DataFrame, types: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """An all-text table with tokens made null and each column converted strictly to its type."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfload.lending.tables import LIBRARY, LOANS, MEMBERS, RETURNS
-from shelfload.operators import csv_checks
+from shelfload.operators import csv_checks, inference
 from shelfload.operators.conform import conform, missing_columns
 from shelfload.operators.frames import empty_table
 from shelfload.plans.clean import CleaningRules, clean
@@ -108,4 +108,14 @@ def sampled_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each file's first five rows."""
-    return csv_checks.first_rows(read_archive(spark, data_dir).spread())
+    return csv_checks.first_rows(read_archive(spark, data_dir))
+
+
+def inspect_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look over the files of inbox/ as they lie on storage: record counts, first values and widths per column."""
+    return csv_checks.overview(read_unpacked(read_archive(spark, data_dir), INBOX))
+
+
+def inference_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV columns that look numeric, and whether they should stay text because a number would lose something."""
+    return inference.inference_losses(read_archive(spark, data_dir).spread())

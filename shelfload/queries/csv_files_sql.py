@@ -203,3 +203,30 @@ PREVIEW_FILES = f"""
         FROM records WHERE well_formed)
     SELECT file_path, row_no, column_no, fields[column_no] AS cell_text
     FROM numbered JOIN positions USING (file_path) WHERE row_no <= 5"""
+
+# A record with a line feed outside quotes cannot stand in a file. Unpacking keeps it, after all the others.
+_HAS_BARE_LINE_FEED = """contains(regexp_replace(record_text, '(^|,)"([^"]|"")*"', '', 'g'), chr(10))"""
+INSPECT_FOLDER = f"""
+    WITH {PARSED_CSV},
+    measured AS (
+        SELECT file_path, column_no, count(*) FILTER (well_formed) AS n_rows, count(*) FILTER (malformed) AS n_malformed,
+               list(fields[column_no] ORDER BY {_HAS_BARE_LINE_FEED}, record_id) FILTER (well_formed) AS texts,
+               CAST(coalesce(max(length(fields[column_no])), 0) AS INT) AS max_len
+        FROM positions LEFT JOIN records USING (file_path) WHERE {_directly_in("inbox")} GROUP BY ALL)
+    SELECT file_path, column_no, n_rows, n_malformed, {", ".join(f"texts[{no}] AS value_{no}" for no in range(1, 6))},
+           max_len, {_width("max_len")} AS width
+    FROM measured"""
+
+INFERENCE_LOSSES = f"""
+    WITH {_PROFILED_CSV},
+    numbers AS (
+        SELECT file_path, column_no, text, starts_with(text, '+') AS plus, regexp_matches(text, '^[+-]?0[0-9]') AS zero,
+               regexp_matches(replace(text, '.', ''), '^[+-]?0*[1-9][0-9]{{14,}}[1-9]')
+               AND NOT bool_and(regexp_full_match(text, '[+-]?[0-9]+') AND TRY_CAST(text AS BIGINT) NOTNULL) OVER own
+               AS imprecise
+        FROM cells WHERE text IS NOT NULL WINDOW own AS (PARTITION BY file_path, column_no)
+        QUALIFY bool_and(regexp_full_match(text, '{_NUMBER}')) OVER own)
+    SELECT file_path, column_no, count(*) AS n_values, count(*) FILTER (plus) AS n_plus,
+           count(*) FILTER (zero) AS n_leading_zero, count(*) FILTER (imprecise) AS n_imprecise,
+           min(text) FILTER (plus OR zero OR imprecise) AS example, example IS NOT NULL AS keep_text
+    FROM numbers GROUP BY file_path, column_no"""
