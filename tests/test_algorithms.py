@@ -86,3 +86,19 @@ def test_close_pairs_are_those_found_by_comparing_everything(spark, monkeypatch)
     monkeypatch.setattr(similarity, "ROWS_PER_SHARD", 3)
     incomplete = [("x", None, "abba"), ("y", None, "abba"), ("z", "quiet", None)]
     assert_rows(similarity.close_pairs(texts(spark, "id block text", *rows, *incomplete)), *expected)
+
+
+def test_long_texts_with_much_in_common_are_not_all_compared(spark):
+    chance = random.Random(0)
+
+    def name(number: int) -> str:
+        head, tail = ("".join(chance.choices("abcdefgh", k=8)) for _ in range(2))
+        return f"{head * (number % 2)}the very long and learned society of friends of the library, branch of {tail}"
+
+    names = [name(number) for number in range(300)]
+    names += [f"x{text[:40]}{text[41:]}" for text in names[:20]]
+    rows = texts(spark, "id block text", *[(f"{no:03}", "one address", text) for no, text in enumerate(names)])
+    meetings = similarity._signed(rows).groupBy("signature").agg(F.count_distinct("id").alias("n"))
+    assert meetings.agg(F.max("n")).first()[0] <= similarity.SMALL_BLOCK
+    pairs = [(f"{a:03}", f"{b:03}", _edits(names[a], names[b])) for a, b in combinations(range(len(names)), 2)]
+    assert_rows(similarity.close_pairs(rows), *[pair for pair in pairs if pair[2] <= similarity.MAX_EDITS])

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from shelfload import CleaningRules, Namespace, Warehouse, clean, read_folder, stage
-from shelfload.operators.csv_checks import sampled_field_widths
-from shelfload.operators.inference import read_inferred
+from shelfload.operators import csv_checks
+from shelfload.operators.csv_checks import first_rows, sampled_field_widths
+from shelfload.operators.inference import inference_losses, read_inferred
 from shelfload.plans.clean import CLEANED
-from shelfload.plans.stage import WIDTHS_REPORT, split_rejects, stage_with_inferred_types
+from shelfload.plans.stage import FILES_REPORT, WIDTHS_REPORT, split_rejects, stage_with_inferred_types
 from shelfload.queries.csv_files import EXPORT_RULES
+from shelfload.sources.csv_archive import read_archive
 from shelfload.sources.csv_sink import read_published_folder
-from tests.made_up_data import dump, sound_library
-from tests.support import assert_rows, write_files
+from tests.made_up_data import archive, dump, sound_library, write_data_folder
+from tests.support import assert_rows, plan_of, settings, write_files
 
 
 def _cleaned_lines(namespace: Namespace) -> dict[str, list[str]]:
@@ -116,3 +118,53 @@ def test_values_after_the_sample_can_overflow_its_width(spark, tmp_path):
     folder = write_files(tmp_path, {"long.csv": "\n".join(lines), "short.csv": "a\n" + "x" * 51})
     widths = sampled_field_widths(read_folder(spark, folder), n_records=2)
     assert_rows(widths, ("long.csv", 1, 39, 50, 1), ("short.csv", 1, 51, 100, 0))
+
+
+def test_only_a_file_without_data_is_skipped_and_every_failure_has_its_reason(spark, tmp_path):
+    files = {"nested.csv/y=1/part-0": "a\n1\n", "nested.csv/y=2/part-0": "a\n2\n", "marked.csv": "\ufeff"}
+    folder = write_files(tmp_path / "in", files | {"broken.csv": '"a\n1\n', "blank.csv": "\na\n1\n"})
+    (tmp_path / "in/latin.csv").write_bytes("name\nMüller\n".encode("latin-1"))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    stage(read_folder(spark, folder), warehouse)
+
+    stored = {row.table_name: row for row in warehouse.reports.read(FILES_REPORT).collect()}
+    assert (stored["nested"].status, stored["nested"].n_rows, stored["marked"].status) == ("loaded", 2, "skipped")
+    for name, reason in {"broken": "quoting", "blank": "blank", "latin": "not UTF-8"}.items():
+        assert stored[name].status == "failed" and reason in stored[name].reason
+
+
+def test_times_are_read_in_the_first_layout_that_fits_whatever_the_time_zone(spark, tmp_path, namespace):
+    rules = CleaningRules(time_layouts={"at": ["yyyy-MM-dd'T'HH:mm:ss.SSS", "M/d/yyyy H:mm", "d/M/yyyy H:mm", "dd.MM.yyyy"]})
+    times = {
+        "2024-03-10T02:30:00.120": "2024-03-10 02:30:00.120000",
+        " 3/4/2024 5:06 ": "2024-03-04 05:06:00.000000",
+        "13/4/2024 23:59": "2024-04-13 23:59:00.000000",
+        "29.02.2024": "2024-02-29 00:00:00.000000",
+        "NULL": '""',
+    }
+    good = read_folder(spark, write_files(tmp_path / "good", {"t.csv": "\n".join(["at", *times])}))
+    bad = read_folder(spark, write_files(tmp_path / "bad", {"t.csv": "at\n3/4/2024 24:00\n1.1.2024\n"}))
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert clean(good, rules, namespace).written
+    assert clean(bad, rules, namespace).objections == ["2 values in at of t.csv fit no layout, such as '1.1.2024'"]
+    assert _cleaned_lines(namespace) == {"t.csv": ["at", *sorted(times.values())]}
+
+
+def test_columns_that_would_lose_something_as_numbers(spark, tmp_path):
+    lines = ["phone,whole,fine,round,word", "+491,1234567890123456789,0.1234567890123456,1200000000000000000.0,+1"]
+    folder = write_files(tmp_path, {"t.csv": "\n".join([*lines, "-007,0,NULL,0.5e-03,x"])})
+    assert_rows(
+        inference_losses(read_folder(spark, folder)).drop("file_path"),
+        (1, 2, 1, 1, 0, "+491", True),
+        (2, 2, 0, 0, 0, None, False),
+        (3, 1, 0, 0, 1, "0.1234567890123456", True),
+        (4, 2, 0, 0, 0, None, False),
+    )
+
+
+def test_a_preview_scans_the_beginnings_and_looks_further_only_where_it_must(spark, tmp_path):
+    files = {f"{n_bad}.csv": ["a", *["bad,record"] * n_bad, *"1234", *["5"] * 300] for n_bad in (0, 99, 1500)}
+    stored = read_archive(spark, write_data_folder(tmp_path, archive(files | {"short.csv": ["a", "1"]})))
+    expected = [(name, number, 1, str(number)) for name in files for number in (1, 2)]
+    assert_rows(first_rows(stored, n=2), *expected, ("short.csv", 1, 1, "1"))
+    assert "LessThanOrEqual(record_id" in plan_of(csv_checks._beginnings(stored, 100)[0].records)

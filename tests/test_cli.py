@@ -4,11 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from shelfload import Field, Table, Warehouse
+from shelfload import Field, ForeignKey, Table, Warehouse
 from shelfload.cli import main
+from shelfload.plans.refresh import BREACHES_REPORT
 from tests.support import assert_rows, write_files
 
 FEES = (Table("fees", (Field.text("code", 3), Field.amount("fee")), ("code",)),)
+BILLING = (*FEES, Table("bills", (Field.text("no"), Field.text("code")), ("no",), (ForeignKey(("code",), *FEES),)))
 DECLARED = ["--tables", f"{__name__}:FEES"]
 
 
@@ -23,15 +25,45 @@ def test_the_three_steps_one_by_one(spark, tmp_path, capsys):
     assert "| 007|1.50|" in capsys.readouterr().out
 
 
-def test_a_refused_load_exits_with_one_and_can_be_explained_and_quarantined(spark, tmp_path):
+def test_a_refused_load_exits_with_one_and_can_be_explained_and_quarantined(spark, tmp_path, caplog):
     folder, warehouse = write_files(tmp_path / "in", {"fees.csv": "code,fee\nlong,1\nok,2\n"}), str(tmp_path / "out")
     assert main(["load", folder, warehouse, *DECLARED]) == 1
+    assert "1 rows break the length limit on fees.code, such as 'long'" in caplog.text
+    assert_rows(Warehouse(spark, warehouse).reports.read(BREACHES_REPORT), ("fees", "code", "length", None, 1, 1, "long"))
     assert main(["check", warehouse, "lengths", *DECLARED, "--output", str(tmp_path / "lengths")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "lengths")), ("fees", "code", 3, 1, 4))
     assert main(["refresh", warehouse, *DECLARED, "--quarantine"]) == 0
     assert_rows(Warehouse(spark, warehouse).final.read("fees"), ("ok", Decimal(2)))
 
 
+def test_loose_keys_and_a_later_delivery_get_bills_loaded(spark, tmp_path):
+    first = write_files(tmp_path / "first", {"fees.csv": "code,fee\nA,1\n", "bills.csv": "no,code\n1,a \n2,b\n"})
+    warehouse, options = str(tmp_path / "out"), ["--tables", f"{__name__}:BILLING", "--loose-keys", "bills.code"]
+    assert main(["stage", first, warehouse]) == main(["refresh", warehouse, "--quarantine", *options]) == 0
+    assert main(["stage", write_files(tmp_path / "later", {"fees.csv": "code,fee\nB,2\n"}), warehouse]) == 0
+    assert main(["release", warehouse, "fees", *options]) == 0
+    assert_rows(Warehouse(spark, warehouse).final.read("bills"), ("1", "A"), ("2", "B"))
+
+
+def test_a_folder_is_inspected_and_cleaned_with_its_times(spark, tmp_path, capsys):
+    folder, warehouse = write_files(tmp_path / "in", {"t.csv": "at\n1/5/2024 9:30\nbad,record\n"}), str(tmp_path / "out")
+    assert main(["inspect", folder, "--output", str(tmp_path / "seen")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "seen")), ("t.csv", 1, 1, 1, "1/5/2024 9:30", *[None] * 4, 13, 50))
+    assert main(["clean", folder, warehouse, "--time-layout", "at=dd.MM.yyyy"]) == 1
+    assert main(["clean", folder, warehouse, "--time-layout", "at=dd.MM.yyyy", "--time-layout", "at=M/d/yyyy H:mm"]) == 0
+    assert "timestamp_ntz" in capsys.readouterr().out
+
+
+def test_a_file_that_is_not_utf8_is_refused_in_one_line(spark, tmp_path, capsys):
+    folder, warehouse = write_files(tmp_path / "in", {"fees.csv": ""}), str(tmp_path / "out")
+    (tmp_path / "in/fees.csv").write_bytes("code,fee\nü,1\n".encode("latin-1"))
+    assert main(["encoding", folder, warehouse]) == 1
+    with pytest.raises(SystemExit, match="1"):
+        main(["load", folder, warehouse, *DECLARED])
+    printed = capsys.readouterr()
+    assert "FC2C31" in printed.out and printed.err.startswith("shelfload: there are bytes that are not UTF-8")
+
+
 def test_a_ready_made_job_is_listed_and_can_write_its_result(spark, sample_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "row_counts" in capsys.readouterr().out

@@ -12,10 +12,12 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfload import Namespace, read_folder
+from shelfload.operators.encoding import BAD_LINES, check_encoding
 from shelfload.operators.reconcile import ReconciliationError
-from shelfload.sources import csv_folder, csv_sink
+from shelfload.sources import csv_folder, csv_sink, filesystem
 from shelfload.sources.csv_archive import read_archive, read_unpacked, unpack
 from shelfload.sources.csv_sink import csv_folder_path, publish_csv_folder, read_published_folder
 from tests.made_up_data import BOM, ODD_TEXTS, archive, write_data_folder
@@ -67,6 +69,7 @@ def test_parts_with_different_headers_are_an_error(spark, tmp_path):
         pytest.param(["1,a\n", "id,note\n", '2,"b\n\nc"\n', '"3\n","\n""\n"\n'], id="line breaks"),
         pytest.param(["1,a\n", '2,"' + "long\n" * 40 + '"\n'], id="values longer than a block"),
         pytest.param(['"', '""', ",", "\n", "\n", "a", "\r"], id="broken quoting"),
+        pytest.param(['"\n', '",\n', ',"\n', '","\n', '"x,"\n', "a\n", "a\n" * 9], id="quotes that open or close"),
     ],
 )
 def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, monkeypatch, pieces):
@@ -79,6 +82,50 @@ def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, mon
         assert _records_in_order(spark, folder) == expected
 
 
+def test_no_task_gathers_more_than_a_block_and_a_record(spark, tmp_path, monkeypatch):
+    records = ['0,"ends in a break\n"', *["1,plain"] * 500, '2,"' + "long\n" * 20 + '"', *["3,plain"] * 500, '9,ruler 12"']
+    folder = write_files(tmp_path, {"t.csv": "\n".join(["id,note", *records])})
+    monkeypatch.setattr(csv_folder, "WHOLE_PART_BYTES", 10)
+    monkeypatch.setattr(csv_folder, "LINES_PER_BLOCK", 8)
+    blocks = csv_folder._large_parts_as_blocks(spark, f"{folder}/t.csv", "id,note").collect()
+    assert max(block.text.count("\n") for block in blocks) <= 8 + 20
+    assert _records_in_order(spark, folder) == records
+
+
+def test_a_header_may_have_any_length(spark, tmp_path):
+    header = f'id,"{"n" * (17 << 20)}"'
+    delivery = read_folder(spark, write_files(tmp_path, {"t.csv": f"{header}\n1,2\n"}))
+    assert_rows(delivery.files.select(F.length("header_text")), (len(header),))
+    assert_rows(delivery.records.select("record_text"), ("1,2",))
+
+
+def test_a_header_is_found_wherever_the_reading_pauses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "FIRST_CHUNK_BYTES", 4)
+    monkeypatch.setattr(filesystem, "MAX_CHUNK_BYTES", 1)
+    sound = ['abc,"d""\n",,e"f,""', 'abc,"é"', 'abc,""""']
+    files = {f"{number}.csv": f"{header}\r\n1\r\n" for number, header in enumerate([*sound, 'abc,"d"e', 'abc,"d"\r,e'])}
+    headers = read_folder(spark, write_files(tmp_path, files)).files.sort("file_path").collect()
+    assert [row.header_text for row in headers] == [*sound, None, None]
+
+
+@pytest.mark.parametrize("content", [b"name\nM\xfcller\n", b'name\n"M\xfcl\nler"\n'], ids=["plain", "line break"])
+@pytest.mark.parametrize("whole_part_bytes", [1, 1000], ids=["large", "small"])
+def test_bytes_that_are_not_utf8_are_never_replaced(spark, tmp_path, monkeypatch, content, whole_part_bytes):
+    monkeypatch.setattr(csv_folder, "WHOLE_PART_BYTES", whole_part_bytes)
+    (tmp_path / "t.csv").write_bytes(content)
+    with pytest.raises(PySparkException, match="not UTF-8"):
+        _records_in_order(spark, str(tmp_path))
+
+
+def test_lines_that_are_not_utf8_are_numbered_across_splits_and_parts(spark, tmp_path, namespace):
+    folder = write_files(tmp_path / "in 1", {"old/good +1.csv": "a\n\ufffd\n", "t.csv/part-0": "a\n" * 100})
+    (tmp_path / "in 1/t.csv/part-1").write_bytes(b'"\n' * 50 + b"\xfc\r\n\n\xfc\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30"}):
+        report = check_encoding(folder, namespace)
+    assert_rows(report, ("old/good +1.csv", 2, 0, None, None, True), ("t.csv", 153, 2, 151, "FC0D", False))
+    assert_rows(namespace.read(BAD_LINES), ("t.csv", 151, b"\xfc\r"), ("t.csv", 153, b"\xfc\r"))
+
+
 @pytest.mark.parametrize("records", [["1"], ["1", "id", "2"]], ids=["plain", "header repeated"])
 def test_only_the_first_line_of_a_large_marked_file_is_its_header(spark, tmp_path, monkeypatch, records):
     monkeypatch.setattr(csv_folder, "WHOLE_PART_BYTES", 1)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from shelfload.operators.sketches import sampled_share
 from shelfload.queries import estimates
 from shelfload.queries.shared_sql import CELLS, DATES, RELATIONS, day
 from tests.support import bag, sql_session
@@ -93,3 +97,13 @@ def test_sampled_shares_are_within_five_standard_errors(spark, data_dir):
         else:
             assert n_sampled == pytest.approx(50_000, rel=0.1)
             assert share == pytest.approx(true_share, abs=5 * math.sqrt(true_share * (1 - true_share) / n_sampled))
+
+
+def test_partitions_with_equal_file_names_are_sampled_independently_wherever_they_lie(spark, tmp_path):
+    table = pa.table({"day": [number // 100 for number in range(6000)], "n": range(6000)})
+    drawn = set()
+    for folder in (tmp_path / "here", tmp_path / "some where/else"):
+        pq.write_to_dataset(table, folder, ["day"], basename_template="part-{i}.parquet")
+        drawn.add(sampled_share(spark.read.parquet(str(folder)), F.col("n") % 100 == 0, sample_size=3000).first())
+    [(_, n_sampled, share)] = drawn
+    assert n_sampled == pytest.approx(3000, rel=0.05) and 15 < share * n_sampled < 45

@@ -101,6 +101,14 @@ def test_salted_rows_go_to_the_same_tasks_in_whatever_order_they_come(spark, no_
         assert destinations(rows[::-1]) == first
 
 
+def test_what_counts_as_hot_follows_the_number_of_tasks(spark):
+    number = F.col("id")
+    key = F.when(number % 2 == 0, -1).when(number % 5000 == 1, -2).otherwise(number)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2500"}):
+        hot = joins._hot_hashes(spark.range(100_000, numPartitions=2), key)
+    assert hot == {16_384: [-1], 4: [-2]}
+
+
 def test_reconciling_shows_changed_and_missing_tables(spark):
     one, two = spark.range(1), spark.range(2)
     counts = reconcile({"same": two, "shrunk": two, "gone": one}, {"same": two, "shrunk": one})

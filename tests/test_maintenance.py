@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfload import Namespace, refresh
+from shelfload.concurrency import map_concurrently
 from shelfload.lending.tables import BOOKS, LIBRARY, MEMBERS
 from shelfload.operators.conform import conform
 from shelfload.plans import maintain
 from shelfload.plans.load import load_table
-from shelfload.queries import loads_sql, maintenance, maintenance_sql
-from shelfload.queries.inputs import BOOK_UPDATES, MEMBERS_NEXT, UPDATE_ORDER
+from shelfload.queries import loads, loads_sql, maintenance, maintenance_sql
+from shelfload.queries.inputs import BOOK_UPDATES, MEMBERS_NEXT, UPDATE_ORDER, read_staged
 from shelfload.sources import buckets
+from shelfload.sources.namespace import LayoutError
 from shelfload.sources.parquet import read_table
+from tests.made_up_data import awkward_library, sound_library, write_data_folder
 from tests.support import assert_matches_sql, assert_rows, bag, failing, sql_session, texts
 
 
@@ -63,6 +68,44 @@ def test_reloading_a_month_leaves_the_files_of_the_others(spark, namespace):
     reloaded = maintain.reload_partition(new, "loans", "month", "2024-10", namespace)
     assert_rows(reloaded, ("1", "2024-11"), ("5", "2024-12"))
     assert before & set(reloaded.inputFiles()) == {path for path in before if "month=2024-11" in path}
+    unused = {folder.rpartition("/")[2] for folder in namespace.unused_folders() if "month=" in folder}
+    assert unused == {"month=2024-10", "month=2024-12"}
+
+
+def test_a_table_that_is_not_stored_by_month_cannot_have_one_reloaded(spark, namespace):
+    rows = namespace.replace("loans", texts(spark, "id month", ("1", "2024-11")))
+    with pytest.raises(LayoutError, match="not stored by month"):
+        maintain.reload_partition(rows, "loans", "month", "2024-11", namespace)
+
+
+@pytest.mark.parametrize("earlier_job", ["refused refresh", "refresh", "plain loads"])
+def test_jobs_give_their_results_on_a_namespace_that_is_in_use(spark, tmp_path, earlier_job):
+    library = sound_library() | {"book_updates": awkward_library()["book_updates"][:9]}
+    library["members_next"] = library["members"][1:]
+    library["return_status"] = library["return_status"][:2]
+    if earlier_job != "refresh":
+        library["issued_status"].append(("L4", "M9", None, "2024-12-02", None, None))
+    data_dir, used = write_data_folder(tmp_path / "data", library), Namespace(spark, str(tmp_path / "used"))
+    staged = read_staged(spark, data_dir)
+    if earlier_job == "plain loads":
+        for table in LIBRARY:
+            load_table(staged[table.name], table, used)
+    else:
+        assert refresh(staged, LIBRARY, used).first().published == (earlier_job == "refresh")
+
+    expected = {
+        maintenance.loans_month_reload: maintenance_sql.LOANS_MONTH_RELOAD,
+        maintenance.books_upsert: maintenance_sql.BOOKS_UPSERT,
+        maintenance.placeholder_members: maintenance_sql.PLACEHOLDER_MEMBERS,
+        maintenance.purge_departed_members: maintenance_sql.PURGE_DEPARTED_MEMBERS,
+        loads.refresh_resume: loads_sql.REFRESH_RESUME,
+    }
+
+    def compare(job) -> None:
+        target = str(shutil.copytree(tmp_path / "used", tmp_path / job.__name__))
+        assert_matches_sql(job(spark, data_dir, target), expected[job], data_dir)
+
+    map_concurrently(spark, compare, expected)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])

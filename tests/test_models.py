@@ -11,6 +11,7 @@ from string import ascii_lowercase
 import pytest
 from pyspark.sql import functions as F
 
+from shelfload.lending.people import near_duplicates
 from shelfload.lending.tables import BOOKS, LOANS, MEMBERS, RETURNS
 from shelfload.models.anomalies import score_loans
 from shelfload.models.category import predict_categories
@@ -81,6 +82,26 @@ def test_one_known_book_is_enough_for_all_others(spark, predict, learned):
     assert {row[0]: row[2] for row in predict(books).collect()} == {"I0": None} | {row[0]: learned for row in blank}
 
 
+def test_a_rare_category_gets_evidence_from_a_common_publisher(spark):
+    def book(number: int, category: str | None, author: str | None, publisher: str | None) -> tuple:
+        return f"I{number}", None, category, None, None, author, publisher
+
+    # Only the publisher, of whose books each has under a hundredth, tells the author's two categories apart.
+    common = [book(number, "crime", None, "Kiln" if number % 2 else "Owl") for number in range(10, 1010)]
+    rare = [book(1, "atlas", "Ann Ito", "Kiln"), book(2, "poetry", "Ann Ito", "Owl")]
+    unknown = [book(3, None, "Ann Ito", "Kiln"), book(4, None, "Ann Ito", "Owl")]
+    titled = [(isbn, "Salt Road North", *rest) for isbn, _, *rest in [*rare, *unknown]]
+    predicted = predict_categories(texts(spark, BOOKS.columns, *common, *titled)).where("known_category IS NULL")
+    assert_rows(predicted, ("I3", None, "atlas"), ("I4", None, "poetry"))
+
+
+def test_priced_books_that_all_fall_into_one_fold_learn_from_all_others(spark):
+    isbns = [row[0] for row in spark.range(99).selectExpr("string(id) AS id").where("pmod(hash(id), 5) = 0").take(3)]
+    books = texts(spark, BOOKS.columns, *[(isbn, None, None, price, *[None] * 3) for isbn, price in zip(isbns, ["100", "400", "1600"])])
+    predicted = dict(predict_prices(books).select("isbn", "predicted_price").collect())
+    assert [predicted[isbn] for isbn in isbns] == pytest.approx([800, 400, 200], abs=0.02)
+
+
 def test_late_loans_outscore_punctual_ones(spark, medium_dir, namespace):
     loans = predictions.late_return_model(spark, medium_dir, namespace.path).dropna().toArrow().to_pandas()
     n_late, n_punctual = loans.is_late.sum(), (~loans.is_late).sum()
@@ -126,6 +147,18 @@ def test_linkage_finds_people_with_a_new_card_and_spares_their_neighbours(spark)
     assert {tuple(card.removeprefix("new ") for card in pair) for pair in linked} == {(row[0], row[0]) for row in old}
 
 
+def test_an_unrelated_record_takes_no_pair_away(spark):
+    pair = [("M2", "Johanna Smith", "4 Elm Row", "2020-1-5"), ("M3", "Johana Smith", "4 Elm Rw", "2020-1-5")]
+    members = texts(spark, MEMBERS.columns, ("M1", "Peter Smith", "9 Quay", "2020-1-5"), *pair)
+    assert_rows(link_members({"all": members}).select("member_a", "member_b"), ("M2", "M3"))
+
+
+def test_every_pair_of_near_duplicates_is_scored(spark, awkward_dir):
+    members = read_staged(spark, awkward_dir, MEMBERS)[MEMBERS.name]
+    scored = bag(link_members({"all": members}).select("member_a", "member_b"))
+    assert bag(near_duplicates(members).drop("distance")) <= scored
+
+
 def test_unusual_loans_rank_first_and_unsound_ones_are_left_out(spark):
     def loan(number: int, title: str = "Red Kite", issued: str = "2024-03-01", member: str = "M1") -> tuple:
         return f"L{number:04}", member, title, issued, "I1", "S1"

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfload import Namespace
 from shelfload.operators.rows import latest_rows
-from shelfload.sources import buckets
+from shelfload.sources import buckets, change_log
 from shelfload.sources.buckets import TouchedBuckets
-from shelfload.sources.namespace import Version
+from shelfload.sources.namespace import LayoutError, Version
 from shelfload.sources.scratch import materialize, scratch_folder
 from tests.support import assert_rows, failing, texts
 
@@ -88,6 +88,36 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, namespace, mon
     assert_rows(namespace.read("t"), *(dict.fromkeys(range(100), 1) | {1: 2, 2: 3, 100: 5}).items())
 
 
+def test_folders_that_cannot_be_read_together_are_never_published(spark, namespace):
+    rows = texts(spark, "a b", ("1", "x"))
+    plain, divided = namespace.draft("t", rows), namespace.draft("t", rows, partition_by="b")
+    retyped = namespace.draft("t", rows.withColumn("a", F.lit(1)))
+    for addition in (divided, retyped):
+        with pytest.raises(LayoutError):
+            addition.added_to(plain)
+    for mixed in (plain, divided):
+        with pytest.raises(LayoutError):
+            namespace.publish(replace(mixed, folders=plain.folders + divided.folders))
+    assert namespace.versions() == {}
+
+
+def test_appended_changes_are_resolved_on_reading_and_merged_without_touching_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MAX_FOLDERS", 3)
+    tables, latest = Namespace(spark, str(tmp_path), "logs"), change_log.latest_per_key(["id", "no"], ["id"], ["no"])
+
+    def append(n_rows: int, number: int) -> tuple[str, ...]:
+        changes = spark.range(n_rows, numPartitions=1).withColumn("no", F.lit(number))
+        tables.publish(change_log.draft_changes(tables, "t", changes, latest))
+        return tables.versions()["t"].folders
+
+    [base] = append(20_000, 0)
+    assert all(base in (folders := append(10 - number, number)) and len(folders) <= 3 for number in range(1, 6))
+    assert_rows(spark.table("logs.t").groupBy("no").count(), (0, 19_991), (1, 1), (2, 1), (3, 1), (4, 1), (5, 5))
+    append(20_000, 6)
+    assert base not in append(20_000, 7)
+    assert_rows(tables.read("t").groupBy("no").count(), (7, 20_000))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     [path, *_] = materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from shelfload.lending.tables import LOANS
+from shelfload.operators import csv_checks
+from shelfload.operators.conform import trusted_rows
 from shelfload.queries import csv_files, estimates, keys, profiles, quality, reports
+from shelfload.sources.parquet import read_table
 from tests.support import plan_of
 
 
@@ -33,7 +37,7 @@ def test_quick_looks_shuffle_only_totals(spark, sample_dir, job):
     assert "hashpartitioning" not in plan_of(job(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [profiles.frequent_values, reports.top_books_per_category, csv_files.preview_files])
+@pytest.mark.parametrize("job", [profiles.frequent_values, reports.top_books_per_category, csv_files.inspect_folder])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, no_broadcasts, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_dir)))
 
@@ -51,3 +55,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, no_broadcasts,
 )
 def test_large_inputs_meet_in_equi_joins_without_broadcasts_or_python(spark, sample_dir, no_broadcasts, job):
     assert not re.findall("Broadcast|Cartesian|Python|Pandas", plan_of(job(spark, sample_dir)))
+
+
+def test_a_preview_is_cut_before_the_shuffle(spark, sample_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(csv_checks, "materialize", lambda rows: rows)
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(csv_files.preview_files(spark, sample_dir)))
+
+
+def test_only_the_rows_of_repeated_keys_are_sorted_and_compared(spark, sample_dir):
+    plan = plan_of(trusted_rows(read_table(spark, sample_dir, LOANS.name), LOANS)).partition("\n\n")[0]
+    single, _, repeated = plan.partition("SortAggregate")
+    assert "LeftAnti" in single and "Sort" not in single
+    assert re.search("Join .*|Scan .*", repeated)[0].startswith("Join LeftSemi")

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfload import Field, ForeignKey, Namespace, Table, Warehouse, load_folder, refresh, refresh_with_quarantine
+from shelfload.declarations import with_loose_keys
 from shelfload.lending.tables import BOOKS, BRANCH, EMPLOYEES, LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators.conform import MissingColumnsError
 from shelfload.plans import load
-from shelfload.plans.quarantine import quarantine_name
+from shelfload.plans.quarantine import quarantine_name, refresh_counting_matches, release_quarantined
 from tests.made_up_data import dump, sound_library
 from tests.support import assert_rows, bag, failing, files_under, staged_tables, texts, write_files
 
@@ -95,6 +96,45 @@ def test_a_rejected_branch_takes_its_staff_loans_and_returns_along(spark, namesp
     assert _contents(namespace) == first
 
 
+def test_loose_keys_load_in_their_parents_spelling_and_are_quarantined_in_their_own(spark, namespace):
+    branches = [(name, None, None, None) for name in ("b1", "B1", "B2")]
+    staff = [(f"S{no}", None, None, None, name) for no, name in enumerate(["b1", "b1 ", "b2", None, " B2"])]
+    staged = staged_tables(spark, {"branch": branches, "employees": [*staff, staff[2]]})
+    expected = [("S0", "b1"), ("S1", "B1"), ("S2", "B2"), ("S3", None)]
+
+    report = refresh_counting_matches(staged, with_loose_keys(STAFF), namespace)
+    assert_rows(report, ("employees", "branch_id", 1, 1, 2, 1, 4))
+    assert_rows(namespace.read(EMPLOYEES.name).select("emp_id", "branch_id"), *expected)
+    set_aside = namespace.read(quarantine_name(EMPLOYEES)).select("_outcome", "branch_id")
+    assert_rows(set_aside, ("repeat", "b2"), ("orphan", " B2"))
+
+    sound = staged_tables(spark, {"branch": branches, "employees": staff[:4]})
+    assert refresh(sound, with_loose_keys(STAFF), namespace).first().published
+    assert_rows(namespace.read(EMPLOYEES.name).select("emp_id", "branch_id"), *expected)
+
+
+def test_a_late_member_releases_loans_and_returns_once_and_a_stop_loses_nothing(spark, namespace):
+    loans = [("L4", "M3", None, "2024-1-5", None, None), ("L5", "M3", None, None, "no such book", None)]
+    staged = staged_tables(spark, _with_rows(issued_status=loans, return_status=[("R5", "L4", None, None, None)]))
+    refresh_with_quarantine(staged, LIBRARY, namespace)
+    delivery = {MEMBERS.name: texts(spark, MEMBERS.columns, ("M1", "Changed", None, None), ("M3", "New", None, None))}
+    before = namespace.versions()
+    with pytest.raises(PySparkException, match="lost input"):
+        release_quarantined({MEMBERS.name: failing(delivery[MEMBERS.name])}, LIBRARY, namespace)
+    assert namespace.versions() == before
+
+    outcomes = dict(release_quarantined(delivery, LIBRARY, namespace).drop("table_name").collect())
+    waiting = dict.fromkeys(["L5", "R3", "R4"], "waiting")
+    assert outcomes == {"M3": "added", "L4": "released", "R5": "released"} | waiting
+    assert_rows(namespace.read(MEMBERS.name).select("member_name"), (" Edda Voss ",), ("Rune Aas",), ("New",))
+    assert ("L4", "M3", None, date(2024, 1, 5), None, None) in bag(namespace.read(LOANS.name))
+    assert_rows(namespace.read(quarantine_name(LOANS)), ("issued_status", "orphan", *loans[1]))
+
+    after = namespace.versions()
+    assert dict(release_quarantined(delivery, LIBRARY, namespace).drop("table_name").collect()) == waiting
+    assert namespace.versions() == after
+
+
 def test_a_quarantine_leaves_columns_of_any_ordinary_name_alone(spark, namespace):
     names = ["row", "outcome", "conflict", "table_name", "n_copies"]
     appeals = Table("appeals", tuple(map(Field.text, names)), ("row",))

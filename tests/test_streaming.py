@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from shelfload.sources import buckets
 from shelfload.streaming import loads, monitors
 from shelfload.streaming.batches import StreamTarget
 from shelfload.streaming.replay import replay, watch_folder
-from tests.support import assert_rows, texts
+from tests.support import assert_rows, failing, files_under, texts
 
 CARD = Table("card", (Field.text("card_id"), Field.date("since")), ("card_id",))
 VISIT = Table("visit", (Field.text("visit_id"), Field.text("card")), ("visit_id",), (ForeignKey(("card",), CARD),))
@@ -43,6 +44,10 @@ class Feed:
     def read(self, table: str) -> DataFrame:
         return Namespace(self.spark, f"{self.folder}/out").read(table)
 
+    def n_rows_written(self, table: str) -> int:
+        """The rows in all files that were ever written for a table."""
+        return sum(pq.read_metadata(path).num_rows for path in files_under(self.folder / "out" / table))
+
 
 @pytest.fixture(autouse=True)
 def several_buckets(monkeypatch):
@@ -122,6 +127,25 @@ def test_an_alert_appears_and_changes_in_the_batch_of_the_repeat(spark, tmp_path
     assert_rows(feed.read(monitors.ALERTS), ("C1", 4, 2, "conflict"), ("C2", 2, 2, "conflict"))
 
 
+@pytest.mark.parametrize("table", [CARD.name, monitors.ALERTS, loads.WAITING])
+def test_a_small_batch_writes_few_rows_however_large_the_table_is(spark, tmp_path, table):
+    def start(cards: DataFrame, visits: DataFrame, target: StreamTarget) -> StreamingQuery:
+        jobs = {
+            CARD.name: partial(loads.keep_latest, cards, CARD, ["sent"]),
+            monitors.ALERTS: partial(monitors.alert_on_repeated_keys, cards, CARD),
+            loads.WAITING: partial(loads.load_when_parent_arrives, visits, cards, VISIT, VISIT.key_to(CARD)),
+        }
+        return jobs[table](target)
+
+    feed = Feed(spark, tmp_path, start, "card_id since sent", "visit_id card")
+    feed.deliver([(f"old {no}", None, "1") for no in range(500)] * 2, [("V", f"new {no}") for no in range(500)])
+    Namespace(spark, f"{tmp_path}/out").compact(table)
+    n_before = feed.n_rows_written(table)
+    feed.deliver([(f"new {no}", None, "2") for no in range(30)] * 2, [])
+    assert feed.n_rows_written(table) - n_before == 30
+    assert feed.read(table).count() == (470 if table == loads.WAITING else 530)
+
+
 def test_key_faults_are_counted_after_every_batch(spark, tmp_path):
     parents = {CARD.name: texts(spark, "card_id", ("C1",), ("C1",))}
 
@@ -131,8 +155,9 @@ def test_key_faults_are_counted_after_every_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, start, "visit_id card day")
     feed.deliver([("V1", "C1", "Mon"), (None, None, None)])
     assert_rows(feed.read(monitors.KEY_QUALITY), ("Mon", 1, 0, 0), (None, 1, 1, 0))
-    feed.deliver([("V2", "c1", None)])
-    assert_rows(feed.read(monitors.KEY_QUALITY), ("Mon", 1, 0, 0), (None, 2, 1, 1))
+    parents[CARD.name] = failing(parents[CARD.name])
+    feed.deliver([("V2", "c1", None), ("V3", "C1", "Mon")])
+    assert_rows(feed.read(monitors.KEY_QUALITY), ("Mon", 2, 0, 0), (None, 2, 1, 1))
 
 
 def test_the_error_budget_is_summed_over_batches(spark, tmp_path):
