@@ -140,7 +140,7 @@ def try_convert(text: Column, data_type: DataType) -> Column:
 
 
 def as_text(value: Column, data_type: DataType) -> Column:
-    """A typed value as text. Times get six decimals; everyday doubles no exponent, which ``try_decimal`` would refuse."""
+    """A typed value as text. Times get six decimals; everyday doubles no exponent, which ``try_decimal`` refuses."""
     rendered = value.cast("string")
     if isinstance(data_type, TimestampNTZType):
         # Formatting would go through the session's time zone, and move the times that daylight saving skips.

@@ -28,7 +28,7 @@ def _clues() -> Column:
 
 
 def _count_votes(clues: DataFrame, sizes: DataFrame) -> DataFrame:
-    """A row for each clue and category that occur together: the category's books with it (n) and in all (n_category)."""
+    """A row per clue and category that occur together: the category's books with it (n) and in all (n_category)."""
     together = clues.dropna().groupBy("clue", F.col("known_category").alias("category")).agg(F.count("*").alias("n"))
     return materialize(lookup(materialize(together), sizes, "category"))
 

@@ -66,7 +66,8 @@ def flag_orphans(
 
 
 def _offenders(key_text: Column) -> list[Column]:
-    return [F.sum("n_rows").alias("n_violations"), F.count(key_text).alias("n_values"), F.min(key_text).alias("first_value")]
+    measures = {"n_violations": F.sum("n_rows"), "n_values": F.count(key_text), "first_value": F.min(key_text)}
+    return [measure.alias(name) for name, measure in measures.items()]
 
 
 def primary_key_breaches(data: Tables, tables: Sequence[Table]) -> DataFrame:
@@ -88,11 +89,11 @@ def length_breaches(data: Tables, tables: Sequence[Table]) -> DataFrame:
 
     def too_long(table: Table) -> DataFrame:
         cells = [
-            F.struct(F.lit(f.name).alias("column_name"), column(f.name).alias("value"), F.lit(f.max_length).alias("limit"))
+            F.struct(F.lit(f.name).alias("column_name"), column(f.name).alias("value"), F.lit(f.max_length).alias("n"))
             for f in table.limited_fields
         ]
         rows = data[table.name].where(is_too_long(table)).select(F.inline(F.array(*cells)))
-        return labelled(rows.where(stored_length(F.col("value")) > F.col("limit")), table_name=table.name)
+        return labelled(rows.where(stored_length(F.col("value")) > F.col("n")), table_name=table.name)
 
     values = union_all(map(too_long, tables)).groupBy("table_name", "column_name", "value").count()
     return values.groupBy("table_name", "column_name").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import batched
-from operator import itemgetter
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,19 +80,20 @@ def _first_well_formed(delivery: Delivery, n: int) -> DataFrame:
 
 
 def _beginnings(delivery: Delivery, n_records: int) -> tuple[Delivery, set[str]]:
-    """Each file's first records, found from their ids alone and read through a filter on those; and the longer files."""
+    """Each file's first records, found from their ids alone and read through a filter on those; and longer files."""
     record_id = F.col("record_id")
     lowest = top_per_group(delivery.records.select("file_path", record_id), ["file_path"], [record_id], n_records)
-    spans = sorted(lowest.groupBy("file_path").agg(F.min(record_id), F.max(record_id), F.count("*")).collect(), key=itemgetter(1))
+    per_file = lowest.groupBy("file_path").agg(F.min(record_id), F.max(record_id), F.count("*"))
+    spans = sorted(per_file.toDF("path", "low", "high", "n_records").collect(), key=attrgetter("low"))
     joined = batched(spans, len(spans) // MAX_ID_RANGES + 1)
-    in_range = any_of(record_id.between(group[0][1], max(span[2] for span in group)) for group in joined)
-    bounds = local_table(lowest.sparkSession, [(span[0], span[2]) for span in spans], "file_path string, bound bigint")
+    in_range = any_of(record_id.between(group[0].low, max(span.high for span in group)) for group in joined)
+    bounds = local_table(lowest.sparkSession, [(s.path, s.high) for s in spans], "file_path string, bound bigint")
     records = lookup(delivery.records.where(in_range), bounds, "file_path", "inner").where(record_id <= F.col("bound"))
-    return Delivery(delivery.files, records.drop("bound")), {path for path, _, _, count in spans if count == n_records}
+    return Delivery(delivery.files, records.drop("bound")), {span.path for span in spans if span.n_records == n_records}
 
 
 def first_rows(delivery: Delivery, n: int = 5) -> DataFrame:
-    """The cells of each file's first ``n`` well-formed records. Of an archive, only the files' beginnings are parsed."""
+    """The cells of each file's first ``n`` well-formed records. Of an archive, only the beginnings are parsed."""
     found = []
     for n_records in PREVIEW_STEPS if isinstance(delivery.records.schema["record_id"].dataType, IntegralType) else ():
         beginnings, longer = _beginnings(delivery, n_records)
@@ -110,7 +111,7 @@ def first_rows(delivery: Delivery, n: int = 5) -> DataFrame:
 
 def overview(delivery: Delivery, n: int = 5) -> DataFrame:
     """For each header position: its file's row counts, its first ``n`` values, its longest value and a width for it."""
-    position, is_first = F.coalesce("pos", F.lit(0)), F.col("column_no") == 1
+    position = F.coalesce("pos", F.lit(0))
     cells = delivery.parsed().select("file_path", "verdict", "n_columns", F.posexplode_outer("fields"))
     measured = (
         cells.where(position < F.col("n_columns"))
@@ -121,8 +122,9 @@ def overview(delivery: Delivery, n: int = 5) -> DataFrame:
     values = [F.max(F.when(F.col("row_no") == no, F.col("cell_text"))).alias(f"value_{no}") for no in range(1, n + 1)]
     shown = first_rows(delivery, n).groupBy("file_path", "column_no").agg(*values)
     listed = delivery.positions().join(measured, ["file_path", "column_no"], "left").fillna(0)
-    # Every record has a first cell, so that column's counts are the file's.
-    per_file = {name: F.max(F.when(is_first, F.col(name))).over(Window.partitionBy("file_path")) for name in ("n_rows", "n_malformed")}
+    # Every record has a first cell, so the highest counts are the file's.
+    whole_file = Window.partitionBy("file_path")
+    per_file = {name: F.max(name).over(whole_file) for name in ("n_rows", "n_malformed")}
     return (
         listed.withColumns(per_file)
         .join(shown, ["file_path", "column_no"], "left")

@@ -31,7 +31,8 @@ def _runs(spark: SparkSession, folder: str, folder_format: FolderFormat) -> Data
         F.when(~F.is_valid_utf8("value"), F.col("value").cast("binary")).alias("line_bytes"),
     )
     own_place = F.when(F.col("line_bytes").isNotNull(), F.col("place")).alias("own_place")
-    runs = lines.groupBy("part", "split", own_place, "line_bytes").agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    grouped = lines.groupBy("part", "split", own_place, "line_bytes")
+    runs = grouped.agg(F.min("place").alias("place"), F.count("*").alias("n"))
     depth = len([name for name in root.split("/") if name])
     relative = _unescaped(F.regexp_replace("part", rf"\A(?:[^/]++/++){{{depth}}}|/part-[0-9][^/]*+\z", ""))
     return materialize(runs.withColumn("file_path", _unescaped(relative) if folder_format.escaped_names else relative))
@@ -47,7 +48,8 @@ def check_encoding(folder: str, errors: Namespace, folder_format: FolderFormat =
     runs = _runs(errors.spark, folder, folder_format)
     earlier = Window.partitionBy("file_path").orderBy("part", "split").rowsBetween(Window.unboundedPreceding, -1)
     splits = runs.groupBy("file_path", "part", "split").agg(F.min("place").alias("first_place"), F.sum("n").alias("n"))
-    shifts = splits.select("part", "split", (F.zeroifnull(F.sum("n").over(earlier)) + 1 - F.col("first_place")).alias("shift"))
+    first_line_no = F.zeroifnull(F.sum("n").over(earlier)) + 1
+    shifts = splits.select("part", "split", (first_line_no - F.col("first_place")).alias("shift"))
     numbered = lookup(runs.dropna(subset="line_bytes"), shifts, ["part", "split"], "inner")
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
     bad_lines = errors.replace(BAD_LINES, numbered.select("file_path", line_no, "line_bytes"))

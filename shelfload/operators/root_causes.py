@@ -79,16 +79,16 @@ def repair_priorities(staged: Tables, tables: Sequence[Table], counts: Mapping[s
     ``n_blocked`` has all sound rows that a key keeps out, and ``n_released`` those that no other key
     blocks too. ``counts`` names a column for the released rows of each table of interest.
     """
-    alone = F.size("_causes") == 1
+    released_in = F.when(F.size("_causes") == 1, F.col("blocked_table"))
     totals = (
         _blocked_rows(staged, tables)
-        .select("blocked_table", alone.alias("alone"), F.inline("_causes"))
+        .select(released_in.alias("released_in"), F.inline("_causes"))
         .dropna(subset="key_value")
         .groupBy("table_name", "key_value", "fault")
         .agg(
             F.count("*").alias("n_blocked"),
-            *[F.count_if(F.col("alone") & (F.col("blocked_table") == t.name)).alias(name) for name, t in counts.items()],
-            F.count_if("alone").alias("n_released"),
+            *[F.count_if(F.col("released_in") == table.name).alias(name) for name, table in counts.items()],
+            F.count("released_in").alias("n_released"),
         )
     )
     return with_row_number(totals, "rank_no", [F.desc("n_released"), F.desc("n_blocked"), "table_name", "key_value"])

@@ -36,12 +36,12 @@ def approx_distinct(tables: Tables) -> DataFrame:
         grouped = by_task_groups(rows).agg(F.array(*map(sketched, rows.columns)).alias("columns"))
         return labelled(grouped.select(F.inline("columns")), table_name=table)
 
-    n_filled = F.zeroifnull(F.sum("n"))
+    n_filled, estimate = F.zeroifnull(F.sum("n")), F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         union_all(sketches(table, rows) for table, rows in tables.items())
         .unionByName(Cells(tables).columns(), allowMissingColumns=True)
         .groupBy("table_name", "column_name")
-        .agg(n_filled.alias("n_filled"), F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), n_filled).alias("approx_distinct"))
+        .agg(n_filled.alias("n_filled"), F.least(estimate, n_filled).alias("approx_distinct"))
     )
 
 

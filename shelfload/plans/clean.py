@@ -107,7 +107,8 @@ def _profile(delivery: Delivery, files: Sequence[CsvFile], rules: CleaningRules)
     """The columns of each file stem, from one aggregate over all files."""
     positions = [(file, no) for file in files for no in range(1, len(file.header) + 1)]
     fixed = {(file.file_path, no): rules.fixed_type(file.stem, file.header[no - 1]) for file, no in positions}
-    checks = [_is_invalid(file, no, rules) for file, no in positions if fixed[file.file_path, no] not in (None, "string")]
+    timed = [(file, no) for file, no in positions if fixed[file.file_path, no] in ("date", "timestamp_ntz")]
+    checks = [_is_invalid(file, no, rules) for file, no in timed]
     totals = (
         typed_cells(delivery.parsed(), rules.missing_tokens)
         .groupBy("file_path", "column_no")

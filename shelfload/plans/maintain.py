@@ -28,7 +28,7 @@ def start_from(first_rows: DataFrame, table: Table, target: Namespace) -> None:
     """
     target.publish_missing({table.name: first_rows})
     stored = target.read(table.name)
-    if any(stored.schema[field.name].dataType != field.data_type for field in table.fields if field.name in stored.columns):
+    if any(dict(stored.dtypes).get(field.name) != field.data_type.simpleString() for field in table.fields):
         further = [column(name) for name in stored.columns if name not in table.columns]
         target.replace(table.name, conform(stored, table, also=further))
 

@@ -19,6 +19,7 @@ from shelfload.sources.scratch import materialize, materialize_counting
 
 LOADED, KEY_CONFLICT, ORPHAN = "loaded", "key_conflict", "orphan"
 ADDED, RELEASED, WAITING = "added", "released", "waiting"
+MATCHES = ("null", "exact", "loose", ORPHAN)
 
 
 def quarantine_name(table: Table) -> str:
@@ -114,7 +115,7 @@ def refresh_counting_matches(staged: Tables, tables: Sequence[Table], final: Nam
         how = F.when(value.isNull(), "null").when(value == spelling, "exact").when(value != spelling, "loose")
         sound = decided[table.name].where(F.col("_outcome").isin(LOADED, ORPHAN))
         kinds = sound.select(how.otherwise(ORPHAN).alias("kind")).union(final.read(table.name).select(F.lit(LOADED)))
-        counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in ("null", "exact", "loose", ORPHAN, LOADED)]
+        counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in (*MATCHES, LOADED)]
         return labelled(kinds.agg(*counts), child_table=table.name, child_column=key.columns[0])
 
     return union_all(matches(table, key) for table, key in relations(tables) if key.loose)
@@ -162,7 +163,8 @@ def release_quarantined(deliveries: Tables, tables: Sequence[Table], final: Name
         key_value = F.concat_ws(",", *[column(name).cast("string") for name in table.primary_key])
         return rows.select(F.lit(table.name), key_value, "_now").toDF("table_name", "key_value", "outcome")
 
-    report = union_all([outcomes(table) for table in parents_first(tables) if table.name in deliveries or table.foreign_keys])
+    affected = [table for table in parents_first(tables) if table.name in deliveries or table.foreign_keys]
+    report = union_all(map(outcomes, affected))
     if drafts:
         final.publish(*drafts.values())
     return report

@@ -39,7 +39,7 @@ class Audit:
 
 
 class Breach(NamedTuple):
-    """A broken 'primary' key, 'foreign' key or 'length' limit, with its rows, their values and the smallest of these."""
+    """A broken 'primary' key, 'foreign' key or 'length' limit, with its rows, their values and the smallest one."""
 
     table_name: str
     column_name: str
@@ -51,7 +51,8 @@ class Breach(NamedTuple):
 
     def __str__(self) -> str:
         rule = self.constraint_name or ("the length limit" if self.kind == "length" else "the primary key")
-        return f"{self.n_rows} rows break {rule} on {self.table_name}.{self.column_name}, such as {self.first_value!r:.60}"
+        place = f"{self.table_name}.{self.column_name}"
+        return f"{self.n_rows} rows break {rule} on {place}, such as {self.first_value!r:.60}"
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ def _write(staged: DataFrame, table: Table, read: Callable[[str], DataFrame], fi
 
 
 def _check_primary_keys(data: Tables, tables: Sequence[Table]) -> list[Breach]:
-    return [Breach(*row[:2], "primary", None, *row[2:]) for row in constraints.primary_key_breaches(data, tables).collect()]
+    found = constraints.primary_key_breaches(data, tables).collect()
+    return [Breach(*row[:2], "primary", None, *row[2:]) for row in found]
 
 
 def _check_lengths(data: Tables, tables: Sequence[Table]) -> list[Breach]:

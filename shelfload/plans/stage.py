@@ -18,7 +18,6 @@ from shelfload.functions.names import file_key
 from shelfload.functions.widths import recommended_width
 from shelfload.operators.frames import column, labelled, local_table, union_all
 from shelfload.operators.inference import read_inferred
-from shelfload.operators.joins import lookup
 from shelfload.sources.csv_sink import Content, content_of
 from shelfload.sources.delivery import CsvFile, Delivery, field, field_values, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace, Version
@@ -46,6 +45,11 @@ class StagedFile:
     max_lengths: tuple[int, ...] = ()
     table: Version | None = None
 
+    @property
+    def counts(self) -> tuple[int, int, int]:
+        """Its columns, staged rows and malformed records."""
+        return len(self.file.columns), self.content.n_rows, self.n_rejected
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -65,12 +69,10 @@ class Staging:
     @property
     def report_with_reasons(self) -> DataFrame:
         """One row per file, which tells a bad file from a failure of the storage."""
-        rows = [
-            (s.file.file_path, s.file.table_name, s.status, len(s.file.columns), s.content.n_rows, s.n_rejected, s.reason)
-            for s in self.files
-        ]
+        rows = [(s.file.file_path, s.file.table_name, s.status, *s.counts, s.reason) for s in self.files]
         counts = "n_columns int, n_rows bigint, n_rejected bigint"
-        return local_table(self.spark, rows, f"file_path string, table_name string, status string, {counts}, reason string")
+        schema = f"file_path string, table_name string, status string, {counts}, reason string"
+        return local_table(self.spark, rows, schema)
 
     @property
     def report(self) -> DataFrame:

@@ -209,7 +209,8 @@ _HAS_BARE_LINE_FEED = """contains(regexp_replace(record_text, '(^|,)"([^"]|"")*"
 INSPECT_FOLDER = f"""
     WITH {PARSED_CSV},
     measured AS (
-        SELECT file_path, column_no, count(*) FILTER (well_formed) AS n_rows, count(*) FILTER (malformed) AS n_malformed,
+        SELECT file_path, column_no, count(*) FILTER (well_formed) AS n_rows,
+               count(*) FILTER (malformed) AS n_malformed,
                list(fields[column_no] ORDER BY {_HAS_BARE_LINE_FEED}, record_id) FILTER (well_formed) AS texts,
                CAST(coalesce(max(length(fields[column_no])), 0) AS INT) AS max_len
         FROM positions LEFT JOIN records USING (file_path) WHERE {_directly_in("inbox")} GROUP BY ALL)

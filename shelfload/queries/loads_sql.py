@@ -53,7 +53,7 @@ REFRESH_ALL = f"SELECT *, sum(n_bad_key + n_too_long + n_orphan) OVER () = 0 AS
 
 def _breach(table: str, column: str, kind: str, broken: str, name: str = "NULL") -> str:
     return f"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind, CAST({name} AS VARCHAR) AS constraint_name,
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind, {name}::VARCHAR AS constraint_name,
            count(*) AS n_rows, count(DISTINCT "{column}") AS n_values, min("{column}") AS first_value
     FROM checked_{table} WHERE {broken} HAVING count(*) > 0"""
 
@@ -61,8 +61,8 @@ def _breach(table: str, column: str, kind: str, broken: str, name: str = "NULL")
 _BREACHES = [
     *[_breach(table, key, "primary", "bad_key") for table, key in KEYS.items()],
     *[
-        _breach(child, key, "foreign", f"{key} NOTNULL AND NOT {is_in(key, parent, KEYS[parent])}", f"'FK_{child}_{parent}'")
-        for child, key, parent in RELATIONS
+        _breach(child, key, "foreign", f"{key} NOTNULL AND NOT {is_in(key, to, KEYS[to])}", f"'FK_{child}_{to}'")
+        for child, key, to in RELATIONS
     ],
     *[
         _breach(table, name, "length", f"""length(rtrim("{name}", ' ')) > {limit}""")

@@ -38,12 +38,15 @@ def without_flagged_keys(columns: Sequence[str], key: Sequence[str], flag: str)
 
 def draft_changes(target: Namespace, name: str, changes: DataFrame, query: str) -> Version:
     """The table with ``changes`` appended. Rows that ``query`` has produced must be valid input to it again."""
-    version = target.appended(replace(target.draft(name, changes), query=query))
+    stored = target.versions().get(name)
+    version = replace(target.draft(name, changes), query=query).added_to(stored)
+    if stored and stored.folders and stored.schema.names != version.schema.names:
+        # A table that a batch job has loaded gets the further columns of the changes once.
+        return target.draft_compacted(version)
     if len(version.folders) <= MAX_FOLDERS:
         return version
     sizes = list(map(FileSystem(target.spark, target.path).total_size, target.paths(version)))
     n_kept = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 2)
     # Only a merge of all folders may resolve the changes, since they can refer to any earlier row.
-    newest = replace(version, folders=version.folders[n_kept:], query=None if n_kept else query)
-    merged = target.draft(name, target.scan(newest).hint("rebalance"))
+    merged = target.draft_compacted(replace(version, folders=version.folders[n_kept:], query=None if n_kept else query))
     return replace(version, folders=version.folders[:n_kept] + merged.folders)

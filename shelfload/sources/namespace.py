@@ -210,12 +210,16 @@ class Namespace:
         if missing := {name: rows for name, rows in tables.items() if name not in published}:
             self.publish(*self.draft_all(missing))
 
+    def draft_compacted(self, version: Version) -> Version:
+        """The same table written again in few files. One that holds changes keeps only what its query leaves."""
+        rows = empty_table(self.spark, version.schema).unionByName(self.scan(version), allowMissingColumns=True)
+        rows = rows.select(*map(column, version.schema.names)).hint("rebalance", *filter(None, [version.partition_by]))
+        written = self.draft(version.name, rows, version.partition_by)
+        return replace(version, folders=written.folders, n_buckets=1, bucket_key=None)
+
     def compact(self, name: str) -> None:
         """Write a table that has grown by many appends again, in few files."""
-        version = self.versions()[name]
-        rows = self.scan(version).hint("rebalance", *filter(None, [version.partition_by]))
-        compacted = self.draft(name, rows, version.partition_by)
-        self.publish(replace(version, folders=compacted.folders, n_buckets=1, bucket_key=None))
+        self.publish(self.draft_compacted(self.versions()[name]))
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned versions, partitions and buckets, for a retention job to remove."""

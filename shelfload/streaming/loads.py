@@ -14,7 +14,7 @@ from shelfload.concurrency import run_concurrently
 from shelfload.declarations import ForeignKey, Table
 from shelfload.operators.conform import conform, with_typed_keys
 from shelfload.operators.frames import all_filled, column
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import keep_matched, lookup
 from shelfload.operators.rows import add_counts, latest_rows
 from shelfload.plans.stage import ERROR_BUDGET, draft_accepted
 from shelfload.sources.buckets import TouchedBuckets
@@ -99,7 +99,8 @@ def load_when_parent_arrives(
     )
     parent_is_new = F.min(F.when(F.col("by_parent"), F.col("_seen"))) == F.max("_seen")
     sighted = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known"), parent_is_new.alias("_arrived"))
-    known = sighted.where("_known").select(*key.columns, "_known", (F.col("_arrived") & ~F.col("is_new")).alias("_released"))
+    releases_rows = F.col("_arrived") & ~F.col("is_new") & all_filled(key.columns)
+    known = sighted.where("_known").select(*key.columns, "_known", releases_rows.alias("_released"))
     still_waiting = without_flagged_keys(table.columns, key.columns, "_released")
 
     def draft(batch: DataFrame) -> list[Version]:
@@ -107,11 +108,11 @@ def load_when_parent_arrives(
         with cached(lookup(_not_known(batch), keys, key.columns)) as matched:
             loaded, changes = matched.where("_known").drop("_known"), _not_known(matched)
             if stored := tables.versions().get(WAITING):
-                releases, n_releases = materialize_counting(batch.where(F.col("_released") & all_filled(key.columns)))
+                releases, n_releases = materialize_counting(batch.where("_released"))
                 if n_releases:
                     # A key is released only once, so no earlier release can concern these rows.
                     waiting = tables.scan(replace(stored, query=None))
-                    loaded = loaded.unionByName(lookup(waiting, releases.select(*key.columns), key.columns, "left_semi"))
+                    loaded = loaded.unionByName(keep_matched(waiting, releases, key.columns))
                     changes = changes.unionByName(releases.drop("_known"))
             added, waiting = run_concurrently(
                 tables.spark,

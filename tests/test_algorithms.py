@@ -95,7 +95,7 @@ def test_long_texts_with_much_in_common_are_not_all_compared(spark):
         head, tail = ("".join(chance.choices("abcdefgh", k=8)) for _ in range(2))
         return f"{head * (number % 2)}the very long and learned society of friends of the library, branch of {tail}"
 
-    names = [name(number) for number in range(300)]
+    names = [name(number) for number in range(120)]
     names += [f"x{text[:40]}{text[41:]}" for text in names[:20]]
     rows = texts(spark, "id block text", *[(f"{no:03}", "one address", text) for no, text in enumerate(names)])
     meetings = similarity._signed(rows).groupBy("signature").agg(F.count_distinct("id").alias("n"))

@@ -134,7 +134,8 @@ def test_only_a_file_without_data_is_skipped_and_every_failure_has_its_reason(sp
 
 
 def test_times_are_read_in_the_first_layout_that_fits_whatever_the_time_zone(spark, tmp_path, namespace):
-    rules = CleaningRules(time_layouts={"at": ["yyyy-MM-dd'T'HH:mm:ss.SSS", "M/d/yyyy H:mm", "d/M/yyyy H:mm", "dd.MM.yyyy"]})
+    layouts = ["yyyy-MM-dd'T'HH:mm:ss.SSS", "M/d/yyyy H:mm", "d/M/yyyy H:mm", "dd.MM.yyyy"]
+    rules = CleaningRules(time_layouts={"at": layouts})
     times = {
         "2024-03-10T02:30:00.120": "2024-03-10 02:30:00.120000",
         " 3/4/2024 5:06 ": "2024-03-04 05:06:00.000000",

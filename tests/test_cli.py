@@ -29,7 +29,8 @@ def test_a_refused_load_exits_with_one_and_can_be_explained_and_quarantined(spar
     folder, warehouse = write_files(tmp_path / "in", {"fees.csv": "code,fee\nlong,1\nok,2\n"}), str(tmp_path / "out")
     assert main(["load", folder, warehouse, *DECLARED]) == 1
     assert "1 rows break the length limit on fees.code, such as 'long'" in caplog.text
-    assert_rows(Warehouse(spark, warehouse).reports.read(BREACHES_REPORT), ("fees", "code", "length", None, 1, 1, "long"))
+    stored = Warehouse(spark, warehouse).reports.read(BREACHES_REPORT)
+    assert_rows(stored, ("fees", "code", "length", None, 1, 1, "long"))
     assert main(["check", warehouse, "lengths", *DECLARED, "--output", str(tmp_path / "lengths")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "lengths")), ("fees", "code", 3, 1, 4))
     assert main(["refresh", warehouse, *DECLARED, "--quarantine"]) == 0
@@ -46,11 +47,12 @@ def test_loose_keys_and_a_later_delivery_get_bills_loaded(spark, tmp_path):
 
 
 def test_a_folder_is_inspected_and_cleaned_with_its_times(spark, tmp_path, capsys):
-    folder, warehouse = write_files(tmp_path / "in", {"t.csv": "at\n1/5/2024 9:30\nbad,record\n"}), str(tmp_path / "out")
+    folder = write_files(tmp_path / "in", {"t.csv": "at\n1/5/2024 9:30\nbad,record\n"})
     assert main(["inspect", folder, "--output", str(tmp_path / "seen")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "seen")), ("t.csv", 1, 1, 1, "1/5/2024 9:30", *[None] * 4, 13, 50))
-    assert main(["clean", folder, warehouse, "--time-layout", "at=dd.MM.yyyy"]) == 1
-    assert main(["clean", folder, warehouse, "--time-layout", "at=dd.MM.yyyy", "--time-layout", "at=M/d/yyyy H:mm"]) == 0
+    cleaning = ["clean", folder, str(tmp_path / "out"), "--time-layout", "at=dd.MM.yyyy"]
+    assert main(cleaning) == 1
+    assert main([*cleaning, "--time-layout", "at=M/d/yyyy H:mm"]) == 0
     assert "timestamp_ntz" in capsys.readouterr().out
 
 

@@ -83,7 +83,8 @@ def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, mon
 
 
 def test_no_task_gathers_more_than_a_block_and_a_record(spark, tmp_path, monkeypatch):
-    records = ['0,"ends in a break\n"', *["1,plain"] * 500, '2,"' + "long\n" * 20 + '"', *["3,plain"] * 500, '9,ruler 12"']
+    plain = ["1,plain"] * 500
+    records = ['0,"ends in a break\n"', *plain, '2,"' + "long\n" * 20 + '"', *plain, '9,ruler 12"']
     folder = write_files(tmp_path, {"t.csv": "\n".join(["id,note", *records])})
     monkeypatch.setattr(csv_folder, "WHOLE_PART_BYTES", 10)
     monkeypatch.setattr(csv_folder, "LINES_PER_BLOCK", 8)

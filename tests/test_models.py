@@ -97,7 +97,8 @@ def test_a_rare_category_gets_evidence_from_a_common_publisher(spark):
 
 def test_priced_books_that_all_fall_into_one_fold_learn_from_all_others(spark):
     isbns = [row[0] for row in spark.range(99).selectExpr("string(id) AS id").where("pmod(hash(id), 5) = 0").take(3)]
-    books = texts(spark, BOOKS.columns, *[(isbn, None, None, price, *[None] * 3) for isbn, price in zip(isbns, ["100", "400", "1600"])])
+    priced = [(isbn, None, None, price, None, None, None) for isbn, price in zip(isbns, ["100", "400", "1600"])]
+    books = texts(spark, BOOKS.columns, *priced)
     predicted = dict(predict_prices(books).select("isbn", "predicted_price").collect())
     assert [predicted[isbn] for isbn in isbns] == pytest.approx([800, 400, 200], abs=0.02)
 

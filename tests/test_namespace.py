@@ -101,7 +101,7 @@ def test_folders_that_cannot_be_read_together_are_never_published(spark, namespa
     assert namespace.versions() == {}
 
 
-def test_appended_changes_are_resolved_on_reading_and_merged_without_touching_a_large_base(spark, tmp_path, monkeypatch):
+def test_changes_are_resolved_on_reading_and_merged_without_touching_a_large_base(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "MAX_FOLDERS", 3)
     tables, latest = Namespace(spark, str(tmp_path), "logs"), change_log.latest_per_key(["id", "no"], ["id"], ["no"])
 

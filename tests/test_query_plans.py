@@ -30,13 +30,18 @@ def test_profiles_scan_each_table_once(spark, sample_dir, job):
     assert len(_columns_read(plan_of(job(spark, sample_dir)))) == 6
 
 
-@pytest.mark.parametrize(
-    "job", [profiles.null_counts, keys.length_violations, estimates.approx_distinct_profile, estimates.approx_hot_keys]
-)
+@pytest.mark.parametrize("job", [profiles.null_counts, keys.length_violations])
 def test_quick_looks_shuffle_only_totals(spark, sample_dir, job):
     assert "hashpartitioning" not in plan_of(job(spark, sample_dir))
 
 
+@pytest.mark.parametrize("job", [estimates.approx_distinct_profile, estimates.approx_hot_keys])
+def test_sketches_are_merged_in_two_levels_without_shuffling_values_or_throttling_the_scan(spark, sample_dir, job):
+    plan = plan_of(job(spark, sample_dir))
+    shuffled_by = set(re.findall(r"(\w+)#", " ".join(re.findall(r"hashpartitioning\((.*?)\)", plan))))
+    assert shuffled_by - {"table_name", "column_name", "0"} == {"_task_group"} and "Coalesce" not in plan
+
+
 @pytest.mark.parametrize("job", [profiles.frequent_values, reports.top_books_per_category, csv_files.inspect_folder])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, no_broadcasts, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_dir)))
