@@ -139,7 +139,8 @@ class BytePairCodec:
         spelled = {number: token.translate(to_byte).encode("latin-1", "replace") for token, number in ids.items()}
         single = {spelling[0]: number for number, spelling in spelled.items() if len(spelling) == 1}
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"]]
-        self._merger = _Merger([single[value] for value in range(256)], [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self._merger = _Merger([single[value] for value in range(256)], merges)
 
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
@@ -151,8 +152,9 @@ class BytePairCodec:
 
     def _encode(self, text: str) -> bytes:
         pieces = self._basic_pieces if len(text.encode("utf-16-le")) == 2 * len(text) else self._all_pieces
+        tokens_of = self._merger.__getitem__
         return b"".join(
-            array("i", [self._added[part]]) if index % 2 else b"".join(map(self._merger.__getitem__, pieces.findall(part)))
+            array("i", [self._added[part]]) if index % 2 else b"".join(map(tokens_of, pieces.findall(part)))
             for index, part in enumerate(self._around_added.split(text))
         )
 

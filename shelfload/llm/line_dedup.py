@@ -98,7 +98,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_documents: int = 3)
         .groupBy(*DOCUMENT, "n_lines")
         .agg(F.flatten(F.collect_set("positions")).alias("dropped"))
     )
-    return add_per_row(dropped, _pack, "n_dropped bigint, keep binary", F.col("dropped"), F.col("n_lines")).drop("dropped")
+    packed = add_per_row(dropped, _pack, "n_dropped bigint, keep binary", F.col("dropped"), F.col("n_lines"))
+    return packed.drop("dropped")
 
 
 def _keep_lines(text: bytes | None, keep: bytes | None) -> tuple[bytes | None, int]:

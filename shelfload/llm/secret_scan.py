@@ -122,7 +122,7 @@ class SecretFilter:
 
 
 def corpus_dictionary(docs: DataFrame, max_words: int = 50_000) -> frozenset[str]:
-    """At most ``max_words`` of the words that the most documents have, as a dictionary in the corpus's own languages."""
+    """At most ``max_words`` of the words that most documents have: a dictionary in the corpus's own languages."""
     shortest, longest = DICTIONARY_WORD_LENGTHS[0], DICTIONARY_WORD_LENGTHS[-1]
     words = document_frequencies(working_form(docs)).where(F.col("word").rlike(rf"^\p{{L}}{{{shortest},{longest}}}$"))
     return frozenset(row.word for row in best_rows(words.where(F.col("n_docs") > 1), "n_docs", max_words).collect())

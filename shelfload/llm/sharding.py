@@ -89,11 +89,12 @@ def _permuted_in_shards(dealt: DataFrame, n_rows: int, n_shards: int, n_pieces:
     )
     sizes = arrivals.groupBy("shard", piece.alias("piece")).count()
     starts = sizes.select("piece", _before("count", "shard", "piece").alias("first_slot"))
+    in_piece = Window.partitionBy("piece").orderBy("ticket")
     return (
         dealt.withColumns({"ticket": ticket, "piece": piece})
         .join(F.broadcast(starts), "piece")
         .repartitionById(n_shards * n_pieces, F.col("piece"))
-        .withColumn("slot", F.col("first_slot") + F.row_number().over(Window.partitionBy("piece").orderBy("ticket")) - 1)
+        .withColumn("slot", F.col("first_slot") + F.row_number().over(in_piece) - 1)
     )
 
 

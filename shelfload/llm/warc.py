@@ -207,7 +207,8 @@ def _parse(record: bytes) -> dict | None:
     http, payload = _split_head(rest[: int(fields["content-length"])])
     page_id, refers_to, size = fields.get("page-id"), fields.get("refers-to-page-id"), http.get("content-length")
     if record_type == "response":
-        content = {"payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
+        digest = hashlib.sha1(payload).hexdigest()
+        content = {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
     else:
         algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
         digest = base64.b32decode(digest).hex() if algorithm == "sha1" else None

@@ -14,8 +14,8 @@ from shelfload.llm.substring_dedup import remove_repeated_passages
 from shelfload.operators.frames import local_table
 from tests.llm.made_up_corpus import documents, prose, with_odd_rows
 
-NAMES_IN_USE = """variant marks lane key position kept keep n_words n_removed n_lines n_dropped n_chars fingerprint root first
-    copy words start length passage shard slot source ticket place rank piece toxicity confirmed token_ids decoded
+NAMES_IN_USE = """variant marks lane key position kept keep n_words n_removed n_lines n_dropped n_chars fingerprint root
+    first copy words start length passage shard slot source ticket place rank piece toxicity confirmed token_ids decoded
     secrets n_candidates redacted carried_0 carried_2 _doc_id _variant _salt a.b""".split()
 
 

@@ -38,11 +38,13 @@ def test_token_digests(spark, sample_dir, sample_texts, library):
         ids = library.encode(text, add_special_tokens=False).ids
         return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
-    assert_rows(queries.token_round_trip(spark, sample_dir), *[(no, *digests(text)) for no, text in sample_texts.items()])
+    expected = [(no, *digests(text)) for no, text in sample_texts.items()]
+    assert_rows(queries.token_round_trip(spark, sample_dir), *expected)
 
 
 def test_shards_hold_the_texts_unchanged(spark, sample_dir, sample_texts):
-    expected = [(no, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for no, text in sample_texts.items()]
+    encoded = {no: text.encode() for no, text in sample_texts.items()}
+    expected = [(no, len(text) + 1, zlib.crc32(text), "rows", None) for no, text in encoded.items()]
     assert_rows(queries.shuffled_shards(spark, sample_dir).drop("shard", "slot"), *expected)
 
 
@@ -60,9 +62,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
     # The copy of 3 is one only once both have lost the footer.
     copies = {-1: f"{clean[3].upper()}\n{footer}\n{footer}\n{footer}", 300: clean[8], 301: f" {clean[7]}\n"}
     leak = {400: f"{prose('leak', 80)} {question}"}
+    labels = [(doc_id, int(doc_id in toxic)) for doc_id in [*clean, *toxic][::2]]
     tables = {
         "documents": documents(spark, (clean | toxic | with_footer | copies | leak).items()),
-        "labels": local_table(spark, [(no, int(no in toxic)) for no in [*clean, *toxic][::2]], "doc_id bigint, toxic int"),
+        "labels": local_table(spark, labels, "doc_id bigint, toxic int"),
         "benchmark": local_table(spark, [(1, question)], "item_id bigint, text string"),
     }
     for name, rows in tables.items():

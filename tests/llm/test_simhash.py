@@ -72,4 +72,5 @@ def test_crowded_buckets_are_split_without_losing_a_close_pair(spark):
 
 
 def test_a_single_shingle_is_hashed_as_spark_hashes_it(spark):
-    assert simhash.simhash("Tiny  TEXT é".encode(), 3) == spark.range(1).select(F.xxhash64(F.lit("tiny text é"))).first()[0]
+    [expected] = spark.range(1).select(F.xxhash64(F.lit("tiny text é"))).first()
+    assert simhash.simhash("Tiny  TEXT é".encode(), 3) == expected

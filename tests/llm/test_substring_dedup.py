@@ -54,7 +54,8 @@ def test_a_single_window_is_found_at_every_alignment_and_a_shorter_run_never(spa
 def test_what_stays_keeps_its_line_breaks(spark):
     passage = prose("shared", 20)
     rows = [(1, passage), (2, f"First line\n{passage}\nlast  line"), (3, None)]
-    kept = {row.doc_id: (row.text, row.removed_spans) for row in remove_repeated_passages(documents(spark, rows)).collect()}
+    result = remove_repeated_passages(documents(spark, rows))
+    kept = {row.doc_id: (row.text, row.removed_spans) for row in result.collect()}
     assert kept == {1: (passage, []), 2: ("First line\nlast  line", [(2, 22)]), 3: (None, [])}
 
 

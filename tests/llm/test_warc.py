@@ -63,7 +63,7 @@ def test_archives_start_with_the_dictionary_and_each_record_stands_alone(spark,
         magic, size = struct.unpack_from("<II", content)
         assert magic == 0x184D2A5D
         reader = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size])))
-        frames = [content[offset : offset + length] for archive, offset, length in places if archive.endswith(path.name)]
+        frames = [content[offset:][:length] for archive, offset, length in places if archive.endswith(path.name)]
         records = [reader.decompress(frame) for frame in frames]
         assert all(record.startswith(b"WARC/1.1\r\n") and record.endswith(b"</p>\r\n\r\n") for record in records)
         assert reader.stream_reader(io.BytesIO(content), read_across_frames=True).read() == b"".join(records)
