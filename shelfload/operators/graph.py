@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.operators.joins import lookup
-from shelfload.sources.scratch import materialize, materialize_counting
+from shelfload.sources.scratch import materialize, materialize_counting, release
+
+
+def _next_pass(previous: DataFrame, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
+    """Store the rows of a pass in place of those of the pass before, and count the unfinished ones."""
+    result = materialize_counting(rows, unfinished)
+    release(previous)
+    return result
 
 
 def link_to_first(rows: DataFrame, node: str, keys: Column) -> DataFrame:
@@ -30,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(high != low)
-    links, n_moved = materialize_counting(links.distinct(), F.lit(True))
+    links, n_moved = materialize_counting(links.distinct())
     while n_moved:
         # Large star: an edge's lower end is replaced by that end's own smallest neighbour.
         below_low = links.groupBy(high.alias("node")).agg(F.min(low).alias("least"))
@@ -45,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | (low != least)).alias("moved"),
         )
         merged = tied.groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
-        links, n_moved = materialize_counting(merged, F.col("moved"))
+        links, n_moved = _next_pass(links, merged, F.col("moved"))
     return links.select(high.alias("node"), low.alias("root"))
 
 
@@ -68,6 +75,6 @@ def follow_links(links: DataFrame) -> DataFrame:
             "node", "onward.at", (F.col("n_steps") + F.col("onward.n_steps")).alias("n_steps"), "onward.ended"
         )
         n_open_before = n_open
-        walks, n_open = materialize_counting(doubled, ~ended)
+        walks, n_open = _next_pass(walks, doubled, ~ended)
     last, n_steps = F.when(ended, F.col("at")), F.when(ended, F.col("n_steps"))
     return walks.select("node", last.alias("last"), n_steps.alias("n_steps"))

@@ -86,3 +86,6 @@ class FileSystem:
         self.make_folder(target.rpartition("/")[0])
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def delete_folder(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)

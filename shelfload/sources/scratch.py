@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfload.session import is_local
-from shelfload.sources.filesystem import literal_path
+from shelfload.sources.filesystem import FileSystem, literal_path
 
 # Without dictionaries a Parquet write is a third cheaper, and the files' size is closer to that in memory.
 PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -37,7 +40,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.options(**PLAIN_ENCODING).parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    _written[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the folder that ``materialize`` made for this very DataFrame. Nothing may read from it afterwards."""
+    path = _written.pop(stored)
+    FileSystem(stored.sparkSession, path).delete_folder(path)
 
 
 def materialize_counting(

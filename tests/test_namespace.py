@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from shelfload.operators.rows import latest_rows
 from shelfload.sources import buckets, change_log
 from shelfload.sources.buckets import TouchedBuckets
 from shelfload.sources.namespace import LayoutError, Version
-from shelfload.sources.scratch import materialize, scratch_folder
+from shelfload.sources.scratch import materialize, release, scratch_folder
 from tests.support import assert_rows, failing, texts
 
 
@@ -123,6 +124,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_only_a_scratch_table_can_be_released(spark, namespace):
+    stored = materialize(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        release(namespace.replace("t", spark.range(3)))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
