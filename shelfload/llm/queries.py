@@ -21,7 +21,7 @@ def _sha256(text: Column) -> Column:
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
