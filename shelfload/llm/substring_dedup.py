@@ -33,6 +33,9 @@ from shelfload.operators.frames import shuffle_partitions
 DIGEST = np.dtype([("route", "<u4"), ("key", "<i4"), ("check", "<i8")])
 ANCHOR_KEY = {"key": "int"}
 WINDOW_KEY = {"key": "int", "check": "bigint"}
+# Where a run stands. A position travels as a page, which is nearly always 0 and compresses away, and a place on it.
+PLACE = {"doc_id": "bigint", "variant": "int", "page": "smallint", "on_page": "smallint"}
+PAGE_WORDS = 1 << 15
 
 _IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
 
@@ -96,12 +99,12 @@ def _hash_runs(
             hashed += b"".join([xxhash.xxh3_128_digest(b" ".join(words[at : at + length])) for at in own.tolist()])
     digests = np.frombuffer(hashed, DIGEST)
     doc_ids, variants = np.repeat(np.array(list(starts), np.int64), list(map(len, starts.values())), axis=0).T
-    positions = np.concatenate(list(starts.values())).astype(np.int32)
+    positions = np.concatenate(list(starts.values()))
     sent, lanes = _route(digests, doc_ids, n_lanes)
     sent = sent[np.argsort(lanes * len(digests) + sent)]
     used, counts = np.unique(lanes, return_counts=True)
     offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
-    columns = [*(digests[part] for part in key), doc_ids, variants, positions]
+    columns = [*(digests[part] for part in key), doc_ids, variants, *np.divmod(positions, PAGE_WORDS)]
     return [used, *(pa.ListArray.from_arrays(offsets, values[sent]) for values in columns)]
 
 
@@ -110,10 +113,11 @@ def _mark_runs(
 ) -> DataFrame:
     """Per document, the ``marks``: where its runs start that are ``wanted``, given their first_id and last_id."""
     n_lanes = shuffle_partitions(corpus.sparkSession)
-    fields = {**key, "doc_id": "bigint", "variant": "bigint", "position": "int"}
-    # Occurrences cross the shuffle as arrays, which takes half the bytes of a row for each.
+    fields = key | PLACE
+    # Occurrences cross the shuffle as arrays, which takes half the bytes of a row for each. Their
+    # lanes depend on which texts share a batch, so these are sorted: a retried task must route them alike.
     packed = derive_rows(
-        corpus.select(*DOCUMENT, "text", "marks"),
+        corpus.select(*DOCUMENT, "text", "marks").sortWithinPartitions(*DOCUMENT),
         partial(_hash_runs, starts_of=starts_of, length=length, key=list(key), n_lanes=n_lanes),
         ", ".join(["lane int", *(f"`{name}` array<{kind}>" for name, kind in fields.items())]),
     )
@@ -124,7 +128,7 @@ def _mark_runs(
         .withColumns({"first_id": F.min("doc_id").over(same_run), "last_id": F.max("doc_id").over(same_run)})
         .where(wanted)
         .groupBy(*DOCUMENT)
-        .agg(F.collect_set("position").alias("marks"))
+        .agg(F.collect_set(F.col("page") * PAGE_WORDS + F.col("on_page")).alias("marks"))
     )
 
 
@@ -156,13 +160,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, cover: Differenc
     anchor = window - cover.period + 1
     if anchor < 1:
         raise ValueError(f"a window of {window} words needs a cover whose period is no longer than that")
-    corpus = working_form(docs)
+    # The variant goes with every occurrence, and here it only has to tell apart the texts of one doc_id.
+    corpus = working_form(docs).withColumn("variant", F.hash("variant"))
     first_id, last_id = F.col("first_id"), F.col("last_id")
 
     numbered = corpus.dropna(subset="doc_id").withColumn("marks", F.lit(None).cast("array<int>"))
     anchors = _mark_runs(numbered, partial(_anchor_starts, cover), anchor, ANCHOR_KEY, first_id < last_id)
-    # Both joins see the same columns, so the texts are shuffled once. The sort makes a retried task route alike.
-    anchored = attach(corpus, anchors, "inner").sortWithinPartitions(*DOCUMENT)
+    # Both joins see the same columns, so the texts are shuffled once.
+    anchored = attach(corpus, anchors, "inner")
     repeats = _mark_runs(anchored, partial(_window_starts, cover), window, WINDOW_KEY, first_id < F.col("doc_id"))
 
     cut = add_per_row(
