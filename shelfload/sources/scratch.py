@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -14,6 +16,7 @@ from shelfload.sources.filesystem import FileSystem, literal_path
 
 # Without dictionaries a Parquet write is a third cheaper, and the files' size is closer to that in memory.
 PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -45,6 +48,22 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return stored
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove the shuffle files of a block's queries as they end, not at some later garbage collection.
+
+    A session that has its own setting for this keeps it.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def release(stored: DataFrame) -> None:
     """Delete the folder that ``materialize`` made for this very DataFrame. Nothing may read from it afterwards."""
     path = _written.pop(stored)
