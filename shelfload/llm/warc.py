@@ -41,6 +41,8 @@ DICTIONARY_BYTES = 110 << 10
 # How much of each sampled payload the dictionary is built from.
 SAMPLED_BYTES = 16 << 10
 ARCHIVE_BYTES = 32 << 20
+# A frame does not state its compressed length, so it is fed to the decompressor in pieces until it ends.
+FEED_BYTES = 16 << 10
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:invalid"
@@ -102,9 +104,10 @@ def _with_revisits(pages: DataFrame, min_bytes: int) -> tuple[DataFrame, int]:
     return joined.withColumn("refers_to", F.when(~page_id.eqNullSafe(F.col("original")), F.col("original"))), n_pages
 
 
-def _build_dictionary(sample: DataFrame, date: str) -> bytes:
-    beginnings = sample.select("page_id", "url", F.substring("payload", 1, SAMPLED_BYTES)).collect()
-    records = sorted(_record(page_id, url, bytes(payload), None, date) for page_id, url, payload in beginnings)
+def _build_dictionary(pages: DataFrame, n_pages: int, max_records: int, date: str) -> bytes:
+    beginnings = pages.withColumn("payload", F.substring("payload", 1, SAMPLED_BYTES))
+    sample = bounded_sample(beginnings, F.struct("page_id", "url"), n_pages, max_records).collect()
+    records = sorted(_record(page_id, url, bytes(payload), None, date) for page_id, url, payload in sample)
     size = min(DICTIONARY_BYTES, sum(map(len, records)) // 10)
     try:
         return zstandard.train_dictionary(size, records, k=512, d=8).as_bytes()
@@ -157,7 +160,7 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), utf8("html").alias("payload"))
     planned, n_pages = _with_revisits(pages, min_revisit_bytes)
-    dictionary = _build_dictionary(bounded_sample(pages, F.struct("page_id", "url"), n_pages, dictionary_records), date)
+    dictionary = _build_dictionary(pages, n_pages, dictionary_records, date)
     pack = partial(_archives, dictionary=dictionary, date=date, level=level, archive_bytes=archive_bytes)
     archives = planned.select(*RECORD_INPUTS).mapInArrow(pack, "archive binary")
     # The cast keeps the bytes as they are, and the text writer adds nothing to them but the separator.
@@ -184,7 +187,7 @@ def _frames(archive: memoryview) -> Iterator[tuple[bytes, int, int]]:
             continue
         frame, parts, end = decompressor.decompressobj(), [], offset
         while not frame.eof:
-            if not (chunk := archive[end : end + SAMPLED_BYTES]):
+            if not (chunk := archive[end : end + FEED_BYTES]):
                 raise ValueError(f"the archive ends within the record at offset {offset}")
             parts.append(frame.decompress(chunk))
             end += len(chunk)
