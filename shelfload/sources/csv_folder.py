@@ -2,8 +2,8 @@
 
 ``name.csv`` may be a file, or a folder of parts that each start with the header, as Spark writes
 them. Parts of moderate size are cut up by the task that reads them. Larger ones are read line by
-line in splits, and their lines are regrouped only if some value holds a line break. Both ways give
-the same records, and both fail on bytes that are not UTF-8 instead of replacing them.
+line in splits, and only the blocks of lines in which a value holds a line break are regrouped. Both
+ways give the same records, and both fail on bytes that are not UTF-8 instead of replacing them.
 """
 
 from __future__ import annotations
@@ -139,6 +139,7 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
             "part",
             "home",
             first_line,
+            (roles != F.lower(roles)).alias("opens_quote"),
             F.when(stops, F.substr(roles, n_continuing + 1, F.lit(1)).isin("e", "E")).alias("closes"),
             F.when(stops, first_line + n_continuing + 1).alias("after_stop"),
             csv_dialect.ends_in_open_record(roles, starts_inside=False).alias("open_from_outside"),
@@ -148,7 +149,7 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
 
 
 def _special_blocks(lines: DataFrame) -> DataFrame:
-    """The blocks that open a part or begin inside a record: (part, home, start, before).
+    """The blocks that open a part or may hold a record of several lines: (part, home, start, before).
 
     ``start`` is where the block's first own record starts, if it has one, and ``before`` the last earlier
     block that has. A block either sets whether the next begins inside a record, or passes that on, or
@@ -166,29 +167,35 @@ def _special_blocks(lines: DataFrame) -> DataFrame:
         .withColumn("begins_inside", last_set.eqNullSafe(True) != flipped)
         .withColumn("start", F.when(F.col("begins_inside"), F.col("after_stop")).otherwise(F.col("first_line")))
         .withColumn("before", F.max(F.when(F.col("start").isNotNull(), F.col("home"))).over(earlier))
-        .where(F.col("before").isNull() | F.col("begins_inside"))
+        .where(F.col("before").isNull() | F.col("begins_inside") | F.col("opens_quote"))
         .select("part", "home", "start", "before")
     )
 
 
+def _lines_as_records(lines: DataFrame) -> DataFrame:
+    return lines.select("part", "split", F.col("line_no").alias("block"), F.col("text").alias("record"))
+
+
 def _blocks_of_lines(lines: DataFrame) -> DataFrame:
-    """Join numbered lines into texts of about a megabyte that each start at a record's beginning.
+    """Join the numbered lines of each special block into a text that starts at a record's beginning.
 
     A block that begins inside a record hands the rest of it to the block where it started. So a text
-    never holds more than one block and one record.
+    never holds more than one block and one record. The lines of all other blocks are records as they are.
     """
     line_no, before = F.col("line_no"), F.col("before")
     lines = lines.withColumn("home", F.struct("split", (line_no - line_no % LINES_PER_BLOCK).alias("block")))
+    special = materialize(_special_blocks(lines))
     stays = before.isNull() | (line_no >= F.col("start"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))
     return (
-        join_by_key(lines, materialize(_special_blocks(lines)), ["part", "home"], "left")
+        join_by_key(lines, special, ["part", "home"])
         .groupBy("part", F.when(stays, F.col("home")).otherwise(before).alias("owner"))
         .agg(
             F.concat(F.array_join(in_order["text"], "\n"), F.lit("\n")).alias("text"),
-            F.bool_or(before.isNull() & F.col("start").isNotNull()).alias("starts_part"),
+            F.bool_or(before.isNull()).alias("starts_part"),
         )
         .select("part", "owner.*", "text", "starts_part")
+        .unionByName(_lines_as_records(join_by_key(lines, special, ["part", "home"], "left_anti")), True)
     )
 
 
@@ -205,7 +212,7 @@ def _large_parts_as_blocks(spark: SparkSession, path: str, header: str) -> DataF
     header_comes_first = F.min(F.when(is_header, early_line_no)).eqNullSafe(F.min(early_line_no))
     plain = header_comes_first & (F.count_if(is_header) == 1) & ~F.bool_or(csv_dialect.leaves_quote_open(F.col("text")))
     if lines.groupBy("part").agg(plain.alias("plain")).where(~F.col("plain")).isEmpty():
-        return lines.where(~is_header).withColumnsRenamed({"line_no": "block", "text": "record"})
+        return _lines_as_records(lines.where(~is_header))
     # Line numbers depend on how the scan was split, so they are stored before they are used twice.
     return _blocks_of_lines(materialize(lines))
 

@@ -88,8 +88,8 @@ def test_no_task_gathers_more_than_a_block_and_a_record(spark, tmp_path, monkeyp
     folder = write_files(tmp_path, {"t.csv": "\n".join(["id,note", *records])})
     monkeypatch.setattr(csv_folder, "WHOLE_PART_BYTES", 10)
     monkeypatch.setattr(csv_folder, "LINES_PER_BLOCK", 8)
-    blocks = csv_folder._large_parts_as_blocks(spark, f"{folder}/t.csv", "id,note").collect()
-    assert max(block.text.count("\n") for block in blocks) <= 8 + 20
+    blocks = csv_folder._large_parts_as_blocks(spark, f"{folder}/t.csv", "id,note").dropna(subset="text").collect()
+    assert len(blocks) <= 3 and max(block.text.count("\n") for block in blocks) <= 8 + 20
     assert _records_in_order(spark, folder) == records
 
 
