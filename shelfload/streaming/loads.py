@@ -21,7 +21,7 @@ from shelfload.sources.buckets import TouchedBuckets
 from shelfload.sources.change_log import draft_changes, latest_per_key, without_flagged_keys
 from shelfload.sources.delivery import Delivery, headers
 from shelfload.sources.namespace import Version
-from shelfload.sources.scratch import materialize_counting
+from shelfload.sources.scratch import materialize_counting, release
 from shelfload.streaming.batches import StreamTarget, cached, sightings
 
 STAGING, QUARANTINE, BUDGETS, WAITING = "staging", "quarantine", "budgets", "waiting"
@@ -105,21 +105,20 @@ def load_when_parent_arrives(
 
     def draft(batch: DataFrame) -> list[Version]:
         keys = batch.where("_known").select(*key.columns, "_known")
+        releases, n_releases = materialize_counting(batch.where("_released").drop("_known"))
         with cached(lookup(_not_known(batch), keys, key.columns)) as matched:
-            loaded, changes = matched.where("_known").drop("_known"), _not_known(matched)
-            if stored := tables.versions().get(WAITING):
-                releases, n_releases = materialize_counting(batch.where("_released"))
-                if n_releases:
-                    # A key is released only once, so no earlier release can concern these rows.
-                    waiting = tables.scan(replace(stored, query=None))
-                    loaded = loaded.unionByName(keep_matched(waiting, releases, key.columns))
-                    changes = changes.unionByName(releases.drop("_known"))
+            loaded = matched.where("_known").drop("_known")
+            if n_releases:
+                # A key is released only once, so no earlier release can concern these rows.
+                stored = tables.scan(replace(tables.versions()[WAITING], query=None))
+                loaded = loaded.unionByName(keep_matched(stored, releases, key.columns))
             added, waiting = run_concurrently(
                 tables.spark,
                 partial(tables.draft, table.name, loaded.drop("_released")),
-                partial(draft_changes, tables, WAITING, changes, still_waiting),
+                partial(draft_changes, tables, WAITING, _not_known(matched).unionByName(releases), still_waiting),
             )
-            return [tables.appended(added), waiting]
+        release(releases)
+        return [tables.appended(added), waiting]
 
     return target.start(children.unionByName(known, allowMissingColumns=True), draft, stateful=True)
 
