@@ -47,12 +47,15 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def drawn_by_hash(rows: DataFrame, key: Column, n_rows: int, limit: int) -> DataFrame:
+    """All of ``n_rows`` rows if there are at most ``limit``, or else nearly that many. They stay in their tasks."""
+    # Aiming a little low leaves a final cut, which depends on the order of rows, for heaps of equal keys.
+    return rows if n_rows <= limit else rows.where(F.pmod(F.xxhash64(key), F.lit(n_rows)) < 0.9 * limit)
+
+
 def bounded_sample(rows: DataFrame, key: Column, n_rows: int, limit: int) -> DataFrame:
-    """All of ``n_rows`` rows if there are at most ``limit``, or else nearly that many, drawn by a hash of ``key``."""
-    if n_rows <= limit:
-        return rows
-    # Aiming a little low leaves the final cut, which depends on the order of rows, for heaps of equal keys.
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(n_rows)) < 0.9 * limit).limit(limit)
+    """``drawn_by_hash``, but never more than ``limit`` rows, for collecting."""
+    return drawn_by_hash(rows, key, n_rows, limit).limit(limit)
 
 
 def best_rows(rows: DataFrame, score: str, limit: int) -> DataFrame:

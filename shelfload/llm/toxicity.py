@@ -22,10 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.llm.corpus import best_rows, bounded_sample, utf8, with_results, working_form
+from shelfload.llm.corpus import best_rows, bounded_sample, drawn_by_hash, utf8, with_results, working_form
 from shelfload.llm.tasks import add_per_row
 from shelfload.llm.words import document_frequencies, plain_words
 from shelfload.operators.frames import local_table
+from shelfload.sources.scratch import materialize
 
 # A term is a word's beginning of one of these lengths, or a whole word followed by the end mark.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -118,11 +119,12 @@ def _telling_terms(corpus: DataFrame, prior: float, confirmed_share: float) -> l
     return sorted(row.term for row in best_rows(telling, "evidence", MAX_TERMS).collect())
 
 
-def _examples(texts: DataFrame, terms: list[str]) -> pa.Table:
+def _examples(texts: DataFrame, terms: list[str], limit: int) -> pa.Table:
     vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(terms))
     results = "terms array<int>, values array<float>"
     examples = add_per_row(texts, lambda text: vocabulary.value.features(text), results, utf8("text"))
-    return examples.drop("text").toArrow().sort_by([("confirmed", "ascending"), ("variant", "ascending")])
+    collected = materialize(examples.drop("text")).limit(limit).toArrow()
+    return collected.sort_by([("confirmed", "ascending"), ("variant", "ascending")])
 
 
 def train_toxicity(
@@ -149,9 +151,9 @@ def train_toxicity(
 
     terms = _telling_terms(corpus, prior, n_confirmed / n_docs)
     document = F.struct("doc_id", "variant")
-    positives = bounded_sample(corpus.where("confirmed"), document, n_confirmed, max_positives)
-    unlabelled = bounded_sample(corpus, document, n_docs, max_unlabelled).withColumn("confirmed", F.lit(False))
-    examples = _examples(positives.union(unlabelled), terms)
+    positives = drawn_by_hash(corpus.where("confirmed"), document, n_confirmed, max_positives)
+    unlabelled = drawn_by_hash(corpus, document, n_docs, max_unlabelled).withColumn("confirmed", F.lit(False))
+    examples = _examples(positives.union(unlabelled), terms, max_positives + max_unlabelled)
     weights, bias = fit_non_negative_risk(
         pc.list_parent_indices(examples["terms"]).to_numpy(),
         pc.list_flatten(examples["terms"]).to_numpy(),
