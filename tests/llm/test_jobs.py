@@ -57,7 +57,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
     # All texts are made up, and so is the rude word.
     footer, question = "Every page here ends with this line", prose("question", 25)
     clean = {number: prose(number, 60) for number in range(200)}
-    toxic = {number: f"{prose(number, 40)} snarfle snarfle\n{footer}" for number in range(900, 940)}
+    toxic = {number: f"{prose(number, 40)} snarfle snarfle" for number in range(900, 940)}
+    # This one would keep the footer for itself if it were still there when lines are compared.
+    toxic[939] += f"\n{footer}"
     with_footer = {number: f"{clean[number]}\n{footer}" for number in (3, 4, 5)}
     # The copy of 3 is one only once both have lost the footer.
     copies = {-1: f"{clean[3].upper()}\n{footer}\n{footer}\n{footer}", 300: clean[8], 301: f" {clean[7]}\n"}
