@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.llm.tasks import WIDE_SLICE_BYTES, add_per_batch
+from shelfload.llm.tasks import SLICE_BYTES, add_per_batch
 from shelfload.operators.frames import column
 
 N_SAMPLES = 64
@@ -92,7 +92,7 @@ def add_fingerprints(rows: DataFrame, columns: dict[str, str] | None = None, n_s
         partial(_fingerprints, n_samples=n_samples),
         ", ".join(f"`{name}` string" for name in columns.values()),
         *[F.coalesce(column(name).cast("string"), F.lit("")) for name in columns],
-        slice_bytes=WIDE_SLICE_BYTES // len(columns),
+        slice_bytes=SLICE_BYTES // len(columns),
     )
 
 

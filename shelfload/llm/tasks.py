@@ -61,6 +61,11 @@ def _slices(values: pa.Array, max_size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and an idle one would hold on to all that Arrow has ever allocated in it."""
+    pa.default_memory_pool().release_unused()
+
+
 def add_per_batch(
     rows: DataFrame, compute: Callable[..., Iterable], results: str, *inputs: Column, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -79,6 +84,7 @@ def add_per_batch(
             for run in _slices(arrays[0], slice_bytes):
                 columns = zip(compute(*[array[run] for array in arrays]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(values, to.type) for values, to in columns], fields=fields)
+        _release_memory()
 
     function = F.arrow_udf(evaluate, schema)
     # A generator keeps a later filter from running the function a second time.
@@ -104,6 +110,7 @@ def derive_rows(rows: DataFrame, derive: Callable[[pa.RecordBatch], Iterable], r
             for run in _slices(batch["text"], WIDE_SLICE_BYTES):
                 columns = zip(derive(batch[run]), schema, strict=True)
                 yield pa.record_batch([pa.array(values, to.type) for values, to in columns], schema=schema)
+        _release_memory()
 
     return rows.withColumn("text", utf8("text")).mapInArrow(evaluate, results)
 
