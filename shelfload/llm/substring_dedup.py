@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfload.llm.corpus import DOCUMENT, attach, with_results, working_form
 from shelfload.llm.tasks import add_per_row, derive_rows, rows_of
 from shelfload.operators.frames import shuffle_partitions
+from shelfload.sources.scratch import freeing_shuffles, materialize
 
 # A 128-bit digest of a run of words: where to send it, and what to compare there. Anchors are compared
 # without ``check``, because a false match only makes a few more windows be hashed.
@@ -166,6 +167,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, cover: Differenc
 
     numbered = corpus.dropna(subset="doc_id").withColumn("marks", F.lit(None).cast("array<int>"))
     anchors = _mark_runs(numbered, partial(_anchor_starts, cover), anchor, ANCHOR_KEY, first_id < last_id)
+    with freeing_shuffles(docs.sparkSession):
+        anchors = materialize(anchors)
     # Both joins see the same columns, so the texts are shuffled once.
     anchored = attach(corpus, anchors, "inner")
     repeats = _mark_runs(anchored, partial(_window_starts, cover), window, WINDOW_KEY, first_id < F.col("doc_id"))
