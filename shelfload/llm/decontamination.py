@@ -1,10 +1,10 @@
 """Find benchmark passages in training documents with a prefix-filtered set join, in built-in functions only.
 
 A window of a benchmark item is a set of shingles, ordered from rare to common by their counts in the
-whole corpus. A document that holds all n shingles of a window has one of any n - n + 1 of them, so the
-rarest alone is the prefix that has to be joined (Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection", 2008). A match passes a bound on the document's length and one on the shingle's
-position, and then the words at that place are compared with the window's.
+whole corpus. A document that holds t of a window's n shingles has one of the first n - t + 1 (Xiao et al.,
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). Containment asks for all n, so the rarest
+alone is the prefix that has to be joined. A match passes a bound on the document's length and one on the
+shingle's position, and then the words at that place are compared with the window's.
 
 The benchmark is broadcast if its measured size allows it, and then no text is shuffled. A larger one is
 joined through shuffles, with common shingles and windows salted.
