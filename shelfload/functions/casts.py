@@ -123,9 +123,9 @@ def strict_date(text: Column, layouts: Sequence[str] = (ISO_LAYOUT,)) -> Column:
     return _or_fail(try_date(text, layouts), text)
 
 
-def strict_datetime(text: Column, pattern: str = "yyyy-M-d[ H:m:s]") -> Column:
-    """A timestamp without zone, by a Spark datetime pattern. Blank gives null; other text fails the job."""
-    return _or_fail(F.to_timestamp_ntz(blank_to_null(text), F.lit(pattern)), text)
+def strict_datetime(text: Column, layouts: Sequence[str] = ("yyyy-M-d H:m:s", ISO_LAYOUT)) -> Column:
+    """Like ``try_time``, but a text that is neither blank nor a time fails the job."""
+    return _or_fail(try_time(text, layouts), text)
 
 
 def try_convert(text: Column, data_type: DataType) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType
 
 from shelfload.concurrency import run_concurrently
 from shelfload.declarations import ForeignKey, Table, relations
-from shelfload.functions.casts import MISSING_TOKENS, tokens_to_null, try_date, try_time
+from shelfload.functions.casts import MISSING_TOKENS, strict_datetime, tokens_to_null, try_date, try_time
 from shelfload.operators.frames import Tables, column, local_table
 from shelfload.operators.inference import apply_types, inferred_type, typed_cells
 from shelfload.operators.joins import orphans
@@ -165,15 +165,15 @@ def _publish(
     files: Sequence[CsvFile], profiles: _Profiles, rules: CleaningRules, target: Namespace, read_back: ReadBack
 ) -> dict[str, int]:
     """Write the typed files under their own headers, and return their rows as read back."""
-    typed, headers = {}, {}
+    typed, headers, layouts = {}, {}, rules.time_layouts
     for file in files:
         columns = profiles[file.stem]
         filled = [index for index, found in enumerate(columns) if found.n_null < found.n_rows]
         kept = filled if rules.drop_empty_columns and filled else range(len(columns))
-        timed = {safe: name for safe, name in zip(file.columns, file.header) if name in rules.time_layouts}
+        timed = {safe: layouts[name] for safe, name in zip(file.columns, file.header) if name in layouts}
         types = ["string" if safe in timed else found.data_type for safe, found in zip(file.columns, columns)]
         rows = apply_types(file.rows(), types, rules.missing_tokens)
-        rows = rows.withColumns({safe: rules.parsed(name, column(safe)) for safe, name in timed.items()})
+        rows = rows.withColumns({safe: strict_datetime(column(safe), timed[safe]) for safe in timed})
         typed[file.stem] = rows.select(*[column(file.columns[index]) for index in kept])
         headers[file.stem] = [file.header[index] for index in kept]
     return publish_csv_folder(typed, target, CLEANED, headers, read_back)
