@@ -129,10 +129,10 @@ def drop_near_duplicates(
     A row without a doc_id comes last. A hash of the text decides between rows of the same doc_id, and
     of rows that are equal in both, any one stays.
     """
-    rank = F.struct(F.isnull("doc_id"), *DOCUMENT)
-    keepers = _grouped(docs, shingle_words, max_distance, max_bucket).groupBy("root").agg(F.min(rank).alias("first"))
+    rank = {"lacks_id": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "variant": F.col("variant")}
+    groups = _grouped(docs, shingle_words, max_distance, max_bucket).withColumns(rank).groupBy("root")
+    keepers = groups.agg(F.min(F.struct(*rank)).alias("first")).select("first.*")
     # Spark drops further copies before the shuffle, and the join then finds the texts partitioned as it needs them.
-    corpus = working_form(docs).withColumn("first", rank)
-    copy = F.row_number().over(Window.partitionBy("first").orderBy("variant"))
-    once = corpus.withColumn("copy", copy).where(F.col("copy") == 1)
-    return with_results(once.join(keepers.select("first"), "first", "left_semi"), docs)
+    copy = F.row_number().over(Window.partitionBy(*rank).orderBy("variant"))
+    once = working_form(docs).withColumns(rank).withColumn("copy", copy).where(F.col("copy") == 1)
+    return with_results(once.join(keepers, list(rank)), docs)

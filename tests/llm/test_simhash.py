@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import xxhash
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfload.llm import simhash
 from shelfload.operators.frames import local_table
 from tests.llm.made_up_corpus import Document, documents, prose, with_odd_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def _fingerprint(text: str | None) -> int:
@@ -53,11 +54,12 @@ def test_groups_are_those_found_by_comparing_all_pairs(spark, no_broadcasts):
     assert_rows(simhash.near_duplicate_groups(documents(spark, rows)), *expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, no_broadcasts):
     rows = _drifting_copies()
     firsts = [min((doc_id for doc_id, _ in group if doc_id is not None), default=None) for group in _groups(rows)]
     kept = simhash.drop_near_duplicates(documents(spark, [*rows, *rows]))
     assert_rows(kept.select("doc_id"), *zip(firsts))
+    assert len(re.findall(r"Exchange\nInput .*text#.*\nArguments: hashpartitioning", plan_of(kept))) == 1
 
 
 def test_crowded_buckets_are_split_without_losing_a_close_pair(spark):
