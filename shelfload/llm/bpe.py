@@ -32,8 +32,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 
-# Each Python worker remembers the tokens of this many pieces, of up to this length: about 100 MB.
-MAX_REMEMBERED = 690_000
+# Each Python worker remembers the tokens of this many pieces, of up to this length: about 50 MB.
+MAX_REMEMBERED = 340_000
 MAX_REMEMBERED_LENGTH = 32
 
 # A pair of ids, or a rank and a position, share one integer: it is hashed and compared faster than a tuple.
