@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfload.llm.corpus import DOCUMENT, utf8, with_results, working_form
 from shelfload.llm.tasks import add_per_row
-from shelfload.operators.frames import union_all
+from shelfload.operators.frames import shuffle_partitions, union_all
 from shelfload.operators.graph import connected_components
 from shelfload.operators.joins import lookup
 from shelfload.sources.scratch import materialize, materialize_counting
@@ -56,7 +56,9 @@ def _narrower_masks(extremes: list[int], max_distance: int) -> tuple[list[int]]:
 def _small_buckets(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Arrays ``members`` of bounded length, such that any two close fingerprints are together in one."""
     masks = [sum(chosen) for chosen in combinations(_blocks(-1, max_distance + EQUAL_BLOCKS), EQUAL_BLOCKS)]
-    members = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
+    # One file split holds millions of fingerprints, too many for a task that multiplies each by the masks.
+    dealt = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    members = dealt.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
     bucket, settled = ["bits", "mask"], []
     # Members beyond the second number differ in more than max_distance places, so a split always narrows.
     crowded = F.col("size") > max(max_bucket, 2**max_distance)
