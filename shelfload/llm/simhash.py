@@ -60,7 +60,7 @@ def _small_buckets(distinct: DataFrame, max_distance: int, max_bucket: int) -> D
     dealt = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
     members = dealt.select("fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
     bucket, settled = ["bits", "mask"], []
-    # Members beyond the second number differ in more than max_distance places, so a split always narrows.
+    # More than 2**d distinct members vary in more than d bits, so every split fixes a further bit and the loop ends.
     crowded = F.col("size") > max(max_bucket, 2**max_distance)
     while True:
         members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
