@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shelfload.operators.joins import lookup
 from shelfload.sources.scratch import materialize, materialize_counting, release
 
+# A pass is stored in no more files than its links call for, so that a small graph is seen to be small.
+LINKS_PER_FILE = 100_000
+
 
 def _next_pass(previous: DataFrame, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
     """Store the rows of a pass in place of those of the pass before, and count the unfinished ones."""
@@ -38,6 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low, least = F.col("high"), F.col("low"), F.col("least")
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(high != low)
     links, n_moved = materialize_counting(links.distinct())
+    n_files = 1 + n_moved // LINKS_PER_FILE
     while n_moved:
         # Large star: an edge's lower end is replaced by that end's own smallest neighbour.
         below_low = links.groupBy(high.alias("node")).agg(F.min(low).alias("least"))
@@ -52,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | (low != least)).alias("moved"),
         )
         merged = tied.groupBy(high, low).agg(F.bool_or("moved").alias("moved"))
-        links, n_moved = _next_pass(links, merged, F.col("moved"))
+        links, n_moved = _next_pass(links, merged.coalesce(n_files), F.col("moved"))
     return links.select(high.alias("node"), low.alias("root"))
 
 
