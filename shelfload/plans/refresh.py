@@ -15,8 +15,8 @@ from shelfload.concurrency import map_concurrently, run_concurrently
 from shelfload.declarations import Table, generations, relations
 from shelfload.operators import constraints
 from shelfload.operators.conform import conform, n_lost_values
-from shelfload.operators.frames import Tables, local_table
-from shelfload.operators.reconcile import require_equal_counts, row_counts
+from shelfload.operators.frames import Tables, labelled, local_table, union_all
+from shelfload.operators.reconcile import require_equal_counts
 from shelfload.plans.load import apply_foreign_keys
 from shelfload.sources.namespace import Namespace, Version
 
@@ -125,15 +125,16 @@ def build_candidates(staged: Tables, tables: Sequence[Table], final: Namespace)
         written.update(map_concurrently(final.spark, write, generation))
 
     data = {name: read(name) for name in {*written, *[key.parent.name for _, key in relations(tables)]}}
+    stored_rows = union_all(labelled(data[name].select(), table_name=name) for name in written)
     n_stored, primary, lengths, (foreign, n_orphan) = run_concurrently(
         final.spark,
-        row_counts({name: data[name] for name in written}).collect,
+        stored_rows.groupBy("table_name").count().collect,
         partial(_check_primary_keys, data, tables),
         partial(_check_lengths, data, [table for table in tables if written[table.name].audit.n_too_long]),
         partial(_check_foreign_keys, data, tables),
     )
     n_written = {name: candidate.audit.n_candidate for name, candidate in written.items()}
-    require_equal_counts(n_written, dict(n_stored), "writing the typed tables")
+    require_equal_counts(n_written, dict.fromkeys(written, 0) | dict(n_stored), "writing the typed tables")
     n_bad_key = {breach.table_name: breach.n_rows for breach in primary}
 
     def audited(name: str) -> Candidate:

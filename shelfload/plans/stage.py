@@ -16,9 +16,9 @@ from shelfload.concurrency import map_concurrently
 from shelfload.functions.csv_dialect import MALFORMED, WELL_FORMED
 from shelfload.functions.names import file_key
 from shelfload.functions.widths import recommended_width
-from shelfload.operators.frames import column, labelled, local_table, union_all
+from shelfload.operators.frames import column, local_table, union_all
 from shelfload.operators.inference import read_inferred
-from shelfload.sources.csv_sink import Content, content_of
+from shelfload.sources.csv_sink import Content, content_of, text_hash
 from shelfload.sources.delivery import CsvFile, Delivery, field, field_values, is_malformed, is_well_formed
 from shelfload.sources.namespace import Namespace, Version
 from shelfload.sources.warehouse import Warehouse
@@ -108,21 +108,26 @@ def _stage_file(file: CsvFile, warehouse: Warehouse, error_budget: int, name_is_
     if n_rejected > error_budget or name_is_shared:
         reason = f"another file is also {file.table_name}" if name_is_shared else f"{n_rejected} records are malformed"
         return StagedFile(file, FAILED, reason, n_rejected, rejects)
-    return StagedFile(file, LOADED, None, n_rejected, rejects, table=table)
+    return StagedFile(file, LOADED, None, n_rejected, rejects, max_lengths=(0,) * len(file.columns), table=table)
 
 
 def _measured(files: Sequence[StagedFile], raw: Namespace) -> list[StagedFile]:
     """The files with the content and lengths of their written tables, from one query over all of them."""
+    loaded = [number for number, staged in enumerate(files) if staged.table]
+    places = [f"length_{index}" for index in range(max((len(files[no].file.columns) for no in loaded), default=0))]
 
     def measures(number: int) -> DataFrame:
         rows = raw.scan(files[number].table)
-        lengths = F.array(*[F.zeroifnull(F.max(F.length(column(name)))) for name in rows.columns])
-        return labelled(rows.agg(lengths.alias("lengths"), *content_of(rows)), number=number)
+        lengths = [*(F.length(column(name)) for name in rows.columns), *[F.lit(0)] * (len(places) - len(rows.columns))]
+        return rows.select(F.lit(number), text_hash(rows), *lengths).toDF("number", "hash", *places)
 
     measured = list(files)
-    if loaded := [number for number, staged in enumerate(files) if staged.table]:
-        for number, lengths, *content in union_all(map_concurrently(raw.spark, measures, loaded)).collect():
-            measured[number] = replace(files[number], content=Content(*content), max_lengths=tuple(lengths))
+    if loaded:
+        per_file = union_all(map_concurrently(raw.spark, measures, loaded)).groupBy("number")
+        longest = F.array(*[F.zeroifnull(F.max(place)) for place in places])
+        for number, lengths, *content in per_file.agg(longest, *content_of(F.col("hash"))).collect():
+            own_lengths = tuple(lengths[: len(files[number].file.columns)])
+            measured[number] = replace(files[number], content=Content(*content), max_lengths=own_lengths)
     return measured
 
 

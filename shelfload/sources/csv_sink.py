@@ -31,13 +31,13 @@ class Content(NamedTuple):
     checksum: Decimal | None = None
 
 
-def _content(row_hash: Column) -> tuple[Column, Column]:
+def content_of(row_hash: Column) -> tuple[Column, Column]:
     return F.count("*").alias("n_rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("checksum")
 
 
-def content_of(rows: DataFrame) -> tuple[Column, Column]:
-    """The aggregates that give the ``Content`` of an all-text table."""
-    return _content(F.xxhash64(*[F.coalesce(column(name), F.lit("")) for name in rows.columns]))
+def text_hash(rows: DataFrame) -> Column:
+    """What ``content_of`` needs for a row of an all-text table."""
+    return F.xxhash64(*[F.coalesce(column(name), F.lit("")) for name in rows.columns])
 
 
 def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None = None) -> Content:
@@ -50,7 +50,7 @@ def write_csv(rows: DataFrame, path: str, header: Sequence[str | None] | None =
     places = [f"field_{index}" for index in range(len(names))]
     texts = rows.select(*[F.coalesce(as_text(column(field.name), field.dataType), F.lit("")) for field in rows.schema])
     written = Observation()
-    observed = texts.toDF(*places).observe(written, *_content(F.xxhash64(*places))).toDF(*names)
+    observed = texts.toDF(*places).observe(written, *content_of(F.xxhash64(*places))).toDF(*names)
     observed.write.option("maxRecordsPerFile", CELLS_PER_PART // len(names)).csv(
         path,
         header=True,
@@ -70,7 +70,7 @@ ReadBack = Callable[[Delivery], Mapping[str, Content]]
 
 def contents(delivery: Delivery) -> dict[str, Content]:
     row_hash = F.xxhash64(F.transform("fields", unquoted))
-    totals = delivery.parsed().where(is_well_formed()).groupBy("file_path").agg(*_content(row_hash))
+    totals = delivery.parsed().where(is_well_formed()).groupBy("file_path").agg(*content_of(row_hash))
     return {file_path: Content(*content) for file_path, *content in totals.collect()}
 
 

@@ -70,6 +70,12 @@ def test_staging_writes_text_tables_rejects_and_widths(spark, tmp_path):
     assert_rows(widths, ("tag_no", 3, 50), ("note", 6, 50), ("note_1", 40, 100))
 
 
+def test_a_file_with_only_a_header_gets_widths_too(spark, tmp_path):
+    delivery = read_folder(spark, write_files(tmp_path / "in", {"t.csv": "a\n", "u.csv": "b,c\n1,22\n"}))
+    widths = stage(delivery, Warehouse(spark, str(tmp_path / "out"))).widths
+    assert_rows(widths, ("t", "a", 0, 50), ("u", "b", 1, 50), ("u", "c", 2, 50))
+
+
 def test_a_failing_file_keeps_its_earlier_table_and_stops_no_other(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     first = {"over.csv": "a,b\nold,row\n", "within.csv": "gone\nold\nbad,record\n"}
