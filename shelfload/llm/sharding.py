@@ -4,11 +4,15 @@ In a uniform permutation, the numbers of rows that go from each partition to eac
 multivariate hypergeometric law (Gustedt, "Efficient Sampling of Random Permutations", 2008). This small
 matrix is drawn first. Then every partition permutes its own rows and cuts them by its row of the matrix,
 the rows are exchanged once, and every shard permutes what it has received.
+
+Where there are very many shards, neighbours share a column of the matrix. They receive and permute their
+rows together and then cut them into equal runs, so neither the matrix nor the work per row grows further.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,10 +23,46 @@ from shelfload.sources.scratch import freeze
 
 # The matrix is broadcast. Input partitions are merged until it has no more cells than this.
 MAX_MATRIX_CELLS = 1 << 20
+MAX_MATRIX_COLUMNS = 64
 # A monotonically increasing id has the row's number within its partition in this many low bits.
 ROW_NUMBER_BITS = 33
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """Where the shards lie in the shuffled order of all rows. A target is the shards of one column of the matrix."""
+
+    n_rows: int
+    n_shards: int
+
+    @property
+    def first_shards(self) -> range:
+        """The first shard of each target."""
+        return range(0, self.n_shards, math.ceil(self.n_shards / MAX_MATRIX_COLUMNS))
+
+    def target_sizes(self) -> np.ndarray:
+        size, n_larger = divmod(self.n_rows, self.n_shards)
+        return np.diff([shard * size + min(shard, n_larger) for shard in self.first_shards], append=self.n_rows)
+
+    def shard_start(self, shard: Column) -> Column:
+        size, n_larger = divmod(self.n_rows, self.n_shards)
+        return shard.cast("bigint") * size + F.least(shard, F.lit(n_larger))
+
+    def target_start(self, target: Column) -> Column:
+        return self.shard_start(target * self.first_shards.step)
+
+    def shard_at(self, position: Column) -> Column:
+        size, n_larger = divmod(self.n_rows, self.n_shards)
+        return F.greatest(_quotient(position, size + 1), _quotient(position - n_larger, max(size, 1))).cast("int")
+
+    def target_at(self, position: Column) -> Column:
+        return _quotient(self.shard_at(position), self.first_shards.step)
+
+
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number.cast("bigint"), F.lit(divisor))
+
+
 def _draw(random: np.random.Generator, urn: np.ndarray, n_balls: int) -> np.ndarray:
     """How many balls of each colour there are among ``n_balls`` drawn without replacement.
 
@@ -37,13 +77,16 @@ def _draw(random: np.random.Generator, urn: np.ndarray, n_balls: int) -> np.ndar
 
 
 def communication_matrix(partition_sizes: np.ndarray, n_shards: int, seed: int) -> np.ndarray:
-    """How many rows each partition (row) sends to each shard (column). The first shards take the remainder."""
+    """How many rows each partition (row) sends to each shard or run of shards (column).
+
+    The first shards take the remainder.
+    """
     random, left = np.random.default_rng(seed), np.array(partition_sizes, np.int64)
-    size, n_larger = divmod(int(left.sum()), n_shards)
-    matrix = np.zeros((len(left), n_shards), np.int64)
-    for shard in range(n_shards):
-        matrix[:, shard] = _draw(random, left, size + (shard < n_larger))
-        left -= matrix[:, shard]
+    target_sizes = _Layout(int(left.sum()), n_shards).target_sizes()
+    matrix = np.zeros((len(left), len(target_sizes)), np.int64)
+    for target, size in enumerate(target_sizes):
+        matrix[:, target] = _draw(random, left, size)
+        left -= matrix[:, target]
     return matrix
 
 
@@ -51,50 +94,52 @@ def _before(size: str, within: str, order: str) -> Column:
     return F.sum(size).over(Window.partitionBy(within).orderBy(order)) - F.col(size)
 
 
-def _cells(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    """The matrix as rows, with where each cell starts among the rows that its source sends and its shard receives."""
-    n_shards = matrix.shape[1]
+def _cells(spark: SparkSession, matrix: np.ndarray, layout: _Layout) -> DataFrame:
+    """The matrix as rows, with where each cell starts among the rows that its source sends, and among all arrivals."""
+    cell, n_targets = F.col("cell"), matrix.shape[1]
     counts = F.split(F.lit(",".join(map(str, matrix.ravel().tolist()))), ",").cast("array<bigint>")
     return (
         spark.range(1)
         .select(F.posexplode(counts).alias("cell", "n_sent"))
-        .select("n_sent", F.expr(f"cell div {n_shards}").alias("source"), (F.col("cell") % n_shards).alias("shard"))
+        .select("n_sent", _quotient(cell, n_targets).alias("source"), (cell % n_targets).alias("target"))
         .where(F.col("n_sent") > 0)
-        .withColumn("first_rank", _before("n_sent", "source", "shard"))
-        .withColumn("first_arrival", _before("n_sent", "shard", "source"))
+        .withColumn("first_rank", _before("n_sent", "source", "target"))
+        .withColumn("first_arrival", layout.target_start(F.col("target")) + _before("n_sent", "target", "source"))
     )
 
 
-def _dealt(frozen: DataFrame, matrix: np.ndarray, seed: int) -> DataFrame:
-    """The rows, permuted within their partitions, with a ``shard`` and a gapless ``arrival`` number in it."""
+def _dealt(frozen: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
+    """The rows, permuted within their partitions, with a ``target`` and a gapless ``arrival`` number by target."""
     place, rank, first_rank = F.col("place"), F.col("rank"), F.col("first_rank")
     return (
         frozen.withColumn("ticket", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
         .sortWithinPartitions("ticket")
         .withColumn("place", F.monotonically_increasing_id())
         .withColumns({"source": F.shiftright(place, ROW_NUMBER_BITS), "rank": place % (1 << ROW_NUMBER_BITS)})
-        .join(F.broadcast(_cells(frozen.sparkSession, matrix)), "source")
+        .join(F.broadcast(cells), "source")
         .where((rank >= first_rank) & (rank < first_rank + F.col("n_sent")))
         .withColumn("arrival", F.col("first_arrival") + rank - first_rank)
     )
 
 
-def _permuted_in_shards(dealt: DataFrame, n_rows: int, n_shards: int, n_pieces: int, seed: int) -> DataFrame:
-    """Exchange the rows and give each a ``slot``. A shard is permuted in ``n_pieces`` random pieces, one per task."""
-    ticket = F.xxhash64(F.lit(seed), "shard", "arrival")
-    piece = (F.col("shard") * n_pieces + F.pmod(F.xxhash64(ticket), F.lit(n_pieces))).cast("int")
+def _permuted_in_targets(dealt: DataFrame, layout: _Layout, n_pieces: int, seed: int) -> DataFrame:
+    """Exchange the rows and give each a ``shard`` and ``slot``. Each of a target's random pieces is one task's."""
+    target, position = F.col("target"), F.col("position")
+    ticket = F.xxhash64(F.lit(seed), target.cast("int"), "arrival")
+    piece = (target * n_pieces + F.pmod(F.xxhash64(ticket), F.lit(n_pieces))).cast("int")
     # Which arrival numbers exist follows from the number of rows, so the pieces are counted without reading any.
-    arrivals = dealt.sparkSession.range(n_rows).select(
-        (F.col("id") % n_shards).cast("int").alias("shard"), F.expr(f"id div {n_shards}").alias("arrival")
-    )
-    sizes = arrivals.groupBy("shard", piece.alias("piece")).count()
-    starts = sizes.select("piece", _before("count", "shard", "piece").alias("first_slot"))
+    arrivals = dealt.sparkSession.range(layout.n_rows).toDF("arrival")
+    sizes = arrivals.withColumn("target", layout.target_at(F.col("arrival"))).groupBy(target, piece.alias("piece"))
+    first_position = layout.target_start(target) + _before("count", "target", "piece")
+    starts = sizes.count().select("piece", first_position.alias("first_position"))
     in_piece = Window.partitionBy("piece").orderBy("ticket")
     return (
         dealt.withColumns({"ticket": ticket, "piece": piece})
         .join(F.broadcast(starts), "piece")
-        .repartitionById(n_shards * n_pieces, F.col("piece"))
-        .withColumn("slot", F.col("first_slot") + F.row_number().over(in_piece) - 1)
+        .repartitionById(len(layout.first_shards) * n_pieces, F.col("piece"))
+        .withColumn("position", F.col("first_position") + F.row_number().over(in_piece) - 1)
+        .withColumn("shard", layout.shard_at(position))
+        .withColumn("slot", position - layout.shard_start(F.col("shard")))
     )
 
 
@@ -107,15 +152,16 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int = 16, seed: int = 0) -> D
     No value is looked at, so nulls, long texts, ties and copies are rows like any other, and copies part
     ways. With fewer rows than shards, the last shards stay empty. Columns named shard or slot are replaced.
     """
-    if not 0 < n_shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"the number of shards must be from 1 to {MAX_MATRIX_CELLS}")
+    if n_shards < 1:
+        raise ValueError("there must be at least one shard")
     aliases = [f"carried_{index}" for index in range(len(rows.columns))]
-    frozen = freeze(rows.toDF(*aliases).coalesce(MAX_MATRIX_CELLS // n_shards))
+    frozen = freeze(rows.toDF(*aliases).coalesce(MAX_MATRIX_CELLS // min(n_shards, MAX_MATRIX_COLUMNS)))
     counts = dict(frozen.groupBy(F.spark_partition_id()).count().collect())
     sizes = np.array([counts.get(source, 0) for source in range(max(counts, default=0) + 1)])
-    dealt = _dealt(frozen, communication_matrix(sizes, n_shards, seed), seed)
-    n_pieces = math.ceil(max(shuffle_partitions(rows.sparkSession), len(sizes)) / n_shards)
-    placed = _permuted_in_shards(dealt, int(sizes.sum()), n_shards, n_pieces, seed)
+    layout, matrix = _Layout(int(sizes.sum()), n_shards), communication_matrix(sizes, n_shards, seed)
+    dealt = _dealt(frozen, _cells(rows.sparkSession, matrix, layout), seed)
+    n_pieces = math.ceil(max(shuffle_partitions(rows.sparkSession), len(sizes)) / matrix.shape[1])
+    placed = _permuted_in_targets(dealt, layout, n_pieces, seed)
     results = ("shard", "slot")
     kept = [F.col(alias).alias(name) for alias, name in zip(aliases, rows.columns) if name.lower() not in results]
     return placed.select(*kept, *results)

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfload.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
+from shelfload.llm.sharding import MAX_MATRIX_COLUMNS, communication_matrix, shuffle_into_shards, write_shards
 from tests.llm.made_up_corpus import documents, with_odd_rows
 from tests.support import bag, plan_of, settings
 
 
-@pytest.mark.parametrize("n_shards", [1, 5, 200])
+@pytest.mark.parametrize("n_shards", [1, 5, 67, 200])
 def test_every_row_gets_its_own_slot_in_shards_of_equal_size(spark, n_shards):
     rows = [*with_odd_rows(["long " * 100_000, *"abc"]), *[(7, "copy")] * 60]
     placed = shuffle_into_shards(documents(spark, rows), n_shards).collect()
@@ -46,6 +46,16 @@ def test_the_order_is_random_repeatable_and_spread_over_tasks(spark):
     assert "Python" not in plan_of(first)
 
 
+def test_very_many_shards_share_the_columns_of_a_small_matrix(spark):
+    n_rows, n_shards = 50_000, 3001
+    assert communication_matrix(np.full(1000, 10**8), 10**6, seed=0).shape == (1000, MAX_MATRIX_COLUMNS)
+    ids, shards, slots = np.array(shuffle_into_shards(spark.range(n_rows, numPartitions=5), n_shards).collect()).T
+    assert sorted(ids) == list(range(n_rows))
+    assert list(zip(shards, slots)) == sorted((place % n_shards, place // n_shards) for place in range(n_rows))
+    for a, b in [(ids, shards), (ids, slots), (ids[1:], ids[:-1])]:
+        assert abs(np.corrcoef(a, b)[0, 1]) < 0.02
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
         write_shards(spark.range(101), str(tmp_path / "out"), n_shards=2)
