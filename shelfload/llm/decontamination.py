@@ -48,18 +48,17 @@ def _starts(n_words: Column, length: Column) -> Column:
 
 
 class _Windows:
-    """The distinct windows of a benchmark, each with the items that have it."""
+    """The distinct windows of a benchmark. Any number of items may share one, so they are never listed by window."""
 
     def __init__(self, benchmark: DataFrame, length: int, max_broadcast_bytes: int) -> None:
         item_sized = F.least(F.col("n_words"), F.lit(length))
-        self.rows = materialize(
+        self._in_items = (
             _with_words(benchmark, "item_id")
             .withColumn("start", _starts(F.col("n_words"), item_sized))
-            .groupBy(F.slice("words", F.col("start") + 1, item_sized).alias("passage"))
-            .agg(F.collect_set("item_id").alias("item_ids"))
+            .select("item_id", F.slice("words", F.col("start") + 1, item_sized).alias("passage"))
         )
-        n_values = F.size("passage") + F.size("item_ids")
-        n_bytes = F.octet_length(F.array_join("passage", "")) + n_values * BYTES_PER_WORD
+        self.rows = materialize(self._in_items.select("passage").distinct())
+        n_bytes = F.octet_length(F.array_join("passage", "")) + F.size("passage") * BYTES_PER_WORD
         widths = F.collect_set(F.least(F.size("passage"), F.lit(SHINGLE_WORDS)))
         total, self.shingle_widths = self.rows.agg(F.sum(n_bytes), widths).first()
         self.is_small = (total or 0) <= max_broadcast_bytes
@@ -68,6 +67,10 @@ class _Windows:
         """Join rows to a table that is derived from the windows, no larger than they are, and has each key once."""
         return rows.join(F.broadcast(derived), key) if self.is_small else lookup(rows, derived, key, "inner")
 
+    def owners(self, found: DataFrame) -> DataFrame:
+        """(passage, item_id) for each item that has one of the found windows."""
+        return materialize(self.meet(self._in_items, found.select("passage").distinct(), "passage").distinct())
+
     def shingles(self) -> DataFrame:
         width = F.least(F.size("passage"), F.lit(SHINGLE_WORDS))
         placed = self.rows.select("passage", _starts(F.size("passage"), width).alias("offset"))
@@ -153,8 +156,7 @@ def contamination(
         .select(*DOCUMENT, F.size("hit").alias("n_hit"), _merged(F.col("hit")).alias("hit_spans"))
     )
     items = (
-        windows.meet(found.drop("start").distinct(), windows.rows, "passage")
-        .select(*DOCUMENT, F.explode("item_ids").alias("item_id"))
+        lookup(found.drop("start").distinct(), windows.owners(found), "passage", "inner", like=found)
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfload.llm.decontamination import MAX_BROADCAST_BYTES, contamination, drop_contaminated
+from shelfload.llm.decontamination import MAX_BROADCAST_BYTES, _Windows, contamination, drop_contaminated
 from shelfload.operators.frames import local_table
 from tests.llm.made_up_corpus import documents, prose, with_odd_rows
 from tests.support import assert_rows
@@ -71,5 +72,13 @@ def test_only_clean_rows_stay(spark, benchmark):
     assert_rows(drop_contaminated(documents(spark, ROWS), benchmark), *clean)
 
 
+def test_a_window_that_all_items_share_is_stored_once_and_still_names_them_all(spark):
+    preamble, n_items = prose("preamble", 10), 5000
+    items = spark.range(n_items).select(F.col("id").alias("item_id"), F.lit(preamble).alias("text"))
+    assert _Windows(items, 10, max_broadcast_bytes=1000).is_small
+    found = contamination(documents(spark, [(1, preamble), (2, QUESTION)]), items).collect()
+    assert {row.doc_id: row.item_ids for row in found} == {1: list(range(n_items)), 2: []}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark, benchmark):
     assert_rows(drop_contaminated(documents(spark, ROWS), benchmark.limit(0)), *ROWS)
