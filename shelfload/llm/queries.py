@@ -40,9 +40,9 @@ def archive_pages(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """A model trained on two thirds of the folder's documents. The others are left to measure it."""
-    docs, labels = (read_table(spark, data_dir, name).where(~_is_held_out()) for name in ("documents", "labels"))
-    return toxicity.train_from_labels(docs, labels)
+    """A model of all the folder's texts and two thirds of its labels. The other labels are left to measure it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.train_from_labels(docs, labels.where(~_is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
