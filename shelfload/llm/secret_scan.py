@@ -27,10 +27,11 @@ from shelfload.llm.tasks import add_per_batch, add_per_row
 from shelfload.llm.words import document_frequencies
 
 # What may be a secret; the group is its value. Where matches overlap, the earlier rule has the say.
+# An assigned URL is no candidate as a whole, since it would hide the tokens in it from the forest.
 RULES = {
     "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{15,})"),
-    "url_password": re.compile(r"://[^\s:/@]{1,64}:([^\s/@]{4,128})@"),
-    "assigned_value": re.compile(r"""[:=] {0,3}["']?(?!//|--)([^\s"'`,;=][^\s"'`,;]{7,})"""),
+    "url_password": re.compile(r"://[^\s:/@]*+:([^\s/@]{4,}+)@"),
+    "assigned_value": re.compile(r"""[:=] {0,3}["']?(?!//|--|[a-z0-9+]++://)([^\s"'`,;=][^\s"'`,;]{7,})"""),
     "long_token": re.compile(r"([A-Za-z0-9+/_-]{20,}+={0,2})"),
 }
 CONTEXT_CHARACTERS = 48

@@ -98,3 +98,15 @@ def test_a_forest_learns_what_no_single_feature_tells(spark):
     labels = (features[:, 0] > 0.5) ^ (features[:, 1] > 0.5)
     forest = grow_forest(spark, features[:1500], labels[:1500], n_trees=16, seed=0)
     assert np.mean((forest.predict(features[1500:]) > 0.5) == labels[1500:]) > 0.95
+
+
+def test_credentials_inside_urls_are_candidates_of_their_own(spark):
+    token = "q7Zk2Vx9Lm4Rt8Bn3Wc6Yh1D"
+    texts = [
+        f"cache = redis://:{token}@host.example",
+        f"https://{'user.' * 20}:{token}.{token * 10}@host.example",
+        f'feed = "https://host.example/news?key={token}"',
+    ]
+    found = secret_scan.find_candidates(documents(spark, list(enumerate(texts)))).select("doc_id", "rule", "value")
+    expected = [(0, "url_password", token), (1, "url_password", f"{token}.{token * 10}"), (2, "assigned_value", token)]
+    assert sorted(found.collect()) == expected
