@@ -34,7 +34,6 @@ END_MARK = " "
 # A term is kept if its log likelihood ratio, and the estimated toxic share of its documents, reach these.
 MIN_EVIDENCE = 6.0
 MIN_TOXIC_SHARE = 0.5
-MAX_TERMS = 50_000
 
 N_STEPS = 400
 STEP_SIZE = 0.1
@@ -98,7 +97,7 @@ def fit_non_negative_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_terms(corpus: DataFrame, prior: float, confirmed_share: float) -> list[str]:
+def _telling_terms(corpus: DataFrame, prior: float, confirmed_share: float, max_terms: int) -> list[str]:
     """The terms that the confirmed documents hold far more than their share of."""
     word, n_docs, n_marked = F.col("word"), F.col("n_docs"), F.col("n_marked")
     stems = [F.when(F.length(word) >= length, F.left(word, F.lit(length))) for length in STEM_LENGTHS]
@@ -116,7 +115,7 @@ def _telling_terms(corpus: DataFrame, prior: float, confirmed_share: float) -> l
         .withColumn("evidence", surprise(n_marked, confirmed_share) + surprise(n_docs - n_marked, 1 - confirmed_share))
         .where(F.col("evidence") >= MIN_EVIDENCE)
     )
-    return sorted(row.term for row in best_rows(telling, "evidence", MAX_TERMS).collect())
+    return sorted(row.term for row in best_rows(telling, "evidence", max_terms).collect())
 
 
 def _examples(texts: DataFrame, terms: list[str], limit: int) -> pa.Table:
@@ -128,13 +127,19 @@ def _examples(texts: DataFrame, terms: list[str], limit: int) -> pa.Table:
 
 
 def train_toxicity(
-    docs: DataFrame, toxic_ids: DataFrame, prior: float, max_positives: int = 20_000, max_unlabelled: int = 50_000
+    docs: DataFrame,
+    toxic_ids: DataFrame,
+    prior: float,
+    max_positives: int = 20_000,
+    max_unlabelled: int = 50_000,
+    max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the documents whose doc_id is in ``toxic_ids``, with all documents as the unlabelled text.
 
     ``prior`` is the share of all documents believed to be toxic. Terms are counted over all documents.
     At most ``max_positives`` ids are used, and the weights are fitted on their documents and on at most
-    ``max_unlabelled`` others; both samples are drawn by a hash.
+    ``max_unlabelled`` others; both samples are drawn by a hash. The model has at most ``max_terms`` terms,
+    those with the most evidence.
 
     Null and unknown ids are ignored, and repeated ones count once. A null text is empty, and a repeated
     row counts each time. With no toxic example, or a prior of 0 or 1, every text scores the prior.
@@ -149,7 +154,7 @@ def train_toxicity(
     if not n_confirmed or prior in (0, 1):
         return ToxicityModel({}, math.log((prior + 1e-9) / (1 - prior + 1e-9)))
 
-    terms = _telling_terms(corpus, prior, n_confirmed / n_docs)
+    terms = _telling_terms(corpus, prior, n_confirmed / n_docs, max_terms)
     document = F.struct("doc_id", "variant")
     positives = drawn_by_hash(corpus.where("confirmed"), document, n_confirmed, max_positives)
     unlabelled = drawn_by_hash(corpus, document, n_docs, max_unlabelled).withColumn("confirmed", F.lit(False))

@@ -41,6 +41,13 @@ def test_whole_texts_count_and_odd_ones_get_a_low_score(spark, model):
     assert all(0.7 < row.toxicity <= 1 if row.text == rude_ending else 0 <= row.toxicity < 0.2 for row in scored)
 
 
+def test_a_small_model_keeps_the_most_telling_terms(spark):
+    toxic = [(number, f"zog {'bah' * (number < 10)}") for number in range(40)]
+    docs = documents(spark, [*toxic, *[(number, "hi") for number in range(40, 400)]])
+    large, small = (toxicity.train_toxicity(docs, docs.where("doc_id < 40"), 0.1, max_terms=limit) for limit in (2, 1))
+    assert (set(large.weights), set(small.weights)) == ({"zog ", "bah "}, {"zog "})
+
+
 def test_the_risk_on_clean_text_is_kept_from_turning_negative():
     # Each positive has a term of its own, so a model could memorise them all and push that risk to minus the prior.
     own, is_positive = np.arange(20), np.arange(220) < 20
