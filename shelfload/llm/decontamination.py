@@ -23,9 +23,9 @@ from shelfload.operators.frames import computed_once
 from shelfload.operators.joins import lookup
 from shelfload.sources.scratch import materialize
 
-# A word is a run of anything but ASCII controls, punctuation and, since texts are lower-cased first, A-Z.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and anything beyond ASCII. The characters are listed one by one
+# because Java looks those up in a table, which is several times as fast as trying ranges in turn.
+WORD = rf"[{string.ascii_letters}{string.digits}\P{{ASCII}}]+"
 SHINGLE_WORDS = 3
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -160,7 +160,7 @@ def contamination(
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    n_words = F.zeroifnull(F.regexp_count("text", F.lit(WORD_IN_ANY_CASE))).cast("bigint")
+    n_words = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
     return attach(corpus.select(*DOCUMENT, n_words.alias("n_words")), materialize(attach(hits, items))).select(
         "doc_id",
         "n_words",

@@ -67,6 +67,12 @@ def test_the_same_words_are_hit_as_by_trying_every_window(spark, no_broadcasts,
     assert comparable == Counter(_by_trying_every_window(*row) for row in ROWS)
 
 
+def test_only_ascii_controls_and_punctuation_part_words(spark, benchmark):
+    rows = [(point, f"Two{chr(point)}words") for point in [*range(0x180), 0x2028, 0x212A, 0xFFFF, 0x1F600, 0x10FFFF]]
+    found = contamination(documents(spark, rows), benchmark).select("doc_id", "n_words", "n_hit")
+    assert_rows(found, *[_by_trying_every_window(*row)[:3] for row in rows])
+
+
 def test_only_clean_rows_stay(spark, benchmark):
     clean = [row for row in ROWS if not _by_trying_every_window(*row)[-1]]
     assert_rows(drop_contaminated(documents(spark, ROWS), benchmark), *clean)
