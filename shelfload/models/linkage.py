@@ -32,7 +32,13 @@ LEVELS = {
     "card": ("different", "equal"),
 }
 # Two records are scored if, for one of these, the first detail is equal and the second at most two edits apart.
-CANDIDATE_RULES = (("card", "card"), ("address", "name"), ("joined", "name"), ("name", "address"))
+CANDIDATE_RULES = (
+    ("card", "card"),
+    ("address", "name"),
+    ("joined", "name"),
+    ("name", "address"),
+    ("joined_and_address", "joined"),
+)
 EM_ITERATIONS = 50
 PSEUDO_COUNT = 0.5
 
@@ -94,7 +100,8 @@ def _similar_pairs(records: DataFrame) -> DataFrame:
         F.struct(F.lit(number).alias("rule"), F.col(equal).alias("equal"), F.col(close).alias("text"))
         for number, (equal, close) in enumerate(CANDIDATE_RULES)
     ]
-    applied = records.select("record", F.inline(F.array(*rules))).dropna()
+    keyed = records.withColumn("joined_and_address", F.concat("joined", F.lit(" "), "address"))
+    applied = keyed.select("record", F.inline(F.array(*rules))).dropna()
     rows = applied.select(F.struct("record", "rule").alias("id"), F.struct("rule", "equal").alias("block"), "text")
     return close_pairs(rows).select("id_a.record", "id_b.record").toDF("a", "b").distinct()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 from statistics import median
 from string import ascii_lowercase
 
@@ -154,6 +155,15 @@ def test_an_unrelated_record_takes_no_pair_away(spark):
     assert_rows(link_members({"all": members}).select("member_a", "member_b"), ("M2", "M3"))
 
 
+def test_all_cards_of_one_address_and_joining_day_are_scored_whatever_their_names(spark):
+    names = {"M1": "Johanna Smith", "M2": None, "M3": " ", "M4": "Johanna Baker"}
+    together = [(card, name, "4 Elm Row", "2020-1-5") for card, name in names.items()]
+    elsewhere = [("4 Elm Row", "2020-1-6"), ("9 Quay", "2020-1-5"), *[("4 Elm Row", None), (None, "2020-1-5")] * 2]
+    apart = [(f"N{number}", None, *details) for number, details in enumerate(elsewhere)]
+    scored = link_members({"all": texts(spark, MEMBERS.columns, *together, *apart)})
+    assert_rows(scored.dropna(subset="match_probability").select("member_a", "member_b"), *combinations(names, 2))
+
+
 def test_every_pair_of_near_duplicates_is_scored(spark, awkward_dir):
     members = read_staged(spark, awkward_dir, MEMBERS)[MEMBERS.name]
     scored = bag(link_members({"all": members}).select("member_a", "member_b"))
