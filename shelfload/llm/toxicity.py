@@ -6,20 +6,23 @@ below zero by memorising; non-negative positive-unlabelled learning steps back w
 al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
 The model is linear in words and word beginnings. Spark counts these over the whole corpus and picks those
-that are too common in the toxic examples to be chance; numpy fits their weights on a bounded sample.
+that are too common in the toxic examples to be chance. Their weights are fitted against every document.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfload.llm.corpus import best_rows, bounded_sample, drawn_by_hash, utf8, with_results, working_form
@@ -41,6 +44,11 @@ WEIGHT_DECAY = 1e-5
 
 TOXIC_FROM = 0.7
 
+ROWS_PER_BLOCK = 10_000
+FEATURE_ROW = pa.schema({"terms": pa.list_(pa.int32()), "values": pa.list_(pa.float32()), "count": pa.int64()})
+
+ScoreSums = Callable[[np.ndarray], np.ndarray]
+
 
 class Vocabulary:
     """Numbers the terms of a model and finds them in texts."""
@@ -73,24 +81,52 @@ def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+@dataclass(frozen=True)
+class Examples:
+    """A sparse matrix (rows, terms, values), and the number of documents that each row stands for."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> Examples:
+        terms, values, counts = (table[name] for name in FEATURE_ROW.names)
+        columns = pc.list_parent_indices(terms), pc.list_flatten(terms), pc.list_flatten(values), counts
+        return cls(*[column.to_numpy() for column in columns])
+
+    def score_sums(self, parameters: np.ndarray) -> np.ndarray:
+        """Summed over the documents: the score's gradient by each weight and by the bias, the score, and 1."""
+        margins = np.bincount(self.rows, parameters[self.terms] * self.values, len(self.counts))
+        scores = _sigmoid(margins + parameters[-1])
+        pull = self.counts * scores * (1 - scores)
+        by_weight = np.bincount(self.terms, pull[self.rows] * self.values, len(parameters) - 1)
+        return np.append(by_weight, [pull.sum(), (self.counts * scores).sum(), self.counts.sum()])
+
+
 def fit_non_negative_risk(
     rows: np.ndarray, terms: np.ndarray, values: np.ndarray, is_positive: np.ndarray, n_terms: int, prior: float
 ) -> tuple[np.ndarray, float]:
+    """``minimise_risk`` for one sparse matrix (rows, terms, values). Examples that are not positive are unlabelled."""
+    positive, unlabelled = (Examples(rows, terms, values, chosen) for chosen in (is_positive, ~is_positive))
+    return minimise_risk(positive.score_sums, unlabelled.score_sums, n_terms, prior)
+
+
+def minimise_risk(positive: ScoreSums, unlabelled: ScoreSums, n_terms: int, prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk under the sigmoid loss, by full-batch Adam.
 
-    (rows, terms, values) is a sparse matrix of examples. Those that are not positive are unlabelled.
+    Each kind of example is given by its ``Examples.score_sums``.
     Weights stay at or above zero, so that adding harmless words never excuses toxic ones.
     """
-    as_toxic = is_positive * prior / max(is_positive.sum(), 1)
-    as_clean = ~is_positive / max((~is_positive).sum(), 1) - as_toxic
     parameters = np.append(np.zeros(n_terms), math.log(prior / (1 - prior)))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, N_STEPS + 1):
-        scores = _sigmoid(np.bincount(rows, parameters[terms] * values, len(is_positive)) + parameters[-1])
-        overfitted = as_clean @ scores < 0
-        pull = (-as_clean if overfitted else as_clean - as_toxic) * scores * (1 - scores)
-        by_weight = np.bincount(terms, pull[rows] * values, n_terms) + WEIGHT_DECAY * parameters[:-1]
-        gradient = np.append(by_weight, pull.sum())
+        on_toxic, on_all = (sums[:-1] / max(sums[-1], 1) for sums in (positive(parameters), unlabelled(parameters)))
+        on_clean = on_all - prior * on_toxic
+        overfitted = on_clean[-1] < 0
+        gradient = (-on_clean if overfitted else on_clean - prior * on_toxic)[:-1]
+        gradient[:-1] += WEIGHT_DECAY * parameters[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         parameters -= STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
@@ -118,12 +154,41 @@ def _telling_terms(corpus: DataFrame, prior: float, confirmed_share: float, max_
     return sorted(row.term for row in best_rows(telling, "evidence", max_terms).collect())
 
 
-def _examples(texts: DataFrame, terms: list[str], limit: int) -> pa.Table:
+def _feature_rows(texts: DataFrame, terms: list[str]) -> DataFrame:
+    """(confirmed, terms, values, count) for the distinct features of the texts. All without a term are one row."""
     vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary(terms))
-    results = "terms array<int>, values array<float>"
-    examples = add_per_row(texts, lambda text: vocabulary.value.features(text), results, utf8("text"))
-    collected = materialize(examples.drop("text")).limit(limit).toArrow()
-    return collected.sort_by([("confirmed", "ascending"), ("variant", "ascending")])
+
+    def features(text: bytes) -> tuple[list[int], list[float]]:
+        found = sorted(zip(*vocabulary.value.features(text)))
+        return [term for term, _ in found], [value for _, value in found]
+
+    described = add_per_row(texts, features, "terms array<int>, values array<float>", utf8("text"))
+    return materialize(described.groupBy("confirmed", "terms", "values").count())
+
+
+def _collected(features: DataFrame) -> Examples:
+    return Examples.from_table(features.withColumn("order", F.xxhash64("terms", "values")).toArrow().sort_by("order"))
+
+
+def _blocks(features: Iterator[Row]) -> Iterator[Examples]:
+    for rows in batched(features, ROWS_PER_BLOCK):
+        yield Examples.from_table(pa.Table.from_pylist([row.asDict() for row in rows], FEATURE_ROW))
+
+
+@contextmanager
+def _summing(features: DataFrame, max_collected: int) -> Iterator[ScoreSums]:
+    """The score sums of all feature rows. Too many to collect stay on the executors, and each call is a Spark job."""
+    n_rows = features.count()
+    if n_rows <= max_collected:
+        yield _collected(features).score_sums
+        return
+    n_tasks = min(math.ceil(n_rows / max(max_collected, 1)), features.sparkSession.sparkContext.defaultParallelism)
+    ordered = features.repartition(n_tasks, "terms", "values").sortWithinPartitions("terms", "values")
+    blocks = ordered.rdd.mapPartitions(_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda parameters: blocks.map(lambda block: block.score_sums(parameters)).reduce(np.add)
+    finally:
+        blocks.unpersist()
 
 
 def train_toxicity(
@@ -137,9 +202,10 @@ def train_toxicity(
     """Learn from the documents whose doc_id is in ``toxic_ids``, with all documents as the unlabelled text.
 
     ``prior`` is the share of all documents believed to be toxic. Terms are counted over all documents.
-    At most ``max_positives`` ids are used, and the weights are fitted on their documents and on at most
-    ``max_unlabelled`` others; both samples are drawn by a hash. The model has at most ``max_terms`` terms,
-    those with the most evidence.
+    At most ``max_positives`` ids are used, drawn by a hash, and the weights are fitted on their documents
+    against all documents. ``max_unlabelled`` only bounds memory: up to that many distinct rows of features
+    are collected, and more are summed on the executors at each step. The model has at most ``max_terms``
+    terms, those with the most evidence.
 
     Null and unknown ids are ignored, and repeated ones count once. A null text is empty, and a repeated
     row counts each time. With no toxic example, or a prior of 0 or 1, every text scores the prior.
@@ -157,16 +223,10 @@ def train_toxicity(
     terms = _telling_terms(corpus, prior, n_confirmed / n_docs, max_terms)
     document = F.struct("doc_id", "variant")
     positives = drawn_by_hash(corpus.where("confirmed"), document, n_confirmed, max_positives)
-    unlabelled = drawn_by_hash(corpus, document, n_docs, max_unlabelled).withColumn("confirmed", F.lit(False))
-    examples = _examples(positives.union(unlabelled), terms, max_positives + max_unlabelled)
-    weights, bias = fit_non_negative_risk(
-        pc.list_parent_indices(examples["terms"]).to_numpy(),
-        pc.list_flatten(examples["terms"]).to_numpy(),
-        pc.list_flatten(examples["values"]).to_numpy(),
-        examples["confirmed"].to_numpy(),
-        len(terms),
-        prior,
-    )
+    features = _feature_rows(positives.union(corpus.withColumn("confirmed", F.lit(False))), terms)
+    positive = _collected(features.where("confirmed").limit(max_positives))
+    with _summing(features.where(~F.col("confirmed")), max_unlabelled) as unlabelled:
+        weights, bias = minimise_risk(positive.score_sums, unlabelled, len(terms), prior)
     return ToxicityModel({term: weight for term, weight in zip(terms, weights.tolist()) if weight}, bias)
 
 

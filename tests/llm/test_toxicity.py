@@ -48,6 +48,19 @@ def test_a_small_model_keeps_the_most_telling_terms(spark):
     assert (set(large.weights), set(small.weights)) == ({"zog ", "bah "}, {"zog "})
 
 
+def test_every_unlabelled_document_counts_however_few_may_be_collected(spark):
+    texts = ["zog"] * 30 + ["zog bah"] * 10 + [f"bah{' hi' * number}" for number in range(6)] + ["hi"] * 354
+    docs = documents(spark, enumerate(texts))
+    model = toxicity.train_toxicity(docs, docs.where("doc_id < 40"), 0.1, max_unlabelled=5)
+
+    vocabulary = toxicity.Vocabulary(["bah ", "zog "])
+    features = [vocabulary.features(text.encode()) for text in texts[:40] + texts]
+    cells = [(row, term, np.float32(value)) for row, found in enumerate(features) for term, value in zip(*found)]
+    weights, bias = toxicity.fit_non_negative_risk(*map(np.array, zip(*cells)), np.arange(440) < 40, 2, 0.1)
+    assert [model.weights.get(term, 0) for term in vocabulary.numbers] == pytest.approx(weights)
+    assert model.bias == pytest.approx(bias)
+
+
 def test_the_risk_on_clean_text_is_kept_from_turning_negative():
     # Each positive has a term of its own, so a model could memorise them all and push that risk to minus the prior.
     own, is_positive = np.arange(20), np.arange(220) < 20
