@@ -31,7 +31,11 @@ from shelfload.llm.words import document_frequencies
 RULES = {
     "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{15,})"),
     "url_password": re.compile(r"://[^\s:/@]*+:([^\s/@]{4,}+)@"),
-    "assigned_value": re.compile(r"""[:=] {0,3}["']?(?!//|--|[a-z0-9+]++://)([^\s"'`,;=][^\s"'`,;]{7,})"""),
+    "assigned_value": re.compile(
+        r"""[:=][ \t]*+["']?(?!//|--|[a-z0-9+]++://)(?=([^\s"'`,;=][^\s"'`,;]*+))"""
+        # The match leaves out the value's last character, which may be the next sign, as in "db: pin: 1234".
+        r"""[^\s"'`,;]*(?=[^\s"'`,;])"""
+    ),
     "long_token": re.compile(r"([A-Za-z0-9+/_-]{20,}+={0,2})"),
 }
 CONTEXT_CHARACTERS = 48
@@ -44,6 +48,8 @@ SECRETS = "array<struct<start: int, end: int, rule: string, score: double>>"
 
 # Runs of letters, split also where camel case starts a new word.
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[^\W\d_][^\W\d_A-Z]*")
+# One character assigned to a one-letter name, as in "x = 1", is a formula.
+_ONE_LETTER_NAME = re.compile(r"(?<!\S)[A-Za-z][ \t]*=[ \t]*\Z")
 _KINDS = ("lower", "upper", "digit", "other")
 
 
@@ -61,10 +67,13 @@ def _candidates(text: str) -> list[Finding]:
     for rule, pattern in RULES.items():
         for match in pattern.finditer(text):
             value, (start, end) = match[1], match.span(1)
+            # Counted from the start of the match, so that padding cannot push the name out of sight.
+            before = text[max(match.start() - CONTEXT_CHARACTERS, 0) : start]
+            after = text[end : end + CONTEXT_CHARACTERS]
             is_long_word = rule == "long_token" and value.isalpha() and value[1:].islower()
-            if not is_long_word and not any(taken[start:end]):
+            is_formula = len(value) == 1 and _ONE_LETTER_NAME.search(before)
+            if not is_long_word and not is_formula and not any(taken[start:end]):
                 taken[start:end] = b"\1" * len(value)
-                before, after = text[max(start - CONTEXT_CHARACTERS, 0) : start], text[end : end + CONTEXT_CHARACTERS]
                 found.append(Finding(start, end, rule, value, before, after))
     return sorted(found)
 

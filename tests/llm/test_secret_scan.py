@@ -81,6 +81,23 @@ def test_each_rule_finds_its_candidates(spark):
     assert_rows(found.select("rule", "value"), *expected.values())
 
 
+def test_assigned_values_are_candidates_at_any_length_and_after_any_padding(spark):
+    expected = {
+        f"password:{' ' * 12}Tr0ub4dor&3": ["Tr0ub4dor&3"],
+        "password =\t \t'madeUp123'": ["madeUp123"],
+        "password=hunter2": ["hunter2"],
+        "pin: 7": ["7"],
+        'db: pw: madeUp123 env: key="madeUp456"': ["pw:", "madeUp123", "key=", "madeUp456"],
+    }
+    found = secret_scan.find_candidates(documents(spark, enumerate(expected))).select("doc_id", "value")
+    assert_rows(found, *[(number, value) for number, values in enumerate(expected.values()) for value in values])
+
+
+def test_wide_padding_does_not_hide_the_name_from_the_forest(spark):
+    lead = "password:" + " " * 100
+    assert_rows(secret_scan.find_candidates(documents(spark, [(1, f"{lead}madeUp")])).select("before"), (lead,))
+
+
 def test_without_labels_every_candidate_is_a_secret(spark, findings):
     model = secret_scan.train_secret_filter(findings.limit(0), [], n_trees=2)
     assert_rows(secret_scan.redact_secrets(_snippets(spark, range(6)), model).select(F.size("secrets")), *[(1,)] * 6)
