@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, relations
 from shelfload.functions.casts import try_date, try_decimal
 from shelfload.operators.cells import Cells
-from shelfload.operators.frames import Tables, any_of, column, local_table, session_of, spread, union_all
+from shelfload.operators.frames import Tables, any_of, column, labelled, local_table, session_of, spread, union_all
+from shelfload.operators.value_blocks import Measure, ValueBlocks
 
 ColumnPair = tuple[str, str, str]
+PAIR = ["table_name", "first", "second"]
 
 
 def column_types(tables: Tables, min_percent: int = 90) -> DataFrame:
@@ -52,27 +56,74 @@ def _value_pairs(tables: Tables, pairs: Sequence[ColumnPair]) -> DataFrame:
     return union_all(exploded(table, rows) for table, rows in tables.items())
 
 
+def _measured(tables: Tables, measure: Measure) -> DataFrame:
+    """What ``measure`` finds in the blocks of all tables, added up by pair of columns and values.
+
+    A value or pair of values that several blocks report is one of ``n_distinct``.
+    """
+
+    def of_table(name: str) -> DataFrame:
+        return labelled(ValueBlocks.suiting(tables[name]).measured(tables[name], measure), table_name=name)
+
+    n_distinct = F.when(F.col("a").isNull(), F.sum("n_distinct")).otherwise(F.max("n_distinct"))
+    found = union_all(map_concurrently(session_of(tables), of_table, [name for name in tables if tables[name].columns]))
+    return found.groupBy("a", "b", *PAIR).agg(F.sum("n_rows").alias("n_rows"), n_distinct.alias("n_distinct"))
+
+
+def _in_either_order() -> Column:
+    return F.array_sort(F.array("first", "second")).alias("pair")
+
+
 def candidate_keys(tables: Tables, near_percent: int = 99) -> DataFrame:
     """How well each column and pair of columns tells a table's distinct rows apart."""
-    spark = session_of(tables)
-    pairs = [(table, a, b) for table, rows in tables.items() for a, b in combinations_with_replacement(rows.columns, 2)]
-    names = [(pair_id, table, a, None if a == b else b) for pair_id, (table, a, b) in enumerate(pairs)]
-    filled = F.col("a").isNotNull() & F.col("b").isNotNull()
+
+    def as_texts(rows: pa.Table) -> pa.ChunkedArray:
+        """Each value follows its length, so only equal rows give equal texts."""
+        texts = [values.cast(pa.string()) for values in rows.columns]
+        pieces = [piece for text in texts for piece in (pc.binary_length(text).cast(pa.string()), text)]
+        return pc.binary_join_element_wise(*pieces, ":", null_handling="replace")
+
+    def measure(block: pa.Table, position: int, is_whole: bool) -> Iterator[tuple[int, int | None, pa.Table]]:
+        if position == 0:
+            rows = block.group_by(block.column_names, use_threads=False).aggregate([])
+            if is_whole:
+                yield 0, None, pa.table({"n_distinct": [len(rows)]})
+            else:
+                yield 0, None, pa.table({"a": as_texts(rows), "n_distinct": pa.repeat(1, len(rows))})
+        for other in range(position, block.num_columns):
+            pairs = pa.table({"a": block[position], "b": block[other]}).drop_null()
+            distinct = pairs.group_by(["a", "b"], use_threads=False).aggregate([])
+            if is_whole:
+                yield position, other, pa.table({"n_distinct": [len(distinct)]})
+            else:
+                yield position, other, distinct.append_column("n_distinct", pa.repeat(1, len(distinct)))
+
     counts = (
-        _value_pairs({table: rows.distinct() for table, rows in tables.items()}, pairs)
-        # Pairs with a null are only counted, so they may all fall into one group.
-        .groupBy("pair_id", *[F.when(filled, F.col(side)).alias(side) for side in ("a", "b")])
-        .count()
-        .groupBy("pair_id")
-        .agg(F.sum("count").alias("n_rows"), F.count("a").alias("n_unique"))
+        _measured(tables, measure)
+        .groupBy("table_name", _in_either_order())
+        .agg(F.sum("n_distinct").alias("n_unique"))
     )
     verdict = (
         F.when(F.col("n_unique") == F.col("n_rows"), "key")
         .when(F.col("n_unique") * 100 >= F.col("n_rows") * near_percent, "near_key")
         .otherwise("none")
     )
-    listed = local_table(spark, names, "pair_id int, table_name string, column_a string, column_b string")
-    return listed.join(counts, "pair_id", "left").drop("pair_id").fillna(0).withColumn("verdict", verdict)
+    pairs = [(table, a, b) for table, rows in tables.items() for a, b in combinations_with_replacement(rows.columns, 2)]
+    listed = local_table(session_of(tables), pairs, "table_name string, first string, second string").select(
+        "table_name",
+        _in_either_order(),
+        F.col("first").alias("column_a"),
+        F.nullif("second", "first").alias("column_b"),
+    )
+    # The count of whole rows is the one that belongs to no listed pair.
+    n_rows = F.max(F.when(F.col("column_a").isNull(), F.col("n_unique"))).over(Window.partitionBy("table_name"))
+    return (
+        listed.join(counts, ["table_name", "pair"], "full")
+        .select("table_name", "column_a", "column_b", n_rows.alias("n_rows"), "n_unique")
+        .where(F.col("column_a").isNotNull())
+        .fillna(0)
+        .withColumn("verdict", verdict)
+    )
 
 
 def dependencies(tables: Tables) -> DataFrame:

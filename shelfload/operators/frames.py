@@ -20,6 +20,10 @@ COPIES_PER_TASK = 100_000
 MIN_SPLIT_BYTES = 4 << 20
 # Below this, a shuffle costs more than the cores it would put to work can save.
 MIN_SPREAD_BYTES = 128 << 10
+# This much Parquet takes up to some hundred megabytes once a task sorts or hashes its rows.
+BYTES_PER_TASK = 8 << 20
+# What Spark reports for a source that cannot tell its size.
+UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def session_of(tables: Tables) -> SparkSession:
@@ -69,6 +73,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that the rows come from. Unlike ``estimated_bytes``, no join inflates it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    sizes = [int(str(leaf.computeStats().sizeInBytes())) for leaf in stored]
+    return max((size for size in sizes if size < UNKNOWN_BYTES), default=0)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
