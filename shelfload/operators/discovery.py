@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations, combinations_with_replacement
+from collections.abc import Iterable, Iterator
+from itertools import combinations_with_replacement, permutations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +14,9 @@ from shelfload.concurrency import map_concurrently
 from shelfload.declarations import Table, relations
 from shelfload.functions.casts import try_date, try_decimal
 from shelfload.operators.cells import Cells
-from shelfload.operators.frames import Tables, any_of, column, labelled, local_table, session_of, spread, union_all
+from shelfload.operators.frames import Tables, any_of, labelled, local_table, session_of, union_all
 from shelfload.operators.value_blocks import Measure, ValueBlocks
 
-ColumnPair = tuple[str, str, str]
 PAIR = ["table_name", "first", "second"]
 
 
@@ -41,21 +41,6 @@ def column_types(tables: Tables, min_percent: int = 90) -> DataFrame:
     return cells.for_every_column(measures).fillna({"data_type": "string"})
 
 
-def _value_pairs(tables: Tables, pairs: Sequence[ColumnPair]) -> DataFrame:
-    """(pair_id, a, b) for every row and every (table, column, column) of its table, nulls included."""
-
-    def exploded(table: str, rows: DataFrame) -> DataFrame:
-        text = {name: column(name).cast("string") for name in rows.columns}
-        values = [
-            F.struct(F.lit(pair_id).alias("pair_id"), text[a].alias("a"), (F.lit("") if a == b else text[b]).alias("b"))
-            for pair_id, (owner, a, b) in enumerate(pairs)
-            if owner == table
-        ]
-        return rows.select(F.inline(F.array(*values).cast("array<struct<pair_id: int, a: string, b: string>>")))
-
-    return union_all(exploded(table, rows) for table, rows in tables.items())
-
-
 def _measured(tables: Tables, measure: Measure) -> DataFrame:
     """What ``measure`` finds in the blocks of all tables, added up by pair of columns and values.
 
@@ -129,28 +114,47 @@ def candidate_keys(tables: Tables, near_percent: int = 99) -> DataFrame:
 def dependencies(tables: Tables) -> DataFrame:
     """For each ordered pair of columns, the fewest rows to remove for the first to determine the second.
 
-    Value pairs are counted once and then serve both directions.
+    Each value of the first keeps one row, and the further rows of its commonest pair. So only the value pairs
+    that repeat have to meet by value. They are counted once and then serve both directions.
     """
-    spark = session_of(tables)
-    pairs = [(table, a, b) for table, rows in tables.items() for a, b in combinations(rows.columns, 2)]
-    directed = [names for table, a, b in pairs for names in ((table, a, b), (table, b, a))]
+
+    def measure(block: pa.Table, position: int, is_whole: bool) -> Iterator[tuple[int, int, pa.Table]]:
+        for other in set(range(block.num_columns)) - {position}:
+            pairs = pa.table({"a": block[position], "b": block[other]}).drop_null()
+            values = pairs["a"].unique()
+            if is_whole:
+                yield position, other, pa.table({"n_rows": [len(pairs)], "n_distinct": [len(values)]})
+            else:
+                yield position, other, pa.table({"n_rows": [len(pairs)]})
+                yield position, other, pa.table({"a": values, "n_distinct": pa.repeat(1, len(values))})
+            if other > position:
+                counted = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
+                counted = counted.rename_columns({"count_all": "n_rows"})
+                yield position, other, counted.filter(pc.greater(counted["n_rows"], 1)) if is_whole else counted
+
+    is_pair = F.col("b").isNotNull()
+    forward = F.struct("first", "second", F.col("a").alias("value"))
+    backward = F.struct(F.col("second").alias("first"), F.col("first").alias("second"), F.col("b").alias("value"))
+    n_kept = F.zeroifnull("n_distinct") + F.zeroifnull("n_further")
     counts = (
-        _value_pairs({table: spread(rows) for table, rows in tables.items()}, pairs)
-        .dropna()
-        .groupBy("pair_id", "a", "b")
-        .count()
-        .select("pair_id", "count", F.posexplode(F.array("a", "b")).alias("side", "value"))
-        .groupBy((F.col("pair_id") * 2 + F.col("side")).alias("direction_id"), "value")
-        .agg(F.sum("count").alias("n_rows"), F.max("count").alias("n_commonest"))
-        .groupBy("direction_id")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.col("n_rows") - F.col("n_commonest")).alias("n_violations"))
-    )
-    listed = local_table(
-        spark,
-        [(direction_id, *names) for direction_id, names in enumerate(directed)],
-        "direction_id int, table_name string, determinant string, dependent string",
+        _measured(tables, measure)
+        .where(~is_pair | (F.col("n_rows") > 1))
+        .select(
+            "table_name",
+            F.inline(F.when(is_pair, F.array(forward, backward)).otherwise(F.array(forward))),
+            F.when(~is_pair, F.col("n_rows")).alias("n_rows"),
+            "n_distinct",
+            F.when(is_pair, F.col("n_rows") - 1).alias("n_further"),
+        )
+        .groupBy("value", *PAIR)
+        .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_distinct")], F.max("n_further").alias("n_further"))
+        .groupBy(*PAIR)
+        .agg(F.sum("n_rows").alias("n_rows"), (F.sum("n_rows") - F.sum(n_kept)).alias("n_violations"))
     )
-    return listed.join(counts, "direction_id", "left").drop("direction_id").fillna(0)
+    pairs = [(table, a, b) for table, rows in tables.items() for a, b in permutations(rows.columns, 2)]
+    listed = local_table(session_of(tables), pairs, "table_name string, first string, second string")
+    found = listed.join(counts, PAIR, "left").fillna(0)
+    return found.withColumnsRenamed({"first": "determinant", "second": "dependent"})
 
 
 def foreign_keys(data: Tables, tables: Iterable[Table], min_percent: int = 90) -> DataFrame:

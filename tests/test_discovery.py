@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, permutations
 
 import pyarrow as pa
 import pytest
 
 from shelfload.operators import discovery, value_blocks
 from shelfload.operators.value_blocks import ValueBlocks
-from tests.support import assert_rows, texts
+from tests.support import assert_rows, plan_of, texts
 
 NAMES = ["loan.id", "member", "block", "title", "unused"]
 
@@ -52,3 +52,14 @@ def test_distinct_pairs_add_up_across_blocks(spark):
     ]
     found = discovery.candidate_keys({"loans": texts(spark, NAMES, *_loans())})
     assert_rows(found.drop("table_name", "verdict"), *expected)
+
+
+def test_dependencies_add_up_across_blocks_without_a_row_per_pair_of_columns(spark):
+    def counts(a: str, b: str) -> tuple[int, int]:
+        pairs = _filled(_loans(), a, b)
+        commonest = {value: n_rows for (value, _), n_rows in reversed(Counter(pairs).most_common())}
+        return len(pairs), len(pairs) - sum(commonest.values())
+
+    found = discovery.dependencies({"loans": texts(spark, NAMES, *_loans()), "tags": texts(spark, "tag", ("new",))})
+    assert_rows(found, *[("loans", a, b, *counts(a, b)) for a, b in permutations(NAMES, 2)])
+    assert "hashpartitioning(block" in plan_of(found)
