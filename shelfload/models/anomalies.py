@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
+from shelfload.declarations import Table
 from shelfload.functions.casts import try_date
 from shelfload.functions.text import digit_form, folded
-from shelfload.lending.tables import BOOKS, LOANS, MEMBERS
+from shelfload.lending.tables import BOOKS, EMPLOYEES, LOANS, MEMBERS
 from shelfload.models.arithmetic import stable_sum
 from shelfload.operators.constraints import is_too_long
-from shelfload.operators.frames import Tables, all_filled, spread, union_all
+from shelfload.operators.frames import Tables, all_filled, local_table, spread, union_all
 from shelfload.operators.joins import join_by_key, lookup, with_true_size
 from shelfload.operators.ordering import with_sum_before
 from shelfload.sources.scratch import materialize
@@ -31,36 +32,43 @@ TRAIT = ("trait_no", "peers", "value")
 AMONG_NEIGHBOURS = "date_among_neighbouring_ids"
 
 
+def _title_agreement() -> Column:
+    typed, catalogued = F.col("issued_book_name"), F.col("catalogue_title")
+    return (
+        F.when(catalogued.isNull() | (typed == catalogued), "as catalogued")
+        .when(folded(typed).isNull(), "missing")
+        .when(folded(typed) == folded(catalogued), "other case or spacing")
+        .otherwise("another title")
+    )
+
+
 def _sound_loans(staged: Tables) -> DataFrame:
-    """The staged loans that break no key or limit, with their member's joining day and their book's title."""
+    """(issued_id, issued_date, missing_keys, title, joined) for the staged loans that break no key or limit.
+
+    Each column is dropped as soon as it has been checked, so the widest are shuffled only once.
+    """
     loans = staged[LOANS.name]
     repeated = loans.groupBy("issued_id").count().where(F.col("count") > 1)
     rows = spread(loans).where(F.col("issued_id").isNotNull() & ~is_too_long(LOANS))
     rows = lookup(rows, with_true_size(repeated), "issued_id", "left_anti", like=loans)
 
-    facts = {
-        MEMBERS.name: [F.min(try_date(F.col("reg_date"))).alias("joined")],
-        BOOKS.name: [F.min("book_title").alias("catalogue_title")],
-    }
-    for key in LOANS.foreign_keys:
-        parent = staged[key.parent.name].groupBy(*key.parent.primary_key)
-        known = parent.agg(F.lit(True).alias("found"), *facts.get(key.parent.name, []))
-        rows = lookup(rows, known, key.on, like=loans).where(F.col("found") | ~all_filled(key.columns)).drop("found")
-    return rows
+    def checked(rows: DataFrame, parent: Table, *facts: Column) -> DataFrame:
+        key = LOANS.key_to(parent)
+        known = staged[parent.name].groupBy(*parent.primary_key).agg(F.lit(True).alias("found"), *facts)
+        matched = lookup(rows, known, key.on, like=loans)
+        return matched.where(F.col("found") | ~all_filled(key.columns)).drop("found", *key.columns)
+
+    missing = F.concat_ws(",", *[F.when(F.col(key.columns[0]).isNull(), key.columns[0]) for key in LOANS.foreign_keys])
+    rows = checked(rows.withColumn("missing_keys", missing), EMPLOYEES)
+    rows = checked(rows, BOOKS, F.min("book_title").alias("catalogue_title"))
+    rows = rows.withColumn("title", _title_agreement()).drop("issued_book_name", "catalogue_title")
+    return checked(rows, MEMBERS, F.min(try_date(F.col("reg_date"))).alias("joined"))
 
 
 def _traits() -> dict[str, tuple[Column, Column]]:
     """For each trait, the group of loans within which it is compared, and its value: null if it does not apply."""
     everyone = F.lit("")
     day = F.col("day")
-    typed, catalogued = F.col("issued_book_name"), F.col("catalogue_title")
-    title = (
-        F.when(catalogued.isNull() | (typed == catalogued), "as catalogued")
-        .when(folded(typed).isNull(), "missing")
-        .when(folded(typed) == folded(catalogued), "other case or spacing")
-        .otherwise("another title")
-    )
-    missing = F.concat_ws(",", *[F.when(F.col(key.columns[0]).isNull(), key.columns[0]) for key in LOANS.foreign_keys])
     neighbours = F.left("issued_id", F.length("issued_id") - 2)
     return {
         "id_format": (everyone, digit_form(F.col("issued_id"))),
@@ -68,8 +76,8 @@ def _traits() -> dict[str, tuple[Column, Column]]:
         "issue_year": (everyone, F.year(day)),
         AMONG_NEIGHBOURS: (neighbours, F.trunc(day, "quarter")),
         "issued_before_joining": (everyone, day < F.col("joined")),
-        "title": (everyone, title),
-        "missing_keys": (everyone, missing),
+        "title": (everyone, F.col("title")),
+        "missing_keys": (everyone, F.col("missing_keys")),
     }
 
 
@@ -89,9 +97,11 @@ def _surprises(described: DataFrame, traits: Sequence[str]) -> DataFrame:
     return lookup(observed, surprises, TRAIT, "inner").select("issued_id", "trait_no", "surprise")
 
 
-def _with_rank(scored: DataFrame) -> DataFrame:
-    """Ranks come from a histogram of the scores, so the loans themselves are never sorted."""
-    histogram = scored.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score"))
+def _with_rank(scored: DataFrame, unusual: DataFrame) -> DataFrame:
+    """Ranks come from a histogram of the ``unusual`` loans' scores, so the loans themselves are never sorted."""
+    ordinary = local_table(scored.sparkSession, [(0.0,)], "anomaly_score double")
+    scores = unusual.select("anomaly_score").union(ordinary)
+    histogram = scores.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score"))
     running = with_sum_before(histogram, "n_higher", F.col("count"), order_by="order", band=F.floor("order"))
     ranks = materialize(running.select("anomaly_score", (F.col("n_higher") + 1).alias("rank_no")))
     return lookup(scored, ranks, "anomaly_score")
@@ -116,4 +126,4 @@ def score_loans(staged: Tables) -> DataFrame:
         .agg(F.round(stable_sum(F.col("surprise")), 3).alias("anomaly_score"), reason.alias("main_reason"))
     )
     scored = join_by_key(described.select("issued_id"), unusual, "issued_id", "left").fillna(0.0)
-    return _with_rank(scored).select("issued_id", "anomaly_score", "rank_no", "main_reason")
+    return _with_rank(scored, unusual).select("issued_id", "anomaly_score", "rank_no", "main_reason")

@@ -70,17 +70,18 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
     return hot
 
 
-def _scattered(rows: DataFrame, n_salts: Column) -> DataFrame:
+def _scattered(rows: DataFrame, n_salts: Column, key_hash: Column | None = None) -> DataFrame:
     """The rows with a ``_salt`` that is 0, or for hot rows depends on their place, so that even copies part ways.
 
     Each task first sorts its hot rows by content. If it is run again and gets its input in another
-    order, it still sends the same rows to each salt.
+    order, it still sends the same rows to each salt. The same sort puts the other rows of one ``key_hash``
+    side by side, so that what they have in common is compressed away in the shuffle.
     """
     columns = [column(field.name) for field in rows.schema if "map<" not in field.dataType.simpleString()]
     content = F.xxhash64(*columns, *map(F.isnull, columns))
     salt = F.pmod(F.hash(F.monotonically_increasing_id()), n_salts)
-    in_order = rows.withColumn("_salt", F.when(n_salts > 1, content)).sortWithinPartitions("_salt")
-    return in_order.withColumn("_salt", F.when(F.col("_salt").isNull(), 0).otherwise(salt))
+    in_order = rows.withColumn("_salt", F.when(n_salts > 1, content).otherwise(key_hash)).sortWithinPartitions("_salt")
+    return in_order.withColumn("_salt", F.when(n_salts > 1, salt).otherwise(0))
 
 
 def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,7 +97,7 @@ def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: Dat
     if not (hot := _hot_hashes(like, key_hash(keys))):
         return child, parent
     copied = parent.withColumn("_parent_salt", F.explode(F.sequence(F.lit(0), n_salts(keys.values()) - 1)))
-    return _scattered(child, n_salts(keys)), copied
+    return _scattered(child, n_salts(keys), key_hash(keys)), copied
 
 
 def lookup(
