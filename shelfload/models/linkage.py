@@ -95,27 +95,28 @@ def fit_linkage(candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, i
 
 
 def _similar_pairs(records: DataFrame) -> DataFrame:
-    """All pairs (a, b) that meet one of the ``CANDIDATE_RULES``. Other records have no say in that."""
+    """The numbers (a, b) of all pairs that meet one of the ``CANDIDATE_RULES``. Other records have no say in that."""
     rules = [
         F.struct(F.lit(number).alias("rule"), F.col(equal).alias("equal"), F.col(close).alias("text"))
         for number, (equal, close) in enumerate(CANDIDATE_RULES)
     ]
     keyed = records.withColumn("joined_and_address", F.concat("joined", F.lit(" "), "address"))
-    applied = keyed.select("record", F.inline(F.array(*rules))).dropna()
-    rows = applied.select(F.struct("record", "rule").alias("id"), F.struct("rule", "equal").alias("block"), "text")
-    return close_pairs(rows).select("id_a.record", "id_b.record").toDF("a", "b").distinct()
+    applied = keyed.select("number", F.inline(F.array(*rules))).dropna()
+    row_id = F.col("number") * len(rules) + F.col("rule")
+    rows = applied.select(row_id.alias("id"), F.concat_ws(" ", "equal", "rule").alias("block"), "text")
+    return close_pairs(rows).selectExpr(*[f"id_{side} div {len(rules)} AS {side}" for side in ("a", "b")]).distinct()
 
 
 def _random_pairs(records: DataFrame, n_records: int) -> DataFrame:
     """Pairs (a, b) of unrelated records: the records are hashed into many lots, and two of each lot are taken."""
     ticket = F.xxhash64("record", F.lit("ticket"))
     lots = records.groupBy(F.pmod(F.xxhash64("record"), F.lit(n_records // 2 + 1)))
-    pairs = lots.agg(F.min_by("record", ticket).alias("a"), F.max_by("record", ticket).alias("b"))
+    pairs = lots.agg(F.min_by("number", ticket).alias("a"), F.max_by("number", ticket).alias("b"))
     return pairs.where(F.col("a") != F.col("b")).select("a", "b")
 
 
 def _compare(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs with the level at which each detail agrees."""
+    """For pairs of numbers: their records, the smaller first, and the level at which each detail agrees."""
 
     def level(detail: str) -> Column:
         a, b = F.col("details_a")[detail], F.col("details_b")[detail]
@@ -129,9 +130,10 @@ def _compare(records: DataFrame, pairs: DataFrame) -> DataFrame:
 
     compared = pairs = materialize(pairs)
     for side in ("a", "b"):
-        details = records.select("record", F.struct(*LEVELS).alias(f"details_{side}"))
-        compared = lookup(compared, details, {side: "record"}, "inner", like=pairs)
-    return materialize(compared.select("a", "b", *map(level, LEVELS)))
+        details = records.select("number", F.struct("record", *LEVELS).alias(f"details_{side}"))
+        compared = lookup(compared, details, {side: "number"}, "inner", like=pairs)
+    both = "details_a.record", "details_b.record"
+    return materialize(compared.select(F.least(*both).alias("a"), F.greatest(*both).alias("b"), *map(level, LEVELS)))
 
 
 def _pattern_counts(compared: DataFrame) -> dict[Pattern, int]:
@@ -149,7 +151,9 @@ def link_members(exports: Tables) -> DataFrame:
 
     Each pair comes with its levels of agreement, its log odds and its ``match_probability``.
     """
-    records = materialize(union_all(_records(export, members) for export, members in exports.items()))
+    records = union_all(_records(export, members) for export, members in exports.items())
+    # Numbers are far cheaper to group, sort and join than names. They are stored once, and no result depends on them.
+    records = materialize(records.withColumn("number", F.monotonically_increasing_id()))
     n_records = records.count()
     kinds = [_similar_pairs(records), _random_pairs(records, n_records)]
     candidates, strangers = map_concurrently(records.sparkSession, partial(_compare, records), kinds)

@@ -1,8 +1,9 @@
 """An exact join of the texts within a block that are at most two edits apart.
 
 Texts meet only if they share a signature, and two texts that close always do. So the work follows
-the number of near matches, not the square of a block's size. Long texts are first grouped by their
-thirds, and a group that is still crowded is split again on what remains of its texts.
+the number of near matches, not the square of a block's size. Most texts of a crowded block are told
+apart by their thirds alone. Those with a common third get finer signatures: long ones are grouped by
+their thirds, and a group that is still crowded is split again on what remains of its texts.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.operators.frames import union_all
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import lookup, with_true_size
 from shelfload.sources.scratch import materialize, materialize_counting
 
 MAX_EDITS = 2
 
 # In a group with this few distinct texts, comparing them is cheaper than computing their signatures.
 SMALL_BLOCK = 16
+# A third that at most this many texts of a block and length have is signature enough.
+MAX_TEXTS_PER_THIRD = 64
 # Deletion signatures grow with the square of a text's length, so longer texts use segments.
 MAX_DELETION_LENGTH = 64
 # Rows with one text are paired in shards of about this size.
@@ -120,32 +123,67 @@ def _signed(texts: DataFrame) -> DataFrame:
     return signed.select("block", "text", "id", F.xxhash64(group, "signature").alias("signature"))
 
 
-def close_texts(texts: DataFrame) -> DataFrame:
-    """(a, b, distance) for the close pairs among distinct (block, text), each of which has an ``id``."""
-    signed = _signed(texts)
-    left = signed.withColumnsRenamed({"text": "text_a", "id": "a"})
-    right = signed.withColumnsRenamed({"text": "text_b", "id": "b"})
+def _with_thirds(texts: DataFrame, of_partners: bool) -> DataFrame:
+    """The texts once for each of their thirds, or for each piece that could be a third of a partner that is no longer.
+
+    Some third of that partner is intact, with no more edits before it or after it than there are thirds there
+    (Li et al., Pass-Join, 2011). That leaves twelve pieces, among them the text's own three.
+    """
+    n_thirds = MAX_EDITS + 1
+
+    def signature(shorter_by: int, third: int, shift: int) -> Column:
+        length = F.col("length") - shorter_by
+        start, end = ((length * border / n_thirds).cast("int") for border in (third, third + 1))
+        return F.xxhash64("block_hash", length, F.lit(third), F.substr("text", start + shift + 1, end - start))
+
+    pieces = [
+        signature(shorter_by, third, shift)
+        for shorter_by in range(MAX_EDITS + 1)
+        for third in range(n_thirds)
+        for shift in range(-third, third + 1)
+        if abs(shorter_by - shift) <= MAX_EDITS - third and (of_partners or shorter_by == shift == 0)
+    ]
+    measured = texts.withColumns({"length": F.length("text"), "block_hash": F.xxhash64("block")})
+    return measured.select("block", "text", "id", F.explode(F.array(*pieces)).alias("signature"))
+
+
+def _meeting(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(a, b, distance) for close texts that share a signature. The left one is shorter, or as long and smaller."""
+    left = left.withColumnsRenamed({"text": "text_a", "id": "a"})
+    right = right.withColumnsRenamed({"text": "text_b", "id": "b"})
+    longer_by = F.length("text_b") - F.length("text_a")
+    in_order = (longer_by > 0) | ((longer_by == 0) & (F.col("text_a") < F.col("text_b")))
     # Spark does not foresee how much the signatures multiply the rows, and might broadcast them.
-    candidates = left.join(right.hint("merge"), ["signature", "block"]).where(F.col("text_a") < F.col("text_b"))
+    candidates = left.join(right.hint("merge"), ["signature", "block"]).where(in_order)
     measured = candidates.select("a", "b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
-    return measured.where(F.col("distance") >= 0).distinct()
+    return measured.where(F.col("distance") >= 0)
+
+
+def close_texts(texts: DataFrame) -> DataFrame:
+    """(a, b, distance) for the close pairs among distinct (block, text), each of which has an ``id``."""
+    is_crowded, hashed = F.col("count") > SMALL_BLOCK, texts.withColumn("group", F.xxhash64("block"))
+    sizes = with_true_size(hashed.groupBy("group").count().where(F.col("count") > 1))
+    rows, n_crowded = materialize_counting(lookup(hashed, sizes, "group", "inner"), is_crowded)
+    found, remaining = [], rows.where(~is_crowded).select("block", "text", "id")
+    if n_crowded:
+        own, sought = (_with_thirds(rows.where(is_crowded), of_partners) for of_partners in (False, True))
+        common = materialize(own.groupBy("signature").count().where(F.col("count") > MAX_TEXTS_PER_THIRD))
+        found.append(_meeting(*[lookup(side, common, "signature", "left_anti") for side in (own, sought)]))
+        remaining = remaining.union(lookup(sought, common, "signature", "left_semi").drop("signature").distinct())
+    signed = _signed(remaining)
+    return union_all([*found, _meeting(signed, signed)]).distinct()
 
 
 def _pairs_of_rows(pairs: DataFrame, grouped_rows: DataFrame) -> DataFrame:
     """Expand pairs of groups (a, b, distance) to pairs of their rows (id, group), two shards at a time."""
-    shard = F.struct("group.name", F.pmod(F.xxhash64("id"), F.col("group.n_shards")).alias("no"))
-    shards = grouped_rows.groupBy(shard.alias("shard")).agg(F.collect_list("id").alias("ids"))
+    shard = F.pmod(F.xxhash64("id"), F.col("group.n_shards")).alias("shard")
+    sharded = materialize(grouped_rows.select("group.name", shard, "id"))
     for side in ("a", "b"):
-        numbered = pairs.withColumn("no", F.explode(F.sequence(F.lit(0), F.col(f"{side}.n_shards") - 1)))
-        wanted = numbered.withColumn("shard", F.struct(f"{side}.name", "no")).repartition("shard")
-        pairs = wanted.join(shards, "shard").withColumnRenamed("ids", f"ids_{side}").drop("shard", "no")
-    one, other = F.col("one"), F.col("other")
-    return (
-        pairs.withColumn("one", F.explode("ids_a"))
-        .withColumn("other", F.explode("ids_b"))
-        .where((F.col("distance") > 0) | (one < other))
-        .select(F.least(one, other).alias("id_a"), F.greatest(one, other).alias("id_b"), "distance")
-    )
+        numbered = pairs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col(f"{side}.n_shards") - 1)))
+        wanted = numbered.withColumn("name", F.col(f"{side}.name")).drop(side).repartition("name", "shard")
+        pairs = wanted.join(sharded, ["name", "shard"]).withColumnRenamed("id", side).drop("name", "shard")
+    wanted = pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b")))
+    return wanted.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "distance")
 
 
 def close_pairs(rows: DataFrame) -> DataFrame:

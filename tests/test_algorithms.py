@@ -102,3 +102,25 @@ def test_long_texts_with_much_in_common_are_not_all_compared(spark):
     assert meetings.agg(F.max("n")).first()[0] <= similarity.SMALL_BLOCK
     pairs = [(f"{a:03}", f"{b:03}", _edits(names[a], names[b])) for a, b in combinations(range(len(names)), 2)]
     assert_rows(similarity.close_pairs(rows), *[pair for pair in pairs if pair[2] <= similarity.MAX_EDITS])
+
+
+@pytest.mark.parametrize("max_per_third", [0, 3, 1000])
+def test_only_texts_with_a_common_third_get_finer_signatures_and_no_pair_is_lost(spark, monkeypatch, max_per_third):
+    chance, names = random.Random(1), {""}
+    for length in (1, 2, 4, 5, 9, 13, similarity.MAX_DELETION_LENGTH - 1, similarity.MAX_DELETION_LENGTH + 1, 300):
+        original = "".join(chance.choices("abé📘", k=length))
+        for _ in range(25):
+            text = original
+            for _ in range(chance.randrange(3)):
+                at = chance.randrange(len(text) + 1)
+                text = text[:at] + chance.choice(["", *"abé📘"]) + text[at + chance.randrange(2) :]
+            names.add(text)
+    rows = [(f"{no:03}", "one day", text) for no, text in enumerate(sorted(names))]
+    signed, n_signed = similarity._signed, []
+    monkeypatch.setattr(similarity, "MAX_TEXTS_PER_THIRD", max_per_third)
+    monkeypatch.setattr(similarity, "_signed", lambda rest: n_signed.append(rest.count()) or signed(rest))
+
+    pairs = [(id_a, id_b, _edits(a, b)) for (id_a, _, a), (id_b, _, b) in combinations(rows, 2)]
+    found = similarity.close_pairs(texts(spark, "id block text", *rows))
+    assert_rows(found, *[pair for pair in pairs if pair[2] <= similarity.MAX_EDITS])
+    assert n_signed[0] in {0: [len(rows)], 3: range(1, len(rows)), 1000: [0]}[max_per_third]
