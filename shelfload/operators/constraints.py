@@ -12,8 +12,24 @@ from pyspark.sql import functions as F
 
 from shelfload.declarations import ForeignKey, Table, relations
 from shelfload.functions.text import loose_key, stored_length
-from shelfload.operators.frames import Tables, all_filled, any_of, column, labelled, union_all
-from shelfload.operators.joins import flag_matched, keep_matched, keys_missing_from, lookup, with_true_size
+from shelfload.operators.frames import (
+    Tables,
+    all_filled,
+    any_of,
+    column,
+    in_bounded_tasks,
+    is_large,
+    labelled,
+    union_all,
+)
+from shelfload.operators.joins import (
+    collapse_hot_copies,
+    flag_matched,
+    keep_matched,
+    keys_missing_from,
+    lookup,
+    with_true_size,
+)
 from shelfload.operators.key_counts import count_foreign_keys, count_primary_keys
 from shelfload.sources.scratch import materialize
 
@@ -229,18 +245,34 @@ def key_conflicts(data: Tables, tables: Sequence[Table]) -> DataFrame:
 
 
 def loose_key_collisions(data: Tables, tables: Sequence[Table]) -> DataFrame:
-    """Primary keys that differ as text but are one key to a database that ignores case and trailing spaces."""
-    keys = count_primary_keys(data, tables)
-    loose_parts = {part: loose_key(F.col(part).cast("string")) for part in keys.parts}
-    measures = {"n_spellings": F.count("*"), "n_rows": F.sum("n_rows"), "first_spelling": F.min("spelling")}
+    """Primary keys that differ as text but are one key to a database that ignores case and trailing spaces.
+
+    The keys of large tables are shuffled once, by their loose form, which serves both counts.
+    """
+    if not tables:
+        raise ValueError("the tables declare no such key")
+    parts = [f"part_{index}" for index in range(max(len(table.primary_key) for table in tables))]
+    loose_parts = {f"loose_{part}": loose_key(F.col(part)) for part in parts}
+
+    def keys_of(table_no: int) -> DataFrame:
+        key = tables[table_no].primary_key
+        padded = [*map(column, key), *[F.lit(None)] * (len(parts) - len(key))]
+        complete = data[tables[table_no].name].where(all_filled(key))
+        return complete.select(F.lit(table_no), *[value.cast("string") for value in padded]).toDF("table_no", *parts)
+
+    keys, group = union_all(map(keys_of, range(len(tables)))), [*loose_parts, "table_no"]
+    keys = collapse_hot_copies(keys, "n_rows") if is_large(keys) else keys.withColumn("n_rows", F.lit(1))
+    table_name = F.lit([table.name for table in tables])[F.col("table_no")]
+    spelling = F.concat_ws(",", *parts)
+    measures = {"n_spellings": F.count("*"), "n_rows": F.sum("n_rows"), "first_spelling": F.min(spelling)}
     return (
-        keys.rows.where("complete")
-        .withColumn("spelling", keys.key_text)
-        .withColumns(loose_parts)
-        .groupBy(*keys.parts, "check_no", "complete")
+        in_bounded_tasks(keys.withColumns(loose_parts), group)
+        .groupBy(*group, *parts)
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .groupBy(*group)
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .where(F.col("n_spellings") > 1)
-        .select(*keys.label("table_name"), keys.key_text.alias("loose_key"), *measures)
+        .select(table_name.alias("table_name"), F.concat_ws(",", *loose_parts).alias("loose_key"), *measures)
     )
 
 

@@ -92,6 +92,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_cores) if leaves_cores_idle else rows
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether one task per core would each hold more than ``BYTES_PER_TASK`` of the rows' source."""
+    return source_bytes(rows) > BYTES_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def in_bounded_tasks(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+    """Ahead of a join or aggregate by ``key``, shuffle a large input into as many tasks as its size calls for.
+
+    Left alone, Spark merges partitions by their compressed size, and keys compress so well that a task then
+    sorts or hashes millions of rows. This shuffle takes the place of the one that Spark would have added.
+    """
+    if not is_large(rows):
+        return rows
+    n_tasks = max(source_bytes(rows) // BYTES_PER_TASK, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(n_tasks, *map(column, key))
+
+
 def by_task_groups(rows: DataFrame) -> GroupedData:
     """The rows in groups of whole tasks, to merge their sketches in two levels. No level merges many in one task."""
     n_tasks = max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)

@@ -70,6 +70,16 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
     return hot
 
 
+def collapse_hot_copies(rows: DataFrame, count: str) -> DataFrame:
+    """The rows with a column ``count``. Those with very many copies become one; all others stay, unshuffled, with 1."""
+    columns = list(map(column, rows.columns))
+    row_hash, one = F.xxhash64(*columns), F.lit(1).cast("bigint")
+    if not (hot := [value for hashes in _hot_hashes(rows, row_hash).values() for value in hashes]):
+        return rows.withColumn(count, one)
+    collapsed = rows.where(row_hash.isin(hot)).groupBy(*columns).agg(F.count("*").alias(count))
+    return rows.where(~row_hash.isin(hot)).withColumn(count, one).union(collapsed)
+
+
 def _scattered(rows: DataFrame, n_salts: Column, key_hash: Column | None = None) -> DataFrame:
     """The rows with a ``_salt`` that is 0, or for hot rows depends on their place, so that even copies part ways.
 

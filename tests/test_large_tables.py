@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
+from shelfload.lending.tables import MEMBERS
 from shelfload.models import anomalies
+from shelfload.operators import constraints, frames
 from shelfload.queries.inputs import read_staged
-from tests.support import plan_of
+from shelfload.sources.scratch import materialize
+from tests.support import assert_rows, plan_of, texts
 
 
 def _shuffled_columns(rows: DataFrame) -> list[set[str]]:
@@ -21,3 +25,15 @@ def test_scoring_loans_leaves_checked_columns_behind(spark, sample_dir, no_broad
     after_books = [names for names in shuffled if "issued_id" in names and "title" in names]
     assert len(after_books) == 1
     assert not after_books[0] & {"issued_book_name", "catalogue_title", "issued_book_isbn", "issued_emp_id"}
+
+
+@pytest.mark.parametrize("n_tasks", [5, 10])
+def test_loose_keys_meet_in_as_many_tasks_as_their_size_calls_for(spark, monkeypatch, n_tasks):
+    ids = [*[f"M{number}" for number in range(200)], *["M1"] * 300, "m1", "M2 ", "M3", " M4", None]
+    members = materialize(texts(spark, "member_id", *zip(ids)))
+    monkeypatch.setattr(frames, "BYTES_PER_TASK", frames.source_bytes(members) // n_tasks)
+    found = constraints.loose_key_collisions({MEMBERS.name: members}, [MEMBERS])
+    assert re.findall(r"hashpartitioning\(loose_part.*, (\d+)\), (\w+)", plan_of(found)) == [
+        (str(n_tasks), "REPARTITION_BY_NUM")
+    ]
+    assert_rows(found, (MEMBERS.name, "m1", 2, 302, "M1"), (MEMBERS.name, "m2", 2, 2, "M2"))
