@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.operators.frames import column, estimated_bytes, shuffle_partitions
+from shelfload.operators.frames import column, estimated_bytes, in_bounded_tasks, shuffle_partitions
 from shelfload.sources.scratch import materialize
 
 On = str | Sequence[str] | Mapping[str, str]
@@ -54,7 +54,10 @@ def with_true_size(rows: DataFrame) -> DataFrame:
 
 def join_by_key(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join two sides that both have few rows per key, as after grouping by it. Their partitioning is reused."""
-    return left.join(F.broadcast(right) if fits_broadcast(right) else right.hint("merge"), list(_key_pairs(on)), how)
+    key = list(_key_pairs(on))
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key, how)
+    return in_bounded_tasks(left, key).join(right.hint("merge"), key, how)
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
@@ -131,8 +134,9 @@ def lookup(
     if fits_broadcast(parent, growth):
         return child.join(F.broadcast(parent), condition, how).drop(*keys.values())
     child, parent = _salted(child, parent, keys, child if like is None else like)
-    if "_salt" in child.columns:
+    if salted := "_salt" in child.columns:
         condition.append(F.col("_salt") == F.col("_parent_salt"))
+    child = in_bounded_tasks(child, [*keys, "_salt"] if salted else keys)
     return child.join(parent.hint("merge"), condition, how).drop(*keys.values(), "_salt", "_parent_salt")
 
 

@@ -7,12 +7,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfload.lending.tables import MEMBERS
+from shelfload.lending.tables import LOANS, MEMBERS
 from shelfload.models import anomalies
 from shelfload.operators import constraints, frames
+from shelfload.queries import quality, quality_sql
 from shelfload.queries.inputs import read_staged
 from shelfload.sources.scratch import materialize
-from tests.support import assert_rows, plan_of, texts
+from tests.support import assert_matches_sql, assert_rows, plan_of, texts
 
 
 def _shuffled_columns(rows: DataFrame) -> list[set[str]]:
@@ -20,6 +21,16 @@ def _shuffled_columns(rows: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", listed)) for listed in inputs]
 
 
+def _keys_of_bounded_tasks(rows: DataFrame) -> set[str]:
+    return set(re.findall(r"hashpartitioning\((\w+)#.*, 6\), REPARTITION_BY_NUM", plan_of(rows)))
+
+
+@pytest.fixture
+def loans_for_six_tasks(spark, sample_dir, no_broadcasts, monkeypatch):
+    loans = read_staged(spark, sample_dir, LOANS)[LOANS.name]
+    monkeypatch.setattr(frames, "BYTES_PER_TASK", frames.source_bytes(loans) // 6)
+
+
 def test_scoring_loans_leaves_checked_columns_behind(spark, sample_dir, no_broadcasts):
     shuffled = _shuffled_columns(anomalies._sound_loans(read_staged(spark, sample_dir)))
     after_books = [names for names in shuffled if "issued_id" in names and "title" in names]
@@ -37,3 +48,9 @@ def test_loose_keys_meet_in_as_many_tasks_as_their_size_calls_for(spark, monkeyp
         (str(n_tasks), "REPARTITION_BY_NUM")
     ]
     assert_rows(found, (MEMBERS.name, "m1", 2, 302, "M1"), (MEMBERS.name, "m2", 2, 2, "M2"))
+
+
+def test_timelines_are_joined_in_bounded_tasks(spark, sample_dir, loans_for_six_tasks):
+    found = quality.loan_timeline_violations(spark, sample_dir)
+    assert _keys_of_bounded_tasks(found) == {"issued_id", "issued_member_id"}
+    assert_matches_sql(found, quality_sql.LOAN_TIMELINE_VIOLATIONS, sample_dir)
