@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.functions.casts import MISSING_TOKENS, PLAIN_NUMBER, matches_whole, strict_date, tokens_to_null
-from shelfload.operators.frames import column, local_table
+from shelfload.operators.frames import column, computed_once, local_table
 from shelfload.sources.delivery import CsvFile, Delivery, fields_as_rows, is_well_formed
 
 # One bit per type, in the order in which types are tried. A column fits the bits that all its values share.
@@ -31,9 +31,9 @@ def _fitting_types(text: Column) -> Column:
 
 def typed_cells(parsed: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """(file_path, column_no, text, fits) for each field of the well-formed records, tokens made null."""
-    text = tokens_to_null(F.col("cell_text"), missing_tokens)
+    text = computed_once(tokens_to_null(F.col("cell_text"), missing_tokens))
     cells = fields_as_rows(parsed.where(is_well_formed())).select("file_path", "column_no", text.alias("text"))
-    return cells.withColumn("fits", _fitting_types(F.col("text")))
+    return cells.withColumn("fits", computed_once(_fitting_types(F.col("text"))))
 
 
 def inferred_type() -> Column:

@@ -72,3 +72,8 @@ def test_only_the_rows_of_repeated_keys_are_sorted_and_compared(spark, sample_di
     single, _, repeated = plan.partition("SortAggregate")
     assert "LeftAnti" in single and "Sort" not in single
     assert re.search("Join .*|Scan .*", repeated)[0].startswith("Join LeftSemi")
+
+
+def test_a_cell_is_unquoted_and_matched_once_in_the_search_for_losses(spark, sample_dir):
+    steps = plan_of(csv_files.inference_losses(spark, sample_dir)).split("\n\n")
+    assert [sum(pattern in step for step in steps) for pattern in ("true|false", "#N/A")] == [1, 1]
