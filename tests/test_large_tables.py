@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from shelfload.lending.tables import LOANS, MEMBERS
 from shelfload.models import anomalies
 from shelfload.operators import constraints, frames
-from shelfload.queries import quality, quality_sql
+from shelfload.queries import quality, quality_sql, reports, reports_sql
 from shelfload.queries.inputs import read_staged
 from shelfload.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows, plan_of, texts
@@ -54,3 +54,9 @@ def test_timelines_are_joined_in_bounded_tasks(spark, sample_dir, loans_for_six_
     found = quality.loan_timeline_violations(spark, sample_dir)
     assert _keys_of_bounded_tasks(found) == {"issued_id", "issued_member_id"}
     assert_matches_sql(found, quality_sql.LOAN_TIMELINE_VIOLATIONS, sample_dir)
+
+
+def test_revenue_is_joined_and_first_totalled_in_bounded_tasks(spark, sample_dir, loans_for_six_tasks):
+    found = reports.branch_monthly_revenue(spark, sample_dir)
+    assert _keys_of_bounded_tasks(found) == {"issued_id", "issued_book_isbn", "issued_emp_id"}
+    assert_matches_sql(found, reports_sql.BRANCH_MONTHLY_REVENUE, sample_dir)
