@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfload.lending.tables import LOANS, MEMBERS
-from shelfload.models import anomalies
+from shelfload.models import anomalies, late_returns
 from shelfload.operators import constraints, frames
 from shelfload.queries import quality, quality_sql, reports, reports_sql
-from shelfload.queries.inputs import read_staged
+from shelfload.queries.inputs import REPORT_DAY, read_staged
 from shelfload.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows, plan_of, texts
 
@@ -60,3 +60,8 @@ def test_revenue_is_joined_and_first_totalled_in_bounded_tasks(spark, sample_dir
     found = reports.branch_monthly_revenue(spark, sample_dir)
     assert _keys_of_bounded_tasks(found) == {"issued_id", "issued_book_isbn", "issued_emp_id"}
     assert_matches_sql(found, reports_sql.BRANCH_MONTHLY_REVENUE, sample_dir)
+
+
+def test_loans_are_labelled_late_or_punctual_in_bounded_tasks(spark, sample_dir, loans_for_six_tasks):
+    labelled = late_returns._labelled_loans(read_staged(spark, sample_dir), REPORT_DAY)
+    assert _keys_of_bounded_tasks(labelled) == {"issued_id", "issued_book_isbn"}
