@@ -65,3 +65,9 @@ def test_revenue_is_joined_and_first_totalled_in_bounded_tasks(spark, sample_dir
 def test_loans_are_labelled_late_or_punctual_in_bounded_tasks(spark, sample_dir, loans_for_six_tasks):
     labelled = late_returns._labelled_loans(read_staged(spark, sample_dir), REPORT_DAY)
     assert _keys_of_bounded_tasks(labelled) == {"issued_id", "issued_book_isbn"}
+
+
+def test_overdue_loans_are_joined_in_bounded_tasks(spark, sample_dir, loans_for_six_tasks):
+    found = reports.overdue_loans(spark, sample_dir)
+    assert _keys_of_bounded_tasks(found) == {"issued_id", "issued_member_id"}
+    assert_matches_sql(found, reports_sql.OVERDUE_LOANS, sample_dir)
