@@ -24,6 +24,7 @@ from shelfload.operators.frames import (
 )
 from shelfload.operators.joins import (
     collapse_hot_copies,
+    fits_broadcast,
     flag_matched,
     keep_matched,
     keys_missing_from,
@@ -62,6 +63,18 @@ def spelling_column(key: ForeignKey) -> str:
     return f"_spelling_of_{key.columns[0]}"
 
 
+def _flag_found(rows: DataFrame, parent: DataFrame, key: ForeignKey, like: DataFrame) -> DataFrame:
+    """The rows with ``_found``. A large parent meets only their keys, so whole rows stay put if few are missing."""
+    known = parent.select(*[column(parent_name).alias(name) for name, parent_name in key.on.items()])
+    if like is rows or fits_broadcast(known):
+        return flag_matched(rows, parent, key.on, "_found", like=like)
+    named = labelled(like.select(*map(column, key.columns)), _found=False).union(labelled(known, _found=True))
+    keys = named.groupBy(*map(column, key.columns)).agg(F.bool_or("_found").alias("_found"))
+    missing = materialize(keys.where(~F.col("_found")))
+    flagged = lookup(rows, missing, key.columns, like=like)
+    return flagged.withColumn("_found", F.coalesce("_found", all_filled(key.columns)))
+
+
 def flag_orphans(
     rows: DataFrame, keys: Sequence[ForeignKey], parents: Tables, flag: str, like: DataFrame | None = None
 ) -> DataFrame:
@@ -76,7 +89,7 @@ def flag_orphans(
             rows = with_parent_spelling(rows, parents[key.parent.name], key, spelling_column(key), like)
             rows = rows.withColumn("_found", column(spelling_column(key)).isNotNull())
         else:
-            rows = flag_matched(rows, parents[key.parent.name], key.on, "_found", like=like)
+            rows = _flag_found(rows, parents[key.parent.name], key, like)
         rows = rows.withColumn(flag, F.col(flag) | (needs_parent(key) & ~F.col("_found"))).drop("_found")
     return rows
 

@@ -122,8 +122,9 @@ def refresh_counting_matches(staged: Tables, tables: Sequence[Table], final: Nam
 
 
 def _new_sound_rows(delivered: DataFrame, table: Table, published: DataFrame) -> DataFrame:
+    """The delivery is stored first, since resolving its keys reads it three times."""
     key = table.primary_key
-    sound = unambiguous_rows(with_typed_keys(delivered, table), key).where(~is_too_long(table))
+    sound = unambiguous_rows(materialize(with_typed_keys(delivered, table)), key).where(~is_too_long(table))
     return join_by_key(sound, published.select(*map(column, key)), key, "left_anti")
 
 

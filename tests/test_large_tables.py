@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from shelfload.operators import constraints, frames
 from shelfload.queries import quality, quality_sql, reports, reports_sql
 from shelfload.queries.inputs import REPORT_DAY, read_staged
 from shelfload.sources.scratch import materialize
-from tests.support import assert_matches_sql, assert_rows, plan_of, texts
+from tests.support import assert_matches_sql, assert_rows, plan_of, settings, texts
 
 
 def _shuffled_columns(rows: DataFrame) -> list[set[str]]:
@@ -71,3 +72,15 @@ def test_overdue_loans_are_joined_in_bounded_tasks(spark, sample_dir, loans_for_
     found = reports.overdue_loans(spark, sample_dir)
     assert _keys_of_bounded_tasks(found) == {"issued_id", "issued_member_id"}
     assert_matches_sql(found, reports_sql.OVERDUE_LOANS, sample_dir)
+
+
+def test_rows_are_not_shuffled_to_find_the_few_orphans_of_a_large_parent(spark):
+    ids = [sha256(bytes(number)).hexdigest() for number in range(2000)]
+    parents = {MEMBERS.name: materialize(texts(spark, "member_id", *zip(ids), (None,)))}
+    expected = [("L1", ids[0], False), ("L2", "unknown", True), ("L2", "unknown", True), ("L3", None, False)]
+    staged = materialize(texts(spark, "issued_id issued_member_id", *[row[:2] for row in expected]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        rows = staged.dropna(subset=["issued_id"])
+        flagged = constraints.flag_orphans(rows, [LOANS.key_to(MEMBERS)], parents, "orphan", like=staged)
+        assert not _shuffled_columns(flagged)
+        assert_rows(flagged, *expected)
