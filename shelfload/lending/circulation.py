@@ -17,7 +17,7 @@ from shelfload.lending.tables import BOOKS, BRANCH, EMPLOYEES, LOANS, MEMBERS, R
 from shelfload.operators.changes import as_of_day
 from shelfload.operators.conform import conform, trusted_rows
 from shelfload.operators.frames import Tables, local_table
-from shelfload.operators.joins import join_by_key, lookup, with_true_size
+from shelfload.operators.joins import distinct_for_join, join_by_key, lookup, with_true_size
 from shelfload.operators.ordering import top_per_group, with_sum_before
 
 LOAN_PERIOD_DAYS = 30
@@ -31,7 +31,7 @@ def with_return_days(loans: DataFrame, returns: DataFrame) -> DataFrame:
 
 def with_is_open(loans: DataFrame, returns: DataFrame) -> DataFrame:
     """One-per-key loans with ``is_open``: whether no staged return names them."""
-    returned = returns.select("issued_id").distinct().withColumn("is_open", F.lit(False))
+    returned = distinct_for_join(returns.select("issued_id"), "issued_id", loans).withColumn("is_open", F.lit(False))
     return join_by_key(loans, returned, "issued_id", "left").fillna({"is_open": True})
 
 
@@ -75,11 +75,12 @@ def ledger(staged: Tables) -> DataFrame:
 def overdue(staged: Tables, report_day: date, period_days: int = LOAN_PERIOD_DAYS) -> DataFrame:
     """The loans still out beyond the loan period on a day. An undated return counts as back."""
     returned_later = try_date(F.col("return_date")) > F.lit(report_day)
-    back = staged[RETURNS.name].where(~returned_later.eqNullSafe(True)).select("issued_id").distinct()
+    back = staged[RETURNS.name].where(~returned_later.eqNullSafe(True))
     days_overdue = F.datediff(F.lit(report_day), "issued_date") - period_days
     loans = trusted_rows(staged[LOANS.name], LOANS).select("issued_id", "issued_member_id", "issued_date")
     due = loans.withColumn("days_overdue", days_overdue).where(F.col("days_overdue") > 0)
-    late = join_by_key(due, back, "issued_id", "left_anti")
+    # An anti join would be run twice, once for the loans with a single row and once for those with copies.
+    late = with_is_open(due, back).where("is_open")
     members = trusted_rows(staged[MEMBERS.name], MEMBERS).select("member_id", "member_name")
     return lookup(late, members, {"issued_member_id": "member_id"}, like=staged[LOANS.name]).select(
         "issued_id", F.col("issued_member_id").alias("member_id"), "member_name", "issued_date", "days_overdue"

@@ -97,15 +97,17 @@ def is_large(rows: DataFrame) -> bool:
     return source_bytes(rows) > BYTES_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism
 
 
-def in_bounded_tasks(rows: DataFrame, key: Iterable[str]) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, key: Iterable[str], beside: DataFrame | None = None) -> DataFrame:
     """Ahead of a join or aggregate by ``key``, shuffle a large input into as many tasks as its size calls for.
 
     Left alone, Spark merges partitions by their compressed size, and keys compress so well that a task then
     sorts or hashes millions of rows. This shuffle takes the place of the one that Spark would have added.
+    With the join's other side as ``beside``, the larger of the two decides, so that both get the same tasks.
     """
-    if not is_large(rows):
+    larger = rows if beside is None else max(rows, beside, key=source_bytes)
+    if not is_large(larger):
         return rows
-    n_tasks = max(source_bytes(rows) // BYTES_PER_TASK, shuffle_partitions(rows.sparkSession))
+    n_tasks = max(source_bytes(larger) // BYTES_PER_TASK, shuffle_partitions(rows.sparkSession))
     return rows.repartition(n_tasks, *map(column, key))
 
 

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfload.operators.frames import column, estimated_bytes, in_bounded_tasks, shuffle_partitions
+from shelfload.operators.frames import column, estimated_bytes, in_bounded_tasks, is_large, shuffle_partitions
 from shelfload.sources.scratch import materialize
 
 On = str | Sequence[str] | Mapping[str, str]
@@ -30,6 +30,8 @@ DECOMPRESSION = 4
 PIECES_PER_TASK = 8
 # Hot keys are found in a sample that has this many rows for each such piece.
 SAMPLED_ROWS_PER_PIECE = 100
+# Spark moves these joins ahead of a repartition of their left side, so only the right side can size their tasks.
+FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 def _key_pairs(on: On) -> dict[str, str]:
@@ -53,11 +55,14 @@ def with_true_size(rows: DataFrame) -> DataFrame:
 
 
 def join_by_key(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two sides that both have few rows per key, as after grouping by it. Their partitioning is reused."""
+    """Join two sides that both have few rows per key, as after grouping by it. Large ones meet in bounded tasks."""
     key = list(_key_pairs(on))
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
-    return in_bounded_tasks(left, key).join(right.hint("merge"), key, how)
+    # Left as it is, a right side that has been grouped by the key would impose its own number of tasks.
+    right = in_bounded_tasks(right, key, beside=left)
+    left = left if how in FILTERING_JOINS else in_bounded_tasks(left, key, beside=right)
+    return left.join(right.hint("merge"), key, how)
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
@@ -83,6 +88,14 @@ def collapse_hot_copies(rows: DataFrame, count: str) -> DataFrame:
     return rows.where(~row_hash.isin(hot)).withColumn(count, one).union(collapsed)
 
 
+def distinct_for_join(rows: DataFrame, on: str | Sequence[str], beside: DataFrame) -> DataFrame:
+    """The distinct rows. Large ones are shuffled once, into the tasks in which ``join_by_key`` adds ``beside``."""
+    if fits_broadcast(rows) or not (is_large(rows) or is_large(beside)):
+        return rows.distinct()
+    thinned = collapse_hot_copies(rows, "_n_copies").drop("_n_copies")
+    return in_bounded_tasks(thinned, _key_pairs(on), beside).distinct()
+
+
 def _scattered(rows: DataFrame, n_salts: Column, key_hash: Column | None = None) -> DataFrame:
     """The rows with a ``_salt`` that is 0, or for hot rows depends on their place, so that even copies part ways.
 
@@ -134,9 +147,14 @@ def lookup(
     if fits_broadcast(parent, growth):
         return child.join(F.broadcast(parent), condition, how).drop(*keys.values())
     child, parent = _salted(child, parent, keys, child if like is None else like)
-    if salted := "_salt" in child.columns:
+    if "_salt" in child.columns:
         condition.append(F.col("_salt") == F.col("_parent_salt"))
-    child = in_bounded_tasks(child, [*keys, "_salt"] if salted else keys)
+        keys["_salt"] = "_parent_salt"
+    if how in FILTERING_JOINS and not null_matches_null:
+        wanted = parent.select(*keys.values()).toDF(*keys)
+        parent = in_bounded_tasks(wanted, keys, beside=child).toDF(*keys.values())
+    else:
+        child = in_bounded_tasks(child, keys)
     return child.join(parent.hint("merge"), condition, how).drop(*keys.values(), "_salt", "_parent_salt")
 
 
@@ -171,7 +189,8 @@ def drop_matched(child: DataFrame, parent: DataFrame, on: On, *, like: DataFrame
 
 def keys_missing_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct values of ``key`` that the rows have and the other table lacks. Nulls count as missing."""
-    return join_by_key(_distinct_keys(rows, key), _distinct_keys(other, key), key, "left_anti")
+    own, others = (side.select(*map(column, key)) for side in (rows, other))
+    return join_by_key(distinct_for_join(own, key, others), distinct_for_join(others, key, own), key, "left_anti")
 
 
 def orphans(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:

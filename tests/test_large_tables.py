@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfload.lending.tables import LOANS, MEMBERS
 from shelfload.models import anomalies, late_returns
-from shelfload.operators import constraints, frames
+from shelfload.operators import constraints, frames, joins
 from shelfload.queries import quality, quality_sql, reports, reports_sql
 from shelfload.queries.inputs import REPORT_DAY, read_staged
 from shelfload.sources.scratch import materialize
@@ -26,6 +26,17 @@ def _keys_of_bounded_tasks(rows: DataFrame) -> set[str]:
     return set(re.findall(r"hashpartitioning\((\w+)#.*, 6\), REPARTITION_BY_NUM", plan_of(rows)))
 
 
+def _tasks_of_joins(rows: DataFrame, key: str) -> set[int]:
+    """In how many tasks the sort-merge joins on a column really run, wherever Spark has moved them."""
+    steps, counts = [rows._jdf.queryExecution().executedPlan().initialPlan()], set()
+    while steps:
+        step = steps.pop()
+        steps += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "SortMergeJoin" and f"{key}#" in step.leftKeys().toString():
+            counts.add(step.outputPartitioning().numPartitions())
+    return counts
+
+
 @pytest.fixture
 def loans_for_six_tasks(spark, sample_dir, no_broadcasts, monkeypatch):
     loans = read_staged(spark, sample_dir, LOANS)[LOANS.name]
@@ -74,6 +85,37 @@ def test_overdue_loans_are_joined_in_bounded_tasks(spark, sample_dir, loans_for_
     assert_matches_sql(found, reports_sql.OVERDUE_LOANS, sample_dir)
 
 
+def test_overdue_loans_meet_their_returns_in_as_many_tasks_as_were_asked_for(spark, sample_dir, loans_for_six_tasks):
+    assert _tasks_of_joins(reports.overdue_loans(spark, sample_dir), "issued_id") == {6}
+
+
+@pytest.mark.parametrize(
+    ("join", "how", "kept"),
+    [
+        (joins.join_by_key, "inner", ["L1"]),
+        (joins.join_by_key, "left_anti", ["L2", None]),
+        (joins.lookup, "left_anti", ["L2", None]),
+        (joins.lookup, "left_semi", ["L1"]),
+    ],
+)
+def test_a_join_to_grouped_keys_runs_in_bounded_tasks(spark, no_broadcasts, monkeypatch, join, how, kept):
+    loans = materialize(texts(spark, "issued_id", ("L1",), ("L2",), (None,)))
+    returned = texts(spark, "issued_id", ("L1",), ("L1",), ("L3",), (None,)).distinct()
+    monkeypatch.setattr(frames, "BYTES_PER_TASK", frames.source_bytes(loans) // 7)
+    joined = join(loans, returned, "issued_id", how)
+    assert _tasks_of_joins(joined, "issued_id") == {7}
+    assert_rows(joined, *zip(kept))
+
+
+def test_large_sides_are_shuffled_once_to_find_missing_keys(spark, no_broadcasts, monkeypatch):
+    returns = materialize(texts(spark, "issued_id", *[("L1",), ("L2",)] * 200, ("L3",), (None,), (None,)))
+    monkeypatch.setattr(frames, "BYTES_PER_TASK", frames.source_bytes(returns) // 7)
+    missing = joins.keys_missing_from(returns, texts(spark, "issued_id", ("L1",), (None,)), ["issued_id"])
+    assert _tasks_of_joins(missing, "issued_id") == {7}
+    assert plan_of(missing).count("REPARTITION_BY_NUM") == 2
+    assert_rows(missing, ("L2",), ("L3",), (None,))
+
+
 def test_rows_are_not_shuffled_to_find_the_few_orphans_of_a_large_parent(spark):
     ids = [sha256(bytes(number)).hexdigest() for number in range(2000)]
     parents = {MEMBERS.name: materialize(texts(spark, "member_id", *zip(ids), (None,)))}
