@@ -25,8 +25,8 @@ LOAN_PERIOD_DAYS = 30
 
 def with_return_days(loans: DataFrame, returns: DataFrame) -> DataFrame:
     """One-per-key loans, once for each distinct ``return_date``. No loan has more than the calendar has days."""
-    days = returns.select("issued_id", try_date(F.col("return_date")).alias("return_date")).distinct()
-    return join_by_key(loans, days, "issued_id", "left")
+    days = returns.select("issued_id", try_date(F.col("return_date")).alias("return_date"))
+    return join_by_key(loans, distinct_for_join(days, "issued_id", loans), "issued_id", "left")
 
 
 def with_is_open(loans: DataFrame, returns: DataFrame) -> DataFrame:

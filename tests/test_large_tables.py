@@ -79,6 +79,12 @@ def test_loans_are_labelled_late_or_punctual_in_bounded_tasks(spark, sample_dir,
     assert _keys_of_bounded_tasks(labelled) == {"issued_id", "issued_book_isbn"}
 
 
+def test_return_days_are_made_distinct_in_the_tasks_that_label_their_loans(spark, sample_dir, loans_for_six_tasks):
+    labelled = late_returns._labelled_loans(read_staged(spark, sample_dir), REPORT_DAY)
+    assert _tasks_of_joins(labelled, "issued_id") == {6}
+    assert sum("return_date" in names for names in _shuffled_columns(labelled)) == 1
+
+
 def test_overdue_loans_are_joined_in_bounded_tasks(spark, sample_dir, loans_for_six_tasks):
     found = reports.overdue_loans(spark, sample_dir)
     assert _keys_of_bounded_tasks(found) == {"issued_id", "issued_member_id"}
