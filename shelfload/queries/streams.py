@@ -38,7 +38,7 @@ def stream_match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold each arriving return back until its loan has arrived; return them all as 'loaded' or 'waiting'."""
     returns, loans = read_staged(spark, data_dir, RETURNS, LOANS).values()
     job = partial(loads.load_when_parent_arrives, table=RETURNS, key=RETURNS.key_to(LOANS))
-    written = replay([returns, loans], job)
+    written = replay([returns.select(*RETURNS.columns), loans.select(*LOANS.primary_key)], job)
     loaded = written.read(RETURNS.name).withColumn("status", F.lit("loaded"))
     return loaded.unionByName(written.read(loads.WAITING).withColumn("status", F.lit("waiting")))
 

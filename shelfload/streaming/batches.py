@@ -20,6 +20,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor's partitions share one cache, so its memory does not grow with their number.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # A batch is cached only while it is written, and a dictionary of its ids would cost time and save nothing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 _STARTING = Lock()

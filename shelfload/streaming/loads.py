@@ -14,7 +14,7 @@ from shelfload.concurrency import run_concurrently
 from shelfload.declarations import ForeignKey, Table
 from shelfload.operators.conform import conform, with_typed_keys
 from shelfload.operators.frames import all_filled, column
-from shelfload.operators.joins import keep_matched, lookup
+from shelfload.operators.joins import lookup, with_true_size
 from shelfload.operators.rows import add_counts, latest_rows
 from shelfload.plans.stage import ERROR_BUDGET, draft_accepted
 from shelfload.sources.buckets import TouchedBuckets
@@ -80,10 +80,6 @@ def load_new_rows(staged: DataFrame, table: Table, target: StreamTarget) -> Stre
     return target.start(first_copies.unionByName(staged.where(~has_key)), draft, stateful=True)
 
 
-def _not_known(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_known").isNull()).drop("_known")
-
-
 def load_when_parent_arrives(
     children: DataFrame, parents: DataFrame, table: Table, key: ForeignKey, target: StreamTarget
 ) -> StreamingQuery:
@@ -91,6 +87,7 @@ def load_when_parent_arrives(
 
     The state remembers which keys have a parent, and whether a child came first. A batch learns that for
     each key that either stream mentions in it, so it never has to search the parents that came before.
+    Only the keys that hold rows back or release them are passed on; a child of any other key has its parent.
     It reads the waiting rows only if it releases some, and then notes their keys instead of rewriting the rest.
     """
     tables, children = target.namespace, conform(children, table)
@@ -99,28 +96,44 @@ def load_when_parent_arrives(
     )
     parent_is_new = F.min(F.when(F.col("by_parent"), F.col("_seen"))) == F.max("_seen")
     sighted = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known"), parent_is_new.alias("_arrived"))
-    releases_rows = F.col("_arrived") & ~F.col("is_new") & all_filled(key.columns)
-    known = sighted.where("_known").select(*key.columns, "_known", releases_rows.alias("_released"))
+    has_key, releases_rows = all_filled(key.columns), F.col("_arrived") & ~F.col("is_new")
+    notable = sighted.where(has_key & (~F.col("_known") | releases_rows))
+    notices = notable.select(*key.columns, F.col("_known").alias("_released"))
+    is_child, is_release = F.isnull("_released"), F.col("_released")
     still_waiting = without_flagged_keys(table.columns, key.columns, "_released")
 
-    def draft(batch: DataFrame) -> list[Version]:
-        keys = batch.where("_known").select(*key.columns, "_known")
-        releases, n_releases = materialize_counting(batch.where("_released").drop("_known"))
-        with cached(lookup(_not_known(batch), keys, key.columns)) as matched:
-            loaded = matched.where("_known").drop("_known")
-            if n_releases:
-                # A key is released only once, so no earlier release can concern these rows.
-                stored = tables.scan(replace(tables.versions()[WAITING], query=None))
-                loaded = loaded.unionByName(keep_matched(stored, releases, key.columns))
-            added, waiting = run_concurrently(
+    def arrivals(batch: DataFrame) -> DataFrame:
+        unknown = with_true_size(batch.where(~is_release).select(*key.columns)).withColumn("_waits", F.lit(True))
+        rows = lookup(batch.where(is_child).drop("_released"), unknown, key.columns)
+        return rows.withColumn("_waits", F.coalesce("_waits", ~has_key))
+
+    def draft_released(releases: DataFrame) -> Version | None:
+        keys, n_keys = materialize_counting(releases.select(*key.columns))
+        written = None
+        if n_keys:
+            # A key is released only once, so no earlier release can concern these rows.
+            stored = tables.scan(replace(tables.versions()[WAITING], query=None)).where(is_child).drop("_released")
+            written = tables.draft(table.name, lookup(stored, keys, key.columns, "left_semi"))
+        release(keys)
+        return written
+
+    def draft_arrivals(batch: DataFrame) -> list[Version]:
+        with cached(arrivals(batch)) as rows:
+            loaded, held = (rows.where(F.col("_waits") == waits).drop("_waits") for waits in (False, True))
+            changes = held.unionByName(batch.where(is_release), allowMissingColumns=True)
+            return run_concurrently(
                 tables.spark,
-                partial(tables.draft, table.name, loaded.drop("_released")),
-                partial(draft_changes, tables, WAITING, _not_known(matched).unionByName(releases), still_waiting),
+                partial(tables.draft, table.name, loaded),
+                partial(draft_changes, tables, WAITING, changes, still_waiting),
             )
-        release(releases)
-        return [tables.appended(added), waiting]
 
-    return target.start(children.unionByName(known, allowMissingColumns=True), draft, stateful=True)
+    def draft(batch: DataFrame) -> list[Version]:
+        (added, waiting), released = run_concurrently(
+            tables.spark, partial(draft_arrivals, batch), partial(draft_released, batch.where(is_release))
+        )
+        return [tables.appended(added.added_to(released)), waiting]
+
+    return target.start(children.unionByName(notices, allowMissingColumns=True), draft, stateful=True)
 
 
 def keep_latest(updates: DataFrame, table: Table, order_by: Sequence[str], target: StreamTarget) -> StreamingQuery:

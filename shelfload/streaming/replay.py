@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.concurrency import map_concurrently
-from shelfload.operators.frames import estimated_bytes, shuffle_partitions
+from shelfload.operators.frames import estimated_bytes, shuffle_partitions, source_bytes
 from shelfload.sources.filesystem import FileSystem, literal_path
 from shelfload.sources.namespace import Namespace
 from shelfload.sources.scratch import PLAIN_ENCODING, scratch_folder
@@ -20,12 +20,15 @@ N_DELIVERIES = 3
 MAX_BATCH_BYTES = 1 << 40
 # Each batch opens and saves the state of every partition, which is not worth doing for less input than this.
 MIN_BYTES_PER_PARTITION = 512 << 10
+# With more input than this, a partition's keys outgrow the caches, and each one takes longer to look up.
+MAX_BYTES_PER_PARTITION = 8 << 20
 
 
 def _state_partitions(tables: Sequence[DataFrame]) -> int:
-    """As many as shuffles have, unless the tables are small."""
+    """As many as shuffles have, unless the tables are too small or too large for that."""
     n_worthwhile = 1 + sum(map(estimated_bytes, tables)) // MIN_BYTES_PER_PARTITION
-    return min(n_worthwhile, shuffle_partitions(tables[0].sparkSession))
+    n_needed = sum(map(source_bytes, tables)) // MAX_BYTES_PER_PARTITION
+    return max(n_needed, min(n_worthwhile, shuffle_partitions(tables[0].sparkSession)))
 
 
 def watch_folder(like: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload import Field, ForeignKey, Namespace, Table
+from shelfload.operators.frames import source_bytes
 from shelfload.plans.load import resume_load
 from shelfload.sources import buckets
-from shelfload.streaming import loads, monitors
+from shelfload.sources.scratch import materialize
+from shelfload.streaming import batches, loads, monitors
 from shelfload.streaming.batches import StreamTarget
 from shelfload.streaming.replay import replay, watch_folder
 from tests.support import assert_rows, failing, files_under, texts
@@ -104,6 +107,35 @@ def test_a_child_waits_until_its_parent_has_arrived(spark, tmp_path):
     assert_rows(feed.read(loads.WAITING), ("V2", None), ("V3", "never"))
 
 
+def test_a_batch_carries_only_the_keys_that_hold_rows_back_or_release_them(spark, tmp_path, monkeypatch):
+    def start(visits: DataFrame, cards: DataFrame, target: StreamTarget) -> StreamingQuery:
+        return loads.load_when_parent_arrives(visits, cards, VISIT, VISIT.key_to(CARD), target)
+
+    @contextmanager
+    def counted(batch: DataFrame) -> Iterator[DataFrame]:
+        with cached(batch):
+            sizes.append(batch.count())
+            yield batch
+
+    sizes, cached = [], batches.cached
+    monkeypatch.setattr(batches, "cached", counted)
+    feed = Feed(spark, tmp_path, start, "visit_id card", "card_id")
+    feed.deliver([("V1", "C1"), ("V2", "late"), ("V3", None)], [(f"C{no}",) for no in range(100)])
+    feed.deliver([("V4", "C2"), ("V5", "late")], [("late",), ("C3",), ("unused",), (None,)])
+    assert sizes == [3 + 1, 2 + 1]
+    assert_rows(feed.read(VISIT.name), ("V1", "C1"), ("V2", "late"), ("V4", "C2"), ("V5", "late"))
+    assert_rows(feed.read(loads.WAITING), ("V3", None))
+
+
+def test_a_replay_divides_its_state_by_the_size_of_large_tables(spark, monkeypatch):
+    cards = [(f"C{number}", None) for number in range(30)]
+    stored = materialize(texts(spark, "card_id since", *cards))
+    monkeypatch.setattr("shelfload.streaming.replay.MAX_BYTES_PER_PARTITION", source_bytes(stored) // 5)
+    written = replay([stored], partial(loads.load_new_rows, table=CARD), n_deliveries=1)
+    assert len(list(Path(written.path.removeprefix("file:")).glob("_progress/state/0/[0-9]*"))) == 5
+    assert_rows(written.read(CARD.name), *cards)
+
+
 def test_a_late_update_never_displaces_a_newer_one(spark, tmp_path):
     def start(updates: DataFrame, target: StreamTarget) -> StreamingQuery:
         return loads.keep_latest(updates, CARD, ["sent"], target)
