@@ -23,6 +23,7 @@ from shelfload.operators.frames import (
     union_all,
 )
 from shelfload.operators.joins import (
+    KeySample,
     collapse_hot_copies,
     fits_broadcast,
     flag_matched,
@@ -75,21 +76,38 @@ def _flag_found(rows: DataFrame, parent: DataFrame, key: ForeignKey, like: DataF
     return flagged.withColumn("_found", F.coalesce("_found", all_filled(key.columns)))
 
 
+def _values_by_column(rows: DataFrame, names: Sequence[str]) -> Tables:
+    """For each of these text columns, a table with all its values. Several are collected in one scan and stored."""
+    if len(names) < 2:
+        return dict.fromkeys(names, rows)
+    cells = rows.select(F.posexplode(F.array(*map(column, names))).alias("column_no", "value"))
+    stored = materialize(cells.distinct(), partition_by="column_no")
+    return {name: stored.where(F.col("column_no") == no).select("value").toDF(name) for no, name in enumerate(names)}
+
+
 def flag_orphans(
-    rows: DataFrame, keys: Sequence[ForeignKey], parents: Tables, flag: str, like: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[ForeignKey],
+    parents: Tables,
+    flag: str,
+    like: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """The rows with a boolean column ``flag``: whether any of ``keys`` is broken.
 
-    ``like`` may give a cheaper DataFrame that has all the rows' key values.
+    ``like`` may give a cheaper DataFrame that has all the rows' key values, and ``sample`` their loose keys.
     """
     like = rows if like is None else like
+    loose_columns = sorted({key.columns[0] for key in keys if key.loose})
+    values, sample = _values_by_column(like, loose_columns), sample or KeySample(like, loose_columns)
     rows = rows.withColumn(flag, F.lit(False))
     for key in keys:
+        parent = parents[key.parent.name]
         if key.loose:
-            rows = with_parent_spelling(rows, parents[key.parent.name], key, spelling_column(key), like)
+            rows = with_parent_spelling(rows, parent, key, spelling_column(key), values[key.columns[0]], sample)
             rows = rows.withColumn("_found", column(spelling_column(key)).isNotNull())
         else:
-            rows = _flag_found(rows, parents[key.parent.name], key, like)
+            rows = _flag_found(rows, parent, key, like)
         rows = rows.withColumn(flag, F.col(flag) | (needs_parent(key) & ~F.col("_found"))).drop("_found")
     return rows
 
@@ -290,19 +308,27 @@ def loose_key_collisions(data: Tables, tables: Sequence[Table]) -> DataFrame:
 
 
 def with_parent_spelling(
-    child: DataFrame, parent: DataFrame, key: ForeignKey, spelling: str, like: DataFrame | None = None
+    child: DataFrame,
+    parent: DataFrame,
+    key: ForeignKey,
+    spelling: str,
+    like: DataFrame | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """The child with a column ``spelling``: the parent's key that is its own but for case and trailing spaces.
 
     That is the identical one if it exists, else the smallest, else null. ``like`` may give a cheaper
-    DataFrame that has all the child's key values.
+    DataFrame that has all the child's key values. Its hot keys are taken for the child's, unless there is a ``sample``.
     """
     [(name, parent_name)], like = key.on.items(), child if like is None else like
     loose, known = loose_key(column(name)), parent.select(column(parent_name).alias(name))
-    inexact = materialize(keys_missing_from(like, known, [name])).withColumn("_loose", loose)
-    spellings = keep_matched(known.withColumn("_loose", loose), inexact, "_loose")
+    loosened = known.withColumn("_loose", loose)
+    sample, known_sample = sample or KeySample(like, [name]), KeySample(loosened, loosened.columns)
+    missing = keys_missing_from(like, known, [name], like=sample, other_like=known_sample)
+    inexact = materialize(missing).withColumn("_loose", loose)
+    spellings = keep_matched(loosened, inexact, "_loose", like=known_sample)
     smallest = spellings.groupBy("_loose").agg(F.min(column(name)).alias("_smallest"))
     # Only the few keys without an exact match meet the child's rows, each with its replacement or null.
     replacements = with_true_size(lookup(inexact, smallest, "_loose"))
     resolved = F.when(F.col("_loose").isNull(), column(name)).otherwise(F.col("_smallest"))
-    return lookup(child, replacements, name, like=like).withColumn(spelling, resolved).drop("_loose", "_smallest")
+    return lookup(child, replacements, name, like=sample).withColumn(spelling, resolved).drop("_loose", "_smallest")

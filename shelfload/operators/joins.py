@@ -8,6 +8,7 @@ for, and only their parent rows are copied to meet them.
 ``on`` is a column name, a list of names, or a mapping from the child's names to the parent's.
 ``like`` may give a cheaper DataFrame with about the child's key distribution, such as the table that
 it was derived from. It is searched for hot keys in the child's place and never changes a result.
+Several joins of one table can share a ``KeySample`` of it as their ``like``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,34 +67,56 @@ def join_by_key(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right.hint("merge"), key, how)
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
-    """The hashes of the keys that would take up a large part of a task, by the number of salts that they need."""
+def _draw_sample(rows: DataFrame) -> tuple[DataFrame, float]:
+    """A sample in which to look for hot keys, and how many of its rows stand for one piece of a task."""
     n_pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     n_rows = max(rows.count(), 1)
     n_sampled = min(n_rows, SAMPLED_ROWS_PER_PIECE * n_pieces)
-    piece = max(n_sampled / n_pieces, 1)
-    counts = rows.select(key_hash.alias("hash")).sample(n_sampled / n_rows, seed=0).groupBy("hash").count()
+    return rows.sample(n_sampled / n_rows, seed=0), max(n_sampled / n_pieces, 1)
+
+
+class KeySample:
+    """One sample of a table's key columns for all its joins. It is drawn and stored when the first one needs it."""
+
+    def __init__(self, rows: DataFrame, columns: Iterable[str]) -> None:
+        self._keys = rows.select(*map(column, columns))
+
+    @cached_property
+    def drawn(self) -> tuple[DataFrame, float]:
+        sample, piece = _draw_sample(self._keys)
+        return materialize(sample), piece
+
+
+Like = DataFrame | KeySample
+
+
+def _hot_hashes(rows: Like, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys that would take up a large part of a task, by the number of salts that they need."""
+    sample, piece = rows.drawn if isinstance(rows, KeySample) else _draw_sample(rows)
+    counts = sample.select(key_hash.alias("hash")).groupBy("hash").count()
     hot = defaultdict(list)
     for value, count in counts.where(F.col("count") > piece).collect():
         hot[4 ** math.ceil(math.log(count / piece, 4))].append(value)
     return hot
 
 
-def collapse_hot_copies(rows: DataFrame, count: str) -> DataFrame:
+def collapse_hot_copies(rows: DataFrame, count: str, like: Like | None = None) -> DataFrame:
     """The rows with a column ``count``. Those with very many copies become one; all others stay, unshuffled, with 1."""
-    columns = list(map(column, rows.columns))
+    columns, like = list(map(column, rows.columns)), rows if like is None else like
     row_hash, one = F.xxhash64(*columns), F.lit(1).cast("bigint")
-    if not (hot := [value for hashes in _hot_hashes(rows, row_hash).values() for value in hashes]):
+    if not (hot := [value for hashes in _hot_hashes(like, row_hash).values() for value in hashes]):
         return rows.withColumn(count, one)
     collapsed = rows.where(row_hash.isin(hot)).groupBy(*columns).agg(F.count("*").alias(count))
     return rows.where(~row_hash.isin(hot)).withColumn(count, one).union(collapsed)
 
 
-def distinct_for_join(rows: DataFrame, on: str | Sequence[str], beside: DataFrame) -> DataFrame:
+def distinct_for_join(
+    rows: DataFrame, on: str | Sequence[str], beside: DataFrame, like: Like | None = None
+) -> DataFrame:
     """The distinct rows. Large ones are shuffled once, into the tasks in which ``join_by_key`` adds ``beside``."""
     if fits_broadcast(rows) or not (is_large(rows) or is_large(beside)):
         return rows.distinct()
-    thinned = collapse_hot_copies(rows, "_n_copies").drop("_n_copies")
+    thinned = collapse_hot_copies(rows, "_n_copies", like).drop("_n_copies")
     return in_bounded_tasks(thinned, _key_pairs(on), beside).distinct()
 
 
@@ -110,7 +134,7 @@ def _scattered(rows: DataFrame, n_salts: Column, key_hash: Column | None = None)
     return in_order.withColumn("_salt", F.when(n_salts > 1, salt).otherwise(0))
 
 
-def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _salted(child: DataFrame, parent: DataFrame, keys: dict[str, str], like: Like) -> tuple[DataFrame, DataFrame]:
     """Both sides with a salt column that is 0 for all but the hot keys; unchanged if no key is hot."""
     common = child.select(*map(column, keys)).union(parent.select(*keys.values())).schema
 
@@ -133,7 +157,7 @@ def lookup(
     how: str = "left",
     *,
     null_matches_null: bool = False,
-    like: DataFrame | None = None,
+    like: Like | None = None,
     growth: int = 1,
 ) -> DataFrame:
     """Join the child to a parent that has one row per key, or a few, adding the parent's other columns."""
@@ -177,7 +201,7 @@ def flag_matched(
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def keep_matched(child: DataFrame, parent: DataFrame, on: On, *, like: DataFrame | None = None) -> DataFrame:
+def keep_matched(child: DataFrame, parent: DataFrame, on: On, *, like: Like | None = None) -> DataFrame:
     """The child rows whose key is in the parent. A null key matches nothing, and no row is multiplied."""
     return lookup(child, _distinct_keys(parent, on), on, "left_semi", like=like)
 
@@ -187,10 +211,13 @@ def drop_matched(child: DataFrame, parent: DataFrame, on: On, *, like: DataFrame
     return lookup(child, _distinct_keys(parent, on), on, "left_anti", like=like)
 
 
-def keys_missing_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+def keys_missing_from(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], *, like: Like | None = None, other_like: Like | None = None
+) -> DataFrame:
     """The distinct values of ``key`` that the rows have and the other table lacks. Nulls count as missing."""
     own, others = (side.select(*map(column, key)) for side in (rows, other))
-    return join_by_key(distinct_for_join(own, key, others), distinct_for_join(others, key, own), key, "left_anti")
+    left, right = distinct_for_join(own, key, others, like), distinct_for_join(others, key, own, other_like)
+    return join_by_key(left, right, key, "left_anti")
 
 
 def orphans(child: DataFrame, parent: DataFrame, on: On) -> DataFrame:

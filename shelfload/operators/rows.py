@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.operators.frames import all_filled, column
-from shelfload.operators.joins import lookup, with_true_size
+from shelfload.operators.joins import Like, lookup, with_true_size
 
 
 def _others(rows: DataFrame, key: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in key]
 
 
-def resolve_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def resolve_keys(rows: DataFrame, key: Sequence[str], like: Like | None = None) -> DataFrame:
     """Per non-null key: its smallest ``_row`` as a struct, its ``_n_copies``, and whether they ``_conflict``.
 
     Keys are counted on their own. Whole rows are sorted and compared only for the few keys that repeat.
@@ -27,8 +27,9 @@ def resolve_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     keyed = rows.where(all_filled(key))
     counted = keyed.groupBy(*keys).agg(F.count("*").alias("_n_copies"))
     repeated = with_true_size(counted.where(F.col("_n_copies") > 1).select(*keys))
-    single = lookup(keyed, repeated, key, "left_anti").select(*keys, rest, F.lit(1).cast("bigint"), F.lit(False))
-    compared = lookup(keyed, repeated, key, "left_semi").groupBy(*keys)
+    alone = lookup(keyed, repeated, key, "left_anti", like=like)
+    single = alone.select(*keys, rest, F.lit(1).cast("bigint"), F.lit(False))
+    compared = lookup(keyed, repeated, key, "left_semi", like=like).groupBy(*keys)
     resolved = compared.agg(F.min(rest), F.count("*"), F.min(rest) != F.max(rest))
     return single.union(resolved).toDF(*key, "_row", "_n_copies", "_conflict")
 

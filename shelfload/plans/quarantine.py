@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfload.concurrency import map_concurrently
-from shelfload.declarations import ForeignKey, Table, generations, parents_first, relations
+from shelfload.declarations import ForeignKey, Table, generations, parents_first
 from shelfload.operators.conform import conform, with_staged_keys, with_typed_keys
 from shelfload.operators.constraints import flag_orphans, is_too_long, spelling_column
 from shelfload.operators.frames import Tables, all_filled, column, labelled, repeat_rows, union_all
-from shelfload.operators.joins import join_by_key, lookup, with_true_size
+from shelfload.operators.joins import KeySample, join_by_key, lookup, with_true_size
 from shelfload.operators.rows import resolve_keys, row_versions, unambiguous_rows
 from shelfload.sources.namespace import Namespace, Version
 from shelfload.sources.scratch import materialize, materialize_counting
 
-LOADED, KEY_CONFLICT, ORPHAN = "loaded", "key_conflict", "orphan"
+LOADED, REPEAT, KEY_CONFLICT, ORPHAN = "loaded", "repeat", "key_conflict", "orphan"
 ADDED, RELEASED, WAITING = "added", "released", "waiting"
 MATCHES = ("null", "exact", "loose", ORPHAN)
 
@@ -26,32 +26,35 @@ def quarantine_name(table: Table) -> str:
     return f"{table.name}_quarantine"
 
 
-def _decide_keys(staged: DataFrame, table: Table, loaded_parents: Tables) -> DataFrame:
+def _decide_keys(staged: DataFrame, table: Table, loaded_parents: Tables, sample: KeySample) -> DataFrame:
     """One staged row per non-null key, with the key's rows as ``_n_copies`` and the ``_outcome`` of the first.
 
-    Copies are only counted, so a heavily repeated row is not carried through the joins.
+    Copies are only counted, so a heavily repeated row is not carried through the joins. A row that loads
+    but has further copies is stored under ``REPEAT``, so that the quarantine reads none of the ``LOADED``.
     """
     key = table.primary_key
-    rows = resolve_keys(staged, key).select(*map(column, key), "_row.*", "_n_copies", "_conflict")
+    rows = resolve_keys(staged, key, sample).select(*map(column, key), "_row.*", "_n_copies", "_conflict")
     outcome = (
         F.when(F.col("_conflict"), KEY_CONFLICT)
         .when(is_too_long(table), "too_long")
         .when(F.col("_orphan"), ORPHAN)
+        .when(F.col("_n_copies") > 1, REPEAT)
         .otherwise(LOADED)
     )
-    flagged = flag_orphans(rows, table.foreign_keys, loaded_parents, "_orphan", like=staged)
+    flagged = flag_orphans(rows, table.foreign_keys, loaded_parents, "_orphan", like=staged, sample=sample)
     return materialize(flagged.withColumn("_outcome", outcome).drop("_conflict", "_orphan"), partition_by="_outcome")
 
 
-def _rejected_rows(staged: DataFrame, decided: DataFrame, table: Table) -> DataFrame:
+def _rejected_rows(staged: DataFrame, decided: DataFrame, table: Table, sample: KeySample) -> DataFrame:
     """Every staged row that is not loaded, unchanged, after its ``_table_name`` and ``_outcome``."""
     key, outcome = table.primary_key, F.col("_outcome")
     contested = with_true_size(decided.where(outcome == KEY_CONFLICT).select(*map(column, key)))
-    conflicts = labelled(row_versions(lookup(staged, contested, key, "left_semi")), _outcome=KEY_CONFLICT)
-    versions = decided.where(outcome != KEY_CONFLICT).select(*map(column, conflicts.columns)).union(conflicts)
-    copies = F.explode(F.create_map(outcome, F.lit(1), F.lit("repeat"), F.col("_n_copies") - 1))
+    conflicts = labelled(row_versions(lookup(staged, contested, key, "left_semi", like=sample)), _outcome=KEY_CONFLICT)
+    versions = decided.where(~outcome.isin(LOADED, KEY_CONFLICT)).select(*map(column, conflicts.columns))
+    first_outcome = F.when(outcome == REPEAT, LOADED).otherwise(outcome)
+    copies = F.explode(F.create_map(first_outcome, F.lit(1), F.lit(REPEAT), F.col("_n_copies") - 1))
     counted = (
-        versions.where((outcome != LOADED) | (F.col("_n_copies") > 1))
+        versions.union(conflicts)
         .select(copies.alias("_outcome", "_n_copies"), *map(column, staged.columns))
         .where(outcome != LOADED)
     )
@@ -68,20 +71,21 @@ def _typed(accepted: DataFrame, table: Table) -> DataFrame:
 def _publish_sound_rows(staged: Tables, tables: Sequence[Table], final: Namespace) -> Tables:
     """Publish all tables and their quarantines in one step, and return what ``_decide_keys`` found for each."""
     keyed = {table.name: with_typed_keys(staged[table.name], table) for table in tables}
+    samples = {table.name: KeySample(keyed[table.name], table.key_columns) for table in tables}
     decided: dict[str, DataFrame] = {}
 
     def loaded(table: Table) -> DataFrame:
         if table.name not in decided:
             return final.read(table.name)
-        return _typed(decided[table.name].where(F.col("_outcome") == LOADED), table)
+        return _typed(decided[table.name].where(F.col("_outcome").isin(LOADED, REPEAT)), table)
 
     def decide(table: Table) -> tuple[str, DataFrame]:
         parents = {key.parent.name: loaded(key.parent) for key in table.foreign_keys}
-        return table.name, _decide_keys(keyed[table.name], table, parents)
+        return table.name, _decide_keys(keyed[table.name], table, parents, samples[table.name])
 
     def draft(table: Table) -> list[Version]:
-        rejected = with_staged_keys(_rejected_rows(keyed[table.name], decided[table.name], table), table)
-        return final.draft_all({table.name: loaded(table), quarantine_name(table): rejected})
+        rejected = _rejected_rows(keyed[table.name], decided[table.name], table, samples[table.name])
+        return final.draft_all({table.name: loaded(table), quarantine_name(table): with_staged_keys(rejected, table)})
 
     for generation in generations(tables):
         decided.update(map_concurrently(final.spark, decide, generation))
@@ -110,15 +114,24 @@ def refresh_counting_matches(staged: Tables, tables: Sequence[Table], final: Nam
     """Like ``refresh_with_quarantine``, but report for each loose foreign key how the sound rows matched."""
     decided = _publish_sound_rows(staged, tables, final)
 
-    def matches(table: Table, key: ForeignKey) -> DataFrame:
+    def kind_of_match(key: ForeignKey) -> Column:
         value, spelling = column(key.columns[0]), column(spelling_column(key))
         how = F.when(value.isNull(), "null").when(value == spelling, "exact").when(value != spelling, "loose")
-        sound = decided[table.name].where(F.col("_outcome").isin(LOADED, ORPHAN))
-        kinds = sound.select(how.otherwise(ORPHAN).alias("kind")).union(final.read(table.name).select(F.lit(LOADED)))
-        counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in (*MATCHES, LOADED)]
-        return labelled(kinds.agg(*counts), child_table=table.name, child_column=key.columns[0])
+        return how.otherwise(ORPHAN)
 
-    return union_all(matches(table, key) for table, key in relations(tables) if key.loose)
+    def counts(key: ForeignKey, found: Column) -> Column:
+        per_kind = [F.count_if(found == kind).alias(f"n_{kind}") for kind in (*MATCHES, LOADED)]
+        return F.struct(F.lit(key.columns[0]).alias("child_column"), *per_kind)
+
+    def matches(table: Table) -> DataFrame:
+        keys = {f"kind_{no}": key for no, key in enumerate(table.foreign_keys) if key.loose}
+        sound = decided[table.name].where(F.col("_outcome").isin(LOADED, REPEAT, ORPHAN))
+        published = final.read(table.name).select(*[F.lit(LOADED).alias(name) for name in keys])
+        kinds = published.union(sound.select(*map(kind_of_match, keys.values())))
+        totals = kinds.agg(F.array(*[counts(key, F.col(name)) for name, key in keys.items()]).alias("per_key"))
+        return labelled(totals.select(F.inline("per_key")), child_table=table.name)
+
+    return union_all(matches(table) for table in tables if any(key.loose for key in table.foreign_keys))
 
 
 def _new_sound_rows(delivered: DataFrame, table: Table, published: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """A table with the same rows, and how many of them have been read from it so far."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.rdd.map(lambda row: n_read.add(1) or row).toDF(rows.schema), n_read
+
+
 def bag(rows: DataFrame) -> Counter:
     """The rows as tuples, in no order but with their repeats."""
     return Counter(tuple(row) for row in rows.collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfload import Field, ForeignKey, Table
 from shelfload.operators import constraints, joins
 from shelfload.operators.reconcile import reconcile
-from tests.support import assert_rows, bag, plan_of, settings, texts
+from tests.support import assert_rows, bag, counting_reads, plan_of, settings, texts
 
 SHELF = Table("shelf", (Field.text("room"), Field.text("shelf_no")), ("room", "shelf_no"))
 COPY = Table(
@@ -109,6 +109,19 @@ def test_what_counts_as_hot_follows_the_number_of_tasks(spark):
     assert hot == {16_384: [-1], 4: [-2]}
 
 
+def test_a_shared_sample_is_drawn_on_demand_and_finds_the_hot_values_of_each_key(spark):
+    number = F.col("id")
+    keys = {"a": F.when(number % 5 == 0, -1).otherwise(number), "b": F.when(number % 2 == 0, number)}
+    rows = spark.range(5000, numPartitions=2).withColumns(keys)
+    counted, n_read = counting_reads(rows)
+    sample = joins.KeySample(counted, keys)
+    assert joins.lookup(rows, spark.range(5), {"a": "id"}, "left_semi", like=sample).count() == 4
+    assert n_read.value == 0
+    for key_hash in map(F.xxhash64, keys):
+        assert joins._hot_hashes(sample, key_hash) == joins._hot_hashes(rows, key_hash) != {}
+    assert n_read.value == 2 * 5000
+
+
 def test_reconciling_shows_changed_and_missing_tables(spark):
     one, two = spark.range(1), spark.range(2)
     counts = reconcile({"same": two, "shrunk": two, "gone": one}, {"same": two, "shrunk": one})

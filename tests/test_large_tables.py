@@ -8,10 +8,10 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import DataFrame
 
-from shelfload.lending.tables import LOANS, MEMBERS
+from shelfload.lending.tables import LOANS, MEMBERS, RETURNS
 from shelfload.models import anomalies, late_returns
 from shelfload.operators import constraints, frames, joins
-from shelfload.queries import quality, quality_sql, reports, reports_sql
+from shelfload.queries import loads, loads_sql, quality, quality_sql, reports, reports_sql
 from shelfload.queries.inputs import REPORT_DAY, read_staged
 from shelfload.sources.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows, plan_of, settings, texts
@@ -122,6 +122,17 @@ def test_large_sides_are_shuffled_once_to_find_missing_keys(spark, no_broadcasts
     assert_rows(missing, ("L2",), ("L3",), (None,))
 
 
+def test_a_loose_refresh_samples_each_staged_table_once(spark, sample_dir, loans_for_six_tasks, monkeypatch):
+    def noted(rows: DataFrame) -> tuple[DataFrame, float]:
+        sampled.append(" ".join(rows.inputFiles()))
+        return draw_sample(rows)
+
+    sampled, draw_sample = [], joins._draw_sample
+    monkeypatch.setattr(joins, "_draw_sample", noted)
+    assert_matches_sql(loads.refresh_loose_keys(spark, sample_dir), loads_sql.REFRESH_LOOSE_KEYS, sample_dir)
+    assert [sum(f"/{table.name}.parquet" in files for files in sampled) for table in (LOANS, RETURNS)] == [1, 1]
+
+
 def test_rows_are_not_shuffled_to_find_the_few_orphans_of_a_large_parent(spark):
     ids = [sha256(bytes(number)).hexdigest() for number in range(2000)]
     parents = {MEMBERS.name: materialize(texts(spark, "member_id", *zip(ids), (None,)))}

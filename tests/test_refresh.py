@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -12,12 +13,32 @@ from shelfload import Field, ForeignKey, Namespace, Table, Warehouse, load_folde
 from shelfload.declarations import with_loose_keys
 from shelfload.lending.tables import BOOKS, BRANCH, EMPLOYEES, LIBRARY, LOANS, MEMBERS, RETURNS
 from shelfload.operators.conform import MissingColumnsError
+from shelfload.operators.constraints import flag_orphans
 from shelfload.plans import load
 from shelfload.plans.quarantine import quarantine_name, refresh_counting_matches, release_quarantined
 from tests.made_up_data import dump, sound_library
-from tests.support import assert_rows, bag, failing, files_under, staged_tables, texts, write_files
+from tests.support import (
+    assert_rows,
+    bag,
+    counting_reads,
+    failing,
+    files_under,
+    plan_of,
+    settings,
+    staged_tables,
+    texts,
+    write_files,
+)
 
 STAFF = (BRANCH, EMPLOYEES)
+ROOM = Table("room", (Field.text("room_id"),), ("room_id",))
+HOST = Table("host", (Field.text("host_id"),), ("host_id",))
+TALK = Table(
+    "talk",
+    (Field.text("talk_id"), Field.text("room"), Field.text("host")),
+    ("talk_id",),
+    (ForeignKey(("room",), ROOM, loose=True), ForeignKey(("host",), HOST, loose=True)),
+)
 LOADED_RETURNS = [("R1", "L1", date(2024, 1, 20)), ("R2", "L1", date(2024, 1, 21))]
 
 
@@ -113,6 +134,48 @@ def test_loose_keys_load_in_their_parents_spelling_and_are_quarantined_in_their_
     assert_rows(namespace.read(EMPLOYEES.name).select("emp_id", "branch_id"), *expected)
 
 
+@pytest.mark.parametrize("limit", ["10MB", "-1"], ids=["broadcast", "shuffled"])
+def test_the_loose_keys_of_a_table_match_their_own_parents_and_are_counted_in_one_pass(spark, namespace, limit):
+    loaded = [("1", "a", "x"), ("2", "A ", None), ("3", None, "X"), ("4", " ", "x")]
+    orphans, rivals, keyless = [("5", "x", "a"), ("6", "a", "")], [("7", "a", "x"), ("7", "A", "x")], (None, "a", "x")
+    staged = {
+        ROOM.name: texts(spark, ROOM.columns, ("a",), ("a",), ("",), (None,)),
+        HOST.name: texts(spark, HOST.columns, ("x",)),
+        TALK.name: texts(spark, TALK.columns, *loaded, *orphans, *rivals, loaded[1], orphans[0], keyless, keyless),
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        report = refresh_counting_matches(staged, [ROOM, HOST, TALK], namespace)
+    assert plan_of(report).count("ReadSchema") == 2
+    assert_rows(report, ("talk", "room", 1, 2, 2, 1, 4), ("talk", "host", 1, 2, 1, 2, 4))
+    assert_rows(namespace.read(TALK.name), ("1", "a", "x"), ("2", "a", None), ("3", None, "x"), ("4", "", "x"))
+    assert_rows(
+        namespace.read(quarantine_name(TALK)).drop("_table_name"),
+        *[("orphan", *row) for row in orphans],
+        *[("key_conflict", *row) for row in rivals],
+        *[("repeat", *row) for row in (loaded[1], orphans[0])],
+        *[("null_key", *keyless)] * 2,
+    )
+
+
+def test_the_values_of_all_loose_keys_are_collected_in_one_scan(spark):
+    talks = texts(spark, TALK.columns, ("1", "A", "x "), ("2", "x", "a"), ("3", None, None))
+    parents = {ROOM.name: texts(spark, ROOM.columns, ("a",)), HOST.name: texts(spark, HOST.columns, ("x",))}
+    counted, n_read = counting_reads(talks)
+    flagged = flag_orphans(talks, TALK.foreign_keys, parents, "orphan", like=counted)
+    assert_rows(flagged.select("talk_id", "orphan"), ("1", False), ("2", True), ("3", False))
+    assert n_read.value == 3
+
+
+def test_the_quarantine_skips_the_files_of_rows_that_load_without_copies(spark, namespace, monkeypatch):
+    drafted, draft_all = {}, namespace.draft_all
+    monkeypatch.setattr(namespace, "draft_all", lambda tables: drafted.update(tables) or draft_all(tables))
+    refresh_with_quarantine({ROOM.name: texts(spark, ROOM.columns, ("a",), ("b",), ("b",))}, [ROOM], namespace)
+    rejected = drafted[quarantine_name(ROOM)]
+    assert re.search(r"PartitionFilters: .*NOT _outcome#\d+ IN \(loaded,", plan_of(rejected))
+    assert_rows(rejected, ("room", "repeat", "b"))
+    assert_rows(namespace.read(ROOM.name), ("a",), ("b",))
+
+
 def test_a_late_member_releases_loans_and_returns_once_and_a_stop_loses_nothing(spark, namespace):
     loans = [("L4", "M3", None, "2024-1-5", None, None), ("L5", "M3", None, None, "no such book", None)]
     staged = staged_tables(spark, _with_rows(issued_status=loans, return_status=[("R5", "L4", None, None, None)]))
