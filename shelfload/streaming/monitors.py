stream_quality_monitor: expand a batch's keys once

Symptom: To count the rows of a few unknown keys, every batch was scanned six times and expanded into its keys three times.
Evidence: On 2.9 million loans, three batches made 18 cached scans in 46 stages. The unknown keys were taken to be as large as the batch, so even a small batch was searched for hot keys, salted and shuffled twice.
Fix: The unknown keys are stored as plain columns for the length of the batch, which gives their true size. If few, they filter the rows before any shuffle. Otherwise they meet the counts per day and key, where no key is hot and nothing need be searched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1960 -> 822 s, shuffle 2.33 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 11.76 -> 7.82 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 9865 -> 6383 s, shuffle 12.89 -> 12.21 GB, spill 7.63 -> 5.42 GB, read 67.72 -> 46.44 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1174 -> 1074 MB; with hot keys, at 1 GB of input CPU 1772 -> 992 s, shuffle 2.22 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 7.75 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfload.declarations import ForeignKey, Table
 from shelfload.operators.frames import Tables, all_filled, column, labelled, union_all
-from shelfload.operators.joins import lookup
+from shelfload.operators.joins import fits_broadcast, lookup
 from shelfload.operators.rows import add_counts
 from shelfload.sources.buckets import TouchedBuckets
 from shelfload.sources.change_log import draft_changes, listed
 from shelfload.sources.filesystem import literal_path
 from shelfload.sources.namespace import Namespace, Version
+from shelfload.sources.scratch import materialize, release
 from shelfload.streaming.batches import StreamTarget, sightings
 
 KEY_QUALITY, PARENT_KEYS, ALERTS = "key_quality", "parent_keys", "alerts"
@@ -27,6 +28,13 @@ def _checked_key(check_no: int, columns: Sequence[str]) -> Column:
     return F.when(all_filled(columns), F.struct(F.lit(check_no).alias("check_no"), value.alias("value"))).alias("_key")
 
 
+def _key_parts(key: Column, keys: Sequence[ForeignKey]) -> dict[str, Column]:
+    """A ``_checked_key`` as plain columns, which are cheaper to shuffle and sort. Shorter keys are padded."""
+    width = max(len(each.columns) for each in keys)
+    values = {f"_part{no}": F.coalesce(F.get(key["value"], no), F.lit("")) for no in range(width)}
+    return values | {"_check_no": key["check_no"]}
+
+
 def _parent_keys(keys: Sequence[ForeignKey], parents: Tables, tables: Namespace) -> DataFrame:
     """A stream that brings the keys of all parents in its first batch. They are stored on the first start."""
     named = [parents[key.parent.name].select(_checked_key(no, key.parent.primary_key)) for no, key in enumerate(keys)]
@@ -56,19 +64,27 @@ def count_key_faults(
         labelled(_parent_keys(keys, parents, target.namespace), by_parent=True)
     )
     unknown = sightings(mentions, ["_key"], F.bool_or("by_parent").alias("known")).where(~F.col("known")).select(key)
+    parts = _key_parts(key, keys)
 
     def draft(batch: DataFrame) -> list[Version]:
-        rows, unknown_keys = batch.where(key.isNull()).drop("_key"), batch.select(key).dropna()
+        rows = batch.where(key.isNull()).drop("_key")
+        # Unless they are stored, these keys are taken to be as large as the batch, and all its rows are shuffled.
+        unknown_keys = materialize(batch.where(key.isNotNull()).withColumns(parts).select(*parts))
         totals = rows.groupBy(per).agg(
             F.count("*").alias("n_rows"), F.count_if(~all_filled(table.primary_key)).alias("n_null_key")
         )
-        uses = rows.select(per, mentioned.alias("_key"))
-        faults = lookup(uses.groupBy(per, key).count(), unknown_keys, "_key", "left_semi", like=uses).select(
-            per, *[F.when(key["check_no"] == no, F.col("count")).alias(name) for no, name in enumerate(checks)]
+        uses = rows.select(per, mentioned.alias("_key")).withColumns(parts).groupBy(per, *parts).count()
+        # Spark may move a semi join ahead of the count, which suits a broadcast. A shuffled join must stay after it:
+        # there a key has at most one row for each row of the result, so no rows need be searched for hot keys.
+        how = "left_semi" if fits_broadcast(unknown_keys) else "inner"
+        faults = lookup(uses, unknown_keys, list(parts), how, like=uses.limit(0)).select(
+            per, *[F.when(F.col("_check_no") == no, F.col("count")).alias(name) for no, name in enumerate(checks)]
         )
         counts = totals.unionByName(faults, allowMissingColumns=True).fillna(0, ["n_rows", "n_null_key", *checks])
         stored = TouchedBuckets(target.namespace, KEY_QUALITY, counts, [per])
-        return [stored.draft(add_counts(stored.rows, counts, per))]
+        written = stored.draft(add_counts(stored.rows, counts, per))
+        release(unknown_keys)
+        return [written]
 
     return target.start(staged.unionByName(unknown, allowMissingColumns=True), draft, stateful=True)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfload import Field, ForeignKey, Namespace, Table
+from shelfload.operators import joins
 from shelfload.operators.frames import source_bytes
 from shelfload.plans.load import resume_load
 from shelfload.sources import buckets
@@ -22,7 +23,7 @@ from shelfload.sources.scratch import materialize
 from shelfload.streaming import batches, loads, monitors
 from shelfload.streaming.batches import StreamTarget
 from shelfload.streaming.replay import replay, watch_folder
-from tests.support import assert_rows, failing, files_under, texts
+from tests.support import assert_rows, failing, files_under, plan_of, settings, texts
 
 CARD = Table("card", (Field.text("card_id"), Field.date("since")), ("card_id",))
 VISIT = Table("visit", (Field.text("visit_id"), Field.text("card")), ("visit_id",), (ForeignKey(("card",), CARD),))
@@ -57,6 +58,14 @@ def several_buckets(monkeypatch):
     monkeypatch.setattr(buckets, "estimated_bytes", lambda rows: 3 * buckets.BUCKET_BYTES)
 
 
+@pytest.fixture
+def n_searched(monkeypatch) -> list[int]:
+    """The number of rows in each table that is searched for hot keys."""
+    sizes, hot_hashes = [], joins._hot_hashes
+    monkeypatch.setattr(joins, "_hot_hashes", lambda rows, key: sizes.append(rows.count()) or hot_hashes(rows, key))
+    return sizes
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch, published):
     feed = Feed(spark, tmp_path, lambda cards, target: loads.load_new_rows(cards, CARD, target), "card_id since")
@@ -192,6 +201,50 @@ def test_key_faults_are_counted_after_every_batch(spark, tmp_path):
     assert_rows(feed.read(monitors.KEY_QUALITY), ("Mon", 2, 0, 0), (None, 2, 1, 1))
 
 
+def test_odd_keys_of_any_width_are_counted_without_a_search_for_hot_ones(spark, tmp_path, no_broadcasts, n_searched):
+    desk = Table("desk", (Field.text("room"), Field.text("desk_no")), ("room", "desk_no"))
+    checks = {"n_card": ForeignKey(("card",), CARD), "n_desk": ForeignKey(desk.primary_key, desk)}
+    visit = Table("visit", VISIT.fields + desk.fields, VISIT.primary_key, tuple(checks.values()))
+    parents = {
+        CARD.name: texts(spark, "card_id", ("a",), ("a",), (None,)),
+        desk.name: texts(spark, desk.columns, ("b", ""), ("a", None)),
+    }
+
+    def start(visits: DataFrame, target: StreamTarget) -> StreamingQuery:
+        return monitors.count_key_faults(visits, visit, "day", checks, parents, target)
+
+    feed = Feed(spark, tmp_path, start, "visit_id card room desk_no day")
+    sound, swapped = ("V1", "a", "b", "", "Mon"), ("V1", "b", "a", "", "Mon")
+    feed.deliver([sound, *[swapped] * 50, (None, "", "c", None, None), (None,) * 5])
+    assert_rows(feed.read(monitors.KEY_QUALITY), ("Mon", 51, 0, 50, 50), (None, 2, 2, 1, 0))
+    assert sum(n_searched) == 0
+
+
+@pytest.mark.parametrize(
+    "decompression, earlier, later",
+    [(4, "BroadcastHashJoin", "HashAggregate"), (1000, "HashAggregate", "SortMergeJoin")],
+    ids=["filtered before a count", "counted before a shuffled join"],
+)
+def test_rows_never_reach_unknown_keys_by_a_shuffle(spark, tmp_path, monkeypatch, decompression, earlier, later):
+    def start(visits: DataFrame, target: StreamTarget) -> StreamingQuery:
+        return monitors.count_key_faults(visits, VISIT, "day", {"n_unknown": VISIT.key_to(CARD)}, parents, target)
+
+    def noted(*arguments, **options) -> DataFrame:
+        joined = joins.lookup(*arguments, **options)
+        plans.append(plan_of(joined))
+        return joined
+
+    plans, parents = [], {CARD.name: texts(spark, "card_id", ("C1",))}
+    monkeypatch.setattr(monitors, "lookup", noted)
+    monkeypatch.setattr(joins, "DECOMPRESSION", decompression)
+    feed = Feed(spark, tmp_path, start, "visit_id card day")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        feed.deliver([*[(f"V{no}", "C1", "Mon") for no in range(5000)], ("V", "C2", "Mon")])
+    [plan] = plans
+    assert plan.index(later) < plan.index(earlier)
+    assert_rows(feed.read(monitors.KEY_QUALITY), ("Mon", 5001, 0, 1))
+
+
 def test_the_error_budget_is_summed_over_batches(spark, tmp_path):
     files = texts(spark, "file_path header_text", ("t.csv", "a,b"), ("zero.csv", None))
 
