@@ -25,6 +25,8 @@ from shelfload.sources.scratch import materialize_counting, release
 from shelfload.streaming.batches import StreamTarget, cached, sightings
 
 STAGING, QUARANTINE, BUDGETS, WAITING = "staging", "quarantine", "budgets", "waiting"
+# Fewer waiting rows than this are a small part of any task, even if they all have one key.
+CROWDED_ROWS = 10_000
 
 
 def _count_records(delivery: Delivery, rejects: DataFrame) -> DataFrame:
@@ -89,6 +91,7 @@ def load_when_parent_arrives(
     each key that either stream mentions in it, so it never has to search the parents that came before.
     Only the keys that hold rows back or release them are passed on; a child of any other key has its parent.
     It reads the waiting rows only if it releases some, and then notes their keys instead of rewriting the rest.
+    The state also counts a key's waiting rows, so only those stored as ``_crowded`` are searched for hot keys.
     """
     tables, children = target.namespace, conform(children, table)
     mentions = children.select(*map(column, key.columns), F.lit(False).alias("by_parent")).union(
@@ -98,22 +101,31 @@ def load_when_parent_arrives(
     sighted = sightings(mentions, key.columns, F.bool_or("by_parent").alias("_known"), parent_is_new.alias("_arrived"))
     has_key, releases_rows = all_filled(key.columns), F.col("_arrived") & ~F.col("is_new")
     notable = sighted.where(has_key & (~F.col("_known") | releases_rows))
-    notices = notable.select(*key.columns, F.col("_known").alias("_released"))
+    is_crowded = F.col("n_rows") >= CROWDED_ROWS
+    notices = notable.select(*key.columns, F.col("_known").alias("_released"), is_crowded.alias("_crowded"))
     is_child, is_release = F.isnull("_released"), F.col("_released")
-    still_waiting = without_flagged_keys(table.columns, key.columns, "_released")
+
+    def still_waiting() -> str:
+        query, stored = without_flagged_keys(table.columns, key.columns, "_released"), tables.versions().get(WAITING)
+        # The filter only spares the join the notes of release. A table that was begun without it keeps its query.
+        return query if stored and stored.query == query else f"{query} WHERE _released IS NULL"
 
     def arrivals(batch: DataFrame) -> DataFrame:
-        unknown = with_true_size(batch.where(~is_release).select(*key.columns)).withColumn("_waits", F.lit(True))
-        rows = lookup(batch.where(is_child).drop("_released"), unknown, key.columns)
-        return rows.withColumn("_waits", F.coalesce("_waits", ~has_key))
+        unknown = with_true_size(batch.where(~is_release).select(*key.columns, "_crowded"))
+        rows = lookup(batch.where(is_child).drop("_released", "_crowded"), unknown, key.columns)
+        return rows.withColumn("_waits", F.isnotnull("_crowded") | ~has_key).fillna(False, "_crowded")
 
     def draft_released(releases: DataFrame) -> Version | None:
         keys, n_keys = materialize_counting(releases.select(*key.columns))
         written = None
         if n_keys:
             # A key is released only once, so no earlier release can concern these rows.
-            stored = tables.scan(replace(tables.versions()[WAITING], query=None)).where(is_child).drop("_released")
-            written = tables.draft(table.name, lookup(stored, keys, key.columns, "left_semi"))
+            log = tables.scan(replace(tables.versions()[WAITING], schema=releases.schema, query=None))
+            stored = log.where(is_child).drop("_released")
+            # Compacted rows have lost their mark, and may be crowded too.
+            crowded = stored.where(F.col("_crowded") | F.isnull("_crowded"))
+            released = lookup(stored.drop("_crowded"), keys, key.columns, "left_semi", like=crowded)
+            written = tables.draft(table.name, released)
         release(keys)
         return written
 
@@ -123,8 +135,8 @@ def load_when_parent_arrives(
             changes = held.unionByName(batch.where(is_release), allowMissingColumns=True)
             return run_concurrently(
                 tables.spark,
-                partial(tables.draft, table.name, loaded),
-                partial(draft_changes, tables, WAITING, changes, still_waiting),
+                partial(tables.draft, table.name, loaded.drop("_crowded")),
+                partial(draft_changes, tables, WAITING, changes, still_waiting()),
             )
 
     def draft(batch: DataFrame) -> list[Version]:

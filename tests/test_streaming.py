@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -19,6 +20,7 @@ from shelfload.operators import joins
 from shelfload.operators.frames import source_bytes
 from shelfload.plans.load import resume_load
 from shelfload.sources import buckets
+from shelfload.sources.change_log import without_flagged_keys
 from shelfload.sources.scratch import materialize
 from shelfload.streaming import batches, loads, monitors
 from shelfload.streaming.batches import StreamTarget
@@ -136,6 +138,39 @@ def test_a_batch_carries_only_the_keys_that_hold_rows_back_or_release_them(spark
     assert_rows(feed.read(loads.WAITING), ("V3", None))
 
 
+@pytest.mark.parametrize("compacted", [False, True], ids=["as appended", "compacted"])
+def test_a_release_searches_only_rows_that_may_be_crowded(
+    spark, tmp_path, monkeypatch, no_broadcasts, n_searched, compacted
+):
+    def start(visits: DataFrame, cards: DataFrame, target: StreamTarget) -> StreamingQuery:
+        return loads.load_when_parent_arrives(visits, cards, VISIT, VISIT.key_to(CARD), target)
+
+    monkeypatch.setattr(loads, "CROWDED_ROWS", 5)
+    crowd, late, keyless = [("V", "hot")] * 6, [("V1", "late"), ("V1", "late"), (None, "")], (None, None)
+    feed = Feed(spark, tmp_path, start, "visit_id card", "card_id")
+    feed.deliver([*crowd, *late, keyless], [(None,)])
+    if compacted:
+        Namespace(spark, f"{tmp_path}/out").compact(loads.WAITING)
+    n_searched.clear()
+    feed.deliver([], [("late",), ("late",), ("",)])
+    assert sum(n_searched) == (10 if compacted else 6)
+    assert_rows(feed.read(VISIT.name), *late)
+    assert_rows(feed.read(loads.WAITING), *crowd, keyless)
+
+
+def test_readers_skip_the_notes_of_release_unless_the_table_was_begun_otherwise(spark, tmp_path):
+    def start(visits: DataFrame, cards: DataFrame, target: StreamTarget) -> StreamingQuery:
+        return loads.load_when_parent_arrives(visits, cards, VISIT, VISIT.key_to(CARD), target)
+
+    feed, tables = Feed(spark, tmp_path, start, "visit_id card", "card_id"), Namespace(spark, f"{tmp_path}/out")
+    feed.deliver([("V1", "late"), ("V2", "never")], [])
+    assert "PushedFilters: [IsNull(_released)]" in plan_of(feed.read(loads.WAITING))
+    unfiltered = without_flagged_keys(VISIT.columns, ["card"], "_released")
+    tables.publish(replace(tables.versions()[loads.WAITING], query=unfiltered))
+    feed.deliver([], [("late",)])
+    assert_rows(feed.read(loads.WAITING), ("V2", "never"))
+
+
 def test_a_replay_divides_its_state_by_the_size_of_large_tables(spark, monkeypatch):
     cards = [(f"C{number}", None) for number in range(30)]
     stored = materialize(texts(spark, "card_id since", *cards))
